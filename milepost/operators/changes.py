@@ -99,7 +99,7 @@ def mode_shift_matrix(trips: DataFrame, base: str, future: str, settings: Report
     )
     return (
         pairs.where("paired")
-        .groupBy(*(F.element_at(groups, F.col(name)).alias(name) for name in ("base_group", "future_group")))
+        .groupBy(*(F.try_element_at(groups, F.col(name)).alias(name) for name in ("base_group", "future_group")))
         .agg(F.count("*").alias("trips"), F.avg("change").alias("mean_change_seconds"))
         .select("base_group", "future_group", "trips", share_of("trips", "base_group").alias("share"), "mean_change_seconds")
     )

@@ -5,6 +5,7 @@ one row per link and hour. That makes them an independent check.
 """
 
 _CELLS = ", ".join(f"nullif(h{hour}, 'NaN')" for hour in range(24))
+_CLOCK = "[0-9]{1,4}(:[0-9]{1,4}){2}"
 _SECONDS = "list_reduce(try_cast(string_split({}, ':') AS BIGINT[]), lambda total, part: total * 60 + part)"
 
 _DEFINITIONS = f"""
@@ -55,9 +56,9 @@ checked_trips AS (
     SELECT *,
            CASE WHEN person IS NULL THEN 'missing_person'
                 WHEN dep_time IS NULL THEN 'missing_dep_time'
-                WHEN dep_time !~ '[0-9]{{1,4}}(:[0-9]{{1,4}}){{2}}' THEN 'bad_dep_time'
+                WHEN NOT regexp_full_match(dep_time, '{_CLOCK}') THEN 'bad_dep_time'
                 WHEN trav_time IS NULL THEN 'missing_trav_time'
-                WHEN trav_time !~ '[0-9]{{1,4}}(:[0-9]{{1,4}}){{2}}' THEN 'bad_trav_time'
+                WHEN NOT regexp_full_match(trav_time, '{_CLOCK}') THEN 'bad_trav_time'
                 WHEN isfinite(traveled_distance) IS NOT TRUE THEN 'bad_distance' END AS reason
     FROM joined_trips
 ),

@@ -52,8 +52,8 @@ FROM (SELECT *, [coalesce(p[i] * t[i] / 3600, 0) FOR i IN range(1, 25)] AS terms
 STREAM_SCENARIO_READINESS = """
 WITH files AS (
     SELECT scenario, file_name, count(*) AS n, min(received_at) AS first_at,
-           file_name ~ ('(link_table|(volumes|times)_(pv|bus|rail)|passengers_(bus|rail)|joined_trips'
-                        || '|synthetic_(persons|households))[.]csv') AS needed
+           regexp_full_match(file_name, '(link_table|(volumes|times)_(pv|bus|rail)|passengers_(bus|rail)'
+                                        || '|joined_trips|synthetic_(persons|households))[.]csv') AS needed
     FROM scenario_files GROUP BY ALL
 )
 SELECT scenario, count(*) FILTER (needed)::INT AS files_present, sum(n)::BIGINT AS deliveries,

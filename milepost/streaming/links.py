@@ -34,10 +34,11 @@ def keep_vehicle_km(
         loaded = (
             profiles(batch, "volume")
             .groupBy(*PROFILE_KEY)
-            .agg(by_period.alias("periods"))
+            .agg(by_period.alias("periods"), F.count("*").alias("volume_rows"))
             .join(network, LINK_KEY)
             .select("*", F.inline_outer("periods"))
             .withColumn("vehicle_km", or_zero("volume * metres / 1000"))
+            .withColumn("link_rows", F.expr("link_rows * volume_rows"))
         )
         added = arrivals.advance(add_up(by_boundary(loaded, settings.boundaries).where("region IS NOT NULL")))
         return add_up(added.unionByName(table.read(matching=added)))

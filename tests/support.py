@@ -145,7 +145,14 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, root, sql):
     actual, expected = result.toArrow(), run_sql(root, sql)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    assert_same_rows(_without_twin(actual, expected), _without_twin(expected, actual))
+
+
+def _without_twin(table, other):
+    """The rows that have no identical row in the other table. Only these need comparing one by one."""
+    with duckdb.connect() as connection:
+        connection.register("these", table).register("those", other)
+        return connection.sql("FROM these EXCEPT ALL FROM those").fetchall()
 
 
 @contextmanager
