@@ -5,11 +5,12 @@ the rows of a long layout, and the sums compile to straight-line code. A *term*
 ``{h}`` stands for the hour, for example ``"volume_{h} * seconds_{h}"``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from milepost.functions.sql import fan_out, literal
 from milepost.settings import HOURS, Periods
 
 
@@ -26,13 +27,17 @@ def hourly_array(term: str) -> Column:
     return F.expr(f"array({', '.join(each_hour(term))})")
 
 
+def sum_sql(term: str, hours: Sequence[int] = HOURS) -> str:
+    """SQL for the sum of a term in order of the hours, to which null and NaN add nothing."""
+    return " + ".join(each_hour(_or_zero(term), hours)) or "0D"
+
+
 def sum_over(term: str, hours: Sequence[int] = HOURS) -> Column:
-    """The sum of a term in order of the hours, to which null and NaN add nothing."""
-    return F.expr(" + ".join(each_hour(_or_zero(term), hours)) or "0D")
+    return F.expr(sum_sql(term, hours))
 
 
-def greatest_over(term: str, hours: Sequence[int] = HOURS) -> Column:
-    return F.expr(f"greatest(NULL, NULL, {', '.join(each_hour(term, hours))})")
+def greatest_sql(term: str, hours: Sequence[int] = HOURS) -> str:
+    return f"greatest(NULL, NULL, {', '.join(each_hour(term, hours))})"
 
 
 def or_zero(sql: str) -> Column:
@@ -49,28 +54,33 @@ def free_flow_seconds() -> Column:
     return F.expr(f"least({', '.join(each_hour('if(seconds_{h} > 0, seconds_{h}, NULL)'))})")
 
 
-def period_array(periods: Periods, measures: Callable[[str, Sequence[int]], Mapping[str, Column]]) -> Column:
-    """A struct per period, to ``inline``: ``period``, ``period_hours`` and ``measures(period, hours)``."""
-    return F.array(
-        *(
-            F.struct(
-                F.lit(period).alias("period"),
-                F.lit(len(hours)).alias("period_hours"),
-                *(value.alias(name) for name, value in measures(period, hours).items()),
-            )
-            for period, hours in periods.items()
-        )
-    )
+def period_columns(periods: Periods, combine: Callable[[str, Sequence[int]], str] = sum_sql, **terms: str) -> list[str]:
+    """SQL that combines each term over each period's hours, in columns ``NAME_p0``, ``NAME_p1`` and so on."""
+    return [
+        f"{combine(term, hours)} AS {name}_p{position}"
+        for name, term in terms.items()
+        for position, hours in enumerate(periods.values())
+    ]
 
 
-def period_sums(periods: Periods, **terms: str) -> Column:
-    """A ``period_array`` whose measures are the terms summed over the period's hours."""
-    return period_array(periods, lambda _, hours: {name: sum_over(term, hours) for name, term in terms.items()})
+def per_period(term: str, periods: Periods) -> list[Column]:
+    """One column for each period, from a term in which ``{p}`` stands for the suffix of ``period_columns``."""
+    return [F.expr(term.format(p=f"p{position}")) for position in range(len(periods))]
+
+
+def period_rows(periods: Periods, *names: str) -> str:
+    """A generator that turns ``period_columns`` into rows of ``period``, ``period_hours`` and the named values."""
+    return fan_out(
+        {"period": literal(period), "period_hours": str(len(hours)), **{name: f"{name}_p{position}" for name in names}}
+        for position, (period, hours) in enumerate(periods.items())
+    )
 
 
-def period_of(hour: Column, periods: Periods) -> Column:
+def period_of(hour: str, periods: Periods) -> Column:
     """The first period that has the hour, or null."""
-    return F.coalesce(*(F.when(hour.isin(list(hours)), period) for period, hours in periods.items()))
+    first = {each: period for period, hours in reversed(list(periods.items())) for each in hours}
+    names = (literal(first.get(each)) for each in range(max(first, default=0) + 1))
+    return F.expr(f"get(array({', '.join(names)}), int({hour}))")
 
 
 def volume_over_capacity(volume: str, capacity: str) -> Column:

@@ -1,8 +1,7 @@
-"""From CSV text to typed values.
+"""From CSV text to typed values, as pieces of SQL."""
 
-These return SQL fragments, because a matrix file needs the same expression for two dozen columns and one
-parsed string is much cheaper to build than a tree of column objects.
-"""
+from milepost.functions.geometry import GEOMETRY, from_wkt
+from milepost.functions.sql import literal
 
 # Words that model exports write for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
@@ -11,11 +10,6 @@ _NUMBER = r"\A[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\z"
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def csv_lines(content: str) -> str:
     """The non-empty lines of a whole file, without byte-order mark and line ends."""
     body = f"if(startswith({content}, '\ufeff'), substring({content}, 2), {content})"
@@ -32,11 +26,13 @@ def csv_fields(line: str) -> str:
 
 
 def typed(field: str, kind: str) -> str:
-    """A field as string, double or bigint; null if it is missing or not in decimal or exponent notation.
+    """A field as string, double, bigint or geometry; null if missing, or if a number is in no usual notation.
 
     Whole numbers are truncated toward zero, as exports write codes like ``2.0``. They go through a
     decimal so that ids beyond 53 bits stay exact.
     """
+    if kind == GEOMETRY:
+        return from_wkt(typed(field, "string"))
     if kind == "string":
         return f"if({field} IN ({', '.join(map(literal, MISSING_WORDS))}), NULL, {field})"
     number = f"if({field} RLIKE {literal(_NUMBER)}, try_cast({field} AS double), NULL)"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.text import literal
+from milepost.functions.sql import literal
 from milepost.settings import DEFAULTS, ReportSettings
 
 _CLOCK = literal(r"\A[0-9]{1,4}:[0-9]{1,4}:[0-9]{1,4}\z")
@@ -55,7 +55,8 @@ def effective_mode(settings: ReportSettings = DEFAULTS) -> Column:
 
 def mode_group(mode: Column, settings: ReportSettings = DEFAULTS) -> Column:
     """The group that has the mode, or null."""
-    return F.coalesce(*(F.when(mode.isin(list(modes)), group) for group, modes in settings.mode_groups.items()))
+    pairs = (f"{literal(each)}, {literal(group)}" for group, modes in settings.mode_groups.items() for each in modes)
+    return F.try_element_at(F.expr(f"map({', '.join(pairs)})"), mode)
 
 
 def distance_band_top(km: Column, longest_km: int) -> Column:

@@ -1,21 +1,17 @@
 """Network use per region: vehicle and passenger travel, road supply and congestion.
 
-All modes, periods, boundaries and thresholds come from one pass over each table and one aggregate.
+All modes, periods, boundaries and thresholds share the same joins and the same aggregate.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import or_zero, period_sums, volume_over_capacity
+from milepost.functions.hourly import or_zero, period_columns, period_rows, volume_over_capacity
+from milepost.functions.sql import literal, one_of
 from milepost.operators.links import LINK_KEY, PROFILE_KEY, link_variants, profiles, summed_profiles
-from milepost.operators.report import (
-    REGION_KEY,
-    Indicator,
-    by_boundary,
-    fill_regions,
-    region_universe,
-    report_rows,
-)
+from milepost.operators.report import Indicator, by_boundary, fill_regions, region_universe, report_rows, stack
 from milepost.operators.skew import hot_keys, spread_join
 from milepost.settings import DEFAULTS, ReportSettings
 
@@ -45,15 +41,18 @@ TRANSIT_TRAVEL = {
 # What a row of link_periods adds to each total. It is weighted by the row counts of the tables that the
 # total takes no value from; road supply depends on the links and their volume rows alone.
 _TOTALS = {
-    "vehicle_km": "volume * metres * seconds_rows * passengers_rows / 1000",
-    "vehicle_hours": "vehicle_seconds * link_rows * passengers_rows / 3600",
-    "passenger_km": "passengers * metres * seconds_rows / 1000",
-    "passenger_hours": "passenger_seconds * link_rows / 3600",
-    "road_km": "metres * seconds_rows / 1000",
-    "supply_road_km": "metres / 1000",
-    "supply_lane_km": "lane_metres / 1000",
+    "vehicle_km": "volume * metres * seconds_rows * passengers_rows",
+    "vehicle_hours": "vehicle_seconds * link_rows * passengers_rows",
+    "passenger_km": "passengers * metres * seconds_rows",
+    "passenger_hours": "passenger_seconds * link_rows",
+    "road_km": "metres * seconds_rows",
+    "supply_road_km": "metres",
+    "supply_lane_km": "lane_metres",
 }
 
+# Totals add up metres or seconds, and are converted once at the end, by the unit that ends their name.
+_PER_UNIT = {"km": 1000, "hours": 3600}
+
 
 def link_periods(
     links: DataFrame,
@@ -67,31 +66,27 @@ def link_periods(
     Volumes without a link and links without volumes drop out; missing times or passengers add nothing.
     Volume rows are not added up first, because each is congested or not by itself.
     """
-    loaded = profiles(volumes.where(F.col("mode").isin(*settings.network_modes)), "volume")
+    loaded = profiles(volumes.where(one_of("mode", settings.network_modes)), "volume")
     hot = hot_keys(loaded, LINK_KEY)
+    terms = {"volume": "volume_{h}", "vehicle_seconds": "0D", "passengers": "0D", "passenger_seconds": "0D"}
+    row_counts = {"seconds_rows": "1", "passengers_rows": "1"}
+    if times is not None:
+        loaded = spread_join(loaded, summed_profiles(times, "seconds"), PROFILE_KEY, "left", hot_left=hot)
+        terms["vehicle_seconds"] = "volume_{h} * seconds_{h}"
+        row_counts["seconds_rows"] = "coalesce(seconds_rows, 1)"
     if passengers is not None:
-        passengers = passengers.where(F.col("mode").isin(list(settings.transit_modes)))
-    cells = {}
-    for name, table in {"seconds": times, "passengers": passengers}.items():
-        if table is None:
-            cells[name], rows = "0D", "1"
-        else:
-            loaded = spread_join(loaded, summed_profiles(table, name), PROFILE_KEY, "left", hot_left=hot)
-            cells[name], rows = f"{name}_{{h}}", f"coalesce({name}_rows, 1)"
-        loaded = loaded.withColumn(f"{name}_rows", F.expr(rows))
-    sums = period_sums(
-        settings.link_periods,
-        volume="volume_{h}",
-        vehicle_seconds=f"volume_{{h}} * {cells['seconds']}" if times is not None else "0D",
-        passengers=cells["passengers"],
-        passenger_seconds=f"{cells['passengers']} * {cells['seconds']}",
-    )
-    summed = loaded.select(*PROFILE_KEY, "seconds_rows", "passengers_rows", sums.alias("periods"))
+        loads = summed_profiles(passengers.where(one_of("mode", settings.transit_modes)), "passengers")
+        loaded = spread_join(loaded, loads, PROFILE_KEY, "left", hot_left=hot)
+        terms["passengers"] = "passengers_{h}"
+        row_counts["passengers_rows"] = "coalesce(passengers_rows, 1)"
+        if times is not None:
+            terms["passenger_seconds"] = "passengers_{h} * seconds_{h}"
+    counts = (f"{sql} AS {name}" for name, sql in row_counts.items())
+    summed = loaded.selectExpr(*PROFILE_KEY, *counts, *period_columns(settings.link_periods, **terms))
     variants = link_variants(links, "capacity", *settings.boundaries)
     return (
         spread_join(summed, variants, LINK_KEY, hot_left=hot)
-        .select("*", F.inline_outer("periods"))
-        .drop("periods")
+        .select(*variants.columns, "mode", *row_counts, F.expr(period_rows(settings.link_periods, *terms)))
         .withColumn("mean_vc", volume_over_capacity("volume", "capacity * period_hours"))
     )
 
@@ -108,23 +103,24 @@ def regional_totals(
     They are null where no link is loaded, and for the null region, whose links count nowhere. A congested
     subtotal is also null where no link is above its threshold.
     """
-    totals = [F.sum(name).alias(name) for name in _TOTALS]
-    congested = [
-        F.sum(F.when(F.col("mean_vc") > threshold, F.col(name))).alias(congested_total(name, level))
+    sums = [_sum(total, "true", total) for total in _TOTALS] + [
+        _sum(total, f"mean_vc > {float(threshold)!r}D", congested_total(total, level))
         for level, threshold in enumerate(settings.congestion_thresholds)
-        for name in VEHICLE_CONGESTION
+        for total in VEHICLE_CONGESTION
     ]
-    terms = link_periods(links, volumes, times, passengers, settings).withColumns(
-        {name: or_zero(term) for name, term in _TOTALS.items()}
-    )
-    found = (
-        by_boundary(terms, settings.boundaries)
-        .where("region IS NOT NULL")
-        .groupBy(*REGION_KEY, "mode", "period")
-        .agg(*totals, *congested)
+    by_area = (
+        link_periods(links, volumes, times, passengers, settings)
+        .withColumns({total: or_zero(term) for total, term in _TOTALS.items()})
+        .groupBy("scenario", *settings.boundaries, "mode", "period")
+        .agg(*map(F.expr, sums))
     )
+    found = by_boundary(by_area, settings.boundaries).where("region IS NOT NULL")
     grid = {"mode": settings.network_modes, "period": list(settings.link_periods)}
-    return fill_regions(found, grid, region_universe(links, settings.boundaries))
+    return fill_regions(stack(found, region_universe(links, settings.boundaries)), grid)
+
+
+def _sum(total: str, condition: str, name: str) -> str:
+    return f"sum(if({condition}, {total}, NULL)) / {_PER_UNIT[total.rpartition('_')[2]]} AS {name}"
 
 
 def congested_total(total: str, level: int) -> str:
@@ -132,52 +128,54 @@ def congested_total(total: str, level: int) -> str:
     return f"congested_{total}_{level}"
 
 
-def travel_indicators(settings: ReportSettings = DEFAULTS) -> list[Indicator]:
+def travel_indicators(settings: ReportSettings, totals: Iterable[str] = tuple(VEHICLE_TRAVEL)) -> list[Indicator]:
     """Kilometres and hours travelled by each private mode."""
     return [
-        _private(VEHICLE_TRAVEL[total], FREIGHT_TRAVEL[total], or_zero(total), settings)
-        for total in VEHICLE_TRAVEL
+        _private(VEHICLE_TRAVEL[total], FREIGHT_TRAVEL[total], f"coalesce({total}, 0)", settings) for total in totals
     ]
 
 
-def supply_indicators(settings: ReportSettings = DEFAULTS) -> list[Indicator]:
+def supply_indicators(settings: ReportSettings, totals: Iterable[str] = tuple(ROAD_SUPPLY)) -> list[Indicator]:
     """Road and lane kilometres. Their rows name no mode, so only the first private mode supplies them."""
-    first_period = F.col("period") == next(iter(settings.link_periods))
-    once = F.col("mode").isin(list(settings.private_modes[:1])) & first_period
-    return [Indicator(PRIVATE_GROUP, label, or_zero(total), applies=once) for total, label in ROAD_SUPPLY.items()]
+    once = f"{one_of('mode', settings.private_modes[:1])} AND period = {literal(next(iter(settings.link_periods)))}"
+    return [
+        Indicator(literal(PRIVATE_GROUP), literal(ROAD_SUPPLY[total]), f"coalesce({total}, 0)", applies=once)
+        for total in totals
+    ]
 
 
-def congestion_indicators(settings: ReportSettings = DEFAULTS) -> list[Indicator]:
+def congestion_indicators(
+    settings: ReportSettings, totals: Iterable[str] = tuple(VEHICLE_CONGESTION)
+) -> list[Indicator]:
     """Congested fractions: 0 without a loaded link, but null if links are loaded and none is congested."""
-    indicators = []
-    for level, threshold in enumerate(settings.congestion_thresholds):
-        percent = round(threshold * 100.0, 10)
-        for total in VEHICLE_CONGESTION:
-            share = f"nanvl(try_divide({congested_total(total, level)}, {total}), NULL)"
-            indicators.append(
-                _private(
-                    VEHICLE_CONGESTION[total].format(percent=percent),
-                    FREIGHT_CONGESTION[total].format(percent=percent),
-                    F.expr(f"if({total} IS NULL, 0D, {share})"),
-                    settings,
-                )
-            )
-    return indicators
-
-
-def transit_indicators(settings: ReportSettings = DEFAULTS) -> list[Indicator]:
+    return [
+        _private(
+            VEHICLE_CONGESTION[total].format(percent=_percent(threshold)),
+            FREIGHT_CONGESTION[total].format(percent=_percent(threshold)),
+            f"if({total} IS NULL, 0D, nanvl(try_divide({congested_total(total, level)}, {total}), NULL))",
+            settings,
+        )
+        for total in totals
+        for level, threshold in enumerate(settings.congestion_thresholds)
+    ]
+
+
+def _percent(fraction: float) -> float:
+    return round(fraction * 100.0, 10)
+
+
+def transit_indicators(settings: ReportSettings, totals: Iterable[str] = tuple(TRANSIT_TRAVEL)) -> list[Indicator]:
     """Service and passenger kilometres and hours of each transit mode."""
-    group, mode = F.format_string(TRANSIT_GROUP, "mode"), F.col("mode")
+    group, is_transit = f"format_string({literal(TRANSIT_GROUP)}, mode)", one_of("mode", settings.transit_modes)
     return [
-        Indicator(group, label, or_zero(total), F.col("period"), mode, mode.isin(list(settings.transit_modes)))
-        for total, label in TRANSIT_TRAVEL.items()
+        Indicator(group, literal(TRANSIT_TRAVEL[total]), f"coalesce({total}, 0)", "period", "mode", is_transit)
+        for total in totals
     ]
 
 
-def _private(label: str, freight_label: str, value: Column, settings: ReportSettings) -> Indicator:
-    mode = F.col("mode")
-    metric = F.when(mode == "freight", freight_label).otherwise(label)
-    return Indicator(PRIVATE_GROUP, metric, value, F.col("period"), mode, mode.isin(list(settings.private_modes)))
+def _private(label: str, freight_label: str, value: str, settings: ReportSettings) -> Indicator:
+    metric = f"if(mode = 'freight', {literal(freight_label)}, {literal(label)})"
+    return Indicator(literal(PRIVATE_GROUP), metric, value, "period", "mode", one_of("mode", settings.private_modes))
 
 
 def assignment_report(

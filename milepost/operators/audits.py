@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.hourly import period_of
 from milepost.functions.trips import clock_seconds, effective_mode, is_valid_trip, mode_group
 from milepost.operators.demographics import CODE_COLUMNS, AreaNames, count_by_region
-from milepost.operators.links import LINK_KEY, PROFILE_KEY, daily_vehicle_km, link_variants
+from milepost.operators.links import LINK_KEY, daily_vehicle_km, link_variants
 from milepost.operators.report import REGION_KEY, by_boundary, share_of, stack
 from milepost.operators.trips import area_columns, by_trip_end
 from milepost.settings import BOUNDARIES, DEFAULTS, ReportSettings
@@ -24,8 +24,12 @@ def link_join_audit(
     It works on row counts per id, so the size of the full join is known without forming it.
     """
     tables = {"volumes": volumes, "times": times, "passengers": passengers}
-    keys = stack(*(rows.selectExpr("link_id AS id", "scenario", "mode", f"'{name}' AS source") for name, rows in tables.items()))
-    counts = keys.groupBy(*PROFILE_KEY).agg(*(F.expr(f"count_if(source = '{name}') AS {name}") for name in tables))
+    counts = (
+        stack(*(rows.selectExpr("link_id", "scenario", "mode", f"true AS {name}") for name, rows in tables.items()))
+        .groupBy(F.col("link_id").alias("id"), "scenario", "mode")
+        .agg(*(F.count(name).alias(name) for name in tables))
+        .withColumn("combinations", F.expr("volumes * greatest(times, 1) * greatest(passengers, 1)"))
+    )
     known = link_variants(links)
     audit = (
         counts.where("volumes > 0")
@@ -38,7 +42,7 @@ def link_join_audit(
             F.expr("count_if(link_rows > 0 AND times = 0) AS ids_without_times"),
             F.expr("count_if(link_rows > 0 AND passengers = 0) AS ids_without_passengers"),
             F.expr("count_if(link_rows > 0 AND greatest(link_rows, volumes, times, passengers) > 1) AS repeated_ids"),
-            F.expr("sum(coalesce(link_rows, 0) * volumes * greatest(times, 1) * greatest(passengers, 1)) AS joined_rows"),
+            F.expr("sum(coalesce(link_rows, 0) * combinations) AS joined_rows"),
         )
     )
     network_sizes = known.groupBy("scenario").agg(F.expr("count_if(link_rows > 0) AS link_ids"))
@@ -84,13 +88,13 @@ def area_code_audit(persons: DataFrame, households: DataFrame, names: AreaNames)
         persons.selectExpr("scenario", "'persons' AS source", *codes),
         households.selectExpr("scenario", "'households' AS source", *codes),
     )
-    lookup = stack(*(table.selectExpr("*", f"'{boundary}' AS boundary", "true AS listed") for boundary, table in names.items()))
+    lookup = stack(*(table.withColumn("boundary", F.lit(boundary)) for boundary, table in names.items()))
     return (
         by_boundary(residents.groupBy(*residents.columns).count(), list(CODE_COLUMNS))
         .groupBy("scenario", "source", "boundary", F.col("region").alias("code"))
         .agg(F.sum("count").alias("row_count"))
         .transform(_with_share_of_source)
-        .join(lookup, ["boundary", "code"], "left")
+        .join(lookup.withColumn("listed", F.lit(True)), ["boundary", "code"], "left")
         .where("name IS NULL")
         .selectExpr(
             "scenario",
@@ -120,10 +124,10 @@ def region_name_audit(links: DataFrame, trips: DataFrame, layers: DataFrame) ->
     key = ["scenario", "source", "boundary", "region"]
     used = stack(
         by_boundary(links).withColumn("source", F.lit("link")).select(*key),
-        by_trip_end(trips).withColumn("source", F.expr("if(trip_end = 'start', 'trip_start', 'trip_end')")).select(*key),
+        by_trip_end(trips).withColumn("source", F.expr("'trip_' || trip_end")).select(*key),
     )
     mapped = layers.selectExpr("layer AS boundary", "region").where("region IS NOT NULL")
-    suggestions = mapped.groupBy("boundary", _folded("region").alias("folded")).agg(F.min("region").alias("suggestion"))
+    suggestions = mapped.groupBy("boundary", _folded("region").alias("folded")).agg(F.expr("min(region) AS suggestion"))
     return (
         used.where("region IS NOT NULL")
         .groupBy(*key)
@@ -146,11 +150,11 @@ def _folded(name: str) -> Column:
 def trip_report_coverage(trips: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Count every trip under ``reported`` or under the first reason that keeps it out of the trip report."""
     group = mode_group(effective_mode(settings), settings)
-    period = period_of(F.floor(clock_seconds("dep_time") / 3600), settings.trip_periods)
+    period = period_of("dep_seconds DIV 3600", settings.trip_periods)
     purpose = F.col("end_activity_type")
     unplaced = F.expr(" OR ".join(f"`{area}` IS NULL" for area in area_columns(settings.boundaries)))
     outcome = (
-        F.when(~is_valid_trip(), "invalid")
+        F.when(F.isnull("dep_seconds"), "invalid")
         .when(~group.isin(*settings.trip_modes), group)
         .when(group.isNull(), "unknown_mode")
         .when(period.isNull(), "after_midnight")
@@ -159,8 +163,12 @@ def trip_report_coverage(trips: DataFrame, settings: ReportSettings = DEFAULTS)
         .when(unplaced, "missing_region")
         .otherwise("reported")
     )
-    counts = trips.groupBy("scenario", outcome.alias("outcome")).agg(F.count("*").alias("trips"))
-    return counts.withColumn("share", share_of("trips", "scenario"))
+    return (
+        trips.withColumn("dep_seconds", F.when(is_valid_trip(), clock_seconds("dep_time")))
+        .groupBy("scenario", outcome.alias("outcome"))
+        .agg(F.count("*").alias("trips"))
+        .withColumn("share", share_of("trips", "scenario"))
+    )
 
 
 def reconcile_boundary_totals(links: DataFrame, volumes: DataFrame, persons: DataFrame, names: AreaNames) -> DataFrame:

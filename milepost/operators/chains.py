@@ -100,11 +100,12 @@ def trip_chain_breaks(trips: DataFrame, settings: ReportSettings = DEFAULTS) ->
     legs = valid_trips(trips, settings).select(
         *TRAVELLER, F.struct("dep_seconds", "trav_seconds", "start_sa2", "end_sa2").alias("leg")
     )
-    runs = legs.selectExpr(*TRAVELLER, "leg AS first", "leg AS last", "1L AS trips", "0L AS place_breaks", "0L AS time_overlaps")
-    hot = hot_keys(trips.where("person IS NOT NULL"), TRAVELLER)
-    if hot is not None:
-        by_duration = _join_runs(runs.where(hot).distinct(), "first.dep_seconds", "first.trav_seconds")
-        runs = runs.where(~hot).unionByName(_join_runs(by_duration, "first.dep_seconds"))
+    runs = legs.selectExpr(
+        *TRAVELLER, "leg AS first", "leg AS last", "1L AS trips", "0L AS place_breaks", "0L AS time_overlaps"
+    )
+    if hot := hot_keys(trips.where("person IS NOT NULL"), TRAVELLER):
+        by_duration = _join_runs(runs.where(hot.marks).distinct(), "first.dep_seconds", "first.trav_seconds")
+        runs = runs.where(~hot.marks).unionByName(_join_runs(by_duration, "first.dep_seconds"))
     chains = _join_runs(runs).select("scenario", "person", "trips", "place_breaks", "time_overlaps")
     return chains.where("place_breaks + time_overlaps > 0")
 

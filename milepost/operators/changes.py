@@ -6,35 +6,38 @@ Both scenarios lie in one table, so each comparison is a conditional aggregate o
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import period_array, sum_over
-from milepost.operators.links import clean_links, profiles
+from milepost.functions.hourly import per_period, period_rows
+from milepost.operators.links import clean_links, period_volumes
 from milepost.operators.report import share_of
 from milepost.operators.skew import join_many_to_one
 from milepost.operators.trips import valid_trips
 from milepost.settings import DEFAULTS, LINK_PERIODS, Periods, ReportSettings
 
+_SIDES = ("base", "future")
+
 
 def _both(rows: DataFrame, base: str, future: str) -> DataFrame:
     """The rows of the two scenarios, told apart by the flags ``base`` and ``future``."""
     scenario = F.col("scenario")
-    return rows.where(scenario.isin(base, future)).withColumns({"base": scenario == base, "future": scenario == future})
+    flags = {"base": scenario == base, "future": scenario == future}
+    return rows.where(scenario.isin(base, future)).withColumns(flags)
 
 
 def network_changes(links: DataFrame, base: str, future: str) -> DataFrame:
     """The link ids that are added, removed, or altered in length, capacity or lanes."""
     attributes = ("length", "capacity", "lanes")
-    values = {f"{side}_{name}": f"max({name}) FILTER (WHERE {side})" for name in attributes for side in ("base", "future")}
-    unchanged = " AND ".join(f"base_{name} <=> future_{name}" for name in attributes)
-    change = f"CASE WHEN NOT in_base THEN 'added' WHEN NOT in_future THEN 'removed' WHEN NOT ({unchanged}) THEN 'altered' END"
+    values = {f"{side}_{name}": f"max({name}) FILTER (WHERE {side})" for name in attributes for side in _SIDES}
+    unchanged = F.expr(" AND ".join(f"base_{name} <=> future_{name}" for name in attributes))
+    change = F.when(~F.col("in_base"), "added").when(~F.col("in_future"), "removed").when(~unchanged, "altered")
     return (
         _both(clean_links(links), base, future)
         .groupBy("id")
         .agg(
             F.expr("bool_or(base) AS in_base"),
             F.expr("bool_or(future) AS in_future"),
-            *(F.expr(sql).alias(name) for name, sql in values.items()),
+            *(F.expr(f"{sql} AS {name}") for name, sql in values.items()),
         )
-        .selectExpr("id", f"{change} AS change", *values)
+        .select("id", change.alias("change"), *values)
         .where("change IS NOT NULL")
     )
 
@@ -44,21 +47,16 @@ def link_volume_changes(volumes: DataFrame, base: str, future: str, periods: Per
 
     GEH weighs a difference by the size of the flows; calibration practice takes under 5 as a good match.
     """
-    sums = F.struct(*(sum_over("volume_{h}", hours).alias(period) for period, hours in periods.items()))
-    flows = period_array(
-        periods,
-        lambda period, hours: {
-            f"{side}_flow": F.coalesce(F.max(F.when(F.col(side), F.col("sums")[period])) / len(hours), F.lit(0.0))
-            for side in ("base", "future")
-        },
-    )
     return (
-        _both(profiles(volumes, "volume"), base, future)
-        .withColumn("sums", sums)
+        _both(period_volumes(volumes, periods), base, future)
         .groupBy("id", "mode")
-        .agg(flows.alias("periods"))
-        .selectExpr("id AS link_id", "mode", "inline_outer(periods)")
-        .drop("period_hours")
+        .agg(
+            *per_period("max(volume_{p}) FILTER (WHERE base) AS base_{p}", periods),
+            *per_period("max(volume_{p}) FILTER (WHERE future) AS future_{p}", periods),
+        )
+        .selectExpr("id AS link_id", "mode", period_rows(periods, *_SIDES))
+        .withColumns({f"{side}_flow": F.expr(f"coalesce({side} / period_hours, 0D)") for side in _SIDES})
+        .drop("period_hours", *_SIDES)
         .withColumn("change", F.expr("future_flow - base_flow"))
         .withColumn("geh", F.expr("sqrt(try_divide(2 * change * change, greatest(base_flow + future_flow, 0D)))"))
     )
@@ -101,7 +99,8 @@ def mode_shift_matrix(trips: DataFrame, base: str, future: str, settings: Report
         pairs.where("paired")
         .groupBy(*(F.try_element_at(groups, F.col(name)).alias(name) for name in ("base_group", "future_group")))
         .agg(F.count("*").alias("trips"), F.avg("change").alias("mean_change_seconds"))
-        .select("base_group", "future_group", "trips", share_of("trips", "base_group").alias("share"), "mean_change_seconds")
+        .withColumn("share", share_of("trips", "base_group"))
+        .select("base_group", "future_group", "trips", "share", "mean_change_seconds")
     )
 
 

@@ -1,14 +1,11 @@
-"""The geography of work trips: self-containment, catchments and labour market areas."""
+"""The geography of work trips: how self-contained regions are, and which centre each zone looks to."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.geometry import ring_edges
 from milepost.functions.residents import is_employed
 from milepost.operators.demographics import AreaNames, count_by_region
-from milepost.operators.maps import rings_of
-from milepost.operators.report import REGION_KEY, stack
-from milepost.operators.skew import for_each_scenario
+from milepost.operators.report import REGION_KEY
 from milepost.operators.trips import by_trip_end, commutes
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.workspace import IterationState, materialize
@@ -70,119 +67,12 @@ def catchments(trips: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFra
     chains = state.advance(
         zones.join(destinations, ["scenario", "top"], "left")
         .selectExpr("scenario", "sa2", "arrivals", "if(top_arrivals > arrivals, top, NULL) AS parent")
-        .selectExpr("*", "coalesce(parent, sa2) AS centre", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS settled")
+        .selectExpr("*", "coalesce(parent, sa2) AS centre", "int(parent IS NOT NULL) AS depth")
+        .withColumn("settled", F.isnull("parent"))
     )
     while not chains.where("NOT settled").isEmpty():
         onward = chains.selectExpr("scenario", "sa2 AS centre", "struct(centre, depth, settled) AS onward")
-        chains = state.advance(
-            chains.join(onward, ["scenario", "centre"]).selectExpr(
-                "scenario", "sa2", "arrivals", "parent", "onward.centre", "depth + onward.depth AS depth", "onward.settled"
-            )
-        )
+        jump = ["onward.centre", "depth + onward.depth AS depth", "onward.settled"]
+        longer = chains.join(onward, ["scenario", "centre"]).selectExpr("scenario", "sa2", "arrivals", "parent", *jump)
+        chains = state.advance(longer)
     return chains.drop("settled")
-
-
-def shared_borders(zones: DataFrame) -> DataFrame:
-    """The ``border_metres`` that a ``zone`` shares with an ``other``, listed from both sides.
-
-    Neighbours have outline edges in common. Should many features repeat an edge, each is tied to the first
-    and the last of them, not to all.
-    """
-    edges = (
-        rings_of(zones.selectExpr("sa22018__1 AS zone", "geometry"))
-        .select("zone", F.inline(ring_edges("ring")))
-        .selectExpr("zone", "sort_array(array(array(x1, y1), array(x2, y2))) AS edge", "hypot(x2 - x1, y2 - y1) AS metres")
-        .where("metres > 0")
-        .distinct()
-    )
-    owners = edges.groupBy("edge").agg(F.expr("array(min(zone), max(zone)) AS owners"))
-    return (
-        edges.join(owners, "edge")
-        .withColumn("owner", F.explode("owners"))
-        .where("zone != owner")
-        .selectExpr("edge", "metres", "stack(2, zone, owner, owner, zone) AS (side, other)")
-        .distinct()
-        .groupBy(F.col("side").alias("zone"), "other")
-        .agg(F.sum(F.ceil("metres")).alias("border_metres"))
-    )
-
-
-def labour_market_areas(
-    trips: DataFrame,
-    zones: DataFrame,
-    least_containment: float,
-    least_commutes: int,
-    settings: ReportSettings = DEFAULTS,
-) -> DataFrame:
-    """Group neighbouring zones into areas where most residents work and most jobs are held by residents.
-
-    This follows the travel-to-work areas of Coombes and Bond (2008), with many merges made at once. Every
-    zone starts as an area. An area that is too small or too open picks the neighbour it has the strongest
-    commuting ties with, and merging goes on until each area is ``self_contained`` or has nowhere to go. An
-    area without any neighbour on the map, such as an island, may join one that it only commutes with.
-
-    Returns one row per scenario and zone. An area is named after its zone with the most jobs.
-    """
-    exchanges = materialize(commuter_exchanges(trips, settings), "commuter-flows")
-    unconnected = zones.where("sa22018__1 IS NOT NULL").selectExpr("sa22018__1 AS zone", "sa22018__1 AS other")
-    borders = for_each_scenario(stack(shared_borders(zones), unconnected), exchanges)
-    viable = f"commutes >= {least_commutes} AND internal >= {least_containment}D * greatest(commutes, jobs)"
-    tie_state, member_state = IterationState("area-ties"), IterationState("area-members")
-    ties = tie_state.advance(_add_up_ties(stack(exchanges, borders)))
-    members = member_state.advance(_area_totals(ties).selectExpr("scenario", "zone AS sa2", "jobs AS zone_jobs", "zone"))
-    while not (moves := materialize(_merges(ties, viable), "area-merges")).isEmpty():
-        members = member_state.advance(_apply_merges(members, moves, "zone"))
-        ties = tie_state.advance(_add_up_ties(_apply_merges(_apply_merges(ties, moves, "zone"), moves, "other")))
-    key = ["scenario", "zone"]
-    names = members.groupBy(*key).agg(F.expr("min_by(sa2, struct(-zone_jobs, sa2)) AS area"), F.expr("count(*) AS zones"))
-    return members.join(names.join(_area_totals(ties), key), key).selectExpr(
-        "scenario",
-        "sa2",
-        "area",
-        "zones",
-        "commutes AS resident_commutes",
-        "jobs",
-        "internal AS internal_commutes",
-        "try_divide(internal, greatest(commutes, jobs)) AS self_containment",
-        f"{viable} AS self_contained",
-    )
-
-
-_AREA_TOTALS = {"commutes": "sum(sends)", "jobs": "sum(receives)", "internal": "sum(if(zone = other, sends, 0))"}
-
-
-def _add_up_ties(ties: DataFrame) -> DataFrame:
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("sends", "receives", "border_metres"))
-    return ties.groupBy("scenario", "zone", "other").agg(*sums)
-
-
-def _area_totals(ties: DataFrame) -> DataFrame:
-    return ties.groupBy("scenario", "zone").agg(*(F.expr(sql).alias(name) for name, sql in _AREA_TOTALS.items()))
-
-
-def _merges(ties: DataFrame, viable: str) -> DataFrame:
-    """The areas (``zone``) that move in this step, and where they go (``target``).
-
-    A move waits if its target is about to move itself, so that areas grow gradually. The strength of a tie
-    is the same from both sides, hence some pair always agrees or some target stays put. A window here has at
-    most one row per zone.
-    """
-    own, others = Window.partitionBy("scenario", "zone"), Window.partitionBy("scenario", "other")
-    totals = {name: F.expr(sql).over(own) for name, sql in _AREA_TOTALS.items()}
-    outward = "coalesce(try_divide(pow(sends, 2), double(commutes) * other_jobs), 0)"
-    inward = "coalesce(try_divide(pow(receives, 2), double(other_commutes) * jobs), 0)"
-    picks = (
-        ties.withColumns({"other_commutes": F.sum("receives").over(others), "other_jobs": F.sum("sends").over(others)})
-        .withColumns({**totals, "landlocked": F.expr("bool_or(zone != other AND border_metres > 0)").over(own)})
-        .where(f"NOT ({viable}) AND zone != other AND (border_metres > 0 OR NOT landlocked)")
-        .groupBy("scenario", "zone")
-        .agg(F.expr(f"min_by(other, struct(-({outward} + {inward}), -border_metres, other)) AS target"))
-    )
-    onward = picks.selectExpr("scenario", "zone AS target", "target AS onward")
-    agreed = picks.join(onward, ["scenario", "target"], "left").where("onward IS NULL OR (onward = zone AND target < zone)")
-    return agreed.select("scenario", "zone", "target")
-
-
-def _apply_merges(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
-    moved = rows.join(moves.withColumnRenamed("zone", column), ["scenario", column], "left")
-    return moved.withColumn(column, F.coalesce("target", column)).drop("target")

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from milepost.functions.hourly import (
     hourly_array,
-    period_array,
-    period_sums,
+    per_period,
+    period_columns,
+    period_rows,
     sum_over,
     volume_over_capacity,
 )
 from milepost.operators.links import (
+    HAS_CAPACITY,
     LINK_KEY,
     greatest_period_volumes,
     link_variants,
@@ -25,18 +27,16 @@ from milepost.operators.links import (
 from milepost.operators.skew import join_many_to_one
 from milepost.settings import DEFAULTS, ReportSettings
 
-HAS_CAPACITY = "nanvl(capacity, 0) > 0"
-
 
 def link_period_loads(links: DataFrame, volumes: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """``volume`` and ``mean_vc`` of every loaded link and period. Hours with a missing cell count as empty."""
     links = links.select(*LINK_KEY, "length", "capacity", "lanes", *settings.boundaries)
-    periods = F.inline(period_sums(settings.link_periods, volume="volume_{h}"))
     return (
         loaded_links(links, volumes)
-        .select("scenario", "id", *settings.boundaries, "capacity", periods)
+        .selectExpr("*", *period_columns(settings.link_periods, volume="volume_{h}"))
+        .selectExpr("*", period_rows(settings.link_periods, "volume"))
         .withColumn("mean_vc", volume_over_capacity("volume", "capacity * period_hours"))
-        .drop("capacity", "period_hours")
+        .select("scenario", "id", *settings.boundaries, "period", "volume", "mean_vc")
     )
 
 
@@ -101,16 +101,13 @@ def mixed_traffic_congestion(
     periods = settings.link_periods
     by_mode = greatest_period_volumes(volumes.where(F.col("mode").isin(*road_modes)), periods)
     traffic = by_mode.groupBy(*LINK_KEY).agg(
-        F.struct(*(F.sum(by_mode.volume[period]).alias(period) for period in periods)).alias("mixed"),
-        F.struct(
-            *(F.sum(F.when(by_mode.mode == "pv", by_mode.volume[period])).alias(period) for period in periods)
-        ).alias("pv"),
+        *per_period("sum(volume_{p}) AS mixed_{p}", periods),
+        *per_period("sum(volume_{p}) FILTER (WHERE mode = 'pv') AS pv_{p}", periods),
     )
-    by_period = period_array(periods, lambda period, _: {name: F.col(name)[period] for name in ("mixed", "pv")})
     roads = (
         link_variants(links.where(HAS_CAPACITY), "regional_council", "capacity")
         .join(traffic, LINK_KEY, "left")
-        .select("scenario", "regional_council", "capacity", "metres", F.inline(by_period))
+        .selectExpr("scenario", "regional_council", "capacity", "metres", period_rows(periods, "mixed", "pv"))
     )
     congested_km = "sum(if(coalesce({0}, 0) / (capacity * period_hours) > threshold, metres, 0)) / 1000"
     return (

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.hourly import hourly, hourly_array, or_zero, sum_over
-from milepost.functions.text import csv_fields, csv_lines, literal, typed
+from milepost.functions.sql import fan_out, literal
+from milepost.functions.text import csv_fields, csv_lines, typed
 from milepost.operators.links import LINK_KEY, PROFILE_KEY, link_variants
 from milepost.operators.skew import shuffle_partitions
 from milepost.settings import DEFAULTS, ReportSettings
@@ -92,8 +93,8 @@ def parse_matrices(deliveries: DataFrame, modes_by_measure: Mapping[str, tuple[s
     names = [schemas.profile_file(measure, mode) for measure, modes in modes_by_measure.items() for mode in modes]
     return (
         parse_files(current_files(deliveries, names), schemas.profile_layout())
-        .withColumn("measure", F.substring_index("file_name", "_", 1))
-        .withColumn("mode", F.regexp_extract("file_name", r"_(.*)\.csv", 1))
+        .withColumn("measure", F.regexp_extract("file_name", schemas.PROFILE_FILE_PATTERN, 1))
+        .withColumn("mode", F.regexp_extract("file_name", schemas.PROFILE_FILE_PATTERN, 2))
         .drop("file_name")
     )
 
@@ -108,11 +109,12 @@ def parse_hourly(deliveries: DataFrame) -> DataFrame:
 def audit_folders(deliveries: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Whether each file that a scenario needs is ``missing``, ``empty``, has a ``bad_header`` or is ``ok``."""
     needed = schemas.folder_files(settings)
-    expected = ", ".join(
-        f"struct({literal(name)} AS file_name, array({', '.join(map(literal, layout.required))}) AS required)"
+    expected = fan_out(
+        {"file_name": literal(name), "required": f"array({', '.join(map(literal, layout.required))})"}
         for name, layout in needed.items()
     )
-    found = _with_lines(current_files(deliveries, list(needed))).selectExpr(*FILE_KEY, "header", "size(lines) AS records")
+    files = _with_lines(current_files(deliveries, list(needed)))
+    found = files.selectExpr(*FILE_KEY, "header", "size(lines) AS records")
     status = (
         F.when(F.isnull("records"), "missing")
         .when(F.col("records") == 0, "empty")
@@ -122,7 +124,7 @@ def audit_folders(deliveries: DataFrame, settings: ReportSettings = DEFAULTS) ->
     return (
         deliveries.select("scenario")
         .distinct()
-        .selectExpr("scenario", f"inline(array({expected}))")
+        .selectExpr("scenario", expected)
         .join(found, FILE_KEY, "left")
         .withColumn("missing_columns", F.array_size(F.array_except("required", "header")))
         .select(*FILE_KEY, status.alias("status"), "missing_columns", F.expr("nullif(records, 0) - 1L AS data_rows"))

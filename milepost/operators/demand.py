@@ -34,14 +34,9 @@ def mode_shares(trips: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFr
         .groupBy("scenario", *_areas("start", settings), "mode_group")
         .agg(F.count("*").alias("trips"), F.sum("metres").alias("metres"))
     )
-    totals = (
-        by_boundary(by_area, settings.boundaries, prefix="start_", overall=True)
-        .where("region IS NOT NULL")
-        .groupBy(*REGION_KEY, "mode_group")
-        .agg(F.sum("trips").alias("trips"), F.sum("metres").alias("metres"))
-    )
+    parts = by_boundary(by_area, settings.boundaries, prefix="start_", overall=True).where("region IS NOT NULL")
     return (
-        fill_regions(totals, {"mode_group": settings.trip_modes})
+        fill_regions(parts, {"mode_group": settings.trip_modes})
         .fillna(0, ["trips", "metres"])
         .select(
             *REGION_KEY,
@@ -145,12 +140,12 @@ def per_capita_travel(
 ) -> DataFrame:
     """Daily vehicle kilometres on a region's links and trips that start there, per resident."""
     by_area = valid_trips(trips, settings).groupBy("scenario", *_areas("start", settings)).count()
-    departures = by_boundary(by_area, settings.boundaries, prefix="start_").groupBy(*REGION_KEY).agg(F.sum("count").alias("trips"))
+    by_region = by_boundary(by_area, settings.boundaries, prefix="start_").groupBy(*REGION_KEY)
     return (
         count_by_region(persons, names, settings.boundaries, population=F.lit(True))
         .where("region IS NOT NULL")
         .join(daily_vehicle_km(links, volumes, settings.boundaries).drop("loaded"), REGION_KEY, "left")
-        .join(departures, REGION_KEY, "left")
+        .join(by_region.agg(F.sum("count").alias("trips")), REGION_KEY, "left")
         .fillna(0, ["vehicle_km", "trips"])
         .selectExpr("*", "vehicle_km / population AS km_per_person", "trips / population AS trips_per_person")
     )

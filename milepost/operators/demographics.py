@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.residents import at_school, at_university, is_employed
+from milepost.functions.sql import literal
 from milepost.operators.numbering import number_rows, shuffled_ranks
 from milepost.operators.report import REGION_KEY, Indicator, by_boundary, report_rows, stack
 from milepost.operators.skew import join_lookup, join_many_to_one
@@ -99,10 +100,10 @@ def demographics_report(
     )
     indicators = [
         Indicator(
-            DEMOGRAPHICS_GROUP,
-            DEMOGRAPHIC_METRICS[count],
-            F.expr(f"if(region IS NULL, 0, {count})"),
-            applies=F.expr("population > 0 OR region IS NOT NULL" if count == "households" else "population > 0"),
+            literal(DEMOGRAPHICS_GROUP),
+            literal(DEMOGRAPHIC_METRICS[count]),
+            f"if(region IS NULL, 0, {count})",
+            applies="population > 0 OR region IS NOT NULL" if count == "households" else "population > 0",
         )
         for count in measures
     ]
@@ -119,7 +120,7 @@ def household_income_bands(
         conditions[band] = conditions[f"{band}_rows"] & F.col("household_id").isNotNull()
     counts = count_by_region(households, names, settings.boundaries, **conditions).where("region IS NOT NULL")
     indicators = [
-        Indicator(DEMOGRAPHICS_GROUP, label, F.col(band), applies=F.col(f"{band}_rows") > 0)
+        Indicator(literal(DEMOGRAPHICS_GROUP), literal(label), band, applies=f"{band}_rows > 0")
         for band, label in INCOME_METRICS.items()
     ]
     return report_rows(counts, indicators)

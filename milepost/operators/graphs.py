@@ -52,8 +52,9 @@ def connected_components(edges: DataFrame, nearby: Sequence[str] = ()) -> DataFr
         levels.append(labels.select(*NODE_KEY, F.array_min("labels").alias("component")))
         if blocks == 1:
             break
-        shared = labels.where("size(labels) > 1").selectExpr("scenario", "array_min(labels) AS tail", "explode(labels) AS head")
-        edges = materialize(shared.where("tail != head").distinct(), "edges")
+        shared = labels.where("size(labels) > 1")
+        touching = shared.selectExpr("scenario", "array_min(labels) AS tail", "explode(labels) AS head")
+        edges = materialize(touching.where("tail != head").distinct(), "edges")
         # Gathering edges round a random one of their ends merges a fair share of nodes, whatever their ids.
         order, blocks = [F.expr(f"least(xxhash64({level}, tail), xxhash64({level}, head))")], _blocks_needed(edges)
     components = levels.pop()
@@ -87,7 +88,8 @@ def times_from_nearest(edges: DataFrame, origins: DataFrame, nearby: Sequence[st
 
 def _place_in_blocks(edges: DataFrame, order: Sequence[str], at_least: int) -> DataFrame:
     in_blocks = _cut(edges, order, _blocks_needed(edges, at_least))
-    return materialize(in_blocks.select("scenario", F.spark_partition_id().alias("block"), "tail", "head", "seconds"), "blocks")
+    numbered = in_blocks.selectExpr("scenario", "spark_partition_id() AS block", "tail", "head", "seconds")
+    return materialize(numbered, "blocks")
 
 
 def _ports(blocks: DataFrame, wanted: DataFrame) -> DataFrame:

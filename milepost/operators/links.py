@@ -6,19 +6,24 @@ one are reduced to counts and sums per link before the join, and the counts beco
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import each_hour, hourly, or_zero, sum_over
+from milepost.functions.hourly import each_hour, hourly, or_zero, per_period, period_columns, sum_over
 from milepost.operators.report import REGION_KEY, by_boundary
 from milepost.operators.skew import any_hot, hot_keys, spread_join
+from milepost.session import concurrently
 from milepost.settings import BOUNDARIES, Periods
 
 # The id comes first, so that sorting for a join can mostly decide on its leading bytes.
 LINK_KEY = ["id", "scenario"]
 PROFILE_KEY = [*LINK_KEY, "mode"]
 
+HAS_CAPACITY = "nanvl(capacity, 0) > 0"
+HAS_LENGTH = "nanvl(length, 0) > 0"
+
 
 def clean_links(links: DataFrame) -> DataFrame:
     """Links with null in place of NaN, which Spark would order above every number."""
@@ -53,10 +58,15 @@ def summed_profiles(table: DataFrame, name: str) -> DataFrame:
     return profiles(table, name).groupBy(*PROFILE_KEY).agg(F.count("*").alias(f"{name}_rows"), *sums)
 
 
+def period_volumes(volumes: DataFrame, periods: Periods) -> DataFrame:
+    """Each volume row with its ``period_columns`` of ``volume`` in place of the hours."""
+    return profiles(volumes, "volume").selectExpr(*PROFILE_KEY, *period_columns(periods, volume="volume_{h}"))
+
+
 def greatest_period_volumes(volumes: DataFrame, periods: Periods) -> DataFrame:
-    """One row per link and mode; the struct ``volume`` has the greatest sum among its rows for each period."""
-    greatest = [F.max(sum_over("volume_{h}", hours)).alias(period) for period, hours in periods.items()]
-    return profiles(volumes, "volume").groupBy(*PROFILE_KEY).agg(F.struct(*greatest).alias("volume"))
+    """One row per link and mode, with the greatest of its ``period_volumes`` for each period."""
+    greatest = per_period("max(volume_{p}) AS volume_{p}", periods)
+    return period_volumes(volumes, periods).groupBy(*PROFILE_KEY).agg(*greatest)
 
 
 def loaded_links(
@@ -66,16 +76,19 @@ def loaded_links(
 
     For results that list the combinations themselves. Any of the tables may hold a hot link id.
     """
-    links, volumes = clean_links(links), profiles(volumes, "volume", keep_missing=True)
-    hot_links, hot_volumes = hot_keys(links, LINK_KEY), hot_keys(volumes, LINK_KEY)
-    loaded = spread_join(links, volumes, LINK_KEY, hot_left=hot_links, hot_right=hot_volumes)
-    hot = any_hot(hot_links, hot_volumes)
-    for name, table in {"seconds": times, "passengers": passengers}.items():
-        if table is not None:
-            rows = profiles(table, name, keep_missing=True)
-            hot_rows = hot_keys(rows, PROFILE_KEY)
-            loaded = spread_join(loaded, rows, PROFILE_KEY, "left", hot_left=hot, hot_right=hot_rows)
-            hot = any_hot(hot, hot_rows)
+    given = {"volume": volumes, "seconds": times, "passengers": passengers}
+    tables = {name: profiles(table, name, keep_missing=True) for name, table in given.items() if table is not None}
+    keys = {name: LINK_KEY if name == "volume" else PROFILE_KEY for name in tables}
+    hot, *hot_in_tables = concurrently(
+        links.sparkSession,
+        partial(hot_keys, links, LINK_KEY),
+        *(partial(hot_keys, table, keys[name]) for name, table in tables.items()),
+    )
+    loaded = clean_links(links)
+    for (name, table), hot_rows in zip(tables.items(), hot_in_tables):
+        how = "inner" if name == "volume" else "left"
+        loaded = spread_join(loaded, table, keys[name], how, hot_left=hot, hot_right=hot_rows)
+        hot = any_hot(hot, hot_rows)
     return loaded
 
 

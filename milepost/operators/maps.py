@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.geometry import all_vertices, area, centroid, ring_edges
 from milepost.functions.projection import to_lon_lat, unprojection_steps
+from milepost.functions.sql import literal
 from milepost.operators.links import daily_vehicle_km
 from milepost.operators.report import stack
 from milepost.operators.skew import for_each_scenario
@@ -67,11 +68,8 @@ def describe_outlines(features: DataFrame) -> DataFrame:
 def with_vehicle_km(layers: DataFrame, links: DataFrame, volumes: DataFrame, base: str, future: str) -> DataFrame:
     """Add daily ``base_km``, ``future_km`` and ``change_km``; null where a network lacks the region."""
     scenarios = {"base_km": base, "future_km": future}
-    travel = (
-        daily_vehicle_km(links, volumes)
-        .groupBy(F.col("boundary").alias("layer"), "region")
-        .agg(*(F.max(F.when(F.col("scenario") == each, F.col("vehicle_km"))).alias(name) for name, each in scenarios.items()))
-    )
+    km = (f"max(vehicle_km) FILTER (WHERE scenario = {literal(each)}) AS {name}" for name, each in scenarios.items())
+    travel = daily_vehicle_km(links, volumes).groupBy(F.col("boundary").alias("layer"), "region").agg(*map(F.expr, km))
     shaded = layers.join(travel, ["layer", "region"], "left")
     return shaded.selectExpr(*layers.columns, *scenarios, "future_km - base_km AS change_km")
 

@@ -11,7 +11,7 @@ from milepost.functions.hourly import each_hour, free_flow_seconds, hourly
 from milepost.functions.residents import at_school, at_university, is_employed
 from milepost.functions.trips import is_goods_vehicle
 from milepost.operators.demographics import count_by_region, zone_names
-from milepost.operators.links import LINK_KEY, link_variants, profiles
+from milepost.operators.links import HAS_CAPACITY, LINK_KEY, link_variants, profiles
 from milepost.operators.report import stack
 from milepost.operators.skew import hot_keys, spread_join
 from milepost.operators.trips import area_columns, valid_trips
@@ -89,9 +89,12 @@ def predict_trip_time(trips: DataFrame, base: str, future: str, settings: Report
     plus the zones at both ends. Like trips are fitted as one weighted row.
     """
     mode = "longest_distance_mode"
-    terms = [(mode,), (mode, "distance_class"), (mode, "period"), (mode, "end_regional_council"), ("start_sa2",), ("end_sa2",)]
+    by_mode = [(mode, name) for name in ("distance_class", "period", "end_regional_council")]
+    terms = [(mode,), *by_mode, ("start_sa2",), ("end_sa2",)]
     described = valid_trips(trips, settings).selectExpr(
-        "*", f"{_DISTANCE_CLASS} AS distance_class", f"ln(least(greatest(metres, 0), 1e8) + {_ACCESS_METRES}) AS log_metres"
+        "*",
+        f"{_DISTANCE_CLASS} AS distance_class",
+        f"ln(least(greatest(metres, 0), 1e8) + {_ACCESS_METRES}) AS log_metres",
     )
     observed = (
         described.where(F.col("scenario") == base)
@@ -125,14 +128,14 @@ def fit_trip_generation(
     )
     # A fit has one point per named zone of the map.
     fit = Window.partitionBy("scenario", "purpose")
-    slope = F.regr_slope("trips", "residents").over(fit)
+    slope, intercept = F.regr_slope("trips", "residents").over(fit), F.regr_intercept("trips", "residents").over(fit)
     return (
         residents.where("region IS NOT NULL")
         .withColumnRenamed("region", "sa2")
         .unpivot(["scenario", "sa2"], ["work", "education"], "purpose", "residents")
         .join(departures, ["scenario", "purpose", "sa2"], "left")
         .fillna({"trips": 0})
-        .withColumns({"slope": slope, "predicted": F.regr_intercept("trips", "residents").over(fit) + slope * F.col("residents")})
+        .withColumns({"slope": slope, "predicted": intercept + slope * F.col("residents")})
     )
 
 
@@ -150,7 +153,8 @@ def fit_volume_delay(links: DataFrame, volumes: DataFrame, times: DataFrame, lea
         .groupBy(*LINK_KEY)
         .agg(*hourly("count(delay_{h}) AS delays_{h}"), *hourly("sum(delay_{h}) AS delay_{h}"))
     )
-    roads = link_variants(links.where("nanvl(capacity, 0) > 0 AND regional_council IS NOT NULL"), "regional_council", "capacity")
+    placed = links.where(f"{HAS_CAPACITY} AND regional_council IS NOT NULL")
+    roads = link_variants(placed, "regional_council", "capacity")
     flows = profiles(volumes, "volume")
     hot = hot_keys(flows, LINK_KEY)
     hours = ", ".join(each_hour("struct(volume_{h} AS volume, delays_{h} AS delays, delay_{h} AS delay)"))

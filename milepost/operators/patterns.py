@@ -1,5 +1,7 @@
 """Usual and unusual days of a link: clusters of traffic profiles, and links that fit no pattern."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from milepost.functions.hourly import free_flow_seconds, hourly, hourly_array, s
 from milepost.operators.links import LINK_KEY, PROFILE_KEY, clean_links, profiles
 from milepost.operators.report import stack
 from milepost.operators.skew import join_lookup
+from milepost.session import concurrently
 from milepost.workspace import materialize
 
 # Each check: what it observes of a link, the hour it points to, and which links of the mode are its peers.
@@ -49,7 +52,8 @@ def cluster_profiles(volumes: DataFrame, clusters: int, restarts: int = 3) -> Da
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector(F.col("shares")))
-        fits = (KMeans(k=clusters, predictionCol="cluster", seed=seed).fit(points) for seed in range(restarts))
+        starts = (KMeans(k=clusters, predictionCol="cluster", seed=seed) for seed in range(restarts))
+        fits = concurrently(volumes.sparkSession, *(partial(start.fit, points) for start in starts))
         assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     # One row per cluster.
     means = F.broadcast(assigned.groupBy("cluster").agg(hourly_array("avg(shares[{h}])").alias("mean")))
@@ -96,15 +100,16 @@ def profile_anomalies(links: DataFrame, volumes: DataFrame, times: DataFrame, le
         .withColumn("score", F.expr("ln(observed / usual) / spread"))
         .where(F.col("score") >= least_score)
     )
-    uncoded = days.selectExpr(*PROFILE_KEY, "stack(2, 'no_length', length, 'no_capacity', capacity) AS (finding, observed)")
-    return stack(outliers, uncoded.where("coalesce(observed, 0) <= 0")).selectExpr(
+    attributes = "stack(2, 'no_length', length, 'no_capacity', capacity) AS (finding, observed)"
+    uncoded = days.selectExpr(*PROFILE_KEY, attributes).where("coalesce(observed, 0) <= 0")
+    return stack(outliers, uncoded).selectExpr(
         "scenario", "mode", "id AS link_id", "finding", "hour", "observed", "usual", "score"
     )
 
 
 def _link_days(links: DataFrame, volumes: DataFrame, times: DataFrame) -> DataFrame:
     """One row per link and mode with traffic. Where rows repeat, the greatest value of each cell counts."""
-    roads = clean_links(links).groupBy(*LINK_KEY).agg(F.max("length").alias("length"), F.max("capacity").alias("capacity"))
+    roads = clean_links(links).groupBy(*LINK_KEY).agg(*(F.max(name).alias(name) for name in ("length", "capacity")))
     flows, timings = (
         profiles(table, name).groupBy(*PROFILE_KEY).agg(*hourly(f"max({name}_{{h}}) AS {name}_{{h}}"))
         for name, table in {"volume": volumes, "seconds": times}.items()

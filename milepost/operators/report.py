@@ -1,14 +1,14 @@
-"""The shape that all indicator families share: fan out by boundary, aggregate, fill in, label."""
+"""The shape that all indicator families share: aggregate by area, roll up by boundary, fill in, label."""
 
 import itertools
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.text import literal
+from milepost.functions.sql import fan_out, literal, one_of
 from milepost.settings import BOUNDARIES
 
 REGION_KEY = ["scenario", "boundary", "region"]
@@ -17,14 +17,14 @@ REPORT_KEY = ["metric_group", "boundaries", "region", "metric", "time_period", "
 
 @dataclass(frozen=True)
 class Indicator:
-    """One report row for each row of totals that it ``applies`` to. A label is text, a column or None."""
+    """One report row for each row of regional totals that it ``applies`` to. Every field is SQL over that row."""
 
-    group: Column | str
-    metric: Column | str
-    value: Column
-    period: Column | str | None = None
-    mode: Column | str | None = None
-    applies: Column | bool = True
+    metric_group: str
+    metric: str
+    value: str
+    time_period: str = literal(None)
+    mode: str = literal(None)
+    applies: str = "true"
 
 
 def by_boundary(
@@ -37,8 +37,8 @@ def by_boundary(
     regions = {boundary: f"`{prefix}{boundary}`" for boundary in boundaries}
     if overall:
         regions["all"] = "'all'"
-    levels = ", ".join(f"struct({literal(name)} AS boundary, {sql} AS region)" for name, sql in regions.items())
-    return rows.selectExpr("*", f"inline(array({levels}))").drop(*(prefix + name for name in boundaries))
+    levels = fan_out({"boundary": literal(name), "region": sql} for name, sql in regions.items())
+    return rows.selectExpr("*", levels).drop(*(prefix + name for name in boundaries))
 
 
 def region_universe(rows: DataFrame, boundaries: Sequence[str] = BOUNDARIES) -> DataFrame:
@@ -46,49 +46,34 @@ def region_universe(rows: DataFrame, boundaries: Sequence[str] = BOUNDARIES) ->
     return by_boundary(rows, boundaries).select(*REGION_KEY).distinct()
 
 
-def fill_regions(
-    totals: DataFrame, grid: Mapping[str, Sequence[str]], universe: DataFrame | None = None
-) -> DataFrame:
-    """Give every region of ``totals`` or ``universe`` one row for each combination of the grid's values.
+def fill_regions(parts: DataFrame, grid: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add up partial sums per region, giving each region one row for every combination of the grid's values.
 
-    Measures are null in the rows that are added. Rows of ``totals`` outside the grid only contribute their
-    region. A region's rows are gathered in a map, whose size depends on the settings and not on the data.
+    A sum is null where nothing adds to it. Parts outside the grid only make their region appear. There are
+    as many parts as areas and combinations, however many rows they stand for, and one shuffle does it all.
     """
-    measures = [name for name in totals.columns if name not in REGION_KEY and name not in grid]
-    if universe is not None:
-        totals = totals.unionByName(universe, allowMissingColumns=True)
+    measures = [name for name in parts.columns if name not in REGION_KEY and name not in grid]
     cell = f"struct({', '.join(grid)})"
-    in_grid = " AND ".join(f"{name} IN ({', '.join(map(literal, values))})" for name, values in grid.items())
-    entries = f"collect_list(struct({cell}, struct({', '.join(measures)}))) FILTER (WHERE {in_grid})"
-    labelled = ([f"{literal(value)} AS {name}" for value in values] for name, values in grid.items())
-    all_cells = ", ".join(f"struct({', '.join(fields)})" for fields in itertools.product(*labelled))
+    in_grid = " AND ".join(one_of(name, values) for name, values in grid.items())
+    entries = f"collect_list(struct({cell}, sums)) FILTER (WHERE {in_grid})"
+    all_cells = fan_out(dict(zip(grid, map(literal, values))) for values in itertools.product(*grid.values()))
     return (
-        totals.groupBy(*REGION_KEY)
+        parts.repartition(*REGION_KEY)
+        .groupBy(*REGION_KEY, *grid)
+        .agg(F.expr(f"struct({', '.join(f'sum({name}) AS {name}' for name in measures)}) AS sums"))
+        .groupBy(*REGION_KEY)
         .agg(F.expr(f"map_from_entries({entries}) AS found"))
-        .selectExpr("*", f"inline(array({all_cells}))")
-        .selectExpr(*REGION_KEY, *grid, f"try_element_at(found, {cell}) AS measures")
-        .select(*REGION_KEY, *grid, "measures.*")
+        .selectExpr("*", all_cells)
+        .selectExpr(*REGION_KEY, *grid, f"try_element_at(found, {cell}) AS sums")
+        .selectExpr(*REGION_KEY, *grid, "sums.*")
     )
 
 
-def report_rows(totals: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
+def report_rows(totals: DataFrame, indicators: Iterable[Indicator]) -> DataFrame:
     """Unpivot regional totals into the long report: ``scenario``, the six report keys and ``value``."""
-    rows = [
-        F.struct(
-            F.lit(indicator.group).alias("metric_group"),
-            F.lit(indicator.metric).alias("metric"),
-            F.lit(indicator.period).cast("string").alias("time_period"),
-            F.lit(indicator.mode).cast("string").alias("mode"),
-            indicator.value.cast("double").alias("value"),
-            F.lit(indicator.applies).alias("applies"),
-        )
-        for indicator in indicators
-    ]
-    return (
-        totals.select("scenario", F.col("boundary").alias("boundaries"), "region", F.inline(F.array(*rows)))
-        .where("applies")
-        .select("scenario", *REPORT_KEY, "value")
-    )
+    rows = fan_out({**asdict(indicator), "value": f"double({indicator.value})"} for indicator in indicators)
+    labelled = totals.selectExpr("scenario", "boundary AS boundaries", "region", rows)
+    return labelled.where("applies").selectExpr("scenario", *REPORT_KEY, "value")
 
 
 def stack(*tables: DataFrame) -> DataFrame:

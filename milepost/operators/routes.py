@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import or_zero, period_array
+from milepost.functions.hourly import or_zero, period_rows
 from milepost.operators.graphs import NODE_KEY, connected_components, times_between, times_from_nearest
 from milepost.operators.links import LINK_KEY, clean_links, greatest_period_volumes, profiles
 from milepost.operators.skew import join_lookup, join_many_to_one
@@ -33,16 +33,16 @@ def network_islands(links: DataFrame) -> DataFrame:
         "islands",
     )
     largest = islands.groupBy("scenario").agg(F.expr("min_by(component, struct(-nodes, component)) AS main"))
-    return join_lookup(islands, largest, ["scenario"]).selectExpr(*key, "nodes", "links", "km", "component = main AS is_main")
+    compared = join_lookup(islands, largest, ["scenario"])
+    return compared.selectExpr(*key, "nodes", "links", "km", "component = main AS is_main")
 
 
 def congested_corridors(links: DataFrame, volumes: DataFrame, periods: Periods, threshold: float) -> DataFrame:
     """Per period, the groups of links above the threshold that touch, each named by its smallest node."""
-    by_period = period_array(periods, lambda period, _: {"volume": F.col("volume")[period]})
     roads = _as_edges(links).where("capacity > 0")
     congested = materialize(
         join_many_to_one(roads, greatest_period_volumes(volumes, periods), LINK_KEY)
-        .select(*roads.columns, F.inline(by_period))
+        .selectExpr(*LINK_KEY, "tail", "head", "length", "capacity", *BOUNDARIES, period_rows(periods, "volume"))
         .withColumn("vc", F.expr("volume / (capacity * period_hours)"))
         .where(F.col("vc") > threshold)
         # Each period of a scenario is a network of its own.
@@ -62,7 +62,8 @@ def congested_corridors(links: DataFrame, volumes: DataFrame, periods: Periods,
 
 def timed_edges(links: DataFrame, times: DataFrame, hour: int) -> DataFrame:
     """Directed edges that cost the link's least positive time in that hour. Links without one are no edges."""
-    costs = profiles(times, "seconds").where(f"seconds_{hour} > 0").groupBy(*LINK_KEY).agg(F.min(f"seconds_{hour}").alias("seconds"))
+    timed = profiles(times, "seconds").where(f"seconds_{hour} > 0")
+    costs = timed.groupBy(*LINK_KEY).agg(F.min(f"seconds_{hour}").alias("seconds"))
     roads = _as_edges(links).select(*LINK_KEY, "tail", "head", *BOUNDARIES)
     edges = join_many_to_one(roads, costs, LINK_KEY).groupBy("scenario", "tail", "head", *BOUNDARIES)
     return materialize(edges.agg(F.min("seconds").alias("seconds")), "timed-edges")
@@ -89,7 +90,8 @@ def drive_time_to_centre(links: DataFrame, times: DataFrame, hour: int) -> DataF
 def zone_skims(links: DataFrame, times: DataFrame, hour: int) -> DataFrame:
     """Least driving time between every two zones that are connected, each entered at its smallest junction."""
     edges = timed_edges(links, times, hour)
-    anchors = materialize(edges.where("sa2 IS NOT NULL").groupBy("scenario", "sa2").agg(F.min("tail").alias("node")), "anchors")
+    zones = edges.where("sa2 IS NOT NULL").groupBy("scenario", "sa2")
+    anchors = materialize(zones.agg(F.min("tail").alias("node")), "anchors")
     return (
         times_between(edges, anchors.select(*NODE_KEY).distinct(), BOUNDARIES)
         .join(anchors.withColumnRenamed("sa2", "destination"), NODE_KEY)

@@ -13,9 +13,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.geometry import GEOMETRY
 from milepost.operators.maps import rings_of
 from milepost.operators.skew import join_many_to_one
-from milepost.sources.schemas import GEOMETRY
 from milepost.workspace import materialize
 
 # Tasks then receive this code with their data, and the package need not be installed on the executors.

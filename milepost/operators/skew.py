@@ -4,9 +4,8 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 a side that was just aggregated on the join key, so they salt their hot keys themselves.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,24 +26,48 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate that marks the keys with more rows than one task should take; None if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """A predicate that ``marks`` the rows of hot keys, and over how many ``tasks`` each such key is spread."""
+
+    marks: Column
+    tasks: int
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with more rows than one task should take; None if there are none."""
+    return listed_hot_keys(list_hot_keys(rows, keys), keys)
+
+
+def list_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``hash`` of each hot key, with the number of ``tasks`` to spread it over.
 
     It takes one pass over the key columns and counts a sample of them. The sample only steers how rows are
     spread over tasks, never a result. A key outside the thousand largest holds under a thousandth of the table.
     """
     limit = rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
-    largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return key_hash.isin([row.hash for row in largest]) if largest else None
+    return (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("hash"))
+        .count()
+        .where(f"count > {limit * fraction}")
+        .orderBy(F.desc("count"))
+        .limit(_MOST_HOT_KEYS)
+        .selectExpr("hash", f"{shuffle_partitions(rows.sparkSession)} AS tasks")
+    )
+
+
+def listed_hot_keys(listed: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys in a result of ``list_hot_keys``."""
+    found = listed.collect()
+    return HotKeys(F.xxhash64(*keys).isin([row.hash for row in found]), found[0].tasks) if found else None
 
 
-def any_hot(*hot: Column | None) -> Column | None:
-    """The keys that are hot in any of several tables, and so also in their join."""
-    found = [predicate for predicate in hot if predicate is not None]
-    return reduce(operator.or_, found) if found else None
+def any_hot(first: HotKeys | None, second: HotKeys | None) -> HotKeys | None:
+    """The keys that are hot in either of two tables, and so also in their join."""
+    return HotKeys(first.marks | second.marks, first.tasks) if first and second else first or second
 
 
 def spread_join(
@@ -53,36 +76,35 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    hot_left: Column | None = None,
-    hot_right: Column | None = None,
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join that deals the rows of either side's ``hot_keys`` out over all tasks.
+    """An inner or left equi-join that deals the rows of either side's ``hot_keys`` out over many tasks.
 
     Their partners on the other side are copied to each of those tasks; other keys join as usual.
-    ``hot_left`` may go by some of the keys, while ``hot_right`` must be ``hot_keys(right, keys)``.
+    ``hot_left`` may go by some of the keys, while in a left join ``hot_right`` must be ``hot_keys(right, keys)``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Cannot spread a {how} join")
     on = list(keys)
-    if hot_left is not None:
+    if hot_left:
         left, right = _deal(left, hot_left, "_left_salt"), _copy(right, hot_left, "_left_salt")
         on.append("_left_salt")
-    if hot_right is None:
+    if not hot_right:
         return left.join(right, on, how).drop("_left_salt")
     left, right = _copy(left, hot_right, "_right_salt"), _deal(right, hot_right, "_right_salt")
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, "_right_salt"], how)
     # A key that is hot on the right has partners somewhere, so a copy that met none is not a miss.
-    return joined.where(F.col("_matched") | ~hot_right).drop("_left_salt", "_right_salt", "_matched")
+    return joined.where(F.col("_matched") | ~hot_right.marks).drop("_left_salt", "_right_salt", "_matched")
 
 
-def _deal(rows: DataFrame, hot: Column, salt: str) -> DataFrame:
+def _deal(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     # The input partition tells identical rows apart and, unlike a random number, is the same on a retry.
-    tasks = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(salt, F.when(hot, F.spark_partition_id() % tasks).otherwise(0))
+    return rows.withColumn(salt, F.when(hot.marks, F.spark_partition_id() % hot.tasks).otherwise(0))
 
 
-def _copy(rows: DataFrame, hot: Column, salt: str) -> DataFrame:
-    last = F.when(hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+def _copy(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
+    last = F.when(hot.marks, hot.tasks - 1).otherwise(0)
     return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
 
 

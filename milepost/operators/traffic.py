@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from milepost.functions.hourly import (
     free_flow_seconds,
-    greatest_over,
+    greatest_sql,
     hourly,
     hourly_array,
-    period_array,
+    period_columns,
     period_of,
-    period_sums,
+    period_rows,
     sum_over,
     volume_over_capacity,
 )
-from milepost.operators.links import LINK_KEY, PROFILE_KEY, link_variants, loaded_links, profiles, summed_profiles
+from milepost.operators.links import (
+    HAS_LENGTH,
+    LINK_KEY,
+    PROFILE_KEY,
+    link_variants,
+    loaded_links,
+    profiles,
+    summed_profiles,
+)
 from milepost.operators.skew import hot_keys, spread_join
 from milepost.settings import LINK_PERIODS, Periods
 
@@ -43,7 +51,7 @@ def link_hourly_measures(
             "mode",
             "id",
             "hour",
-            period_of(F.col("hour"), periods).alias("period"),
+            period_of("hour", periods).alias("period"),
             F.expr("nanvl(volume * length / 1000, NULL) AS vehicle_km"),
             F.expr("nanvl(volume * seconds / 3600, NULL) AS vehicle_hours"),
             F.expr("nanvl(passengers * length / 1000, NULL) AS passenger_km"),
@@ -61,19 +69,20 @@ def speeds_and_delay(
     Only hours with traffic and a travel time count, on links that have a length.
     """
     timed = profiles(times, "seconds").withColumn("free_seconds", free_flow_seconds())
-    traffic = profiles(volumes, "volume").groupBy(*PROFILE_KEY).agg(*hourly("sum(greatest(volume_{h}, 0D)) AS volume_{h}"))
-    sums = period_sums(
+    vehicles = hourly("sum(greatest(volume_{h}, 0D)) AS volume_{h}")
+    traffic = profiles(volumes, "volume").groupBy(*PROFILE_KEY).agg(*vehicles)
+    sums = period_columns(
         periods,
         vehicles="if(seconds_{h} > 0, volume_{h}, 0D)",
         vehicle_seconds="volume_{h} * greatest(seconds_{h}, 0D)",
         delay_seconds="volume_{h} * greatest(seconds_{h} - free_seconds, 0D)",
     )
     hot = hot_keys(timed, LINK_KEY)
-    summed = spread_join(timed, traffic, PROFILE_KEY, hot_left=hot).select(*PROFILE_KEY, sums.alias("periods"))
-    roads = link_variants(links.where("nanvl(length, 0) > 0"), "sa2")
+    summed = spread_join(timed, traffic, PROFILE_KEY, hot_left=hot).selectExpr(*PROFILE_KEY, *sums)
+    roads = link_variants(links.where(HAS_LENGTH), "sa2")
     return (
         spread_join(summed, roads, LINK_KEY, hot_left=hot)
-        .select("*", F.inline_outer("periods"))
+        .selectExpr("*", period_rows(periods, "vehicles", "vehicle_seconds", "delay_seconds"))
         .where("vehicles > 0")
         .groupBy("scenario", "mode", "sa2", "period")
         .agg(
@@ -101,21 +110,17 @@ def transit_occupancy(
             *hourly("max(riders_{h}) AS most_{h}"),
         )
     )
-    measures = period_array(
-        periods,
-        lambda _, hours: {
-            "vehicles": sum_over("greatest(volume_{h}, 0D) * counts_{h}", hours),
-            "riders": sum_over("if(volume_{h} > 0, riders_{h}, 0D)", hours),
-            "fullest": greatest_over("try_divide(most_{h}, greatest(volume_{h}, 0D))", hours),
-        },
+    sums = period_columns(
+        periods, vehicles="greatest(volume_{h}, 0D) * counts_{h}", riders="if(volume_{h} > 0, riders_{h}, 0D)"
     )
+    peaks = period_columns(periods, greatest_sql, fullest="try_divide(most_{h}, greatest(volume_{h}, 0D))")
     services = profiles(volumes, "volume")
     hot = hot_keys(services, LINK_KEY)
-    summed = spread_join(services, loads, PROFILE_KEY, hot_left=hot).select(*PROFILE_KEY, measures.alias("periods"))
-    routes = link_variants(links.where("nanvl(length, 0) > 0"), "regional_council")
+    summed = spread_join(services, loads, PROFILE_KEY, hot_left=hot).selectExpr(*PROFILE_KEY, *sums, *peaks)
+    routes = link_variants(links.where(HAS_LENGTH), "regional_council")
     return (
         spread_join(summed, routes, LINK_KEY, hot_left=hot)
-        .select("*", F.inline_outer("periods"))
+        .selectExpr("*", period_rows(periods, "vehicles", "riders", "fullest"))
         .where("vehicles > 0")
         .groupBy("scenario", "mode", "regional_council", "period")
         .agg(
@@ -142,7 +147,7 @@ def peak_hours(links: DataFrame, volumes: DataFrame, periods: Periods = LINK_PER
             "mode",
             "sa2",
             "peak_hour",
-            period_of(F.col("peak_hour"), periods).alias("period"),
+            period_of("peak_hour", periods).alias("period"),
             F.expr("array_max(day) AS peak_volume"),
             "daily_volume",
             F.expr("array_max(day) / daily_volume AS peak_share"),

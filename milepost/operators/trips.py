@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.hourly import period_of
-from milepost.functions.text import literal
+from milepost.functions.sql import fan_out, literal, one_of
 from milepost.functions.trips import (
     clock_seconds,
     effective_mode,
@@ -16,15 +16,15 @@ from milepost.functions.trips import (
     rejection_reason,
     whole_metres,
 )
-from milepost.operators.report import REGION_KEY, Indicator, fill_regions, report_rows
+from milepost.operators.report import Indicator, by_boundary, fill_regions, report_rows
 from milepost.settings import BOUNDARIES, DEFAULTS, ReportSettings
 from milepost.sources.schemas import TRIP_ENDS
 
-# Published group labels by measure; the blanks take the trip end and the boundary.
+# Published group labels, by the measure that they report.
 TRIP_GROUPS = {
-    "mean_km": "Average trips distance (%s) in %s",
-    "mean_hours": "Average trips time (%s) in %s",
-    "trips": "Mode by trips counts for trip (%s) in %s",
+    "mean_km": "Average trips distance ({end}) in {boundary}",
+    "mean_hours": "Average trips time ({end}) in {boundary}",
+    "trips": "Mode by trips counts for trip ({end}) in {boundary}",
 }
 
 # Whole metres and seconds add up exactly, so these means do not depend on the order of the rows.
@@ -48,7 +48,7 @@ def valid_trips(trips: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFr
         "metres": whole_metres("traveled_distance"),
         "mode_group": mode_group(effective_mode(settings), settings),
     }
-    period = period_of(F.expr("dep_seconds DIV 3600"), settings.trip_periods)
+    period = period_of("dep_seconds DIV 3600", settings.trip_periods)
     return trips.where(keep).withColumns(derived).withColumn("period", period)
 
 
@@ -82,14 +82,15 @@ def prepare_trips(trips: DataFrame, settings: ReportSettings = DEFAULTS) -> Data
     )
 
 
+def at_both_ends(trips: DataFrame, boundaries: Sequence[str] = BOUNDARIES) -> DataFrame:
+    """Each trip once per ``trip_end``, with the areas of that end in columns named after the boundaries."""
+    ends = ({"trip_end": literal(end), **{name: f"`{end}_{name}`" for name in boundaries}} for end in TRIP_ENDS)
+    return trips.selectExpr("*", fan_out(ends))
+
+
 def by_trip_end(trips: DataFrame, boundaries: Sequence[str] = BOUNDARIES) -> DataFrame:
     """Repeat each trip for both ends at every boundary, with ``trip_end``, ``boundary`` and ``region``."""
-    places = ", ".join(
-        f"struct('{end}' AS trip_end, {literal(boundary)} AS boundary, `{end}_{boundary}` AS region)"
-        for boundary in boundaries
-        for end in TRIP_ENDS
-    )
-    return trips.selectExpr("*", f"inline(array({places}))")
+    return by_boundary(at_both_ends(trips, boundaries), boundaries)
 
 
 def reported_segments(settings: ReportSettings = DEFAULTS) -> dict[str, Sequence[str]]:
@@ -101,6 +102,11 @@ def reported_segments(settings: ReportSettings = DEFAULTS) -> dict[str, Sequence
     }
 
 
+def is_reported(settings: ReportSettings = DEFAULTS) -> Column:
+    """Whether a row of ``valid_trips`` lies in one of the ``reported_segments``."""
+    return F.expr(" AND ".join(one_of(name, values) for name, values in reported_segments(settings).items()))
+
+
 def trip_report(
     trips: DataFrame, settings: ReportSettings = DEFAULTS, measures: Sequence[str] = tuple(TRIP_GROUPS)
 ) -> DataFrame:
@@ -111,25 +117,41 @@ def trip_report(
     the reported segments pass through the same aggregate under null keys, so the log is read only once.
     """
     segments = reported_segments(settings)
-    reported = " AND ".join(f"{name} IN ({', '.join(map(literal, values))})" for name, values in segments.items())
     keyed = (
         valid_trips(trips, settings)
-        .withColumn("reported", F.expr(reported))
+        .withColumn("reported", is_reported(settings))
         .withColumns({name: F.expr(f"if(reported, {name}, NULL)") for name in segments})
     )
-    totals = (
-        by_trip_end(keyed, settings.boundaries)
-        .groupBy(*REGION_KEY, "trip_end", *segments)
-        .agg(F.expr(MEAN_KM), F.expr(MEAN_HOURS), F.count("trip_id").alias("trips"))
+    by_area = (
+        at_both_ends(keyed, settings.boundaries)
+        .groupBy("scenario", *settings.boundaries, "trip_end", *segments)
+        .agg(
+            F.expr("count(*) AS trip_rows"),
+            F.expr("count(trip_id) AS trips"),
+            F.expr("sum(metres) AS metres"),
+            F.expr("sum(trav_seconds) AS seconds"),
+        )
     )
+    totals = fill_regions(by_boundary(by_area, settings.boundaries), {"trip_end": TRIP_ENDS, **segments})
     indicators = [
         Indicator(
-            group=F.format_string(TRIP_GROUPS[measure], "trip_end", "boundary"),
-            metric=F.col("end_activity_type"),
-            value=F.expr(f"if(region IS NULL, 0, coalesce({measure}, 0))"),
-            period=F.col("period"),
-            mode=F.col("mode_group"),
+            metric_group=_group_label(measure, settings.boundaries),
+            metric="end_activity_type",
+            value=f"if(region IS NULL, 0, coalesce({measure}, 0))",
+            time_period="period",
+            mode="mode_group",
         )
         for measure in measures
     ]
-    return report_rows(fill_regions(totals, {"trip_end": TRIP_ENDS, **segments}), indicators)
+    means = ["metres / trip_rows / 1000 AS mean_km", "seconds / trip_rows / 3600 AS mean_hours"]
+    return report_rows(totals.selectExpr("*", *means), indicators)
+
+
+def _group_label(measure: str, boundaries: Sequence[str]) -> str:
+    cases = (
+        f"WHEN trip_end = {literal(end)} AND boundary = {literal(boundary)} "
+        f"THEN {literal(TRIP_GROUPS[measure].format(end=end, boundary=boundary))}"
+        for boundary in boundaries
+        for end in TRIP_ENDS
+    )
+    return f"CASE {' '.join(cases)} END"

@@ -44,4 +44,6 @@ def trip_report_coverage(spark: SparkSession, root: str, *, settings: ReportSett
 def boundary_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Why council and zone totals differ: the overall total and the remainder without a region at each level."""
     outputs = ModelOutputs(spark, root)
-    return audits.reconcile_boundary_totals(outputs.links(), outputs.volumes(["pv"]), outputs.persons(), area_names(outputs))
+    return audits.reconcile_boundary_totals(
+        outputs.links(), outputs.volumes(["pv"]), outputs.persons(), area_names(outputs)
+    )

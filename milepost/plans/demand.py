@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators import chains, commuting, demand
+from milepost.operators import chains, commuting, demand, labour_markets
 from milepost.plans.reports import area_names
 from milepost.settings import BASE, DEFAULTS, FUTURE, ReportSettings
 from milepost.sources.outputs import ModelOutputs
@@ -108,4 +108,5 @@ def labour_market_areas(
 ) -> DataFrame:
     """Neighbouring zones grouped into self-contained commuting areas, a level between zones and councils."""
     outputs = ModelOutputs(spark, root)
-    return commuting.labour_market_areas(outputs.trips(), outputs.zone_areas(), least_containment, least_commutes, settings)
+    trips, zones = outputs.trips(), outputs.zone_areas()
+    return labour_markets.labour_market_areas(trips, zones, least_containment, least_commutes, settings)

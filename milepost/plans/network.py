@@ -17,7 +17,9 @@ def link_hourly_measures(spark: SparkSession, root: str, *, settings: ReportSett
     )
 
 
-def congested_links(spark: SparkSession, root: str, *, mode: str = "pv", settings: ReportSettings = DEFAULTS) -> DataFrame:
+def congested_links(
+    spark: SparkSession, root: str, *, mode: str = "pv", settings: ReportSettings = DEFAULTS
+) -> DataFrame:
     """The links whose mean volume over capacity in a period is above a congestion threshold."""
     outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
     return congestion.congested_links(outputs.links(), outputs.volumes([mode]), settings)
@@ -56,7 +58,8 @@ def network_speeds_and_delay(spark: SparkSession, root: str, *, settings: Report
 def transit_occupancy(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Mean and peak passengers per vehicle on the transit modes, per council and period."""
     outputs, modes = ModelOutputs(spark, root), settings.transit_modes
-    return traffic.transit_occupancy(outputs.links(), outputs.volumes(modes), outputs.passengers(modes), settings.link_periods)
+    volumes, passengers = outputs.volumes(modes), outputs.passengers(modes)
+    return traffic.transit_occupancy(outputs.links(), volumes, passengers, settings.link_periods)
 
 
 def regional_peak_hours(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:

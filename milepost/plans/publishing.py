@@ -1,5 +1,7 @@
 """Stored reports that are built up and kept current one scenario at a time."""
 
+from collections.abc import Sequence
+from functools import partial
 from itertools import batched, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +11,7 @@ from milepost.operators.report import REPORT_KEY, stack
 from milepost.operators.skew import join_lookup
 from milepost.operators.trips import trip_report
 from milepost.plans.reports import FAMILIES
+from milepost.session import concurrently
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.sources.outputs import ModelOutputs
 from milepost.sources.sinks import HEADINGS
@@ -42,7 +45,7 @@ class TripReportStore:
         # Inside a struct, null keys match each other.
         previous = stored.select(F.struct(*_ROW_KEY).alias("key"), F.col("value").alias("previous_value"))
         rows = report.withColumn("key", F.struct(*_ROW_KEY)).join(previous, "key", "left").drop("key")
-        self.table.replace(materialize(rows.withColumn("publication", F.lit(publication)), "publication"))
+        self.table.replace(rows.withColumn("publication", F.lit(publication)))
 
 
 def report_store_upsert(
@@ -65,49 +68,56 @@ def report_store_upsert(
 class ScenarioBatch:
     """All indicator families for all scenarios, in units of one scenario and family that are each done once.
 
-    A unit enters the ledger only after its rows are written. One that is not in the ledger is written again,
-    which replaces whatever an interrupted run left of it.
+    A scenario enters a family's ledger only after its rows are written. One that is not in the ledger is
+    written again, which replaces whatever an interrupted run left of it.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str, settings: ReportSettings = DEFAULTS):
         self.spark, self.root, self.settings = spark, root, settings
-        keys = ", ".join(f"`{heading}` string" for heading in HEADINGS.values())
-        self.reports = {
-            family: ScenarioTable(spark, f"{folder}/{family}", f"scenario string, {keys}, Value double")
+        schema = ", ".join(["scenario string", *(f"`{name}` string" for name in HEADINGS.values()), "Value double"])
+        self.reports = {family: ScenarioTable(spark, f"{folder}/{family}/report", schema) for family in FAMILIES}
+        self.ledgers = {
+            family: UpsertTable(spark, f"{folder}/{family}/ledger", "scenario string", ["scenario"])
             for family in FAMILIES
         }
-        self.ledger = UpsertTable(spark, f"{folder}/ledger", "scenario string, family string", _UNIT_KEY)
 
-    def run(self, max_units: int | None = None, wave_size: int = 200) -> int:
-        """Finish the pending units, or at most ``max_units`` of them, and return how many were finished.
+    def run(
+        self, families: Sequence[str] = tuple(FAMILIES), max_scenarios: int | None = None, wave_size: int = 200
+    ) -> int:
+        """Finish each family's pending scenarios, or the first ``max_scenarios``, and count the units finished.
 
-        One Spark job does a wave of scenarios, so an interruption loses at most that much work.
+        One Spark job does a wave of scenarios, so an interruption loses at most that much work per family.
         """
         scenarios = materialize(self._outputs(None).scenario_names(), "scenarios")
-        finished = 0
-        for family, family_rows in FAMILIES.items():
-            units = scenarios.withColumn("family", F.lit(family))
-            pending = units.join(self.ledger.read(), _UNIT_KEY, "left_anti").orderBy("scenario")
-            names = (unit.scenario for unit in pending.toLocalIterator())
-            for wave in batched(islice(names, None if max_units is None else max_units - finished), wave_size):
-                rows = family_rows(self._outputs(wave), self.settings)
-                self.reports[family].replace(rows.withColumnsRenamed({**HEADINGS, "value": "Value"}))
-                self.ledger.upsert(units.where(F.col("scenario").isin(*wave)))
-                finished += len(wave)
-        return finished
+        runs = (partial(self._run_family, family, scenarios, max_scenarios, wave_size) for family in families)
+        return sum(concurrently(self.spark, *runs))
 
     def summary(self) -> DataFrame:
         """Control totals of each finished unit that has rows, from what was written."""
-        written = stack(*(table.read().withColumn("family", F.lit(family)) for family, table in self.reports.items()))
+        written, finished = (
+            stack(*(table.read().withColumn("family", F.lit(family)) for family, table in tables.items()))
+            for tables in (self.reports, self.ledgers)
+        )
         totals = written.groupBy(*_UNIT_KEY).agg(
             F.expr("count(*) AS report_rows"),
             F.expr("count_if(Value IS NULL) AS null_values"),
             F.expr("count(DISTINCT struct(Boundaries, Region)) AS regions"),
             F.expr("coalesce(sum(Value), 0) AS value_sum"),
         )
-        return totals.join(self.ledger.read(), _UNIT_KEY, "left_semi")
+        return totals.join(finished, _UNIT_KEY, "left_semi")
+
+    def _run_family(self, family: str, scenarios: DataFrame, max_scenarios: int | None, wave_size: int) -> int:
+        pending = scenarios.join(self.ledgers[family].read(), "scenario", "left_anti").orderBy("scenario")
+        names = (row.scenario for row in pending.toLocalIterator())
+        finished = 0
+        for wave in batched(islice(names, max_scenarios), wave_size):
+            rows = FAMILIES[family](self._outputs(wave), self.settings)
+            self.reports[family].replace(rows.withColumnsRenamed({**HEADINGS, "value": "Value"}))
+            self.ledgers[family].upsert(scenarios.where(F.col("scenario").isin(*wave)))
+            finished += len(wave)
+        return finished
 
-    def _outputs(self, scenarios: tuple[str, ...] | None) -> ModelOutputs:
+    def _outputs(self, scenarios: Sequence[str] | None) -> ModelOutputs:
         return ModelOutputs(self.spark, self.root, scenarios, self.settings.boundaries)
 
 
@@ -115,17 +125,17 @@ def resumable_scenario_batch(
     spark: SparkSession,
     root: str,
     *,
-    trial_units: int = 2,
+    trial_scenarios: int = 1,
     folder: str | None = None,
     settings: ReportSettings = DEFAULTS,
 ) -> DataFrame:
     """Write every family's report for every scenario, resuming what ``folder`` holds, and return control totals.
 
-    A short trial run, which stops after ``trial_units``, shows that inputs can be read and outputs written. A
-    second run then starts afresh from the ledger and does the rest.
+    A short trial run, which stops after the demographics of ``trial_scenarios``, shows that inputs can be read
+    and outputs written. A second run then starts afresh from the ledgers and does the rest.
     """
     folder = folder or new_folder(spark, "scenario-batch")
-    ScenarioBatch(spark, root, folder, settings).run(max_units=trial_units)
+    ScenarioBatch(spark, root, folder, settings).run(["demographics"], trial_scenarios)
     restarted = ScenarioBatch(spark, root, folder, settings)
     restarted.run()
     return restarted.summary()

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators import assignment, comparison, demographics, trips
 from milepost.operators.report import Indicator, report_rows, stack
+from milepost.session import concurrently
 from milepost.settings import BASE, DEFAULTS, FUTURE, ReportSettings
 from milepost.sources import sinks
 from milepost.sources.outputs import ModelOutputs
@@ -41,7 +43,7 @@ def all_indicators(
 ) -> DataFrame:
     """Every network, trip and demographic indicator of every scenario, in one long report."""
     outputs = ModelOutputs(spark, root, scenarios, settings.boundaries)
-    return stack(*(family(outputs, settings) for family in FAMILIES.values()))
+    return stack(*concurrently(spark, *(partial(family, outputs, settings) for family in FAMILIES.values())))
 
 
 def scenario_report(
@@ -59,8 +61,11 @@ def scenario_report(
     """
     indicators = all_indicators(spark, root, scenarios=scenarios, settings=settings)
     report = materialize(comparison.side_by_side(indicators, scenarios), "report")
-    sinks.write_report_csv(report, csv_path or new_folder(spark, "report-csv"))
-    sinks.write_report_parquet(report, parquet_path or new_folder(spark, "report-parquet"))
+    concurrently(
+        spark,
+        partial(sinks.write_report_csv, report, csv_path or new_folder(spark, "report-csv")),
+        partial(sinks.write_report_parquet, report, parquet_path or new_folder(spark, "report-parquet")),
+    )
     return comparison.with_plain_names(report)
 
 

@@ -31,7 +31,8 @@ def stream_departure_windows(
 ) -> DataFrame:
     """Follow departures per council in sliding windows of the simulated day while a run reports its trips."""
     target = _target(spark, folder)
-    return trips.keep_departure_windows(replay(spark, root, "joined_trips", target.folder), target, length, slide).finish()
+    arriving = replay(spark, root, "joined_trips", target.folder)
+    return trips.keep_departure_windows(arriving, target, length, slide).finish()
 
 
 def stream_journey_sessions(
@@ -46,7 +47,8 @@ def stream_trip_dedup(spark: SparkSession, root: str, *, folder: str | None = No
     """Land each delivered trip once, and return the stored rows and distinct trip ids per destination zone."""
     target = _target(spark, folder)
     stored = trips.land_distinct_trips(replay(spark, root, "joined_trips", target.folder), target).finish()
-    return stored.groupBy("scenario", "end_sa2").agg(F.count("*").alias("stored_rows"), F.count_distinct("trip_id").alias("trip_ids"))
+    counts = [F.count("*").alias("stored_rows"), F.count_distinct("trip_id").alias("trip_ids")]
+    return stored.groupBy("scenario", "end_sa2").agg(*counts)
 
 
 def stream_vehicle_km(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
@@ -72,9 +74,11 @@ def stream_volume_upsert(spark: SparkSession, root: str, *, folder: str | None =
 
 def stream_passenger_hours(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Pair passenger loads with travel times that arrive separately, giving passenger hours per link."""
-    target = _target(spark, folder)
+    target, stored = _target(spark, folder), ModelOutputs(spark, root)
     passengers, times = (replay(spark, root, table, target.folder) for table in ("link_passengers", "link_times"))
-    return links.land_passenger_hours(passengers, times, target).finish()
+    return links.land_passenger_hours(
+        passengers, times, target, past_passengers=stored.passengers(), past_times=stored.times()
+    ).finish()
 
 
 def stream_scenario_readiness(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:

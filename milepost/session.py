@@ -1,7 +1,9 @@
 """A Spark session tuned for the jobs. They give the same results in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TUNING = {
@@ -9,6 +11,8 @@ TUNING = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods above this size, which fused stages over 24 hour columns can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,3 +24,13 @@ def build_session(
     """Get or create a session. Leave ``master`` unset under spark-submit."""
     builder = SparkSession.builder.appName(name).config(map={**TUNING, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run steps that do not depend on each other side by side, so that one's last tasks leave no cores idle.
+
+    They stay in the caller's job group and scheduler pool. Results come in the order of the steps.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

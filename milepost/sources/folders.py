@@ -3,49 +3,73 @@
 import csv
 import re
 from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from milepost.functions.text import typed
 from milepost.sources.schemas import Layout
 from milepost.sources.storage import StoragePath
 
+_HEADERS_AT_ONCE = 16
+
 
 class InputError(ValueError):
     """A required input file, table or column is missing."""
 
 
-def read_csv(path: StoragePath, layout: Layout) -> DataFrame:
-    """Read a CSV file, or a folder of CSV parts, stopping at once if it or a required column is missing.
+class _Format(NamedTuple):
+    """What files must share to be read by one scan."""
+
+    header: tuple[str, ...]
+    in_parts: bool
+
+
+def read_csv(paths: Sequence[StoragePath], layout: Layout, *, any_case: bool = False) -> DataFrame:
+    """Read CSV files as one table, stopping at once if a file or a required column is missing.
 
-    Spark binds a declared schema by position, while exports order their columns freely. So only the header
-    lines are read up front, and the parts that share a header make one splittable scan.
+    A path may also be a folder of CSV parts. Each row names its path in ``file_name`` and the folder above
+    in ``folder``. Spark binds a declared schema by position, while exports order their columns freely. So the
+    header lines are read up front, and all files that share a header make one splittable scan.
     """
-    if not path.exists():
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        described = list(chain.from_iterable(pool.map(_formats, paths)))
+    files_by_format = defaultdict(list)
+    for file, form in described:
+        if any_case:
+            form = form._replace(header=tuple(name.lower() for name in form.header))
+        if absent := [name for name in layout.required if name not in form.header]:
+            raise InputError(f"{file} lacks the required columns {', '.join(absent)}")
+        files_by_format[form].append(file)
+    scans = (_scan(paths[0].spark, files, form, layout) for form, files in files_by_format.items())
+    return reduce(DataFrame.union, scans)
+
+
+def _formats(path: StoragePath) -> list[tuple[str, _Format]]:
+    in_parts = path.is_folder()
+    files = [path / name for name in path.names()] if in_parts else [path]
+    if not files or not path.exists():
         raise InputError(f"Missing file: {path}")
-    parts = [path / name for name in path.names()] if path.is_folder() else [path]
-    if not parts:
-        raise InputError(f"No CSV parts in {path}")
-    by_header = defaultdict(list)
-    for part in parts:
-        header = tuple(next(csv.reader([part.first_line() or ""])))
-        if absent := [name for name in layout.required if name not in header]:
-            raise InputError(f"{part} lacks the required columns {', '.join(absent)}")
-        by_header[header].append(str(part))
-    scans = (_scan(path.spark, files, header, layout) for header, files in by_header.items())
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _scan(spark: SparkSession, files: list[str], header: tuple[str, ...], layout: Layout) -> DataFrame:
-    wanted = {header.index(name): name for name in layout.types if name in header}
-    names = [wanted.get(position, f"_c{position}") for position in range(len(header))]
-    schema = StructType([StructField(name, StringType()) for name in names])
+    return [(str(file), _Format(tuple(next(csv.reader([file.first_line()]))), in_parts)) for file in files]
+
+
+def _scan(spark: SparkSession, files: list[str], form: _Format, layout: Layout) -> DataFrame:
+    wanted = {form.header.index(name): name for name in layout.types if name in form.header}
+    schema = ", ".join(f"`{wanted.get(position, f'_c{position}')}` string" for position in range(len(form.header)))
+    fields = {name: f"`{name}`" if name in form.header else "string(NULL)" for name in layout.types}
+    # Spark gives a file's path as a URI, in which a plus sign stands for itself.
+    names = f"url_decode(replace(substring_index(_metadata.file_path, '/', {-3 if form.in_parts else -2}), '+', '%2B'))"
     without_globs = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file) for file in files]
-    return spark.read.csv(without_globs, schema=schema, header=True, escape='"').selectExpr(
-        *(
-            f"{typed(f'`{name}`', kind) if name in header else f'CAST(NULL AS {kind})'} AS `{name}`"
-            for name, kind in layout.types.items()
+    return (
+        spark.read.csv(without_globs, schema=schema, header=True, escape='"')
+        .selectExpr("*", f"split({names}, '/') AS _names")
+        .selectExpr(
+            *(f"{typed(fields[name], kind)} AS `{name}`" for name, kind in layout.types.items()),
+            "_names[0] AS folder",
+            "_names[1] AS file_name",
         )
     )

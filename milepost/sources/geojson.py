@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.sources.schemas import GEOMETRY
+from milepost.functions.geometry import GEOMETRY
+from milepost.sources.sinks import replacing
 
 
 def feature_text(*properties: str) -> Column:
@@ -21,7 +22,8 @@ def feature_text(*properties: str) -> Column:
 
 def write_features(features: DataFrame, path: str) -> None:
     """Write the column ``feature``, replacing earlier output."""
-    features.select("feature").write.mode("overwrite").text(path)
+    with replacing(features.select("feature"), path) as writer:
+        writer.save(format="text")
 
 
 def write_layers(features: DataFrame, folder: str, layers: Sequence[str]) -> None:

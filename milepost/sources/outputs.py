@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.sql import one_of
 from milepost.settings import BOUNDARIES, COUNCIL_NAMES, HOURS
 from milepost.sources import schemas
 from milepost.sources.folders import InputError, read_csv
@@ -62,19 +63,19 @@ class ModelOutputs:
         return self._narrowed(self._table("scenario_files", schemas.DELIVERIES))
 
     def zone_areas(self) -> DataFrame:
-        return self._table("sa2_areas", schemas.ZONE_AREAS)
+        return self._shared("sa2_areas", schemas.ZONE_AREAS)
 
     def council_areas(self) -> DataFrame:
-        return self._table("council_areas", schemas.COUNCIL_AREAS)
+        return self._shared("council_areas", schemas.COUNCIL_AREAS)
 
     def zone_lookup(self) -> DataFrame:
-        """Codes and names of the zone map. Without outlines, a CSV file will do."""
-        return self._lookup("sa2_areas", schemas.ZONE_LOOKUP)
+        """Codes and names of the zone map, which for this needs no outlines."""
+        return self._shared("sa2_areas", schemas.ZONE_LOOKUP)
 
     def council_codes(self) -> DataFrame:
         """Council names by code: the inputs' own if they bring any, else New Zealand's."""
         if any((self.root / f"council_codes.{kind}").exists() for kind in ("parquet", "csv")):
-            return self._lookup("council_codes", schemas.COUNCIL_CODES)
+            return self._shared("council_codes", schemas.COUNCIL_CODES)
         return self.spark.createDataFrame(list(COUNCIL_NAMES.items()), schemas.COUNCIL_CODES.ddl)
 
     def scenario_names(self) -> DataFrame:
@@ -96,26 +97,37 @@ class ModelOutputs:
         name = file_name.removesuffix(".csv")
         if self._has_table(name):
             return self._narrowed(self._table(name, layout.plus(scenario="string")))
-        return self._union(name, [self._file(each, file_name, layout) for each in self._scenario_folders()])
+        return self._files(name, [(each, file_name) for each in self._scenario_folders()], layout).drop("file_name")
 
     def _profiles(self, measure: str, modes: Sequence[str] | None) -> DataFrame:
         name = f"link_{measure}"
         if self._has_table(name):
             table = self._narrowed(self._table(name, schemas.PROFILE_TABLE))
-            return table if modes is None else table.where(F.col("mode").isin(list(modes)))
+            return table if modes is None else table.where(one_of("mode", modes))
         files = [
-            self._file(scenario, schemas.profile_file(measure, mode), schemas.profile_layout(), mode=mode)
+            (scenario, schemas.profile_file(measure, mode))
             for scenario in self._scenario_folders()
             for mode in (self._modes_in_folder(scenario, measure) if modes is None else modes)
         ]
-        return self._union(name, files).withColumnsRenamed({str(hour): f"h{hour}" for hour in HOURS})
+        return (
+            self._files(name, files, schemas.profile_layout())
+            .withColumn("mode", F.regexp_extract("file_name", schemas.PROFILE_FILE_PATTERN, 2))
+            .drop("file_name")
+            .withColumnsRenamed({str(hour): f"h{hour}" for hour in HOURS})
+        )
 
     def _modes_in_folder(self, scenario: str, measure: str) -> list[str]:
         stems = (name.removesuffix(".csv") for name in (self.root / scenario).names() if name.endswith(".csv"))
         return [stem.removeprefix(f"{measure}_") for stem in stems if stem.startswith(f"{measure}_")]
 
-    def _lookup(self, name: str, layout: Layout) -> DataFrame:
-        return self._table(name, layout) if self._has_table(name) else read_csv(self.root / f"{name}.csv", layout)
+    def _shared(self, name: str, layout: Layout) -> DataFrame:
+        """A Parquet table, or a CSV file as map tools export it: headings in any case, and ``ord`` implied."""
+        if self._has_table(name):
+            return self._table(name, layout)
+        rows = read_csv([self.root / f"{name}.csv"], Layout(layout.types, optional=["ord"]), any_case=True)
+        if "ord" in layout.types:
+            rows = rows.withColumn("ord", F.coalesce("ord", F.monotonically_increasing_id()))
+        return rows.select(*layout.types)
 
     def _has_table(self, name: str) -> bool:
         return (self.root / f"{name}.parquet").exists()
@@ -134,14 +146,14 @@ class ModelOutputs:
         }
         return table.withColumns(casts) if casts else table
 
-    def _file(self, scenario: str, file_name: str, layout: Layout, **constants: str) -> DataFrame:
-        labels = {name: F.lit(value) for name, value in {"scenario": scenario, **constants}.items()}
-        return read_csv(self.root / scenario / file_name, layout).withColumns(labels)
-
-    def _union(self, name: str, files: list[DataFrame]) -> DataFrame:
+    def _files(self, name: str, files: Sequence[tuple[str, str]], layout: Layout) -> DataFrame:
+        """The CSV files given as pairs of scenario and file name."""
         if not files:
             raise InputError(f"{self.root} has neither {name}.parquet nor a scenario folder with that data")
-        return reduce(DataFrame.unionByName, files)
+        if nested := [scenario for scenario, _ in files if "/" in scenario]:
+            raise InputError(f"The scenario folder {nested[0]} must lie directly under the root")
+        paths = [self.root / f"{scenario}/{file_name}" for scenario, file_name in files]
+        return read_csv(paths, layout).withColumnRenamed("folder", "scenario")
 
     def _narrowed(self, table: DataFrame) -> DataFrame:
         return table if self.scenarios is None else table.where(F.col("scenario").isin(list(self.scenarios)))

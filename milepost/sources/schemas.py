@@ -3,15 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from milepost.functions.geometry import GEOMETRY
 from milepost.settings import BOUNDARIES, DEFAULTS, HOURS, ReportSettings
 
 PROFILE_MEASURES = ("volumes", "times", "passengers")
 NETWORK_MODES = ("pv", "freight", "bus", "rail")
 TRIP_ENDS = ("start", "end")
 
-# Polygons, their rings (the outer one first), vertices, and [easting, northing].
-GEOMETRY = "array<array<array<array<double>>>>"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -106,6 +104,9 @@ TRIP_FILE = "joined_trips.csv"
 PERSON_FILE = "synthetic_persons.csv"
 HOUSEHOLD_FILE = "synthetic_households.csv"
 
+# The measure and the mode in the name of an hourly matrix.
+PROFILE_FILE_PATTERN = r"^([a-z]+)_(.*)\.csv$"
+
 
 def profile_file(measure: str, mode: str) -> str:
     return f"{measure}_{mode}.csv"

@@ -1,7 +1,11 @@
 """Writers of reports and tables. Each writes a folder of parts in parallel and replaces earlier output."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from milepost.sources.storage import StoragePath
 
 # Published column headings of the six report keys.
 HEADINGS = {
@@ -16,32 +20,53 @@ HEADINGS = {
 # What dashboards expect in place of a null key.
 MISSING_KEY = "nan"
 
+# An empty file that marks a folder as output of these writers.
+_MARKER = "_MILEPOST"
+
+_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether one of these writers has finished an output at ``path``."""
+    return (StoragePath(spark, path) / _MARKER).exists()
+
+
+@contextmanager
+def replacing(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+    """A writer that replaces earlier output at ``path``, but fails rather than write over anything else."""
+    folder = StoragePath(rows.sparkSession, path)
+    occupied = bool(folder.names()) if folder.is_folder() else folder.exists()
+    if occupied and not is_written(rows.sparkSession, path):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    yield rows.write.mode("overwrite").option("path", path)
+    (folder / _MARKER).touch()
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    rows.write.parquet(path, mode="overwrite")
+    with replacing(rows, path) as writer:
+        writer.save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV with a header, doubled quotes and untrimmed text. Null is an empty field."""
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+def write_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Write CSV with a header, doubled quotes and untrimmed text, and return it as read back.
+
+    Null is an empty field. Empty text is a pair of quotes, which Spark also reads back as null.
+    """
+    with replacing(rows, path) as writer:
+        writer.save(format="csv", **_CSV_DIALECT)
+    return rows.sparkSession.read.csv(path, schema=rows.schema, multiLine=True, **_CSV_DIALECT)
 
 
 def with_text_keys(report: DataFrame) -> DataFrame:
     """The report with the text ``nan`` in place of null keys."""
-    return report.withColumns({key: F.coalesce(key, F.lit(MISSING_KEY)) for key in HEADINGS})
+    return report.fillna(MISSING_KEY, list(HEADINGS))
 
 
-def write_report_csv(report: DataFrame, path: str) -> None:
-    write_csv(report.withColumnsRenamed(HEADINGS), path)
+def write_report_csv(report: DataFrame, path: str) -> DataFrame:
+    """Publish a report for spreadsheets and return it as read back, under its own column names."""
+    return write_csv(report.withColumnsRenamed(HEADINGS), path).toDF(*report.columns)
 
 
 def write_report_parquet(report: DataFrame, path: str) -> DataFrame:

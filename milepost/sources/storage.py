@@ -31,13 +31,13 @@ class StoragePath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def first_line(self) -> str | None:
-        """The first line that is not blank, without byte-order mark; None if there is none."""
+    def first_line(self) -> str:
+        """The first line that is not blank, without byte-order mark; empty if there is none."""
         java_io = self.spark._jvm.java.io
         reader = java_io.BufferedReader(java_io.InputStreamReader(self._files.open(self._path), "UTF-8"))
         try:
             lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-            return next((line for line in lines if line.strip()), None)
+            return next((line for line in lines if line.strip()), "")
         finally:
             reader.close()
 
@@ -46,4 +46,5 @@ class StoragePath:
         self._files.create(self._path, False).close()
 
     def remove(self) -> None:
+        """Remove this with all that it holds. Only for the workspace's own folders."""
         self._files.delete(self._path, True)

@@ -100,4 +100,5 @@ class ScenarioTable:
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows of the scenarios that occur in ``rows``, and touch no other scenario."""
         partitioned = rows.withColumn("part", F.expr(self._PARTITION)).hint("rebalance", "part")
-        partitioned.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite", partitionBy="part")
+        writer = partitioned.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy="part")

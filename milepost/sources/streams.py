@@ -3,9 +3,9 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milepost.sources import schemas
+from milepost.sources.sinks import is_written, replacing
 from milepost.sources.storage import StoragePath
 
 _FILES_PER_BATCH = 1000
@@ -37,9 +37,8 @@ def replay(spark: SparkSession, root: str, table: str, query_folder: str, batche
     reader = spark.read.schema(STREAM_LAYOUTS[table].ddl)
     if not source.is_folder():
         rows, source = reader.parquet(str(source)), StoragePath(spark, f"{query_folder}/input/{table}")
-        if not (source / "_split").exists():
-            split = rows.withColumn("delivery", F.pmod(F.hash(*rows.columns), F.lit(batches)))
-            split.write.parquet(str(source), mode="overwrite", partitionBy="delivery")
-            (source / "_split").touch()
+        if not is_written(spark, str(source)):
+            with replacing(rows, str(source)) as writer:
+                writer.save(format="parquet", maxRecordsPerFile=math.ceil(rows.count() / batches))
     files = len(reader.parquet(str(source)).inputFiles())
     return watch(spark, str(source), table, min(math.ceil(files / batches) or 1, _FILES_PER_BATCH))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import each_hour, or_zero, period_array, sum_over
-from milepost.operators.links import LINK_KEY, PROFILE_KEY, link_variants, profiles
+from milepost.functions.hourly import each_hour, or_zero, per_period, period_rows, sum_over
+from milepost.functions.sql import one_of
+from milepost.operators.links import LINK_KEY, PROFILE_KEY, link_variants, period_volumes, profiles
 from milepost.operators.report import by_boundary
+from milepost.operators.skew import spread_join
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.sources.stores import UpsertTable
 from milepost.streaming.runner import RunningStream, StreamTarget, append_rows, upsert_batches
@@ -24,7 +26,7 @@ def keep_vehicle_km(
     schema = ", ".join([*(f"{key} string" for key in keys), "vehicle_km double", "link_rows bigint"])
     table = UpsertTable(links.sparkSession, target.table_path, schema, keys)
     network = materialize(link_variants(links, *settings.boundaries), "network")
-    by_period = period_array(settings.link_periods, lambda _, hours: {"volume": F.sum(sum_over("volume_{h}", hours))})
+    periods = settings.link_periods
     arrivals = IterationState("arriving-volumes")
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -32,11 +34,11 @@ def keep_vehicle_km(
 
     def changed_totals(batch: DataFrame) -> DataFrame:
         loaded = (
-            profiles(batch, "volume")
+            period_volumes(batch, periods)
             .groupBy(*PROFILE_KEY)
-            .agg(by_period.alias("periods"), F.count("*").alias("volume_rows"))
+            .agg(*per_period("sum(volume_{p}) AS volume_{p}", periods), F.count("*").alias("volume_rows"))
             .join(network, LINK_KEY)
-            .select("*", F.inline_outer("periods"))
+            .selectExpr("*", period_rows(periods, "volume"))
             .withColumn("vehicle_km", or_zero("volume * metres / 1000"))
             .withColumn("link_rows", F.expr("link_rows * volume_rows"))
         )
@@ -59,14 +61,30 @@ def keep_latest_volumes(volumes: DataFrame, target: StreamTarget) -> RunningStre
 
 
 def land_passenger_hours(
-    passengers: DataFrame, times: DataFrame, target: StreamTarget, settings: ReportSettings = DEFAULTS
+    passengers: DataFrame,
+    times: DataFrame,
+    target: StreamTarget,
+    settings: ReportSettings = DEFAULTS,
+    *,
+    past_passengers: DataFrame | None = None,
+    past_times: DataFrame | None = None,
 ) -> RunningStream:
     """Passenger hours per transit link, in one column per period, as soon as its loads and times have both come.
 
     Either may come first and at any distance, so the join keeps both sides in its state without a watermark.
+    Links that are hot in the ``past`` deliveries of a stream have their state spread over all tasks.
     """
-    transit = F.col("mode").isin(list(settings.transit_modes))
-    pairs = profiles(passengers.where(transit), "riders").join(profiles(times.where(transit), "seconds"), PROFILE_KEY)
+
+    def transit(table: DataFrame | None, name: str) -> DataFrame | None:
+        return None if table is None else profiles(table.where(one_of("mode", settings.transit_modes)), name)
+
+    pairs = spread_join(
+        transit(passengers, "riders"),
+        transit(times, "seconds"),
+        PROFILE_KEY,
+        hot_left=target.pinned_hot_keys("passengers", transit(past_passengers, "riders"), PROFILE_KEY),
+        hot_right=target.pinned_hot_keys("times", transit(past_times, "seconds"), PROFILE_KEY),
+    )
     by_period = [
         (sum_over("riders_{h} * seconds_{h}", hours) / 3600).alias(period.lower())
         for period, hours in settings.link_periods.items()

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from milepost.operators.skew import HotKeys, list_hot_keys, listed_hot_keys
+from milepost.sources.sinks import is_written, write_table
 from milepost.sources.stores import UpsertTable
 
 # No row may be dropped as late, so state never expires and must not have to fit the executors' heaps.
@@ -31,6 +33,15 @@ class StreamTarget:
     def table_path(self) -> str:
         return f"{self.folder}/table"
 
+    def pinned_hot_keys(self, name: str, past: DataFrame | None, keys: Sequence[str]) -> HotKeys | None:
+        """The keys that were hot in ``past`` rows when the query first started, as its state is laid out by them."""
+        if past is None:
+            return None
+        spark, path, listed = past.sparkSession, f"{self.folder}/hot-keys/{name}", list_hot_keys(past, keys)
+        if not is_written(spark, path):
+            write_table(listed, path)
+        return listed_hot_keys(spark.read.schema(listed.schema).parquet(path), keys)
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

@@ -20,8 +20,8 @@ _JOURNEY = ["start_seconds", "end_seconds", "trips", "travel_seconds"]
 def keep_trip_indicators(trips: DataFrame, target: StreamTarget, settings: ReportSettings = DEFAULTS) -> RunningStream:
     """Count, mean distance and mean time of trips by origin council, mode group, period and purpose."""
     keys = ["scenario", "start_regional_council", "mode_group", "period", "end_activity_type"]
-    groups = valid_trips(trips, settings).groupBy(*keys)
-    return keep_current(groups.agg(F.count("trip_id").alias("trips"), F.expr(MEAN_KM), F.expr(MEAN_HOURS)), keys, target)
+    measures = map(F.expr, ("count(trip_id) AS trips", MEAN_KM, MEAN_HOURS))
+    return keep_current(valid_trips(trips, settings).groupBy(*keys).agg(*measures), keys, target)
 
 
 def keep_departure_windows(

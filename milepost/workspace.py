@@ -16,8 +16,7 @@ def _run_folder(spark: SparkSession) -> str:
     if shared is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{tempfile.gettempdir()}"
     return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
 
 

@@ -141,7 +141,7 @@ def _deliveries(draw):
     names = [("complete", name) for name in layouts]
     names += [(f"run {draw.randrange(3)}", draw.choice(list(layouts))) for _ in range(60)]
     return [
-        {**_delivered(draw), "file_id": number, "scenario": run, "file_name": name, "content": _csv(draw, layouts[name])}
+        dict(_delivered(draw), file_id=number, scenario=run, file_name=name, content=_csv(draw, layouts[name]))
         for number, (run, name) in enumerate(names)
     ]
 
