@@ -7,12 +7,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import period_of
+from milepost.functions.hourly import or_zero, period_of
 from milepost.functions.trips import clock_seconds, effective_mode, is_valid_trip, mode_group
 from milepost.operators.demographics import CODE_COLUMNS, AreaNames, count_by_region
-from milepost.operators.links import LINK_KEY, daily_vehicle_km, link_variants
-from milepost.operators.report import REGION_KEY, by_boundary, share_of, stack
-from milepost.operators.trips import area_columns, by_trip_end
+from milepost.operators.links import LINK_KEY, PROFILE_KEY, daily_vehicle_km, link_variants, profiles
+from milepost.operators.report import REGION_KEY, by_boundary, fill_regions, share_of, stack
+from milepost.operators.trips import area_columns, by_trip_end, is_reported, valid_trips
 from milepost.settings import BOUNDARIES, DEFAULTS, ReportSettings
 
 
@@ -81,6 +81,30 @@ def regions_without_data(
     )
 
 
+def network_size(links: DataFrame, boundaries: Sequence[str] = BOUNDARIES) -> DataFrame:
+    """The number of link rows and their kilometres in each region."""
+    regions = by_boundary(links, boundaries).where("region IS NOT NULL").groupBy(*REGION_KEY)
+    return regions.agg(F.count("*").alias("links"), (F.sum(or_zero("length")) / 1000).alias("km"))
+
+
+def network_coverage(links: DataFrame, volumes: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """For every region of the links and every mode, the ``loaded_links``: pairs of a link row and a volume row."""
+    volume_rows = profiles(volumes, "volume").groupBy(*PROFILE_KEY).count()
+    joined = link_variants(links, *settings.boundaries).join(volume_rows, LINK_KEY, "left")
+    parts = (
+        by_boundary(joined, settings.boundaries)
+        .groupBy(*REGION_KEY, "mode")
+        .agg(F.expr("sum(link_rows * count) FILTER (WHERE region IS NOT NULL) AS loaded_links"))
+    )
+    return fill_regions(parts, {"mode": settings.network_modes}).fillna({"loaded_links": 0})
+
+
+def trip_regions(trips: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """Every region where a valid trip starts or ends, with the count of such ends and of the reported ones."""
+    regions = by_trip_end(valid_trips(trips, settings), settings.boundaries).groupBy(*REGION_KEY)
+    return regions.agg(F.count("*").alias("trip_ends"), F.count_if(is_reported(settings)).alias("reported_ends"))
+
+
 def area_code_audit(persons: DataFrame, households: DataFrame, names: AreaNames) -> DataFrame:
     """The area codes that get no name, with the ``reason`` and the rows that vanish from the report."""
     codes = [f"{column} AS {boundary}" for boundary, column in CODE_COLUMNS.items()]

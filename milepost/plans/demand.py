@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators import chains, commuting, demand, labour_markets
 from milepost.plans.reports import area_names
-from milepost.settings import BASE, DEFAULTS, FUTURE, ReportSettings
+from milepost.settings import BASE, DEFAULTS, FUTURE, LONGEST_BAND_KM, ReportSettings
 from milepost.sources.outputs import ModelOutputs
 
 
@@ -20,7 +20,7 @@ def mode_shares(spark: SparkSession, root: str, *, settings: ReportSettings = DE
 
 
 def trip_distance_bands(
-    spark: SparkSession, root: str, *, longest_km: int = 39, settings: ReportSettings = DEFAULTS
+    spark: SparkSession, root: str, *, longest_km: int = LONGEST_BAND_KM, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """The distribution of trip lengths in one-kilometre bands, per mode group."""
     return demand.distance_bands(_trips(spark, root, settings), longest_km, settings)

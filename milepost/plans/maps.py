@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.geometry import all_vertices, area
 from milepost.operators import maps
+from milepost.operators.report import stack
 from milepost.operators.simplify import simplify
 from milepost.settings import BASE, BOUNDARIES, FUTURE, NATIONAL_GRID, TransverseMercator
 from milepost.sources import geojson
@@ -32,6 +33,17 @@ def boundary_geojson_export(
     return maps.with_extent(features).drop("geometry")
 
 
+def published_boundaries(
+    spark: SparkSession, root: str, *, grid: TransverseMercator = NATIONAL_GRID, folder: str | None = None
+) -> DataFrame:
+    """Write the council and zone layers as GeoJSON, and return each feature as a web map will read it."""
+    folder = folder or new_folder(spark, "geojson")
+    _export(map_layers(ModelOutputs(spark, root)), ["region"], grid, folder)
+    files = {layer: spark.read.text(geojson.layer_path(folder, layer)) for layer in BOUNDARIES}
+    lines = stack(*(text.withColumn("layer", F.lit(layer)) for layer, text in files.items()))
+    return lines.selectExpr("layer", "get_json_object(value, '$.properties.region') AS region", "value AS feature")
+
+
 def reproject_boundaries(spark: SparkSession, root: str, *, grid: TransverseMercator = NATIONAL_GRID) -> DataFrame:
     """Every boundary vertex, converted from the national grid to longitude and latitude."""
     return maps.lon_lat_vertices(map_layers(ModelOutputs(spark, root)), grid)

@@ -5,11 +5,12 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.operators import assignment, comparison, demographics, trips
-from milepost.operators.report import Indicator, report_rows, stack
+from milepost.operators.report import REPORT_KEY, stack
 from milepost.session import concurrently
-from milepost.settings import BASE, DEFAULTS, FUTURE, ReportSettings
+from milepost.settings import ALL_SCENARIOS, BASE, DEFAULTS, FUTURE, ReportSettings
 from milepost.sources import sinks
 from milepost.sources.outputs import ModelOutputs
 from milepost.workspace import materialize, new_folder
@@ -46,6 +47,26 @@ def all_indicators(
     return stack(*concurrently(spark, *(partial(family, outputs, settings) for family in FAMILIES.values())))
 
 
+def scenario_indicators(
+    spark: SparkSession, root: str, *, scenario: str = BASE, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """Every indicator of one scenario, whose name heads the value column."""
+    return comparison.of_scenario(all_indicators(spark, root, scenarios=[scenario], settings=settings), scenario)
+
+
+def indicator_catalogue(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """The labels of all indicators with the range of their values, for a dashboard's menus and colour scales."""
+    labels = all_indicators(spark, root, settings=settings).groupBy(*(key for key in REPORT_KEY if key != "region"))
+    return labels.agg(*map(F.expr, ("count(*) AS report_rows", "min(value) AS lowest", "max(value) AS highest")))
+
+
+def compare_scenarios(
+    spark: SparkSession, root: str, *, scenarios: Sequence[str] = (BASE, FUTURE), settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """The indicators that all the scenarios have, with a column under each one's exact name. Writes nothing."""
+    return comparison.side_by_side(all_indicators(spark, root, scenarios=scenarios, settings=settings), scenarios)
+
+
 def scenario_report(
     spark: SparkSession,
     root: str,
@@ -59,8 +80,7 @@ def scenario_report(
 
     Null keys are empty in the CSV, ``nan`` in the Parquet, and stay null in the result.
     """
-    indicators = all_indicators(spark, root, scenarios=scenarios, settings=settings)
-    report = materialize(comparison.side_by_side(indicators, scenarios), "report")
+    report = materialize(compare_scenarios(spark, root, scenarios=scenarios, settings=settings), "report")
     concurrently(
         spark,
         partial(sinks.write_report_csv, report, csv_path or new_folder(spark, "report-csv")),
@@ -69,21 +89,45 @@ def scenario_report(
     return comparison.with_plain_names(report)
 
 
-def all_scenarios_parquet_report(
+def csv_report(
     spark: SparkSession,
     root: str,
     *,
-    scenarios: Sequence[str] = (BASE, FUTURE, "toll-trial"),
+    scenarios: Sequence[str] = (BASE, FUTURE),
+    csv_path: str | None = None,
+    settings: ReportSettings = DEFAULTS,
+) -> DataFrame:
+    """Publish the scenarios side by side as CSV alone, and return the report as read back."""
+    report = compare_scenarios(spark, root, scenarios=scenarios, settings=settings)
+    return comparison.with_plain_names(sinks.write_report_csv(report, csv_path or new_folder(spark, "report-csv")))
+
+
+def parquet_report(
+    spark: SparkSession,
+    root: str,
+    *,
+    scenarios: Sequence[str] = (BASE, FUTURE),
     parquet_path: str | None = None,
     settings: ReportSettings = DEFAULTS,
 ) -> DataFrame:
-    """Publish any number of scenarios side by side as Parquet, and return the report as a dashboard reads it."""
-    indicators = all_indicators(spark, root, scenarios=scenarios, settings=settings)
-    report = comparison.side_by_side(indicators, scenarios)
+    """Publish the scenarios side by side as Parquet alone, and return the report as a dashboard reads it."""
+    report = compare_scenarios(spark, root, scenarios=scenarios, settings=settings)
     published = sinks.write_report_parquet(report, parquet_path or new_folder(spark, "report-parquet"))
     return comparison.with_plain_names(published)
 
 
+def all_scenarios_parquet_report(
+    spark: SparkSession,
+    root: str,
+    *,
+    scenarios: Sequence[str] = ALL_SCENARIOS,
+    parquet_path: str | None = None,
+    settings: ReportSettings = DEFAULTS,
+) -> DataFrame:
+    """The Parquet report with the trial scenarios too, and so only for the regions that all of them cover."""
+    return parquet_report(spark, root, scenarios=scenarios, parquet_path=parquet_path, settings=settings)
+
+
 def trip_scenario_report(
     spark: SparkSession,
     root: str,
@@ -142,49 +186,6 @@ def public_transport_report(spark: SparkSession, root: str, *, settings: ReportS
     return assignment_report(spark, root, settings=replace(settings, private_modes=()))
 
 
-def vehicle_travel(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
-    """Private vehicle kilometres and hours travelled per region and period."""
-    return _one_private_mode("pv", assignment.travel_indicators, spark, root, settings)
-
-
-def freight_travel(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
-    """Freight kilometres and hours travelled per region and period."""
-    return _one_private_mode("freight", assignment.travel_indicators, spark, root, settings)
-
-
-def congestion_shares(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
-    """Share of road length, vehicle kilometres and vehicle hours on links above each congestion threshold."""
-    return _one_private_mode("pv", assignment.congestion_indicators, spark, root, settings)
-
-
-def freight_congestion_shares(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
-    """Share of road length, freight kilometres and freight hours on links that freight alone congests."""
-    return _one_private_mode("freight", assignment.congestion_indicators, spark, root, settings)
-
-
-def _one_private_mode(
-    mode: str,
-    indicators: Callable[[ReportSettings], list[Indicator]],
-    spark: SparkSession,
-    root: str,
-    settings: ReportSettings,
-) -> DataFrame:
-    settings = replace(settings, private_modes=(mode,), transit_modes=())
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
-    volumes, times = outputs.volumes([mode]), outputs.times([mode])
-    totals = assignment.regional_totals(outputs.links(), volumes, times, settings=settings)
-    return report_rows(totals, indicators(settings))
-
-
-def road_supply(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
-    """Road and lane kilometres of the links that have volumes, per region."""
-    # Only the presence of a volume row matters, and a period without hours reads no hour column.
-    settings = replace(settings, transit_modes=(), link_periods={"any": ()})
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
-    totals = assignment.regional_totals(outputs.links(), outputs.volumes(settings.private_modes), settings=settings)
-    return report_rows(totals, assignment.supply_indicators(settings))
-
-
 def household_income_bands(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Households with high, medium and low income per region, in report form."""
     outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)

@@ -17,6 +17,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STEPS_AT_ONCE = 8
+
 
 def build_session(
     name: str = "milepost", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -31,6 +33,6 @@ def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
     They stay in the caller's job group and scheduler pool. Results come in the order of the steps.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -57,6 +57,10 @@ COUNCIL_NAMES = {
 # The two levels of geography, coarse to fine, and the scenarios that are compared by default.
 BOUNDARIES = ("regional_council", "sa2")
 BASE, FUTURE = "base-ref", "future-ref"
+ALL_SCENARIOS = (BASE, FUTURE, "toll-trial")
+
+# Trip lengths are banded by whole kilometres up to this one.
+LONGEST_BAND_KM = 39
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import chain
@@ -29,19 +29,20 @@ class _Format(NamedTuple):
     in_parts: bool
 
 
-def read_csv(paths: Sequence[StoragePath], layout: Layout, *, any_case: bool = False) -> DataFrame:
+def read_csv(paths: Sequence[StoragePath], layout: Layout, column_name: Callable[[str], str] = str) -> DataFrame:
     """Read CSV files as one table, stopping at once if a file or a required column is missing.
 
     A path may also be a folder of CSV parts. Each row names its path in ``file_name`` and the folder above
-    in ``folder``. Spark binds a declared schema by position, while exports order their columns freely. So the
-    header lines are read up front, and all files that share a header make one splittable scan.
+    in ``folder``. ``column_name`` translates headings that differ from the layout's names.
+
+    Spark binds a declared schema by position, while exports order their columns freely. So the header lines
+    are read up front, and all files that share a header make one splittable scan.
     """
     with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
         described = list(chain.from_iterable(pool.map(_formats, paths)))
     files_by_format = defaultdict(list)
     for file, form in described:
-        if any_case:
-            form = form._replace(header=tuple(name.lower() for name in form.header))
+        form = form._replace(header=tuple(map(column_name, form.header)))
         if absent := [name for name in layout.required if name not in form.header]:
             raise InputError(f"{file} lacks the required columns {', '.join(absent)}")
         files_by_format[form].append(file)

@@ -26,10 +26,14 @@ def write_features(features: DataFrame, path: str) -> None:
         writer.save(format="text")
 
 
+def layer_path(folder: str, layer: str) -> str:
+    return f"{folder}/{layer}.geojson"
+
+
 def write_layers(features: DataFrame, folder: str, layers: Sequence[str]) -> None:
-    """Write each layer's features to ``folder/LAYER.geojson``."""
+    """Write each layer's features to its own ``layer_path``."""
     for layer in layers:
-        write_features(features.where(F.col("layer") == layer), f"{folder}/{layer}.geojson")
+        write_features(features.where(F.col("layer") == layer), layer_path(folder, layer))
 
 
 def read_features(spark: SparkSession, path: str, properties: str = "region string") -> DataFrame:

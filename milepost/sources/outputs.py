@@ -89,9 +89,8 @@ class ModelOutputs:
         """The chosen scenarios, or else every folder under the root that holds a file of a model run."""
         if self.scenarios is not None:
             return list(self.scenarios)
-        known = set(schemas.folder_files())
         candidates = (name for name in self.root.names() if not name.endswith(".parquet"))
-        return [name for name in candidates if known.intersection((self.root / name).names())]
+        return [name for name in candidates if any(map(schemas.is_model_file, (self.root / name).names()))]
 
     def _per_scenario(self, file_name: str, layout: Layout) -> DataFrame:
         name = file_name.removesuffix(".csv")
@@ -121,10 +120,10 @@ class ModelOutputs:
         return [stem.removeprefix(f"{measure}_") for stem in stems if stem.startswith(f"{measure}_")]
 
     def _shared(self, name: str, layout: Layout) -> DataFrame:
-        """A Parquet table, or a CSV file as map tools export it: headings in any case, and ``ord`` implied."""
+        """A Parquet table, or a CSV file as map tools export it, where the order of the lines stands for ``ord``."""
         if self._has_table(name):
             return self._table(name, layout)
-        rows = read_csv([self.root / f"{name}.csv"], Layout(layout.types, optional=["ord"]), any_case=True)
+        rows = read_csv([self.root / f"{name}.csv"], Layout(layout.types, optional=["ord"]), _map_column)
         if "ord" in layout.types:
             rows = rows.withColumn("ord", F.coalesce("ord", F.monotonically_increasing_id()))
         return rows.select(*layout.types)
@@ -157,3 +156,8 @@ class ModelOutputs:
 
     def _narrowed(self, table: DataFrame) -> DataFrame:
         return table if self.scenarios is None else table.where(F.col("scenario").isin(list(self.scenarios)))
+
+
+def _map_column(heading: str) -> str:
+    """Map tools write headings in capitals, and the outlines under ``WKT``."""
+    return "geometry" if heading == "WKT" else heading.lower()

@@ -2,32 +2,40 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.storage import StoragePath
 
-_RUN_FOLDER = f"milepost-{uuid.uuid4().hex}"
+_PROCESS_FOLDER = f"milepost-{uuid.uuid4().hex}"
 
+# The paths that new_folder has handed out and that are still there. Nothing else is ever removed.
+_own_folders: set[str] = set()
 
-def _run_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
-        if not context.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         shared = f"file:{tempfile.gettempdir()}"
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    path = f"{shared.rstrip('/')}/{_PROCESS_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(path)
+    return path
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this process's own folder under ``spark.checkpoint.dir``."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def clear_workspace(spark: SparkSession) -> None:
-    """Remove the folders that this process made. DataFrames that read them can no longer be used."""
-    StoragePath(spark, _run_folder(spark)).remove()
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that this process has made since entering. Write or collect results before."""
+    earlier = set(_own_folders)
+    try:
+        yield
+    finally:
+        for path in _own_folders - earlier:
+            _remove(spark, path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -47,10 +55,15 @@ class IterationState:
         previous, self._path = self._path, new_folder(rows.sparkSession, self._label)
         current = _write_and_read(rows, self._path)
         if previous:
-            StoragePath(rows.sparkSession, previous).remove()
+            _remove(rows.sparkSession, previous)
         return current
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    _own_folders.remove(path)
+    StoragePath(spark, path).remove()

@@ -149,7 +149,7 @@ def _deliveries(draw):
 def _csv(draw, layout):
     """A deliberately corrupted export."""
     if draw.random() < 0.1:
-        return draw.choice(["", "\n\r\n", "﻿", " "])
+        return draw.choice(["", "\n\r\n", "\ufeff", " "])
     numbers = ["1", "2.0", "-2.9", "+.5", "7.", "1e3", "2E-2", "9007199254740993", "9223372036854775808"]
     junk = ["", "NA", "None", "nan", "12,5", "#ERR", " 3", "1d", "0x1F", "Infinity", "1_0", "١"]
     texts = ["a", "a", "b", " a ", 'say "hi", twice', '"', "back\\slash", "Ōtaki", "N/A", "null", "na", ""]
@@ -163,4 +163,4 @@ def _csv(draw, layout):
     text = io.StringIO()
     quoting, ending = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), draw.choice(["\n", "\r\n"])
     csv.writer(text, quoting=quoting, lineterminator=ending).writerows(records)
-    return draw.choice(["", "", "﻿", "\n"]) + text.getvalue().removesuffix(draw.choice(["", ending]))
+    return draw.choice(["", "", "\ufeff", "\n"]) + text.getvalue().removesuffix(draw.choice(["", ending]))

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from milepost.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK
 from milepost.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import TINY_TASKS, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +13,10 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("milepost-tests", "local[*]", conf)
@@ -36,9 +38,7 @@ def awkward_root(tmp_path_factory):
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Limits so low that small tables take the paths meant for huge ones: salting, many blocks, no broadcasts."""
-    limits = {ROWS_PER_TASK: "12", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+    with session_settings(spark, TINY_TASKS):
         yield
 
 

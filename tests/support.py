@@ -1,7 +1,8 @@
 """Building small model outputs, and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -9,8 +10,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from milepost.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK
+from milepost.plans.common_sql import statement
+
 NOON = datetime(2024, 5, 6, 12)
 
+# Limits so low that small tables take the paths meant for huge ones: salting, many blocks, no broadcasts.
+TINY_TASKS = {ROWS_PER_TASK: "12", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _TEXT, _WHOLE, _NUMBER, _TIME = pa.string(), pa.int64(), pa.float64(), pa.timestamp("us")
 _GEOMETRY = pa.list_(pa.list_(pa.list_(pa.list_(_NUMBER))))
 _PROFILE = {
@@ -113,6 +120,23 @@ def run_sql(root, sql):
         return pa.table(connection.sql(sql))
 
 
+def query(root, sql):
+    """The rows, as tuples, of a DuckDB query that may use the shared definitions."""
+    return rows_of(run_sql(root, statement(sql)))
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def files_under(folder):
+    """Every file below a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def rows_of(table):
     """The rows of an Arrow table or a Spark DataFrame, as tuples."""
     table = table if isinstance(table, pa.Table) else table.toArrow()

@@ -1,24 +1,34 @@
 """Every job that SQL can state is compared with its statement, which is named after it."""
 
 import importlib
-import pkgutil
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from milepost import plans
-from tests.support import assert_matches_sql
+from milepost.plans.catalog import all_jobs
+from tests.support import TINY_TASKS, assert_matches_sql, session_settings
 
 
-def jobs_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if found.name.endswith("_sql") and not found.name.endswith("common_sql"):
-            statements = vars(importlib.import_module(found.name))
-            jobs = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, job in vars(jobs).items():
-                if name.upper() in statements and getattr(job, "__module__", None) == jobs.__name__:
-                    yield pytest.param(job, statements[name.upper()], id=name)
+def statement_of(job):
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, root, job, sql):
-    assert_matches_sql(job(spark, root), root, sql)
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark):
+    """The comparisons of the selected jobs, run several at a time because each leaves most cores idle."""
+    root = request.getfixturevalue(f"{request.param}_root")
+    selected = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.path == request.path)
+
+    def compare(job):
+        assert_matches_sql(job(spark, root), root, statement_of(job))
+
+    with session_settings(spark, TINY_TASKS if request.param == "awkward" else {}), ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(compare, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if statement_of(job)])
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
