@@ -12,7 +12,7 @@ _WKT_VERTEX = literal(r"([^\s(),]+)\s+([^\s(),]+)[^(),]*")
 
 def from_wkt(text: str) -> str:
     """SQL that reads a POLYGON or MULTIPOLYGON in well-known text, dropping heights. Other shapes fail the job."""
-    rings = f"if(contains({text}, '('), substring({text}, instr({text}, '(')), '()')"
+    rings = f"if({text} ILIKE '% EMPTY', '()', substring({text}, instr({text}, '(')))"
     nested = f"translate(regexp_replace({rings}, {_WKT_VERTEX}, '[$1,$2]'), '()', '[]')"
     polygons = f"if({text} ILIKE 'POLYGON%(%', '[' || {nested} || ']', {nested})"
     return f"from_json({polygons}, '{GEOMETRY}', map('mode', 'FAILFAST'))"

@@ -20,7 +20,12 @@ def one_of(column: str, texts: Iterable[str]) -> str:
     return f"{column} IN ({listed})" if listed else "false"
 
 
-def fan_out(rows: Iterable[Mapping[str, str]]) -> str:
-    """A generator that makes several rows of one, each from a mapping of column names to expressions."""
+def struct_array(rows: Iterable[Mapping[str, str]]) -> str:
+    """An array with one struct for each mapping of field names to expressions."""
     fields = (", ".join(f"{sql} AS `{name}`" for name, sql in row.items()) for row in rows)
-    return f"inline(array({', '.join(f'struct({each})' for each in fields)}))"
+    return f"array({', '.join(f'struct({each})' for each in fields)})"
+
+
+def fan_out(rows: Iterable[Mapping[str, str]]) -> str:
+    """A generator that makes several rows of one, each with the columns of one mapping."""
+    return f"inline({struct_array(rows)})"

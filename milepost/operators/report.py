@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.sql import fan_out, literal, one_of
+from milepost.functions.sql import fan_out, literal, one_of, struct_array
 from milepost.settings import BOUNDARIES
 
 REGION_KEY = ["scenario", "boundary", "region"]
@@ -49,23 +49,19 @@ def region_universe(rows: DataFrame, boundaries: Sequence[str] = BOUNDARIES) ->
 def fill_regions(parts: DataFrame, grid: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add up partial sums per region, giving each region one row for every combination of the grid's values.
 
-    A sum is null where nothing adds to it. Parts outside the grid only make their region appear. There are
-    as many parts as areas and combinations, however many rows they stand for, and one shuffle does it all.
+    A sum is null where nothing adds to it. Parts outside the grid only make their region appear. The first
+    part of each region brings a blank row for every combination along, so one shuffle does it all. A region
+    has as many parts as areas and combinations, however many rows they stand for.
     """
     measures = [name for name in parts.columns if name not in REGION_KEY and name not in grid]
-    cell = f"struct({', '.join(grid)})"
-    in_grid = " AND ".join(one_of(name, values) for name, values in grid.items())
-    entries = f"collect_list(struct({cell}, sums)) FILTER (WHERE {in_grid})"
-    all_cells = fan_out(dict(zip(grid, map(literal, values))) for values in itertools.product(*grid.values()))
+    cells = struct_array(dict(zip(grid, map(literal, values))) for values in itertools.product(*grid.values()))
     return (
-        parts.repartition(*REGION_KEY)
+        parts.withColumn("_place", F.row_number().over(Window.partitionBy(*reversed(REGION_KEY)).orderBy("region")))
+        .selectExpr("*", f"explode_outer(if(_place = 1, array_append({cells}, NULL), NULL)) AS _blank")
+        .selectExpr(*REGION_KEY, *(f"coalesce(_blank.{name}, {name}) AS {name}" for name in grid), *measures, "_blank")
+        .where(" AND ".join(one_of(name, values) for name, values in grid.items()))
         .groupBy(*REGION_KEY, *grid)
-        .agg(F.expr(f"struct({', '.join(f'sum({name}) AS {name}' for name in measures)}) AS sums"))
-        .groupBy(*REGION_KEY)
-        .agg(F.expr(f"map_from_entries({entries}) AS found"))
-        .selectExpr("*", all_cells)
-        .selectExpr(*REGION_KEY, *grid, f"try_element_at(found, {cell}) AS sums")
-        .selectExpr(*REGION_KEY, *grid, "sums.*")
+        .agg(*(F.expr(f"sum({name}) FILTER (WHERE _blank IS NULL) AS {name}") for name in measures))
     )
 
 

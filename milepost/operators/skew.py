@@ -92,10 +92,11 @@ def spread_join(
         on.append("_left_salt")
     if not hot_right:
         return left.join(right, on, how).drop("_left_salt")
-    left, right = _copy(left, hot_right, "_right_salt"), _deal(right, hot_right, "_right_salt")
+    hot = HotKeys(hot_right.marks & F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys)), hot_right.tasks)
+    left, right = _copy(left, hot, "_right_salt"), _deal(right, hot, "_right_salt")
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, "_right_salt"], how)
-    # A key that is hot on the right has partners somewhere, so a copy that met none is not a miss.
-    return joined.where(F.col("_matched") | ~hot_right.marks).drop("_left_salt", "_right_salt", "_matched")
+    # A key without nulls that is hot on the right has partners somewhere, so a copy that met none is not a miss.
+    return joined.where(F.col("_matched") | ~hot.marks).drop("_left_salt", "_right_salt", "_matched")
 
 
 def _deal(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:

@@ -26,7 +26,8 @@ def forget_last_batch(folder):
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if job.__module__ == streams.__name__])
 def test_a_resumed_query_neither_loses_nor_doubles_rows(spark, tmp_path, job):
     tables, folder = awkward_tables(), tmp_path / "query"
-    root = write_tables(tmp_path / "in", parts=2, **{name: rows[::2] for name, rows in tables.items()})
+    finished = {"link_table": tables.pop("link_table")}
+    root = write_tables(tmp_path / "in", parts=2, **finished, **{name: rows[::2] for name, rows in tables.items()})
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         job(spark, root, folder=str(folder))
     assert forget_last_batch(folder) > 0
