@@ -49,9 +49,14 @@ def _or_zero(sql: str) -> str:
     return f"coalesce(nanvl({sql}, 0D), 0D)"
 
 
-def free_flow_seconds() -> Column:
-    """The least positive of ``seconds_0`` to ``seconds_23``; an unused hour is recorded as 0."""
-    return F.expr(f"least({', '.join(each_hour('if(seconds_{h} > 0, seconds_{h}, NULL)'))})")
+def free_flow_seconds(term: str) -> Column:
+    """The least positive of a link's hourly times; an unused hour is recorded as 0."""
+    return F.expr(f"least({', '.join(each_hour(f'if({term} > 0, {term}, NULL)'))})")
+
+
+def array_total(array: str) -> str:
+    """SQL for the sum of an array without nulls."""
+    return f"aggregate({array}, 0D, (total, part) -> total + part)"
 
 
 def period_columns(periods: Periods, combine: Callable[[str, Sequence[int]], str] = sum_sql, **terms: str) -> list[str]:

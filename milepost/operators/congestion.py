@@ -17,8 +17,10 @@ from milepost.functions.hourly import (
     volume_over_capacity,
 )
 from milepost.operators.links import (
+    CELL,
     HAS_CAPACITY,
     LINK_KEY,
+    by_profile,
     greatest_period_volumes,
     link_variants,
     loaded_links,
@@ -55,7 +57,7 @@ def congestion_spells(links: DataFrame, volumes: DataFrame, threshold: float) ->
     Where rows repeat, the worst case counts: the greatest volume on the least capacity.
     """
     tightest = links.where(HAS_CAPACITY).groupBy(*LINK_KEY).agg(F.min("capacity").alias("capacity"))
-    busiest = profiles(volumes, "volume").groupBy(*LINK_KEY).agg(hourly_array("max(volume_{h})").alias("day"))
+    busiest = by_profile(volumes, LINK_KEY).agg(hourly_array(f"max({CELL})").alias("day"))
     return (
         tightest.join(busiest, LINK_KEY)
         .where(f"array_max(day) / capacity > {threshold}D")

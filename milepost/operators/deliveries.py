@@ -46,13 +46,21 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
         .selectExpr(*FILE_KEY, "positions", "first_row", f"slice(lines, first_row + 1, {_LINES_PER_CHUNK}) AS lines")
         .repartition(shuffle_partitions(files.sparkSession), *FILE_KEY, "first_row")
     )
-    record = [*FILE_KEY, "row_no"]
+    # One loop for each type converts its fields, where two dozen conversions in a row would swamp the compiler.
+    names = list(layout.types)
+    by_kind = {kind: [name for name in names if layout.types[name] == kind] for kind in layout.types.values()}
+    fields = {
+        kind: f"array({', '.join(f'get(fields, positions[{names.index(name)}])' for name in own)})"
+        for kind, own in by_kind.items()
+    }
+    values = (f"transform({sql}, field -> {typed('field', kind)}) AS {kind}_values" for kind, sql in fields.items())
+    columns = (f"get({kind}_values, {by_kind[kind].index(name)}) AS `{name}`" for name, kind in layout.types.items())
     return (
         chunks.selectExpr("*", "posexplode_outer(lines) AS (offset, line)")
         .where("line IS NOT NULL")
         .selectExpr(*FILE_KEY, "bigint(first_row + offset) AS row_no", "positions", f"{csv_fields('line')} AS fields")
-        .selectExpr(*record, *(f"get(fields, positions[{at}]) AS `{name}`" for at, name in enumerate(layout.types)))
-        .selectExpr(*record, *(f"{typed(f'`{name}`', kind)} AS `{name}`" for name, kind in layout.types.items()))
+        .selectExpr(*FILE_KEY, "row_no", *values)
+        .selectExpr(*FILE_KEY, "row_no", *columns)
     )
 
 

@@ -13,7 +13,7 @@ from milepost.functions.geometry import ring_edges
 from milepost.operators.commuting import commuter_exchanges
 from milepost.operators.maps import rings_of
 from milepost.operators.report import stack
-from milepost.operators.skew import for_each_scenario
+from milepost.operators.trips import at_both_ends
 from milepost.session import concurrently
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.workspace import IterationState, materialize
@@ -61,7 +61,7 @@ def labour_market_areas(
     least_commutes: int,
     settings: ReportSettings = DEFAULTS,
 ) -> DataFrame:
-    """One row per scenario and zone, with its ``area``, which is named after its zone with the most jobs.
+    """The ``area`` of each zone that a scenario's trips touch, named after its zone with the most jobs.
 
     Every zone starts as an area. An area that is too small or too open joins the neighbour it has the
     strongest commuting ties with, until each area is ``self_contained`` or has nowhere to go. An area without
@@ -95,10 +95,13 @@ def labour_market_areas(
 
 
 def _zone_ties(trips: DataFrame, zones: DataFrame, settings: ReportSettings) -> DataFrame:
-    """The ties between single zones. A zone of the map that has no other tie is still tied to itself."""
-    exchanges = materialize(commuter_exchanges(trips, settings), "commuter-flows")
-    alone = zones.where("sa22018__1 IS NOT NULL").selectExpr("sa22018__1 AS zone", "sa22018__1 AS other")
-    return _add_up(stack(exchanges, for_each_scenario(stack(shared_borders(zones), alone), exchanges)))
+    """The ties between the zones that a scenario's trips touch. Each is at least tied to itself."""
+    touched = at_both_ends(trips, ["sa2"]).where("sa2 IS NOT NULL").selectExpr("scenario", "sa2 AS zone").distinct()
+    touched = materialize(touched, "modelled-zones")
+    borders = touched.join(shared_borders(zones), "zone").join(
+        touched.withColumnRenamed("zone", "other"), ["scenario", "other"], "left_semi"
+    )
+    return _add_up(stack(commuter_exchanges(trips, settings), borders, touched.selectExpr("*", "zone AS other")))
 
 
 def _add_up(ties: DataFrame) -> DataFrame:

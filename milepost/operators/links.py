@@ -8,7 +8,7 @@ one are reduced to counts and sums per link before the join, and the counts beco
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.functions.hourly import each_hour, hourly, or_zero, per_period, period_columns, sum_over
@@ -21,6 +21,11 @@ from milepost.settings import BOUNDARIES, Periods
 LINK_KEY = ["id", "scenario"]
 PROFILE_KEY = [*LINK_KEY, "mode"]
 
+# Terms for a cell of an hourly table: with null or with 0 where it is missing, and with 0 also if negative.
+KNOWN_CELL = "nanvl(h{h}, NULL)"
+CELL = "coalesce(nanvl(h{h}, 0D), 0D)"
+POSITIVE_CELL = "greatest(nanvl(h{h}, 0D), 0D)"
+
 HAS_CAPACITY = "nanvl(capacity, 0) > 0"
 HAS_LENGTH = "nanvl(length, 0) > 0"
 
@@ -48,14 +53,22 @@ def profiles(table: DataFrame, name: str, *, keep_missing: bool = False) -> Data
 
     A null or NaN cell becomes 0, or null with ``keep_missing``.
     """
-    cell = "nanvl(h{h}, NULL)" if keep_missing else "coalesce(nanvl(h{h}, 0D), 0D)"
+    cell = KNOWN_CELL if keep_missing else CELL
     return table.selectExpr("scenario", "link_id AS id", "mode", *each_hour(f"{cell} AS {name}_{{h}}"))
 
 
+def by_profile(table: DataFrame, key: Sequence[str] = tuple(PROFILE_KEY)) -> GroupedData:
+    """An hourly table grouped by link and mode, for aggregates over terms such as ``CELL``.
+
+    Spark compiles each aggregate function on its own. Cleaning 24 cells inside the functions, and not in a step
+    before, keeps the generated code small enough for the JVM to optimise.
+    """
+    return table.withColumnRenamed("link_id", "id").groupBy(*key)
+
+
 def summed_profiles(table: DataFrame, name: str) -> DataFrame:
     """One profile per link and mode: the hourly sums of its rows, of which there are ``{name}_rows``."""
-    sums = hourly(f"coalesce(sum({name}_{{h}}), 0D) AS {name}_{{h}}")
-    return profiles(table, name).groupBy(*PROFILE_KEY).agg(F.count("*").alias(f"{name}_rows"), *sums)
+    return by_profile(table).agg(F.count("*").alias(f"{name}_rows"), *hourly(f"sum({CELL}) AS {name}_{{h}}"))
 
 
 def period_volumes(volumes: DataFrame, periods: Periods) -> DataFrame:
@@ -94,7 +107,7 @@ def loaded_links(
 
 def daily_vehicle_km(links: DataFrame, volumes: DataFrame, boundaries: Sequence[str] = BOUNDARIES) -> DataFrame:
     """Whole-day ``vehicle_km`` of each region of the links, null included, and whether it is ``loaded``."""
-    daily = profiles(volumes, "volume").groupBy(*LINK_KEY).agg(F.sum(sum_over("volume_{h}")).alias("volume"))
+    daily = by_profile(volumes, LINK_KEY).agg(F.sum(sum_over("h{h}")).alias("volume"))
     loaded = link_variants(links, *boundaries).join(daily, LINK_KEY, "left")
     return (
         by_boundary(loaded, boundaries)

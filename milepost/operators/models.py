@@ -11,7 +11,7 @@ from milepost.functions.hourly import each_hour, free_flow_seconds, hourly
 from milepost.functions.residents import at_school, at_university, is_employed
 from milepost.functions.trips import is_goods_vehicle
 from milepost.operators.demographics import count_by_region, zone_names
-from milepost.operators.links import HAS_CAPACITY, LINK_KEY, link_variants, profiles
+from milepost.operators.links import HAS_CAPACITY, KNOWN_CELL, LINK_KEY, by_profile, link_variants, profiles
 from milepost.operators.report import stack
 from milepost.operators.skew import hot_keys, spread_join
 from milepost.operators.trips import area_columns, valid_trips
@@ -145,13 +145,10 @@ def fit_volume_delay(links: DataFrame, volumes: DataFrame, times: DataFrame, lea
     A point is a link-hour at half capacity or more that is slower than the link's fastest hour. Least squares
     needs only sums, so a link's time rows are reduced to a count and a sum per hour before the join.
     """
-    log_delay = "if(seconds_{h} > free_seconds, ln(seconds_{h} / free_seconds - 1), NULL) AS delay_{h}"
-    delays = (
-        profiles(times, "seconds")
-        .withColumn("free_seconds", free_flow_seconds())
-        .select(*LINK_KEY, *hourly(log_delay))
-        .groupBy(*LINK_KEY)
-        .agg(*hourly("count(delay_{h}) AS delays_{h}"), *hourly("sum(delay_{h}) AS delay_{h}"))
+    # The logarithm is null for an hour that is no slower than the fastest.
+    log_delay = f"ln({KNOWN_CELL} / free_seconds - 1)"
+    delays = by_profile(times.withColumn("free_seconds", free_flow_seconds("h{h}")), LINK_KEY).agg(
+        *hourly(f"count({log_delay}) AS delays_{{h}}"), *hourly(f"sum({log_delay}) AS delay_{{h}}")
     )
     placed = links.where(f"{HAS_CAPACITY} AND regional_council IS NOT NULL")
     roads = link_variants(placed, "regional_council", "capacity")

@@ -7,22 +7,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import free_flow_seconds, hourly, hourly_array, sum_over
-from milepost.operators.links import LINK_KEY, PROFILE_KEY, clean_links, profiles
+from milepost.functions.hourly import array_total, hourly_array
+from milepost.operators.links import LINK_KEY, POSITIVE_CELL, PROFILE_KEY, by_profile, clean_links
 from milepost.operators.report import stack
 from milepost.operators.skew import join_lookup
 from milepost.session import concurrently
 from milepost.workspace import materialize
 
-# Each check: what it observes of a link, the hour it points to, and which links of the mode are its peers.
-_LOAD_CLASS = "int(least(4 * try_divide(volumes[slowest_hour], capacity), 12))"
+_LOAD_CLASS = "int(least(4 * try_divide(slowest_hour_volume, greatest(capacity, 0)), 12))"
 _TRAFFIC_CLASS = "int(log2(least(daily_volume, 1e9)))"
+_ROAD_CLASS = "int(2 * log2(least(try_divide(capacity, lanes), 1e9)))"
+
+# Each check: what it observes of a link, the hour it points to, and which links of the mode are its peers.
 _CHECKS = {
-    "gridlock": ("array_max(seconds) / free_seconds", "slowest_hour", _LOAD_CLASS),
-    "too_fast": ("3.6 * length / free_seconds", "NULL", "0"),
-    "too_slow": ("1000 * try_divide(free_seconds, length)", "NULL", "0"),
-    "overloaded": ("try_divide(array_max(volumes), capacity)", "busiest_hour", "0"),
-    "volume_spike": ("array_max(volumes) / daily_volume", "busiest_hour", _TRAFFIC_CLASS),
+    "gridlock": ("slowest_seconds / free_seconds", "slowest_hour", _LOAD_CLASS),
+    "too_fast": ("3.6 * length / free_seconds", "NULL", _ROAD_CLASS),
+    "too_slow": ("1000 * try_divide(free_seconds, length)", "NULL", _ROAD_CLASS),
+    "overloaded": ("try_divide(busiest_volume, capacity)", "busiest_hour", "0"),
+    "volume_spike": ("busiest_volume / daily_volume", "busiest_hour", _TRAFFIC_CLASS),
     "unusual_day": ("misplaced_share", "NULL", _TRAFFIC_CLASS),
 }
 
@@ -33,21 +35,23 @@ _LEAST_SPREAD = 0.1
 _Z_95 = 1.645
 
 
+def _with_shares(days: DataFrame) -> DataFrame:
+    """The rows whose hourly ``volumes`` have traffic, with its ``daily_volume`` and the hours' ``shares`` of that."""
+    return (
+        days.where("array_max(volumes) > 0")
+        .selectExpr("*", f"{array_total('volumes')} AS daily_volume")
+        .selectExpr("*", "transform(volumes, volume -> volume / daily_volume) AS shares")
+    )
+
+
 def cluster_profiles(volumes: DataFrame, clusters: int, restarts: int = 3) -> DataFrame:
     """Group the links that carry traffic by how it is spread over the day, with k-means on hourly shares.
 
     The best of several starts is kept, since one start can spend a cluster on a few stray links. ``distance``
     is measured to the mean profile of the link's cluster.
     """
-    shapes = materialize(
-        profiles(volumes, "volume")
-        .groupBy(*LINK_KEY)
-        .agg(*hourly("sum(greatest(volume_{h}, 0D)) AS volume_{h}"))
-        .withColumn("daily_volume", sum_over("volume_{h}"))
-        .where("daily_volume > 0")
-        .select(*LINK_KEY, "daily_volume", hourly_array("volume_{h} / daily_volume").alias("shares")),
-        "link-shapes",
-    )
+    days = by_profile(volumes, LINK_KEY).agg(hourly_array(f"sum({POSITIVE_CELL})").alias("volumes"))
+    shapes = materialize(_with_shares(days).drop("volumes"), "link-shapes")
     if shapes.isEmpty():
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:
@@ -57,7 +61,7 @@ def cluster_profiles(volumes: DataFrame, clusters: int, restarts: int = 3) -> Da
         assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     # One row per cluster.
     means = F.broadcast(assigned.groupBy("cluster").agg(hourly_array("avg(shares[{h}])").alias("mean")))
-    distance = F.sqrt(sum_over("pow(shares[{h}] - mean[{h}], 2)"))
+    distance = F.sqrt(F.expr(array_total("zip_with(shares, mean, (own, usual) -> pow(own - usual, 2))")))
     return assigned.join(means, "cluster").select(
         "scenario", F.col("id").alias("link_id"), "daily_volume", "cluster", distance.alias("distance")
     )
@@ -68,8 +72,8 @@ def profile_anomalies(links: DataFrame, volumes: DataFrame, times: DataFrame, le
 
     ==============  ===================================================================================
     gridlock        slowest over fastest traversal, among links that are as loaded in that hour
-    too_fast        free-flow speed in km/h
-    too_slow        free-flow seconds per kilometre
+    too_fast        free-flow speed in km/h, among links with as much capacity per lane
+    too_slow        free-flow seconds per kilometre, among the same
     overloaded      greatest hourly volume over capacity
     volume_spike    the busiest hour's share of the day, among links with as much traffic
     unusual_day     share of traffic in other hours than is usual for the mode, among the same
@@ -80,18 +84,13 @@ def profile_anomalies(links: DataFrame, volumes: DataFrame, times: DataFrame, le
     ``usual`` is the median among peers in all scenarios, and ``score`` is how far ``observed`` lies above it,
     in standard deviations of the logarithm. Both come from percentiles, which the outliers do not distort.
     """
-    days = _link_days(links, volumes, times)
-    usual_days = days.groupBy("mode").agg(hourly_array("avg(volumes[{h}] / daily_volume)").alias("usual_day"))
+    days = materialize(_link_days(links, volumes, times), "link-days")
     checks = ", ".join(
         f"'{finding}', double({observed}), int({hour}), coalesce({peers}, -1)"
         for finding, (observed, hour, peers) in _CHECKS.items()
     )
-    observations = (
-        join_lookup(days, materialize(usual_days, "usual-days"), ["mode"])
-        .withColumn("misplaced_share", sum_over("abs(volumes[{h}] / daily_volume - usual_day[{h}])") / 2)
-        .selectExpr(*PROFILE_KEY, f"stack({len(_CHECKS)}, {checks}) AS (finding, observed, hour, peers)")
-        .where("observed > 0")
-    )
+    checked = days.selectExpr(*PROFILE_KEY, f"stack({len(_CHECKS)}, {checks}) AS (finding, observed, hour, peers)")
+    observations = checked.where("observed > 0")
     peer_key = ["mode", "finding", "peers"]
     norms = observations.groupBy(*peer_key).agg(F.percentile_approx("observed", [0.5, 0.95]).alias("norm"))
     outliers = (
@@ -108,27 +107,27 @@ def profile_anomalies(links: DataFrame, volumes: DataFrame, times: DataFrame, le
 
 
 def _link_days(links: DataFrame, volumes: DataFrame, times: DataFrame) -> DataFrame:
-    """One row per link and mode with traffic. Where rows repeat, the greatest value of each cell counts."""
-    roads = clean_links(links).groupBy(*LINK_KEY).agg(*(F.max(name).alias(name) for name in ("length", "capacity")))
-    flows, timings = (
-        profiles(table, name).groupBy(*PROFILE_KEY).agg(*hourly(f"max({name}_{{h}}) AS {name}_{{h}}"))
-        for name, table in {"volume": volumes, "seconds": times}.items()
-    )
-    days = (
-        flows.withColumn("daily_volume", sum_over("greatest(volume_{h}, 0D)"))
-        .where("daily_volume > 0")
-        .join(timings, PROFILE_KEY, "left")
-        .select(
-            *PROFILE_KEY,
-            "daily_volume",
-            hourly_array("greatest(volume_{h}, 0D)").alias("volumes"),
-            hourly_array("seconds_{h}").alias("seconds"),
-            free_flow_seconds().alias("free_seconds"),
-        )
+    """What the checks need to know of each link and mode with traffic. Of repeated cells, the greatest counts."""
+    all_traffic = volumes.groupBy("mode").agg(hourly_array(f"sum({POSITIVE_CELL})").alias("volumes"))
+    usual_days = materialize(_with_shares(all_traffic).selectExpr("mode", "shares AS usual_shares"), "usual-days")
+    greatest = hourly_array(f"max({POSITIVE_CELL})")
+    flows = join_lookup(_with_shares(by_profile(volumes).agg(greatest.alias("volumes"))), usual_days, ["mode"])
+    timings = (
+        by_profile(times)
+        .agg(greatest.alias("seconds"))
         .selectExpr(
-            "*",
-            "int(array_position(volumes, array_max(volumes))) - 1 AS busiest_hour",
+            *PROFILE_KEY,
+            "array_min(array_remove(seconds, 0D)) AS free_seconds",
+            "array_max(seconds) AS slowest_seconds",
             "int(array_position(seconds, array_max(seconds))) - 1 AS slowest_hour",
         )
     )
-    return materialize(days.join(roads, LINK_KEY), "link-days")
+    days = flows.join(timings, PROFILE_KEY, "left").selectExpr(
+        "* EXCEPT (volumes, shares, usual_shares)",
+        "array_max(volumes) AS busiest_volume",
+        "int(array_position(volumes, array_max(volumes))) - 1 AS busiest_hour",
+        "get(volumes, slowest_hour) AS slowest_hour_volume",
+        array_total("zip_with(shares, usual_shares, (own, usual) -> abs(own - usual))") + " / 2 AS misplaced_share",
+    )
+    attributes = (F.max(name).alias(name) for name in ("length", "capacity", "lanes"))
+    return days.join(clean_links(links).groupBy(*LINK_KEY).agg(*attributes), LINK_KEY)

@@ -16,8 +16,11 @@ from milepost.functions.hourly import (
 )
 from milepost.operators.links import (
     HAS_LENGTH,
+    KNOWN_CELL,
     LINK_KEY,
+    POSITIVE_CELL,
     PROFILE_KEY,
+    by_profile,
     link_variants,
     loaded_links,
     profiles,
@@ -68,9 +71,8 @@ def speeds_and_delay(
 
     Only hours with traffic and a travel time count, on links that have a length.
     """
-    timed = profiles(times, "seconds").withColumn("free_seconds", free_flow_seconds())
-    vehicles = hourly("sum(greatest(volume_{h}, 0D)) AS volume_{h}")
-    traffic = profiles(volumes, "volume").groupBy(*PROFILE_KEY).agg(*vehicles)
+    timed = profiles(times, "seconds").withColumn("free_seconds", free_flow_seconds("seconds_{h}"))
+    traffic = by_profile(volumes).agg(*hourly(f"sum({POSITIVE_CELL}) AS volume_{{h}}"))
     sums = period_columns(
         periods,
         vehicles="if(seconds_{h} > 0, volume_{h}, 0D)",
@@ -101,14 +103,10 @@ def transit_occupancy(
 
     Only hours with a service and a passenger count matter, on links that have a length.
     """
-    loads = (
-        profiles(passengers, "riders", keep_missing=True)
-        .groupBy(*PROFILE_KEY)
-        .agg(
-            *hourly("count(riders_{h}) AS counts_{h}"),
-            *hourly("sum(riders_{h}) AS riders_{h}"),
-            *hourly("max(riders_{h}) AS most_{h}"),
-        )
+    loads = by_profile(passengers).agg(
+        *hourly(f"count({KNOWN_CELL}) AS counts_{{h}}"),
+        *hourly(f"sum({KNOWN_CELL}) AS riders_{{h}}"),
+        *hourly(f"max({KNOWN_CELL}) AS most_{{h}}"),
     )
     sums = period_columns(
         periods, vehicles="greatest(volume_{h}, 0D) * counts_{h}", riders="if(volume_{h} > 0, riders_{h}, 0D)"

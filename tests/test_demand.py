@@ -64,12 +64,13 @@ def test_catchments_follow_a_long_chain_to_its_end(spark, tmp_path):
 
 
 def test_two_towns_and_an_island_form_two_labour_markets(spark, tmp_path):
-    in_a_row = ["West End", "West", "West Fields", "East Fields", "East", "Forest"]
+    in_a_row = ["West End", "West", "West Fields", "East Fields", "East", "Forest", "Not modelled"]
     zones = [zone(at, name, [[square(1000 * at, 0)]]) for at, name in enumerate(in_a_row)]
     zones += [zone(8, "Island", [[square(0, 9000)]]), zone(9, "Rock", [[square(0, -9000)]])]
     flows = {(name, name[:4]): 30 for name in in_a_row[:5]} | {("West Fields", "East"): 3, ("Island", "East"): 5}
     commutes = [trip(start=start, end=end) for (start, end), count in flows.items() for _ in range(count)]
-    areas = demand.labour_market_areas(spark, write_tables(tmp_path, joined_trips=commutes, sa2_areas=zones))
+    outing = trip(start="Forest", end="Rock", purpose="leisure")
+    areas = demand.labour_market_areas(spark, write_tables(tmp_path, joined_trips=[*commutes, outing], sa2_areas=zones))
     assert {row.sa2: (row.area, row.self_contained) for row in areas.collect()} == {
         **dict.fromkeys(["West End", "West", "West Fields"], ("West", True)),
         **dict.fromkeys(["East Fields", "East", "Forest", "Island"], ("East", True)),
@@ -91,10 +92,11 @@ def test_labour_markets_cover_every_zone_and_are_self_contained_or_cut_off(spark
                 if start != end and feature["sa22018__1"] is not None:
                     sides[frozenset((start, end))].add(feature["sa22018__1"])
     borders = set(map(frozenset, sides.values()))
-    assert len(area_of) == len(rows)
+    ends = "SELECT DISTINCT scenario, unnest([start_sa2, end_sa2]) AS sa2 FROM joined_trips"
+    assert_same_rows([row[:2] for row in rows], query(root, f"FROM ({ends}) WHERE sa2 IS NOT NULL"))
     for row in rows:
         area = (row.scenario, row.area)
         assert row[4:7] == (leaving[area], arriving[area], pairs[*area, row.area])
         assert row.self_contained == (row.resident_commutes >= 50 and row.self_containment >= 0.667)
-        neighbours = {area_of[row.scenario, name] for border in borders if row.sa2 in border for name in border}
-        assert row.self_contained or neighbours <= {row.area}
+        neighbours = {area_of.get((row.scenario, name)) for border in borders if row.sa2 in border for name in border}
+        assert row.self_contained or neighbours <= {row.area, None}
