@@ -12,7 +12,6 @@ from milepost.functions.hourly import hourly, hourly_array, or_zero, sum_over
 from milepost.functions.sql import fan_out, literal
 from milepost.functions.text import csv_fields, csv_lines, typed
 from milepost.operators.links import LINK_KEY, PROFILE_KEY, link_variants
-from milepost.operators.skew import shuffle_partitions
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.sources import schemas
 from milepost.sources.schemas import Layout
@@ -44,7 +43,7 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
         .selectExpr(*FILE_KEY, "lines", f"array({positions}) AS positions")
         .selectExpr("*", f"explode(sequence(1, greatest(size(lines) - 1, 1), {_LINES_PER_CHUNK})) AS first_row")
         .selectExpr(*FILE_KEY, "positions", "first_row", f"slice(lines, first_row + 1, {_LINES_PER_CHUNK}) AS lines")
-        .repartition(shuffle_partitions(files.sparkSession), *FILE_KEY, "first_row")
+        .repartition(*FILE_KEY, "first_row")
     )
     # One loop for each type converts its fields, where two dozen conversions in a row would swamp the compiler.
     names = list(layout.types)

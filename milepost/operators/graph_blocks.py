@@ -11,6 +11,9 @@ from pyspark import cloudpickle
 # Tasks then receive this code with their data, and the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A search holds one time for each of its sources and nodes, and about this many at once.
+_CELLS_AT_ONCE = 16_000_000
+
 
 def label_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Label every node with the smallest node that the block's own edges connect it to."""
@@ -64,7 +67,7 @@ def bypass_junctions(key: tuple, edges: pd.DataFrame, kept: pd.DataFrame) -> pd.
 
 
 def search_block(key: tuple, edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-    """Carry the times in ``starts`` through the block, for all their sources at once.
+    """Carry the times in ``starts`` through the block, for as many of their sources at once as fit in memory.
 
     Returns the least time from each source to every reached head that is marked ``report``.
     """
@@ -72,22 +75,36 @@ def search_block(key: tuple, edges: pd.DataFrame, starts: pd.DataFrame) -> pd.Da
     nodes = np.unique(np.concatenate([edges["tail"], edges["head"], starts["node"]]))
     heads, costs = nodes.searchsorted(edges["head"]), edges["seconds"].to_numpy()
     first_edge = nodes.searchsorted(edges["tail"]).searchsorted(np.arange(len(nodes) + 1))
-    sources, source_no = np.unique(starts["source"], return_inverse=True)
-
-    # A cell is a source and a node. Each pass follows the edges out of the cells that just improved.
-    best = np.full(len(sources) * len(nodes), np.inf)
-    cells, offers = source_no * len(nodes) + nodes.searchsorted(starts["node"]), starts["seconds"].to_numpy()
-    while (better := offers < best[cells]).any():
-        np.minimum.at(best, cells[better], offers[better])
-        improved = np.unique(cells[better])
-        node = improved % len(nodes)
+    reported = np.unique(heads[edges["report"].to_numpy(dtype=bool)])
+    found = []
+    for _, some in starts.groupby(starts["source"].factorize()[0] * len(nodes) // _CELLS_AT_ONCE):
+        source_no, sources = some["source"].factorize()
+        times = np.full((len(sources), len(nodes)), np.inf)
+        np.minimum.at(times, (source_no, nodes.searchsorted(some["node"])), some["seconds"].to_numpy())
+        _relax(times.ravel(), first_edge, heads, costs)
+        row, column = np.nonzero(np.isfinite(times[:, reported]))
+        reached = {"source": sources[row], "node": nodes[reported[column]], "seconds": times[row, reported[column]]}
+        found.append(pd.DataFrame({"scenario": key[0], **reached}))
+    return pd.concat(found) if found else pd.DataFrame()
+
+
+def _relax(times: np.ndarray, first_edge: np.ndarray, heads: np.ndarray, costs: np.ndarray) -> None:
+    """Lower ``times``, which has a cell for each source and node, until no edge offers a shorter way.
+
+    A pass follows the edges out of the earlier half of the cells that wait, as these will rarely improve again.
+    """
+    is_waiting = np.isfinite(times)
+    waiting = np.flatnonzero(is_waiting)
+    while len(waiting):
+        early = times[waiting] <= np.median(times[waiting])
+        cells, waiting = waiting[early], waiting[~early]
+        is_waiting[cells] = False
+        node = cells % (len(first_edge) - 1)
         degree = first_edge[node + 1] - first_edge[node]
         edge = np.repeat(first_edge[node + 1] - degree.cumsum(), degree) + np.arange(degree.sum())
-        cells = np.repeat(improved - node, degree) + heads[edge]
-        offers = np.repeat(best[improved], degree) + costs[edge]
-
-    reported = np.unique(heads[edges["report"].to_numpy(dtype=bool)])
-    times = best.reshape(len(sources), len(nodes))[:, reported]
-    row, column = np.nonzero(np.isfinite(times))
-    found = {"source": sources[row], "node": nodes[reported[column]], "seconds": times[row, column]}
-    return pd.DataFrame({"scenario": key[0], **found})
+        onward, offers = np.repeat(cells - node, degree) + heads[edge], np.repeat(times[cells], degree) + costs[edge]
+        better = offers < times[onward]
+        np.minimum.at(times, onward[better], offers[better])
+        woken = pd.unique(onward[better & ~is_waiting[onward]])
+        is_waiting[woken] = True
+        waiting = np.concatenate([waiting, woken])

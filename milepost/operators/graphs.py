@@ -11,12 +11,12 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.operators import graph_blocks
 from milepost.operators.report import stack
-from milepost.operators.skew import rows_per_task, shuffle_partitions
+from milepost.operators.skew import hot_keys, rows_per_task, shuffle_partitions
 from milepost.workspace import IterationState, materialize
 
 NODE_KEY = ["node", "scenario"]
@@ -24,15 +24,22 @@ BLOCK_KEY = ["scenario", "block"]
 TIME_KEY = ["scenario", "source", "node"]
 
 _SOURCES_PER_TASK = 32
+_LEAST_EDGES_PER_BLOCK = 1000
 
+# A search keeps its edges in flat arrays, so its task takes this many times the usual number of rows.
+_SEARCH_BLOCK_FACTOR = 8
 
-def _cut(edges: DataFrame, order: Sequence[Column | str], blocks: int) -> DataFrame:
-    """Partition edges into equal runs of ``order``. Ranges split a large zone or a busy junction too."""
-    return edges.repartitionByRange(blocks, "scenario", *order, "tail", "head")
 
+def _blocks_needed(edges: DataFrame, tasks: int = 1) -> int:
+    """Enough blocks to keep each within bounds, and to keep ``tasks`` busy if there are edges for that."""
+    count = edges.count()
+    return max(1, math.ceil(count / rows_per_task(edges.sparkSession)), min(tasks, count // _LEAST_EDGES_PER_BLOCK))
 
-def _blocks_needed(edges: DataFrame, at_least: int = 1) -> int:
-    return max(at_least, math.ceil(edges.count() / rows_per_task(edges.sparkSession)))
+
+def _by_area(edges: DataFrame, nearby: Sequence[str]) -> list[Column | str]:
+    """An order to cut edges by. It keeps an area whole unless that is too large, as a cut inside severs many roads."""
+    hot = hot_keys(edges, ["scenario", *nearby])
+    return [*nearby, *(F.when(hot.marks, F.col(end)) for end in ("tail", "head") if hot)]
 
 
 def connected_components(edges: DataFrame, nearby: Sequence[str] = ()) -> DataFrame:
@@ -42,10 +49,10 @@ def connected_components(edges: DataFrame, nearby: Sequence[str] = ()) -> DataFr
     smaller graph, until nothing is left to merge. Edges with equal ``nearby`` columns start in one block.
     """
     edges = materialize(edges.select("scenario", "tail", "head", *nearby).distinct(), "edges")
-    order, blocks = nearby, _blocks_needed(edges, shuffle_partitions(edges.sparkSession))
+    order, blocks = _by_area(edges, nearby), _blocks_needed(edges, shuffle_partitions(edges.sparkSession))
     levels = []
     for level in itertools.count():
-        in_blocks = _cut(edges, order, blocks).select("scenario", "tail", "head")
+        in_blocks = edges.repartitionByRange(blocks, "scenario", *order).select("scenario", "tail", "head")
         pieces = in_blocks.mapInPandas(graph_blocks.label_pieces, "scenario string, node long, label long")
         # A node has at most one label per block.
         labels = materialize(pieces.groupBy(*NODE_KEY).agg(F.collect_set("label").alias("labels")), "pieces")
@@ -56,7 +63,8 @@ def connected_components(edges: DataFrame, nearby: Sequence[str] = ()) -> DataFr
         touching = shared.selectExpr("scenario", "array_min(labels) AS tail", "explode(labels) AS head")
         edges = materialize(touching.where("tail != head").distinct(), "edges")
         # Gathering edges round a random one of their ends merges a fair share of nodes, whatever their ids.
-        order, blocks = [F.expr(f"least(xxhash64({level}, tail), xxhash64({level}, head))")], _blocks_needed(edges)
+        order = [F.expr(f"least(xxhash64({level}, tail), xxhash64({level}, head))"), "tail", "head"]
+        blocks = _blocks_needed(edges)
     components = levels.pop()
     for finer in reversed(levels):
         merged = components.selectExpr("scenario", "node AS component", "component AS merged")
@@ -71,14 +79,14 @@ def times_between(edges: DataFrame, stops: DataFrame, nearby: Sequence[str] = ()
 
     Edges are directed and cost positive ``seconds``. ``stops`` has distinct ``scenario`` and ``node``.
     """
-    through_roads, _ = _bypass(_place_in_blocks(edges, nearby, shuffle_partitions(edges.sparkSession)), stops)
+    through_roads, _ = _bypass(_place_in_blocks(edges, nearby), stops)
     starts = stops.selectExpr("scenario", "node AS source", "node", "0D AS seconds")
     return _search(through_roads, starts, stops).join(stops, NODE_KEY, "left_semi")
 
 
 def times_from_nearest(edges: DataFrame, origins: DataFrame, nearby: Sequence[str] = ()) -> DataFrame:
     """Least ``seconds`` to every ``node`` that can be reached from any of its scenario's ``origins``."""
-    blocks = _place_in_blocks(edges, nearby, shuffle_partitions(edges.sparkSession))
+    blocks = _place_in_blocks(edges, nearby)
     through_roads, kept = _bypass(blocks, origins)
     known = _search(through_roads, origins.selectExpr("scenario", "0L AS source", "node", "0D AS seconds"), kept)
     # The borders now have their final times, so one more pass settles the junctions that were bypassed.
@@ -86,12 +94,22 @@ def times_from_nearest(edges: DataFrame, origins: DataFrame, nearby: Sequence[st
     return stack(known, inside).groupBy(*NODE_KEY).agg(F.min("seconds").alias("seconds"))
 
 
-def _place_in_blocks(edges: DataFrame, order: Sequence[str], at_least: int) -> DataFrame:
-    in_blocks = _cut(edges, order, _blocks_needed(edges, at_least))
+def _place_in_blocks(edges: DataFrame, nearby: Sequence[str]) -> DataFrame:
+    blocks = _blocks_needed(edges, shuffle_partitions(edges.sparkSession))
+    in_blocks = edges.repartitionByRange(blocks, "scenario", *_by_area(edges, nearby))
     numbered = in_blocks.selectExpr("scenario", "spark_partition_id() AS block", "tail", "head", "seconds")
     return materialize(numbered, "blocks")
 
 
+def _merge_blocks(edges: DataFrame) -> DataFrame:
+    """Join each scenario's consecutive blocks into ones as large as a search can take."""
+    limit = _SEARCH_BLOCK_FACTOR * rows_per_task(edges.sparkSession)
+    edges_before = F.sum("count").over(Window.partitionBy("scenario").orderBy("block")) - F.col("count")
+    merged = edges.groupBy(*BLOCK_KEY).count().withColumn("merged", F.floor(edges_before / limit).cast("int"))
+    renumbered = edges.join(merged, BLOCK_KEY).selectExpr("scenario", "merged AS block", "tail", "head", "seconds")
+    return materialize(renumbered, "search-blocks")
+
+
 def _ports(blocks: DataFrame, wanted: DataFrame) -> DataFrame:
     """The nodes that matter outside their block, once per ``block``: on a ``border``, or ``wanted``."""
     ends = blocks.selectExpr("scenario", "block", "explode(array(tail, head)) AS node")
@@ -118,7 +136,7 @@ def _search(edges: DataFrame, starts: DataFrame, wanted: DataFrame) -> DataFrame
     Blocks hand improved border times to their neighbours until none improves. A task takes one block and
     one batch of sources, which bounds its memory and spreads a block that many sources pass through.
     """
-    blocks = _place_in_blocks(edges, ["block"], 1)
+    blocks = _merge_blocks(edges)
     ports = _ports(blocks, wanted)
     reported = ports.selectExpr(*BLOCK_KEY, "node AS head", "true AS report")
     blocks = blocks.join(reported, ["head", *BLOCK_KEY], "left").fillna({"report": False})
