@@ -4,6 +4,7 @@ All modes, periods, boundaries and thresholds share the same joins and the same
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from milepost.functions.hourly import or_zero, period_columns, period_rows, volu
 from milepost.functions.sql import literal, one_of
 from milepost.operators.links import LINK_KEY, PROFILE_KEY, link_variants, profiles, summed_profiles
 from milepost.operators.report import Indicator, by_boundary, fill_regions, region_universe, report_rows, stack
-from milepost.operators.skew import hot_keys, spread_join
+from milepost.operators.skew import HotKeys, has_crowded_key, hot_keys, spread_join
+from milepost.session import concurrently
 from milepost.settings import DEFAULTS, ReportSettings
 
 # Published labels, by the total that they report. Dashboards match them letter for letter.
@@ -38,6 +40,9 @@ TRANSIT_TRAVEL = {
     "passenger_hours": "Passengers Hours Travelled",
 }
 
+_PERIOD_SUMS = ("volume", "vehicle_seconds", "passengers", "passenger_seconds")
+_ROW_COUNTS = ("seconds_rows", "passengers_rows")
+
 # What a row of link_periods adds to each total. It is weighted by the row counts of the tables that the
 # total takes no value from; road supply depends on the links and their volume rows alone.
 _TOTALS = {
@@ -45,9 +50,9 @@ _TOTALS = {
     "vehicle_hours": "vehicle_seconds * link_rows * passengers_rows",
     "passenger_km": "passengers * metres * seconds_rows",
     "passenger_hours": "passenger_seconds * link_rows",
-    "road_km": "metres * seconds_rows",
-    "supply_road_km": "metres",
-    "supply_lane_km": "lane_metres",
+    "road_km": "metres * volume_rows * seconds_rows",
+    "supply_road_km": "metres * volume_rows",
+    "supply_lane_km": "lane_metres * volume_rows",
 }
 
 # Totals add up metres or seconds, and are converted once at the end, by the unit that ends their name.
@@ -61,34 +66,59 @@ def link_periods(
     passengers: DataFrame | None = None,
     settings: ReportSettings = DEFAULTS,
 ) -> DataFrame:
-    """One row per volume row, variant of its link and period, with the period's sums and ``mean_vc``.
+    """The period sums of ``volume_rows`` that are equally congested on one variant of their link, with ``mean_vc``.
 
     Volumes without a link and links without volumes drop out; missing times or passengers add nothing.
-    Volume rows are not added up first, because each is congested or not by itself.
+    Volume rows are not added up first, because each is congested or not by itself. Should an id have very many
+    link rows, its volume rows meet only its distinct capacities, and are pooled before they meet its regions.
     """
-    loaded = profiles(volumes.where(one_of("mode", settings.network_modes)), "volume")
-    hot = hot_keys(loaded, LINK_KEY)
-    terms = {"volume": "volume_{h}", "vehicle_seconds": "0D", "passengers": "0D", "passenger_seconds": "0D"}
-    row_counts = {"seconds_rows": "1", "passengers_rows": "1"}
+    volumes = profiles(volumes.where(one_of("mode", settings.network_modes)), "volume")
+    hot, crowded = concurrently(
+        links.sparkSession, partial(hot_keys, volumes, LINK_KEY), partial(has_crowded_key, links, LINK_KEY)
+    )
+    variants = link_variants(links, "capacity", *settings.boundaries)
+    roads = variants.select(*LINK_KEY, "capacity").distinct() if crowded else variants
+    loads = (
+        spread_join(_period_sums(volumes, times, passengers, hot, settings), roads, LINK_KEY, hot_left=hot)
+        .select(*roads.columns, "mode", *_ROW_COUNTS, F.expr(period_rows(settings.link_periods, *_PERIOD_SUMS)))
+        .withColumn("mean_vc", volume_over_capacity("volume", "capacity * period_hours"))
+    )
+    if not crowded:
+        return loads.withColumn("volume_rows", F.lit(1))
+    congested = F.array(*(F.col("mean_vc") > threshold for threshold in settings.congestion_thresholds))
+    pooled = loads.groupBy(*PROFILE_KEY, "capacity", "period", *_ROW_COUNTS, congested.alias("congested")).agg(
+        F.count("*").alias("volume_rows"),
+        F.max("mean_vc").alias("mean_vc"),
+        *(F.sum(name).alias(name) for name in _PERIOD_SUMS),
+    )
+    # Inside a struct, unknown capacities match each other.
+    pooled, variants = (rows.withColumn("capacity", F.struct("capacity")) for rows in (pooled, variants))
+    return pooled.join(variants, [*LINK_KEY, "capacity"])
+
+
+def _period_sums(
+    volumes: DataFrame,
+    times: DataFrame | None,
+    passengers: DataFrame | None,
+    hot: HotKeys | None,
+    settings: ReportSettings,
+) -> DataFrame:
+    """Each volume row with its sums by period, and the numbers of time and passenger rows that went into them."""
+    terms = dict.fromkeys(_PERIOD_SUMS, "0D") | {"volume": "volume_{h}"}
+    row_counts = dict.fromkeys(_ROW_COUNTS, "1")
     if times is not None:
-        loaded = spread_join(loaded, summed_profiles(times, "seconds"), PROFILE_KEY, "left", hot_left=hot)
+        volumes = spread_join(volumes, summed_profiles(times, "seconds"), PROFILE_KEY, "left", hot_left=hot)
         terms["vehicle_seconds"] = "volume_{h} * seconds_{h}"
         row_counts["seconds_rows"] = "coalesce(seconds_rows, 1)"
     if passengers is not None:
-        loads = summed_profiles(passengers.where(one_of("mode", settings.transit_modes)), "passengers")
-        loaded = spread_join(loaded, loads, PROFILE_KEY, "left", hot_left=hot)
+        riders = summed_profiles(passengers.where(one_of("mode", settings.transit_modes)), "passengers")
+        volumes = spread_join(volumes, riders, PROFILE_KEY, "left", hot_left=hot)
         terms["passengers"] = "passengers_{h}"
         row_counts["passengers_rows"] = "coalesce(passengers_rows, 1)"
         if times is not None:
             terms["passenger_seconds"] = "passengers_{h} * seconds_{h}"
     counts = (f"{sql} AS {name}" for name, sql in row_counts.items())
-    summed = loaded.selectExpr(*PROFILE_KEY, *counts, *period_columns(settings.link_periods, **terms))
-    variants = link_variants(links, "capacity", *settings.boundaries)
-    return (
-        spread_join(summed, variants, LINK_KEY, hot_left=hot)
-        .select(*variants.columns, "mode", *row_counts, F.expr(period_rows(settings.link_periods, *terms)))
-        .withColumn("mean_vc", volume_over_capacity("volume", "capacity * period_hours"))
-    )
+    return volumes.selectExpr(*PROFILE_KEY, *counts, *period_columns(settings.link_periods, **terms))
 
 
 def regional_totals(

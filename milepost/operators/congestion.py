@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.hourly import (
+    greatest_sql,
     hourly_array,
     per_period,
     period_columns,
@@ -86,11 +87,10 @@ def top_bottlenecks(links: DataFrame, volumes: DataFrame, top: int) -> DataFrame
     # Spark keeps only the leading rows of each task before it shuffles for a filtered row number.
     ranking = Window.partitionBy("scenario", "regional_council").orderBy(F.desc("excess_vehicles"), "id")
     return (
-        join_many_to_one(profiles(volumes, "volume"), tightest, LINK_KEY)
-        .withColumn("excess", sum_over("greatest(volume_{h} - capacity, 0D)"))
-        .where("excess > 0")
+        join_many_to_one(profiles(volumes, "volume", CELL), tightest, LINK_KEY)
+        .where(f"{greatest_sql('volume_{h}')} > capacity")
         .groupBy(*LINK_KEY, "regional_council")
-        .agg(F.max("excess").alias("excess_vehicles"))
+        .agg(F.max(sum_over("greatest(volume_{h} - capacity, 0D)")).alias("excess_vehicles"))
         .select("scenario", "regional_council", F.row_number().over(ranking).alias("rank"), "id", "excess_vehicles")
         .where(F.col("rank") <= top)
     )

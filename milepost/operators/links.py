@@ -21,7 +21,8 @@ from milepost.settings import BOUNDARIES, Periods
 LINK_KEY = ["id", "scenario"]
 PROFILE_KEY = [*LINK_KEY, "mode"]
 
-# Terms for a cell of an hourly table: with null or with 0 where it is missing, and with 0 also if negative.
+# Terms for a cell of an hourly table: as it is, with null for NaN, with 0 for both, and with 0 also if negative.
+RAW_CELL = "h{h}"
 KNOWN_CELL = "nanvl(h{h}, NULL)"
 CELL = "coalesce(nanvl(h{h}, 0D), 0D)"
 POSITIVE_CELL = "greatest(nanvl(h{h}, 0D), 0D)"
@@ -48,12 +49,8 @@ def link_variants(links: DataFrame, *attributes: str) -> DataFrame:
     )
 
 
-def profiles(table: DataFrame, name: str, *, keep_missing: bool = False) -> DataFrame:
-    """An hourly table keyed like the links, with cells ``{name}_0`` to ``{name}_23``.
-
-    A null or NaN cell becomes 0, or null with ``keep_missing``.
-    """
-    cell = KNOWN_CELL if keep_missing else CELL
+def profiles(table: DataFrame, name: str, cell: str = RAW_CELL) -> DataFrame:
+    """An hourly table keyed like the links, with each hour's ``cell`` in ``{name}_0`` to ``{name}_23``."""
     return table.selectExpr("scenario", "link_id AS id", "mode", *each_hour(f"{cell} AS {name}_{{h}}"))
 
 
@@ -90,7 +87,7 @@ def loaded_links(
     For results that list the combinations themselves. Any of the tables may hold a hot link id.
     """
     given = {"volume": volumes, "seconds": times, "passengers": passengers}
-    tables = {name: profiles(table, name, keep_missing=True) for name, table in given.items() if table is not None}
+    tables = {name: profiles(table, name, KNOWN_CELL) for name, table in given.items() if table is not None}
     keys = {name: LINK_KEY if name == "volume" else PROFILE_KEY for name in tables}
     hot, *hot_in_tables = concurrently(
         links.sparkSession,
@@ -107,7 +104,7 @@ def loaded_links(
 
 def daily_vehicle_km(links: DataFrame, volumes: DataFrame, boundaries: Sequence[str] = BOUNDARIES) -> DataFrame:
     """Whole-day ``vehicle_km`` of each region of the links, null included, and whether it is ``loaded``."""
-    daily = by_profile(volumes, LINK_KEY).agg(F.sum(sum_over("h{h}")).alias("volume"))
+    daily = by_profile(volumes, LINK_KEY).agg(F.sum(sum_over(RAW_CELL)).alias("volume"))
     loaded = link_variants(links, *boundaries).join(daily, LINK_KEY, "left")
     return (
         by_boundary(loaded, boundaries)

@@ -7,15 +7,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import each_hour, free_flow_seconds, hourly
+from milepost.functions.hourly import free_flow_seconds, hourly
 from milepost.functions.residents import at_school, at_university, is_employed
+from milepost.functions.sql import fan_out
 from milepost.functions.trips import is_goods_vehicle
 from milepost.operators.demographics import count_by_region, zone_names
-from milepost.operators.links import HAS_CAPACITY, KNOWN_CELL, LINK_KEY, by_profile, link_variants, profiles
+from milepost.operators.links import HAS_CAPACITY, KNOWN_CELL, LINK_KEY, RAW_CELL, by_profile, link_variants, profiles
 from milepost.operators.report import stack
-from milepost.operators.skew import hot_keys, spread_join
+from milepost.operators.skew import join_many_to_one
 from milepost.operators.trips import area_columns, valid_trips
-from milepost.settings import DEFAULTS, ReportSettings
+from milepost.settings import DEFAULTS, HOURS, ReportSettings
 from milepost.workspace import materialize
 
 _HASHED_FEATURES = 1 << 14
@@ -143,33 +144,46 @@ def fit_volume_delay(links: DataFrame, volumes: DataFrame, times: DataFrame, lea
     """Fit ``seconds = free * (1 + alpha * (volume / capacity) ** beta)`` per council, as a line in logarithms.
 
     A point is a link-hour at half capacity or more that is slower than the link's fastest hour. Least squares
-    needs only sums, so a link's time rows are reduced to a count and a sum per hour before the join.
+    needs only sums, so repeated time rows and link rows become weights instead of further points.
     """
-    # The logarithm is null for an hour that is no slower than the fastest.
-    log_delay = f"ln({KNOWN_CELL} / free_seconds - 1)"
-    delays = by_profile(times.withColumn("free_seconds", free_flow_seconds("h{h}")), LINK_KEY).agg(
-        *hourly(f"count({log_delay}) AS delays_{{h}}"), *hourly(f"sum({log_delay}) AS delay_{{h}}")
-    )
     placed = links.where(f"{HAS_CAPACITY} AND regional_council IS NOT NULL")
     roads = link_variants(placed, "regional_council", "capacity")
-    flows = profiles(volumes, "volume")
-    hot = hot_keys(flows, LINK_KEY)
-    hours = ", ".join(each_hour("struct(volume_{h} AS volume, delays_{h} AS delays, delay_{h} AS delay)"))
+    sums = _delay_sums(placed.select(*LINK_KEY, "capacity").distinct(), volumes, times)
     return (
-        spread_join(flows, roads.join(delays, LINK_KEY), LINK_KEY, hot_left=hot)
-        .selectExpr("scenario", "regional_council", "capacity", "link_rows", f"inline(array({hours}))")
-        .where("volume >= capacity / 2 AND delays > 0")
-        .selectExpr("*", "ln(volume / capacity) AS x", "delays * link_rows AS n", "delay * link_rows AS y_sum")
+        sums.join(roads, [*LINK_KEY, "capacity"])
         .groupBy("scenario", "regional_council")
         .agg(
-            F.expr("sum(n) AS points"),
-            F.expr("min(x) < max(x) AS varies"),
-            F.expr("sum(n * x) / sum(n) AS x"),
-            F.expr("sum(n * x * x) / sum(n) AS xx"),
-            F.expr("sum(y_sum) / sum(n) AS y"),
-            F.expr("sum(x * y_sum) / sum(n) AS xy"),
+            F.expr("sum(n * link_rows) AS points"),
+            F.expr("min(least_x) < max(greatest_x) AS varies"),
+            *(F.expr(f"sum({name} * link_rows) / sum(n * link_rows) AS {name}") for name in ("x", "xx", "y", "xy")),
         )
         .where(F.col("points") >= least_points)
         .withColumn("beta", F.expr("if(varies, try_divide(xy - x * y, xx - x * x), NULL)"))
         .selectExpr("scenario", "regional_council", "points", "exp(y - beta * x) AS alpha", "beta")
     )
+
+
+def _delay_sums(capacities: DataFrame, volumes: DataFrame, times: DataFrame) -> DataFrame:
+    """Per link and capacity, the ``n`` points and their sums of log load ``x``, log delay ``y`` and products."""
+    # The logarithm is null for an hour that is no slower than the fastest.
+    log_delay = f"ln({KNOWN_CELL} / free_seconds - 1)"
+    delays = by_profile(times.withColumn("free_seconds", free_flow_seconds(RAW_CELL)), LINK_KEY).agg(
+        *hourly(f"count({log_delay}) AS delays_{{h}}"), *hourly(f"sum({log_delay}) AS delay_{{h}}")
+    )
+    hours = fan_out({name: f"{name}_{hour}" for name in ("volume", "delays", "delay")} for hour in HOURS)
+    return (
+        join_many_to_one(profiles(volumes, "volume", KNOWN_CELL), capacities.join(delays, LINK_KEY), LINK_KEY)
+        .selectExpr(*LINK_KEY, "capacity", hours)
+        .where("volume >= capacity / 2 AND delays > 0")
+        .withColumn("load", F.expr("ln(volume / capacity)"))
+        .groupBy(*LINK_KEY, "capacity")
+        .agg(
+            F.expr("sum(delays) AS n"),
+            F.expr("min(load) AS least_x"),
+            F.expr("max(load) AS greatest_x"),
+            F.expr("sum(delays * load) AS x"),
+            F.expr("sum(delays * load * load) AS xx"),
+            F.expr("sum(delay) AS y"),
+            F.expr("sum(load * delay) AS xy"),
+        )
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.hourly import or_zero, period_rows
 from milepost.operators.graphs import NODE_KEY, connected_components, times_between, times_from_nearest
-from milepost.operators.links import LINK_KEY, clean_links, greatest_period_volumes, profiles
+from milepost.operators.links import KNOWN_CELL, LINK_KEY, clean_links, greatest_period_volumes, profiles
 from milepost.operators.skew import join_lookup, join_many_to_one
 from milepost.settings import BOUNDARIES, Periods
 from milepost.workspace import materialize
@@ -62,7 +62,7 @@ def congested_corridors(links: DataFrame, volumes: DataFrame, periods: Periods,
 
 def timed_edges(links: DataFrame, times: DataFrame, hour: int) -> DataFrame:
     """Directed edges that cost the link's least positive time in that hour. Links without one are no edges."""
-    timed = profiles(times, "seconds").where(f"seconds_{hour} > 0")
+    timed = profiles(times, "seconds", KNOWN_CELL).where(f"seconds_{hour} > 0")
     costs = timed.groupBy(*LINK_KEY).agg(F.min(f"seconds_{hour}").alias("seconds"))
     roads = _as_edges(links).select(*LINK_KEY, "tail", "head", *BOUNDARIES)
     edges = join_many_to_one(roads, costs, LINK_KEY).groupBy("scenario", "tail", "head", *BOUNDARIES)

@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 a side that was just aggregated on the join key, so they salt their hot keys themselves.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = "spark.milepost.rowsPerTask"
 BROADCAST_BYTES = "spark.milepost.broadcastBytes"
 
-_SAMPLED_PER_TASK = 100
+_SAMPLED_PER_TASK = 50
 _MOST_HOT_KEYS = 1000
 
 
@@ -39,13 +40,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return listed_hot_keys(list_hot_keys(rows, keys), keys)
 
 
-def list_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``hash`` of each hot key, with the number of ``tasks`` to spread it over.
+def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a key has so many rows that joining them to as many partners would overfill a task."""
+    return bool(list_hot_keys(rows, keys, math.isqrt(rows_per_task(rows.sparkSession))).take(1))
+
+
+def list_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    """The ``hash`` of each key with more than a task's ``limit`` of rows, and the ``tasks`` to spread it over.
 
     It takes one pass over the key columns and counts a sample of them. The sample only steers how rows are
     spread over tasks, never a result. A key outside the thousand largest holds under a thousandth of the table.
     """
-    limit = rows_per_task(rows.sparkSession)
+    limit = limit or rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
     return (
         rows.select(*keys)

@@ -8,6 +8,7 @@ from milepost.functions.hourly import (
     greatest_sql,
     hourly,
     hourly_array,
+    per_period,
     period_columns,
     period_of,
     period_rows,
@@ -26,7 +27,7 @@ from milepost.operators.links import (
     profiles,
     summed_profiles,
 )
-from milepost.operators.skew import hot_keys, spread_join
+from milepost.operators.skew import join_many_to_one
 from milepost.settings import LINK_PERIODS, Periods
 
 
@@ -71,20 +72,18 @@ def speeds_and_delay(
 
     Only hours with traffic and a travel time count, on links that have a length.
     """
-    timed = profiles(times, "seconds").withColumn("free_seconds", free_flow_seconds("seconds_{h}"))
+    timed = profiles(times, "seconds", POSITIVE_CELL).withColumn("free_seconds", free_flow_seconds("seconds_{h}"))
     traffic = by_profile(volumes).agg(*hourly(f"sum({POSITIVE_CELL}) AS volume_{{h}}"))
     sums = period_columns(
         periods,
         vehicles="if(seconds_{h} > 0, volume_{h}, 0D)",
-        vehicle_seconds="volume_{h} * greatest(seconds_{h}, 0D)",
+        vehicle_seconds="volume_{h} * seconds_{h}",
         delay_seconds="volume_{h} * greatest(seconds_{h} - free_seconds, 0D)",
     )
-    hot = hot_keys(timed, LINK_KEY)
-    summed = spread_join(timed, traffic, PROFILE_KEY, hot_left=hot).selectExpr(*PROFILE_KEY, *sums)
+    summed = join_many_to_one(timed, traffic, PROFILE_KEY).selectExpr(*PROFILE_KEY, *sums)
     roads = link_variants(links.where(HAS_LENGTH), "sa2")
     return (
-        spread_join(summed, roads, LINK_KEY, hot_left=hot)
-        .selectExpr("*", period_rows(periods, "vehicles", "vehicle_seconds", "delay_seconds"))
+        _on_links(summed, roads, periods, vehicles="sum", vehicle_seconds="sum", delay_seconds="sum")
         .where("vehicles > 0")
         .groupBy("scenario", "mode", "sa2", "period")
         .agg(
@@ -108,17 +107,13 @@ def transit_occupancy(
         *hourly(f"sum({KNOWN_CELL}) AS riders_{{h}}"),
         *hourly(f"max({KNOWN_CELL}) AS most_{{h}}"),
     )
-    sums = period_columns(
-        periods, vehicles="greatest(volume_{h}, 0D) * counts_{h}", riders="if(volume_{h} > 0, riders_{h}, 0D)"
-    )
-    peaks = period_columns(periods, greatest_sql, fullest="try_divide(most_{h}, greatest(volume_{h}, 0D))")
-    services = profiles(volumes, "volume")
-    hot = hot_keys(services, LINK_KEY)
-    summed = spread_join(services, loads, PROFILE_KEY, hot_left=hot).selectExpr(*PROFILE_KEY, *sums, *peaks)
+    sums = period_columns(periods, vehicles="volume_{h} * counts_{h}", riders="if(volume_{h} > 0, riders_{h}, 0D)")
+    peaks = period_columns(periods, greatest_sql, fullest="try_divide(most_{h}, volume_{h})")
+    services = profiles(volumes, "volume", POSITIVE_CELL)
+    summed = join_many_to_one(services, loads, PROFILE_KEY).selectExpr(*PROFILE_KEY, *sums, *peaks)
     routes = link_variants(links.where(HAS_LENGTH), "regional_council")
     return (
-        spread_join(summed, routes, LINK_KEY, hot_left=hot)
-        .selectExpr("*", period_rows(periods, "vehicles", "riders", "fullest"))
+        _on_links(summed, routes, periods, vehicles="sum", riders="sum", fullest="max")
         .where("vehicles > 0")
         .groupBy("scenario", "mode", "regional_council", "period")
         .agg(
@@ -131,6 +126,13 @@ def transit_occupancy(
     )
 
 
+def _on_links(rows: DataFrame, variants: DataFrame, periods: Periods, **aggregates: str) -> DataFrame:
+    """Aggregate the named ``period_columns`` per link and mode, and list them per variant of the link and period."""
+    terms = (f"{function}({name}_{{p}}) AS {name}_{{p}}" for name, function in aggregates.items())
+    per_link = rows.groupBy(*PROFILE_KEY).agg(*(column for term in terms for column in per_period(term, periods)))
+    return per_link.join(variants, LINK_KEY).selectExpr("*", period_rows(periods, *aggregates))
+
+
 def peak_hours(links: DataFrame, volumes: DataFrame, periods: Periods = LINK_PERIODS) -> DataFrame:
     """Each zone's busiest hour per mode, the earliest among ties, and its share of the day's traffic."""
     zoned = link_variants(links.where("sa2 IS NOT NULL"), "sa2").join(summed_profiles(volumes, "volume"), LINK_KEY)

@@ -12,7 +12,7 @@ from milepost.functions.hourly import hourly_array
 from milepost.functions.sql import fan_out, literal
 from milepost.functions.trips import distance_band_top, effective_mode
 from milepost.operators import assignment, audits, congestion, demographics, report, traffic, trips
-from milepost.operators.links import clean_links, loaded_links, profiles
+from milepost.operators.links import KNOWN_CELL, clean_links, loaded_links, profiles
 from milepost.operators.numbering import number_rows
 from milepost.operators.report import REGION_KEY
 from milepost.plans.reports import area_names
@@ -97,7 +97,7 @@ def hour_periods(spark: SparkSession, root: str, *, settings: ReportSettings = D
         for period, hours in settings.link_periods.items()
         for hour in hours
     )
-    volumes = profiles(ModelOutputs(spark, root).volumes(), "volume", keep_missing=True)
+    volumes = profiles(ModelOutputs(spark, root).volumes(), "volume", KNOWN_CELL)
     return volumes.selectExpr("scenario", "mode", "id", cells)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.geometry import GEOMETRY
-from milepost.sources.sinks import replacing
+from milepost.sources.sinks import writing
 
 
 def feature_text(*properties: str) -> Column:
@@ -21,8 +21,8 @@ def feature_text(*properties: str) -> Column:
 
 
 def write_features(features: DataFrame, path: str) -> None:
-    """Write the column ``feature``, replacing earlier output."""
-    with replacing(features.select("feature"), path) as writer:
+    """Write the column ``feature``, replacing an earlier edition of the map."""
+    with writing(features.select("feature"), path, replace=True) as writer:
         writer.save(format="text")
 
 

@@ -1,4 +1,7 @@
-"""Writers of reports and tables. Each writes a folder of parts in parallel and replaces earlier output."""
+"""Writers of reports and tables. Each writes a folder of parts in parallel.
+
+A published report replaces its earlier edition. Nothing else is ever written over.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,29 +35,29 @@ def is_written(spark: SparkSession, path: str) -> bool:
 
 
 @contextmanager
-def replacing(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
-    """A writer that replaces earlier output at ``path``, but fails rather than write over anything else."""
+def writing(rows: DataFrame, path: str, *, replace: bool = False) -> Iterator[DataFrameWriter]:
+    """A writer to a new or empty folder. With ``replace`` the folder may also hold earlier output of this library."""
     folder = StoragePath(rows.sparkSession, path)
     occupied = bool(folder.names()) if folder.is_folder() else folder.exists()
-    if occupied and not is_written(rows.sparkSession, path):
-        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
-    yield rows.write.mode("overwrite").option("path", path)
+    if occupied and not (replace and is_written(rows.sparkSession, path)):
+        raise FileExistsError(f"{path} already holds data that this job may not replace")
+    yield rows.write.mode("overwrite" if occupied else "append").option("path", path)
     (folder / _MARKER).touch()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    with replacing(rows, path) as writer:
+    with writing(rows, path, replace=replace) as writer:
         writer.save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
     """Write CSV with a header, doubled quotes and untrimmed text, and return it as read back.
 
     Null is an empty field. Empty text is a pair of quotes, which Spark also reads back as null.
     """
-    with replacing(rows, path) as writer:
+    with writing(rows, path, replace=replace) as writer:
         writer.save(format="csv", **_CSV_DIALECT)
     return rows.sparkSession.read.csv(path, schema=rows.schema, multiLine=True, **_CSV_DIALECT)
 
@@ -66,9 +69,9 @@ def with_text_keys(report: DataFrame) -> DataFrame:
 
 def write_report_csv(report: DataFrame, path: str) -> DataFrame:
     """Publish a report for spreadsheets and return it as read back, under its own column names."""
-    return write_csv(report.withColumnsRenamed(HEADINGS), path).toDF(*report.columns)
+    return write_csv(report.withColumnsRenamed(HEADINGS), path, replace=True).toDF(*report.columns)
 
 
 def write_report_parquet(report: DataFrame, path: str) -> DataFrame:
     """Publish a report for dashboards and return it as read back, under its own column names."""
-    return write_table(with_text_keys(report).withColumnsRenamed(HEADINGS), path).toDF(*report.columns)
+    return write_table(with_text_keys(report).withColumnsRenamed(HEADINGS), path, replace=True).toDF(*report.columns)

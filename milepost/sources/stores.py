@@ -1,5 +1,6 @@
 """Parquet tables that are kept up to date, by key or by scenario. Each takes one writer at a time."""
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -67,8 +68,9 @@ class UpsertTable:
             rows, kind = rows.unionByName(self.read().withColumn("_commit", F.lit(0))), "snapshot"
         if self.precedence or kind == "snapshot":
             rows = self._winners(rows)
-        name = f"{commit:012d}.{kind}"
-        rows.drop("_commit").write.parquet(f"{self.folder}/data/{name}", mode="overwrite")
+        # Each attempt has a folder of its own, so what a failed one left is never read or written over.
+        name = f"{commit:012d}.{uuid.uuid4().hex[:8]}.{kind}"
+        rows.drop("_commit").write.parquet(f"{self.folder}/data/{name}")
         (self.folder / "commits" / name).touch()
 
     def _live_commits(self) -> list[str]:

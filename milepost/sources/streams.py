@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources import schemas
-from milepost.sources.sinks import is_written, replacing
+from milepost.sources.sinks import is_written, writing
 from milepost.sources.storage import StoragePath
 
 _FILES_PER_BATCH = 1000
@@ -38,7 +38,7 @@ def replay(spark: SparkSession, root: str, table: str, query_folder: str, batche
     if not source.is_folder():
         rows, source = reader.parquet(str(source)), StoragePath(spark, f"{query_folder}/input/{table}")
         if not is_written(spark, str(source)):
-            with replacing(rows, str(source)) as writer:
+            with writing(rows, str(source)) as writer:
                 writer.save(format="parquet", maxRecordsPerFile=math.ceil(rows.count() / batches))
     files = len(reader.parquet(str(source)).inputFiles())
     return watch(spark, str(source), table, min(math.ceil(files / batches) or 1, _FILES_PER_BATCH))

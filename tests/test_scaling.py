@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from milepost import ReportSettings
 from milepost.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK, hot_keys, join_lookup, spread_join
-from milepost.plans import changes, indicators, ingest, network, reports
-from tests.support import assert_same_rows, plan_of, rows_of, session_settings
+from milepost.plans import changes, indicators, ingest, network, reports, reports_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    link,
+    plan_of,
+    profile,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -78,6 +87,25 @@ def test_a_key_with_a_third_of_the_rows_does_not_land_in_one_task(spark):
     assert sum(sizes) == 300_000 and max(sizes) < 40_000
 
 
+def test_an_id_that_repeats_in_every_table_is_reported_without_forming_its_combinations(spark, tmp_path):
+    copies = 3000
+    root = write_tables(
+        tmp_path,
+        link_table=[link("hot", f"Zone {n % 100}", capacity=1 + n % 3) for n in range(copies)],
+        link_volumes=[profile("hot", "bus", h7=n) for n in range(copies)],
+        link_times=[profile("hot", "bus", every_hour=3600)] * copies,
+        link_passengers=[profile("hot", "bus", every_hour=1)] * copies,
+    )
+    report = reports.public_transport_report(spark, root).where("region = 'North' AND time_period = 'AM'")
+    values = dict(rows_of(report.where("mode = 'bus'").select("metric", "value")))
+    assert values["Service Kilometers Travelled"] == pytest.approx(copies**3 * sum(range(copies)))
+    assert values["Passengers Hours Travelled"] == pytest.approx(copies**4 * 2)
+
+
+def test_the_plan_for_tables_without_hot_keys_also_handles_awkward_values(spark, awkward_root):
+    assert_matches_sql(reports.assignment_report(spark, awkward_root), awkward_root, reports_sql.ASSIGNMENT_REPORT)
+
+
 def test_a_lookup_is_broadcast_only_if_it_is_measured_to_be_small(spark):
     facts, lookup = spark.range(100), spark.range(10).withColumn("name", F.lit("x" * 100))
     for limit, broadcast in {"2000": True, "1000": False}.items():

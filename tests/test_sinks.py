@@ -4,6 +4,7 @@ import csv
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.plans import ingest, reports
 from milepost.sources.sinks import write_table
@@ -64,5 +65,13 @@ def test_rejected_and_clean_trips_are_written_whole(spark, two_scenarios, tmp_pa
 def test_nothing_but_earlier_output_is_written_over(spark, two_scenarios, target):
     before = files_under(two_scenarios)
     with pytest.raises(FileExistsError):
-        write_table(spark.range(1), f"{two_scenarios}/{target}")
+        write_table(spark.range(1), f"{two_scenarios}/{target}", replace=True)
     assert files_under(two_scenarios) == before
+
+
+def test_a_table_is_written_once_but_a_failed_attempt_does_not_count(spark, tmp_path):
+    with pytest.raises(Exception, match="lost"):
+        write_table(spark.range(1).where(F.raise_error("lost").isNull()), str(tmp_path))
+    assert write_table(spark.range(3), str(tmp_path)).count() == 3
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
