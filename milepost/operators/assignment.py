@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import or_zero, period_columns, period_rows, volume_over_capacity
+from milepost.functions.hourly import or_zero, period_columns, volume_over_capacity
 from milepost.functions.sql import literal, one_of
-from milepost.operators.links import LINK_KEY, PROFILE_KEY, link_variants, profiles, summed_profiles
+from milepost.operators.links import LINK_KEY, PROFILE_KEY, by_period, link_variants, profiles, summed_profiles
 from milepost.operators.report import Indicator, by_boundary, fill_regions, region_universe, report_rows, stack
 from milepost.operators.skew import HotKeys, has_crowded_key, hot_keys, spread_join
 from milepost.session import concurrently
@@ -78,11 +78,9 @@ def link_periods(
     )
     variants = link_variants(links, "capacity", *settings.boundaries)
     roads = variants.select(*LINK_KEY, "capacity").distinct() if crowded else variants
-    loads = (
-        spread_join(_period_sums(volumes, times, passengers, hot, settings), roads, LINK_KEY, hot_left=hot)
-        .select(*roads.columns, "mode", *_ROW_COUNTS, F.expr(period_rows(settings.link_periods, *_PERIOD_SUMS)))
-        .withColumn("mean_vc", volume_over_capacity("volume", "capacity * period_hours"))
-    )
+    loaded = spread_join(_period_sums(volumes, times, passengers, hot, settings), roads, LINK_KEY, hot_left=hot)
+    mean_vc = volume_over_capacity("volume", "capacity * period_hours")
+    loads = by_period(loaded, settings.link_periods, *_PERIOD_SUMS).withColumn("mean_vc", mean_vc)
     if not crowded:
         return loads.withColumn("volume_rows", F.lit(1))
     congested = F.array(*(F.col("mean_vc") > threshold for threshold in settings.congestion_thresholds))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.hourly import or_zero, period_of
 from milepost.functions.trips import clock_seconds, effective_mode, is_valid_trip, mode_group
 from milepost.operators.demographics import CODE_COLUMNS, AreaNames, count_by_region
-from milepost.operators.links import LINK_KEY, PROFILE_KEY, daily_vehicle_km, link_variants, profiles
+from milepost.operators.links import LINK_KEY, by_profile, daily_vehicle_km, link_variants
 from milepost.operators.report import REGION_KEY, by_boundary, fill_regions, share_of, stack
 from milepost.operators.trips import area_columns, by_trip_end, is_reported, valid_trips
 from milepost.settings import BOUNDARIES, DEFAULTS, ReportSettings
@@ -65,7 +65,7 @@ def regions_without_data(
 ) -> DataFrame:
     """The regions in which no link has a volume row for a mode, with their number of ``links``."""
     flags = {mode: f"loaded_{position}" for position, mode in enumerate(modes)}
-    loaded = volumes.groupBy(F.col("link_id").alias("id"), "scenario").agg(
+    loaded = by_profile(volumes, LINK_KEY).agg(
         *(F.bool_or(F.col("mode") == mode).alias(flag) for mode, flag in flags.items())
     )
     per_mode = [F.struct(F.lit(mode).alias("mode"), F.col(flag).alias("loaded")) for mode, flag in flags.items()]
@@ -89,7 +89,7 @@ def network_size(links: DataFrame, boundaries: Sequence[str] = BOUNDARIES) -> Da
 
 def network_coverage(links: DataFrame, volumes: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """For every region of the links and every mode, the ``loaded_links``: pairs of a link row and a volume row."""
-    volume_rows = profiles(volumes, "volume").groupBy(*PROFILE_KEY).count()
+    volume_rows = by_profile(volumes).count()
     joined = link_variants(links, *settings.boundaries).join(volume_rows, LINK_KEY, "left")
     parts = (
         by_boundary(joined, settings.boundaries)

@@ -6,8 +6,8 @@ Both scenarios lie in one table, so each comparison is a conditional aggregate o
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import per_period, period_rows
-from milepost.operators.links import clean_links, period_volumes
+from milepost.functions.hourly import per_period
+from milepost.operators.links import by_period, clean_links, period_volumes
 from milepost.operators.report import share_of
 from milepost.operators.skew import join_many_to_one
 from milepost.operators.trips import valid_trips
@@ -47,14 +47,13 @@ def link_volume_changes(volumes: DataFrame, base: str, future: str, periods: Per
 
     GEH weighs a difference by the size of the flows; calibration practice takes under 5 as a good match.
     """
+    links = _both(period_volumes(volumes, periods), base, future).groupBy(F.col("id").alias("link_id"), "mode")
+    greatest = links.agg(
+        *per_period("max(volume_{p}) FILTER (WHERE base) AS base_{p}", periods),
+        *per_period("max(volume_{p}) FILTER (WHERE future) AS future_{p}", periods),
+    )
     return (
-        _both(period_volumes(volumes, periods), base, future)
-        .groupBy("id", "mode")
-        .agg(
-            *per_period("max(volume_{p}) FILTER (WHERE base) AS base_{p}", periods),
-            *per_period("max(volume_{p}) FILTER (WHERE future) AS future_{p}", periods),
-        )
-        .selectExpr("id AS link_id", "mode", period_rows(periods, *_SIDES))
+        by_period(greatest, periods, *_SIDES)
         .withColumns({f"{side}_flow": F.expr(f"coalesce({side} / period_hours, 0D)") for side in _SIDES})
         .drop("period_hours", *_SIDES)
         .withColumn("change", F.expr("future_flow - base_flow"))

@@ -13,7 +13,6 @@ from milepost.functions.hourly import (
     hourly_array,
     per_period,
     period_columns,
-    period_rows,
     sum_over,
     volume_over_capacity,
 )
@@ -21,6 +20,7 @@ from milepost.operators.links import (
     CELL,
     HAS_CAPACITY,
     LINK_KEY,
+    by_period,
     by_profile,
     greatest_period_volumes,
     link_variants,
@@ -34,10 +34,9 @@ from milepost.settings import DEFAULTS, ReportSettings
 def link_period_loads(links: DataFrame, volumes: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """``volume`` and ``mean_vc`` of every loaded link and period. Hours with a missing cell count as empty."""
     links = links.select(*LINK_KEY, "length", "capacity", "lanes", *settings.boundaries)
+    summed = loaded_links(links, volumes).selectExpr("*", *period_columns(settings.link_periods, volume="volume_{h}"))
     return (
-        loaded_links(links, volumes)
-        .selectExpr("*", *period_columns(settings.link_periods, volume="volume_{h}"))
-        .selectExpr("*", period_rows(settings.link_periods, "volume"))
+        by_period(summed, settings.link_periods, "volume")
         .withColumn("mean_vc", volume_over_capacity("volume", "capacity * period_hours"))
         .select("scenario", "id", *settings.boundaries, "period", "volume", "mean_vc")
     )
@@ -106,14 +105,10 @@ def mixed_traffic_congestion(
         *per_period("sum(volume_{p}) AS mixed_{p}", periods),
         *per_period("sum(volume_{p}) FILTER (WHERE mode = 'pv') AS pv_{p}", periods),
     )
-    roads = (
-        link_variants(links.where(HAS_CAPACITY), "regional_council", "capacity")
-        .join(traffic, LINK_KEY, "left")
-        .selectExpr("scenario", "regional_council", "capacity", "metres", period_rows(periods, "mixed", "pv"))
-    )
+    roads = link_variants(links.where(HAS_CAPACITY), "regional_council", "capacity").join(traffic, LINK_KEY, "left")
     congested_km = "sum(if(coalesce({0}, 0) / (capacity * period_hours) > threshold, metres, 0)) / 1000"
     return (
-        _by_threshold(roads, settings)
+        _by_threshold(by_period(roads, periods, "mixed", "pv"), settings)
         .groupBy("scenario", "regional_council", "period", "threshold")
         .agg(
             F.expr("sum(metres) / 1000 AS road_km"),

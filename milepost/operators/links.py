@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.functions.hourly import each_hour, hourly, or_zero, per_period, period_columns, sum_over
+from milepost.functions.sql import fan_out, literal
 from milepost.operators.report import REGION_KEY, by_boundary
 from milepost.operators.skew import any_hot, hot_keys, spread_join
 from milepost.session import concurrently
@@ -79,6 +80,21 @@ def greatest_period_volumes(volumes: DataFrame, periods: Periods) -> DataFrame:
     return period_volumes(volumes, periods).groupBy(*PROFILE_KEY).agg(*greatest)
 
 
+def by_period(rows: DataFrame, periods: Periods, *names: str) -> DataFrame:
+    """Repeat each row per ``period``, with its ``period_hours`` and its value of the named ``period_columns``."""
+    labels = fan_out(
+        {"period": literal(period), "period_hours": str(len(hours)), "_position": str(position)}
+        for position, (period, hours) in enumerate(periods.items())
+    )
+    positions = range(len(periods))
+    cases = {name: " ".join(f"WHEN {position} THEN {name}_p{position}" for position in positions) for name in names}
+    return (
+        rows.selectExpr("*", labels)
+        .selectExpr("*", *(f"CASE _position {sql} END AS {name}" for name, sql in cases.items()))
+        .drop("_position", *(f"{name}_p{position}" for name in names for position in positions))
+    )
+
+
 def loaded_links(
     links: DataFrame, volumes: DataFrame, times: DataFrame | None = None, passengers: DataFrame | None = None
 ) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import or_zero, period_rows
+from milepost.functions.hourly import or_zero
 from milepost.operators.graphs import NODE_KEY, connected_components, times_between, times_from_nearest
-from milepost.operators.links import KNOWN_CELL, LINK_KEY, clean_links, greatest_period_volumes, profiles
+from milepost.operators.links import KNOWN_CELL, LINK_KEY, by_period, clean_links, greatest_period_volumes, profiles
 from milepost.operators.skew import join_lookup, join_many_to_one
 from milepost.settings import BOUNDARIES, Periods
 from milepost.workspace import materialize
@@ -40,9 +40,9 @@ def network_islands(links: DataFrame) -> DataFrame:
 def congested_corridors(links: DataFrame, volumes: DataFrame, periods: Periods, threshold: float) -> DataFrame:
     """Per period, the groups of links above the threshold that touch, each named by its smallest node."""
     roads = _as_edges(links).where("capacity > 0")
+    loaded = join_many_to_one(roads, greatest_period_volumes(volumes, periods), LINK_KEY)
     congested = materialize(
-        join_many_to_one(roads, greatest_period_volumes(volumes, periods), LINK_KEY)
-        .selectExpr(*LINK_KEY, "tail", "head", "length", "capacity", *BOUNDARIES, period_rows(periods, "volume"))
+        by_period(loaded, periods, "volume")
         .withColumn("vc", F.expr("volume / (capacity * period_hours)"))
         .where(F.col("vc") > threshold)
         # Each period of a scenario is a network of its own.

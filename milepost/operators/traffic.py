@@ -11,7 +11,6 @@ from milepost.functions.hourly import (
     per_period,
     period_columns,
     period_of,
-    period_rows,
     sum_over,
     volume_over_capacity,
 )
@@ -21,6 +20,7 @@ from milepost.operators.links import (
     LINK_KEY,
     POSITIVE_CELL,
     PROFILE_KEY,
+    by_period,
     by_profile,
     link_variants,
     loaded_links,
@@ -43,13 +43,14 @@ def link_hourly_measures(
     The tables are joined at one row per link, and only then spread out over the hours.
     """
     loaded = loaded_links(links.select(*LINK_KEY, "length", "capacity", "lanes"), volumes, times, passengers)
-    cells = {
-        name: F.lit(None).cast("double") if table is None else hourly_array(f"{name}_{{h}}")[F.col("hour")]
-        for name, table in {"seconds": times, "passengers": passengers}.items()
+    days = {
+        name: F.lit(None).cast("array<double>") if table is None else hourly_array(f"{name}_{{h}}")
+        for name, table in {"volume": volumes, "seconds": times, "passengers": passengers}.items()
     }
     return (
-        loaded.select("*", F.posexplode(hourly_array("volume_{h}")).alias("hour", "volume"))
-        .withColumns(cells)
+        loaded.withColumns(days)
+        .withColumn("hour", F.explode(hourly_array("{h}")))
+        .withColumns({name: F.get(name, "hour") for name in days})
         .select(
             "scenario",
             "mode",
@@ -130,7 +131,7 @@ def _on_links(rows: DataFrame, variants: DataFrame, periods: Periods, **aggregat
     """Aggregate the named ``period_columns`` per link and mode, and list them per variant of the link and period."""
     terms = (f"{function}({name}_{{p}}) AS {name}_{{p}}" for name, function in aggregates.items())
     per_link = rows.groupBy(*PROFILE_KEY).agg(*(column for term in terms for column in per_period(term, periods)))
-    return per_link.join(variants, LINK_KEY).selectExpr("*", period_rows(periods, *aggregates))
+    return by_period(per_link.join(variants, LINK_KEY), periods, *aggregates)
 
 
 def peak_hours(links: DataFrame, volumes: DataFrame, periods: Periods = LINK_PERIODS) -> DataFrame:

@@ -1,11 +1,14 @@
 """From delivered files to stored, checked and typed tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators import deliveries, demographics, trips
 from milepost.operators.deliveries import FILE_KEY, RECENCY
 from milepost.plans.reports import area_names
+from milepost.session import concurrently
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.sources.outputs import ModelOutputs
 from milepost.sources.schemas import DELIVERIES
@@ -100,8 +103,12 @@ def rejected_trips(
 ) -> DataFrame:
     """Split the log into a clean table and a quarantine, and return the rejected trips with their reasons."""
     valid, invalid = trips.split_trips(ModelOutputs(spark, root).trips())
-    write_table(valid, clean_path or new_folder(spark, "clean-trips"))
-    return write_table(invalid, quarantine_path or new_folder(spark, "quarantine")).selectExpr(
+    _, quarantine = concurrently(
+        spark,
+        partial(write_table, valid, clean_path or new_folder(spark, "clean-trips")),
+        partial(write_table, invalid, quarantine_path or new_folder(spark, "quarantine")),
+    )
+    return quarantine.selectExpr(
         "scenario",
         "trip_id",
         "person",
@@ -129,6 +136,9 @@ def household_sample(
     households, persons = outputs.households(), outputs.persons()
     folder = folder or new_folder(spark, "household-sample")
     drawn = write_table(demographics.draw_households(households, persons, one_in, seed), f"{folder}/draw.parquet")
-    write_table(demographics.sampled_households(households, drawn), f"{folder}/synthetic_households.parquet")
-    write_table(demographics.sampled_persons(persons, drawn), f"{folder}/synthetic_persons.parquet")
+    samples = {
+        "synthetic_households": demographics.sampled_households(households, drawn),
+        "synthetic_persons": demographics.sampled_persons(persons, drawn),
+    }
+    concurrently(spark, *(partial(write_table, rows, f"{folder}/{name}.parquet") for name, rows in samples.items()))
     return drawn

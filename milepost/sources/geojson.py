@@ -1,11 +1,13 @@
 """GeoJSON with one feature per line, so that any number of tasks can write a layer and read it again."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.geometry import GEOMETRY
+from milepost.session import concurrently
 from milepost.sources.sinks import writing
 
 
@@ -32,8 +34,8 @@ def layer_path(folder: str, layer: str) -> str:
 
 def write_layers(features: DataFrame, folder: str, layers: Sequence[str]) -> None:
     """Write each layer's features to its own ``layer_path``."""
-    for layer in layers:
-        write_features(features.where(F.col("layer") == layer), layer_path(folder, layer))
+    by_path = {layer_path(folder, layer): features.where(F.col("layer") == layer) for layer in layers}
+    concurrently(features.sparkSession, *(partial(write_features, rows, path) for path, rows in by_path.items()))
 
 
 def read_features(spark: SparkSession, path: str, properties: str = "region string") -> DataFrame:

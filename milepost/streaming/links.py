@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import each_hour, or_zero, per_period, period_rows, sum_over
+from milepost.functions.hourly import each_hour, or_zero, per_period, sum_over
 from milepost.functions.sql import one_of
-from milepost.operators.links import LINK_KEY, PROFILE_KEY, link_variants, period_volumes, profiles
+from milepost.operators.links import LINK_KEY, PROFILE_KEY, by_period, link_variants, period_volumes, profiles
 from milepost.operators.report import by_boundary
 from milepost.operators.skew import spread_join
 from milepost.settings import DEFAULTS, ReportSettings
@@ -33,14 +33,10 @@ def keep_vehicle_km(
         return rows.groupBy(*keys).agg(F.sum("vehicle_km").alias("vehicle_km"), F.sum("link_rows").alias("link_rows"))
 
     def changed_totals(batch: DataFrame) -> DataFrame:
-        loaded = (
-            period_volumes(batch, periods)
-            .groupBy(*PROFILE_KEY)
-            .agg(*per_period("sum(volume_{p}) AS volume_{p}", periods), F.count("*").alias("volume_rows"))
-            .join(network, LINK_KEY)
-            .selectExpr("*", period_rows(periods, "volume"))
-            .withColumn("vehicle_km", or_zero("volume * metres / 1000"))
-            .withColumn("link_rows", F.expr("link_rows * volume_rows"))
+        sums = [*per_period("sum(volume_{p}) AS volume_{p}", periods), F.count("*").alias("volume_rows")]
+        per_link = period_volumes(batch, periods).groupBy(*PROFILE_KEY).agg(*sums)
+        loaded = by_period(per_link.join(network, LINK_KEY), periods, "volume").withColumns(
+            {"vehicle_km": or_zero("volume * metres / 1000"), "link_rows": F.expr("link_rows * volume_rows")}
         )
         added = arrivals.advance(add_up(by_boundary(loaded, settings.boundaries).where("region IS NOT NULL")))
         return add_up(added.unionByName(table.read(matching=added)))
