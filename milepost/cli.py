@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import tomllib
 from collections.abc import Sequence
 from dataclasses import is_dataclass
@@ -23,6 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     job, root, output, write = (options.pop(name) for name in ("job", "root", "output", "format"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("milepost").setLevel(logging.INFO)
     spark = build_session(f"milepost {job.__name__}")
     try:
         with temporary_workspace(spark):

@@ -3,6 +3,7 @@
 Every file brings its own header, so columns are bound by name inside the plan, with native expressions.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -45,22 +46,28 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
         .selectExpr(*FILE_KEY, "positions", "first_row", f"slice(lines, first_row + 1, {_LINES_PER_CHUNK}) AS lines")
         .repartition(*FILE_KEY, "first_row")
     )
-    # One loop for each type converts its fields, where two dozen conversions in a row would swamp the compiler.
-    names = list(layout.types)
-    by_kind = {kind: [name for name in names if layout.types[name] == kind] for kind in layout.types.values()}
-    fields = {
-        kind: f"array({', '.join(f'get(fields, positions[{names.index(name)}])' for name in own)})"
-        for kind, own in by_kind.items()
-    }
-    values = (f"transform({sql}, field -> {typed('field', kind)}) AS {kind}_values" for kind, sql in fields.items())
-    columns = (f"get({kind}_values, {by_kind[kind].index(name)}) AS `{name}`" for name, kind in layout.types.items())
-    return (
+    records = (
         chunks.selectExpr("*", "posexplode_outer(lines) AS (offset, line)")
         .where("line IS NOT NULL")
         .selectExpr(*FILE_KEY, "bigint(first_row + offset) AS row_no", "positions", f"{csv_fields('line')} AS fields")
-        .selectExpr(*FILE_KEY, "row_no", *values)
-        .selectExpr(*FILE_KEY, "row_no", *columns)
     )
+    return _typed_columns(records, layout)
+
+
+def _typed_columns(records: DataFrame, layout: Layout) -> DataFrame:
+    """The layout's columns, from a record's ``fields`` and the ``positions`` at which its file has them.
+
+    One loop per type converts the fields, as two dozen conversions in a row are more than the JVM will compile.
+    """
+    picked, columns = defaultdict(list), []
+    for position, (name, kind) in enumerate(layout.types.items()):
+        columns.append(f"get({kind}s, {len(picked[kind])}) AS `{name}`")
+        picked[kind].append(f"get(fields, positions[{position}])")
+    converted = (
+        f"transform(array({', '.join(fields)}), field -> {typed('field', kind)}) AS {kind}s"
+        for kind, fields in picked.items()
+    )
+    return records.selectExpr(*FILE_KEY, "row_no", *converted).selectExpr(*FILE_KEY, "row_no", *columns)
 
 
 def _with_lines(files: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame, nearby: Sequence[str] = ()) -> DataFr
         shared = labels.where("size(labels) > 1")
         touching = shared.selectExpr("scenario", "array_min(labels) AS tail", "explode(labels) AS head")
         edges = materialize(touching.where("tail != head").distinct(), "edges")
-        # Gathering edges round a random one of their ends merges a fair share of nodes, whatever their ids.
+        # Gathering edges around a random one of their ends merges a fair share of nodes, whatever their ids.
         order = [F.expr(f"least(xxhash64({level}, tail), xxhash64({level}, head))"), "tail", "head"]
         blocks = _blocks_needed(edges)
     components = levels.pop()

@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import array_total, hourly_array
-from milepost.operators.links import LINK_KEY, POSITIVE_CELL, PROFILE_KEY, by_profile, clean_links
+from milepost.functions.hourly import array_total, each_hour, hourly_array
+from milepost.functions.sql import fan_out, literal
+from milepost.operators.links import KNOWN_CELL, LINK_KEY, POSITIVE_CELL, PROFILE_KEY, by_profile, clean_links
 from milepost.operators.report import stack
 from milepost.operators.skew import join_lookup
 from milepost.session import concurrently
@@ -24,8 +25,15 @@ _CHECKS = {
     "too_fast": ("3.6 * length / free_seconds", "NULL", _ROAD_CLASS),
     "too_slow": ("1000 * try_divide(free_seconds, length)", "NULL", _ROAD_CLASS),
     "overloaded": ("try_divide(busiest_volume, capacity)", "busiest_hour", "0"),
-    "volume_spike": ("busiest_volume / daily_volume", "busiest_hour", _TRAFFIC_CLASS),
-    "unusual_day": ("misplaced_share", "NULL", _TRAFFIC_CLASS),
+    "volume_spike": ("if(missing_hours = 0, busiest_volume / daily_volume, NULL)", "busiest_hour", _TRAFFIC_CLASS),
+    "unusual_day": ("if(missing_hours = 0, misplaced_share, NULL)", "NULL", _TRAFFIC_CLASS),
+}
+
+# Faults that need no peers: what is observed, and when it is wrong.
+_GAPS = {
+    "missing_hours": ("double(missing_hours)", "missing_hours > 0"),
+    "no_length": ("length", "coalesce(length, 0) <= 0"),
+    "no_capacity": ("capacity", "coalesce(capacity, 0) <= 0"),
 }
 
 # Peers that barely differ would make any deviation look huge, so their spread counts as at least 10%.
@@ -77,6 +85,7 @@ def profile_anomalies(links: DataFrame, volumes: DataFrame, times: DataFrame, le
     overloaded      greatest hourly volume over capacity
     volume_spike    the busiest hour's share of the day, among links with as much traffic
     unusual_day     share of traffic in other hours than is usual for the mode, among the same
+    missing_hours   hours without a volume; such a day's shape is not judged, and there is no score
     no_length       traffic on a link whose length is missing or not positive; has no score
     no_capacity     likewise for capacity
     ==============  ===================================================================================
@@ -85,12 +94,11 @@ def profile_anomalies(links: DataFrame, volumes: DataFrame, times: DataFrame, le
     in standard deviations of the logarithm. Both come from percentiles, which the outliers do not distort.
     """
     days = materialize(_link_days(links, volumes, times), "link-days")
-    checks = ", ".join(
-        f"'{finding}', double({observed}), int({hour}), coalesce({peers}, -1)"
-        for finding, (observed, hour, peers) in _CHECKS.items()
+    checks = fan_out(
+        {"finding": literal(name), "observed": value, "hour": f"int({hour})", "peers": f"coalesce({peers}, -1)"}
+        for name, (value, hour, peers) in _CHECKS.items()
     )
-    checked = days.selectExpr(*PROFILE_KEY, f"stack({len(_CHECKS)}, {checks}) AS (finding, observed, hour, peers)")
-    observations = checked.where("observed > 0")
+    observations = days.selectExpr(*PROFILE_KEY, checks).where("observed > 0")
     peer_key = ["mode", "finding", "peers"]
     norms = observations.groupBy(*peer_key).agg(F.percentile_approx("observed", [0.5, 0.95]).alias("norm"))
     outliers = (
@@ -99,9 +107,8 @@ def profile_anomalies(links: DataFrame, volumes: DataFrame, times: DataFrame, le
         .withColumn("score", F.expr("ln(observed / usual) / spread"))
         .where(F.col("score") >= least_score)
     )
-    attributes = "stack(2, 'no_length', length, 'no_capacity', capacity) AS (finding, observed)"
-    uncoded = days.selectExpr(*PROFILE_KEY, attributes).where("coalesce(observed, 0) <= 0")
-    return stack(outliers, uncoded).selectExpr(
+    gaps = ({"finding": literal(name), "observed": value, "wrong": wrong} for name, (value, wrong) in _GAPS.items())
+    return stack(outliers, days.selectExpr(*PROFILE_KEY, fan_out(gaps)).where("wrong")).selectExpr(
         "scenario", "mode", "id AS link_id", "finding", "hour", "observed", "usual", "score"
     )
 
@@ -111,7 +118,9 @@ def _link_days(links: DataFrame, volumes: DataFrame, times: DataFrame) -> DataFr
     all_traffic = volumes.groupBy("mode").agg(hourly_array(f"sum({POSITIVE_CELL})").alias("volumes"))
     usual_days = materialize(_with_shares(all_traffic).selectExpr("mode", "shares AS usual_shares"), "usual-days")
     greatest = hourly_array(f"max({POSITIVE_CELL})")
-    flows = join_lookup(_with_shares(by_profile(volumes).agg(greatest.alias("volumes"))), usual_days, ["mode"])
+    missing = F.min(F.expr(" + ".join(each_hour(f"int({KNOWN_CELL} IS NULL)"))))
+    counted = by_profile(volumes).agg(greatest.alias("volumes"), missing.alias("missing_hours"))
+    flows = join_lookup(_with_shares(counted), usual_days, ["mode"])
     timings = (
         by_profile(times)
         .agg(greatest.alias("seconds"))

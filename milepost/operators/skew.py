@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 a side that was just aggregated on the join key, so they salt their hot keys themselves.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 ROWS_PER_TASK = "spark.milepost.rowsPerTask"
 BROADCAST_BYTES = "spark.milepost.broadcastBytes"
 
@@ -66,9 +69,12 @@ def list_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None
 
 
 def listed_hot_keys(listed: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys in a result of ``list_hot_keys``."""
+    """The hot keys in a result of ``list_hot_keys``, which has at most a thousand rows."""
     found = listed.collect()
-    return HotKeys(F.xxhash64(*keys).isin([row.hash for row in found]), found[0].tasks) if found else None
+    if not found:
+        return None
+    _log.info("Spreading %d hot values of %s over %d tasks", len(found), ", ".join(keys), found[0].tasks)
+    return HotKeys(F.xxhash64(*keys).isin([row.hash for row in found]), found[0].tasks)
 
 
 def any_hot(first: HotKeys | None, second: HotKeys | None) -> HotKeys | None:

@@ -1,5 +1,6 @@
 """Stored reports that are built up and kept current one scenario at a time."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from itertools import batched, islice
@@ -18,6 +19,8 @@ from milepost.sources.sinks import HEADINGS
 from milepost.sources.stores import ScenarioTable, UpsertTable
 from milepost.workspace import materialize, new_folder
 
+_log = logging.getLogger(__name__)
+
 _ROW_KEY = ["scenario", *REPORT_KEY]
 _UNIT_KEY = ["scenario", "family"]
 
@@ -40,6 +43,7 @@ class TripReportStore:
         touched = trips.where(is_new).select("scenario").distinct()
         due = materialize(touched.join(up_to_date, "scenario", "left_anti").withColumn("due", F.lit(True)), "due")
         if due.isEmpty():
+            _log.info("Publication %d finds every scenario up to date", publication)
             return
         report = trip_report(join_lookup(trips, due, ["scenario"]).where("due"), self.settings)
         # Inside a struct, null keys match each other.
@@ -115,6 +119,7 @@ class ScenarioBatch:
             self.reports[family].replace(rows.withColumnsRenamed({**HEADINGS, "value": "Value"}))
             self.ledgers[family].upsert(scenarios.where(F.col("scenario").isin(*wave)))
             finished += len(wave)
+            _log.info("Finished %s for %d scenarios in this run", family, finished)
         return finished
 
     def _outputs(self, scenarios: Sequence[str] | None) -> ModelOutputs:

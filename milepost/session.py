@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Broadcast by sizes measured at run time, never by estimates from compressed files.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets methods above this size, which fused stages over 24 hour columns can reach.

@@ -1,7 +1,7 @@
 """The tables of a set of model runs, whichever way they are stored."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,10 +81,11 @@ class ModelOutputs:
     def scenario_names(self) -> DataFrame:
         """One row for each ``scenario`` that has links, trips, persons or households."""
         if not self._has_table("link_table"):
-            return self.spark.createDataFrame([(name,) for name in self._scenario_folders()], "scenario string")
+            return self.spark.createDataFrame([(name,) for name in self._scenario_folders], "scenario string")
         tables = (self.links(), self.trips(), self.persons(), self.households())
         return reduce(DataFrame.union, (table.select("scenario") for table in tables)).distinct()
 
+    @cached_property
     def _scenario_folders(self) -> list[str]:
         """The chosen scenarios, or else every folder under the root that holds a file of a model run."""
         if self.scenarios is not None:
@@ -96,7 +97,7 @@ class ModelOutputs:
         name = file_name.removesuffix(".csv")
         if self._has_table(name):
             return self._narrowed(self._table(name, layout.plus(scenario="string")))
-        return self._files(name, [(each, file_name) for each in self._scenario_folders()], layout).drop("file_name")
+        return self._files(name, [(each, file_name) for each in self._scenario_folders], layout).drop("file_name")
 
     def _profiles(self, measure: str, modes: Sequence[str] | None) -> DataFrame:
         name = f"link_{measure}"
@@ -105,7 +106,7 @@ class ModelOutputs:
             return table if modes is None else table.where(one_of("mode", modes))
         files = [
             (scenario, schemas.profile_file(measure, mode))
-            for scenario in self._scenario_folders()
+            for scenario in self._scenario_folders
             for mode in (self._modes_in_folder(scenario, measure) if modes is None else modes)
         ]
         return (
@@ -134,6 +135,8 @@ class ModelOutputs:
     def _table(self, name: str, layout: Layout) -> DataFrame:
         """A Parquet table with the layout's columns checked and cast. Other columns pass through."""
         path = f"{self.root}/{name}.parquet"
+        if not self._has_table(name):
+            raise InputError(f"Missing table: {path}")
         table = self.spark.read.parquet(path)
         found = {column.lower(): kind for column, kind in table.dtypes}
         if absent := [column for column in layout.required if column.lower() not in found]:

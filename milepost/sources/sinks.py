@@ -3,6 +3,7 @@
 A published report replaces its earlier edition. Nothing else is ever written over.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from milepost.sources.storage import StoragePath
 
+_log = logging.getLogger(__name__)
+
 # Published column headings of the six report keys.
 HEADINGS = {
     "metric_group": "Group",
@@ -43,6 +46,7 @@ def writing(rows: DataFrame, path: str, *, replace: bool = False) -> Iterator[Da
         raise FileExistsError(f"{path} already holds data that this job may not replace")
     yield rows.write.mode("overwrite" if occupied else "append").option("path", path)
     (folder / _MARKER).touch()
+    _log.info("Wrote %s", path)
 
 
 def write_table(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared folder, so that losing an executor loses no work."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.storage import StoragePath
 
+_log = logging.getLogger(__name__)
+
 _PROCESS_FOLDER = f"milepost-{uuid.uuid4().hex}"
 
 # The paths that new_folder has handed out and that are still there. Nothing else is ever removed.
@@ -61,6 +64,7 @@ class IterationState:
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
+    _log.info("Stored the intermediate table %s", path.rpartition("/")[2])
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

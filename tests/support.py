@@ -15,8 +15,10 @@ from milepost.plans.common_sql import statement
 
 NOON = datetime(2024, 5, 6, 12)
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
 # Limits so low that small tables take the paths meant for huge ones: salting, many blocks, no broadcasts.
-TINY_TASKS = {ROWS_PER_TASK: "12", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_TASKS = {ROWS_PER_TASK: "12", BROADCAST_BYTES: "0", **NO_BROADCAST}
 
 _TEXT, _WHOLE, _NUMBER, _TIME = pa.string(), pa.int64(), pa.float64(), pa.timestamp("us")
 _GEOMETRY = pa.list_(pa.list_(pa.list_(pa.list_(_NUMBER))))

@@ -3,6 +3,8 @@
 import csv
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from milepost import ReportSettings
@@ -111,6 +113,17 @@ def test_a_missing_file_or_column_stops_the_job(spark, tmp_path):
         reports.trip_report(spark, str(tmp_path), scenario="future-ref")
 
 
+def test_tables_are_checked_and_cast_like_files(spark, tmp_path):
+    outputs = ModelOutputs(spark, str(tmp_path))
+    pq.write_table(pa.table({"council_code": [2.0], "council_name": ["North"]}), tmp_path / "council_codes.parquet")
+    pq.write_table(pa.table({"id": ["a"], "scenario": ["base-ref"]}), tmp_path / "link_table.parquet")
+    assert outputs.council_codes().dtypes == [("council_code", "bigint"), ("council_name", "string")]
+    with pytest.raises(InputError, match="link_table.parquet lacks the required columns length"):
+        outputs.links()
+    with pytest.raises(InputError, match="Missing table: .*scenario_files.parquet"):
+        outputs.deliveries()
+
+
 @pytest.mark.parametrize(
     ("job", "problem"),
     [

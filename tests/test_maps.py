@@ -128,7 +128,7 @@ def centre_of(ring):
 
 
 def placement(ring, x, y):
-    """Where a point lies, by the angle through which the ring winds round it."""
+    """Where a point lies, by the angle through which the ring winds around it."""
     starts = np.array([complex(east - x, north - y) for east, north in ring])
     turns = np.roll(starts, -1) * starts.conj()
     if ((turns.imag == 0) & (turns.real <= 0)).any():

@@ -94,6 +94,7 @@ def test_planted_faults_are_found_and_ordinary_links_are_not(spark, tmp_path):
         "overloaded": ({"capacity": 5}, {}, {}),
         "volume_spike": ({"capacity": 5000}, {"h3": 450}, {}),
         "unusual_day": ({"capacity": 1300}, {f"h{hour}": 0 if hour < 6 else 133 for hour in range(24)}, {}),
+        "missing_hours": ({}, {f"h{hour}": None for hour in range(12)}, {}),
         "no_length": ({"length": None}, {}, {}),
         "no_capacity": ({"capacity": 0}, {}, {}),
     }
@@ -111,3 +112,14 @@ def test_planted_faults_are_found_and_ordinary_links_are_not(spark, tmp_path):
     found = {(row.link_id, row.finding): row.hour for row in models.link_profile_anomalies(spark, root).collect()}
     assert {name for name, _ in found} == {name for name, finding in found if name == finding} == set(faults)
     assert (found["gridlock", "gridlock"], found["volume_spike", "volume_spike"]) == (17, 3)
+    assert ("missing_hours", "unusual_day") not in found
+
+
+def test_odd_links_get_each_finding_once_and_all_their_gaps(spark, awkward_root):
+    rows = models.link_profile_anomalies(spark, awkward_root, least_score=1).collect()
+    sql = """SELECT scenario, mode, id FROM loaded GROUP BY ALL
+    HAVING max(list_max(v)) > 0 AND coalesce(max(capacity), 0) <= 0"""
+    assert_same_rows([row[:3] for row in rows if row.finding == "no_capacity"], query(awkward_root, sql))
+    assert len({row[:4] for row in rows}) == len(rows)
+    scored = [row for row in rows if row.score is not None]
+    assert scored and all(1 <= row.score < np.inf and row.observed > row.usual for row in scored)

@@ -5,8 +5,10 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pandas as pd
 import pytest
 
+from milepost.operators import graph_blocks
 from milepost.plans import routes
 from tests.support import assert_same_rows, link, profile, query, rows_of, write_tables
 
@@ -106,6 +108,20 @@ def test_drive_time_to_centre(spark, root):
     assert_same_rows(rows_of(routes.drive_time_to_centre(spark, root)), expected)
 
 
+def test_a_block_search_gives_the_same_times_when_its_sources_take_turns(monkeypatch):
+    draw = random.Random(4)
+    edges = [(draw.randrange(30), draw.randrange(30), float(draw.randrange(1, 9))) for _ in range(70)]
+    monkeypatch.setattr(graph_blocks, "_CELLS_AT_ONCE", 70)
+    found = graph_blocks.search_block(
+        ("base-ref",),
+        pd.DataFrame(edges, columns=["tail", "head", "seconds"]).assign(report=True),
+        pd.DataFrame({"source": range(30), "node": range(30), "seconds": 0.0}),
+    )
+    heads = {head for _, head, _ in edges}
+    expected = [(source, *time) for source in range(30) for time in least_times(edges, [source]).items()]
+    assert_same_rows([row[2:] for row in found.itertuples()], [row for row in expected if row[1] in heads])
+
+
 def test_zone_skims(spark, root):
     expected = []
     for (scenario,), edges in timed_edges(root).items():

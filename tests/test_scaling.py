@@ -9,6 +9,7 @@ from milepost import ReportSettings
 from milepost.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK, hot_keys, join_lookup, spread_join
 from milepost.plans import changes, indicators, ingest, network, reports, reports_sql
 from tests.support import (
+    NO_BROADCAST,
     assert_matches_sql,
     assert_same_rows,
     link,
@@ -19,8 +20,6 @@ from tests.support import (
     write_tables,
 )
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 def operators(rows):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
