@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.report import REPORT_KEY
@@ -28,7 +28,7 @@ def dropped_keys(report: DataFrame, base: str, future: str) -> DataFrame:
     return single.where("_scenarios = 1").drop("_scenarios")
 
 
-def _by_key(report: DataFrame, scenarios: Sequence[str], *aggregates) -> DataFrame:
+def _by_key(report: DataFrame, scenarios: Sequence[str], *aggregates: Column) -> DataFrame:
     if not scenarios or len(set(scenarios)) < len(scenarios):
         raise ValueError("Name at least one scenario, and each only once")
     chosen = report.where(F.col("scenario").isin(*scenarios))

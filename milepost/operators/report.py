@@ -55,8 +55,9 @@ def fill_regions(parts: DataFrame, grid: Mapping[str, Sequence[str]]) -> DataFra
     """
     measures = [name for name in parts.columns if name not in REGION_KEY and name not in grid]
     cells = struct_array(dict(zip(grid, map(literal, values))) for values in itertools.product(*grid.values()))
+    in_any_order = Window.partitionBy("region", "boundary", "scenario").orderBy("region")
     return (
-        parts.withColumn("_place", F.row_number().over(Window.partitionBy(*reversed(REGION_KEY)).orderBy("region")))
+        parts.withColumn("_place", F.row_number().over(in_any_order))
         .selectExpr("*", f"explode_outer(if(_place = 1, array_append({cells}, NULL), NULL)) AS _blank")
         .selectExpr(*REGION_KEY, *(f"coalesce(_blank.{name}, {name}) AS {name}" for name in grid), *measures, "_blank")
         .where(" AND ".join(one_of(name, values) for name, values in grid.items()))

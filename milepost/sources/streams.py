@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources import schemas
+from milepost.sources.folders import InputError
 from milepost.sources.sinks import is_written, writing
 from milepost.sources.storage import StoragePath
 
@@ -34,6 +35,8 @@ def replay(spark: SparkSession, root: str, table: str, query_folder: str, batche
     single file would make a single batch, and is first split into the query's own folder.
     """
     source = StoragePath(spark, f"{root}/{table}.parquet")
+    if not source.exists():
+        raise InputError(f"Missing table: {source}")
     reader = spark.read.schema(STREAM_LAYOUTS[table].ddl)
     if not source.is_folder():
         rows, source = reader.parquet(str(source)), StoragePath(spark, f"{query_folder}/input/{table}")

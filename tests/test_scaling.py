@@ -2,12 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from milepost import ReportSettings
 from milepost.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK, hot_keys, join_lookup, spread_join
-from milepost.plans import changes, indicators, ingest, network, reports, reports_sql
+from milepost.plans import changes, indicators, ingest, network, reports, reports_sql, streams, streams_sql
 from tests.support import (
     NO_BROADCAST,
     assert_matches_sql,
@@ -34,6 +35,15 @@ def test_the_full_report_runs_in_the_jvm_and_needs_no_broadcast(spark, sample_ro
         assert "In(scenario, [base-ref,future-ref])" in scan
 
 
+def test_a_partitioned_table_is_pruned_in_a_batch_and_whole_in_a_stream(spark, sample_root, tmp_path):
+    trips = pq.read_table(f"{sample_root}/joined_trips.parquet")
+    pq.write_to_dataset(trips, tmp_path / "joined_trips.parquet", partition_cols=["scenario"])
+    one_scenario = reports.trip_report(spark, str(tmp_path), scenario="base-ref")
+    assert re.search(r"PartitionFilters: .*scenario#\d+ = base-ref", plan_of(one_scenario))
+    streamed = streams.stream_trip_indicators(spark, str(tmp_path))
+    assert_matches_sql(streamed, sample_root, streams_sql.STREAM_TRIP_INDICATORS)
+
+
 def test_more_periods_modes_and_thresholds_add_no_shuffle(spark, sample_root):
     detailed = ReportSettings(
         link_periods={f"hour {hour}": [hour] for hour in range(24)},
