@@ -3,10 +3,12 @@
 A query owns one folder, which holds its checkpoint and its tables. Starting it again on that folder resumes it.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.operators.skew import HotKeys, list_hot_keys, listed_hot_keys
@@ -21,6 +23,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -42,9 +46,15 @@ class StreamTarget:
             write_table(listed, path)
         return listed_hot_keys(spark.read.schema(listed.schema).parquet(path), keys)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter, *, state_on_disk: bool = False) -> StreamingQuery:
+        """Start or resume the query. Whatever the session sets itself goes before the defaults chosen here."""
+        defaults = dict(_STATE_ON_DISK) if state_on_disk else {}
+        if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+            # Spark never merges partitions that hold state, and each one writes files in every micro-batch.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with _session_defaults(spark, defaults):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
 
 @dataclass(frozen=True)
@@ -76,7 +86,7 @@ def upsert_batches(
             batch.write.format("noop").mode("append").save()
         afterwards(batch_id)
 
-    return target.start(rows.writeStream.outputMode("update").foreachBatch(write))
+    return target.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(write))
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], target: StreamTarget) -> RunningStream:
@@ -86,14 +96,21 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], target: StreamTarget
 
 
 def append_rows(rows: DataFrame, target: StreamTarget) -> RunningStream:
-    """Append a stream to a Parquet table exactly once. Its state goes to disk, unless the session says otherwise."""
-    spark = rows.sparkSession
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
-        query = target.start(rows.writeStream.format("parquet").option("path", target.table_path))
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    """Append a stream to a Parquet table exactly once, keeping its state on disk."""
+    spark, writer = rows.sparkSession, rows.writeStream.format("parquet").option("path", target.table_path)
+    query = target.start(spark, writer, state_on_disk=True)
     return RunningStream(query, lambda: spark.read.schema(rows.schema).parquet(target.table_path))
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings that it lacks. A query takes its own copy of them as it starts."""
+    with _STARTING:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        try:
+            for key, value in unset.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -63,3 +63,16 @@ def test_a_scenario_is_announced_once_when_its_last_file_arrives(spark, tmp_path
         announced.append(rows_of(readiness_notices(spark, StreamTarget(str(folder))).read()))
         forget_last_batch(folder)
     assert announced == [[], [("base-ref", 1)], [("base-ref", 1)]]
+
+
+def test_state_has_one_partition_per_core_unless_the_session_says_otherwise(spark, tmp_path):
+    root, key = write_tables(tmp_path / "in", joined_trips=[trip()]), "spark.sql.shuffle.partitions"
+
+    def state_partitions(name):
+        streams.stream_trip_indicators(spark, root, folder=str(tmp_path / name))
+        return len(list((tmp_path / name).glob("checkpoint/state/0/[0-9]*")))
+
+    with session_settings(spark, {key: "3"}):
+        assert state_partitions("chosen") == 3
+        spark.conf.unset(key)
+        assert (state_partitions("default"), spark.conf.get(key, None)) == (spark.sparkContext.defaultParallelism, None)
