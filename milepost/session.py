@@ -1,7 +1,9 @@
 """A Spark session tuned for the jobs. They give the same results in any other session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,11 +33,27 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold some Spark settings for the enclosed code, and then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run steps that do not depend on each other side by side, so that one's last tasks leave no cores idle.
 
-    They stay in the caller's job group and scheduler pool. Results come in the order of the steps.
+    They stay in the caller's workspace, job group and scheduler pool. Results come in the order of the steps.
     """
     with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

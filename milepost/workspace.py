@@ -3,8 +3,9 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,31 +15,37 @@ _log = logging.getLogger(__name__)
 
 _PROCESS_FOLDER = f"milepost-{uuid.uuid4().hex}"
 
-# The paths that new_folder has handed out and that are still there. Nothing else is ever removed.
-_own_folders: set[str] = set()
+# The paths that new_folder has handed out in the caller's innermost workspace. Nothing else is ever removed.
+_workspace: ContextVar[list[str] | None] = ContextVar("workspace", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         shared = f"file:{tempfile.gettempdir()}"
     path = f"{shared.rstrip('/')}/{_PROCESS_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
-    _own_folders.add(path)
+    if (made := _workspace.get()) is not None:
+        made.append(path)
     return path
 
 
 @contextmanager
 def temporary_workspace(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that this process has made since entering. Write or collect results before."""
-    earlier = set(_own_folders)
+    """On leaving, remove the folders that the enclosed code has made. Write or collect results before.
+
+    Jobs on other threads have workspaces of their own and are left alone.
+    """
+    made: list[str] = []
+    outer = _workspace.set(made)
     try:
         yield
     finally:
-        for path in _own_folders - earlier:
-            _remove(spark, path)
+        _workspace.reset(outer)
+        for path in made:
+            StoragePath(spark, path).remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -46,6 +53,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+def materialize_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it has materialized on the way."""
+    path = new_folder(spark, label)
+    with temporary_workspace(spark):
+        return _write_and_read(compute(), path)
+
+
 class IterationState:
     """The state of an iterative job, of which only the latest version is kept on disk."""
 
@@ -58,7 +72,7 @@ class IterationState:
         previous, self._path = self._path, new_folder(rows.sparkSession, self._label)
         current = _write_and_read(rows, self._path)
         if previous:
-            _remove(rows.sparkSession, previous)
+            StoragePath(rows.sparkSession, previous).remove()
         return current
 
 
@@ -66,8 +80,3 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     _log.info("Stored the intermediate table %s", path.rpartition("/")[2])
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    _own_folders.remove(path)
-    StoragePath(spark, path).remove()
