@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, StructType
 from tokenizers import Tokenizer
 
 from milepost.llm.arrays import binary_array, bounds_of, flat_bytes, portions, text_portions
-from milepost.llm.tables import DOCUMENT_KEYS, document_keys, store, stored, whole_text
+from milepost.llm.tables import DOCUMENT_KEYS, document_keys, other_columns, store, stored, whole_text
 from milepost.llm.words import (
     BYTES_AT_ONCE,
     count_words,
@@ -48,8 +48,7 @@ def encode(docs: DataFrame, tokenizer_file: str, broadcast_words: int = 1 << 18)
     table = store(words.withColumn("ids", _word_encoder(docs.sparkSession, tokenizer)("word")), "words")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(table, broadcast_words))
     rare = _rare_word_ids(docs.select(*document_keys(), whole_text().alias("text")), table, frequent)
-    others = docs.drop("text", "ids", "packed_ids")
-    texts = docs.select(F.struct(*others).alias("row"), *document_keys(), whole_text().alias("text"))
+    texts = docs.select(other_columns(docs, "text", "ids", "packed_ids"), *document_keys(), whole_text().alias("text"))
     outlined = texts.mapInArrow(
         partial(_outline_texts, frequent), texts.drop("text").schema.add("words", "long").add("outline", BinaryType())
     )
@@ -66,7 +65,7 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     U+FFFD. The pieces are broadcast, so a row's ids stay together and in order, and nothing is shuffled.
     """
     pieces = rows.sparkSession.createDataFrame(piece_table(_byte_level_tokenizer(tokenizer_file)))
-    tokens = rows.select(F.struct(*rows.drop("ids", "text")).alias("row"), F.posexplode_outer("ids").alias("at", "id"))
+    tokens = rows.select(other_columns(rows, "ids", "text"), F.posexplode_outer("ids").alias("at", "id"))
     joined = tokens.join(F.broadcast(pieces), "id", "left").selectExpr("if(at > 0, NULL, array(row)) AS opens", "piece")
     texts = joined.mapInArrow(_concatenate_pieces, StructType([tokens.schema["row"]]).add("bytes", BinaryType()))
     return texts.select("row.*", F.make_valid_utf8(F.col("bytes").cast("string")).alias("text"))

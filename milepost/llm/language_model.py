@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.arrays import binary_array, flat_bytes, text_portions
 from milepost.llm.exchange import END_CLASS, FIRST_OPEN_CLASS, RARE_CLASS, cluster_words
-from milepost.llm.tables import store, whole_text
+from milepost.llm.tables import other_columns, store, whole_text
 from milepost.llm.words import BYTES_AT_ONCE, count_words, frequent_words, split_at_spaces
 from milepost.operators.skew import join_many_to_one
 from milepost.workspace import temporary_workspace
@@ -93,8 +93,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         parts = text_portions(texts, BYTES_AT_ONCE)
         return pa.concat_arrays([_score_frequent(*shared.value, texts[part]) for part in parts])
 
-    others = docs.drop("text", "n_tokens", "n_known", "base_score", "score", "perplexity")
-    scored = docs.select(F.struct(*others).alias("row"), partial_scores(whole_text()).alias("scores"))
+    others = other_columns(docs, "text", "n_tokens", "n_known", "base_score", "score", "perplexity")
+    scored = docs.select(others, partial_scores(whole_text()).alias("scores"))
     scored = store(scored.select("row", "scores.*", F.monotonically_increasing_id().alias("number")), "scores")
     occurrences = scored.select("number", F.explode("other_words").alias("word"))
     rest = join_many_to_one(occurrences, model.vocabulary, ["word"]).groupBy("number")

@@ -67,6 +67,11 @@ def unused_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
+def other_columns(rows: DataFrame, *left_out: str) -> Column:
+    """All columns but those named, as one struct ``row`` in which their names can clash with nothing."""
+    return F.struct(*(f"`{name.replace('`', '``')}`" for name in rows.drop(*left_out).columns)).alias("row")
+
+
 def with_keys(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """The documents with their keys, and the names under which the keys clash with no other column."""
     names = {key: unused_name(docs, key) for key in DOCUMENT_KEYS}
