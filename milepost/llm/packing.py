@@ -13,7 +13,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -168,8 +167,8 @@ def _encode_from_memory(tokenizer: Tokenizer, memory: dict, texts: pa.Array) ->
     """The packed ids of the texts and their bounds, running the tokenizer only on words that are not remembered."""
     if memory["bytes"] > _REMEMBERED_BYTES:
         memory.update(ids={}, bytes=0)
-    words, bounds = split_at_spaces(pc.ascii_lower(texts), detach_stops=True)
-    words, known = words.dictionary_encode(), memory["ids"]
+    words, bounds = split_at_spaces(texts, detach_stops=True)
+    words, known = _with_small_initials(words).dictionary_encode(), memory["ids"]
     distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
     new = [word for word in distinct if word not in known]
     new_ids = encode_words(tokenizer, new)
@@ -177,3 +176,11 @@ def _encode_from_memory(tokenizer: Tokenizer, memory: dict, texts: pa.Array) ->
     memory["bytes"] += new_ids.nbytes + sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
     packed, word_bounds = flat_bytes(pa.array(map(known.get, distinct), pa.binary()).take(words.indices))
     return packed, word_bounds[bounds]
+
+
+def _with_small_initials(words: pa.Array) -> pa.Array:
+    """Lowering the other letters too could turn a word into a special token, which is matched by its exact case."""
+    data, bounds = flat_bytes(words)
+    data, initials = data.copy(), bounds[:-1]
+    data[initials[is_letter(data[initials])]] |= 0x20
+    return binary_array(data, bounds)
