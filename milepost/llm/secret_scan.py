@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from milepost.llm.assignments import lex_assignments, propagate
 from milepost.llm.spans import PLACE, in_reading_order, scan
 
-# The secrets of fixed form: a long value after a key word, a cloud access key id, and a long hexadecimal number.
+# The secrets of fixed form, with the least length of the group: a value after a key word, a cloud access key id,
+# and a hexadecimal number.
 FIXED_FORMS = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{12,}""",
-    "access": r"AKIA[A-Z0-9]{14,}",
-    "hex": r"[0-9a-f]{16,}",
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+    "access": (r"(AKIA[A-Z0-9]+)", 18),
+    "hex": (r"([0-9a-f]{16,})", 16),
 }
 KINDS = (*FIXED_FORMS, "literal")
 
@@ -57,7 +58,7 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5, column: str = "secrets
     ``min_score`` and no such match covers it already. Null and empty texts have no spans, long ones are read whole,
     and repeated rows stay. Nothing is shuffled.
     """
-    matches = scan("text", _fixed_forms, _MATCH, "|".join(FIXED_FORMS.values()))
+    matches = scan("text", _fixed_forms, _MATCH, "|".join(pattern for pattern, _ in FIXED_FORMS.values()))
     flows = scan("text", _sensitive_flows, _FLOW, _MAY_HOLD_A_SENSITIVE_NAME)
     fixed = F.transform(matches, lambda match: _span(match, match.kind, F.lit(1.0), F.lit(None).cast("string")))
     literals = F.transform(flows, lambda flow: _span(flow, F.lit("literal"), literal_score(flow), flow["name"]))
@@ -87,8 +88,9 @@ def _span(place: Column, kind: Column, score: Column, name: Column) -> Column:
 
 
 def _fixed_forms(text: str) -> Iterator[tuple[int, int, str]]:
-    for kind, pattern in FIXED_FORMS.items():
-        yield from ((*match.span(), kind) for match in re.finditer(pattern, text, re.ASCII))
+    for kind, (pattern, shortest) in FIXED_FORMS.items():
+        matches = re.finditer(pattern, text, re.ASCII)
+        yield from ((*match.span(), kind) for match in matches if len(match[1]) >= shortest)
 
 
 def _sensitive_flows(text: str) -> Iterator[tuple]:
