@@ -14,6 +14,11 @@ def literal(text: str | None) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def quoted(name: str) -> str:
+    """A column's name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def one_of(column: str, texts: Iterable[str]) -> str:
     """Whether the column holds one of the texts, of which there may be none."""
     listed = ", ".join(map(literal, texts))

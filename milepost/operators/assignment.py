@@ -4,7 +4,6 @@ All modes, periods, boundaries and thresholds share the same joins and the same
 """
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 from milepost.functions.hourly import or_zero, period_columns, volume_over_capacity
 from milepost.functions.sql import literal, one_of
 from milepost.operators.links import LINK_KEY, PROFILE_KEY, by_period, link_variants, profiles, summed_profiles
-from milepost.operators.report import Indicator, by_boundary, fill_regions, region_universe, report_rows, stack
-from milepost.operators.skew import HotKeys, has_crowded_key, hot_keys, spread_join
-from milepost.session import concurrently
+from milepost.operators.report import REGION_KEY, Indicator, by_boundary, fill_regions, report_rows
+from milepost.operators.skew import HotKeys, hot_products, spread_join
 from milepost.settings import DEFAULTS, ReportSettings
 
 # Published labels, by the total that they report. Dashboards match them letter for letter.
@@ -50,9 +48,9 @@ _TOTALS = {
     "vehicle_hours": "vehicle_seconds * link_rows * passengers_rows",
     "passenger_km": "passengers * metres * seconds_rows",
     "passenger_hours": "passenger_seconds * link_rows",
-    "road_km": "metres * volume_rows * seconds_rows",
-    "supply_road_km": "metres * volume_rows",
-    "supply_lane_km": "lane_metres * volume_rows",
+    "road_km": "metres * seconds_rows",
+    "supply_road_km": "metres",
+    "supply_lane_km": "lane_metres",
 }
 
 # Totals add up metres or seconds, and are converted once at the end, by the unit that ends their name.
@@ -66,32 +64,19 @@ def link_periods(
     passengers: DataFrame | None = None,
     settings: ReportSettings = DEFAULTS,
 ) -> DataFrame:
-    """The period sums of ``volume_rows`` that are equally congested on one variant of their link, with ``mean_vc``.
+    """Every variant of a link with the period sums of each of its volume rows, and their ``mean_vc``.
 
-    Volumes without a link and links without volumes drop out; missing times or passengers add nothing.
-    Volume rows are not added up first, because each is congested or not by itself. Should an id have very many
-    link rows, its volume rows meet only its distinct capacities, and are pooled before they meet its regions.
+    A variant without volumes for a mode has one row that is not ``loaded``. Volumes without a link drop out;
+    missing times or passengers add nothing. Volume rows are not added up first, because each is congested or not
+    by itself. All joins go by the same key, so each table is shuffled for them once.
     """
     volumes = profiles(volumes.where(one_of("mode", settings.network_modes)), "volume")
-    hot, crowded = concurrently(
-        links.sparkSession, partial(hot_keys, volumes, LINK_KEY), partial(has_crowded_key, links, LINK_KEY)
-    )
     variants = link_variants(links, "capacity", *settings.boundaries)
-    roads = variants.select(*LINK_KEY, "capacity").distinct() if crowded else variants
-    loaded = spread_join(_period_sums(volumes, times, passengers, hot, settings), roads, LINK_KEY, hot_left=hot)
-    mean_vc = volume_over_capacity("volume", "capacity * period_hours")
-    loads = by_period(loaded, settings.link_periods, *_PERIOD_SUMS).withColumn("mean_vc", mean_vc)
-    if not crowded:
-        return loads.withColumn("volume_rows", F.lit(1))
-    congested = F.array(*(F.col("mean_vc") > threshold for threshold in settings.congestion_thresholds))
-    pooled = loads.groupBy(*PROFILE_KEY, "capacity", "period", *_ROW_COUNTS, congested.alias("congested")).agg(
-        F.count("*").alias("volume_rows"),
-        F.max("mean_vc").alias("mean_vc"),
-        *(F.sum(name).alias(name) for name in _PERIOD_SUMS),
-    )
-    # Inside a struct, unknown capacities match each other.
-    pooled, variants = (rows.withColumn("capacity", F.struct("capacity")) for rows in (pooled, variants))
-    return pooled.join(variants, [*LINK_KEY, "capacity"])
+    [spread] = hot_products([(variants, LINK_KEY), (volumes, PROFILE_KEY)], fan_out=len(settings.link_periods))
+    roads = variants.withColumn("mode", F.explode(F.lit(list(settings.network_modes))))
+    sums = _period_sums(volumes, times, passengers, spread.right, settings).withColumn("loaded", F.lit(True))
+    loads = by_period(spread_join(roads, sums, PROFILE_KEY, "left", *spread), settings.link_periods, *_PERIOD_SUMS)
+    return loads.withColumn("mean_vc", volume_over_capacity("volume", "capacity * period_hours"))
 
 
 def _period_sums(
@@ -131,24 +116,24 @@ def regional_totals(
     They are null where no link is loaded, and for the null region, whose links count nowhere. A congested
     subtotal is also null where no link is above its threshold.
     """
-    sums = [_sum(total, "true", total) for total in _TOTALS] + [
-        _sum(total, f"mean_vc > {float(threshold)!r}D", congested_total(total, level))
+    sums = {total: _sum(total, "loaded") for total in _TOTALS} | {
+        congested_total(total, level): _sum(total, f"mean_vc > {float(threshold)!r}D")
         for level, threshold in enumerate(settings.congestion_thresholds)
         for total in VEHICLE_CONGESTION
-    ]
+    }
     by_area = (
         link_periods(links, volumes, times, passengers, settings)
         .withColumns({total: or_zero(term) for total, term in _TOTALS.items()})
         .groupBy("scenario", *settings.boundaries, "mode", "period")
-        .agg(*map(F.expr, sums))
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
     )
-    found = by_boundary(by_area, settings.boundaries).where("region IS NOT NULL")
     grid = {"mode": settings.network_modes, "period": list(settings.link_periods)}
-    return fill_regions(stack(found, region_universe(links, settings.boundaries)), grid)
+    placed = (f"if(region IS NULL, NULL, {name}) AS {name}" for name in sums)
+    return fill_regions(by_boundary(by_area, settings.boundaries).selectExpr(*REGION_KEY, *grid, *placed), grid)
 
 
-def _sum(total: str, condition: str, name: str) -> str:
-    return f"sum(if({condition}, {total}, NULL)) / {_PER_UNIT[total.rpartition('_')[2]]} AS {name}"
+def _sum(total: str, condition: str) -> str:
+    return f"sum(if({condition}, {total}, NULL)) / {_PER_UNIT[total.rpartition('_')[2]]}"
 
 
 def congested_total(total: str, level: int) -> str:

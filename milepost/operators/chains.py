@@ -104,8 +104,9 @@ def trip_chain_breaks(trips: DataFrame, settings: ReportSettings = DEFAULTS) ->
         *TRAVELLER, "leg AS first", "leg AS last", "1L AS trips", "0L AS place_breaks", "0L AS time_overlaps"
     )
     if hot := hot_keys(trips.where("person IS NOT NULL"), TRAVELLER):
-        by_duration = _join_runs(runs.where(hot.marks).distinct(), "first.dep_seconds", "first.trav_seconds")
-        runs = runs.where(~hot.marks).unionByName(_join_runs(by_duration, "first.dep_seconds"))
+        marked = hot.with_pieces(runs, "pieces")
+        by_duration = _join_runs(marked.where("pieces > 1").distinct(), "first.dep_seconds", "first.trav_seconds")
+        runs = marked.where("pieces = 1").drop("pieces").unionByName(_join_runs(by_duration, "first.dep_seconds"))
     chains = _join_runs(runs).select("scenario", "person", "trips", "place_breaks", "time_overlaps")
     return chains.where("place_breaks + time_overlaps > 0")
 

@@ -6,7 +6,6 @@ one are reduced to counts and sums per link before the join, and the counts beco
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -14,9 +13,8 @@ from pyspark.sql import functions as F
 from milepost.functions.hourly import each_hour, hourly, or_zero, per_period, period_columns, sum_over
 from milepost.functions.sql import fan_out, literal
 from milepost.operators.report import REGION_KEY, by_boundary
-from milepost.operators.skew import any_hot, hot_keys, spread_join
-from milepost.session import concurrently
-from milepost.settings import BOUNDARIES, Periods
+from milepost.operators.skew import hot_products, spread_join
+from milepost.settings import BOUNDARIES, HOURS, Periods
 
 # The id comes first, so that sorting for a join can mostly decide on its leading bytes.
 LINK_KEY = ["id", "scenario"]
@@ -100,21 +98,14 @@ def loaded_links(
 ) -> DataFrame:
     """Every link row with each of its volume rows, and with its times and passengers where it has any.
 
-    For results that list the combinations themselves. Any of the tables may hold a hot link id.
+    For results that list the combinations themselves, hour by hour. A link id with many is spread over many tasks.
     """
     given = {"volume": volumes, "seconds": times, "passengers": passengers}
     tables = {name: profiles(table, name, KNOWN_CELL) for name, table in given.items() if table is not None}
-    keys = {name: LINK_KEY if name == "volume" else PROFILE_KEY for name in tables}
-    hot, *hot_in_tables = concurrently(
-        links.sparkSession,
-        partial(hot_keys, links, LINK_KEY),
-        *(partial(hot_keys, table, keys[name]) for name, table in tables.items()),
-    )
+    joins = [(table, LINK_KEY if name == "volume" else PROFILE_KEY) for name, table in tables.items()]
     loaded = clean_links(links)
-    for (name, table), hot_rows in zip(tables.items(), hot_in_tables):
-        how = "inner" if name == "volume" else "left"
-        loaded = spread_join(loaded, table, keys[name], how, hot_left=hot, hot_right=hot_rows)
-        hot = any_hot(hot, hot_rows)
+    for (table, keys), spread in zip(joins, hot_products([(links, LINK_KEY), *joins], fan_out=len(HOURS))):
+        loaded = spread_join(loaded, table, keys, "inner" if keys == LINK_KEY else "left", *spread)
     return loaded
 
 

@@ -14,7 +14,7 @@ from milepost.functions.trips import is_goods_vehicle
 from milepost.operators.demographics import count_by_region, zone_names
 from milepost.operators.links import HAS_CAPACITY, KNOWN_CELL, LINK_KEY, RAW_CELL, by_profile, link_variants, profiles
 from milepost.operators.report import stack
-from milepost.operators.skew import join_many_to_one
+from milepost.operators.skew import hot_products, spread_join
 from milepost.operators.trips import area_columns, valid_trips
 from milepost.settings import DEFAULTS, HOURS, ReportSettings
 from milepost.workspace import materialize
@@ -143,47 +143,54 @@ def fit_trip_generation(
 def fit_volume_delay(links: DataFrame, volumes: DataFrame, times: DataFrame, least_points: int) -> DataFrame:
     """Fit ``seconds = free * (1 + alpha * (volume / capacity) ** beta)`` per council, as a line in logarithms.
 
-    A point is a link-hour at half capacity or more that is slower than the link's fastest hour. Least squares
-    needs only sums, so repeated time rows and link rows become weights instead of further points.
+    A point is a link-hour at half capacity or more that is slower than the link's fastest hour. Repeated time rows
+    and link rows become weights instead of further points. All moments are taken about their means, so that the
+    slope stays exact where the loads hardly differ.
     """
-    placed = links.where(f"{HAS_CAPACITY} AND regional_council IS NOT NULL")
-    roads = link_variants(placed, "regional_council", "capacity")
-    sums = _delay_sums(placed.select(*LINK_KEY, "capacity").distinct(), volumes, times)
+    council = ["scenario", "regional_council"]
+    # Spark's variance and covariance know no weights, so points of equal weight are summed up first.
+    moments = (
+        _delay_points(links, volumes, times)
+        .groupBy(*council, "weight")
+        .agg(
+            F.expr("sum(weight) AS n"),
+            *(F.expr(f"{measure}(x) AS {measure}_x") for measure in ("min", "max", "avg", "var_pop")),
+            F.expr("avg(y) AS avg_y"),
+            F.expr("covar_pop(x, y) AS covariance"),
+        )
+    )
+    whole = Window.partitionBy(*council)
+    means = {name: F.sum(F.expr(f"n * avg_{name}")).over(whole) / F.sum("n").over(whole) for name in ("x", "y")}
     return (
-        sums.join(roads, [*LINK_KEY, "capacity"])
-        .groupBy("scenario", "regional_council")
+        moments.withColumns(means)
+        .groupBy(*council, "x", "y")
         .agg(
-            F.expr("sum(n * link_rows) AS points"),
-            F.expr("min(least_x) < max(greatest_x) AS varies"),
-            *(F.expr(f"sum({name} * link_rows) / sum(n * link_rows) AS {name}") for name in ("x", "xx", "y", "xy")),
+            F.expr("sum(n) AS points"),
+            F.expr("min(min_x) < max(max_x) AS varies"),
+            F.expr("sum(n * (var_pop_x + (avg_x - x) * (avg_x - x))) AS xx"),
+            F.expr("sum(n * (covariance + (avg_x - x) * (avg_y - y))) AS xy"),
         )
         .where(F.col("points") >= least_points)
-        .withColumn("beta", F.expr("if(varies, try_divide(xy - x * y, xx - x * x), NULL)"))
-        .selectExpr("scenario", "regional_council", "points", "exp(y - beta * x) AS alpha", "beta")
+        .withColumn("beta", F.expr("if(varies, try_divide(xy, xx), NULL)"))
+        .selectExpr(*council, "points", "exp(y - beta * x) AS alpha", "beta")
     )
 
 
-def _delay_sums(capacities: DataFrame, volumes: DataFrame, times: DataFrame) -> DataFrame:
-    """Per link and capacity, the ``n`` points and their sums of log load ``x``, log delay ``y`` and products."""
+def _delay_points(links: DataFrame, volumes: DataFrame, times: DataFrame) -> DataFrame:
+    """The log load ``x`` of each link-hour, and the mean log delay ``y`` of the ``weight`` points that share it."""
+    placed = links.where(f"{HAS_CAPACITY} AND regional_council IS NOT NULL")
+    roads, traffic = link_variants(placed, "regional_council", "capacity"), profiles(volumes, "volume", KNOWN_CELL)
     # The logarithm is null for an hour that is no slower than the fastest.
     log_delay = f"ln({KNOWN_CELL} / free_seconds - 1)"
     delays = by_profile(times.withColumn("free_seconds", free_flow_seconds(RAW_CELL)), LINK_KEY).agg(
         *hourly(f"count({log_delay}) AS delays_{{h}}"), *hourly(f"sum({log_delay}) AS delay_{{h}}")
     )
+    [spread] = hot_products([(roads, LINK_KEY), (traffic, LINK_KEY)], fan_out=len(HOURS))
+    timed = spread_join(traffic, delays, LINK_KEY, hot_left=spread.right)
     hours = fan_out({name: f"{name}_{hour}" for name in ("volume", "delays", "delay")} for hour in HOURS)
     return (
-        join_many_to_one(profiles(volumes, "volume", KNOWN_CELL), capacities.join(delays, LINK_KEY), LINK_KEY)
-        .selectExpr(*LINK_KEY, "capacity", hours)
+        spread_join(roads, timed, LINK_KEY, "inner", *spread)
+        .selectExpr("scenario", "regional_council", "capacity", "link_rows", hours)
         .where("volume >= capacity / 2 AND delays > 0")
-        .withColumn("load", F.expr("ln(volume / capacity)"))
-        .groupBy(*LINK_KEY, "capacity")
-        .agg(
-            F.expr("sum(delays) AS n"),
-            F.expr("min(load) AS least_x"),
-            F.expr("max(load) AS greatest_x"),
-            F.expr("sum(delays * load) AS x"),
-            F.expr("sum(delays * load * load) AS xx"),
-            F.expr("sum(delay) AS y"),
-            F.expr("sum(load * delay) AS xy"),
-        )
+        .selectExpr("*", "ln(volume / capacity) AS x", "delay / delays AS y", "delays * link_rows AS weight")
     )

@@ -1,24 +1,31 @@
-"""Joins that stay parallel when one key holds a large part of a table.
+"""Joins that stay parallel when one key holds a large part of a table, or of the join's output.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Most joins here have
-a side that was just aggregated on the join key, so they salt their hot keys themselves.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it goes by the size of
+the input. Most joins here have a side that was just aggregated on the join key, and some multiply repeated keys,
+so they salt their hot keys themselves.
 """
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.sql import quoted
+
 _log = logging.getLogger(__name__)
 
 ROWS_PER_TASK = "spark.milepost.rowsPerTask"
 BROADCAST_BYTES = "spark.milepost.broadcastBytes"
 
 _SAMPLED_PER_TASK = 50
-_MOST_HOT_KEYS = 1000
+
+# Work is cut this much finer than the shuffle's partitions, so that hashing evens it out. A key outside the largest
+# that many per partition holds under that fraction of an average task's rows, which bounds the table of hot keys.
+_PIECES_PER_PARTITION = 16
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -30,56 +37,87 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@dataclass(frozen=True)
+def _most_pieces(spark: SparkSession) -> int:
+    return _PIECES_PER_PARTITION * shuffle_partitions(spark)
+
+
 class HotKeys:
-    """A predicate that ``marks`` the rows of hot keys, and over how many ``tasks`` each such key is spread."""
+    """A table of the hot values of some ``keys``, by their hash, with the number of pieces that each is cut into."""
 
-    marks: Column
-    tasks: int
+    def __init__(self, spark: SparkSession, keys: Sequence[str], pieces: Mapping[int, int]):
+        _log.info("Spreading %d hot values of %s", len(pieces), ", ".join(keys))
+        self.keys = list(keys)
+        self._table = spark.createDataFrame(list(pieces.items()), "_hot_hash long, _hot_pieces int")
 
+    def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with the number of pieces of their key under ``name``, which is 1 unless the key is hot."""
+        marked = rows.join(F.broadcast(self._table), F.xxhash64(*self.keys) == F.col("_hot_hash"), "left")
+        return marked.withColumn(name, F.coalesce("_hot_pieces", F.lit(1))).drop(*self._table.columns)
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys with more rows than one task should take; None if there are none."""
-    return listed_hot_keys(list_hot_keys(rows, keys), keys)
 
+class Spread(NamedTuple):
+    """How to cut the hot keys of either side of one join."""
 
-def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a key has so many rows that joining them to as many partners would overfill a task."""
-    return bool(list_hot_keys(rows, keys, math.isqrt(rows_per_task(rows.sparkSession))).take(1))
+    left: HotKeys | None
+    right: HotKeys | None
 
 
-def list_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
-    """The ``hash`` of each key with more than a task's ``limit`` of rows, and the ``tasks`` to spread it over.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with more rows than one task should take; None if there are none.
 
     It takes one pass over the key columns and counts a sample of them. The sample only steers how rows are
-    spread over tasks, never a result. A key outside the thousand largest holds under a thousandth of the table.
+    spread over tasks, never a result.
     """
-    limit = limit or rows_per_task(rows.sparkSession)
+    spark, limit = rows.sparkSession, rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
-    return (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hash"))
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    largest = counts.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(_most_pieces(spark))
+    return _if_any(spark, keys, {key: _pieces_for(spark, count / fraction) for key, count in largest})
+
+
+def hot_products(tables: Sequence[tuple[DataFrame, Sequence[str]]], fan_out: int = 1) -> list[Spread]:
+    """How to spread each join of a chain in which repeated keys multiply, and each result row makes ``fan_out`` more.
+
+    Every table comes with its join keys, which include those of the first. A key is hot by the product of its
+    counts. Each join cuts it into a grid whose cells are about square, which copies the fewest rows.
+    """
+    spark, common = tables[0][0].sparkSession, tables[0][1]
+    hashed = [
+        rows.select(F.xxhash64(*common).alias("key"), F.lit(side).alias("side"), F.xxhash64(*keys).alias("own_key"))
+        for side, (rows, keys) in enumerate(tables)
+    ]
+    sizes = (F.expr(f"coalesce(max(count) FILTER (WHERE side = {side}), 1)") for side in range(len(tables)))
+    largest = (
+        reduce(DataFrame.union, hashed)
+        .groupBy("key", "side", "own_key")
         .count()
-        .where(f"count > {limit * fraction}")
-        .orderBy(F.desc("count"))
-        .limit(_MOST_HOT_KEYS)
-        .selectExpr("hash", f"{shuffle_partitions(rows.sparkSession)} AS tasks")
+        .where("count > 1")
+        .groupBy("key")
+        .agg(F.array(*sizes).alias("sizes"), F.collect_list(F.struct("side", "own_key")).alias("repeated"))
+        .withColumn("output", F.expr(f"aggregate(sizes, {fan_out}D, (product, size) -> product * size)"))
+        .where(F.col("output") > rows_per_task(spark))
+        .orderBy(F.desc("output"))
+        .take(_most_pieces(spark))
     )
+    spreads = []
+    for side, (_, keys) in enumerate(tables[1:], 1):
+        left, right = {}, {}
+        for hot in largest:
+            cells, joined, joining = _pieces_for(spark, hot.output), math.prod(hot.sizes[:side]), hot.sizes[side]
+            left[hot.key] = min(joined, cells, math.ceil(math.sqrt(cells * joined / joining)))
+            across = min(joining, math.ceil(cells / left[hot.key]))
+            right |= {each.own_key: across for each in hot.repeated if each.side == side}
+        spreads.append(Spread(_if_any(spark, common, left), _if_any(spark, keys, right)))
+    return spreads
 
 
-def listed_hot_keys(listed: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys in a result of ``list_hot_keys``, which has at most a thousand rows."""
-    found = listed.collect()
-    if not found:
-        return None
-    _log.info("Spreading %d hot values of %s over %d tasks", len(found), ", ".join(keys), found[0].tasks)
-    return HotKeys(F.xxhash64(*keys).isin([row.hash for row in found]), found[0].tasks)
+def _pieces_for(spark: SparkSession, rows: float) -> int:
+    return min(_most_pieces(spark), math.ceil(_PIECES_PER_PARTITION * rows / rows_per_task(spark)))
 
 
-def any_hot(first: HotKeys | None, second: HotKeys | None) -> HotKeys | None:
-    """The keys that are hot in either of two tables, and so also in their join."""
-    return HotKeys(first.marks | second.marks, first.tasks) if first and second else first or second
+def _if_any(spark: SparkSession, keys: Sequence[str], pieces: Mapping[int, int]) -> HotKeys | None:
+    cut = {key: count for key, count in pieces.items() if count > 1}
+    return HotKeys(spark, keys, cut) if cut else None
 
 
 def spread_join(
@@ -87,38 +125,52 @@ def spread_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    *,
     hot_left: HotKeys | None = None,
     hot_right: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join that deals the rows of either side's ``hot_keys`` out over many tasks.
+    """An inner or left equi-join that deals the rows of either side's hot keys out over many tasks.
 
-    Their partners on the other side are copied to each of those tasks; other keys join as usual.
-    ``hot_left`` may go by some of the keys, while in a left join ``hot_right`` must be ``hot_keys(right, keys)``.
+    Their partners on the other side are copied to each of those tasks; other keys join as usual. ``hot_left`` may
+    go by some of the keys. In a left join, ``hot_right`` must go by all and name only keys that ``right`` has.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Cannot spread a {how} join")
     on = list(keys)
+    if not (hot_left or hot_right):
+        return left.join(right, on, how)
     if hot_left:
-        left, right = _deal(left, hot_left, "_left_salt"), _copy(right, hot_left, "_left_salt")
+        left, right = _deal(left, hot_left, "_left_salt"), _copy(right, hot_left, "_left_salt").drop("_copies")
         on.append("_left_salt")
-    if not hot_right:
-        return left.join(right, on, how).drop("_left_salt")
-    hot = HotKeys(hot_right.marks & F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys)), hot_right.tasks)
-    left, right = _copy(left, hot, "_right_salt"), _deal(right, hot, "_right_salt")
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, "_right_salt"], how)
-    # A key without nulls that is hot on the right has partners somewhere, so a copy that met none is not a miss.
-    return joined.where(F.col("_matched") | ~hot.marks).drop("_left_salt", "_right_salt", "_matched")
+    if hot_right:
+        left, right = _copy(left, hot_right, "_right_salt"), _deal(right, hot_right, "_right_salt")
+        on.append("_right_salt")
+    # A fixed number of partitions keeps adaptive execution from merging pieces that are small only before the join.
+    left, right = (side.repartition(shuffle_partitions(side.sparkSession), *on) for side in (left, right))
+    joined = left.join(right.withColumn("_matched", F.lit(True)), on, how)
+    if hot_right:
+        # A key that is hot on the right has partners somewhere unless it holds a null, so a lone copy is no miss.
+        unmatchable = " OR ".join(["_copies = 1", *(f"{quoted(key)} IS NULL" for key in keys)])
+        joined = joined.where(f"_matched OR _right_salt = 0 AND ({unmatchable})")
+    return joined.drop("_left_salt", "_right_salt", "_copies", "_matched")
 
 
 def _deal(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    # The input partition tells identical rows apart and, unlike a random number, is the same on a retry.
-    return rows.withColumn(salt, F.when(hot.marks, F.spark_partition_id() % hot.tasks).otherwise(0))
+    """Deal each task's hot rows round their pieces, which spreads even identical rows of one file.
+
+    They are sorted first, so that a task that is run again deals alike in whatever order its rows come.
+    """
+    marked = hot.with_pieces(rows, salt).sortWithinPartitions(F.when(F.col(salt) > 1, _row_hash(rows)))
+    return marked.withColumn(salt, F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), salt).cast("int"))
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    # Spark cannot hash a map, but it can hash its text.
+    columns = (f"string({quoted(name)})" if "map<" in kind else quoted(name) for name, kind in rows.dtypes)
+    return F.expr(f"xxhash64({', '.join(f'{column}, isnull({column})' for column in columns)})")
 
 
 def _copy(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    last = F.when(hot.marks, hot.tasks - 1).otherwise(0)
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
+    return hot.with_pieces(rows, "_copies").withColumn(salt, F.expr("explode(sequence(0, _copies - 1))"))
 
 
 def join_many_to_one(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -16,17 +16,11 @@ LINKS_WITH_PASSENGERS = statement(f"""
 SELECT {_TIMED_LINK}, coalesce(list_count(p), 0)::INT AS hours_with_passengers
 FROM joined WHERE mode IN ('bus', 'rail')""")
 
-LINK_VEHICLE_KM = statement("""
-SELECT scenario, mode, id, hour::INT AS hour, volume * length / 1000 AS vehicle_km FROM loaded_hours""")
+LINK_VEHICLE_KM = f"SELECT scenario, mode, id, hour, vehicle_km FROM ({LINK_HOURLY_MEASURES})"
 
-LINK_VC_RATIO = statement("""
-SELECT scenario, mode, id, hour::INT AS hour,
-       if(capacity = 0, if(volume > 0, 'Infinity'::DOUBLE, NULL), volume / capacity) AS vc_ratio
-FROM loaded_hours""")
+LINK_VC_RATIO = f"SELECT scenario, mode, id, hour, vc_ratio FROM ({LINK_HOURLY_MEASURES})"
 
-LINK_VEHICLE_HOURS = statement("""
-SELECT scenario, mode, id, hour::INT AS hour, volume * t[hour + 1] / 3600 AS vehicle_hours
-FROM loaded_hours LEFT JOIN times USING (scenario, mode, id)""")
+LINK_VEHICLE_HOURS = f"SELECT scenario, mode, id, hour, vehicle_hours FROM ({LINK_HOURLY_MEASURES})"
 
 LINK_PASSENGER_KM = f"""
 SELECT scenario, mode, id, hour, passenger_km FROM ({LINK_HOURLY_MEASURES}) WHERE mode IN ('bus', 'rail')"""
