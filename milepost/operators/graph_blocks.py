@@ -1,7 +1,6 @@
 """What one task does with its block of a graph. Spark cuts the blocks and carries results between them."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +12,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A search holds one time for each of its sources and nodes, and about this many at once.
 _CELLS_AT_ONCE = 16_000_000
+_WORTHWHILE_SHRINKAGE = 0.98
+_EDGE = ["tail", "head", "seconds"]
+
+# Each exit pairs the position of a port with another block that has the same node.
+PACKED_BLOCK = (
+    "scenario string, block int, tail array<long>, head array<long>, seconds array<double>, "
+    "port array<long>, stop array<boolean>, exit_port array<long>, exit_block array<int>"
+)
+
+# Times of a batch of sources at a block's ports: offered by a neighbour, or known at a stop or at another port.
+LOG_ENTRY = (
+    "scenario string, block int, batch int, kind string, source array<long>, node array<long>, seconds array<double>"
+)
+OFFER, AT_STOP, AT_BORDER = "offer", "stop", "border"
 
 
 def label_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -32,60 +45,99 @@ def label_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"scenario": scenario, "node": nodes, "label": nodes[label]})
 
 
-def bypass_junctions(key: tuple, edges: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
+def pack_block(key: tuple, edges: pd.DataFrame, ports: pd.DataFrame) -> pd.DataFrame:
+    """A block as one ``PACKED_BLOCK``: few edges with the same distances between its ports, and where those lead."""
+    if ports.empty:
+        return pd.DataFrame()
+    ports = ports.sort_values("node")
+    roads = bypass_junctions(edges[_EDGE], ports["node"].to_numpy())
+    exit_port = np.repeat(np.arange(len(ports)), ports["blocks"].map(len))
+    exit_block = np.concatenate(ports["blocks"].to_numpy())
+    onward = exit_block != key[1]
+    columns = [*(roads[name] for name in _EDGE), ports["node"], ports["stop"], exit_port[onward], exit_block[onward]]
+    return pd.DataFrame([(*key, *map(np.asarray, columns))])
+
+
+def bypass_junctions(edges: pd.DataFrame, kept: np.ndarray) -> pd.DataFrame:
     """Replace junctions by direct edges wherever that adds no edge, which leaves all other distances intact.
 
-    This removes dead ends, the nodes along a road and three-way junctions, except for those ``kept``.
+    This removes dead ends, the nodes along a road and three-way junctions, except for those ``kept``. A pass takes
+    out many at once, chosen by lot so that no two are neighbours, and passes go on while they shrink the block.
     """
-    outgoing, incoming = defaultdict(dict), defaultdict(dict)
-
-    def connect(tail: int, head: int, seconds: float) -> None:
-        if tail != head and seconds < outgoing[tail].get(head, np.inf):
-            outgoing[tail][head] = incoming[head][tail] = seconds
-
-    for edge in zip(edges["tail"].tolist(), edges["head"].tolist(), edges["seconds"].tolist()):
-        connect(*edge)
-    fixed = set(kept["node"].tolist())
-    waiting = sorted({*outgoing, *incoming})
-    while waiting:
-        node = waiting.pop()
-        sources, targets = incoming[node], outgoing[node]
-        if node in fixed or max(len(sources), len(targets)) > 4:
-            continue
-        detours = [(tail, head) for tail in sources for head in targets if tail != head]
-        if sum(head not in outgoing[tail] for tail, head in detours) > len(sources) + len(targets):
-            continue
-        for tail, head in detours:
-            connect(tail, head, sources[tail] + targets[head])
-        for tail in incoming.pop(node):
-            del outgoing[tail][node]
-        for head in outgoing.pop(node):
-            del incoming[head][node]
-        waiting.extend({*sources, *targets})
-    rows = [(*key, tail, head, seconds) for tail, targets in outgoing.items() for head, seconds in targets.items()]
-    return pd.DataFrame(rows, columns=["scenario", "block", "tail", "head", "seconds"])
+    nodes, ends = np.unique(edges[["tail", "head"]].to_numpy().T, return_inverse=True)
+    (tail, head), seconds = ends.reshape(2, -1), edges["seconds"].to_numpy()
+    free, draw, size_before = ~np.isin(nodes, kept), np.random.default_rng(0), np.inf
+    while True:
+        by_time = np.flatnonzero(tail != head)[np.argsort(seconds[tail != head])]
+        codes, fastest = np.unique((tail * len(nodes) + head)[by_time], return_index=True)
+        (tail, head), seconds = np.divmod(codes, len(nodes)), seconds[by_time[fastest]]
+        if len(codes) >= _WORTHWHILE_SHRINKAGE * size_before:
+            return pd.DataFrame({"tail": nodes[tail], "head": nodes[head], "seconds": seconds})
+        size_before = len(codes)
+        two_way = tail[np.isin(head * len(nodes) + tail, codes, assume_unique=True)]
+        ways_out, ways_in, u_turns = (np.bincount(end, minlength=len(nodes)) for end in (tail, head, two_way))
+        going = free & (ways_in * ways_out - u_turns <= ways_in + ways_out)
+        lot, rivals = draw.permutation(len(nodes)), going[tail] & going[head]
+        going[np.where(lot[tail] < lot[head], tail, head)[rivals]] = False
+        entering = np.flatnonzero(going[head])
+        choices = ways_out[head[entering]]
+        leaving = np.repeat(ways_out.cumsum()[head[entering]] - choices.cumsum(), choices) + np.arange(choices.sum())
+        entering, staying = np.repeat(entering, choices), ~(going[tail] | going[head])
+        seconds = np.concatenate([seconds[staying], seconds[entering] + seconds[leaving]])
+        tail, head = np.concatenate([tail[staying], tail[entering]]), np.concatenate([head[staying], head[leaving]])
+
+
+def take_offers(key: tuple, packed: pd.DataFrame, log: pd.DataFrame) -> pd.DataFrame:
+    """Carry the offers that beat a block's known times through it. Log what improves, and offer it onwards."""
+    scenario, own_block, batch = key
+    block, sources = packed.iloc[0], np.unique(np.concatenate(log["source"].to_numpy()))
+    known, offered = np.full((2, len(sources), len(block["port"])), np.inf)
+    for entry in log.itertuples():
+        cells = sources.searchsorted(entry.source), block["port"].searchsorted(entry.node)
+        np.minimum.at(offered if entry.kind == OFFER else known, cells, entry.seconds)
+    times = _carry(block, block["port"], np.where(offered < known, offered, np.inf), block["port"])
+
+    def entry_for(to_block: int, kind: str, better: np.ndarray, ports: np.ndarray) -> tuple:
+        row, column = np.nonzero(better[:, ports])
+        return scenario, to_block, batch, kind, sources[row], block["port"][ports[column]], times[row, ports[column]]
+
+    improved, found_here = times < known, times < np.minimum(known, offered)
+    entries = [
+        entry_for(own_block, AT_STOP, improved, np.flatnonzero(block["stop"])),
+        entry_for(own_block, AT_BORDER, improved, np.flatnonzero(~block["stop"])),
+        *(
+            entry_for(neighbour, OFFER, found_here, block["exit_port"][block["exit_block"] == neighbour])
+            for neighbour in np.unique(block["exit_block"])
+        ),
+    ]
+    return pd.DataFrame([entry for entry in entries if len(entry[-1])])
 
 
 def search_block(key: tuple, edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-    """Carry the times in ``starts`` through the block, for as many of their sources at once as fit in memory.
-
-    Returns the least time from each source to every reached head that is marked ``report``.
-    """
-    edges = edges.sort_values("tail")
-    nodes = np.unique(np.concatenate([edges["tail"], edges["head"], starts["node"]]))
-    heads, costs = nodes.searchsorted(edges["head"]), edges["seconds"].to_numpy()
-    first_edge = nodes.searchsorted(edges["tail"]).searchsorted(np.arange(len(nodes) + 1))
-    reported = np.unique(heads[edges["report"].to_numpy(dtype=bool)])
-    found = []
-    for _, some in starts.groupby(starts["source"].factorize()[0] * len(nodes) // _CELLS_AT_ONCE):
-        source_no, sources = some["source"].factorize()
-        times = np.full((len(sources), len(nodes)), np.inf)
-        np.minimum.at(times, (source_no, nodes.searchsorted(some["node"])), some["seconds"].to_numpy())
+    """Carry the times in ``starts`` through a block, giving the least time from each source to every reached head."""
+    (source_no, sources), (node_no, entrances) = starts["source"].factorize(), starts["node"].factorize()
+    given, heads = np.full((len(sources), len(entrances)), np.inf), edges["head"].unique()
+    np.minimum.at(given, (source_no, node_no), starts["seconds"].to_numpy())
+    times = _carry(edges, entrances, given, heads)
+    row, column = np.nonzero(np.isfinite(times))
+    reached = {"source": sources[row], "node": heads[column], "seconds": times[row, column]}
+    return pd.DataFrame({"scenario": key[0], **reached})
+
+
+def _carry(edges: pd.DataFrame | pd.Series, entrances: np.ndarray, given: np.ndarray, exits: np.ndarray) -> np.ndarray:
+    """From each source's times at the ``entrances`` to its times at the ``exits``, for as many at once as fit."""
+    by_tail = np.argsort(edges["tail"])
+    tails, heads, costs = (np.asarray(edges[name])[by_tail] for name in _EDGE)
+    nodes = np.unique(np.concatenate([tails, heads, entrances, exits]))
+    first_edge, heads = nodes.searchsorted(tails).searchsorted(np.arange(len(nodes) + 1)), nodes.searchsorted(heads)
+    found, active = np.full((len(given), len(exits)), np.inf), np.flatnonzero(np.isfinite(given).any(axis=1))
+    at_once = max(1, _CELLS_AT_ONCE // len(nodes))
+    for some in np.split(active, range(at_once, len(active), at_once)):
+        times = np.full((len(some), len(nodes)), np.inf)
+        times[:, nodes.searchsorted(entrances)] = given[some]
         _relax(times.ravel(), first_edge, heads, costs)
-        row, column = np.nonzero(np.isfinite(times[:, reported]))
-        reached = {"source": sources[row], "node": nodes[reported[column]], "seconds": times[row, reported[column]]}
-        found.append(pd.DataFrame({"scenario": key[0], **reached}))
-    return pd.concat(found) if found else pd.DataFrame()
+        found[some] = times[:, nodes.searchsorted(exits)]
+    return found
 
 
 def _relax(times: np.ndarray, first_edge: np.ndarray, heads: np.ndarray, costs: np.ndarray) -> None:

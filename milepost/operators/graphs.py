@@ -11,24 +11,23 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from milepost.operators import graph_blocks
 from milepost.operators.report import stack
 from milepost.operators.skew import hot_keys, rows_per_task, shuffle_partitions
-from milepost.workspace import IterationState, materialize
+from milepost.workspace import materialize, materialize_result, new_folder
 
 NODE_KEY = ["node", "scenario"]
 BLOCK_KEY = ["scenario", "block"]
 TIME_KEY = ["scenario", "source", "node"]
 
-_SOURCES_PER_TASK = 32
+# One task of a search has one block and one batch of sources.
+_SEARCH_KEY = [*BLOCK_KEY, "batch"]
+_SOURCES_PER_BATCH = 64
 _LEAST_EDGES_PER_BLOCK = 1000
 
-# A search keeps its edges in flat arrays, so its task takes this many times the usual number of rows.
-_SEARCH_BLOCK_FACTOR = 8
-
 
 def _blocks_needed(edges: DataFrame, tasks: int = 1) -> int:
     """Enough blocks to keep each within bounds, and to keep ``tasks`` busy if there are edges for that."""
@@ -36,10 +35,12 @@ def _blocks_needed(edges: DataFrame, tasks: int = 1) -> int:
     return max(1, math.ceil(count / rows_per_task(edges.sparkSession)), min(tasks, count // _LEAST_EDGES_PER_BLOCK))
 
 
-def _by_area(edges: DataFrame, nearby: Sequence[str]) -> list[Column | str]:
-    """An order to cut edges by. It keeps an area whole unless that is too large, as a cut inside severs many roads."""
-    hot = hot_keys(edges, ["scenario", *nearby])
-    return [*nearby, *(F.when(hot.marks, F.col(end)) for end in ("tail", "head") if hot)]
+def _by_area(edges: DataFrame, nearby: Sequence[str]) -> tuple[DataFrame, list[Column | str]]:
+    """The edges and an order to cut them by. An area stays whole unless it is too large, as a cut severs many roads."""
+    if not (hot := hot_keys(edges, ["scenario", *nearby])):
+        return edges, list(nearby)
+    inside = (F.when(F.col("pieces") > 1, F.col(end)) for end in ("tail", "head"))
+    return hot.with_pieces(edges, "pieces"), [*nearby, *inside]
 
 
 def connected_components(edges: DataFrame, nearby: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +50,8 @@ def connected_components(edges: DataFrame, nearby: Sequence[str] = ()) -> DataFr
     smaller graph, until nothing is left to merge. Edges with equal ``nearby`` columns start in one block.
     """
     edges = materialize(edges.select("scenario", "tail", "head", *nearby).distinct(), "edges")
-    order, blocks = _by_area(edges, nearby), _blocks_needed(edges, shuffle_partitions(edges.sparkSession))
+    blocks = _blocks_needed(edges, shuffle_partitions(edges.sparkSession))
+    edges, order = _by_area(edges, nearby)
     levels = []
     for level in itertools.count():
         in_blocks = edges.repartitionByRange(blocks, "scenario", *order).select("scenario", "tail", "head")
@@ -79,90 +81,88 @@ def times_between(edges: DataFrame, stops: DataFrame, nearby: Sequence[str] = ()
 
     Edges are directed and cost positive ``seconds``. ``stops`` has distinct ``scenario`` and ``node``.
     """
-    through_roads, _ = _bypass(_place_in_blocks(edges, nearby), stops)
-    starts = stops.selectExpr("scenario", "node AS source", "node", "0D AS seconds")
-    return _search(through_roads, starts, stops).join(stops, NODE_KEY, "left_semi")
+    blocks = place_in_blocks(edges, nearby)
+    starts = stops.selectExpr("scenario", "node AS source", "node")
+    return _search(blocks, _ports(blocks, stops), starts, [graph_blocks.AT_STOP])
 
 
 def times_from_nearest(edges: DataFrame, origins: DataFrame, nearby: Sequence[str] = ()) -> DataFrame:
     """Least ``seconds`` to every ``node`` that can be reached from any of its scenario's ``origins``."""
-    blocks = _place_in_blocks(edges, nearby)
-    through_roads, kept = _bypass(blocks, origins)
-    known = _search(through_roads, origins.selectExpr("scenario", "0L AS source", "node", "0D AS seconds"), kept)
-    # The borders now have their final times, so one more pass settles the junctions that were bypassed.
-    inside = _search_blocks(blocks.withColumn("report", F.lit(True)), known.join(kept, NODE_KEY), BLOCK_KEY)
+    blocks = place_in_blocks(edges, nearby)
+    ports, starts = _ports(blocks, origins), origins.selectExpr("scenario", "0L AS source", "node")
+    known = _search(blocks, ports, starts, [graph_blocks.AT_STOP, graph_blocks.AT_BORDER])
+    # The ports now have their final times, so one more pass settles the junctions inside each block.
+    paired = _cogroup(blocks, known.join(ports.select(*NODE_KEY, "block"), NODE_KEY), BLOCK_KEY)
+    inside = paired.applyInPandas(graph_blocks.search_block, "scenario string, source long, node long, seconds double")
     return stack(known, inside).groupBy(*NODE_KEY).agg(F.min("seconds").alias("seconds"))
 
 
-def _place_in_blocks(edges: DataFrame, nearby: Sequence[str]) -> DataFrame:
+def place_in_blocks(edges: DataFrame, nearby: Sequence[str]) -> DataFrame:
+    """The edges with their ``block``, which is the most that any task of a search ever holds of them."""
     blocks = _blocks_needed(edges, shuffle_partitions(edges.sparkSession))
-    in_blocks = edges.repartitionByRange(blocks, "scenario", *_by_area(edges, nearby))
+    edges, order = _by_area(edges, nearby)
+    in_blocks = edges.repartitionByRange(blocks, "scenario", *order)
     numbered = in_blocks.selectExpr("scenario", "spark_partition_id() AS block", "tail", "head", "seconds")
     return materialize(numbered, "blocks")
 
 
-def _merge_blocks(edges: DataFrame) -> DataFrame:
-    """Join each scenario's consecutive blocks into ones as large as a search can take."""
-    limit = _SEARCH_BLOCK_FACTOR * rows_per_task(edges.sparkSession)
-    edges_before = F.sum("count").over(Window.partitionBy("scenario").orderBy("block")) - F.col("count")
-    merged = edges.groupBy(*BLOCK_KEY).count().withColumn("merged", F.floor(edges_before / limit).cast("int"))
-    renumbered = edges.join(merged, BLOCK_KEY).selectExpr("scenario", "merged AS block", "tail", "head", "seconds")
-    return materialize(renumbered, "search-blocks")
-
-
-def _ports(blocks: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The nodes that matter outside their block, once per ``block``: on a ``border``, or ``wanted``."""
+def _ports(blocks: DataFrame, stops: DataFrame) -> DataFrame:
+    """The nodes that matter outside their block, once per ``block``: each ``stop``, and those in several ``blocks``."""
     ends = blocks.selectExpr("scenario", "block", "explode(array(tail, head)) AS node")
     ports = (
-        stack(ends, wanted.select(*NODE_KEY))
+        stack(ends, stops.select(*NODE_KEY))
         .groupBy(*NODE_KEY)
-        .agg(F.expr("collect_set(block) AS blocks"), F.expr("bool_or(block IS NULL) AS wanted"))
-        .where("wanted OR size(blocks) > 1")
-        .selectExpr(*NODE_KEY, "size(blocks) > 1 AS border", "explode(blocks) AS block")
+        .agg(F.expr("collect_set(block) AS blocks"), F.expr("bool_or(block IS NULL) AS stop"))
+        .where("stop OR size(blocks) > 1")
+        .selectExpr("*", "explode(blocks) AS block")
     )
     return materialize(ports, "ports")
 
 
-def _bypass(blocks: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A smaller graph with the same distances between the ports of the blocks, and those ports."""
-    kept = _ports(blocks, wanted)
-    paired = blocks.groupBy(*BLOCK_KEY).cogroup(kept.groupBy(*BLOCK_KEY))
-    return materialize(paired.applyInPandas(graph_blocks.bypass_junctions, blocks.schema), "through-roads"), kept
+def _search(blocks: DataFrame, ports: DataFrame, starts: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Least times from each ``source``, which starts at its nodes, to the ports of the given kinds."""
 
+    def least_times() -> DataFrame:
+        paired = _cogroup(blocks, ports, BLOCK_KEY)
+        packed = materialize(paired.applyInPandas(graph_blocks.pack_block, graph_blocks.PACKED_BLOCK), "through-roads")
+        log = _exchange_times(packed, _first_offers(starts, ports)).where(F.col("kind").isin(*kinds))
+        times = log.select("scenario", F.inline(F.arrays_zip("source", "node", "seconds")))
+        return times.groupBy(*TIME_KEY).agg(F.min("seconds").alias("seconds"))
 
-def _search(edges: DataFrame, starts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Least times from the starts to the wanted nodes, and to the borders of this search's own blocks.
+    return materialize_result(blocks.sparkSession, "times", least_times)
 
-    Blocks hand improved border times to their neighbours until none improves. A task takes one block and
-    one batch of sources, which bounds its memory and spreads a block that many sources pass through.
-    """
-    blocks = _merge_blocks(edges)
-    ports = _ports(blocks, wanted)
-    reported = ports.selectExpr(*BLOCK_KEY, "node AS head", "true AS report")
-    blocks = blocks.join(reported, ["head", *BLOCK_KEY], "left").fillna({"report": False})
-    borders = ports.where("border")
+
+def _first_offers(starts: DataFrame, ports: DataFrame) -> DataFrame:
     sources = starts.groupBy("scenario").agg(F.count_distinct("source").alias("n")).agg(F.max("n")).first()[0]
-    batch = F.pmod(F.hash("source"), F.lit(math.ceil((sources or 1) / _SOURCES_PER_TASK)))
-    state, known, frontier = IterationState("times"), starts, starts
-    while not frontier.isEmpty():
-        entering = frontier.join(ports, NODE_KEY).withColumn("batch", batch)
-        active = blocks.join(entering.select(*BLOCK_KEY, "batch").distinct(), BLOCK_KEY)
-        offers = _search_blocks(active, entering, [*BLOCK_KEY, "batch"]).withColumnRenamed("seconds", "offer")
-        known = state.advance(
-            stack(known, offers)
-            .groupBy(*TIME_KEY)
-            .agg(
-                F.expr("least(min(seconds), min(offer)) AS seconds"),
-                F.expr("min(seconds) IS NULL OR min(offer) < min(seconds) AS improved"),
-            )
-        )
-        frontier = known.where("improved").join(borders, NODE_KEY, "left_semi")
-    return known.select(*TIME_KEY, "seconds")
+    batch = F.pmod(F.hash("source"), F.lit(math.ceil((sources or 1) / _SOURCES_PER_BATCH)))
+    return (
+        starts.join(ports, NODE_KEY)
+        .groupBy(*BLOCK_KEY, batch.alias("batch"))
+        .agg(F.expr("collect_list(struct(source, node, 0D AS seconds)) AS times"))
+        .select(*_SEARCH_KEY, F.lit(graph_blocks.OFFER).alias("kind"), "times.source", "times.node", "times.seconds")
+    )
 
 
-def _search_blocks(edges: DataFrame, starts: DataFrame, task: Sequence[str]) -> DataFrame:
-    # Fresh aliases keep the two sides apart, as both may derive from the same table.
-    edges = edges.selectExpr(*(f"{name} AS {name}" for name in (*task, "tail", "head", "seconds", "report")))
-    starts = starts.selectExpr(*(f"{name} AS {name}" for name in (*task, "source", "node", "seconds")))
-    paired = edges.groupBy(*task).cogroup(starts.groupBy(*task))
-    return paired.applyInPandas(graph_blocks.search_block, "scenario string, source long, node long, seconds double")
+def _exchange_times(packed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Let blocks offer improved times to their neighbours until none improves, and return the log of it all.
+
+    A step runs only the tasks that have new offers, and appends only what they improve, as a few rows of arrays.
+    """
+    spark, folder = packed.sparkSession, new_folder(packed.sparkSession, "time-log")
+    for step in itertools.count():
+        entries.write.parquet(f"{folder}/step={step}")
+        log = spark.read.schema(f"{graph_blocks.LOG_ENTRY}, step int").parquet(folder)
+        offers = log.where((F.col("step") == step) & (F.col("kind") == graph_blocks.OFFER))
+        if offers.isEmpty():
+            return log
+        tasks = offers.select(*_SEARCH_KEY).distinct()
+        known = log.where(F.col("kind") != graph_blocks.OFFER).join(tasks, _SEARCH_KEY, "left_semi")
+        paired = _cogroup(packed.join(tasks, BLOCK_KEY), stack(known, offers), _SEARCH_KEY)
+        entries = paired.applyInPandas(graph_blocks.take_offers, graph_blocks.LOG_ENTRY)
+
+
+def _cogroup(left: DataFrame, right: DataFrame, key: Sequence[str]) -> PandasCogroupedOps:
+    # Fresh aliases keep the sides apart, and fixed partitions keep groups that are small but slow from being merged.
+    tasks = shuffle_partitions(left.sparkSession)
+    left, right = (side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key) for side in (left, right))
+    return left.cogroup(right)

@@ -8,7 +8,7 @@ from itertools import pairwise
 import pandas as pd
 import pytest
 
-from milepost.operators import graph_blocks
+from milepost.operators import graph_blocks, graphs
 from milepost.plans import routes
 from tests.support import assert_same_rows, link, profile, query, rows_of, write_tables
 
@@ -114,7 +114,7 @@ def test_a_block_search_gives_the_same_times_when_its_sources_take_turns(monkeyp
     monkeypatch.setattr(graph_blocks, "_CELLS_AT_ONCE", 70)
     found = graph_blocks.search_block(
         ("base-ref",),
-        pd.DataFrame(edges, columns=["tail", "head", "seconds"]).assign(report=True),
+        pd.DataFrame(edges, columns=["tail", "head", "seconds"]),
         pd.DataFrame({"source": range(30), "node": range(30), "seconds": 0.0}),
     )
     heads = {head for _, head, _ in edges}
@@ -122,6 +122,23 @@ def test_a_block_search_gives_the_same_times_when_its_sources_take_turns(monkeyp
     assert_same_rows([row[2:] for row in found.itertuples()], [row for row in expected if row[1] in heads])
 
 
+def test_a_grid_is_searched_in_many_blocks_of_which_none_is_a_large_part(spark):
+    draw, side = random.Random(5), 48
+    across = [(node, node + step) for node in range(side**2) for step in (1, side)]
+    streets = [(a, b) for a, b in across if b < side**2 and (b - a == side or b % side)]
+    edges = [(*ends, draw.uniform(10, 60)) for street in streets for ends in (street, street[::-1])]
+    rows = [("base-ref", *edge, f"{edge[0] // side // 12}-{edge[0] % side // 12}") for edge in edges]
+    table = spark.createDataFrame(rows, "scenario string, tail long, head long, seconds double, zone string")
+    sizes = [size for _, size in graphs.place_in_blocks(table, ["zone"]).groupBy("block").count().collect()]
+    assert max(sizes) < len(edges) / 4
+
+    stops = draw.sample(range(side**2), 70)
+    listed = spark.createDataFrame([("base-ref", stop) for stop in stops], "scenario string, node long")
+    times = {source: least_times(edges, [source]) for source in stops}
+    expected = [("base-ref", source, stop, times[source][stop]) for source in stops for stop in stops]
+    assert_same_rows(rows_of(graphs.times_between(table, listed, ["zone"])), expected)
+
+
 def test_zone_skims(spark, root):
     expected = []
     for (scenario,), edges in timed_edges(root).items():
