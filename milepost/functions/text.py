@@ -9,10 +9,28 @@ MISSING_WORDS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 _NUMBER = r"\A[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\z"
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 
+# A quote opens a field only at its start. Inside, a doubled quote stands for one.
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD_AND_END = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
-def csv_lines(content: str) -> str:
-    """The non-empty lines of a whole file, without byte-order mark and line ends."""
-    body = f"if(startswith({content}, '\ufeff'), substring({content}, 2), {content})"
+
+def without_byte_order_mark(text: str) -> str:
+    return f"if(startswith({text}, '﻿'), substring({text}, 2), {text})"
+
+
+def ends_inside_quotes(record: str) -> str:
+    """Whether a record has a quoted field that never closes."""
+    return f"(contains({record}, '\"') AND {record} RLIKE {literal(_ENDS_INSIDE_QUOTES)})"
+
+
+def csv_records(content: str, quoted_line_breaks: bool = False) -> str:
+    """The non-empty records of a whole file, without byte-order mark and line ends. Usually each is one line."""
+    body = without_byte_order_mark(content)
+    if quoted_line_breaks:
+        records = f"array_remove(regexp_extract_all({body}, {literal(_RECORD_AND_END)}, 1), '')"
+        return f"if(contains({content}, '\"'), {records}, {csv_records(content)})"
     return f"array_remove(split(replace({body}, '\\r\\n', '\\n'), '\\n'), '')"
 
 
@@ -25,6 +43,11 @@ def csv_fields(line: str) -> str:
     return f"if(contains({line}, '\"'), {fields}, split({line}, ','))"
 
 
+def is_unreadable_number(field: str) -> str:
+    """Whether a field is neither missing nor a number in a usual notation."""
+    return f"coalesce(NOT {typed(field, 'string')} RLIKE {literal(_NUMBER)}, false)"
+
+
 def typed(field: str, kind: str) -> str:
     """A field as string, double, bigint or geometry; null if missing, or if a number is in no usual notation.
 

@@ -4,18 +4,21 @@ Every file brings its own header, so columns are bound by name inside the plan,
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.hourly import hourly, hourly_array, or_zero, sum_over
-from milepost.functions.sql import fan_out, literal
-from milepost.functions.text import csv_fields, csv_lines, typed
-from milepost.operators.links import LINK_KEY, PROFILE_KEY, link_variants
+from milepost.functions.sql import fan_out, literal, one_of
+from milepost.functions.text import csv_fields, csv_records, ends_inside_quotes, is_unreadable_number, typed
+from milepost.operators.links import LINK_KEY, PROFILE_KEY
+from milepost.operators.report import stack
+from milepost.operators.skew import join_lookup
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.sources import schemas
 from milepost.sources.schemas import Layout
+from milepost.workspace import materialize
 
 FILE_KEY = ["scenario", "file_name"]
 
@@ -24,12 +27,28 @@ RECENCY = ["received_at", "file_id"]
 
 _LINES_PER_CHUNK = 1000
 
+# A quoted field that never closes runs to the end of the file, so it lies in the last record.
+_UNCLOSED = ends_inside_quotes("try_element_at(lines, -1)")
 
-def current_files(deliveries: DataFrame, names: list[str]) -> DataFrame:
-    """The latest delivery of each scenario's files with these names. Choosing it reads no content."""
-    wanted = deliveries.where(F.col("file_name").isin(names))
-    latest = wanted.groupBy(*FILE_KEY).agg(F.max_by("file_id", F.struct(*RECENCY)).alias("file_id"))
-    return wanted.join(latest, "file_id", "left_semi")
+
+def current_files(deliveries: DataFrame, quoted_line_breaks: bool = False) -> DataFrame:
+    """The latest delivery of each file with its records in ``lines``, and the first of them as its ``header``.
+
+    The replaced deliveries are found without reading any content. As long as their ids are few enough to broadcast,
+    no content is shuffled to leave them out.
+    """
+    latest = deliveries.groupBy(*FILE_KEY).agg(F.max_by("file_id", F.struct(*RECENCY)).alias("file_id"))
+    replaced = deliveries.join(latest, "file_id", "left_anti").selectExpr("file_id", "true AS replaced")
+    return (
+        join_lookup(deliveries, materialize(replaced, "replaced-files"), ["file_id"])
+        .where("replaced IS NULL")
+        .selectExpr(*FILE_KEY, f"{csv_records('content', quoted_line_breaks)} AS lines")
+        .selectExpr("*", f"{csv_fields('get(lines, 0)')} AS header")
+    )
+
+
+def named(files: DataFrame, *names: str) -> DataFrame:
+    return files.where(F.col("file_name").isin(*names))
 
 
 def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -40,8 +59,7 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     """
     positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in layout.types)
     chunks = (
-        _with_lines(files)
-        .selectExpr(*FILE_KEY, "lines", f"array({positions}) AS positions")
+        files.selectExpr(*FILE_KEY, "lines", f"array({positions}) AS positions")
         .selectExpr("*", f"explode(sequence(1, greatest(size(lines) - 1, 1), {_LINES_PER_CHUNK})) AS first_row")
         .selectExpr(*FILE_KEY, "positions", "first_row", f"slice(lines, first_row + 1, {_LINES_PER_CHUNK}) AS lines")
         .repartition(*FILE_KEY, "first_row")
@@ -70,26 +88,21 @@ def _typed_columns(records: DataFrame, layout: Layout) -> DataFrame:
     return records.selectExpr(*FILE_KEY, "row_no", *converted).selectExpr(*FILE_KEY, "row_no", *columns)
 
 
-def _with_lines(files: DataFrame) -> DataFrame:
-    lined = files.selectExpr(*FILE_KEY, f"{csv_lines('content')} AS lines")
-    return lined.selectExpr("*", f"{csv_fields('get(lines, 0)')} AS header")
-
-
-def parse_links(deliveries: DataFrame) -> DataFrame:
+def parse_links(files: DataFrame) -> DataFrame:
     layout = schemas.link_layout()
-    return parse_files(current_files(deliveries, [schemas.LINK_FILE]), layout).drop("file_name", *layout.optional)
+    return parse_files(named(files, schemas.LINK_FILE), layout).drop("file_name", *layout.optional)
 
 
-def parse_trips(deliveries: DataFrame) -> DataFrame:
-    return parse_files(current_files(deliveries, [schemas.TRIP_FILE]), schemas.trip_layout()).drop("file_name")
+def parse_trips(files: DataFrame) -> DataFrame:
+    return parse_files(named(files, schemas.TRIP_FILE), schemas.trip_layout()).drop("file_name")
 
 
-def parse_population(deliveries: DataFrame) -> DataFrame:
+def parse_population(files: DataFrame) -> DataFrame:
     """Persons and households in one table, told apart by ``kind``, each with nulls in the other's columns."""
     layout = schemas.person_layout().plus(**schemas.household_layout().types)
     own_columns = {"person": ("student_status", "labour_force_status"), "household": ("household_id", "income_band")}
     return (
-        parse_files(current_files(deliveries, [schemas.PERSON_FILE, schemas.HOUSEHOLD_FILE]), layout)
+        parse_files(named(files, schemas.PERSON_FILE, schemas.HOUSEHOLD_FILE), layout)
         .withColumn("kind", F.when(F.col("file_name") == schemas.PERSON_FILE, "person").otherwise("household"))
         .selectExpr(
             "scenario",
@@ -102,33 +115,36 @@ def parse_population(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def parse_matrices(deliveries: DataFrame, modes_by_measure: Mapping[str, tuple[str, ...]]) -> DataFrame:
+def parse_matrices(files: DataFrame, names: Sequence[str], layout: Layout = schemas.profile_layout()) -> DataFrame:
     """The records of hourly matrices with their ``measure`` and ``mode``, the hours still in columns 0 to 23."""
-    names = [schemas.profile_file(measure, mode) for measure, modes in modes_by_measure.items() for mode in modes]
     return (
-        parse_files(current_files(deliveries, names), schemas.profile_layout())
+        parse_files(named(files, *names), layout)
         .withColumn("measure", F.regexp_extract("file_name", schemas.PROFILE_FILE_PATTERN, 1))
         .withColumn("mode", F.regexp_extract("file_name", schemas.PROFILE_FILE_PATTERN, 2))
-        .drop("file_name")
     )
 
 
-def parse_hourly(deliveries: DataFrame) -> DataFrame:
+def matrix_names(modes_by_measure: Mapping[str, Sequence[str]] | None = None) -> list[str]:
+    """The files of the given hourly matrices, or of all that a model run can have."""
+    chosen = modes_by_measure or dict.fromkeys(schemas.PROFILE_MEASURES, schemas.NETWORK_MODES)
+    return [schemas.profile_file(measure, mode) for measure, modes in chosen.items() for mode in modes]
+
+
+def parse_hourly(files: DataFrame) -> DataFrame:
     """All hourly matrices in long form: a ``value`` per record and ``hour``."""
-    matrices = parse_matrices(deliveries, dict.fromkeys(schemas.PROFILE_MEASURES, schemas.NETWORK_MODES))
+    matrices = parse_matrices(files, matrix_names())
     cells = F.posexplode(hourly_array("`{h}`")).alias("hour", "value")
     return matrices.select("scenario", "measure", "mode", "row_no", "link_id", cells)
 
 
-def audit_folders(deliveries: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+def audit_folders(files: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Whether each file that a scenario needs is ``missing``, ``empty``, has a ``bad_header`` or is ``ok``."""
     needed = schemas.folder_files(settings)
     expected = fan_out(
         {"file_name": literal(name), "required": f"array({', '.join(map(literal, layout.required))})"}
         for name, layout in needed.items()
     )
-    files = _with_lines(current_files(deliveries, list(needed)))
-    found = files.selectExpr(*FILE_KEY, "header", "size(lines) AS records")
+    found = named(files, *needed).selectExpr(*FILE_KEY, "header", "size(lines) AS records")
     status = (
         F.when(F.isnull("records"), "missing")
         .when(F.col("records") == 0, "empty")
@@ -136,7 +152,7 @@ def audit_folders(deliveries: DataFrame, settings: ReportSettings = DEFAULTS) ->
         .otherwise("ok")
     )
     return (
-        deliveries.select("scenario")
+        files.select("scenario")
         .distinct()
         .selectExpr("scenario", expected)
         .join(found, FILE_KEY, "left")
@@ -145,48 +161,79 @@ def audit_folders(deliveries: DataFrame, settings: ReportSettings = DEFAULTS) ->
     )
 
 
-def run_totals(deliveries: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+def incomplete_folders(files: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """The needed files that keep a scenario from being reported, with the audit's ``status`` or ``unclosed_quote``."""
+    unclosed = _unclosed_quotes(named(files, *schemas.folder_files(settings))).select(*FILE_KEY, "reason")
+    audited = audit_folders(files, settings).join(unclosed, FILE_KEY, "left")
+    return audited.selectExpr(*FILE_KEY, "coalesce(reason, status) AS status").where("status != 'ok'")
+
+
+def faulty_fields(files: DataFrame) -> DataFrame:
+    """Each unreadable number with its record, ``column_name`` and ``field_text``, and each quote that never closes."""
+    links = schemas.link_layout()
+    numeric_columns = {
+        (schemas.LINK_FILE,): [name for name in links.numeric if name in links.required],
+        tuple(matrix_names()): schemas.profile_layout().numeric,
+        (schemas.TRIP_FILE,): schemas.trip_layout().numeric,
+        (schemas.PERSON_FILE, schemas.HOUSEHOLD_FILE): schemas.person_layout().numeric,
+    }
+    files_with = {column: names for names, columns in numeric_columns.items() for column in columns}
+    files = named(files, *(name for names in numeric_columns for name in names))
+    closed = files.withColumn("lines", F.expr(f"if({_UNCLOSED}, slice(lines, 1, size(lines) - 1), lines)"))
+    fields = fan_out(
+        {"column_name": literal(column), "field_text": f"if({one_of('file_name', names)}, `{column}`, NULL)"}
+        for column, names in files_with.items()
+    )
+    unreadable = (
+        parse_files(closed, Layout(dict.fromkeys(files_with, "string")))
+        .selectExpr(*FILE_KEY, "row_no", fields, "'unreadable_number' AS reason")
+        .where(is_unreadable_number("field_text"))
+    )
+    return stack(unreadable, _unclosed_quotes(files))
+
+
+def _unclosed_quotes(files: DataFrame) -> DataFrame:
+    return files.where(_UNCLOSED).selectExpr(*FILE_KEY, "size(lines) - 1L AS row_no", "'unclosed_quote' AS reason")
+
+
+def run_totals(files: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Whole-day private vehicle and passenger travel, trips and persons of every delivered scenario.
 
-    Trip and person files are only counted, not parsed. A missing file adds nothing.
+    Link tables and matrices are parsed in one pass, and meet in aggregates by link instead of in joins. Trip and
+    person files are only counted. A missing file adds nothing.
     """
     private, transit = tuple(settings.private_modes), tuple(settings.transit_modes)
-    flows = (
-        parse_matrices(deliveries, {"volumes": private + transit, "times": private, "passengers": transit})
-        .withColumnRenamed("link_id", "id")
+    names = [schemas.LINK_FILE, *matrix_names({"volumes": private + transit, "times": private, "passengers": transit})]
+    is_link = f"file_name = {literal(schemas.LINK_FILE)}"
+    travel = (
+        parse_matrices(files, names, schemas.profile_layout().plus(id="string", length="double"))
+        .withColumn("id", F.expr(f"if({is_link}, id, link_id)"))
         .groupBy(*PROFILE_KEY)
         .agg(
+            F.expr(f"count_if({is_link}) AS link_rows"),
+            F.expr(f"sum(if({is_link}, length, NULL)) AS metres"),
             F.expr("count_if(measure = 'volumes') AS volume_rows"),
             F.sum(F.when(F.col("measure") == "passengers", sum_over("`{h}`"))).alias("passengers"),
             *hourly("sum(if(measure = 'volumes', `{h}`, NULL)) AS volume_{h}"),
             *hourly("sum(if(measure = 'times', `{h}`, NULL)) AS seconds_{h}"),
         )
-        .select(
-            *LINK_KEY,
-            F.when(F.col("mode").isin(*private), sum_over("volume_{h}")).alias("vehicles"),
-            sum_over("volume_{h} * seconds_{h}").alias("vehicle_seconds"),
-            F.expr("passengers * volume_rows AS passengers"),
-        )
-    )
-    travel = (
-        link_variants(parse_links(deliveries))
-        .join(flows, LINK_KEY)
-        .groupBy("scenario")
+        .groupBy(*LINK_KEY)
         .agg(
-            (F.sum(or_zero("vehicles * metres")) / 1000).alias("vehicle_km"),
-            (F.sum(or_zero("vehicle_seconds * link_rows")) / 3600).alias("vehicle_hours"),
-            (F.sum(or_zero("passengers * metres")) / 1000).alias("passenger_km"),
+            *(F.expr(f"sum(if(id IS NULL, NULL, {name})) AS {name}") for name in ("link_rows", "metres")),
+            F.sum(F.when(F.col("mode").isin(*private), sum_over("volume_{h}"))).alias("vehicles"),
+            F.sum(sum_over("volume_{h} * seconds_{h}")).alias("vehicle_seconds"),
+            F.expr("sum(passengers * volume_rows) AS passengers"),
+        )
+        .select(
+            "scenario",
+            or_zero("vehicles * metres / 1000").alias("vehicle_km"),
+            or_zero("vehicle_seconds * link_rows / 3600").alias("vehicle_hours"),
+            or_zero("passengers * metres / 1000").alias("passenger_km"),
         )
     )
-    counted = {"trips": schemas.TRIP_FILE, "persons": schemas.PERSON_FILE}
     records = (
-        _with_lines(current_files(deliveries, list(counted.values())))
-        .groupBy("scenario")
-        .agg(*(_data_records(file_name).alias(name) for name, file_name in counted.items()))
+        named(files, file_name).selectExpr("scenario", f"greatest(size(lines) - 1, 0) AS {total}")
+        for total, file_name in {"trips": schemas.TRIP_FILE, "persons": schemas.PERSON_FILE}.items()
     )
-    scenarios = deliveries.select("scenario").distinct()
-    return scenarios.join(travel, "scenario", "left").join(records, "scenario", "left").fillna(0)
-
-
-def _data_records(file_name: str) -> Column:
-    return F.sum(F.when(F.col("file_name") == file_name, F.expr("greatest(size(lines) - 1, 0)")))
+    parts = stack(travel, *records, files.select("scenario"))
+    return parts.groupBy("scenario").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]))

@@ -38,7 +38,7 @@ def region_name_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_report_coverage(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Account for every trip: reported, or left out of the trip indicators and why."""
-    return audits.trip_report_coverage(ModelOutputs(spark, root, boundaries=settings.boundaries).trips(), settings)
+    return audits.trip_report_coverage(ModelOutputs(spark, root, settings=settings).trips(), settings)
 
 
 def boundary_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:

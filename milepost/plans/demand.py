@@ -11,7 +11,7 @@ from milepost.sources.outputs import ModelOutputs
 
 
 def _trips(spark: SparkSession, root: str, settings: ReportSettings) -> DataFrame:
-    return ModelOutputs(spark, root, boundaries=settings.boundaries).trips()
+    return ModelOutputs(spark, root, settings=settings).trips()
 
 
 def mode_shares(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
@@ -47,7 +47,7 @@ def trips_under_way(
 
 def per_capita_travel(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Daily car kilometres and trips per resident, from each region's network, trip and demographic data."""
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     return demand.per_capita_travel(
         outputs.links(), outputs.volumes(["pv"]), outputs.trips(), outputs.persons(), area_names(outputs), settings
     )
@@ -89,7 +89,7 @@ def trip_chain_breaks(spark: SparkSession, root: str, *, settings: ReportSetting
 
 def commute_self_containment(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Work trips staying within, leaving and entering each region, set against its employed residents."""
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     return commuting.self_containment(outputs.trips(), outputs.persons(), area_names(outputs), settings)
 
 

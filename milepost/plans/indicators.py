@@ -97,7 +97,7 @@ def _private(
     spark: SparkSession, root: str, settings: ReportSettings, mode: str, topic: _Topic, *totals: str
 ) -> DataFrame:
     settings = replace(settings, private_modes=(mode,), transit_modes=())
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     sums = regional_totals(outputs.links(), outputs.volumes([mode]), outputs.times([mode]), settings=settings)
     return report_rows(sums, topic(settings, totals))
 
@@ -120,7 +120,7 @@ def lane_km(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAUL
 def _supply(spark: SparkSession, root: str, settings: ReportSettings, *totals: str) -> DataFrame:
     # Only the presence of a volume row matters, and a period without hours reads no hour column.
     settings = replace(settings, private_modes=settings.private_modes[:1], transit_modes=(), link_periods={"any": ()})
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     sums = regional_totals(outputs.links(), outputs.volumes(settings.private_modes), settings=settings)
     return report_rows(sums, supply_indicators(settings, totals))
 
@@ -147,7 +147,7 @@ def passenger_hours(spark: SparkSession, root: str, *, settings: ReportSettings
 
 def _transit(spark: SparkSession, root: str, settings: ReportSettings, total: str) -> DataFrame:
     settings, modes = replace(settings, private_modes=()), settings.transit_modes
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     profiles = outputs.volumes(modes), outputs.times(modes), outputs.passengers(modes)
     return report_rows(regional_totals(outputs.links(), *profiles, settings), transit_indicators(settings, [total]))
 
@@ -168,7 +168,7 @@ def trip_mode_counts(spark: SparkSession, root: str, *, settings: ReportSettings
 
 
 def _trips(spark: SparkSession, root: str, settings: ReportSettings, measure: str) -> DataFrame:
-    return trip_report(ModelOutputs(spark, root, boundaries=settings.boundaries).trips(), settings, [measure])
+    return trip_report(ModelOutputs(spark, root, settings=settings).trips(), settings, [measure])
 
 
 def population(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
@@ -197,5 +197,5 @@ def employment(spark: SparkSession, root: str, *, settings: ReportSettings = DEF
 
 
 def _residents(spark: SparkSession, root: str, settings: ReportSettings, count: str) -> DataFrame:
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     return demographics_report(outputs.persons(), outputs.households(), area_names(outputs), settings, [count])

@@ -31,8 +31,8 @@ class FileStore:
         """
         fresh = delivered.join(self.log.read(), "file_id", "left_anti")
         if not fresh.isEmpty():
-            self.files.upsert(fresh.select(*DELIVERIES.types))
-            self.log.upsert(fresh.select("file_id", *FILE_KEY))
+            self.files.commit(fresh.select(*DELIVERIES.types))
+            self.log.commit(fresh.select("file_id", *FILE_KEY))
 
     def inventory(self) -> DataFrame:
         """Each stored file with its number of ``deliveries``, its size and its checksum."""
@@ -59,43 +59,47 @@ def scenario_folder_sync(spark: SparkSession, root: str, *, loads: int = 2, stor
     return store.inventory()
 
 
+def _current_files(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.current_files(ModelOutputs(spark, root).deliveries())
+
+
 def scenario_folder_audit(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Check that every delivered scenario has the files and the columns that the reports need."""
-    return deliveries.audit_folders(ModelOutputs(spark, root).deliveries(), settings)
+    return deliveries.audit_folders(_current_files(spark, root), settings)
 
 
 def read_network_files(spark: SparkSession, root: str, *, table_path: str | None = None) -> DataFrame:
     """Read the link tables of all delivered scenarios from raw CSV into one typed table."""
-    rows = deliveries.parse_links(ModelOutputs(spark, root).deliveries())
+    rows = deliveries.parse_links(_current_files(spark, root))
     return write_table(rows, table_path or new_folder(spark, "links"))
 
 
 def read_hourly_files(spark: SparkSession, root: str, *, table_path: str | None = None) -> DataFrame:
     """Read all delivered volume, time and passenger matrices from raw CSV into one long typed table."""
-    rows = deliveries.parse_hourly(ModelOutputs(spark, root).deliveries())
+    rows = deliveries.parse_hourly(_current_files(spark, root))
     return write_table(rows, table_path or new_folder(spark, "link-hours"))
 
 
 def read_trip_files(spark: SparkSession, root: str, *, table_path: str | None = None) -> DataFrame:
     """Read the trip logs of all delivered scenarios from raw CSV into one typed table, rejecting no record."""
-    rows = deliveries.parse_trips(ModelOutputs(spark, root).deliveries())
+    rows = deliveries.parse_trips(_current_files(spark, root))
     return write_table(rows, table_path or new_folder(spark, "trips"))
 
 
 def read_population_files(spark: SparkSession, root: str, *, table_path: str | None = None) -> DataFrame:
     """Read the persons and households of all delivered scenarios from raw CSV, with integer area codes."""
-    rows = deliveries.parse_population(ModelOutputs(spark, root).deliveries())
+    rows = deliveries.parse_population(_current_files(spark, root))
     return write_table(rows, table_path or new_folder(spark, "population"))
 
 
 def calibration_run_totals(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Headline totals of any number of calibration runs, straight from their raw files."""
-    return deliveries.run_totals(ModelOutputs(spark, root).deliveries(), settings)
+    return deliveries.run_totals(_current_files(spark, root), settings)
 
 
 def prepare_trips(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Turn the valid trips of the log into analysis rows with hours, kilometres, period and mode group."""
-    return trips.prepare_trips(ModelOutputs(spark, root, boundaries=settings.boundaries).trips(), settings)
+    return trips.prepare_trips(ModelOutputs(spark, root, settings=settings).trips(), settings)
 
 
 def rejected_trips(

@@ -11,7 +11,7 @@ def mode_choice_model(
     spark: SparkSession, root: str, *, base: str = BASE, future: str = FUTURE, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """Learn mode choice from the base and predict it for future trips, as unchanged behaviour would give it."""
-    trips = ModelOutputs(spark, root, [base, future], settings.boundaries).trips()
+    trips = ModelOutputs(spark, root, [base, future], settings).trips()
     return models.predict_mode_choice(trips, base, future, settings)
 
 

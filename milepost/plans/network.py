@@ -21,7 +21,7 @@ def congested_links(
     spark: SparkSession, root: str, *, mode: str = "pv", settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """The links whose mean volume over capacity in a period is above a congestion threshold."""
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     return congestion.congested_links(outputs.links(), outputs.volumes([mode]), settings)
 
 

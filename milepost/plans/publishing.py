@@ -61,7 +61,7 @@ def report_store_upsert(
     settings: ReportSettings = DEFAULTS,
 ) -> DataFrame:
     """Publish the trip report as it stood at ``cutoff``, then replace only the scenarios with later trips."""
-    trips = ModelOutputs(spark, root, boundaries=settings.boundaries).trips()
+    trips = ModelOutputs(spark, root, settings=settings).trips()
     store = TripReportStore(spark, store_path or new_folder(spark, "report-store"), settings)
     early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
     store.publish(1, trips.where(early), is_new=early)
@@ -117,13 +117,13 @@ class ScenarioBatch:
         for wave in batched(islice(names, max_scenarios), wave_size):
             rows = FAMILIES[family](self._outputs(wave), self.settings)
             self.reports[family].replace(rows.withColumnsRenamed({**HEADINGS, "value": "Value"}))
-            self.ledgers[family].upsert(scenarios.where(F.col("scenario").isin(*wave)))
+            self.ledgers[family].commit(scenarios.where(F.col("scenario").isin(*wave)))
             finished += len(wave)
             _log.info("Finished %s for %d scenarios in this run", family, finished)
         return finished
 
     def _outputs(self, scenarios: Sequence[str] | None) -> ModelOutputs:
-        return ModelOutputs(self.spark, self.root, scenarios, self.settings.boundaries)
+        return ModelOutputs(self.spark, self.root, scenarios, self.settings)
 
 
 def resumable_scenario_batch(

@@ -43,7 +43,7 @@ def all_indicators(
     spark: SparkSession, root: str, *, scenarios: Sequence[str] | None = None, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """Every network, trip and demographic indicator of every scenario, in one long report."""
-    outputs = ModelOutputs(spark, root, scenarios, settings.boundaries)
+    outputs = ModelOutputs(spark, root, scenarios, settings).require_scenarios()
     return stack(*concurrently(spark, *(partial(family, outputs, settings) for family in FAMILIES.values())))
 
 
@@ -137,7 +137,7 @@ def trip_scenario_report(
     settings: ReportSettings = DEFAULTS,
 ) -> DataFrame:
     """The trip indicators alone, scenarios side by side, written as CSV with ``nan`` for a null region."""
-    indicators = trip_rows(ModelOutputs(spark, root, scenarios, settings.boundaries), settings)
+    indicators = trip_rows(ModelOutputs(spark, root, scenarios, settings).require_scenarios(), settings)
     report = materialize(comparison.side_by_side(indicators, scenarios), "trip-report")
     sinks.write_report_csv(sinks.with_text_keys(report), csv_path or new_folder(spark, "trip-report-csv"))
     return comparison.with_plain_names(report)
@@ -171,7 +171,7 @@ def _family_report(
     scenario: str | None,
     settings: ReportSettings,
 ) -> DataFrame:
-    outputs = ModelOutputs(spark, root, None if scenario is None else [scenario], settings.boundaries)
+    outputs = ModelOutputs(spark, root, None if scenario is None else [scenario], settings).require_scenarios()
     report = family(outputs, settings)
     return report if scenario is None else comparison.of_scenario(report, scenario)
 
@@ -188,5 +188,5 @@ def public_transport_report(spark: SparkSession, root: str, *, settings: ReportS
 
 def household_income_bands(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Households with high, medium and low income per region, in report form."""
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     return demographics.household_income_bands(outputs.households(), area_names(outputs), settings)

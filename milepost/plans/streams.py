@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 from milepost.functions.hourly import each_hour, sum_over
 from milepost.settings import LINK_PERIODS
 from milepost.sources.outputs import ModelOutputs
+from milepost.sources.storage import StoragePath
+from milepost.sources.stores import state_partitions
 from milepost.sources.streams import replay
 from milepost.streaming import deliveries, links, trips
 from milepost.streaming.runner import StreamTarget
 from milepost.workspace import new_folder
 
 
-def _target(spark: SparkSession, folder: str | None) -> StreamTarget:
-    return StreamTarget(folder or new_folder(spark, "stream"))
+def _target(spark: SparkSession, root: str, table: str, folder: str | None) -> StreamTarget:
+    """A query's folder, with as many partitions of state as its main table calls for."""
+    source = StoragePath(spark, f"{root}/{table}.parquet")
+    partitions = state_partitions(spark, source.size() if source.exists() else 0)
+    return StreamTarget(folder or new_folder(spark, "stream"), partitions=partitions)
 
 
 def stream_trip_indicators(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Keep trip counts, mean distance and mean time per origin council current while trips arrive."""
-    target = _target(spark, folder)
+    target = _target(spark, root, "joined_trips", folder)
     return trips.keep_trip_indicators(replay(spark, root, "joined_trips", target.folder), target).finish()
 
 
@@ -30,7 +35,7 @@ def stream_departure_windows(
     spark: SparkSession, root: str, *, length: str = "1 hour", slide: str = "15 minutes", folder: str | None = None
 ) -> DataFrame:
     """Follow departures per council in sliding windows of the simulated day while a run reports its trips."""
-    target = _target(spark, folder)
+    target = _target(spark, root, "joined_trips", folder)
     arriving = replay(spark, root, "joined_trips", target.folder)
     return trips.keep_departure_windows(arriving, target, length, slide).finish()
 
@@ -39,13 +44,13 @@ def stream_journey_sessions(
     spark: SparkSession, root: str, *, transfer_seconds: int = 900, folder: str | None = None
 ) -> DataFrame:
     """Link each traveller's arriving trips into journeys, treating short stops as transfers."""
-    target = _target(spark, folder)
+    target = _target(spark, root, "joined_trips", folder)
     return trips.keep_journeys(replay(spark, root, "joined_trips", target.folder), target, transfer_seconds).finish()
 
 
 def stream_trip_dedup(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Land each delivered trip once, and return the stored rows and distinct trip ids per destination zone."""
-    target = _target(spark, folder)
+    target = _target(spark, root, "joined_trips", folder)
     stored = trips.land_distinct_trips(replay(spark, root, "joined_trips", target.folder), target).finish()
     counts = [F.count("*").alias("stored_rows"), F.count_distinct("trip_id").alias("trip_ids")]
     return stored.groupBy("scenario", "end_sa2").agg(*counts)
@@ -53,14 +58,14 @@ def stream_trip_dedup(spark: SparkSession, root: str, *, folder: str | None = No
 
 def stream_vehicle_km(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Keep vehicle kilometres per region current while hourly volumes arrive for a known network."""
-    target = _target(spark, folder)
+    target = _target(spark, root, "link_volumes", folder)
     volumes = replay(spark, root, "link_volumes", target.folder)
     return links.keep_vehicle_km(volumes, ModelOutputs(spark, root).links(), target).finish()
 
 
 def stream_volume_upsert(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Keep the latest volume profile of each link, and return its morning and daily totals and its gaps."""
-    target = _target(spark, folder)
+    target = _target(spark, root, "link_volumes", folder)
     stored = links.keep_latest_volumes(replay(spark, root, "link_volumes", target.folder), target).finish()
     return stored.select(
         "scenario",
@@ -74,14 +79,12 @@ def stream_volume_upsert(spark: SparkSession, root: str, *, folder: str | None =
 
 def stream_passenger_hours(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Pair passenger loads with travel times that arrive separately, giving passenger hours per link."""
-    target, stored = _target(spark, folder), ModelOutputs(spark, root)
+    target = _target(spark, root, "link_passengers", folder)
     passengers, times = (replay(spark, root, table, target.folder) for table in ("link_passengers", "link_times"))
-    return links.land_passenger_hours(
-        passengers, times, target, past_passengers=stored.passengers(), past_times=stored.times()
-    ).finish()
+    return links.land_passenger_hours(passengers, times, target).finish()
 
 
 def stream_scenario_readiness(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Watch file deliveries and tell when each scenario folder is complete enough to be reported."""
-    target = _target(spark, folder)
+    target = _target(spark, root, "scenario_files", folder)
     return deliveries.keep_readiness(replay(spark, root, "scenario_files", target.folder), target).finish()

@@ -3,6 +3,7 @@
 Each job stops the report's own operators at one step, and shows what went in beside what came out.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,36 +50,31 @@ def _with_profiles(links: DataFrame, **tables: DataFrame) -> DataFrame:
 
 
 def link_vehicle_km(spark: SparkSession, root: str) -> DataFrame:
-    """Vehicle kilometres per loaded link and hour."""
-    outputs = ModelOutputs(spark, root)
-    return traffic.link_hourly_measures(outputs.links(), outputs.volumes()).select(*_LINK_HOUR, "vehicle_km")
+    """Vehicle kilometres per loaded link and hour, once for each of its time and passenger rows as in the report."""
+    return _link_hours(ModelOutputs(spark, root)).select(*_LINK_HOUR, "vehicle_km")
 
 
 def link_vc_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Each mode's own volume over capacity per loaded link and hour."""
-    outputs = ModelOutputs(spark, root)
-    return traffic.link_hourly_measures(outputs.links(), outputs.volumes()).select(*_LINK_HOUR, "vc_ratio")
+    return _link_hours(ModelOutputs(spark, root)).select(*_LINK_HOUR, "vc_ratio")
 
 
 def link_vehicle_hours(spark: SparkSession, root: str) -> DataFrame:
     """Vehicle hours per loaded link and hour."""
-    outputs = ModelOutputs(spark, root)
-    measures = traffic.link_hourly_measures(outputs.links(), outputs.volumes(), outputs.times())
-    return measures.select(*_LINK_HOUR, "vehicle_hours")
+    return _link_hours(ModelOutputs(spark, root)).select(*_LINK_HOUR, "vehicle_hours")
 
 
 def link_passenger_km(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Passenger kilometres per loaded transit link and hour."""
-    return _transit_hours(ModelOutputs(spark, root), settings).select(*_LINK_HOUR, "passenger_km")
+    return _link_hours(ModelOutputs(spark, root), settings.transit_modes).select(*_LINK_HOUR, "passenger_km")
 
 
 def link_passenger_hours(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Passenger hours per loaded transit link and hour."""
-    return _transit_hours(ModelOutputs(spark, root), settings).select(*_LINK_HOUR, "passenger_hours")
+    return _link_hours(ModelOutputs(spark, root), settings.transit_modes).select(*_LINK_HOUR, "passenger_hours")
 
 
-def _transit_hours(outputs: ModelOutputs, settings: ReportSettings) -> DataFrame:
-    modes = settings.transit_modes
+def _link_hours(outputs: ModelOutputs, modes: Sequence[str] | None = None) -> DataFrame:
     return traffic.link_hourly_measures(
         outputs.links(), outputs.volumes(modes), outputs.times(modes), outputs.passengers(modes)
     )
@@ -105,7 +101,7 @@ def link_period_vc(
     spark: SparkSession, root: str, *, mode: str = "pv", settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """The mean volume over capacity of every loaded link and period, which decides whether it is congested."""
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     return congestion.link_period_loads(outputs.links(), outputs.volumes([mode]), settings)
 
 
@@ -114,7 +110,7 @@ def congested_totals(
 ) -> DataFrame:
     """The two sides of every congestion share: a loaded region's total, and its part on congested links."""
     settings = replace(settings, private_modes=(mode,), transit_modes=())
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     sums = assignment.regional_totals(outputs.links(), outputs.volumes([mode]), outputs.times([mode]), None, settings)
     sides = fan_out(
         {
@@ -131,19 +127,19 @@ def congested_totals(
 
 def network_regions(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """The regions that get network indicators: all that a link names, whether or not it is loaded."""
-    links = ModelOutputs(spark, root, boundaries=settings.boundaries).links()
+    links = ModelOutputs(spark, root, settings=settings).links()
     return report.region_universe(links, settings.boundaries)
 
 
 def network_size(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Link rows and their length per region at every boundary, loaded or not."""
-    links = ModelOutputs(spark, root, boundaries=settings.boundaries).links()
+    links = ModelOutputs(spark, root, settings=settings).links()
     return audits.network_size(links, settings.boundaries)
 
 
 def network_coverage(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """How many loaded links stand behind each region's indicators of a mode; 0 where these are only filled in."""
-    outputs = ModelOutputs(spark, root, boundaries=settings.boundaries)
+    outputs = ModelOutputs(spark, root, settings=settings)
     return audits.network_coverage(outputs.links(), outputs.volumes(settings.network_modes), settings)
 
 
@@ -191,13 +187,13 @@ def trip_mode_group(spark: SparkSession, root: str, *, settings: ReportSettings
 
 def reported_trips(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """The trips behind the trip indicators: those of a reported mode group, period and purpose."""
-    logged = ModelOutputs(spark, root, boundaries=settings.boundaries).trips()
+    logged = ModelOutputs(spark, root, settings=settings).trips()
     return trips.prepare_trips(logged, settings).where(trips.is_reported(settings))
 
 
 def trip_regions(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """The regions that get trip indicators, with the ends of valid and of reported trips that lie in them."""
-    return audits.trip_regions(ModelOutputs(spark, root, boundaries=settings.boundaries).trips(), settings)
+    return audits.trip_regions(ModelOutputs(spark, root, settings=settings).trips(), settings)
 
 
 def regions_without_trips(spark: SparkSession, root: str, *, settings: ReportSettings = DEFAULTS) -> DataFrame:
@@ -206,7 +202,7 @@ def regions_without_trips(spark: SparkSession, root: str, *, settings: ReportSet
 
 
 def _valid_trips(spark: SparkSession, root: str, settings: ReportSettings) -> DataFrame:
-    return trips.valid_trips(ModelOutputs(spark, root, boundaries=settings.boundaries).trips(), settings)
+    return trips.valid_trips(ModelOutputs(spark, root, settings=settings).trips(), settings)
 
 
 def zone_names(spark: SparkSession, root: str) -> DataFrame:

@@ -5,13 +5,15 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.functions.text import typed
+from milepost.functions.sql import literal
+from milepost.functions.text import csv_fields, ends_inside_quotes, is_unreadable_number, typed, without_byte_order_mark
+from milepost.settings import DEFAULTS, ReportSettings
 from milepost.sources.schemas import Layout
 from milepost.sources.storage import StoragePath
 
@@ -19,17 +21,23 @@ _HEADERS_AT_ONCE = 16
 
 
 class InputError(ValueError):
-    """A required input file, table or column is missing."""
+    """A required input file, table, column or scenario is missing, or an input cannot be used as it is."""
 
 
 class _Format(NamedTuple):
     """What files must share to be read by one scan."""
 
     header: tuple[str, ...]
+    columns: tuple[str, ...]
     in_parts: bool
 
 
-def read_csv(paths: Sequence[StoragePath], layout: Layout, column_name: Callable[[str], str] = str) -> DataFrame:
+def read_csv(
+    paths: Sequence[StoragePath],
+    layout: Layout,
+    settings: ReportSettings = DEFAULTS,
+    column_name: Callable[[str], str] = str,
+) -> DataFrame:
     """Read CSV files as one table, stopping at once if a file or a required column is missing.
 
     A path may also be a folder of CSV parts. Each row names its path in ``file_name`` and the folder above
@@ -39,38 +47,69 @@ def read_csv(paths: Sequence[StoragePath], layout: Layout, column_name: Callable
     are read up front, and all files that share a header make one splittable scan.
     """
     with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        described = list(chain.from_iterable(pool.map(_formats, paths)))
+        described = list(chain.from_iterable(pool.map(partial(_formats, column_name), paths)))
     files_by_format = defaultdict(list)
     for file, form in described:
-        form = form._replace(header=tuple(map(column_name, form.header)))
-        if absent := [name for name in layout.required if name not in form.header]:
+        if absent := [name for name in layout.required if name not in form.columns]:
             raise InputError(f"{file} lacks the required columns {', '.join(absent)}")
         files_by_format[form].append(file)
-    scans = (_scan(paths[0].spark, files, form, layout) for form, files in files_by_format.items())
+    scans = (_scan(paths[0].spark, files, form, layout, settings) for form, files in files_by_format.items())
     return reduce(DataFrame.union, scans)
 
 
-def _formats(path: StoragePath) -> list[tuple[str, _Format]]:
+def _formats(column_name: Callable[[str], str], path: StoragePath) -> list[tuple[str, _Format]]:
     in_parts = path.is_folder()
     files = [path / name for name in path.names()] if in_parts else [path]
     if not files or not path.exists():
         raise InputError(f"Missing file: {path}")
-    return [(str(file), _Format(tuple(next(csv.reader([file.first_line()]))), in_parts)) for file in files]
+    headers = {str(file): tuple(next(csv.reader([file.first_line()]))) for file in files}
+    return [(file, _Format(header, tuple(map(column_name, header)), in_parts)) for file, header in headers.items()]
 
 
-def _scan(spark: SparkSession, files: list[str], form: _Format, layout: Layout) -> DataFrame:
-    wanted = {form.header.index(name): name for name in layout.types if name in form.header}
-    schema = ", ".join(f"`{wanted.get(position, f'_c{position}')}` string" for position in range(len(form.header)))
-    fields = {name: f"`{name}`" if name in form.header else "string(NULL)" for name in layout.types}
-    # Spark gives a file's path as a URI, in which a plus sign stands for itself.
-    names = f"url_decode(replace(substring_index(_metadata.file_path, '/', {-3 if form.in_parts else -2}), '+', '%2B'))"
+def _scan(spark: SparkSession, files: list[str], form: _Format, layout: Layout, settings: ReportSettings) -> DataFrame:
     without_globs = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file) for file in files]
+    read = _records_across_lines if settings.quoted_line_breaks else _records_by_line
+    # Spark gives a file's path as a URI, in which a plus sign stands for itself.
+    names = f"url_decode(replace(substring_index(path, '/', {-3 if form.in_parts else -2}), '+', '%2B'))"
     return (
-        spark.read.csv(without_globs, schema=schema, header=True, escape='"')
-        .selectExpr("*", f"split({names}, '/') AS _names")
+        read(spark, without_globs, form.header)
+        .selectExpr("*", f"split({names}, '/') AS names")
         .selectExpr(
-            *(f"{typed(fields[name], kind)} AS `{name}`" for name, kind in layout.types.items()),
-            "_names[0] AS folder",
-            "_names[1] AS file_name",
+            *(f"{_column(name, layout, form, settings.strict)} AS `{name}`" for name in layout.types),
+            "names[0] AS folder",
+            "names[1] AS file_name",
         )
     )
+
+
+def _records_by_line(spark: SparkSession, files: list[str], header: Sequence[str]) -> DataFrame:
+    """The ``fields`` and ``path`` of each line that is neither blank nor the header. Many tasks can share a file."""
+    complaint = "'A line ends inside quotes in ' || path || '; if it goes on in the next, set quoted_line_breaks'"
+    fields = f"if({ends_inside_quotes('line')}, raise_error({complaint}), {csv_fields('line')})"
+    is_header = f"contains(line, {literal(_plainest(header))}) AND {fields} = array({', '.join(map(literal, header))})"
+    return (
+        spark.read.text(files)
+        .selectExpr(f"{without_byte_order_mark('value')} AS line", "_metadata.file_path AS path")
+        .where(f"trim(line) != '' AND NOT ({is_header})")
+        .selectExpr(f"{fields} AS fields", "path")
+    )
+
+
+def _plainest(header: Sequence[str]) -> str:
+    """The longest text that the header line is sure to hold, and that few other lines will."""
+    return max((part for name in header for part in name.split('"')), key=len)
+
+
+def _records_across_lines(spark: SparkSession, files: list[str], header: Sequence[str]) -> DataFrame:
+    schema = ", ".join(f"_c{position} string" for position in range(len(header)))
+    records = spark.read.csv(files, schema=schema, header=True, escape='"', multiLine=True)
+    return records.selectExpr("array(*) AS fields", "_metadata.file_path AS path")
+
+
+def _column(name: str, layout: Layout, form: _Format, strict: bool) -> str:
+    field = f"get(fields, {form.columns.index(name)})" if name in form.columns else "string(NULL)"
+    value = typed(field, layout.types[name])
+    if not (strict and name in layout.numeric):
+        return value
+    complaint = f"format_string('Unreadable number %s in column %s of %s', {field}, {literal(name)}, path)"
+    return f"if({is_unreadable_number(field)}, raise_error({complaint}), {value})"

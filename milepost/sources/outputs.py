@@ -1,18 +1,37 @@
 """The tables of a set of model runs, whichever way they are stored."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.sql import one_of
-from milepost.settings import BOUNDARIES, COUNCIL_NAMES, HOURS
+from milepost.settings import COUNCIL_NAMES, DEFAULTS, HOURS, ReportSettings
 from milepost.sources import schemas
 from milepost.sources.folders import InputError, read_csv
 from milepost.sources.schemas import Layout
 from milepost.sources.storage import StoragePath
 
+_SCENARIO_TABLES = (
+    "link_table",
+    "synthetic_households",
+    "synthetic_persons",
+    "joined_trips",
+    *(f"link_{measure}" for measure in schemas.PROFILE_MEASURES),
+)
+
+
+def require_scenarios(scenarios: Sequence[str], tables: Iterable[DataFrame]) -> None:
+    """Stop unless each scenario has a row in one of the tables, of which only as many are read as it takes."""
+    unseen = set(scenarios)
+    for table in tables:
+        present = table.where(F.col("scenario").isin(*unseen)).select("scenario").distinct()
+        if not (unseen := unseen - {row.scenario for row in present.collect()}):
+            return
+    raise InputError(f"No input has the scenarios {', '.join(sorted(unseen))}")
+
 
 class ModelOutputs:
     """Model outputs under ``root``, optionally narrowed to some scenarios.
@@ -27,15 +46,15 @@ class ModelOutputs:
         spark: SparkSession,
         root: str,
         scenarios: Sequence[str] | None = None,
-        boundaries: Sequence[str] = BOUNDARIES,
+        settings: ReportSettings = DEFAULTS,
     ):
         self.spark = spark
         self.root = StoragePath(spark, root)
         self.scenarios = scenarios
-        self.boundaries = boundaries
+        self.settings = settings
 
     def links(self) -> DataFrame:
-        return self._per_scenario(schemas.LINK_FILE, schemas.link_layout(self.boundaries))
+        return self._per_scenario(schemas.LINK_FILE, schemas.link_layout(self.settings.boundaries))
 
     def volumes(self, modes: Sequence[str] | None = None) -> DataFrame:
         """Vehicles per link and hour, of the given modes or of all there are."""
@@ -50,13 +69,13 @@ class ModelOutputs:
         return self._profiles("passengers", modes)
 
     def trips(self) -> DataFrame:
-        return self._per_scenario(schemas.TRIP_FILE, schemas.trip_layout(self.boundaries))
+        return self._per_scenario(schemas.TRIP_FILE, schemas.trip_layout(self.settings.boundaries))
 
     def persons(self) -> DataFrame:
-        return self._per_scenario(schemas.PERSON_FILE, schemas.person_layout(self.boundaries))
+        return self._per_scenario(schemas.PERSON_FILE, schemas.person_layout(self.settings.boundaries))
 
     def households(self) -> DataFrame:
-        return self._per_scenario(schemas.HOUSEHOLD_FILE, schemas.household_layout(self.boundaries))
+        return self._per_scenario(schemas.HOUSEHOLD_FILE, schemas.household_layout(self.settings.boundaries))
 
     def deliveries(self) -> DataFrame:
         """Unparsed files, one row per delivery."""
@@ -85,12 +104,22 @@ class ModelOutputs:
         tables = (self.links(), self.trips(), self.persons(), self.households())
         return reduce(DataFrame.union, (table.select("scenario") for table in tables)).distinct()
 
+    def require_scenarios(self) -> Self:
+        """Stop if a chosen scenario is in none of the tables, as a mistyped name would give an empty report.
+
+        Scenario folders need no such check, because reading one stops at its first missing file.
+        """
+        tables = [f"{self.root}/{name}.parquet" for name in _SCENARIO_TABLES if self._has_table(name)]
+        if tables and self.scenarios:
+            require_scenarios(self.scenarios, (self.spark.read.schema("scenario string").parquet(t) for t in tables))
+        return self
+
     @cached_property
     def _scenario_folders(self) -> list[str]:
         """The chosen scenarios, or else every folder under the root that holds a file of a model run."""
         if self.scenarios is not None:
             return list(self.scenarios)
-        candidates = (name for name in self.root.names() if not name.endswith(".parquet"))
+        candidates = (name for name in self.root.names(hidden=True) if not name.endswith(".parquet"))
         return [name for name in candidates if any(map(schemas.is_model_file, (self.root / name).names()))]
 
     def _per_scenario(self, file_name: str, layout: Layout) -> DataFrame:
@@ -124,7 +153,7 @@ class ModelOutputs:
         """A Parquet table, or a CSV file as map tools export it, where the order of the lines stands for ``ord``."""
         if self._has_table(name):
             return self._table(name, layout)
-        rows = read_csv([self.root / f"{name}.csv"], Layout(layout.types, optional=["ord"]), _map_column)
+        rows = read_csv([self.root / f"{name}.csv"], Layout(layout.types, optional=["ord"]), self.settings, _map_column)
         if "ord" in layout.types:
             rows = rows.withColumn("ord", F.coalesce("ord", F.monotonically_increasing_id()))
         return rows.select(*layout.types)
@@ -155,7 +184,7 @@ class ModelOutputs:
         if nested := [scenario for scenario, _ in files if "/" in scenario]:
             raise InputError(f"The scenario folder {nested[0]} must lie directly under the root")
         paths = [self.root / f"{scenario}/{file_name}" for scenario, file_name in files]
-        return read_csv(paths, layout).withColumnRenamed("folder", "scenario")
+        return read_csv(paths, layout, self.settings).withColumnRenamed("folder", "scenario")
 
     def _narrowed(self, table: DataFrame) -> DataFrame:
         return table if self.scenarios is None else table.where(F.col("scenario").isin(list(self.scenarios)))

@@ -23,6 +23,10 @@ class Layout:
     def required(self) -> list[str]:
         return [name for name in self.types if name not in self.optional]
 
+    @property
+    def numeric(self) -> list[str]:
+        return [name for name, kind in self.types.items() if kind in ("double", "bigint")]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())

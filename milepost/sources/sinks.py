@@ -7,7 +7,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from milepost.sources.storage import StoragePath
 
@@ -26,26 +26,29 @@ HEADINGS = {
 # What dashboards expect in place of a null key.
 MISSING_KEY = "nan"
 
-# An empty file that marks a folder as output of these writers.
-_MARKER = "_MILEPOST"
+# Empty files that mark a folder as finished output of these writers, and as being written by one.
+_MARKER, _CLAIM = "_MILEPOST", "_MILEPOST.{}"
 
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether one of these writers has finished an output at ``path``."""
-    return (StoragePath(spark, path) / _MARKER).exists()
-
-
 @contextmanager
 def writing(rows: DataFrame, path: str, *, replace: bool = False) -> Iterator[DataFrameWriter]:
-    """A writer to a new or empty folder. With ``replace`` the folder may also hold earlier output of this library."""
+    """A writer to a new or empty folder. With ``replace`` the folder may also hold earlier output of this library.
+
+    The folder is first claimed by a file beside it, where no overwrite can erase it, and the claim becomes the marker
+    when the data is complete. So a write that was stopped at any point is recognised, and done again.
+    """
     folder = StoragePath(rows.sparkSession, path)
-    occupied = bool(folder.names()) if folder.is_folder() else folder.exists()
-    if occupied and not (replace and is_written(rows.sparkSession, path)):
+    claim, marker, names = folder.beside(_CLAIM), folder / _MARKER, folder.names()
+    unfinished = claim.exists() and folder.is_folder() and all(name.startswith("part-") for name in names)
+    ours = unfinished or (replace and marker.exists())
+    if not ours and (names or folder.exists() and not folder.is_folder()):
         raise FileExistsError(f"{path} already holds data that this job may not replace")
-    yield rows.write.mode("overwrite" if occupied else "append").option("path", path)
-    (folder / _MARKER).touch()
+    if not claim.exists():
+        claim.touch()
+    yield rows.write.mode("overwrite" if ours else "append").option("path", path)
+    claim.move_to(marker)
     _log.info("Wrote %s", path)
 
 

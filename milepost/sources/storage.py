@@ -1,4 +1,6 @@
-"""Listings and small reads on any file system that Spark can reach."""
+"""Listings and small reads and writes on any file system that Spark can reach."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +26,21 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def names(self) -> list[str]:
-        """Sorted names in this folder, leaving out those that Spark treats as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """Sorted names in this folder. Those that Spark treats as ``hidden`` are left out unless asked for."""
         if not self.is_folder():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
+
+    def beside(self, template: str) -> "StoragePath":
+        """A path in the same folder, whose name is this one's put into ``template``."""
+        whole = self._files.makeQualified(self._path)
+        return StoragePath(self.spark, whole.getParent().toString()) / template.format(whole.getName())
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def first_line(self) -> str:
         """The first line that is not blank, without byte-order mark; empty if there is none."""
@@ -45,6 +56,21 @@ class StoragePath:
         """Create this as an empty file, failing if it exists."""
         self._files.create(self._path, False).close()
 
+    def write_line(self, text: str) -> None:
+        """Create this as a file of one line, which appears whole or not at all."""
+        draft = self.beside(f".{{}}.{uuid.uuid4().hex[:8]}")
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def move_to(self, target: "StoragePath") -> None:
+        """Give this file another name, which must be free."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"Cannot move {self} to {target}")
+
     def remove(self) -> None:
         """Remove this with all that it holds. Only for the workspace's own folders."""
         self._files.delete(self._path, True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources import schemas
 from milepost.sources.folders import InputError
-from milepost.sources.sinks import is_written, writing
+from milepost.sources.schemas import Layout
 from milepost.sources.storage import StoragePath
 
 _FILES_PER_BATCH = 1000
@@ -31,17 +31,30 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = _
 def replay(spark: SparkSession, root: str, table: str, query_folder: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` micro-batches or more, to backfill a streaming query.
 
-    A table that is a folder of files is streamed in place, so a restart picks up the files added since. A
-    single file would make a single batch, and is first split into the query's own folder.
+    A restart picks up the rows that were added since. A folder of files is streamed in place. Spark cannot see a
+    single file change, so the query keeps a copy of such a table in its own folder and streams that.
     """
     source = StoragePath(spark, f"{root}/{table}.parquet")
     if not source.exists():
         raise InputError(f"Missing table: {source}")
-    reader = spark.read.schema(STREAM_LAYOUTS[table].ddl)
     if not source.is_folder():
-        rows, source = reader.parquet(str(source)), StoragePath(spark, f"{query_folder}/input/{table}")
-        if not is_written(spark, str(source)):
-            with writing(rows, str(source)) as writer:
-                writer.save(format="parquet", maxRecordsPerFile=math.ceil(rows.count() / batches))
-    files = len(reader.parquet(str(source)).inputFiles())
+        source = _top_up(StoragePath(spark, f"{query_folder}/input/{table}"), source, STREAM_LAYOUTS[table], batches)
+    files = len(_read(source, STREAM_LAYOUTS[table]).inputFiles())
     return watch(spark, str(source), table, min(math.ceil(files / batches) or 1, _FILES_PER_BATCH))
+
+
+def _top_up(copy: StoragePath, source: StoragePath, layout: Layout, batches: int) -> StoragePath:
+    """Add to the copy the rows that it lacks, be they new or left out by a stopped run."""
+    fresh, resumed = _read(source, layout), bool(copy.names())
+    if resumed:
+        if not _read(copy, layout).exceptAll(fresh).isEmpty():
+            raise InputError(f"{source} has lost or changed rows that were already streamed; start in a new folder")
+        fresh = fresh.exceptAll(_read(copy, layout))
+    if (count := fresh.count()) or not resumed:
+        writer = fresh.write.option("maxRecordsPerFile", math.ceil(count / batches))
+        writer.parquet(str(copy / f"load={len(copy.names())}"))
+    return copy
+
+
+def _read(path: StoragePath, layout: Layout) -> DataFrame:
+    return path.spark.read.schema(layout.ddl).parquet(str(path)).select(*layout.types)

@@ -33,11 +33,11 @@ def keep_readiness(deliveries: DataFrame, target: StreamTarget, settings: Report
             "if(ready, bigint(array_max(arrivals) - array_min(arrivals)), NULL) AS wait_seconds",
         )
     )
-    table = UpsertTable(deliveries.sparkSession, target.table_path, status.schema, ["scenario"])
+    table = target.keyed_table(deliveries.sparkSession, status.schema, ["scenario"])
     notices = readiness_notices(deliveries.sparkSession, target)
 
     def announce(batch_id: int) -> None:
         newly_ready = table.read().where("ready").join(notices.read(), "scenario", "left_anti")
-        notices.upsert(newly_ready.selectExpr("scenario", f"{batch_id}L AS batch_id"), batch_id)
+        notices.commit(newly_ready.selectExpr("scenario", f"{batch_id}L AS batch_id"), batch_id)
 
     return RunningStream(upsert_batches(status, table, target, afterwards=announce), table.read)

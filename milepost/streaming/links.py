@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.hourly import each_hour, or_zero, per_period, sum_over
-from milepost.functions.sql import one_of
+from milepost.functions.sql import one_of, quoted
 from milepost.operators.links import LINK_KEY, PROFILE_KEY, by_period, link_variants, period_volumes, profiles
-from milepost.operators.report import by_boundary
-from milepost.operators.skew import spread_join
+from milepost.operators.report import by_boundary, stack
+from milepost.operators.skew import hot_products, spread_join
 from milepost.settings import DEFAULTS, ReportSettings
-from milepost.sources.stores import UpsertTable
-from milepost.streaming.runner import RunningStream, StreamTarget, append_rows, upsert_batches
-from milepost.workspace import IterationState, materialize
+from milepost.sources.stores import BucketedTable
+from milepost.streaming.runner import RunningStream, StreamTarget, for_each_batch, upsert_batches
+from milepost.workspace import materialize, new_folder
 
 
 def keep_vehicle_km(
@@ -19,15 +19,16 @@ def keep_vehicle_km(
 ) -> RunningStream:
     """Vehicle kilometres per mode, region and period, as volumes arrive for a finished network.
 
-    A micro-batch is added up per link before it meets the network, which a streaming aggregate could not do
+    A micro-batch is added up per link before it meets its part of the network, which a streaming aggregate could not do
     ahead of a second one. Its regional totals are then added to the stored ones.
     """
     keys = ["scenario", "mode", "boundary", "region", "period"]
     schema = ", ".join([*(f"{key} string" for key in keys), "vehicle_km double", "link_rows bigint"])
-    table = UpsertTable(links.sparkSession, target.table_path, schema, keys)
-    network = materialize(link_variants(links, *settings.boundaries), "network")
+    table = target.keyed_table(links.sparkSession, schema, keys)
+    variants, folder = link_variants(links, *settings.boundaries), new_folder(links.sparkSession, "network")
+    network = BucketedTable(links.sparkSession, folder, variants.schema, LINK_KEY, buckets=target.partitions)
+    network.commit(variants)
     periods = settings.link_periods
-    arrivals = IterationState("arriving-volumes")
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("vehicle_km").alias("vehicle_km"), F.sum("link_rows").alias("link_rows"))
@@ -35,10 +36,11 @@ def keep_vehicle_km(
     def changed_totals(batch: DataFrame) -> DataFrame:
         sums = [*per_period("sum(volume_{p}) AS volume_{p}", periods), F.count("*").alias("volume_rows")]
         per_link = period_volumes(batch, periods).groupBy(*PROFILE_KEY).agg(*sums)
-        loaded = by_period(per_link.join(network, LINK_KEY), periods, "volume").withColumns(
+        roads = network.read(matching=batch.withColumnRenamed("link_id", "id"))
+        loaded = by_period(per_link.join(roads, LINK_KEY), periods, "volume").withColumns(
             {"vehicle_km": or_zero("volume * metres / 1000"), "link_rows": F.expr("link_rows * volume_rows")}
         )
-        added = arrivals.advance(add_up(by_boundary(loaded, settings.boundaries).where("region IS NOT NULL")))
+        added = materialize(add_up(by_boundary(loaded, settings.boundaries).where("region IS NOT NULL")), "added")
         return add_up(added.unionByName(table.read(matching=added)))
 
     return RunningStream(upsert_batches(volumes, table, target, changed_totals), table.read)
@@ -52,37 +54,51 @@ def keep_latest_volumes(volumes: DataFrame, target: StreamTarget) -> RunningStre
     cells = each_hour("h{h}")
     cleaned = volumes.withColumns({cell: F.expr(f"nanvl({cell}, NULL)") for cell in cells})
     keys, precedence = ["link_id", "scenario", "mode"], ["received_at", *cells]
-    table = UpsertTable(volumes.sparkSession, target.table_path, cleaned.schema, keys, precedence)
+    table = target.keyed_table(volumes.sparkSession, cleaned.schema, keys, precedence)
     return RunningStream(upsert_batches(cleaned, table, target), table.read)
 
 
 def land_passenger_hours(
-    passengers: DataFrame,
-    times: DataFrame,
-    target: StreamTarget,
-    settings: ReportSettings = DEFAULTS,
-    *,
-    past_passengers: DataFrame | None = None,
-    past_times: DataFrame | None = None,
+    passengers: DataFrame, times: DataFrame, target: StreamTarget, settings: ReportSettings = DEFAULTS
 ) -> RunningStream:
     """Passenger hours per transit link, in one column per period, as soon as its loads and times have both come.
 
-    Either may come first and at any distance, so the join keeps both sides in its state without a watermark.
-    Links that are hot in the ``past`` deliveries of a stream have their state spread over all tasks.
+    Either may come first and at any distance, so both are kept in a table. A micro-batch reads the earlier rows of
+    just its links and forms the pairs that have a new row. Unlike a join of two streams, whose state is laid out for
+    good, it can spread a link over many tasks whenever that link turns hot.
     """
+    spark = passengers.sparkSession
+    sides = {"riders": passengers, "seconds": times}
+    arriving = stack(*(profiles(rows, "cell").withColumn("side", F.lit(side)) for side, rows in sides.items()))
+    arriving = arriving.where(one_of("mode", settings.transit_modes))
+    sums = {
+        period.lower(): sum_over("riders_{h} * seconds_{h}", hours) / 3600
+        for period, hours in settings.link_periods.items()
+    }
+    schema = ", ".join(["scenario string, mode string, link_id string", *(f"{quoted(name)} double" for name in sums)])
+    table = BucketedTable(spark, target.table_path, schema, ["link_id", "scenario"], buckets=target.partitions)
+    seen = BucketedTable(spark, f"{target.folder}/seen", arriving.schema, PROFILE_KEY, buckets=target.partitions)
+
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        # The pairs are committed first, so that a batch which is replayed for them never finds itself among the seen.
+        if batch_id > table.last_commit():
+            rows = stack(batch.withColumn("new", F.lit(True)), seen.read(batch).withColumn("new", F.lit(False)))
+            pairs = _new_pairs(materialize(rows, "profiles")).withColumns({"link_id": F.col("id"), **sums})
+            table.commit(pairs.select(*map(quoted, table.schema.names)), batch_id)
+        seen.commit(batch, batch_id)
+
+    return RunningStream(for_each_batch(arriving, target, pair_up), table.read)
 
-    def transit(table: DataFrame | None, name: str) -> DataFrame | None:
-        return None if table is None else profiles(table.where(one_of("mode", settings.transit_modes)), name)
 
-    pairs = spread_join(
-        transit(passengers, "riders"),
-        transit(times, "seconds"),
-        PROFILE_KEY,
-        hot_left=target.pinned_hot_keys("passengers", transit(past_passengers, "riders"), PROFILE_KEY),
-        hot_right=target.pinned_hot_keys("times", transit(past_times, "seconds"), PROFILE_KEY),
+def _new_pairs(rows: DataFrame) -> DataFrame:
+    """New passenger loads with all times, and earlier loads with new times."""
+
+    def side(name: str, condition: str) -> DataFrame:
+        chosen = rows.where(f"side = '{name}' AND {condition}")
+        return chosen.selectExpr(*PROFILE_KEY, *each_hour(f"cell_{{h}} AS {name}_{{h}}"))
+
+    [spread] = hot_products([(side(name, "true"), PROFILE_KEY) for name in ("riders", "seconds")])
+    return stack(
+        spread_join(side("riders", "new"), side("seconds", "true"), PROFILE_KEY, "inner", *spread),
+        spread_join(side("riders", "NOT new"), side("seconds", "new"), PROFILE_KEY, "inner", *spread),
     )
-    by_period = [
-        (sum_over("riders_{h} * seconds_{h}", hours) / 3600).alias(period.lower())
-        for period, hours in settings.link_periods.items()
-    ]
-    return append_rows(pairs.select("scenario", "mode", F.col("id").alias("link_id"), *by_period), target)

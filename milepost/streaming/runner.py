@@ -4,16 +4,16 @@ A query owns one folder, which holds its checkpoint and its tables. Starting it
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from milepost.operators.skew import HotKeys, list_hot_keys, listed_hot_keys
-from milepost.sources.sinks import is_written, write_table
-from milepost.sources.stores import UpsertTable
+from milepost.session import session_settings
+from milepost.sources.stores import UpsertTable, state_partitions
+from milepost.workspace import temporary_workspace
 
 # No row may be dropped as late, so state never expires and must not have to fit the executors' heaps.
 _STATE_ON_DISK = {
@@ -28,32 +28,33 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """The ``folder`` of a query, and how often it runs: ``every`` interval, or else until it has caught up."""
+    """The ``folder`` of a query, and how often it runs: ``every`` interval, or else until it has caught up.
+
+    Its first start cuts its state and tables into ``partitions``, for good; see ``stores.state_partitions``.
+    """
 
     folder: str
     every: str | None = None
+    partitions: int | None = None
 
     @property
     def table_path(self) -> str:
         return f"{self.folder}/table"
 
-    def pinned_hot_keys(self, name: str, past: DataFrame | None, keys: Sequence[str]) -> HotKeys | None:
-        """The keys that were hot in ``past`` rows when the query first started, as its state is laid out by them."""
-        if past is None:
-            return None
-        spark, path, listed = past.sparkSession, f"{self.folder}/hot-keys/{name}", list_hot_keys(past, keys)
-        if not is_written(spark, path):
-            write_table(listed, path)
-        return listed_hot_keys(spark.read.schema(listed.schema).parquet(path), keys)
+    def keyed_table(
+        self, spark: SparkSession, schema: StructType | str, keys: Sequence[str], precedence: Sequence[str] = ()
+    ) -> UpsertTable:
+        """The query's result as a table with one row per key."""
+        return UpsertTable(spark, self.table_path, schema, keys, precedence, buckets=self.partitions)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, *, state_on_disk: bool = False) -> StreamingQuery:
-        """Start or resume the query. Whatever the session sets itself goes before the defaults chosen here."""
-        defaults = dict(_STATE_ON_DISK) if state_on_disk else {}
-        if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
-            # Spark never merges partitions that hold state, and each one writes files in every micro-batch.
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        """Start or resume the query. A state store that the session names goes before the one chosen here."""
+        settings = {"spark.sql.shuffle.partitions": str(self.partitions or state_partitions(spark))}
+        if state_on_disk:
+            settings |= {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with _session_defaults(spark, defaults):
+        # A query takes its own copy of the session's settings as it starts.
+        with _STARTING, session_settings(spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
 
@@ -69,6 +70,16 @@ class RunningStream:
         return self.result()
 
 
+def for_each_batch(rows: DataFrame, target: StreamTarget, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Start a query that hands over each micro-batch with its number, and clears its intermediate tables after it."""
+
+    def handle_and_clear(batch: DataFrame, batch_id: int) -> None:
+        with temporary_workspace(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return target.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle_and_clear))
+
+
 def upsert_batches(
     rows: DataFrame,
     table: UpsertTable,
@@ -80,18 +91,18 @@ def upsert_batches(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.last_commit():
-            table.upsert(changes(batch), batch_id)
+            table.commit(changes(batch), batch_id)
         else:
             # The table already has this batch, but Spark's own state advances only if it is computed.
             batch.write.format("noop").mode("append").save()
         afterwards(batch_id)
 
-    return target.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(write))
+    return for_each_batch(rows, target, write)
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], target: StreamTarget) -> RunningStream:
     """Mirror a streaming aggregate in a table. A micro-batch writes only the groups that it changed."""
-    table = UpsertTable(aggregate.sparkSession, target.table_path, aggregate.schema, keys)
+    table = target.keyed_table(aggregate.sparkSession, aggregate.schema, keys)
     return RunningStream(upsert_batches(aggregate, table, target), table.read)
 
 
@@ -100,17 +111,3 @@ def append_rows(rows: DataFrame, target: StreamTarget) -> RunningStream:
     spark, writer = rows.sparkSession, rows.writeStream.format("parquet").option("path", target.table_path)
     query = target.start(spark, writer, state_on_disk=True)
     return RunningStream(query, lambda: spark.read.schema(rows.schema).parquet(target.table_path))
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it lacks. A query takes its own copy of them as it starts."""
-    with _STARTING:
-        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        try:
-            for key, value in unset.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

@@ -1,18 +1,14 @@
 """Queries over a stream of trips. Their final results do not depend on arrival order or on the batches."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.chains import TRAVELLER, merge_journeys, trip_spans
 from milepost.operators.trips import MEAN_HOURS, MEAN_KM, valid_trips
 from milepost.settings import DEFAULTS, ReportSettings
-from milepost.sources.stores import UpsertTable
 from milepost.streaming.runner import RunningStream, StreamTarget, append_rows, keep_current, upsert_batches
-from milepost.workspace import IterationState
+from milepost.workspace import materialize
 
 _JOURNEY = ["start_seconds", "end_seconds", "trips", "travel_seconds"]
 
@@ -51,14 +47,13 @@ def keep_journeys(
     """
     fields = ", ".join(f"{name} bigint" for name in _JOURNEY)
     schema = f"scenario string, person string, journeys array<struct<{fields}>>"
-    table = UpsertTable(trips.sparkSession, target.table_path, schema, TRAVELLER)
-    arrivals = IterationState("arriving-trips")
+    table = target.keyed_table(trips.sparkSession, schema, TRAVELLER)
 
     def journeys(matching: DataFrame | None = None) -> DataFrame:
         return table.read(matching).select("scenario", "person", F.inline_outer("journeys"))
 
     def changed_days(batch: DataFrame) -> DataFrame:
-        spans = arrivals.advance(trip_spans(batch, transfer_seconds, settings))
+        spans = materialize(trip_spans(batch, transfer_seconds, settings), "arriving-trips")
         merged = merge_journeys(spans.unionByName(journeys(matching=spans)), transfer_seconds)
         return merged.groupBy("scenario", "person").agg(F.collect_list(F.struct(*_JOURNEY)).alias("journeys"))
 
@@ -69,16 +64,17 @@ def land_distinct_trips(trips: DataFrame, target: StreamTarget) -> RunningStream
     """Store each trip once, however often and however late it is sent. Copies differ only in ``received_at``.
 
     The state holds a digest per trip instead of the trip. Copies within a task are dropped before the shuffle,
-    which Spark's streaming deduplication would not do, so a trip sent endlessly does not swamp one task.
+    which Spark's streaming deduplication would not do, so a trip sent endlessly does not swamp one task. Only
+    the digests leave the JVM for that.
     """
 
-    def drop_adjacent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["digest"].unique(), value_set=batch["digest"]))
+    @F.pandas_udf("boolean")
+    def is_repeat_in_batch(digests: pd.Series) -> pd.Series:
+        return digests.duplicated()
 
     # Adding zero turns a negative zero into the plain one.
     comparable = trips.withColumn("traveled_distance", F.expr("nanvl(traveled_distance, NULL) + 0D"))
     content = F.to_json(F.struct(*(name for name in trips.columns if name != "received_at")))
     keyed = comparable.withColumn("digest", F.unhex(F.sha2(content, 256)))
-    distinct = keyed.mapInArrow(drop_adjacent_copies, keyed.schema).dropDuplicates(["digest"])
+    distinct = keyed.where(~is_repeat_in_batch.asNondeterministic()("digest")).dropDuplicates(["digest"])
     return append_rows(distinct.drop("digest"), target)

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from milepost.session import build_session
+from milepost.session import build_session, session_settings
 from tests.awkward import awkward_tables
-from tests.support import TINY_TASKS, session_settings, write_tables
+from tests.support import TINY_TASKS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root():
     """The outputs of a small model run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

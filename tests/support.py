@@ -2,7 +2,7 @@
 
 import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -179,18 +179,3 @@ def _without_twin(table, other):
     with duckdb.connect() as connection:
         connection.register("these", table).register("those", other)
         return connection.sql("FROM these EXCEPT ALL FROM those").fetchall()
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from milepost.plans.catalog import all_jobs
-from tests.support import TINY_TASKS, assert_matches_sql, session_settings
+from milepost.session import session_settings
+from tests.support import TINY_TASKS, assert_matches_sql
 
 
 def statement_of(job):

@@ -66,7 +66,7 @@ def test_dirty_fields_become_null_and_text_stays_as_it_is(spark, tmp_path):
 
 
 def test_folders_with_one_header_share_a_scan_and_keep_their_names(spark, tmp_path):
-    names = ["plain", "toll +10% [v2]", "Ōtaki {a,b}", "100%25"]
+    names = ["plain", "toll +10% [v2]", "Ōtaki {a,b}", "100%25", "_trial", ".draft"]
     for name in names:
         write_text(tmp_path / name / "link_table.csv", f'{LINK_HEADER}"{name}",1,1,1,North,A\n')
     write_text(tmp_path / "notes" / "readme.txt", "Not a scenario")
@@ -83,6 +83,24 @@ def test_a_file_may_be_a_folder_of_parts_with_their_own_headers(spark, tmp_path)
     assert sorted(rows_of(volumes)) == [("base", "light_rail", "a", 23), ("base", "light_rail", "b", 23)]
 
 
+def test_a_quoted_line_break_is_read_whole_or_stops_the_job(spark, tmp_path):
+    write_text(tmp_path / "base" / "link_table.csv", f'note,{LINK_HEADER}"two\nlines",a,1,1,1,North,5" pipe\n')
+    with pytest.raises(Exception, match="ends inside quotes in .*link_table.csv"):
+        ModelOutputs(spark, str(tmp_path)).links().collect()
+    links = ModelOutputs(spark, str(tmp_path), settings=ReportSettings(quoted_line_breaks=True)).links()
+    assert rows_of(links.select("id", "sa2")) == [("a", '5" pipe')]
+
+
+def test_strict_settings_stop_on_an_unreadable_number_but_not_on_a_missing_one(spark, tmp_path):
+    # A deliberately corrupted export, made up for this test.
+    for scenario, length in {"gap": "NA", "comma": '"12,5"'}.items():
+        write_text(tmp_path / scenario / "link_table.csv", f"{LINK_HEADER}a,{length},1,1,North,A\n")
+    strict = ReportSettings(strict=True)
+    assert ModelOutputs(spark, str(tmp_path), ["gap"], strict).links().first().length is None
+    with pytest.raises(Exception, match="Unreadable number 12,5 in column length of .*comma/link_table.csv"):
+        ModelOutputs(spark, str(tmp_path), ["comma"], strict).links().collect()
+
+
 def test_maps_are_read_from_well_known_text(spark, tmp_path):
     ring = [[0, 0], [4, 0], [0, -3.5], [0, 0]]
     shapes = {

@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost import ReportSettings
+from milepost.operators import deliveries
+from milepost.operators.assignment import link_periods
 from milepost.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK, hot_keys, join_lookup, spread_join
 from milepost.plans import changes, indicators, ingest, network, reports, reports_sql, streams, streams_sql
+from milepost.session import session_settings
+from milepost.sources.outputs import ModelOutputs
 from tests.support import (
     NO_BROADCAST,
     assert_matches_sql,
@@ -17,7 +21,6 @@ from tests.support import (
     plan_of,
     profile,
     rows_of,
-    session_settings,
     write_tables,
 )
 
@@ -53,7 +56,7 @@ def test_more_periods_modes_and_thresholds_add_no_shuffle(spark, sample_root):
     with session_settings(spark, NO_BROADCAST):
         usual = operators(reports.assignment_report(spark, sample_root))
         finer = operators(reports.assignment_report(spark, sample_root, settings=detailed))
-    assert usual.count("Exchange") == finer.count("Exchange") > 0
+    assert 0 < usual.count("Exchange") == finer.count("Exchange") <= 7
 
 
 def test_preparing_trips_needs_no_shuffle(spark, sample_root):
@@ -96,6 +99,36 @@ def test_a_key_with_a_third_of_the_rows_does_not_land_in_one_task(spark):
     assert sum(sizes) == 300_000 and max(sizes) < 40_000
 
 
+def task_sizes(rows):
+    return [size for _, size in rows_of(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+
+
+@pytest.mark.parametrize("exact_copies", [True, False])
+def test_the_combinations_of_a_repeated_id_in_one_file_come_from_many_tasks(spark, tmp_path, exact_copies):
+    values = [1] * 60 if exact_copies else range(60)
+    hours = [profile("hot", every_hour=value) for value in values] + [profile("cold")]
+    roads = [link("hot", length=value) for value in values] + [link("cold")]
+    root = write_tables(tmp_path, link_table=roads, link_volumes=[*hours, profile("hot", "bus")], link_times=hours)
+    with session_settings(spark, NO_BROADCAST):
+        sizes = task_sizes(network.link_hourly_measures(spark, root))
+    assert sum(sizes) == 24 * (60**3 + 60 + 1) and max(sizes) < sum(sizes) / 4
+
+
+def test_many_capacities_meet_many_volume_rows_of_one_id_in_many_tasks(spark, tmp_path):
+    roads, volumes = [link("hot", capacity=n) for n in range(400)], [profile("hot", h7=n) for n in range(2000)]
+    outputs = ModelOutputs(spark, write_tables(tmp_path, link_table=roads, link_volumes=volumes))
+    with session_settings(spark, NO_BROADCAST):
+        sizes = task_sizes(link_periods(outputs.links(), outputs.volumes()).where("loaded"))
+    assert sum(sizes) == 5 * 400 * 2000 and max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("parse", [deliveries.run_totals, deliveries.parse_hourly, deliveries.parse_trips])
+def test_the_contents_of_delivered_files_are_shuffled_once(spark, sample_root, parse):
+    with session_settings(spark, NO_BROADCAST):
+        plan = plan_of(parse(deliveries.current_files(ModelOutputs(spark, sample_root).deliveries())))
+    assert len(re.findall(r"\) Exchange\nInput .*(content|lines)#", plan)) == 1
+
+
 def test_an_id_that_repeats_in_every_table_is_reported_without_forming_its_combinations(spark, tmp_path):
     copies = 3000
     root = write_tables(

@@ -1,13 +1,16 @@
 """The published files, as a spreadsheet or a dashboard finds them."""
 
 import csv
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from milepost.plans import ingest, reports
-from milepost.sources.sinks import write_table
+from milepost.sources.folders import InputError
+from milepost.sources.sinks import write_csv, write_table
+from milepost.sources.storage import StoragePath
 from tests.support import files_under, link, profile, trip, write_tables
 
 HEADINGS = ["Group", "Boundaries", "Region", "Metric", "Time Period", "Mode"]
@@ -75,3 +78,24 @@ def test_a_table_is_written_once_but_a_failed_attempt_does_not_count(spark, tmp_
     assert write_table(spark.range(3), str(tmp_path)).count() == 3
     with pytest.raises(FileExistsError):
         write_table(spark.range(1), str(tmp_path))
+
+
+@pytest.mark.parametrize("replace", [False, True])
+def test_a_write_that_is_stopped_between_data_and_marker_is_done_again(spark, tmp_path, monkeypatch, replace):
+    path = str(tmp_path / "table")
+    if replace:
+        write_table(spark.range(9), path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "move_to", Mock(side_effect=InterruptedError))
+        write_table(spark.range(5), path, replace=replace)
+    assert write_table(spark.range(3), path, replace=replace).count() == 3
+    assert [each.name for each in tmp_path.iterdir()] == ["table"]
+
+
+@pytest.mark.parametrize("job", [reports.scenario_report, reports.csv_report, reports.trip_scenario_report])
+def test_a_mistyped_scenario_leaves_the_published_report_alone(spark, two_scenarios, tmp_path, job):
+    write_csv(spark.range(3), str(tmp_path))
+    before = files_under(tmp_path)
+    with pytest.raises(InputError, match="No input has the scenarios futur-ref"):
+        job(spark, two_scenarios, scenarios=["base-ref", "futur-ref"], csv_path=str(tmp_path))
+    assert files_under(tmp_path) == before

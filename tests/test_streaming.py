@@ -1,16 +1,21 @@
 """Streaming queries that stop, at the worst moment, and resume with more rows."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from milepost.operators.skew import ROWS_PER_TASK
 from milepost.plans import streams, streams_sql
 from milepost.plans.catalog import all_jobs
+from milepost.session import session_settings
+from milepost.sources.folders import InputError
 from milepost.sources.schemas import folder_files
+from milepost.sources.stores import STATE_PARTITIONS, state_partitions
 from milepost.sources.streams import watch
 from milepost.streaming.deliveries import readiness_notices
 from milepost.streaming.runner import StreamTarget
 from milepost.streaming.trips import keep_journeys
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, rows_of, session_settings, trip, write_tables
+from tests.support import assert_matches_sql, profile, rows_of, trip, write_tables
 
 
 def forget_last_batch(folder):
@@ -28,7 +33,7 @@ def test_a_resumed_query_neither_loses_nor_doubles_rows(spark, tmp_path, job):
     tables, folder = awkward_tables(), tmp_path / "query"
     finished = {"link_table": tables.pop("link_table")}
     root = write_tables(tmp_path / "in", parts=2, **finished, **{name: rows[::2] for name, rows in tables.items()})
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with session_settings(spark, {STATE_PARTITIONS: "2"}):
         job(spark, root, folder=str(folder))
     assert forget_last_batch(folder) > 0
 
@@ -65,14 +70,34 @@ def test_a_scenario_is_announced_once_when_its_last_file_arrives(spark, tmp_path
     assert announced == [[], [("base-ref", 1)], [("base-ref", 1)]]
 
 
-def test_state_has_one_partition_per_core_unless_the_session_says_otherwise(spark, tmp_path):
-    root, key = write_tables(tmp_path / "in", joined_trips=[trip()]), "spark.sql.shuffle.partitions"
+def test_state_is_cut_by_a_setting_or_else_by_the_size_of_the_input(spark, tmp_path):
+    root = write_tables(tmp_path / "in", joined_trips=[trip()])
+    with session_settings(spark, {STATE_PARTITIONS: "3"}):
+        streams.stream_trip_indicators(spark, root, folder=str(tmp_path / "query"))
+    assert len(list(tmp_path.glob("query/checkpoint/state/0/[0-9]*"))) == 3
+    assert (state_partitions(spark, 1000), state_partitions(spark, 2**40)) == (4, 8192)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
-    def state_partitions(name):
-        streams.stream_trip_indicators(spark, root, folder=str(tmp_path / name))
-        return len(list((tmp_path / name).glob("checkpoint/state/0/[0-9]*")))
 
-    with session_settings(spark, {key: "3"}):
-        assert state_partitions("chosen") == 3
-        spark.conf.unset(key)
-        assert (state_partitions("default"), spark.conf.get(key, None)) == (spark.sparkContext.defaultParallelism, None)
+def test_a_single_file_that_grows_is_followed_and_one_that_loses_rows_is_refused(spark, tmp_path):
+    trips = pq.read_table(write_tables(tmp_path / "all", joined_trips=[trip()] * 9) + "/joined_trips.parquet")
+
+    def counted(rows):
+        pq.write_table(trips[:rows], tmp_path / "joined_trips.parquet")
+        totals = streams.stream_trip_indicators(spark, str(tmp_path), folder=str(tmp_path / "query"))
+        return sum(row.trips for row in totals.collect())
+
+    assert [counted(rows) for rows in (0, 4, 4, 9)] == [0, 4, 4, 9]
+    with pytest.raises(InputError, match="lost or changed rows"):
+        counted(8)
+
+
+def test_a_link_that_turns_hot_after_the_first_start_is_spread(spark, tmp_path, caplog):
+    def land(copies):
+        rows = [profile("late", "bus", every_hour=60)] * copies
+        root = write_tables(tmp_path / "in", link_passengers=rows, link_times=rows)
+        return streams.stream_passenger_hours(spark, root, folder=str(tmp_path / "query")).count()
+
+    with session_settings(spark, {ROWS_PER_TASK: "1000"}), caplog.at_level("INFO", "milepost"):
+        assert land(1) == 1 and "Spreading" not in caplog.text
+        assert land(59) == 3600 and "Spreading" in caplog.text

@@ -1,11 +1,13 @@
 """Intermediate tables live in the shared folder, and only they are ever removed."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from milepost.workspace import IterationState, materialize, new_folder, temporary_workspace
+from milepost.session import concurrently
+from milepost.workspace import IterationState, materialize, materialize_result, new_folder, temporary_workspace
 from tests.support import files_under
 
 
@@ -24,6 +26,18 @@ def test_a_temporary_workspace_removes_only_what_was_made_in_it(spark, shared):
     assert (files_under(shared), earlier.count()) == (before, 3)
 
 
+def test_a_workspace_covers_its_own_steps_but_not_a_job_on_another_thread(spark, shared):
+    with temporary_workspace(spark), ThreadPoolExecutor(1) as elsewhere:
+        concurrently(spark, lambda: materialize(spark.range(2), "own-step"))
+        foreign = elsewhere.submit(materialize, spark.range(4), "foreign").result()
+    assert (foreign.count(), list(shared.rglob("own-step-*"))) == (4, [])
+
+
+def test_a_result_outlives_the_tables_that_it_was_made_from(spark, shared):
+    result = materialize_result(spark, "result", lambda: materialize(spark.range(4), "scaffold").where("id > 0"))
+    assert (result.count(), list(shared.rglob("scaffold-*"))) == (3, [])
+
+
 def test_an_iteration_keeps_only_its_latest_state(spark, shared):
     state, rows = IterationState("doubling"), spark.range(1, 2)
     for _ in range(3):
