@@ -152,8 +152,8 @@ def _check_tiles(hashing: StableHash, min_cosine: float, batches: Iterable[pa.Re
             for rows, units in _by_length(some["vector"]):
                 members = some.drop_columns("vector").take(rows)
                 tile_bounds = np.searchsorted(rows, bounds[part.start : part.stop + 1] - bounds[part.start])
-                left, right = _close_pairs(members, units, np.unique(tile_bounds), min_cosine)
-                left, right = _meeting_first(left, right, members["table"].to_numpy(), hashing.cells(units))
+                pairs = _close_pairs(members, units, np.unique(tile_bounds), min_cosine)
+                left, right = _meeting_first(pairs, members["table"].to_numpy(), hashing.cells(units))
                 nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
                 linked, roots = spanning_stars(nodes[left], nodes[right])
                 links = np.zeros(len(linked), np.int64)
@@ -172,8 +172,9 @@ def _close_pairs(members: pa.RecordBatch, units: np.ndarray, bounds: np.ndarray,
     return pairs[:, (left < right) & ((blocks[left] != blocks[right]) | (low == high)[left])]
 
 
-def _meeting_first(left: np.ndarray, right: np.ndarray, tables: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, ...]:
+def _meeting_first(pairs: np.ndarray, tables: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that share no cell in a table before their own."""
+    left, right = pairs
     for table, cell in enumerate(cells.T.copy()):
         unmet = (cell[left] != cell[right]) | (tables[left] <= table)
         left, right = left[unmet], right[unmet]

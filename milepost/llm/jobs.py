@@ -92,7 +92,8 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_texts(spark, root).withColumn("held_out", _in_fold(2, 7))
     model = language_model.fit_class_model(docs.where("NOT held_out"))
     scored = language_model.score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 
 
 def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:

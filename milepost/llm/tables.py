@@ -7,6 +7,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.sql import quoted
 from milepost.session import session_settings
 from milepost.workspace import materialize, materialize_result
 
@@ -69,7 +70,7 @@ def unused_name(rows: DataFrame, wish: str) -> str:
 
 def other_columns(rows: DataFrame, *left_out: str) -> Column:
     """All columns but those named, as one struct ``row`` in which their names can clash with nothing."""
-    return F.struct(*(f"`{name.replace('`', '``')}`" for name in rows.drop(*left_out).columns)).alias("row")
+    return F.struct(*map(quoted, rows.drop(*left_out).columns)).alias("row")
 
 
 def with_keys(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
