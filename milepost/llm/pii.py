@@ -24,6 +24,7 @@ _CONTEXT_CHARACTERS = 64
 
 # The normal quantile of a 99% interval. A pattern needs about seven seeds before it is trusted at all.
 _Z = 2.58
+_NEGLIGIBLE_GAIN = 0.01
 
 
 def find_personal_data(
@@ -54,13 +55,13 @@ def bootstrap(mentions: DataFrame, iterations: int, min_confidence: float) -> Da
     edges = store(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "graph")
     seeds = mentions.where("kind IS NOT NULL").selectExpr("instance", "kind", "1D AS confidence")
     known = store(_best_claims(seeds), "instances")
-    settled = known.count()
+    belief = known.count()
     for _ in range(iterations):
         trusted = store(score_patterns(edges, known).where(F.col("confidence") >= min_confidence), "patterns")
         claims = join_many_to_one(edges, trusted, ["pattern"]).drop("pattern")
         known = store(_best_claims(known.unionByName(claims)), "instances")
-        before, settled = settled, known.count()
-        if settled == before:
+        before, belief = belief, known.agg(F.sum("confidence")).first()[0] or 0
+        if belief - before < _NEGLIGIBLE_GAIN:
             break
     return known
 
