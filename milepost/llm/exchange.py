@@ -72,6 +72,8 @@ def best_classes(contexts: np.ndarray, current: np.ndarray, bigrams: np.ndarray)
         words, columns = word[bounds[part.start] : bounds[part.stop]], context[bounds[part.start] : bounds[part.stop]]
         terms = _gain_of_joining(sides[columns], contexts[words, columns], current[words])
         gains[part] += np.add.reduceat(terms, bounds[part] - bounds[part.start])
+    # Any word would gain from a class of its own, but not once all the others have moved there too.
+    gains[:, sizes == 0] = -np.inf
     return FIRST_OPEN_CLASS + gains[:, FIRST_OPEN_CLASS:].argmax(axis=1)
 
 

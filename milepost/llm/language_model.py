@@ -63,8 +63,8 @@ def fit_class_model(
     words = frequent_words(vocabulary.where("length(word) > 0"), clustered_words)
     frequent = pa.concat_tables([pa.table([[b""], [ends]], schema=words.schema), words]).combine_chunks()
     counts = frequent["count"].to_numpy()
-    # Words start out dealt round the open classes in order of frequency.
-    classes = FIRST_OPEN_CLASS + np.arange(len(counts), dtype=np.int32) % (n_classes - FIRST_OPEN_CLASS)
+    # The commonest words start with a class each, and all others together in the last (Martin et al. 1998).
+    classes = np.minimum(np.arange(len(counts), dtype=np.int32) - 1 + FIRST_OPEN_CLASS, n_classes - 1)
     classes[counts < min_count], classes[0] = RARE_CLASS, END_CLASS
     with temporary_workspace(docs.sparkSession):
         numbering = docs.sparkSession.sparkContext.broadcast(frequent["word"].chunk(0))
