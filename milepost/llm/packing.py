@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from milepost.llm.arrays import binary_array, bounds_of, expand, flat_bytes, text_portions, whole_groups
 from milepost.llm.tables import store, whole_text
-from milepost.llm.words import BYTES_AT_ONCE, encode_words, load_tokenizer, split_at_spaces
+from milepost.llm.words import BYTES_AT_ONCE, encode_words, is_letter, load_tokenizer, split_at_spaces
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
