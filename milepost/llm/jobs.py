@@ -44,14 +44,13 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    return packing_plan(read_texts(spark, root), tokenizer_file)
+    return packing.pack_pieces(checksummed_pieces(read_texts(spark, root), tokenizer_file).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
-    """Pack documents, carrying a checksum of each piece's ids in place of the ids."""
+def checksummed_pieces(docs: DataFrame, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
+    """The pieces that the documents are packed in, each with its ``ids`` and their checksum."""
     pieces = packing.cut_documents(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(summed, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def token_round_trip(spark: SparkSession, root: str, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:

@@ -77,4 +77,4 @@ def test_a_piece_that_fits_no_sequence_stops_the_job(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert jobs.packing_plan(documents(spark, [])).isEmpty()
+    assert pack_pieces(jobs.checksummed_pieces(documents(spark, [])), 4096).isEmpty()
