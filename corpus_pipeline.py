@@ -7,7 +7,7 @@ changes a text. Null ids and texts pass through like any others, and an empty ta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm import jobs, pii, repeats, simhash
+from milepost.llm import jobs, packing, pii, repeats, simhash
 from milepost.llm.spans import redact
 from milepost.llm.tables import stored, unused_name
 from milepost.llm.toxicity import score_toxicity
@@ -39,8 +39,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence. An empty text is its end token."""
-    return jobs.packing_plan(docs)
+    """The documents' pieces, each with its ``ids`` and its place in a sequence. An empty text is its end token."""
+    packed = packing.pack_pieces(jobs.checksummed_pieces(docs), jobs.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
