@@ -38,6 +38,7 @@ def similar_vectors(
     No pair below the bound is linked; one just at it is found with probability ``recall``, a closer one more surely.
     A row with a null label, or whose vector is null, empty, zero or has a null or infinite or NaN part, links with
     nothing; nor do vectors of different lengths. Repeated rows link with each other. A null id names no component.
+    Other columns pass through, whatever their names, and an empty table stays empty.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie strictly between 0 and 1")

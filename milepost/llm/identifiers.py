@@ -12,7 +12,7 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# A possible identifier is built round digits, which may be in groups, or round an at sign, which may be spelt out.
+# A possible identifier has digits, which may be in groups, or an at sign, which may be spelt out.
 _CORE = re.compile(r"[0-9@]|[\[(]at[\])]")
 _STEM = re.compile(r"[\w.%+/-]*")
 _REST = re.compile(r"(?: ?[\[(](?:at|dot)[\])] ?|(?<=[0-9])[ ()]{1,2}(?=[0-9])|[\w.%+/@:-])++")

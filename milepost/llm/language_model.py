@@ -82,6 +82,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     With them come ``n_tokens``, ``n_known`` (those seen in training) and ``base_score``, the log10 probability under
     add-one unigrams. A null or empty text is one end token, long texts are scored whole, and repeated rows stay.
+    Other columns pass through, whatever their names, and an empty table stays empty.
+
     Frequent words are scored inside the tasks; only the others are shuffled to meet their counts.
     """
     # A token's probability is its count plus one, times this factor of its class and the class before.

@@ -26,7 +26,10 @@ _LONG_RUN = re.compile(r"(.)\1{3,}")
 
 
 def piecewise_hash(text: Column | str) -> Column:
-    """The fingerprint of a whole text. Equal texts have equal ones; that of null and of the empty text is ``3::``."""
+    """The fingerprint of a whole text of any length; that of null and of the empty text is ``3::``.
+
+    It depends on the text alone, so repeated rows get equal ones and no other column matters. Nothing is shuffled.
+    """
 
     @F.arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -1,7 +1,7 @@
 """Personal data by bootstrapped contextual extraction (after Brin 1998; Agichtein and Gravano 2000).
 
-Identifiers of fixed form are the *seeds*. The words round each of them, and round every other string that could be
-an identifier, are its *patterns*, such as ``call me on _``. Patterns and distinct strings, the *instances*, make a
+Identifiers of fixed form are the *seeds*. The words beside each of them, and beside every other string that could
+be an identifier, are its *patterns*, such as ``call me on _``. Patterns and distinct strings, the *instances*, make a
 graph that Spark scores back and forth: a pattern is trusted as far as its instances are known to be of one kind,
 and a trusted pattern vouches for its other instances, which may in turn make further patterns trusted.
 """
@@ -34,6 +34,7 @@ def find_personal_data(
 
     Seeds always stay, with confidence 1; a learned span never overlaps one. Null and empty texts have no spans, and
     long ones are read whole. Repeated rows stay, and no number of copies makes an instance count more than once.
+    Other columns pass through, whatever their names, and an empty table stays empty.
     """
     spans = _spans_by_document(docs, iterations, min_confidence).withColumnRenamed("spans", column)
     return with_findings(docs, spans).withColumn(column, F.coalesce(column, F.array()))

@@ -39,6 +39,7 @@ def repeated_spans(
     A string of ``min_bytes`` UTF-8 bytes is repeated if it also starts anywhere else, in the same document or
     another, and every occurrence counts. Null, empty and shorter texts have no ranges; long ones are searched
     whole. Repeated rows repeat each other. A bucket with over ``bucket_segments`` distinct segments is split.
+    Null ids and other columns, whatever their names, pass through, and an empty table stays empty.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -56,7 +56,8 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5, column: str = "secrets
 
     Matches of the ``FIXED_FORMS`` always stay, with score 1. A literal is added as kind ``literal`` if it reaches
     ``min_score`` and no such match covers it already. Null and empty texts have no spans, long ones are read whole,
-    and repeated rows stay. Nothing is shuffled.
+    and repeated rows stay. Other columns pass through, whatever their names, and an empty table stays empty. Nothing
+    is shuffled.
     """
     matches = scan("text", _fixed_forms, _MATCH, "|".join(pattern for pattern, _ in FIXED_FORMS.values()))
     flows = scan("text", _sensitive_flows, _FLOW, _MAY_HOLD_A_SENSITIVE_NAME)

@@ -48,7 +48,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
     """Add ``column``: the probability, from the text alone, that a document is toxic. Nothing is shuffled.
 
     Every overlapping window of a text is scored, however long the text is. Null and empty texts get the score of an
-    empty window, and repeated rows stay.
+    empty window. Repeated rows and other columns, whatever their names, stay, and an empty table stays empty.
     """
     parts = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
