@@ -155,7 +155,7 @@ def spread_join(
 
 
 def _deal(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    """Deal each task's hot rows round their pieces, which spreads even identical rows of one file.
+    """Deal each task's hot rows out to their pieces in turn, which spreads even identical rows of one file.
 
     They are sorted first, so that a task that is run again deals alike in whatever order its rows come.
     """

@@ -29,7 +29,7 @@ MISSING_KEY = "nan"
 # Empty files that mark a folder as finished output of these writers, and as being written by one.
 _MARKER, _CLAIM = "_MILEPOST", "_MILEPOST.{}"
 
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 @contextmanager
@@ -65,8 +65,8 @@ def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame
     Null is an empty field. Empty text is a pair of quotes, which Spark also reads back as null.
     """
     with writing(rows, path, replace=replace) as writer:
-        writer.save(format="csv", **_CSV_DIALECT)
-    return rows.sparkSession.read.csv(path, schema=rows.schema, multiLine=True, **_CSV_DIALECT)
+        writer.save(format="csv", **CSV_DIALECT)
+    return rows.sparkSession.read.csv(path, schema=rows.schema, multiLine=True, **CSV_DIALECT)
 
 
 def with_text_keys(report: DataFrame) -> DataFrame:
