@@ -68,11 +68,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     It takes one pass over the key columns and counts a sample of them. The sample only steers how rows are
     spread over tasks, never a result.
     """
-    spark, limit = rows.sparkSession, rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_PER_TASK / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    largest = counts.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(_most_pieces(spark))
-    return _if_any(spark, keys, {key: _pieces_for(spark, count / fraction) for key, count in largest})
+    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task(rows.sparkSession))
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
+    return counted_hot_keys(sampled, keys, F.col("_sampled") / fraction)
+
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], rows: Column) -> HotKeys | None:
+    """The same from a table that has one row per key, and tells its number of ``rows``."""
+    spark, sizes = counts.sparkSession, counts.select(F.xxhash64(*keys), rows.alias("size"))
+    largest = sizes.where(F.col("size") > rows_per_task(spark)).orderBy(F.desc("size")).take(_most_pieces(spark))
+    return _if_any(spark, keys, {key: _pieces_for(spark, size) for key, size in largest})
 
 
 def hot_products(tables: Sequence[tuple[DataFrame, Sequence[str]]], fan_out: int = 1) -> list[Spread]:
