@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm import bpe, embeddings, identifiers, language_model, packing, pii, repeats, secret_scan, simhash
 from milepost.llm.spans import listing
-from milepost.llm.tables import text_bytes
+from milepost.llm.tables import text_bytes, use_small_batches
 from milepost.llm.toxicity import fit_toxicity, score_toxicity
 from milepost.llm.toxicity_model import ToxicityModel
 
@@ -22,6 +22,8 @@ TOXIC_FROM = 0.5
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the folder's tables, with the session made ready for passing its rows to Python."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

@@ -14,6 +14,7 @@ from milepost.workspace import materialize, materialize_result
 # Together they name a document even where ids are null or repeated. Rows that share both have the same text.
 DOCUMENT_KEYS = ["doc_key", "text_key"]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -25,6 +26,12 @@ def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, _SPARING_DISK)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send text to Python 2 MB at a time, unless the session sets a size. Spark's default lets workers grow large."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 << 20))
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and read them back, so that no lost executor undoes them."""
     with sparing_disk(rows.sparkSession):

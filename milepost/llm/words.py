@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from milepost.llm.arrays import binary_array, bounds_of, flat_bytes, text_portio
 # Gives the words of all texts back to back, and the bounds between the texts' words.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 3 << 20
 
 _LONGEST_FREQUENT_WORD = 64
+_PORTIONS_COUNTED_TOGETHER = 8
 _WORDS_ENCODED_AT_ONCE = 512
 
 
@@ -91,7 +93,8 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> pa.Array:
 
 
 def _count_in_batches(split: Splitter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        counts = [split(batch[0][part])[0].value_counts() for part in text_portions(batch[0], BYTES_AT_ONCE)]
-        counts = pa.Table.from_struct_array(pa.chunked_array(counts)).group_by("values", use_threads=False)
-        yield from counts.aggregate([("counts", "sum")]).rename_columns(["word", "count"]).to_batches()
+    portions = (batch[0][part] for batch in batches for part in text_portions(batch[0], BYTES_AT_ONCE))
+    for counts in batched((split(texts)[0].value_counts() for texts in portions), _PORTIONS_COUNTED_TOGETHER):
+        words, weights = pa.concat_arrays(counts).flatten()
+        words = words.dictionary_encode()
+        yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices, weights).astype(np.int64)})
