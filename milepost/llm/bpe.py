@@ -66,7 +66,8 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     pieces = rows.sparkSession.createDataFrame(piece_table(_byte_level_tokenizer(tokenizer_file)))
     tokens = rows.select(other_columns(rows, "ids", "text"), F.posexplode_outer("ids").alias("at", "id"))
-    joined = tokens.join(F.broadcast(pieces), "id", "left").selectExpr("if(at > 0, NULL, array(row)) AS opens", "piece")
+    # Not null but an empty array, because Spark takes quadratic time to hand Python a run of null arrays.
+    joined = tokens.join(F.broadcast(pieces), "id", "left").selectExpr("if(at > 0, array(), array(row)) opens", "piece")
     texts = joined.mapInArrow(_concatenate_pieces, StructType([tokens.schema["row"]]).add("bytes", BinaryType()))
     return texts.select("row.*", F.make_valid_utf8(F.col("bytes").cast("string")).alias("text"))
 
@@ -175,11 +176,11 @@ def _concatenate_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
     open_row, parts = [], []
     for batch in batches:
         data, bounds = flat_bytes(batch["piece"])
-        firsts = pc.indices_nonzero(batch["opens"].is_valid()).to_numpy()
+        firsts = np.flatnonzero(batch["opens"].value_lengths())
         continued, *begun = (part.tobytes() for part in np.split(data, bounds[firsts]))
         parts.append(continued)
         if begun:
-            rows = pa.concat_arrays([*open_row, batch["opens"].take(firsts).flatten()])
+            rows = pa.concat_arrays([*open_row, batch["opens"].flatten()])
             texts = [b"".join(parts)] * len(open_row) + begun[:-1]
             yield pa.record_batch({"row": rows[:-1], "bytes": pa.array(texts, pa.binary())})
             open_row, parts = [rows[-1:]], begun[-1:]
