@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,13 +26,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     if shared is None:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = f"file:{tempfile.gettempdir()}"
+        shared = f"file:{_local_scratch().name}"
     path = f"{shared.rstrip('/')}/{_PROCESS_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
     if (made := _workspace.get()) is not None:
         made.append(path)
     return path
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder for a local session that names none. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="milepost-", ignore_cleanup_errors=True)
+
+
 @contextmanager
 def temporary_workspace(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the folders that the enclosed code has made. Write or collect results before.
