@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from milepost.llm.arrays import binary_array, bounds_of, flat_bytes, portions, text_portions
 from milepost.llm.tables import DOCUMENT_KEYS, document_keys, other_columns, store, stored, whole_text
 from milepost.llm.words import (
+    BYTE_SPELLINGS,
     BYTES_AT_ONCE,
     count_words,
     encode_words,
@@ -89,10 +90,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def piece_table(tokenizer: Tokenizer) -> pa.Table:
     """Each ``id`` of the vocabulary with the bytes of its ``piece``."""
-    # Byte-level vocabularies spell a printable byte as itself, and the others as U+0100 onwards.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(0x100)).difference(printable))
-    byte_of = {chr(byte): byte for byte in printable} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
+    byte_of = {spelling: byte for byte, spelling in enumerate(BYTE_SPELLINGS)}
     ids = tokenizer.get_vocab()
     pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in ids]
     return pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": pa.array(pieces, pa.binary())})

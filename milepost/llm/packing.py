@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -169,12 +170,13 @@ def _encode_from_memory(tokenizer: Tokenizer, memory: dict, texts: pa.Array) ->
         memory.update(ids={}, bytes=0)
     words, bounds = split_at_spaces(texts, detach_stops=True)
     words, known = _with_small_initials(words).dictionary_encode(), memory["ids"]
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    new = [word for word in distinct if word not in known]
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    ids = pa.array(list(map(known.get, distinct)), pa.binary())
+    new = distinct[ids.is_null()]
     new_ids = encode_words(tokenizer, new)
     known.update(zip(new, new_ids.to_numpy(zero_copy_only=False)))
     memory["bytes"] += new_ids.nbytes + sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
-    packed, word_bounds = flat_bytes(pa.array(map(known.get, distinct), pa.binary()).take(words.indices))
+    packed, word_bounds = flat_bytes(pc.replace_with_mask(ids, ids.is_null(), new_ids).take(words.indices))
     return packed, word_bounds[bounds]
 
 

@@ -1,6 +1,8 @@
 """Splitting batches of texts into words, and tables of a corpus's distinct words."""
 
+import codecs
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched
@@ -20,7 +22,11 @@ BYTES_AT_ONCE = 3 << 20
 
 _LONGEST_FREQUENT_WORD = 64
 _PORTIONS_COUNTED_TOGETHER = 8
-_WORDS_ENCODED_AT_ONCE = 512
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+
+# Byte-level vocabularies spell a printable byte as itself, and the others as U+0100 onwards.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLINGS = "".join(chr(0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(0x100))
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -81,15 +87,37 @@ def load_tokenizer(file: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> pa.Array:
+def encode_words(tokenizer: Tokenizer, words: Iterable[bytes]) -> pa.Array:
     """The ids of each word on its own, as little-endian unsigned 32-bit integers."""
-    ids, sizes = [], []
-    for first in range(0, len(words), _WORDS_ENCODED_AT_ONCE):
-        some = [word.decode() for word in words[first : first + _WORDS_ENCODED_AT_ONCE]]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        sizes += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
-    return binary_array(np.array(ids, "<u4"), bounds_of(sizes))
+    is_plain, merge, ids, bounds = _plain_words(tokenizer).fullmatch, tokenizer.model.tokenize, [], [0]
+    for word in words:
+        if is_plain(text := word.decode()):
+            ids += [token.id for token in merge(_byte_level(word))]
+        else:
+            ids += tokenizer.encode(text, add_special_tokens=False).ids
+        bounds.append(len(ids))
+    return binary_array(np.array(ids, "<u4"), np.array(bounds))
+
+
+def _byte_level(word: bytes) -> str:
+    return codecs.charmap_decode(word, "strict", BYTE_SPELLINGS)[0]
+
+
+def _plain_words(tokenizer: Tokenizer) -> re.Pattern:
+    """The words that the tokenizer neither changes nor splits. Going straight to its merges is four times as fast."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    for lead, letters in ((" ", _SMALL_LETTERS + _SMALL_LETTERS.upper()), ("", _SMALL_LETTERS)):
+        pattern = re.compile(f"(?:{lead})?[{letters}]+")
+        untouched = _stays_whole(tokenizer, letters) and _stays_whole(tokenizer, lead + letters)
+        if untouched and not any(map(pattern.fullmatch, added)):
+            return pattern
+    return re.compile("(?!)")
+
+
+def _stays_whole(tokenizer: Tokenizer, word: str) -> bool:
+    normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else []
+    return [piece for piece, _ in pieces] == [_byte_level(word.encode())]
 
 
 def _count_in_batches(split: Splitter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
