@@ -17,7 +17,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from milepost.llm.arrays import binary_array, bounds_of, flat_bytes, portions, text_portions
@@ -25,14 +25,16 @@ from milepost.llm.tables import DOCUMENT_KEYS, document_keys, other_columns, sto
 from milepost.llm.words import (
     BYTE_SPELLINGS,
     BYTES_AT_ONCE,
+    WordIndex,
     count_words,
     encode_words,
     frequent_words,
+    is_infrequent,
     is_space,
     is_stop_after_letter,
     load_tokenizer,
 )
-from milepost.operators.skew import join_many_to_one
+from milepost.operators.skew import counted_hot_keys, spread_join
 
 # The characters beyond ASCII's space and controls that are, or once were, white space in Unicode.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -42,7 +44,8 @@ def encode(docs: DataFrame, tokenizer_file: str, broadcast_words: int = 1 << 18)
     """Replace ``text`` by its ``ids``, and by ``packed_ids``: the same as little-endian unsigned 32-bit integers.
 
     The ids are those of the ``tokenizers`` library with ``add_special_tokens=False``, for texts of any length.
-    Null and empty texts have none. Repeated rows stay. ``broadcast_words`` changes the plan, never the result.
+    Null and empty texts have none. Repeated rows and other columns, whatever their names, stay, and an empty table
+    stays empty. ``broadcast_words`` changes the plan, never the result.
     """
     tokenizer = _byte_level_tokenizer(tokenizer_file)
     words = count_words(docs.select(whole_text()), split_words)
@@ -63,14 +66,19 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace ``ids`` by their ``text``, as the ``tokenizers`` library does with ``skip_special_tokens=False``.
 
     Null and unknown ids add nothing, a null or empty list is the empty text, and bytes that are not UTF-8 become
-    U+FFFD. The pieces are broadcast, so a row's ids stay together and in order, and nothing is shuffled.
+    U+FFFD. The id-to-piece table is broadcast and hash-joined to each batch's ids where they lie, so that they stay
+    in order and nothing is shuffled. Other columns pass through, and an empty table stays empty.
     """
-    pieces = rows.sparkSession.createDataFrame(piece_table(_byte_level_tokenizer(tokenizer_file)))
-    tokens = rows.select(other_columns(rows, "ids", "text"), F.posexplode_outer("ids").alias("at", "id"))
-    # Not null but an empty array, because Spark takes quadratic time to hand Python a run of null arrays.
-    joined = tokens.join(F.broadcast(pieces), "id", "left").selectExpr("if(at > 0, array(), array(row)) opens", "piece")
-    texts = joined.mapInArrow(_concatenate_pieces, StructType([tokens.schema["row"]]).add("bytes", BinaryType()))
-    return texts.select("row.*", F.make_valid_utf8(F.col("bytes").cast("string")).alias("text"))
+    pieces = rows.sparkSession.sparkContext.broadcast(piece_table(_byte_level_tokenizer(tokenizer_file)))
+
+    @F.arrow_udf("binary")
+    def joined_pieces(lists: pa.Array) -> pa.Array:
+        matches = pc.index_in(lists.flatten(), pieces.value["id"])
+        data, piece_bounds = flat_bytes(pieces.value["piece"].take(matches))
+        return binary_array(data, piece_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
+
+    decoded = joined_pieces(F.col("ids").cast("array<int>"))
+    return rows.withColumn("text", F.make_valid_utf8(decoded.cast("string"))).drop("ids")
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -120,7 +128,8 @@ def _word_encoder(spark: SparkSession, tokenizer: Tokenizer):
 def _rare_word_ids(texts: DataFrame, table: DataFrame, frequent: Broadcast) -> DataFrame:
     """Per document, the ids of the words that are not broadcast, in the order of their positions."""
     places = texts.mapInArrow(partial(_rare_places, frequent), "doc_key long, text_key long, at int, word binary")
-    placed = store(join_many_to_one(places, table.drop("count"), ["word"]).drop("word"), "placed")
+    hot = counted_hot_keys(table.where(is_infrequent(frequent.value)), ["word"], F.col("count"))
+    placed = store(spread_join(places, table.drop("count"), ["word"], hot_left=hot).drop("word"), "placed")
     in_order = F.sort_array(F.collect_set(F.struct("at", "ids")))
     return placed.groupBy(*DOCUMENT_KEYS).agg(in_order["ids"].alias("rare_ids"))
 
@@ -129,11 +138,11 @@ def _match_frequent(
     frequent: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
     """Some rows, their words and bounds, and each word's row among the frequent words from 1, or else 0."""
-    known = frequent.value["word"].combine_chunks()
+    index = WordIndex(frequent.value["word"])
     for batch in batches:
         for part in text_portions(batch["text"], BYTES_AT_ONCE):
             words, bounds = split_words(batch["text"][part])
-            yield batch[part], words, bounds, pc.index_in(words, known).fill_null(-1).to_numpy() + 1
+            yield batch[part], words, bounds, index.places_of(words) + 1
 
 
 def _rare_places(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,20 +176,3 @@ def _fill_outlines(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> It
             bounds = word_bounds[bounds_of(rows["words"].to_numpy())]
             ids = pa.ListArray.from_arrays((bounds // 4).astype(np.int32), packed.view("<i4"))
             yield pa.record_batch({"row": rows["row"], "ids": ids, "packed_ids": binary_array(packed, bounds)})
-
-
-def _concatenate_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up each row's pieces. The first piece ``opens`` the row with its other columns; rows cross batches."""
-    open_row, parts = [], []
-    for batch in batches:
-        data, bounds = flat_bytes(batch["piece"])
-        firsts = np.flatnonzero(batch["opens"].value_lengths())
-        continued, *begun = (part.tobytes() for part in np.split(data, bounds[firsts]))
-        parts.append(continued)
-        if begun:
-            rows = pa.concat_arrays([*open_row, batch["opens"].flatten()])
-            texts = [b"".join(parts)] * len(open_row) + begun[:-1]
-            yield pa.record_batch({"row": rows[:-1], "bytes": pa.array(texts, pa.binary())})
-            open_row, parts = [rows[-1:]], begun[-1:]
-    if open_row:
-        yield pa.record_batch({"row": open_row[0], "bytes": [b"".join(parts)]})

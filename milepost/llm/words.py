@@ -8,12 +8,14 @@ from functools import partial
 from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from milepost.llm.arrays import binary_array, bounds_of, flat_bytes, text_portions
+from milepost.llm.arrays import binary_array, bounds_of, eight_bytes_from, flat_bytes, scramble, text_portions
 
 # Gives the words of all texts back to back, and the bounds between the texts' words.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -75,7 +77,37 @@ def frequent_words(table: DataFrame, limit: int) -> pa.Table:
     levels = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit).toArrow()
     admitted = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) <= limit]
     chosen = short.where(F.col("count") >= int(admitted[-1])) if len(admitted) else short.limit(0)
-    return chosen.toArrow().sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
+    ranked = chosen.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return ranked.filter(~pd.Index(_quick_hashes(ranked["word"])).duplicated()).combine_chunks()
+
+
+def is_infrequent(frequent: pa.Table) -> Column:
+    """Whether a row of a word table is too rare or too long to be among its ``frequent_words``."""
+    too_rare = F.col("count") < frequent["count"][-1].as_py() if len(frequent) else F.lit(True)
+    return too_rare | (F.length("word") > _LONGEST_FREQUENT_WORD)
+
+
+class WordIndex:
+    """The hash table of a join with some ``frequent_words``, which a task builds once for all its batches."""
+
+    def __init__(self, words: pa.ChunkedArray):
+        self._words = words.combine_chunks()
+        self._hashes = pd.Index(_quick_hashes(self._words))
+
+    def places_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's row among the frequent ones, or -1. A hash finds the row and the bytes confirm it."""
+        places = self._hashes.get_indexer(_quick_hashes(words))
+        confirmed = pc.equal(self._words.take(pa.array(places, mask=places < 0)), words).fill_null(False)
+        return np.where(confirmed, places, -1)
+
+
+def _quick_hashes(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Of a word's length and its first and last eight bytes. No two frequent words are allowed to share one."""
+    data, bounds = flat_bytes(words)
+    eights, lengths = eight_bytes_from(data), np.diff(bounds)
+    kept = np.minimum(lengths, 8)
+    head, tail = (eights[starts] << (64 - 8 * kept).view(np.uint64) for starts in (bounds[:-1], bounds[1:] - kept))
+    return head + scramble(tail + lengths.view(np.uint64))
 
 
 def load_tokenizer(file: str) -> Tokenizer:
