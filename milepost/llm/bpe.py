@@ -12,12 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 from tokenizers import Tokenizer
 
 from milepost.llm.arrays import binary_array, bounds_of, flat_bytes, portions, text_portions
@@ -39,6 +38,8 @@ from milepost.operators.skew import counted_hot_keys, spread_join
 # The characters beyond ASCII's space and controls that are, or once were, white space in Unicode.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
+_IDS_PER_ROW = 16
+
 
 def encode(docs: DataFrame, tokenizer_file: str, broadcast_words: int = 1 << 18) -> DataFrame:
     """Replace ``text`` by its ``ids``, and by ``packed_ids``: the same as little-endian unsigned 32-bit integers.
@@ -66,19 +67,22 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace ``ids`` by their ``text``, as the ``tokenizers`` library does with ``skip_special_tokens=False``.
 
     Null and unknown ids add nothing, a null or empty list is the empty text, and bytes that are not UTF-8 become
-    U+FFFD. The id-to-piece table is broadcast and hash-joined to each batch's ids where they lie, so that they stay
-    in order and nothing is shuffled. Other columns pass through, and an empty table stays empty.
-    """
-    pieces = rows.sparkSession.sparkContext.broadcast(piece_table(_byte_level_tokenizer(tokenizer_file)))
-
-    @F.arrow_udf("binary")
-    def joined_pieces(lists: pa.Array) -> pa.Array:
-        matches = pc.index_in(lists.flatten(), pieces.value["id"])
-        data, piece_bounds = flat_bytes(pieces.value["piece"].take(matches))
-        return binary_array(data, piece_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
+    U+FFFD. Other columns pass through, and an empty table stays empty.
 
-    decoded = joined_pieces(F.col("ids").cast("array<int>"))
-    return rows.withColumn("text", F.make_valid_utf8(decoded.cast("string"))).drop("ids")
+    The ids are exploded and joined to the broadcast id-to-piece table, so they stay in order and nothing is shuffled.
+    They go sixteen to a row, with one join for each, because handling a row costs far more than a join's lookup.
+    """
+    pieces = store(rows.sparkSession.createDataFrame(piece_table(_byte_level_tokenizer(tokenizer_file))), "pieces")
+    ids = ", ".join(f"get(ids, at + {n}) AS id_{n}" for n in range(_IDS_PER_ROW))
+    runs = f"transform(sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_ROW}), at -> struct(at AS at, {ids}))"
+    tokens = rows.select(other_columns(rows, "ids", "text"), F.inline_outer(F.expr(runs)))
+    for n in range(_IDS_PER_ROW):
+        tokens = tokens.join(F.broadcast(pieces.toDF(f"id_{n}", f"piece_{n}")), f"id_{n}", "left")
+    run_text = " || ".join(f"coalesce(piece_{n}, X'')" for n in range(_IDS_PER_ROW))
+    # Not null but an empty array, because Spark takes quadratic time to hand Python a run of null arrays.
+    joined = tokens.selectExpr("if(at > 0, array(), array(row)) AS opens", f"{run_text} AS piece")
+    texts = joined.mapInArrow(_concatenate_pieces, StructType([tokens.schema["row"]]).add("bytes", BinaryType()))
+    return texts.select("row.*", F.make_valid_utf8(F.col("bytes").cast("string")).alias("text"))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -176,3 +180,20 @@ def _fill_outlines(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> It
             bounds = word_bounds[bounds_of(rows["words"].to_numpy())]
             ids = pa.ListArray.from_arrays((bounds // 4).astype(np.int32), packed.view("<i4"))
             yield pa.record_batch({"row": rows["row"], "ids": ids, "packed_ids": binary_array(packed, bounds)})
+
+
+def _concatenate_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join up each row's pieces. The first piece ``opens`` the row with its other columns; rows cross batches."""
+    open_row, parts = [], []
+    for batch in batches:
+        data, bounds = flat_bytes(batch["piece"])
+        firsts = np.flatnonzero(batch["opens"].value_lengths())
+        continued, *begun = (part.tobytes() for part in np.split(data, bounds[firsts]))
+        parts.append(continued)
+        if begun:
+            rows = pa.concat_arrays([*open_row, batch["opens"].flatten()])
+            texts = [b"".join(parts)] * len(open_row) + begun[:-1]
+            yield pa.record_batch({"row": rows[:-1], "bytes": pa.array(texts, pa.binary())})
+            open_row, parts = [rows[-1:]], begun[-1:]
+    if open_row:
+        yield pa.record_batch({"row": open_row[0], "bytes": [b"".join(parts)]})
