@@ -78,18 +78,15 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 @stored
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     rank = F.struct(F.isnull("doc_id").alias("nameless"), *document_keys())
-    printed = store(docs.select(rank.alias("rank"), simhash("text", shingle_words).alias("node")), "fingerprints")
+    printed = docs.select(rank.alias("rank"), simhash("text", shingle_words).alias("node"))
+    printed = store(printed.distinct(), "fingerprints")
     distinct = store(printed.groupBy("node").agg(F.min("rank").alias("rank")), "distinct")
-    led = with_leaders(distinct, close_fingerprints(distinct, max_distance)).drop("rank")
-    return (
-        join_many_to_one(printed, led, ["node"])
-        .selectExpr(
-            *(f"rank.{key}" for key in DOCUMENT_KEYS),
-            "node AS fingerprint",
-            "if(leader.nameless, NULL, leader.doc_key) AS component_id",
-            "rank = leader AS leads",
-        )
-        .distinct()
+    led = with_leaders(distinct, store(close_fingerprints(distinct, max_distance), "links")).drop("rank")
+    return join_many_to_one(printed, led, ["node"]).selectExpr(
+        *(f"rank.{key}" for key in DOCUMENT_KEYS),
+        "node AS fingerprint",
+        "if(leader.nameless, NULL, leader.doc_key) AS component_id",
+        "rank = leader AS leads",
     )
 
 
