@@ -71,8 +71,8 @@ def link_periods(
     by itself. All joins go by the same key, so each table is shuffled for them once.
     """
     volumes = profiles(volumes.where(one_of("mode", settings.network_modes)), "volume")
+    [spread] = hot_products([(links, LINK_KEY), (volumes, PROFILE_KEY)], fan_out=len(settings.link_periods))
     variants = link_variants(links, "capacity", *settings.boundaries)
-    [spread] = hot_products([(variants, LINK_KEY), (volumes, PROFILE_KEY)], fan_out=len(settings.link_periods))
     roads = variants.withColumn("mode", F.explode(F.lit(list(settings.network_modes))))
     sums = _period_sums(volumes, times, passengers, spread.right, settings).withColumn("loaded", F.lit(True))
     loads = by_period(spread_join(roads, sums, PROFILE_KEY, "left", *spread), settings.link_periods, *_PERIOD_SUMS)

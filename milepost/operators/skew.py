@@ -91,10 +91,15 @@ def hot_products(tables: Sequence[tuple[DataFrame, Sequence[str]]], fan_out: int
         rows.select(F.xxhash64(*common).alias("key"), F.lit(side).alias("side"), F.xxhash64(*keys).alias("own_key"))
         for side, (rows, keys) in enumerate(tables)
     ]
+    hashed = reduce(DataFrame.union, hashed)
+    # Most tables have no hot key, which a bound from one narrow shuffle is enough to show.
+    bound = " * ".join([f"{fan_out}D", *(f"greatest(count_if(side = {side}), 1)" for side in range(len(tables)))])
+    top = hashed.groupBy("key").agg(F.expr(bound).alias("bound")).orderBy(F.desc("bound")).first()
+    if top is None or top.bound <= rows_per_task(spark):
+        return [Spread(None, None)] * (len(tables) - 1)
     sizes = (F.expr(f"coalesce(max(count) FILTER (WHERE side = {side}), 1)") for side in range(len(tables)))
     largest = (
-        reduce(DataFrame.union, hashed)
-        .groupBy("key", "side", "own_key")
+        hashed.groupBy("key", "side", "own_key")
         .count()
         .where("count > 1")
         .groupBy("key")

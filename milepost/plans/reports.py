@@ -43,8 +43,10 @@ def all_indicators(
     spark: SparkSession, root: str, *, scenarios: Sequence[str] | None = None, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """Every network, trip and demographic indicator of every scenario, in one long report."""
-    outputs = ModelOutputs(spark, root, scenarios, settings).require_scenarios()
-    return stack(*concurrently(spark, *(partial(family, outputs, settings) for family in FAMILIES.values())))
+    outputs = ModelOutputs(spark, root, scenarios, settings)
+    plans = (partial(family, outputs, settings) for family in FAMILIES.values())
+    _, *families = concurrently(spark, outputs.require_scenarios, *plans)
+    return stack(*families)
 
 
 def scenario_indicators(
