@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from milepost.llm.arrays import binary_array, flat_bytes, text_portions
 from milepost.llm.exchange import END_CLASS, FIRST_OPEN_CLASS, RARE_CLASS, cluster_words
 from milepost.llm.tables import other_columns, store, whole_text
-from milepost.llm.words import BYTES_AT_ONCE, count_words, frequent_words, split_at_spaces
+from milepost.llm.words import BYTES_AT_ONCE, WordIndex, count_words, frequent_words, split_at_spaces
 from milepost.operators.skew import join_many_to_one
 from milepost.workspace import temporary_workspace
 
@@ -67,7 +67,7 @@ def fit_class_model(
     classes = np.minimum(np.arange(len(counts), dtype=np.int32) - 1 + FIRST_OPEN_CLASS, n_classes - 1)
     classes[counts < min_count], classes[0] = RARE_CLASS, END_CLASS
     with temporary_workspace(docs.sparkSession):
-        numbering = docs.sparkSession.sparkContext.broadcast(frequent["word"].chunk(0))
+        numbering = docs.sparkSession.sparkContext.broadcast(frequent["word"])
         corpus = store(texts.mapInArrow(partial(_number_tokens, numbering), "numbers binary"), "numbered")
         classes, bigrams = cluster_words(corpus, np.append(classes, np.int32(RARE_CLASS)), n_classes, passes)
     masses = np.bincount(classes[:-1], counts + 1, n_classes)
@@ -91,9 +91,9 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((model.frequent, np.log10(per_count)))
 
     @F.arrow_udf(_PARTIAL_SCORES)
-    def partial_scores(texts: pa.Array) -> pa.Array:
-        parts = text_portions(texts, BYTES_AT_ONCE)
-        return pa.concat_arrays([_score_frequent(*shared.value, texts[part]) for part in parts])
+    def partial_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        score = partial(_score_frequent, WordIndex(shared.value[0]["word"]), *shared.value)
+        return (score(texts[part]) for texts in batches for part in text_portions(texts, BYTES_AT_ONCE))
 
     others = other_columns(docs, "text", "n_tokens", "n_known", "base_score", "score", "perplexity")
     scored = docs.select(others, partial_scores(whole_text()).alias("scores"))
@@ -121,25 +121,22 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, with_ends), bounds + np.arange(len(bounds))
 
 
-def _numbers_of(tokens: pa.Array, frequent: pa.Array) -> np.ndarray:
-    """Each token's place among the frequent words. All others share the next number."""
-    return pc.index_in(tokens, frequent).fill_null(len(frequent)).to_numpy()
-
-
 def _number_tokens(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as its tokens' places among the frequent words. All others are -1, and so in the class listed last."""
+    index = WordIndex(frequent.value)
     for batch in batches:
         for part in text_portions(batch["text"], BYTES_AT_ONCE):
             tokens, bounds = split_tokens(batch["text"][part])
-            yield pa.record_batch({"numbers": binary_array(_numbers_of(tokens, frequent.value).astype("<i4"), bounds)})
+            yield pa.record_batch({"numbers": binary_array(index.places_of(tokens).astype("<i4"), bounds)})
 
 
-def _score_frequent(frequent: pa.Table, log_per_count: np.ndarray, texts: pa.Array) -> pa.Array:
+def _score_frequent(index: WordIndex, frequent: pa.Table, log_per_count: np.ndarray, texts: pa.Array) -> pa.Array:
     """All of each text's score but the counts of its ``other_words``, whose class is known without them."""
     tokens, bounds = split_tokens(texts)
-    numbers = _numbers_of(tokens, frequent["word"].chunk(0))
+    numbers = index.places_of(tokens)
     counts = np.append(frequent["count"].to_numpy(), 0)
     classes = np.append(frequent["class"].to_numpy(), RARE_CLASS)[numbers]
-    others = np.flatnonzero(numbers == len(frequent))
+    others = np.flatnonzero(numbers < 0)
     sums = {
         "n_known": (counts > 0).astype(np.int64)[numbers],
         "log_counts": np.log10(counts + 1)[numbers],
