@@ -23,7 +23,8 @@ from milepost.operators.skew import shuffle_partitions
 END_CLASS, RARE_CLASS, FIRST_OPEN_CLASS = range(3)
 
 _BYTES_AT_ONCE = 8 << 20
-_MOST_WORDS_PER_BLOCK = 4096
+# Every batch sends each block of words a row, so there are only as many blocks as keep the partitions busy.
+_BLOCKS_PER_PARTITION, _MOST_WORDS_PER_BLOCK = 2, 4096
 _TERMS_AT_ONCE = 1 << 17
 
 
@@ -88,7 +89,8 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
 
 
 def _exchange(corpus: DataFrame, classes: np.ndarray, bigrams: np.ndarray, movers: np.ndarray) -> np.ndarray:
-    block_words = min(_MOST_WORDS_PER_BLOCK, math.ceil(len(movers) / shuffle_partitions(corpus.sparkSession) / 8))
+    fewest_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(corpus.sparkSession)
+    block_words = min(_MOST_WORDS_PER_BLOCK, math.ceil(len(movers) / fewest_blocks))
     count = partial(_count_contexts, classes, len(bigrams), movers, block_words)
     blocks = corpus.mapInArrow(count, "block long, cells binary, counts binary").repartition("block")
     move = partial(_move_blocks, classes, bigrams, movers, block_words)
