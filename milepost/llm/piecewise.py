@@ -4,25 +4,29 @@ A rolling hash of the last seven bytes ends a chunk wherever it is small enough,
 and an edit disturbs only those that it touches. Each chunk becomes one letter of a signature. A fingerprint,
 ``size:signature:signature``, has one signature at a block size that suits the text and one at twice that size, so
 that two texts whose block sizes are a step apart can still be compared.
+
+Repetitive text triggers the rolling hash all the time or never. So chunks have a least and a greatest length
+(Eshghi and Tang 2005), and the block size follows from the length of a text alone.
 """
 
-import re
 import string
-import zlib
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from milepost.llm.arrays import eight_bytes_from, scramble
 from milepost.llm.tables import text_bytes
 
 _LETTERS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 _WINDOW_BYTES, _SMALLEST_BLOCK = 7, 3
-_USUAL_CHUNKS, _FEWEST_CHUNKS, _MOST_HALVINGS = 96, 32, 2
-_COMMON_RUN = 5
-_LONG_RUN = re.compile(r"(.)\1{3,}")
+_USUAL_CHUNKS, _COMMON_RUN = 96, 5
+# The least and the greatest length of a chunk, in block sizes.
+_SHORTEST_CHUNK, _LONGEST_CHUNK = 0.125, 3
 
 
 def piecewise_hash(text: Column | str) -> Column:
@@ -51,17 +55,13 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def fingerprint_of(data: bytes) -> str:
     """Signatures of usually 48 to 96 and 24 to 48 letters. They are never cut short, so every byte counts."""
-    # The window rolls through a 64-bit register, out of which the eighth byte is shifted.
-    rolling = scramble(eight_bytes_from(np.frombuffer(data, np.uint8))[:-_WINDOW_BYTES] << 8 | 1)
+    # The window before each position rolls through a 64-bit register, out of which the eighth byte is shifted.
+    windows = eight_bytes_from(np.frombuffer(bytes(_WINDOW_BYTES) + data, np.uint8))[:-_WINDOW_BYTES]
+    rolling = scramble(windows << 8 | 1)
     size = _SMALLEST_BLOCK
     while size * _USUAL_CHUNKS < len(data):
         size *= 2
-    fine, coarse = _signature(data, rolling, size), _signature(data, rolling, 2 * size)
-    for _ in range(_MOST_HALVINGS):
-        if len(fine) < _FEWEST_CHUNKS and size > _SMALLEST_BLOCK:
-            size //= 2
-            fine, coarse = _signature(data, rolling, size), fine
-    return f"{size}:{fine}:{coarse}"
+    return f"{size}:{_signature(data, rolling, size)}:{_signature(data, rolling, 2 * size)}"
 
 
 def likeness_of(left: str, right: str) -> float:
@@ -85,14 +85,26 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def _signature(data: bytes, rolling: np.ndarray, size: int) -> str:
-    """One letter per chunk. Triggers that follow another closely are passed over, which bounds the length."""
-    cuts, previous = [0], 0
-    for trigger in (np.flatnonzero(rolling < 2**64 // size) + _WINDOW_BYTES).tolist():
-        if trigger - previous >= size // 8:
-            cuts.append(trigger)
-        previous = trigger
-    chunks = zip(cuts, [*cuts[1:], len(data)])
-    return "".join([_LETTERS[zlib.crc32(data[start:end]) & 63] for start, end in chunks if start < end])
+    """One letter per chunk. A chunk that recurs is hashed anew, or one chance match would count many times over."""
+    letters, occurrences = [], {}
+    for start, end in _chunks(rolling, size):
+        chunk = data[start:end]
+        occurrences[chunk] = occurrence = occurrences.get(chunk, 0) + 1
+        letters.append(_LETTERS[xxh64_intdigest(chunk, occurrence) & 63])
+    return "".join(letters)
+
+
+def _chunks(rolling: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Each chunk ends at its first trigger that is not too early, or, if none comes, where the hash is smallest."""
+    start, length = 0, len(rolling) - 1
+    shortest, longest = max(1, int(_SHORTEST_CHUNK * size)), _LONGEST_CHUNK * size
+    triggers = [*np.flatnonzero(rolling < 2**64 // size).tolist(), length]
+    while start < length:
+        end = triggers[bisect_left(triggers, min(start + shortest, length))]
+        if end > start + longest:
+            end = start + size + int(rolling[start + size : start + longest].argmin())
+        yield start, end
+        start = end
 
 
 def _by_block_size(fingerprint: str) -> dict[int, str]:
@@ -101,8 +113,7 @@ def _by_block_size(fingerprint: str) -> dict[int, str]:
 
 
 def _signature_likeness(left: str, right: str) -> float:
-    """Signatures that share no run of letters match only by chance. Long runs of one letter say little."""
-    left, right = _LONG_RUN.sub(r"\1\1\1", left), _LONG_RUN.sub(r"\1\1\1", right)
+    """Signatures that share no run of letters match only by chance."""
     run = min(_COMMON_RUN, 2 + min(len(left), len(right)) // 12)
     if not any(left[start : start + run] in right for start in range(len(left) - run + 1)):
         return 0.0

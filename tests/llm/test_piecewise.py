@@ -44,6 +44,20 @@ def test_a_repetitive_text_has_a_bounded_fingerprint(unit):
     assert len(fingerprint_of((unit * (2_000_000 // len(unit))).encode())) < 5000
 
 
+def stammering(words, repeats, seed):
+    """Made-up junk in which every word stands many times in a row."""
+    return "".join(f"{word}{seed} " * repeats for word in prose(words, seed).split())
+
+
+@pytest.mark.parametrize(("words", "repeats"), [(1, 3000), (3, 200), (20, 30)])
+def test_a_repetitive_text_is_like_its_edit_and_unlike_other_repetitive_texts(words, repeats):
+    for seed in range(100):
+        text = stammering(words, repeats, seed)
+        half = len(text) // 2
+        assert near(text, text[:half] + prose(half, seed)[:half]) > 0.1
+        assert near(text, stammering(words, repeats, seed + 100)) == 0
+
+
 def test_odd_rows_are_fingerprinted(spark):
     docs = documents(spark, odd_rows()).withColumn("print", piecewise_hash("text"))
     docs = docs.selectExpr("*", "if(doc_id IS NULL, NULL, '3::') AS empty")
