@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import is_dataclass
 from functools import partial
 from pathlib import Path
@@ -20,8 +20,8 @@ _WRITERS = {"parquet": write_table, "csv": write_csv}
 _ROWS_SHOWN = 20
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parser = parser or build_parser()
     options = vars(parser.parse_args(argv))
     job, root, output, write = (options.pop(name) for name in ("job", "root", "output", "format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -38,10 +38,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"milepost: {error}\n")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="milepost", description="Report on the outputs of a transport model.")
+def build_parser(
+    jobs: Mapping[str, Job] | None = None,
+    program: str = "milepost",
+    description: str = "Report on the outputs of a transport model.",
+) -> argparse.ArgumentParser:
+    """One command for each of the ``jobs``, which are those of the catalog unless given."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser

@@ -52,6 +52,11 @@ def writing(rows: DataFrame, path: str, *, replace: bool = False) -> Iterator[Da
     _log.info("Wrote %s", path)
 
 
+def is_finished(folder: StoragePath) -> bool:
+    """Whether one of these writers has completed the folder, and none has begun to replace it."""
+    return (folder / _MARKER).exists() and not folder.beside(_CLAIM).exists()
+
+
 def write_table(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
     """Write a Parquet table and return it as read back."""
     with writing(rows, path, replace=replace) as writer:

@@ -115,9 +115,9 @@ def square(east, north, side=1000):
     return [[1_700_000.0 + east + x, 5_500_000.0 + north + y] for x, y in corners]
 
 
-def run_sql(root, sql):
+def run_sql(root, sql, tables=TABLES):
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.from_arrow(pq.read_table(f"{root}/{name}.parquet")).create(name)
         return pa.table(connection.sql(sql))
 
@@ -168,8 +168,8 @@ def assert_same_rows(actual, expected):
         candidates.remove(partner)
 
 
-def assert_matches_sql(result, root, sql):
-    actual, expected = result.toArrow(), run_sql(root, sql)
+def assert_matches_sql(result, root, sql, tables=TABLES):
+    actual, expected = result.toArrow(), run_sql(root, sql, tables)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(_without_twin(actual, expected), _without_twin(expected, actual))
 
