@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm import bpe, embeddings, identifiers, language_model, packing, pii, repeats, secret_scan, simhash
+from milepost.llm.piecewise import piecewise_hash
 from milepost.llm.spans import listing
 from milepost.llm.tables import text_bytes, use_small_batches
 from milepost.llm.toxicity import fit_toxicity, score_toxicity
@@ -44,7 +45,7 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     return grouped.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
-def packed_sequences(spark: SparkSession, root: str, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
+def packed_sequences(spark: SparkSession, root: str, *, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
     return packing.pack_pieces(checksummed_pieces(read_texts(spark, root), tokenizer_file).drop("ids"), SEQUENCE_TOKENS)
 
@@ -55,7 +56,7 @@ def checksummed_pieces(docs: DataFrame, tokenizer_file: str = PACKING_TOKENIZER)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
-def token_round_trip(spark: SparkSession, root: str, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:
+def token_round_trip(spark: SparkSession, root: str, *, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:
     """Per document, the number and digest of its BPE ids, and the digest of the text that they decode to."""
     encoded = bpe.encode(read_texts(spark, root), tokenizer_file)
     summed = encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "ids")
@@ -104,6 +105,11 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     return _span_report(found, F.col("secrets"), fixed, list(secret_scan.FIXED_FORMS))
 
 
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, a fingerprint of its whole text that an edit changes only in part."""
+    return read_texts(spark, root).select("doc_id", piecewise_hash("text").alias("fingerprint"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Per vector, its links of cosine 0.98 or more within its label, and whether it is the one to keep of its group."""
     linked = embeddings.similar_vectors(read_table(spark, root, "embeddings").select("vec_id", "embedding", "label"))
