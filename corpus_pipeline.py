@@ -7,10 +7,14 @@ changes a text. Null ids and texts pass through like any others, and an empty ta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.cli import build_parser, main
 from milepost.llm import jobs, packing, pii, repeats, simhash
 from milepost.llm.spans import redact
-from milepost.llm.tables import stored, unused_name
+from milepost.llm.tables import sparing_disk, stored, unused_name
 from milepost.llm.toxicity import score_toxicity
+from milepost.sources.sinks import is_finished, write_table
+from milepost.sources.storage import StoragePath
+from milepost.workspace import temporary_workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +62,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _after_stages(jobs.read_table(spark, sf_dir, "documents"), sf_dir, len(STAGES))
 
 
+def resume(spark: SparkSession, sf_dir: str, *, stage_folder: str) -> DataFrame:
+    """Apply all stages and keep each one's result, so that a run that has stopped goes on after the last one finished.
+
+    The results lie in a folder below ``stage_folder`` that is named after the names, sizes and times of the input
+    files. Changed documents or labels are thus processed afresh; after changing a stage, give a new ``stage_folder``.
+    """
+    docs, labels = (jobs.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    edition = StoragePath(spark, stage_folder) / f"{_files_digest(docs)}-{_files_digest(labels)}"
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = edition / f"{number}-{name}"
+        if not is_finished(folder):
+            with temporary_workspace(spark), sparing_disk(spark):
+                write_table(stage(spark, docs, sf_dir), str(folder))
+        docs = spark.read.parquet(str(folder))
+    return docs
+
+
+def _files_digest(table: DataFrame) -> str:
+    file = table.metadataColumn("_metadata")
+    files = table.select(F.xxhash64(file.file_path, file.file_size, file.file_modification_time).alias("file"))
+    return files.distinct().selectExpr("lower(lpad(hex(coalesce(bit_xor(file), 0)), 16, '0'))").first()[0]
+
+
 @stored
 def _after_stages(docs: DataFrame, sf_dir: str, count: int) -> DataFrame:
     """The stored result of the first ``count`` stages. That of the stage before goes as soon as this one is written."""
@@ -72,3 +99,7 @@ def _rewrite(docs: DataFrame, spans: str, text: Column) -> DataFrame:
     if "n_chars" in docs.columns:
         docs = docs.withColumn("n_chars", F.when(touched, F.length("text")).otherwise(F.col("n_chars")))
     return docs.drop(spans)
+
+
+if __name__ == "__main__":
+    main(parser=build_parser({"run": run, "resume": resume}, "corpus_pipeline.py", __doc__.splitlines()[0]))

@@ -51,6 +51,31 @@ def test_every_stage_takes_effect(spark, root):
     assert Counter(map(tuple, pieces.collect())) == tokens
 
 
+def test_a_stopped_run_goes_on_and_changed_input_starts_afresh(spark, tmp_path, monkeypatch):
+    started = []
+
+    def appending(letter):
+        def stage(spark, docs, root):
+            started.append(letter)
+            ending = F.raise_error("stopped") if started == ["a", "b"] else F.lit(letter)
+            return docs.withColumn("text", F.concat("text", ending))
+
+        return letter, stage
+
+    def resumed():
+        return [row.text for row in corpus_pipeline.resume(spark, str(tmp_path), stage_folder=stages).collect()]
+
+    stages = str(tmp_path / "stages")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "abc")))
+    pq.write_table(pa.table({"doc_id": [1], "toxic": [0]}), tmp_path / "labels.parquet")
+    pq.write_table(pa.table({"text": ["old "], "_metadata": ["clashing"]}), tmp_path / "documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        resumed()
+    assert resumed() == resumed() == ["old abc"] and started == [*"abbc"]
+    pq.write_table(pa.table({"text": ["newer "]}), tmp_path / "documents.parquet")
+    assert resumed() == ["newer abc"] and started == [*"abbcabc"]
+
+
 def test_an_empty_table_passes_through_every_stage(spark, root):
     empty = jobs.read_table(spark, root, "documents").limit(0)
     assert all(stage(spark, empty, root).collect() == [] for _, stage in corpus_pipeline.STAGES)
