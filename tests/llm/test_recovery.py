@@ -1,4 +1,4 @@
-"""A job gives the same rows when its executor is lost, with its shuffle output, again and again."""
+"""A job gives the same rows when the machine that holds its shuffle output is lost again and again."""
 
 from concurrent.futures import ThreadPoolExecutor, wait
 
@@ -11,15 +11,14 @@ from tests.support import assert_same_rows, rows_of
 def despite_losses(spark, compute):
     """What ``compute`` returns if the scheduler hears of a loss once per Spark job, and how many stages ran again."""
     tracker, scheduler = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().dagScheduler()
-    no_host = spark._jvm.scala.Option.empty()
-    reason = spark._jvm.org.apache.spark.scheduler.ExecutorProcessLost("staged by a test", no_host, False)
+    host = spark.sparkContext._jsc.sc().env().blockManager().blockManagerId().host()
     struck = set()
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(compute)
         while wait([running], timeout=0.01).not_done:
             if (active := set(tracker.getActiveJobsIds())) and active.isdisjoint(struck):
                 struck |= active
-                scheduler.executorLost("driver", reason)
+                scheduler.workerRemoved("worker", host, "staged by a test")
     stage_ids = (stage_id for job in filter(None, map(tracker.getJobInfo, struck)) for stage_id in job.stageIds)
     stages = filter(None, map(tracker.getStageInfo, stage_ids))
     return running.result(), sum(stage.currentAttemptId > 0 for stage in stages)
