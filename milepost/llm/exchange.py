@@ -121,7 +121,7 @@ def _count_contexts(
     classes: np.ndarray, n_classes: int, movers: np.ndarray, block_words: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Sparse counts of the cells (mover, side, neighbouring class), as one row per block of movers."""
-    first_cell = np.full(len(classes), -1, np.int32)
+    first_cell = np.full(len(classes), -1, np.int32 if 2 * n_classes * len(movers) < 2**31 else np.int64)
     first_cell[movers] = 2 * n_classes * np.arange(len(movers))
     for numbers in _sequences(batches):
         sequence, cells = classes.take(numbers), first_cell.take(numbers)

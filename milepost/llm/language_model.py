@@ -7,33 +7,36 @@ smoothed towards the classes' overall shares. Emissions are smoothed by adding o
 class of rare words that stands for any unknown word.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import binary_array, flat_bytes, text_portions
 from milepost.llm.exchange import END_CLASS, FIRST_OPEN_CLASS, RARE_CLASS, cluster_words
-from milepost.llm.tables import other_columns, store, whole_text
+from milepost.llm.tables import other_columns, store, stored, whole_text
 from milepost.llm.words import BYTES_AT_ONCE, WordIndex, count_words, frequent_words, split_at_spaces
+from milepost.operators.numbering import shuffled_ranks
 from milepost.operators.skew import join_many_to_one
 from milepost.workspace import temporary_workspace
 
-_PARTIAL_SCORES = "n_tokens long, n_known long, log_counts double, log_classes double, other_words array<binary>"
+# The end of a text has a number, all rare words share the next, and every other word has one of its own after those.
+_END_NUMBER, _RARE_NUMBER = range(2)
+
+_FREQUENT_TOKENS = "n_tokens long, n_known long, log_counts double, codes binary, other_words array<binary>"
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model. The end of a text is spelt as the empty word.
 
-    ``vocabulary`` has every ``word`` with its ``count`` and stays distributed. ``frequent`` is its bounded top with
-    each word's ``class``; all other words are in the class of rare words.
+    ``vocabulary`` has every ``word`` with its ``count`` and ``class``, and stays distributed. ``frequent`` is a copy
+    of its bounded top, to be broadcast.
     """
 
     vocabulary: DataFrame
@@ -45,36 +48,45 @@ class ClassModel:
 
 
 def fit_class_model(
-    docs: DataFrame, n_classes: int = 32, passes: int = 8, min_count: int = 5, clustered_words: int = 1 << 18
+    docs: DataFrame, n_classes: int = 32, passes: int = 8, min_count: int = 5, broadcast_words: int = 1 << 18
 ) -> ClassModel:
     """Count all tokens of ``docs``, and cluster the words in ``passes`` exchange passes over all the texts.
 
-    Words seen under ``min_count`` times, or outside the ``clustered_words`` commonest, share the class of rare words
-    but keep their own counts. Null and empty texts count as an end, and repeated rows count each time. A model of
-    no documents knows no token.
+    Every word seen ``min_count`` times is clustered; the others share the class of rare words but keep their own
+    counts. ``broadcast_words`` changes the plan, never the result. Null and empty texts count as an end, and repeated
+    rows count each time. A model of no documents knows no token.
     """
-    if not FIRST_OPEN_CLASS < n_classes <= 2**30 // (clustered_words + 1):
-        raise ValueError("There must be at least 3 classes, and at most 2^30 pairs of a class and a clustered word")
+    if n_classes <= FIRST_OPEN_CLASS:
+        raise ValueError("There must be at least 3 classes")
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = store(count_words(texts, split_tokens), "vocabulary")
-    tokens, distinct, ends = vocabulary.selectExpr(
-        "coalesce(sum(count), 0)", "count(*)", "coalesce(sum(count) FILTER (WHERE length(word) = 0), 0)"
-    ).first()
-    words = frequent_words(vocabulary.where("length(word) > 0"), clustered_words)
-    frequent = pa.concat_tables([pa.table([[b""], [ends]], schema=words.schema), words]).combine_chunks()
-    counts = frequent["count"].to_numpy()
+    words = _numbered_words(texts, min_count)
+    last, ends = words.selectExpr("max(number)", f"sum(count) FILTER (WHERE number = {_END_NUMBER})").first()
+    top = frequent_words(words.where("length(word) > 0"), broadcast_words)
+    frequent = pa.concat_tables([pa.table([[b""], [ends or 0], [_END_NUMBER]], schema=top.schema), top])
     # The commonest words start with a class each, and all others together in the last (Martin et al. 1998).
-    classes = np.minimum(np.arange(len(counts), dtype=np.int32) - 1 + FIRST_OPEN_CLASS, n_classes - 1)
-    classes[counts < min_count], classes[0] = RARE_CLASS, END_CLASS
+    classes = np.full(max(last or 0, _RARE_NUMBER) + 1, n_classes - 1, np.min_scalar_type(n_classes))
+    ranked = words.where(F.col("number") > _RARE_NUMBER).orderBy(F.desc("count"), "word")
+    commonest = [row["number"] for row in ranked.take(n_classes - FIRST_OPEN_CLASS)]
+    classes[commonest] = FIRST_OPEN_CLASS + np.arange(len(commonest))
+    classes[_END_NUMBER], classes[_RARE_NUMBER] = END_CLASS, RARE_CLASS
     with temporary_workspace(docs.sparkSession):
-        numbering = docs.sparkSession.sparkContext.broadcast(frequent["word"])
-        corpus = store(texts.mapInArrow(partial(_number_tokens, numbering), "numbers binary"), "numbered")
-        classes, bigrams = cluster_words(corpus, np.append(classes, np.int32(RARE_CLASS)), n_classes, passes)
-    masses = np.bincount(classes[:-1], counts + 1, n_classes)
-    masses[RARE_CLASS] += tokens - counts.sum() + distinct - np.count_nonzero(counts) + 1
+        classes, bigrams = cluster_words(_numbered_texts(texts, frequent, words), classes, n_classes, passes)
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
+
+    @F.arrow_udf("int")
+    def class_of(numbers: pa.Array) -> pa.Array:
+        return pa.array(shared.value[numbers.to_numpy()], pa.int32())
+
+    vocabulary = store(words.select("word", "count", class_of("number").alias("class")), "vocabulary")
+    occurrences, members = np.zeros((2, n_classes), np.int64)
+    for number, count, size in vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).collect():
+        occurrences[number], members[number] = count, size
+    masses = (occurrences + members).astype(float)
+    masses[END_CLASS] = occurrences[END_CLASS] + 1
+    masses[RARE_CLASS] += 1
     transitions = (bigrams + n_classes * masses / masses.sum()) / (bigrams.sum(axis=1, keepdims=True) + n_classes)
-    frequent = frequent.append_column("class", [classes[:-1]])
-    return ClassModel(vocabulary, frequent, transitions, masses, tokens, distinct)
+    frequent = frequent.append_column("class", [classes[frequent["number"].to_numpy()]]).drop_columns("number")
+    return ClassModel(vocabulary, frequent, transitions, masses, int(occurrences.sum()), int(members.sum()))
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -84,32 +96,26 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     add-one unigrams. A null or empty text is one end token, long texts are scored whole, and repeated rows stay.
     Other columns pass through, whatever their names, and an empty table stays empty.
 
-    Frequent words are scored inside the tasks; only the others are shuffled to meet their counts.
+    Frequent words are looked up inside the tasks; only the others are shuffled to meet their counts and classes.
     """
     # A token's probability is its count plus one, times this factor of its class and the class before.
     per_count = np.where(model.class_masses > 0, model.transitions / np.maximum(model.class_masses, 1), 1)
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, np.log10(per_count)))
 
-    @F.arrow_udf(_PARTIAL_SCORES)
-    def partial_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        score = partial(_score_frequent, WordIndex(shared.value[0]["word"]), *shared.value)
-        return (score(texts[part]) for texts in batches for part in text_portions(texts, BYTES_AT_ONCE))
+    @F.arrow_udf("double")
+    def log_classes(codes: pa.Array, fetched: pa.Array) -> pa.Array:
+        classes, bounds = _all_codes(codes, fetched, RARE_CLASS)
+        return pa.array(np.add.reduceat(np.log10(per_count)[np.roll(classes, 1), classes], bounds[:-1]))
 
     others = other_columns(docs, "text", "n_tokens", "n_known", "base_score", "score", "perplexity")
-    scored = docs.select(others, partial_scores(whole_text()).alias("scores"))
-    scored = store(scored.select("row", "scores.*", F.monotonically_increasing_id().alias("number")), "scores")
-    occurrences = scored.select("number", F.explode("other_words").alias("word"))
-    rest = join_many_to_one(occurrences, model.vocabulary, ["word"]).groupBy("number")
-    rest = rest.agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_counts"))
-    log_counts = F.col("log_counts") + F.coalesce("more_counts", F.lit(0))
-    score = log_counts + F.col("log_classes")
-    return scored.join(rest, "number", "left").select(
+    scored = _look_up(docs, model.frequent, model.vocabulary, "class", others)
+    unigram_mass = F.lit(model.tokens + model.distinct_tokens + 1)
+    return scored.withColumn("total", F.col("log_counts") + log_classes("codes", "fetched")).select(
         "row.*",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * F.log10(F.lit(model.tokens + model.distinct_tokens + 1))).alias("base_score"),
-        score.alias("score"),
-        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
+        "n_known",
+        (F.col("log_counts") - F.col("n_tokens") * F.log10(unigram_mass)).alias("base_score"),
+        F.col("total").alias("score"),
+        F.pow(10, -F.col("total") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
@@ -121,31 +127,79 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, with_ends), bounds + np.arange(len(bounds))
 
 
-def _number_tokens(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as its tokens' places among the frequent words. All others are -1, and so in the class listed last."""
-    index = WordIndex(frequent.value)
-    for batch in batches:
-        for part in text_portions(batch["text"], BYTES_AT_ONCE):
-            tokens, bounds = split_tokens(batch["text"][part])
-            yield pa.record_batch({"numbers": binary_array(index.places_of(tokens).astype("<i4"), bounds)})
+@stored
+def _numbered_words(texts: DataFrame, min_count: int) -> DataFrame:
+    """Every ``word`` with its ``count`` and a ``number`` that does not depend on how the texts are partitioned."""
+    counted = store(count_words(texts, split_tokens), "counts")
+    counted = counted.withColumn("clustered", (F.length("word") > 0) & (F.col("count") >= min_count))
+    ranked = shuffled_ranks(counted.where("clustered"), ["clustered"], "word", 0)
+    own = ranked.selectExpr("word", "count", f"int(rank + {_RARE_NUMBER}) AS number")
+    fixed = f"if(length(word) = 0, {_END_NUMBER}, {_RARE_NUMBER}) AS number"
+    return own.unionByName(counted.where("NOT clustered").selectExpr("word", "count", fixed))
+
+
+@stored
+def _numbered_texts(texts: DataFrame, frequent: pa.Table, words: DataFrame) -> DataFrame:
+    """Each text as the ``numbers`` of its tokens."""
+
+    @F.arrow_udf("binary")
+    def numbers(codes: pa.Array, fetched: pa.Array) -> pa.Array:
+        return binary_array(*_all_codes(codes, fetched, _RARE_NUMBER))
 
+    found = _look_up(texts, frequent, words.where(F.col("number") > _RARE_NUMBER), "number")
+    return found.select(numbers("codes", "fetched").alias("numbers"))
 
-def _score_frequent(index: WordIndex, frequent: pa.Table, log_per_count: np.ndarray, texts: pa.Array) -> pa.Array:
-    """All of each text's score but the counts of its ``other_words``, whose class is known without them."""
+
+def _look_up(docs: DataFrame, frequent: pa.Table, words: DataFrame, code: str, *kept: Column) -> DataFrame:
+    """Find each text's tokens among ``words``, which have a ``count`` and an integer in the column named ``code``.
+
+    Counts are summed up as ``n_known`` and ``log_counts``. The integers of ``frequent`` words come as ``codes``, with
+    a gap of -1 for any other word, and those of the others as ``fetched``, each with its gap in the upper 32 bits.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
+
+    @F.arrow_udf(_FREQUENT_TOKENS)
+    def frequent_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        find = partial(_find_frequent, WordIndex(shared.value["word"]), shared.value, code)
+        return (find(texts[part]) for texts in batches for part in text_portions(texts, BYTES_AT_ONCE))
+
+    found = docs.select(*kept, frequent_tokens(whole_text()).alias("tokens"))
+    found = store(found.select("*", "tokens.*", F.monotonically_increasing_id().alias("id")).drop("tokens"), "tokens")
+    occurrences = found.select("id", F.posexplode("other_words").alias("gap", "word"))
+    rest = join_many_to_one(occurrences, words, ["word"]).groupBy("id")
+    rest = rest.agg(
+        F.sum(F.log10(F.col("count") + 1)).alias("more_counts"),
+        F.collect_list(F.shiftleft(F.col("gap").cast("long"), 32) + F.col(code)).alias("fetched"),
+    )
+    joined = found.join(rest, "id", "left").withColumn("fetched", F.coalesce("fetched", F.array()))
+    return joined.withColumns(
+        {"n_known": F.expr("n_known + size(fetched)"), "log_counts": F.expr("log_counts + coalesce(more_counts, 0)")}
+    )
+
+
+def _find_frequent(index: WordIndex, frequent: pa.Table, code: str, texts: pa.Array) -> pa.Array:
+    """What the frequent words tell of each text, and its ``other_words``."""
     tokens, bounds = split_tokens(texts)
-    numbers = index.places_of(tokens)
+    places = index.places_of(tokens)
     counts = np.append(frequent["count"].to_numpy(), 0)
-    classes = np.append(frequent["class"].to_numpy(), RARE_CLASS)[numbers]
-    others = np.flatnonzero(numbers < 0)
-    sums = {
-        "n_known": (counts > 0).astype(np.int64)[numbers],
-        "log_counts": np.log10(counts + 1)[numbers],
-        "log_classes": log_per_count[np.roll(classes, 1), classes],
-    }
+    others = np.flatnonzero(places < 0)
+    sums = {"n_known": (counts > 0).astype(np.int64)[places], "log_counts": np.log10(counts + 1)[places]}
     return pa.record_batch(
         {
             "n_tokens": np.diff(bounds),
             **{name: np.add.reduceat(terms, bounds[:-1]) for name, terms in sums.items()},
+            "codes": binary_array(np.append(frequent[code].to_numpy(), -1).astype("<i4")[places], bounds),
             "other_words": pa.ListArray.from_arrays(np.searchsorted(others, bounds), tokens.take(others)),
         }
     ).to_struct_array()
+
+
+def _all_codes(codes: pa.Array, fetched: pa.Array, missing: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' codes back to back, with every gap filled by what was fetched or as ``missing``, and their bounds."""
+    data, bounds = flat_bytes(codes)
+    filled, bounds = data.view("<i4").copy(), bounds // 4
+    gaps, entries = np.flatnonzero(filled < 0), fetched.flatten().to_numpy()
+    first_gaps = np.repeat(np.searchsorted(gaps, bounds[:-1]), fetched.value_lengths().to_numpy())
+    filled[gaps] = missing
+    filled[gaps[first_gaps + (entries >> 32)]] = entries & 0xFFFFFFFF
+    return filled, bounds

@@ -18,6 +18,10 @@ def tokens_of(text):
     return [*re.findall(r"[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")), ""]
 
 
+def classes_of(model):
+    return {row["word"].decode(): row["class"] for row in model.vocabulary.toArrow().to_pylist()}
+
+
 def assert_base_columns(row, text, counts):
     tokens, mass = tokens_of(text), counts.total() + len(counts) + 1
     assert (row["n_tokens"], row["n_known"]) == (len(tokens), sum(token in counts for token in tokens))
@@ -45,17 +49,29 @@ def test_exchange_clustering_separates_planted_parts_of_speech(spark):
     assert scores[1]["perplexity"] < 12 < 100 < scores[2]["perplexity"]
 
 
+def test_words_that_are_not_broadcast_are_clustered_all_the_same(spark):
+    chance, parts = random.Random(0), ["article", "noun", "verb" * 20]
+    sentences = [" ".join(f"{part}{chance.randrange(12)}" for part in parts * 4) for _ in range(300)]
+    docs = documents(spark, list(enumerate(sentences)))
+    narrow, wide = (fit_class_model(docs, n_classes=8, broadcast_words=limit) for limit in (5, 1000))
+    assert classes_of(narrow) == classes_of(wide) and RARE_CLASS not in classes_of(narrow).values()
+    expected = by_id(score_texts(docs, wide))
+    for doc_id, row in by_id(score_texts(docs, narrow)).items():
+        assert row["score"] == pytest.approx(expected[doc_id]["score"]) and row["perplexity"] < 13
+
+
 def test_odd_rows_are_scored_by_the_formulas_with_most_words_not_broadcast(spark, small_batches):
     training, rows = odd_rows(), [*odd_rows(), (9, "never seen KA")]
     counts = Counter(token for _, text in training for token in tokens_of(text))
-    model = fit_class_model(documents(spark, training), n_classes=6, passes=2, clustered_words=100)
-    classes = {row["word"].decode(): row["class"] for row in model.frequent.to_pylist()}
+    model = fit_class_model(documents(spark, training), n_classes=6, passes=2, broadcast_words=100)
+    classes = classes_of(model)
 
     def probability(previous, token):
         own = classes.get(token, RARE_CLASS)
         return model.transitions[classes.get(previous, RARE_CLASS), own] * (counts[token] + 1) / model.class_masses[own]
 
-    assert classes[""] == END_CLASS and len(classes) <= 101 < len(counts)
+    assert classes[""] == END_CLASS and len(model.frequent) <= 101 < len(counts)
+    assert all((classes[token] == RARE_CLASS) == (count < 5) for token, count in counts.items())
     for previous in ("", "ka", "unknown"):
         assert sum(probability(previous, token) for token in [*counts, "unknown"]) == pytest.approx(1)
     docs = documents(spark, rows)
