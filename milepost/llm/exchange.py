@@ -3,14 +3,17 @@
 The aim is the likelihood of the corpus under a class bigram model. In each pass Spark counts which classes stand
 before and after each word of a random half, and every such word is taken out of its class and put into the one
 where the likelihood gains most. As those words move at the same time, a pass is kept only if the exact likelihood
-has risen; otherwise fewer words move in the next.
+has risen; otherwise the words that wanted to move try again, half of them at a time. A sweep ends when every word has
+had its turn, and sweeps go on until one gains next to nothing.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,33 +22,49 @@ from milepost.llm.arrays import binary_array, flat_bytes, portions, run_bounds,
 from milepost.llm.tables import sparing_disk
 from milepost.operators.skew import shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # The end of a text has a class to itself, and words too rare to judge share one. No word joins or leaves these.
 END_CLASS, RARE_CLASS, FIRST_OPEN_CLASS = range(3)
 
+# In nats per token: a sweep that lowers the perplexity by under 0.1% is the last.
+_NEGLIGIBLE_GAIN = 1e-3
+
 _BYTES_AT_ONCE = 8 << 20
 # Every batch sends each block of words a row, so there are only as many blocks as keep the partitions busy.
 _BLOCKS_PER_PARTITION, _MOST_WORDS_PER_BLOCK = 2, 4096
 _TERMS_AT_ONCE = 1 << 17
 
 
-def cluster_words(corpus: DataFrame, classes: np.ndarray, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Improve the class of each word number, and return the classes with their matrix of bigram counts.
+def cluster_words(
+    corpus: DataFrame, classes: np.ndarray, n_classes: int, passes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Improve the class of each word number until they settle, and return the classes with their bigram counts.
 
-    Each row of ``corpus`` has a text's ``numbers``, as little-endian 32-bit integers that close with the end.
+    Each row of ``corpus`` has a text's ``numbers``, as little-endian 32-bit integers that close with the end. If a
+    limit of ``passes`` is given and reached first, a warning is logged.
     """
     random, movable = np.random.default_rng(0), np.flatnonzero(classes >= FIRST_OPEN_CLASS)
-    waiting, share = movable[:0], 0.5
+    made, settled = 0, not len(movable)
     with sparing_disk(corpus.sparkSession):
         bigrams = class_bigrams(corpus, classes, n_classes)
-        for _ in range(passes if len(movable) else 0):
-            waiting = waiting if len(waiting) else random.permutation(movable)
-            movers, waiting = np.split(waiting, [math.ceil(share * len(movable))])
-            proposed = _exchange(corpus, classes, bigrams, movers)
-            proposed_bigrams = class_bigrams(corpus, proposed, n_classes)
-            if log_likelihood(proposed_bigrams) >= log_likelihood(bigrams):
-                classes, bigrams = proposed, proposed_bigrams
-            else:
-                share /= 2
+        while not settled:
+            waiting, before = _halves(random.permutation(movable)), log_likelihood(bigrams)
+            while waiting:
+                if passes is not None and made >= passes:
+                    _log.warning("Clustering stopped at its limit of %d passes, before the classes had settled", passes)
+                    return classes, bigrams
+                movers, made = waiting.pop(), made + 1
+                proposed = _exchange(corpus, classes, bigrams, movers)
+                moved = movers[proposed[movers] != classes[movers]]
+                proposed_bigrams = class_bigrams(corpus, proposed, n_classes) if len(moved) else bigrams
+                if log_likelihood(proposed_bigrams) >= log_likelihood(bigrams):
+                    classes, bigrams = proposed, proposed_bigrams
+                elif len(moved) > 1:
+                    waiting += _halves(moved)
+            gain = (log_likelihood(bigrams) - before) / bigrams.sum()
+            _log.info("The sweep that ended with pass %d gained %.5f nats per token", made, gain)
+            settled = gain < _NEGLIGIBLE_GAIN
     return classes, bigrams
 
 
@@ -68,26 +87,34 @@ def best_classes(contexts: np.ndarray, current: np.ndarray, bigrams: np.ndarray)
     sides, sizes = np.vstack([bigrams.T, bigrams]), bigrams.sum(axis=1)
     word, context = np.nonzero(contexts)
     bounds = np.searchsorted(word, np.arange(len(contexts) + 1))
-    gains = -2 * _gain_of_joining(np.tile(sizes, (len(contexts), 1)), contexts.sum(axis=1) / 2, current)
+    gains = -2 * _gain_of_joining(sizes[None], np.zeros(len(contexts), np.int64), contexts.sum(axis=1) / 2, current)
     for part in portions(bounds, _TERMS_AT_ONCE // len(bigrams)):
         words, columns = word[bounds[part.start] : bounds[part.stop]], context[bounds[part.start] : bounds[part.stop]]
-        terms = _gain_of_joining(sides[columns], contexts[words, columns], current[words])
+        terms = _gain_of_joining(sides, columns, contexts[words, columns], current[words])
         gains[part] += np.add.reduceat(terms, bounds[part] - bounds[part.start])
     # Any word would gain from a class of its own, but not once all the others have moved there too.
     gains[:, sizes == 0] = -np.inf
     return FIRST_OPEN_CLASS + gains[:, FIRST_OPEN_CLASS:].argmax(axis=1)
 
 
-def _gain_of_joining(cells: np.ndarray, counts: np.ndarray, current: np.ndarray) -> np.ndarray:
-    """How n log n grows in each class's cell if a count, once taken from its current class, is added there."""
-    cells[np.arange(len(cells)), current] -= counts
-    return _n_log_n(cells + counts[:, None]) - _n_log_n(cells)
+def _gain_of_joining(cells: np.ndarray, rows: np.ndarray, counts: np.ndarray, current: np.ndarray) -> np.ndarray:
+    """How n log n grows in each class's cell of a row if a count, once taken from its current class, is added there."""
+    # Most counts are small and so repeat, which saves most of the logarithms.
+    cases, distinct = pd.factorize(counts.astype(np.int64) * len(cells) + rows)
+    added, row = np.divmod(distinct, len(cells))
+    gains, own = (_n_log_n(cells[row] + added[:, None]) - _n_log_n(cells)[row])[cases], cells[rows, current]
+    gains[np.arange(len(rows)), current] = _n_log_n(own) - _n_log_n(own - counts)
+    return gains
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _halves(words: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(words, min(2, len(words)))
+
+
 def _exchange(corpus: DataFrame, classes: np.ndarray, bigrams: np.ndarray, movers: np.ndarray) -> np.ndarray:
     fewest_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(corpus.sparkSession)
     block_words = min(_MOST_WORDS_PER_BLOCK, math.ceil(len(movers) / fewest_blocks))

@@ -48,13 +48,13 @@ class ClassModel:
 
 
 def fit_class_model(
-    docs: DataFrame, n_classes: int = 32, passes: int = 8, min_count: int = 5, broadcast_words: int = 1 << 18
+    docs: DataFrame, n_classes: int = 32, passes: int | None = None, min_count: int = 5, broadcast_words: int = 1 << 18
 ) -> ClassModel:
-    """Count all tokens of ``docs``, and cluster the words in ``passes`` exchange passes over all the texts.
+    """Count all tokens of ``docs``, and cluster the words in exchange passes over all the texts until they settle.
 
     Every word seen ``min_count`` times is clustered; the others share the class of rare words but keep their own
     counts. ``broadcast_words`` changes the plan, never the result. Null and empty texts count as an end, and repeated
-    rows count each time. A model of no documents knows no token.
+    rows count each time. A model of no documents knows no token. There is no limit on ``passes`` unless one is given.
     """
     if n_classes <= FIRST_OPEN_CLASS:
         raise ValueError("There must be at least 3 classes")

@@ -6,9 +6,10 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from milepost.llm import jobs
+from milepost.llm import exchange, jobs
 from milepost.llm.exchange import END_CLASS, RARE_CLASS
 from milepost.llm.language_model import fit_class_model, score_texts
 from tests.llm.support import by_id, collected, documents, odd_rows, texts_of
@@ -60,6 +61,28 @@ def test_words_that_are_not_broadcast_are_clustered_all_the_same(spark):
         assert row["score"] == pytest.approx(expected[doc_id]["score"]) and row["perplexity"] < 13
 
 
+def test_words_of_rejected_passes_try_again_until_a_sweep_gains_nothing(spark, monkeypatch, caplog):
+    # Words 1 to 16 alternate with words 17 to 32. A stand-in exchange goes wrong if over four words move at once.
+    text = np.append(np.random.default_rng(0).integers(16, size=(2000, 2)) + [1, 17], 0)
+    planted, start = np.repeat([END_CLASS, 2, 3], [1, 16, 16]), np.repeat([END_CLASS, 2, 3], [1, 4, 28])
+
+    def propose(corpus, classes, bigrams, movers):
+        proposed = classes.copy()
+        proposed[movers] = planted[movers]
+        if len(movers) > 4:
+            proposed[1:] = 4
+        return proposed
+
+    def count(corpus, classes, n_classes):
+        return np.bincount(np.roll(classes[text], 1) * 5 + classes[text], minlength=25).reshape(5, 5)
+
+    monkeypatch.setattr(exchange, "_exchange", propose)
+    monkeypatch.setattr(exchange, "class_bigrams", count)
+    assert (exchange.cluster_words(spark.range(0), start, 5, 8)[0] != planted).any() and "limit of 8" in caplog.text
+    caplog.clear()
+    assert (exchange.cluster_words(spark.range(0), start, 5)[0] == planted).all() and "limit" not in caplog.text
+
+
 def test_odd_rows_are_scored_by_the_formulas_with_most_words_not_broadcast(spark, small_batches):
     training, rows = odd_rows(), [*odd_rows(), (9, "never seen KA")]
     counts = Counter(token for _, text in training for token in tokens_of(text))
