@@ -178,8 +178,12 @@ def _windows(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _pool_windows(logits: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's logit and each window's share in it. Odds are averaged, so one bad passage marks a long text."""
+    """Each text's logit, which is its worst window's, so that no length of clean text can dilute a bad passage.
+
+    With it comes each window's share of the text's error in training. Shares go by odds, because an untrained network
+    cannot yet tell which window is the worst.
+    """
     sizes, peaks = np.diff(bounds), np.maximum.reduceat(logits, bounds[:-1])
     odds = np.exp(logits - np.repeat(peaks, sizes))
     totals = np.add.reduceat(odds, bounds[:-1])
-    return peaks + np.log(totals / sizes), odds / np.repeat(totals, sizes)
+    return peaks, odds / np.repeat(totals, sizes)

@@ -8,6 +8,7 @@ import pytest
 
 from milepost.llm import gru, jobs
 from milepost.llm.toxicity import fit_toxicity, score_toxicity
+from milepost.llm.toxicity_model import WINDOW_WORDS
 from tests.llm.support import by_id, collected, documents, odd_rows, prose, table_of, texts_of
 
 LABELS = "doc_id long, toxic int"
@@ -72,6 +73,12 @@ def test_new_texts_spellings_and_the_end_of_a_long_text_are_judged(spark, model)
     assert ending_badly > 10 * clean
 
 
+def test_length_does_not_dilute_a_toxic_passage(spark, model):
+    words = f"{prose(70_000, 'long')} {insulting(20, 3)}".split()
+    passage, whole = scores_of(spark, model, [" ".join(words[-WINDOW_WORDS:]), " ".join(words)])
+    assert whole >= jobs.TOXIC_FROM and whole >= passage - 1e-6
+
+
 def test_odd_rows_are_scored(spark, model):
     found = collected(score_toxicity(documents(spark, odd_rows()), model), odd_rows())
     assert all(0 <= row["toxicity"] < 0.5 for row in found)
