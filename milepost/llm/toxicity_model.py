@@ -5,6 +5,7 @@ over to spellings never seen. Every such feature is hashed to a slot, which has
 of *evidence*: the smoothed log odds that a document with the feature is toxic (Wang and Manning 2012).
 """
 
+import unicodedata
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ WINDOW_WORDS, STRIDE_WORDS = 32, 24
 _PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7, 8), (4, 6)
 _FEATURES = 1 + len(_PREFIXES) + len(_SUFFIXES)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# As many bytes as a word's first, middle and last eight cover.
+_PIECE_BYTES = 24
 
 _SLOT_BITS, _EMBEDDINGS, _EMBEDDING_SIZE, _UNITS = 21, 1 << 16, 4, 8
 _FOLDS, _PSEUDO_COUNT = 8, 4.0
@@ -134,9 +137,9 @@ def _learn_batch(
 
 
 def _spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every run of letters and digits, in lower case: a hash, its first and its last eight bytes."""
+    """For every word, in lower case: a hash of all its bytes, its first and its last eight bytes."""
     data, bounds = flat_bytes(pc.utf8_lower(texts))
-    starts, ends = word_ranges(is_letter(data) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80), bounds)
+    starts, ends = _word_pieces(data, bounds)
     eights, lengths = eight_bytes_from(data), ends - starts
     kept = np.minimum(lengths, 8)
     head, tail = eights[starts] & _LOW_BYTES[kept], eights[ends - kept] << (64 - 8 * kept).astype(np.uint64)
@@ -145,6 +148,30 @@ def _spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.array([whole, head, tail]), np.searchsorted(starts, bounds)
 
 
+def _word_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words of UTF-8 texts. One of over ``_PIECE_BYTES`` comes in consecutive pieces.
+
+    A wide character is a word of its own, as Chinese and Japanese do not mark where their words end.
+    """
+    leads = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    which, encodings = pd.factorize(eight_bytes_from(data)[leads] & _LOW_BYTES[sizes])
+    characters = [encoding.to_bytes(4, "little").decode()[0] for encoding in encodings.tolist()]
+    separating = np.array([_is_separator(character) for character in characters], bool)[which]
+    wide = np.array([unicodedata.east_asian_width(character) == "W" for character in characters], bool)[which]
+    inside = is_letter(data) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    separator, offset = expand(sizes[separating])
+    inside[leads[separating][separator] + offset] = False
+    starts, ends = word_ranges(inside, np.concatenate([bounds, leads[wide], leads[wide] + sizes[wide]]))
+    word, piece = expand(-((starts - ends) // _PIECE_BYTES))
+    starts = starts[word] + piece * _PIECE_BYTES
+    return starts, np.minimum(starts + _PIECE_BYTES, ends[word])
+
+
+def _is_separator(character: str) -> bool:
+    return unicodedata.category(character).startswith(("Z", "P", "Cc")) or character == "\N{ZERO WIDTH SPACE}"
+
+
 def _distinct_slots(spellings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct words, and give each the slots of its features: the word itself, then its affixes."""
     words, whole = pd.factorize(spellings[0])

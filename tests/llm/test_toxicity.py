@@ -4,11 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from milepost.llm import gru, jobs
 from milepost.llm.toxicity import fit_toxicity, score_toxicity
-from milepost.llm.toxicity_model import WINDOW_WORDS
+from milepost.llm.toxicity_model import WINDOW_WORDS, _spell
 from tests.llm.support import by_id, collected, documents, odd_rows, prose, table_of, texts_of
 
 LABELS = "doc_id long, toxic int"
@@ -79,6 +80,18 @@ def test_length_does_not_dilute_a_toxic_passage(spark, model):
     assert whole >= jobs.TOXIC_FROM and whole >= passage - 1e-6
 
 
+def test_unicode_spaces_and_punctuation_separate_words(spark, model):
+    texts = [insulting(80, 0).replace(" ", separator) for separator in " \u00a0\u200b\u2014\u3000\u3002\U00010100"]
+    plain, *others = scores_of(spark, model, texts)
+    assert plain >= 0.5 and others == pytest.approx([plain] * len(others))
+
+
+@pytest.mark.parametrize("letter, other", ["ab", "éè", "山川"])
+def test_every_character_of_a_long_run_is_read(letter, other):
+    runs = [letter * place + other + letter * (99 - place) for place in range(100)]
+    assert len({_spell(pa.array([run]))[0].tobytes() for run in runs}) == len(runs)
+
+
 def test_odd_rows_are_scored(spark, model):
     found = collected(score_toxicity(documents(spark, odd_rows()), model), odd_rows())
     assert all(0 <= row["toxicity"] < 0.5 for row in found)
