@@ -6,8 +6,10 @@ graph that Spark scores back and forth: a pattern is trusted as far as its insta
 and a trusted pattern vouches for its other instances, which may in turn make further patterns trusted.
 """
 
+import logging
 import re
 from collections.abc import Iterator
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,9 @@ from milepost.llm.identifiers import KINDS, MAY_HOLD_IDENTIFIERS, candidate_span
 from milepost.llm.spans import PLACE, in_reading_order, scan
 from milepost.llm.tables import DOCUMENT_KEYS, document_keys, store, stored, with_findings
 from milepost.operators.skew import join_many_to_one
+from milepost.workspace import IterationState
+
+_log = logging.getLogger(__name__)
 
 _MENTION = pa.struct({**PLACE, "kind": pa.string(), "value": pa.string(), "patterns": pa.list_(pa.string())})
 _CONTEXT_TOKEN = re.compile(r"[^\W_]+|[^\w\s]")
@@ -28,13 +33,14 @@ _NEGLIGIBLE_GAIN = 0.01
 
 
 def find_personal_data(
-    docs: DataFrame, iterations: int = 3, min_confidence: float = 0.5, column: str = "personal_data"
+    docs: DataFrame, iterations: int | None = None, min_confidence: float = 0.5, column: str = "personal_data"
 ) -> DataFrame:
     """Add ``column``: spans with a ``kind``, a ``confidence`` and whether they were ``learned``, in reading order.
 
     Seeds always stay, with confidence 1; a learned span never overlaps one. Null and empty texts have no spans, and
     long ones are read whole. Repeated rows stay, and no number of copies makes an instance count more than once.
-    Other columns pass through, whatever their names, and an empty table stays empty.
+    Other columns pass through, whatever their names, and an empty table stays empty. Learning goes on until it gains
+    next to nothing; if a limit of ``iterations`` is given and reached first, a warning is logged.
     """
     spans = _spans_by_document(docs, iterations, min_confidence).withColumnRenamed("spans", column)
     return with_findings(docs, spans).withColumn(column, F.coalesce(column, F.array()))
@@ -48,22 +54,26 @@ def mentions_of(docs: DataFrame) -> DataFrame:
     return mentions.withColumn("instance", F.xxhash64("value")).drop("value")
 
 
-def bootstrap(mentions: DataFrame, iterations: int, min_confidence: float) -> DataFrame:
+def bootstrap(mentions: DataFrame, iterations: int | None, min_confidence: float) -> DataFrame:
     """Each ``instance`` that is a seed or has been discovered, with its ``kind`` and ``confidence``.
 
-    An instance takes the confidence of its best pattern; a tie between kinds goes by their names.
+    An instance takes the confidence of its best pattern; a tie between kinds goes by their names. Confidences only
+    rise and never exceed 1, so the gains die out without a limit of ``iterations``.
     """
     edges = store(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "graph")
     seeds = mentions.where("kind IS NOT NULL").selectExpr("instance", "kind", "1D AS confidence")
-    known = store(_best_claims(seeds), "instances")
+    instances, patterns = IterationState("instances"), IterationState("patterns")
+    known = instances.advance(_best_claims(seeds))
     belief = known.count()
-    for _ in range(iterations):
-        trusted = store(score_patterns(edges, known).where(F.col("confidence") >= min_confidence), "patterns")
+    for _ in islice(count(), iterations):
+        trusted = patterns.advance(score_patterns(edges, known).where(F.col("confidence") >= min_confidence))
         claims = join_many_to_one(edges, trusted, ["pattern"]).drop("pattern")
-        known = store(_best_claims(known.unionByName(claims)), "instances")
+        known = instances.advance(_best_claims(known.unionByName(claims)))
         before, belief = belief, known.agg(F.sum("confidence")).first()[0] or 0
         if belief - before < _NEGLIGIBLE_GAIN:
             break
+    else:
+        _log.warning("Bootstrapping stopped at its limit of %d iterations, so identifiers may be missed", iterations)
     return known
 
 
@@ -87,7 +97,7 @@ def _best_claims(claims: DataFrame) -> DataFrame:
 
 
 @stored
-def _spans_by_document(docs: DataFrame, iterations: int, min_confidence: float) -> DataFrame:
+def _spans_by_document(docs: DataFrame, iterations: int | None, min_confidence: float) -> DataFrame:
     mentions = store(mentions_of(docs), "mentions")
     known = bootstrap(mentions, iterations, min_confidence)
     seeds = mentions.where("kind IS NOT NULL").withColumns({"confidence": F.lit(1.0), "learned": F.lit(False)})

@@ -76,6 +76,16 @@ def test_seeds_teach_a_pattern_whose_finds_teach_another(spark, iterations):
     assert learned == {(number, "phone") for number in locals_ + ["77-88-99"] * (iterations > 1)}
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end_or_a_warning_is_logged(spark, caplog):
+    groups = [[f"+1 (555) 010-{n:04}" for n in range(1000)]]
+    groups += [[f"55{hop}-{n:04}" for n in range(size)] for hop, size in enumerate([400, 120, 40, 1])]
+    contexts = zip(["ring", "pager", "fax", "telex"], groups, groups[1:])
+    texts = [f"{word} {number}" for word, known, new in contexts for number in known + new]
+    docs = documents(spark, list(enumerate(texts)))
+    assert find_personal_data(docs).where("size(personal_data) = 0").isEmpty() and "limit" not in caplog.text
+    assert not find_personal_data(docs, 1).where("size(personal_data) = 0").isEmpty() and "limit of 1" in caplog.text
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     ending = "😀 é a@b.co, 10.0.0.1@host.example and 4111 1111 1111 1111"
     rows = [*odd_rows(), (None, ending), (7, ending), (7, ending), (7, f"{prose(50_000, 0)} {ending}")]
