@@ -51,8 +51,10 @@ class HotKeys:
 
     def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with the number of pieces of their key under ``name``, which is 1 unless the key is hot."""
-        marked = rows.join(F.broadcast(self._table), F.xxhash64(*self.keys) == F.col("_hot_hash"), "left")
-        return marked.withColumn(name, F.coalesce("_hot_pieces", F.lit(1))).drop(*self._table.columns)
+        hashed, pieces = _unused_names([rows], *self._table.columns)
+        table = F.broadcast(self._table.toDF(hashed, pieces))
+        marked = rows.join(table, F.xxhash64(*self.keys) == F.col(hashed), "left")
+        return marked.withColumn(name, F.coalesce(pieces, F.lit(1))).drop(hashed, pieces)
 
 
 class Spread(NamedTuple):
@@ -148,20 +150,30 @@ def spread_join(
     on = list(keys)
     if not (hot_left or hot_right):
         return left.join(right, on, how)
+    helpers = _unused_names([left, right], "_left_salt", "_right_salt", "_copies", "_matched")
+    left_salt, right_salt, copies, matched = helpers
     if hot_left:
-        left, right = _deal(left, hot_left, "_left_salt"), _copy(right, hot_left, "_left_salt").drop("_copies")
-        on.append("_left_salt")
+        left, right = _deal(left, hot_left, left_salt), _copy(right, hot_left, left_salt, copies).drop(copies)
+        on.append(left_salt)
     if hot_right:
-        left, right = _copy(left, hot_right, "_right_salt"), _deal(right, hot_right, "_right_salt")
-        on.append("_right_salt")
+        left, right = _copy(left, hot_right, right_salt, copies), _deal(right, hot_right, right_salt)
+        on.append(right_salt)
     # A fixed number of partitions keeps adaptive execution from merging pieces that are small only before the join.
     left, right = (side.repartition(shuffle_partitions(side.sparkSession), *on) for side in (left, right))
-    joined = left.join(right.withColumn("_matched", F.lit(True)), on, how)
+    joined = left.join(right.withColumn(matched, F.lit(True)), on, how)
     if hot_right:
         # A key that is hot on the right has partners somewhere unless it holds a null, so a lone copy is no miss.
-        unmatchable = " OR ".join(["_copies = 1", *(f"{quoted(key)} IS NULL" for key in keys)])
-        joined = joined.where(f"_matched OR _right_salt = 0 AND ({unmatchable})")
-    return joined.drop("_left_salt", "_right_salt", "_copies", "_matched")
+        unmatchable = " OR ".join([f"{copies} = 1", *(f"{quoted(key)} IS NULL" for key in keys)])
+        joined = joined.where(f"{matched} OR {right_salt} = 0 AND ({unmatchable})")
+    return joined.drop(*helpers)
+
+
+def _unused_names(tables: Sequence[DataFrame], *wishes: str) -> list[str]:
+    """Names for helper columns that none of the tables has in any letter case."""
+    taken = {name.lower() for rows in tables for name in rows.columns}
+    while not taken.isdisjoint(wishes):
+        wishes = [f"{wish}_" for wish in wishes]
+    return list(wishes)
 
 
 def _deal(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
@@ -179,8 +191,8 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.expr(f"xxhash64({', '.join(f'{column}, isnull({column})' for column in columns)})")
 
 
-def _copy(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    return hot.with_pieces(rows, "_copies").withColumn(salt, F.expr("explode(sequence(0, _copies - 1))"))
+def _copy(rows: DataFrame, hot: HotKeys, salt: str, copies: str) -> DataFrame:
+    return hot.with_pieces(rows, copies).withColumn(salt, F.expr(f"explode(sequence(0, {copies} - 1))"))
 
 
 def join_many_to_one(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
