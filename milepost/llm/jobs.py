@@ -1,8 +1,9 @@
 """The corpus operators as jobs of ``(spark, root)``, with the parameters used in production.
 
-``root`` is a folder with ``documents.parquet`` (``doc_id``, ``text``), ``labels.parquet`` (``doc_id``, ``toxic``)
-and ``embeddings.parquet`` (``vec_id``, ``embedding``, ``label``). A job reports on every row. Where an operator's
-output is bulky, the job gives counts and digests of it, which are enough to audit a run or compare two.
+``root`` is a folder with ``documents.parquet`` (``doc_id``, ``text``, ``lang``), ``labels.parquet`` (``doc_id``,
+``quality``, ``toxic``), ``embeddings.parquet`` (``vec_id``, ``embedding``, ``label``) and ``benchmark.parquet``
+(``text``). A job covers every row. Where an operator's output is bulky, the job gives counts and digests of it, which
+are enough to audit a run or compare two.
 """
 
 from collections.abc import Sequence
@@ -11,16 +12,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm import bpe, embeddings, identifiers, language_model, packing, pii, repeats, secret_scan, simhash
+from milepost.llm.filter_audit import audit_filters, with_text_measures
 from milepost.llm.piecewise import piecewise_hash
+from milepost.llm.resampling import importance_weights, resample
+from milepost.llm.search import quantized, top_inner_products
 from milepost.llm.spans import listing
 from milepost.llm.tables import text_bytes, use_small_batches
 from milepost.llm.toxicity import fit_toxicity, score_toxicity
 from milepost.llm.toxicity_model import ToxicityModel
+from milepost.operators.skew import join_many_to_one
 
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 4096, 2
 PACKING_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 TOXIC_FROM = 0.5
 
+# The audited filters, and when each removes a document: short, repetitive, shouting, with symbols, or a copy.
+FILTER_FAILURES = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 3 * n_code_points",
+    "D": "has_symbol",
+    "E": "is_copy",
+}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the folder's tables, with the session made ready for passing its rows to Python."""
@@ -116,6 +130,31 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return linked.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
 
 
+def best_matching_vectors(spark: SparkSession, root: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
+    """For each vector whose id is divisible by ``query_every``, the ``k`` others with the highest inner product.
+
+    Components are first rounded down to 64ths, which makes the scores whole numbers that any system can repeat.
+    """
+    vectors = read_table(spark, root, "embeddings").select("vec_id", quantized("embedding", 64).alias("embedding"))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def benchmark_like_sample(spark: SparkSession, root: str, *, percent: int = 5, seed: int = 42) -> DataFrame:
+    """Per document, how much it resembles the benchmark texts, and its rank if it is among the ``percent`` drawn."""
+    weighted = importance_weights(read_texts(spark, root), read_table(spark, root, "benchmark")).drop("text")
+    return resample(weighted, percent, seed=seed).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, what five cleaning filters remove in each of their orders, and how much of it is good or toxic."""
+    docs = with_text_measures(read_table(spark, root, "documents").select("doc_id", "lang", "text"))
+    marks = (F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(*marks)
+    labelled = join_many_to_one(docs, labels, ["doc_id"], "left")
+    failures = {name: F.expr(condition) for name, condition in FILTER_FAILURES.items()}
+    return audit_filters(labelled, failures, F.col("lang"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
 def _in_fold(remainder: int, folds: int) -> Column:
     """A split that any system can repeat: by the CRC-32 of the id as text. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)

@@ -41,3 +41,52 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id)
        min(origin) AS component_id, vec_id = min(origin) AS kept
 FROM reached
 GROUP BY vec_id"""
+
+BEST_MATCHING_VECTORS = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * part::DOUBLE) FOR part IN embedding] AS vector FROM embeddings
+    WHERE len([part FOR part IN embedding IF isfinite(part)]) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           list_inner_product(query.vector[:len(other.vector)], other.vector[:len(query.vector)])::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, instr(filter_order, letter)::INT AS step, letter FROM orders, letters
+    WHERE length(filter_order) = 5
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), verdicts AS (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           concat(if(len(words) < 200, 'A', ''),
+                  if(100 * list_unique(words) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 3 * length(whole), 'C', ''),
+                  if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS fails
+    FROM texts
+), fates AS (
+    SELECT *, contains(fails, letter) AS failing, translate(fails, left(filter_order, step - 1), '') != fails AS gone
+    FROM verdicts, steps
+)
+SELECT part, filter_order, step,
+       count(*) FILTER (NOT gone AND NOT failing) AS kept,
+       count(*) FILTER (NOT gone AND failing) AS removed,
+       count(*) FILTER (gone AND failing) AS redundant,
+       count(*) FILTER (fails = letter) AS unique_fails,
+       count(*) FILTER (NOT gone AND failing AND good) AS good_lost,
+       count(*) FILTER (NOT gone AND failing AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       letter AS "filter"
+FROM fates GROUP BY part, filter_order, step, letter"""
