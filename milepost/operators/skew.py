@@ -33,6 +33,17 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+
+
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Measure a table, which takes one pass over it."""
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= broadcast_bytes(rows.sparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -202,9 +213,7 @@ def join_many_to_one(facts: DataFrame, other: DataFrame, keys: Sequence[str], ho
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a lookup table: by broadcast if it is measured to be small, else with hot keys spread."""
-    limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= limit:
+    if fits_a_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), "left")
     return join_many_to_one(facts, lookup, keys, "left")
 

@@ -55,16 +55,18 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
             StoragePath(spark, path).remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a table without lineage and with a known size."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    return _write_and_read(rows, new_folder(rows.sparkSession, label), codec)
 
 
-def materialize_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+def materialize_result(
+    spark: SparkSession, label: str, compute: Callable[[], DataFrame], codec: str | None = None
+) -> DataFrame:
     """Materialize what ``compute`` returns, and remove the tables that it has materialized on the way."""
     path = new_folder(spark, label)
     with temporary_workspace(spark):
-        return _write_and_read(compute(), path)
+        return _write_and_read(compute(), path, codec)
 
 
 class IterationState:
@@ -83,7 +85,7 @@ class IterationState:
         return current
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=codec)
     _log.info("Stored the intermediate table %s", path.rpartition("/")[2])
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
