@@ -1,26 +1,20 @@
 """Exchange clustering of words into classes (Kneser and Ney 1993), distributed as by Uszkoreit and Brants (2008).
 
-The aim is the likelihood of the corpus under a class bigram model. In each pass Spark counts which classes stand
-before and after each word of a random half, and every such word is taken out of its class and put into the one
-where the likelihood gains most. As those words move at the same time, a pass is kept only if the exact likelihood
-has risen; otherwise the words that wanted to move try again, half of them at a time. A sweep ends when every word has
-had its turn, and sweeps go on until one gains next to nothing.
+The aim is the likelihood of the corpus under a class bigram model. In each pass it is the turn of half the words: every
+one is taken out of its class and put into the one where the likelihood gains most. As those words move at the same
+time, a pass is kept only if the exact likelihood has not fallen; otherwise they try again, half of them at a time. A
+sweep ends when every word has had its turn, and sweeps go on until one gains next to nothing.
+
+``word_classes`` carries the passes out on Spark.
 """
 
 import logging
-import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from milepost.llm.arrays import binary_array, flat_bytes, portions, run_bounds, text_portions
-from milepost.llm.tables import sparing_disk
-from milepost.operators.skew import shuffle_partitions
+from milepost.llm.arrays import portions
 
 _log = logging.getLogger(__name__)
 
@@ -30,51 +24,50 @@ END_CLASS, RARE_CLASS, FIRST_OPEN_CLASS = range(3)
 # In nats per token: a sweep that lowers the perplexity by under 0.1% is the last.
 _NEGLIGIBLE_GAIN = 1e-3
 
-_BYTES_AT_ONCE = 8 << 20
-# Every batch sends each block of words a row, so there are only as many blocks as keep the partitions busy.
-_BLOCKS_PER_PARTITION, _MOST_WORDS_PER_BLOCK = 2, 4096
 _TERMS_AT_ONCE = 1 << 17
 
 
-def cluster_words(
-    corpus: DataFrame, classes: np.ndarray, n_classes: int, passes: int | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Improve the class of each word number until they settle, and return the classes with their bigram counts.
+class Turn(NamedTuple):
+    """The words whose number leaves this ``remainder`` by ``modulus``. Words are numbered in a random order."""
 
-    Each row of ``corpus`` has a text's ``numbers``, as little-endian 32-bit integers that close with the end. If a
-    limit of ``passes`` is given and reached first, a warning is logged.
-    """
-    random, movable = np.random.default_rng(0), np.flatnonzero(classes >= FIRST_OPEN_CLASS)
-    made, settled = 0, not len(movable)
-    with sparing_disk(corpus.sparkSession):
-        bigrams = class_bigrams(corpus, classes, n_classes)
-        while not settled:
-            waiting, before = _halves(random.permutation(movable)), log_likelihood(bigrams)
-            while waiting:
-                if passes is not None and made >= passes:
-                    _log.warning("Clustering stopped at its limit of %d passes, before the classes had settled", passes)
-                    return classes, bigrams
-                movers, made = waiting.pop(), made + 1
-                proposed = _exchange(corpus, classes, bigrams, movers)
-                moved = movers[proposed[movers] != classes[movers]]
-                proposed_bigrams = class_bigrams(corpus, proposed, n_classes) if len(moved) else bigrams
-                if log_likelihood(proposed_bigrams) >= log_likelihood(bigrams):
-                    classes, bigrams = proposed, proposed_bigrams
-                elif len(moved) > 1:
-                    waiting += _halves(moved)
-            gain = (log_likelihood(bigrams) - before) / bigrams.sum()
-            _log.info("The sweep that ended with pass %d gained %.5f nats per token", made, gain)
-            settled = gain < _NEGLIGIBLE_GAIN
-    return classes, bigrams
-
-
-def class_bigrams(corpus: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """How often each class (row) is followed by each class (column) in the whole corpus."""
-    counted = corpus.mapInArrow(partial(_count_class_bigrams, classes, n_classes), "cell long, count long")
-    cells = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    bigrams = np.zeros(n_classes**2)
-    bigrams[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    return bigrams.reshape(n_classes, n_classes)
+    modulus: int = 1
+    remainder: int = 0
+
+    def halves(self) -> list["Turn"]:
+        return [Turn(2 * self.modulus, self.remainder + shift) for shift in (self.modulus, 0)]
+
+    def includes(self, numbers: np.ndarray) -> np.ndarray:
+        return numbers % self.modulus == self.remainder
+
+
+class Classes(Protocol):
+    """A class for every word, and how often each class (row) is followed by each class (column) in the corpus."""
+
+    bigrams: np.ndarray
+
+    def exchanged(self, turn: Turn) -> tuple[Self, int]:
+        """The classes after each word of the turn has gone to its best, and the number of words that have moved."""
+
+
+def cluster_words[C: Classes](classes: C, passes: int | None = None) -> C:
+    """Improve the classes until they settle. If a limit of ``passes`` is given and reached first, log a warning."""
+    made, settled = 0, not classes.bigrams[FIRST_OPEN_CLASS:].any()
+    while not settled:
+        waiting, before = Turn().halves(), log_likelihood(classes.bigrams)
+        while waiting:
+            if passes is not None and made >= passes:
+                _log.warning("Clustering stopped at its limit of %d passes, before the classes had settled", passes)
+                return classes
+            turn, made = waiting.pop(), made + 1
+            proposed, moved = classes.exchanged(turn)
+            if log_likelihood(proposed.bigrams) >= log_likelihood(classes.bigrams):
+                classes = proposed
+            elif moved > 1:
+                waiting += turn.halves()
+        gain = (log_likelihood(classes.bigrams) - before) / classes.bigrams.sum()
+        _log.info("The sweep that ended with pass %d gained %.5f nats per token", made, gain)
+        settled = gain < _NEGLIGIBLE_GAIN
+    return classes
 
 
 def log_likelihood(bigrams: np.ndarray) -> float:
@@ -83,15 +76,21 @@ def log_likelihood(bigrams: np.ndarray) -> float:
 
 
 def best_classes(contexts: np.ndarray, current: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
-    """The exchange step. A word's row of ``contexts`` counts the classes after it and then those before it."""
+    """The exchange step: the open class that gives the highest likelihood if a word alone moves there.
+
+    ``contexts[word, side]`` counts the classes of the other words after it (side 0) or before it, and last the times
+    that it stands beside itself.
+    """
     sides, sizes = np.vstack([bigrams.T, bigrams]), bigrams.sum(axis=1)
-    word, context = np.nonzero(contexts)
-    bounds = np.searchsorted(word, np.arange(len(contexts) + 1))
-    gains = -2 * _gain_of_joining(sizes[None], np.zeros(len(contexts), np.int64), contexts.sum(axis=1) / 2, current)
+    others = contexts[:, :, :-1].reshape(len(contexts), len(sides))
+    word, context = np.nonzero(others)
+    bounds = np.searchsorted(word, np.arange(len(others) + 1))
+    gains = -2 * _gain_of_joining(sizes[None], np.zeros(len(others), np.int64), contexts[:, 0].sum(axis=1), current)
     for part in portions(bounds, _TERMS_AT_ONCE // len(bigrams)):
         words, columns = word[bounds[part.start] : bounds[part.stop]], context[bounds[part.start] : bounds[part.stop]]
-        terms = _gain_of_joining(sides, columns, contexts[words, columns], current[words])
+        terms = _gain_of_joining(sides, columns, others[words, columns], current[words])
         gains[part] += np.add.reduceat(terms, bounds[part] - bounds[part.start])
+    gains += _gain_at_crossings(contexts, current, bigrams)
     # Any word would gain from a class of its own, but not once all the others have moved there too.
     gains[:, sizes == 0] = -np.inf
     return FIRST_OPEN_CLASS + gains[:, FIRST_OPEN_CLASS:].argmax(axis=1)
@@ -107,79 +106,29 @@ def _gain_of_joining(cells: np.ndarray, rows: np.ndarray, counts: np.ndarray, cu
     return gains
 
 
-def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+def _gain_at_crossings(contexts: np.ndarray, current: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    """A move changes the rows and columns of two classes. This is what adding those up misses where they cross."""
+    (after, before), repeats = contexts[:, :, :-1].swapaxes(0, 1), contexts[:, 0, -1:]
+    own = np.arange(len(current))[:, None], current[:, None]
+    gains = (
+        _joint_gain(bigrams.diagonal(), after, before, repeats)
+        + _joint_gain(bigrams.diagonal()[own[1]], -after[own], -before[own], -repeats)
+        + _joint_gain(bigrams.T[current], after[own], -before, 0)
+        + _joint_gain(bigrams[current], -after, before[own], 0)
+    )
+    gains[own] = 0
+    return gains
 
 
-def _halves(words: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(words, min(2, len(words)))
-
-
-def _exchange(corpus: DataFrame, classes: np.ndarray, bigrams: np.ndarray, movers: np.ndarray) -> np.ndarray:
-    fewest_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(corpus.sparkSession)
-    block_words = min(_MOST_WORDS_PER_BLOCK, math.ceil(len(movers) / fewest_blocks))
-    count = partial(_count_contexts, classes, len(bigrams), movers, block_words)
-    blocks = corpus.mapInArrow(count, "block long, cells binary, counts binary").repartition("block")
-    move = partial(_move_blocks, classes, bigrams, movers, block_words)
-    moves = blocks.sortWithinPartitions("block").mapInArrow(move, "word long, class long").toArrow()
-    proposed = classes.copy()
-    proposed[moves["word"].to_numpy()] = moves["class"].to_numpy()
-    return proposed
-
-
-def _sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Whole texts back to back. Read as a ring, each text follows an end, as it does in the model."""
-    for batch in batches:
-        for part in text_portions(batch["numbers"], _BYTES_AT_ONCE):
-            yield flat_bytes(batch["numbers"][part])[0].view("<i4")
-
-
-def _count_class_bigrams(
-    classes: np.ndarray, n_classes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(n_classes**2, np.int64)
-    for numbers in _sequences(batches):
-        sequence = classes.take(numbers)
-        counts += np.bincount(np.roll(sequence, 1).astype(np.int64) * n_classes + sequence, minlength=len(counts))
-    yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-
-def _count_contexts(
-    classes: np.ndarray, n_classes: int, movers: np.ndarray, block_words: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Sparse counts of the cells (mover, side, neighbouring class), as one row per block of movers."""
-    first_cell = np.full(len(classes), -1, np.int32 if 2 * n_classes * len(movers) < 2**31 else np.int64)
-    first_cell[movers] = 2 * n_classes * np.arange(len(movers))
-    for numbers in _sequences(batches):
-        sequence, cells = classes.take(numbers), first_cell.take(numbers)
-        moving = np.flatnonzero(cells >= 0)
-        after, before = cells[moving] + sequence[moving + 1], cells[moving] + n_classes + sequence[moving - 1]
-        cells, counts = np.unique(np.concatenate([after, before]), return_counts=True)
-        blocks, cells = np.divmod(cells, 2 * n_classes * block_words)
-        bounds = run_bounds(blocks)
-        columns = [binary_array(values.astype("<i4"), bounds) for values in (cells, counts)]
-        yield pa.record_batch([blocks[bounds[:-1]].astype(np.int64), *columns], ["block", "cells", "counts"])
-
-
-def _move_blocks(
-    classes: np.ndarray, bigrams: np.ndarray, movers: np.ndarray, block_words: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block, counts in _block_totals(batches, block_words * 2 * len(bigrams)):
-        words = movers[block * block_words :][:block_words]
-        contexts = counts.reshape(block_words, -1)[: len(words)]
-        yield pa.record_batch({"word": words, "class": best_classes(contexts, classes[words], bigrams)})
-
-
-def _block_totals(batches: Iterable[pa.RecordBatch], n_cells: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Add up each block's counts as they stream in, however many tasks have sent some."""
-    block = totals = None
-    for batch in batches:
-        bounds = run_bounds(batch["block"].to_numpy())
-        for rows in (batch[first:end] for first, end in zip(bounds, bounds[1:])):
-            if rows["block"][0].as_py() != block:
-                if block is not None:
-                    yield block, totals
-                block, totals = rows["block"][0].as_py(), np.zeros(n_cells)
-            totals += np.bincount(*(flat_bytes(rows[name])[0].view("<i4") for name in ("cells", "counts")), n_cells)
-    if block is not None:
-        yield block, totals
+def _joint_gain(cells: np.ndarray, by_row: np.ndarray, by_column: np.ndarray, more: np.ndarray | int) -> np.ndarray:
+    """How much more n log n grows if a cell takes all three changes than if it takes the first two one at a time."""
+    terms = np.broadcast_arrays(cells, by_row, by_column, more)
+    gains, meeting = np.zeros(terms[0].shape), (terms[1] * terms[2] != 0) | (terms[3] != 0)
+    cell, row, column, rest = (term[meeting] for term in terms)
+    separately = _n_log_n(cell + row) + _n_log_n(cell + column) - _n_log_n(cell)
+    gains[meeting] = _n_log_n(cell + row + column + rest) - separately
+    return gains
+
+
+def _n_log_n(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))

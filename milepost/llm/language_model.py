@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from milepost.llm.arrays import binary_array, flat_bytes, text_portions
 from milepost.llm.exchange import END_CLASS, FIRST_OPEN_CLASS, RARE_CLASS, cluster_words
-from milepost.llm.tables import other_columns, store, stored, whole_text
+from milepost.llm.tables import CODEC, other_columns, sparing_disk, store, stored, whole_text
+from milepost.llm.word_classes import BroadcastClasses, TableClasses, starting_classes
+from milepost.llm.word_pairs import count_pairs
 from milepost.llm.words import BYTES_AT_ONCE, WordIndex, count_words, frequent_words, split_at_spaces
 from milepost.operators.numbering import shuffled_ranks
 from milepost.operators.skew import join_many_to_one
-from milepost.workspace import temporary_workspace
+from milepost.workspace import materialize_result
 
 # The end of a text has a number, all rare words share the next, and every other word has one of its own after those.
 _END_NUMBER, _RARE_NUMBER = range(2)
@@ -50,7 +52,7 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame, n_classes: int = 32, passes: int | None = None, min_count: int = 5, broadcast_words: int = 1 << 18
 ) -> ClassModel:
-    """Count all tokens of ``docs``, and cluster the words in exchange passes over all the texts until they settle.
+    """Count all tokens of ``docs`` and their pairs, and cluster the words in exchange passes until they settle.
 
     Every word seen ``min_count`` times is clustered; the others share the class of rare words but keep their own
     counts. ``broadcast_words`` changes the plan, never the result. Null and empty texts count as an end, and repeated
@@ -60,24 +62,15 @@ def fit_class_model(
         raise ValueError("There must be at least 3 classes")
     texts = docs.select(whole_text().alias("text"))
     words = _numbered_words(texts, min_count)
-    last, ends = words.selectExpr("max(number)", f"sum(count) FILTER (WHERE number = {_END_NUMBER})").first()
-    top = frequent_words(words.where("length(word) > 0"), broadcast_words)
-    frequent = pa.concat_tables([pa.table([[b""], [ends or 0], [_END_NUMBER]], schema=top.schema), top])
-    # The commonest words start with a class each, and all others together in the last (Martin et al. 1998).
-    classes = np.full(max(last or 0, _RARE_NUMBER) + 1, n_classes - 1, np.min_scalar_type(n_classes))
-    ranked = words.where(F.col("number") > _RARE_NUMBER).orderBy(F.desc("count"), "word")
-    commonest = [row["number"] for row in ranked.take(n_classes - FIRST_OPEN_CLASS)]
-    classes[commonest] = FIRST_OPEN_CLASS + np.arange(len(commonest))
-    classes[_END_NUMBER], classes[_RARE_NUMBER] = END_CLASS, RARE_CLASS
-    with temporary_workspace(docs.sparkSession):
-        classes, bigrams = cluster_words(_numbered_texts(texts, frequent, words), classes, n_classes, passes)
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
-
-    @F.arrow_udf("int")
-    def class_of(numbers: pa.Array) -> pa.Array:
-        return pa.array(shared.value[numbers.to_numpy()], pa.int32())
-
-    vocabulary = store(words.select("word", "count", class_of("number").alias("class")), "vocabulary")
+    bigrams = np.zeros((n_classes, n_classes))
+
+    def classified() -> DataFrame:
+        classes = cluster_words(_unsettled_classes(texts, words, n_classes, broadcast_words), passes)
+        bigrams[:] = classes.bigrams
+        return classes.label(words).select("word", "count", "class")
+
+    with sparing_disk(docs.sparkSession):
+        vocabulary = materialize_result(docs.sparkSession, "vocabulary", classified, CODEC)
     occurrences, members = np.zeros((2, n_classes), np.int64)
     for number, count, size in vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).collect():
         occurrences[number], members[number] = count, size
@@ -85,7 +78,7 @@ def fit_class_model(
     masses[END_CLASS] = occurrences[END_CLASS] + 1
     masses[RARE_CLASS] += 1
     transitions = (bigrams + n_classes * masses / masses.sum()) / (bigrams.sum(axis=1, keepdims=True) + n_classes)
-    frequent = frequent.append_column("class", [classes[frequent["number"].to_numpy()]]).drop_columns("number")
+    frequent = _end_and_frequent_words(vocabulary, int(occurrences[END_CLASS]), END_CLASS, broadcast_words)
     return ClassModel(vocabulary, frequent, transitions, masses, int(occurrences.sum()), int(members.sum()))
 
 
@@ -127,6 +120,24 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, with_ends), bounds + np.arange(len(bounds))
 
 
+def _unsettled_classes(
+    texts: DataFrame, words: DataFrame, n_classes: int, broadcast_words: int
+) -> BroadcastClasses | TableClasses:
+    """The commonest words start with a class each, and all others together in the last (Martin et al. 1998)."""
+    last, ends = words.selectExpr("max(number)", f"sum(count) FILTER (WHERE number = {_END_NUMBER})").first()
+    frequent = _end_and_frequent_words(words, ends or 0, _END_NUMBER, broadcast_words)
+    pairs = count_pairs(_numbered_texts(texts, frequent, words), words, max(last or 0, _RARE_NUMBER) + 1)
+    ranked = words.where(F.col("number") > _RARE_NUMBER).orderBy(F.desc("count"), "word")
+    commonest = enumerate(ranked.take(n_classes - FIRST_OPEN_CLASS), FIRST_OPEN_CLASS)
+    given = {_END_NUMBER: END_CLASS, _RARE_NUMBER: RARE_CLASS, **{row["number"]: own for own, row in commonest}}
+    return starting_classes(pairs, n_classes, given)
+
+
+def _end_and_frequent_words(words: DataFrame, ends: int, end_code: int, limit: int) -> pa.Table:
+    top = frequent_words(words.where("length(word) > 0"), limit)
+    return pa.concat_tables([pa.table([[b""], [ends], [end_code]], schema=top.schema), top])
+
+
 @stored
 def _numbered_words(texts: DataFrame, min_count: int) -> DataFrame:
     """Every ``word`` with its ``count`` and a ``number`` that does not depend on how the texts are partitioned."""

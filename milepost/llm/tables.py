@@ -14,11 +14,10 @@ from milepost.workspace import materialize, materialize_result
 # Together they name a document even where ids are null or repeated. Rows that share both have the same text.
 DOCUMENT_KEYS = ["doc_key", "text_key"]
 
+CODEC = "zstd"
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SPARING_DISK = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_SPARING_DISK = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
@@ -35,7 +34,7 @@ def use_small_batches(spark: SparkSession) -> None:
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and read them back, so that no lost executor undoes them."""
     with sparing_disk(rows.sparkSession):
-        return materialize(rows, label)
+        return materialize(rows, label, CODEC)
 
 
 def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -43,8 +42,8 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(step)
     def storing(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        with sparing_disk(rows.sparkSession):
-            return materialize_result(rows.sparkSession, step.__name__.strip("_"), lambda: step(rows, *args, **kwargs))
+        with sparing_disk(spark := rows.sparkSession):
+            return materialize_result(spark, step.__name__.strip("_"), lambda: step(rows, *args, **kwargs), CODEC)
 
     return storing
 

@@ -12,6 +12,10 @@ import pytest
 from milepost.llm import exchange, jobs
 from milepost.llm.exchange import END_CLASS, RARE_CLASS
 from milepost.llm.language_model import fit_class_model, score_texts
+from milepost.llm.word_classes import BroadcastClasses, TableClasses, starting_classes
+from milepost.llm.word_pairs import count_pairs
+from milepost.operators.skew import BROADCAST_BYTES
+from milepost.session import session_settings
 from tests.llm.support import by_id, collected, documents, odd_rows, texts_of
 
 
@@ -61,26 +65,79 @@ def test_words_that_are_not_broadcast_are_clustered_all_the_same(spark):
         assert row["score"] == pytest.approx(expected[doc_id]["score"]) and row["perplexity"] < 13
 
 
-def test_words_of_rejected_passes_try_again_until_a_sweep_gains_nothing(spark, monkeypatch, caplog):
+def test_words_of_rejected_passes_try_again_until_a_sweep_gains_nothing(caplog):
     # Words 1 to 16 alternate with words 17 to 32. A stand-in exchange goes wrong if over four words move at once.
     text = np.append(np.random.default_rng(0).integers(16, size=(2000, 2)) + [1, 17], 0)
     planted, start = np.repeat([END_CLASS, 2, 3], [1, 16, 16]), np.repeat([END_CLASS, 2, 3], [1, 4, 28])
 
-    def propose(corpus, classes, bigrams, movers):
-        proposed = classes.copy()
-        proposed[movers] = planted[movers]
-        if len(movers) > 4:
-            proposed[1:] = 4
-        return proposed
+    class StandIn:
+        def __init__(self, classes):
+            self.classes, self.bigrams = classes, bigrams_of(text, classes, 5)
 
-    def count(corpus, classes, n_classes):
-        return np.bincount(np.roll(classes[text], 1) * 5 + classes[text], minlength=25).reshape(5, 5)
+        def exchanged(self, turn):
+            movers, proposed = 1 + np.flatnonzero(turn.includes(np.arange(1, 33))), self.classes.copy()
+            proposed[movers] = planted[movers]
+            if len(movers) > 4:
+                proposed[1:] = 4
+            return StandIn(proposed), (proposed != self.classes).sum()
 
-    monkeypatch.setattr(exchange, "_exchange", propose)
-    monkeypatch.setattr(exchange, "class_bigrams", count)
-    assert (exchange.cluster_words(spark.range(0), start, 5, 8)[0] != planted).any() and "limit of 8" in caplog.text
+    assert (exchange.cluster_words(StandIn(start), 8).classes != planted).any() and "limit of 8" in caplog.text
     caplog.clear()
-    assert (exchange.cluster_words(spark.range(0), start, 5)[0] == planted).all() and "limit" not in caplog.text
+    assert (exchange.cluster_words(StandIn(start)).classes == planted).all() and "limit" not in caplog.text
+
+
+def bigrams_of(text, classes, n_classes):
+    cells = np.roll(classes[text], 1) * n_classes + classes[text]
+    return np.bincount(cells, minlength=n_classes**2).reshape(n_classes, n_classes)
+
+
+def best_by_trying_each(text, classes, word, n_classes):
+    """The open classes under which, with the word moved there, the text is likeliest, token by token."""
+    scores = {}
+    for option in set(classes[text]) - {END_CLASS, RARE_CLASS}:
+        trial = np.where(np.arange(len(classes)) == word, option, classes)
+        own, sizes, bigrams = trial[text], np.bincount(trial[text]), bigrams_of(text, trial, n_classes)
+        transitions = bigrams[np.roll(own, 1), own] / sizes[np.roll(own, 1)]
+        scores[option] = np.log(transitions * np.bincount(text)[text] / sizes[own]).sum()
+    return {option for option, score in scores.items() if score > max(scores.values()) - 1e-7}
+
+
+def numbered_corpus(spark, texts, parts):
+    corpus = spark.createDataFrame([(text.astype("<i4").tobytes(),) for text in texts], "numbers binary")
+    counts = np.bincount(np.concatenate(texts))
+    return corpus.repartition(parts), spark.createDataFrame(list(enumerate(counts.tolist())), "number int, count long")
+
+
+@pytest.mark.parametrize(("limit", "holder"), [("1000", BroadcastClasses), ("0", TableClasses)])
+def test_a_pass_moves_each_word_to_where_trying_every_class_would(spark, small_batches, limit, holder):
+    chance, n_words = np.random.default_rng(0), 60
+    # Low numbers are common, and some words stand beside themselves.
+    texts = [np.append(np.repeat(chance.zipf(1.2, 20) % 59 + 1, chance.zipf(4, 20)), 0) for _ in range(40)]
+    texts.append(np.arange(n_words)[::-1])
+    text, start = np.concatenate(texts), np.array([END_CLASS, RARE_CLASS, *chance.integers(2, 7, n_words - 2)])
+    corpus, words = numbered_corpus(spark, texts, 3)
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
+        pairs = count_pairs(corpus, words, n_words, piece_tokens=100)
+        before = starting_classes(pairs, 7, dict(enumerate(start.tolist())))
+        after, moved = before.exchanged(exchange.Turn(2, 1))
+    found = np.array([row["class"] for row in after.label(words).orderBy("number").collect()])
+    assert isinstance(after, holder) and pairs.pieces.count() > 8 and moved == (found != start).sum() > 10
+    for word in range(n_words):
+        assert found[word] in (best_by_trying_each(text, start, word, 7) if word % 2 and word > 1 else {start[word]})
+    assert (before.bigrams == bigrams_of(text, start, 7)).all() and (after.bigrams == bigrams_of(text, found, 7)).all()
+
+
+def test_the_rows_of_a_pass_do_not_depend_on_the_partitions(spark):
+    texts = [np.append(np.random.default_rng(seed).integers(1, 20_000, 500), 0) for seed in range(48)]
+    text, rows = np.concatenate(texts), []
+    for parts, limit in ((2, "100000"), (24, "100000"), (3, "0")):
+        settings = {"spark.sql.shuffle.partitions": str(parts), BROADCAST_BYTES: limit}
+        with session_settings(spark, settings):
+            pairs = count_pairs(*numbered_corpus(spark, texts, parts), 20_000)
+            classes = starting_classes(pairs, 4, {word: word % 3 for word in range(20_000)})
+            rows.append(classes.contexts(0).count())
+        assert (classes.bigrams == bigrams_of(text, np.arange(20_000) % 3, 4)).all()
+    assert rows[0] == rows[1] == pairs.n_blocks / 2
 
 
 def test_odd_rows_are_scored_by_the_formulas_with_most_words_not_broadcast(spark, small_batches):
