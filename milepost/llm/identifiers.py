@@ -16,7 +16,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CORE = re.compile(r"[0-9@]|[\[(]at[\])]")
 _STEM = re.compile(r"[\w.%+/-]*")
 _REST = re.compile(r"(?: ?[\[(](?:at|dot)[\])] ?|(?<=[0-9])[ ()]{1,2}(?=[0-9])|[\w.%+/@:-])++")
-_SHORTEST, _LONGEST = 6, 80
+_SHORTEST = 6
 
 MAY_HOLD_IDENTIFIERS = _CORE.pattern
 
@@ -39,17 +39,21 @@ def seed_spans(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
-    """The (start, end) of every string that looks like an identifier of some form, known or not."""
+    """The (start, end) of every string that looks like an identifier of some form, known or not.
+
+    It has at least six characters and may be of any length. Its start is looked for only as far back as the end of the
+    string before, which keeps the scan linear.
+    """
     end = 0
     while core := _CORE.search(text, end):
-        start, floor = core.start(), max(end, core.start() - _LONGEST)
+        start, floor = core.start(), end
         start -= len(core[0]) > 1 and start > floor and text[start - 1] == " "
         start -= _STEM.match(text[floor:start][::-1]).end()
         end = _REST.match(text, core.start()).end()
         start -= start > floor and text[start - 1] == "(" and ")" in text[start:end]
         found = text[start:end].rstrip(" ./:-")
         trimmed = found.lstrip("./%-")
-        if _SHORTEST <= len(trimmed) <= _LONGEST:
+        if len(trimmed) >= _SHORTEST:
             yield start + len(found) - len(trimmed), start + len(found)
 
 

@@ -3,6 +3,7 @@
 Every address and number here is made up for the test.
 """
 
+import random
 import re
 from hashlib import sha256
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from milepost.llm import jobs
 from milepost.llm.identifiers import KINDS, candidate_spans, seed_spans
-from milepost.llm.pii import find_personal_data
+from milepost.llm.pii import bootstrap, find_personal_data
 from milepost.llm.spans import redact
 from tests.llm.support import by_id, collected, documents, odd_rows, prose, texts_of
 
@@ -86,6 +87,43 @@ def test_a_chain_of_patterns_is_followed_to_its_end_or_a_warning_is_logged(spark
     assert not find_personal_data(docs, 1).where("size(personal_data) = 0").isEmpty() and "limit of 1" in caplog.text
 
 
+def test_a_learned_identifier_of_any_length_is_found_and_masked(spark):
+    address = f"{'long.' * 36}name [at] example [dot] org"
+    texts = [*(f"write to user{n}@example.org today" for n in range(200)), f"write to {address} today"]
+    found = find_personal_data(documents(spark, list(enumerate(texts))))
+    assert len(address) > 200
+    assert found.select(redact("text", "personal_data")).distinct().collect() == [("write to [EMAIL] today",)]
+
+
+def plain_bootstrap(mentions, z=2.58):
+    """Each known instance's (confidence, kind), from rows of (instance, kind, patterns)."""
+    known = {instance: (1.0, kind) for instance, kind, _ in mentions if kind}
+    while True:
+        before = dict(known)
+        for pattern in {pattern for *_, patterns in mentions for pattern in patterns}:
+            members = {instance for instance, _, patterns in mentions if pattern in patterns}
+            votes = [before[instance] for instance in members if instance in before]
+            hits, kind = max((sum(weight for weight, own in votes if own == kind), kind) for kind in KINDS)
+            n, share = len(members), hits / len(members)
+            margin = z * (share * (1 - share) / n + z * z / (4 * n * n)) ** 0.5
+            bound = (share + z * z / (2 * n) - margin) / (1 + z * z / n)
+            for instance in members if bound >= 0.3 else ():
+                known[instance] = max(known.get(instance, (0, "")), (bound, kind))
+        if sum(weight for weight, _ in known.values()) - sum(weight for weight, _ in before.values()) < 0.01:
+            return known
+
+
+def test_the_graph_is_scored_as_a_plain_loop_would_with_ties_between_kinds_going_by_name(spark):
+    chance = random.Random(0)
+    kinds = [KINDS[n % 2] if chance.random() < 0.6 else None for n in range(300)]
+    mentions = [(n, kind, [f"{n % 2}:{chance.randrange(4)}", f"{n * n % 61}"]) for n, kind in enumerate(kinds)]
+    mentions += [(n, ["email", "phone"][n % 2], ["tied"]) for n in range(300, 400)] + [(400, None, ["tied"])]
+    table = spark.createDataFrame(mentions, "instance long, kind string, patterns array<string>")
+    found, expected = by_id(bootstrap(table, None, 0.3), "instance"), plain_bootstrap(mentions)
+    assert found == {n: {"confidence": pytest.approx(weight), "kind": kind} for n, (weight, kind) in expected.items()}
+    assert found[400]["kind"] == "phone" and len(found) > 350
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     ending = "😀 é a@b.co, 10.0.0.1@host.example and 4111 1111 1111 1111"
     rows = [*odd_rows(), (None, ending), (7, ending), (7, ending), (7, f"{prose(50_000, 0)} {ending}")]
