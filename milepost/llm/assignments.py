@@ -2,7 +2,10 @@
 
 It reads ``name = value`` and its kin (``:``, ``:=``, ``=>``, ``<-``, typed and quoted names, ``<name>value``), as in
 Python, JavaScript, Go, shell, JSON, YAML, TOML, INI, XML, URLs and connection strings. A value is a string, a bare
-word or the name of an earlier constant, or several of these joined by ``+``.
+word or the name of an earlier constant, or several of these joined by ``+``. Strings may span lines, stand in
+parentheses or on the next line, or be an indented YAML block.
+
+Names and values may be of any length. No term is read twice, so time and memory are linear in the text.
 """
 
 import re
@@ -11,8 +14,10 @@ from typing import NamedTuple
 
 _TARGET = re.compile(
     r"""
-      (?<![\w.]) (?P<name>[A-Za-z_][\w.-]{0,127}+) ["']?\]? [ \t]*+
-      (?: :[ \t]*+ &?[A-Za-z_][\w.\[\]]*+ [ \t]++ (?==) )?
+      \b (?:var|const) [ \t]++ (?P<declared>\w++) [ \t]++ [\w.*\[\]]++ [ \t]*+ =(?!=) [ \t]*+
+    | (?<![\w.-]) (?: (?![A-Za-z_]) [\w.]*+ - )*+ (?P<name>[A-Za-z_][\w.-]*+) ["']?\]? [ \t]*+
+      (?: :[ \t]*+ &?[A-Za-z_][\w.\[\]]*+ (?:[ \t]*+ \| [ \t]*+ \w++)*+ (?: [ \t]++(?==) | (?==[ \t]*+[bfru(]?["'`]) )
+        | (?<=[ \t]) (?:string|\[\]byte) [ \t]*+ (?==) )?
       (?: := | => | <- | =(?!=) | :(?![:/]) ) [ \t]*+
     | < (?P<element>[A-Za-z_][\w.-]*+) >
     """,
@@ -20,12 +25,21 @@ _TARGET = re.compile(
 )
 _TERM = re.compile(
     r"""
-      [bfru]{0,2} (?P<quote>\"\"\"|'''|["'`]) (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+      [bfru]{0,2} (?P<quote>(?P<long>\"\"\"|\'\'\'|`)|["'])
+      (?P<string> (?: \\[\s\S] | (?!(?P=quote)) (?(long)[^\\]|[^\\\n]) )*+ ) (?P=quote)
     | (?P<bare>\$\{\w+\} | [^\s"'`,;:&?<>(){}\[\]]++) (?P<call>[(\[])?
     """,
     re.VERBOSE,
 )
-_PLUS = re.compile(r"[ \t]*+\+\s*+")
+# What may come between an operator and its value: line ends, which a backslash may announce, and parentheses.
+_LEAD = re.compile(r"(?:[\s(]|\\\r?\n)*+")
+_PLUS = re.compile(r"[ \t]*+\+(?:\s|\\\r?\n)*+")
+_PLUS_OR_SPACE = re.compile(r"\s*+\+?\s*+")
+_COLON = re.compile(r"[ \t]*+:")
+_BLOCK_MARK = r"[|>][-+0-9]{0,2}[ \t]*+\r?\n"
+_BLOCK_START = re.compile(rf"{_BLOCK_MARK}(?:[ \t]*+\r?\n)*+(?=(?P<indent> ++))")
+_LINE = re.compile(r"(?P<indent> *+)(?P<content>[^\r\n]*+)\r?\n?")
+_OPENS_BLOCK = re.compile(rf":[ \t]*+{_BLOCK_MARK}")
 _INTERPOLATED = re.compile(r"(?:\$\{?|\{)([A-Za-z_]\w*)")
 _QUALIFIER = re.compile(r"^(?:self|this)\.")
 
@@ -46,10 +60,12 @@ class Assignment(NamedTuple):
 
 def lex_assignments(text: str) -> list[Assignment]:
     """All assignments in order. A name in a value means its latest assignment before that point."""
-    assignments, latest, position = [], {}, 0
+    assignments, latest, read, position = [], {}, set(), 0
     while target := _TARGET.search(text, position):
         literals, used, position = [], [], target.end()
-        for term in _terms(text, position):
+        if block := _block_after(target):
+            literals.append(block)
+        for term, may_be_literal in () if block else _terms(text, position, read):
             if term["quote"]:
                 literals.append(Literal(*term.span("string"), quoted=True))
                 used += _INTERPOLATED.findall(term["string"])
@@ -58,9 +74,9 @@ def lex_assignments(text: str) -> list[Assignment]:
             position = term.end() if term.start() == target.end() else position
             if (name := _QUALIFIER.sub("", term["bare"].strip("${}"))) in latest:
                 used.append(name)
-            elif not term["call"]:
+            elif may_be_literal and not term["call"]:
                 literals.append(Literal(*term.span("bare"), quoted=False))
-        name = _QUALIFIER.sub("", target["name"] or target["element"])
+        name = _QUALIFIER.sub("", target["declared"] or target["name"] or target["element"])
         assignments.append(Assignment(name, literals, [latest[each] for each in used if each in latest]))
         latest[name] = len(assignments) - 1
     return assignments
@@ -82,9 +98,35 @@ def propagate(assignments: list[Assignment], targets: Iterable[int]) -> Iterator
         yield target, reached
 
 
-def _terms(text: str, position: int) -> Iterator[re.Match]:
-    while term := _TERM.match(text, position):
-        yield term
-        if not (plus := _PLUS.match(text, term.end())):
+def _terms(text: str, start: int, read: set[int]) -> Iterator[tuple[re.Match, bool]]:
+    """The terms of the value at ``start``, each with whether a bare word could be a literal there.
+
+    A value ends where the next assignment begins, or at a term that has been ``read`` as part of another value.
+    """
+    lead = _LEAD.match(text, start)[0]
+    position, joiner, strings_only = start + len(lead), _PLUS_OR_SPACE if "(" in lead else _PLUS, False
+    while position not in read and (term := _TERM.match(text, position)):
+        if term["quote"]:
+            if "\n" in lead and _COLON.match(text, term.end()):
+                return
+        elif strings_only or position > start and _TARGET.match(text, position):
             return
-        position = plus.end()
+        read.add(position)
+        yield term, not lead
+        if not (joint := joiner.match(text, term.end())):
+            return
+        position, strings_only = joint.end(), "+" not in joint[0]
+
+
+def _block_after(target: re.Match) -> Literal | None:
+    """The indented lines after YAML's ``: |`` or ``: >``, up to one that opens a block of its own."""
+    text = target.string
+    if not (target[0].rstrip().endswith(":") and (block := _BLOCK_START.match(text, target.end()))):
+        return None
+    start = end = block.end("indent")
+    for line in _LINE.finditer(text, block.end()):
+        if line["content"]:
+            if len(line["indent"]) < len(block["indent"]) or _OPENS_BLOCK.search(text, *line.span()):
+                break
+            end = line.end("content")
+    return Literal(start, end, quoted=True)

@@ -5,6 +5,8 @@ import re
 from hashlib import sha256
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from milepost.llm import jobs
 from milepost.llm.assignments import lex_assignments, propagate
@@ -31,6 +33,19 @@ LITERALS = {
     'head = "sk#A1"\ntail = "9z!Qx"\napi_key = head + tail + "Zz#3"': ["sk#A1", "9z!Qx", "Zz#3"],
     'RAW="Fr0st!Pine"\nSECRET="${RAW}"': ["Fr0st!Pine"],
     'x = "0ld!Value9"\nx = "N3w!Value9"\nconnect(password=x)': ["N3w!Value9"],
+    'private_key = """--BEGIN--\nZx9#kq\n22Lm"""': ["--BEGIN--\nZx9#kq\n22Lm"],
+    "tls:\n  private_key: |-\n    Zx9#kq22\n\n    Lm+4/q\n  port: 8080": ["Zx9#kq22\n\n    Lm+4/q"],
+    "app.yaml: |\n  name: Quiet R1ver\n  password: >\n    Zx9#kq22Lm\n": ["Zx9#kq22Lm"],
+    'password = ("Zx9#kq22Lm")': ["Zx9#kq22Lm"],
+    'password = (\n    "Zx9#kq"\n    "22Lm!"\n)\nprint("N0t#this1")': ["Zx9#kq", "22Lm!"],
+    '{"password":\n    "Zx9#kq22Lm",\n "secret":\n  "N3sted#key": 1}': ["Zx9#kq22Lm"],
+    'password = \\\n  "Zx9#kq22Lm"': ["Zx9#kq22Lm"],
+    'var password string = "Zx9#kq22Lm"': ["Zx9#kq22Lm"],
+    'const apiKey vault.Key = `Zx9#\nkq22Lm`': ["Zx9#\nkq22Lm"],
+    'password: str="Zx9#kq22Lm"\ndef f(pwd: str | None = "Gr33n#tea"): pass': ["Zx9#kq22Lm", "Gr33n#tea"],
+    "db_pass: Zx9kq22Lm==": ["Zx9kq22Lm=="],
+    "login --db-password=Zx9#kq22Lm": ["Zx9#kq22Lm"],
+    f'{"very_long_" * 30}password = "Zx9#kq22Lm"': ["Zx9#kq22Lm"],
     'title = "Wint3r!Lake"\ntoken_url = "Wint3r!Lake"\nmax_tokens = 40960000': [],
     'password = os.environ["DB#Pass1"]\npwd = getpass()\npasswd = user_pw': [],
     'password = ""\npwd = "<your password>"\npwd = "change_me 1"\nif pwd == "Gu3ss!this": pass': [],
@@ -79,5 +94,30 @@ def test_a_long_run_takes_linear_time(unit):
     assert sum(len(reached) for _, reached in flows) == sum(len(each.literals) for each in assignments)
 
 
+@pytest.mark.parametrize("unit", ["key=1 + ", """k="k='" + "' + '" + """, "k=(\n", "k: |\n x\n", "var a ", 'k="""'])
+def test_a_megabyte_of_chained_assignments_has_a_linear_number_of_literals(unit):
+    repeats = 1_000_000 // len(unit)
+    literals = [literal for each in lex_assignments(unit * repeats) for literal in each.literals]
+    assert len(literals) <= 4 * repeats and sum(end - start for start, end, _ in literals) <= 2_000_000
+
+
+_FORMS = ["{} = {}", "{}={}", "{} := {}", "{}: str = {}", "var {} string = {}", "{} = (\n  {}\n)", "self.{} = {};"]
+_NAMES = st.sampled_from(["a", "b", "c", "password"])
+_VALUES = st.lists(_NAMES | st.integers(0, 999).map(lambda n: f"'v#{n}'"), min_size=1, max_size=3)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.sampled_from(_FORMS), _NAMES, _VALUES), max_size=8))
+def test_the_literals_that_reach_a_name_are_those_that_running_the_program_puts_there(program):
+    program, held = [(_FORMS[0], name, [f"'{name}#'"]) for name in ("a", "b", "c", "password")] + program, {}
+    text = "\n".join(form.format(name, " + ".join(terms)) for form, name, terms in program)
+    assignments = lex_assignments(text)
+    assert [each.name for each in assignments] == [name for _, name, _ in program]
+    for number, (_, name, terms) in enumerate(program):
+        held[name] = set().union(*(held.get(term, {term.strip("'")}) for term in terms))
+        [(_, reached)] = propagate(assignments, [number])
+        assert {text[literal.start : literal.end] for literal, _ in reached} == held[name]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
