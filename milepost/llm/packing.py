@@ -5,7 +5,9 @@ is left and takes the multiset of other lengths that fills it best, found by sub
 bitset (Gupta and Ho 1999; Fleszar and Hindi 2002).
 """
 
+import json
 import math
+import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -28,13 +30,27 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _REMEMBERED_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 120
 
+# The steps before the merges, as a tokenizer file spells them, under which a text is the sum of its lowered words.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_CASELESS_BY_WORD = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]},
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenize each text, append ``end_id`` and cut the ids every ``capacity`` tokens.
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of the document, and its
     ``ids`` as little-endian unsigned 32-bit integers. Other columns are not kept. A null or empty text is one piece
-    that holds the end id, and each of several repeated rows has its own pieces.
+    that holds the end id, each of several repeated rows has its own pieces, and an empty table has none.
     """
     tokenizer = load_tokenizer(tokenizer_file)
     # A Python worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
@@ -48,7 +64,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 4096) -> D
 
     The pieces are dealt at random into shards of about ``shard_pieces``, which are packed side by side; a shard
     costs about half a sequence of padding. Sequence ids are unique but not consecutive. Equal lengths and repeated
-    rows are placed like any others. A length that is null, below 1 or above ``capacity`` stops the job.
+    rows are placed like any others. A length that is null, below 1 or above ``capacity`` stops the job. Other columns
+    pass through, whatever their names, and an empty table stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset")
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
@@ -65,7 +82,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 4096) -> D
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
     """One row per ``sequence_id`` with its ``n_tokens``, its pieces' ``lengths`` and its padded ``ids``.
 
-    A sequence is padded to ``capacity`` unless its length is a power of two, which batches well as it is.
+    A sequence is padded to ``capacity`` unless its length is a power of two, which batches well as it is. Columns that
+    ``cut_documents`` and ``pack_pieces`` did not add are ignored, and an empty table has no sequences.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     gathered = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
@@ -134,9 +152,12 @@ def _packed(token_id: int) -> bytes:
 
 def _is_caseless_by_word(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer drops case and white space and detaches stops, so that its words can be remembered."""
-    whole = tokenizer.encode("Sample  WORDS,\n\tand more.", add_special_tokens=False).ids
-    by_word = encode_words(tokenizer, b"sample words , and more .".split())
-    return flat_bytes(by_word)[0].view("<u4").tolist() == whole
+    spec = json.loads(tokenizer.to_str())
+    stand_alone = (
+        re.fullmatch(r"[^A-Za-z\s.,][^\s.,]*", token["content"]) and not (token["normalized"] or token["single_word"])
+        for token in spec["added_tokens"]
+    )
+    return _CASELESS_BY_WORD.items() <= spec.items() and all(stand_alone) and not spec["model"].get("dropout")
 
 
 def _cut_batches(
@@ -181,8 +202,12 @@ def _encode_from_memory(tokenizer: Tokenizer, memory: dict, texts: pa.Array) ->
 
 
 def _with_small_initials(words: pa.Array) -> pa.Array:
-    """Lowering the other letters too could turn a word into a special token, which is matched by its exact case."""
+    """Lower an ASCII initial that more ASCII follows, so that a word is remembered once in both its spellings.
+
+    A combining mark might compose with the small letter but not with the capital. Lowering the other letters too could
+    turn a word into a special token, which is matched by its exact case.
+    """
     data, bounds = flat_bytes(words)
     data, initials = data.copy(), bounds[:-1]
-    data[initials[is_letter(data[initials])]] |= 0x20
+    data[initials[is_letter(data[initials]) & (data.take(initials + 1, mode="clip") < 0x80)]] |= 0x20
     return binary_array(data, bounds)

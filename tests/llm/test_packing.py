@@ -1,6 +1,7 @@
 """Packing loses no token, overfills no sequence, and fills each one as well as any subset could."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from milepost.llm import jobs
+from milepost.llm import jobs, packing
 from milepost.llm.packing import assemble_sequences, cut_documents, fill_windows, pack_pieces, tightest_fit
 from milepost.llm.words import load_tokenizer
 from tests.llm.support import documents, odd_rows, texts_of
@@ -42,6 +43,17 @@ def test_windows_are_full_where_taking_the_longest_that_fits_would_need_one_more
     assert [sorted(window) for window in fill_windows([5, 4, 3, 3, 3, 2], 10)] == [[2, 3, 5], [3, 3, 4]]
 
 
+def test_capitals_with_combining_marks_get_the_ids_of_the_tokenizer(spark):
+    tokenizer, chance = load_tokenizer(jobs.PACKING_TOKENIZER), random.Random(0)
+    parts = [*"JHTWYIjaΣİß'.,1  \n\u00a0\u030c\u0331\u0308\u030a\u0307", "'S", "<|endoftext|>", "<|EndOfText|>"]
+    texts = ["J\u030c", *("".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(5000))]
+    found = {row.doc_id: row for row in jobs.checksummed_pieces(documents(spark, list(enumerate(texts)))).collect()}
+    assert packing._is_caseless_by_word(tokenizer) and found[0].doc_tokens == 4
+    assert [text for n, text in enumerate(texts) if found[n].ids != packed_ids(tokenizer, text).tobytes()] == []
+    tokenizer.add_tokens(["New York"])
+    assert not packing._is_caseless_by_word(tokenizer)
+
+
 def test_the_job_places_every_token_once_with_little_padding(spark, sample_root):
     tokenizer = load_tokenizer(jobs.PACKING_TOKENIZER)
     ids = {doc_id: packed_ids(tokenizer, text) for doc_id, text in texts_of(sample_root).items()}
