@@ -15,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from milepost.functions.sql import quoted
 from milepost.llm.arrays import eight_bytes_from, scramble
-from milepost.llm.tables import text_bytes
+from milepost.llm.neighbours import with_next_document
+from milepost.llm.tables import text_bytes, whole_text
 
 _LETTERS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 _WINDOW_BYTES, _SMALLEST_BLOCK = 7, 3
@@ -32,7 +34,8 @@ _SHORTEST_CHUNK, _LONGEST_CHUNK = 0.125, 3
 def piecewise_hash(text: Column | str) -> Column:
     """The fingerprint of a whole text of any length; that of null and of the empty text is ``3::``.
 
-    It depends on the text alone, so repeated rows get equal ones and no other column matters. Nothing is shuffled.
+    It depends on the text alone, so repeated rows get equal ones, no other column matters and an empty table stays
+    empty. Nothing is shuffled.
     """
 
     @F.arrow_udf("string")
@@ -53,6 +56,27 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return likenesses(left, right)
 
 
+def compare_with(docs: DataFrame, other: str) -> DataFrame:
+    """Set each row's ``fingerprint`` against the text in the column ``other``, such as a later version.
+
+    Adds ``OTHER_fingerprint`` and their likeness, ``near_OTHER``. A null text is empty and long ones are read whole.
+    Repeated rows and other columns, whatever their names, stay, and an empty table stays empty.
+    """
+    hashed = docs.withColumn(name := f"{other}_fingerprint", piecewise_hash(quoted(other)))
+    return hashed.withColumn(f"near_{other}", likeness("fingerprint", quoted(name)))
+
+
+def compare_with_next(docs: DataFrame) -> DataFrame:
+    """Set each document against the one with the next lower id, as a crawl often fetches versions of a page in a row.
+
+    Adds its ``fingerprint``, ``next_text``, ``next_fingerprint`` and the likeness ``near_next``. A null text becomes
+    empty. Ties, null ids, repeated rows, other columns and empty tables are treated as ``with_next_document`` says.
+    """
+    hashed = docs.withColumn("text", whole_text()).withColumn("fingerprint", piecewise_hash("text"))
+    paired = with_next_document(hashed, "text", "fingerprint")
+    return paired.withColumn("near_next", likeness("fingerprint", "next_fingerprint"))
+
+
 def fingerprint_of(data: bytes) -> str:
     """Signatures of usually 48 to 96 and 24 to 48 letters. They are never cut short, so every byte counts."""
     # The window before each position rolls through a 64-bit register, out of which the eighth byte is shifted.

@@ -1,10 +1,22 @@
 """Piecewise fingerprints follow edits, cover whole texts and tell unrelated texts apart."""
 
+from base64 import b64encode
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from milepost.llm.piecewise import edit_distance, fingerprint_of, likeness, likeness_of, piecewise_hash
+from xxhash import xxh64_intdigest
+
+from milepost.llm.piecewise import (
+    compare_with,
+    compare_with_next,
+    edit_distance,
+    fingerprint_of,
+    likeness,
+    likeness_of,
+    piecewise_hash,
+)
 from tests.llm.support import collected, documents, odd_rows, prose
 
 
@@ -12,6 +24,46 @@ def near(left, right):
     return likeness_of(fingerprint_of(left.encode()), fingerprint_of(right.encode()))
 
 
+def rolling_hash(window):
+    value = int.from_bytes(b"\1" + window, "little")
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_signature(data, size):
+    """Walk the text byte by byte, and end a chunk at a trigger, or at the smallest hash once it has grown too long."""
+    padded, chunks, start, end = bytes(7) + data, [], 0, 0
+    while start < len(data):
+        end += 1
+        if end - start > 3 * size:
+            end = min(range(start + size, start + 3 * size), key=lambda at: rolling_hash(padded[at : at + 7]))
+        elif end < len(data) and (end - start < size // 8 or rolling_hash(padded[end : end + 7]) >= 2**64 // size):
+            continue
+        chunks.append(data[start:end])
+        start = end
+    values = (xxh64_intdigest(chunk, chunks[: at + 1].count(chunk)) % 64 for at, chunk in enumerate(chunks))
+    return "".join(chr(b64encode(bytes([4 * value]))[0]) for value in values)
+
+
+@pytest.mark.parametrize("text", ["", "x", "é" * 144, "é" * 145, "ab" * 3000, prose(40, 1), prose(3000, 2)], ids=len)
+def test_a_fingerprint_equals_hashing_byte_by_byte(text):
+    data = text.encode()
+    size = next(3 << doublings for doublings in range(40) if 96 * 3 << doublings >= len(data))
+    assert fingerprint_of(data) == f"{size}:{plain_signature(data, size)}:{plain_signature(data, 2 * size)}"
+
+
+@pytest.mark.parametrize("count", [0, 1, 400])
+def test_each_document_is_compared_with_the_next_and_with_another_version(spark, count):
+    rows = [*odd_rows()[::-1], *((7 * n + 9, prose(30, n // 2)) for n in range(388))][:count]
+    docs = documents(spark, rows).selectExpr("*", "text || ' and more' AS later", "1 AS range", "1 AS guest")
+    found = collected(compare_with(compare_with_next(docs), "later").where("range = 1 AND guest = 1"), rows)
+    texts = [data.decode() for *_, data in sorted((n is None, -(n or 0), (text or "").encode()) for n, text in rows)]
+    expected = Counter((text, after, near(text, after)) for text, after in zip(texts, texts[1:] + texts[:1]))
+    assert Counter((row["text"], row["next_text"], row["near_next"]) for row in found) == expected
+    assert all(row["near_later"] == near(row["text"], row["later"] or "") for row in found)
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abc", max_size=90), st.text("abc", max_size=90))
 def test_the_edit_distance_equals_the_textbook_table(left, right):
