@@ -5,7 +5,8 @@ projections of a vector into a *cell*, and vectors that share a cell in any tabl
 
 No pair is ever shuffled. Identical vectors are hashed once, a crowded cell is checked in tiles of two blocks by
 many tasks, and a task gives back only counts of links and a forest that spans them. A pair counts in the first
-table in which it meets, and nowhere else.
+table in which it meets, and nowhere else. The pairs within one of the ``crowds`` of near copies are left out of all
+tables and counted once.
 """
 
 import math
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 
 from milepost.llm.arrays import portions, scramble, whole_groups
 from milepost.llm.components import spanning_stars, with_leaders
+from milepost.llm.crowds import CELL, core_links, find_crowds
 from milepost.llm.tables import store, stored, unused_name
 from milepost.operators.skew import join_many_to_one
 
-_CELL = ["space", "table", "cell"]
-_TILE = [*_CELL, "low_block", "high_block"]
+_TILE = [*CELL, "low_block", "high_block"]
 _CELL_WIDTH_IN_DISTANCES = 5
 _VECTORS_AT_ONCE = 2048
 
@@ -100,12 +101,13 @@ def _groups(rows: DataFrame, min_cosine: float, recall: float, block_vectors: in
     distinct = alike.agg(F.count("*").alias("copies"), F.min("vec_id").alias("rank"))
     distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
     hashing = StableHash.tuned(distinct.count(), min_cosine, recall)
-    sharing = _shared_cells(distinct, hashing, block_vectors).join(distinct.select("node", "vector", "copies"), "node")
-    tiles = sharing.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    tiles = tiles.withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
-    tiles = tiles.withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-    tiles = tiles.drop("blocks", "partner").repartition(*_TILE).sortWithinPartitions(*_TILE)
+    cells = _shared_cells(distinct, hashing)
+    crowded = cells.where(F.col("size") > block_vectors)
+    crowds = None if crowded.isEmpty() else find_crowds(distinct, crowded, min_cosine)
+    tiles = _tiles(distinct, _with_cliques(cells, crowds), block_vectors)
     checked = tiles.mapInArrow(partial(_check_tiles, hashing, min_cosine), "node long, other long, links long")
+    if crowds is not None:
+        checked = checked.union(core_links(crowds))
     checked = store(checked.groupBy("node", "other").agg(F.sum("links").alias("links")), "links")
     links = checked.groupBy("node").agg(F.sum("links").alias("links"))
     members = with_leaders(distinct.drop("space", "vector"), checked.where("node != other").drop("links"))
@@ -115,15 +117,54 @@ def _groups(rows: DataFrame, min_cosine: float, recall: float, block_vectors: in
 
 
 @stored
-def _shared_cells(distinct: DataFrame, hashing: StableHash, block_vectors: int) -> DataFrame:
-    """The cells in which a node is not alone, with the number of ``blocks`` that each is cut into."""
+def _shared_cells(distinct: DataFrame, hashing: StableHash) -> DataFrame:
+    """The cells in which a node is not alone, with their ``size``."""
     placed = distinct.select("node", "space", "vector").mapInArrow(
         partial(_place_in_cells, hashing), "node long, space long, table long, cell long"
     )
     placed = store(placed, "cells")
-    sizes = placed.groupBy(*_CELL).count().where("count > 1")
-    shared = store(sizes.selectExpr(*_CELL, f"ceil(count / {block_vectors}) AS blocks"), "sizes")
-    return join_many_to_one(placed, shared, _CELL)
+    shared = store(placed.groupBy(*CELL).agg(F.count("*").alias("size")).where("size > 1"), "sizes")
+    return join_many_to_one(placed, shared, CELL)
+
+
+def _with_cliques(cells: DataFrame, crowds: DataFrame | None) -> DataFrame:
+    """Give the members of a cell whose pairs are counted elsewhere the same ``clique``, and tell the ``largest``.
+
+    In a hash table that is a crowd. Each crowd is also a cell of its own, before all tables, and there it is the core.
+    """
+    if crowds is None:
+        return cells.selectExpr("*", "bigint(NULL) AS clique", "struct(0L AS count, clique) AS largest")
+    hashed = cells.join(crowds.selectExpr("node", "crowd AS clique"), "node", "left")
+    sized = join_many_to_one(crowds, crowds.groupBy("crowd").agg(F.count("*").alias("size")), ["crowd"])
+    own = sized.selectExpr("node", "space", "-1L AS table", "crowd AS cell", "size", "if(core, crowd, NULL) AS clique")
+    marked = store(hashed.unionByName(own), "cliques")
+    cliques = marked.where("clique IS NOT NULL").groupBy(*CELL, "clique").count()
+    largest = store(cliques.groupBy(*CELL).agg(F.max(F.struct("count", "clique")).alias("largest")), "largest")
+    return join_many_to_one(marked, largest, CELL, "left")
+
+
+def _tiles(distinct: DataFrame, cells: DataFrame, block_vectors: int) -> DataFrame:
+    """Each vector once for every tile that it is checked in, sorted by tile.
+
+    A cell's largest clique fills its last blocks, which meet only the ``open`` blocks before them and not each other.
+    """
+    blocks = {
+        "open": F.expr(f"ceil((size - coalesce(largest.count, 0)) / {block_vectors})"),
+        "closed": F.expr(f"ceil(coalesce(largest.count, 0) / {block_vectors})"),
+        "settled": F.expr("clique = largest.clique"),
+    }
+    members = cells.withColumns(blocks).where("open > 0").join(distinct.select("node", "vector", "copies"), "node")
+    visits = members.selectExpr(
+        *CELL,
+        "node",
+        "vector",
+        "copies",
+        "coalesce(clique, ~node) AS clique",
+        "if(settled, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open)) AS block",
+        "explode(sequence(0, if(settled, open, open + closed) - 1)) AS partner",
+    )
+    tiles = visits.withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+    return tiles.drop("partner").repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -164,11 +205,12 @@ def _check_tiles(hashing: StableHash, min_cosine: float, batches: Iterable[pa.Re
 
 
 def _close_pairs(members: pa.RecordBatch, units: np.ndarray, bounds: np.ndarray, min_cosine: float) -> np.ndarray:
-    """The exact check: within a tile of one block, or between the two blocks of any other tile."""
-    blocks, low, high = (members[name].to_numpy() for name in ("block", "low_block", "high_block"))
+    """The exact check: within a tile of one block or between the two blocks of any other, but not within a clique."""
+    cliques, blocks, low, high = (members[name].to_numpy() for name in ("clique", "block", "low_block", "high_block"))
     found = []
     for first, end in zip(bounds, bounds[1:]):
-        found.append(np.array(np.nonzero(units[first:end] @ units[first:end].T >= min_cosine)) + first)
+        close = units[first:end] @ units[first:end].T >= min_cosine
+        found.append(np.array(np.nonzero(close & (cliques[first:end, None] != cliques[first:end]))) + first)
     left, right = pairs = np.hstack(found)
     return pairs[:, (left < right) & ((blocks[left] != blocks[right]) | (low == high)[left])]
 

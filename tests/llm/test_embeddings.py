@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from milepost.llm import jobs
+from milepost.llm import embeddings, jobs
 from milepost.llm.embeddings import StableHash, similar_vectors
 from tests.llm.support import by_id, smallest_reachable, table_of
 
@@ -48,6 +48,40 @@ def test_crowds_chains_and_copies_are_counted_exactly_across_tiles(spark, small_
     assert_exact(spark, [(1000 - n, vector, int(n % 9 == 0)) for n, vector in enumerate(vectors)], block_vectors=16)
 
 
+def test_the_vectors_shuffled_for_a_crowd_grow_in_proportion_to_it(spark, monkeypatch):
+    make_tiles, shuffled = embeddings._tiles, []
+
+    def counted_tiles(*arguments):
+        shuffled.append((tiles := make_tiles(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(embeddings, "_tiles", counted_tiles)
+    for size in (2000, 8000):
+        chance = np.random.default_rng(2)
+        # The first forty lie on the fringe of the crowd, where some pairs link and others do not.
+        spreads = np.where(np.arange(size) < 40, 0.2, 0.04)[:, None]
+        vectors = chance.normal(size=32) + spreads * chance.normal(size=(size, 32))
+        table = spark.createDataFrame([(n, vector, 1) for n, vector in enumerate(vectors.tolist())], VECTORS)
+        found = by_id(similar_vectors(table).select("vec_id", "n_links"), "vec_id")
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        assert [found[n]["n_links"] for n in range(size)] == [(units @ unit >= 0.98).sum() - 1 for unit in units]
+    assert shuffled[1] < 5.5 * shuffled[0]
+
+
+def test_a_cosine_of_exactly_the_bound_links(spark):
+    rows = [(1, [1.0, 0, 0, 0], 1), (2, [49.0, 9, 3, 3], 1), (3, [1.0, 0, 0, 0], 2), (4, [49.0, 9, 3, 3.000001], 2)]
+    table = spark.createDataFrame([(n, list(map(float, vector)), label) for n, vector, label in rows], VECTORS)
+    assert {row.vec_id: row.n_links for row in similar_vectors(table).collect()} == {1: 1, 2: 1, 3: 0, 4: 0}
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_columns_named_like_the_helpers_of_a_join_survive_a_hot_vector(spark):
+    names = ["_matched", "_copies", "_left_salt", "_hot_hash", "_hot_pieces"]
+    table = spark.createDataFrame([(n, [1.0, 2.0], 1) for n in range(40)], VECTORS)
+    found = similar_vectors(table.selectExpr("*", *(f"'mine' AS {name}" for name in names)))
+    assert Counter(map(tuple, found.select("n_links", *names).collect())) == {(39, *["mine"] * 5): 40}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd * 2)] + [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]
