@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import bounds_of, expand, flat_bytes, portions, whole_groups
+from milepost.llm.spans import edited
 from milepost.llm.suffix_sort import PrefixHashes, hash_bases, sort_suffixes
 from milepost.llm.tables import DOCUMENT_KEYS, document_keys, store, stored, text_bytes, with_findings
 from milepost.operators.skew import join_lookup, join_many_to_one
@@ -54,15 +55,11 @@ def without_spans(text: Column | str, spans: Column | str, whole_characters: boo
     def remainder(data: bytes, removed: list[dict[str, int]]) -> bytes:
         edges = [0, *(edge for span in removed for edge in (span["start"], span["end"])), len(data)]
         parts = (data[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        if whole_characters and removed:
+        if whole_characters:
             parts = (part.decode(errors="ignore").encode() for part in parts)
         return b"".join(parts)
 
-    @F.arrow_udf("binary")
-    def remainders(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array((remainder(data.as_py(), cuts.as_py()) for data, cuts in zip(texts, removed)), pa.binary())
-
-    return remainders(text_bytes(text), spans)
+    return edited(text_bytes(text), spans, remainder, pa.binary())
 
 
 @stored

@@ -50,8 +50,16 @@ def redact(text: Column | str, spans: Column | str) -> Column:
             covered = max(covered, span["end"])
         return "".join([*parts, original[covered:]])
 
-    @F.arrow_udf("string")
-    def redacted(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array((masked(each.as_py(), hits.as_py()) for each, hits in zip(texts, found)), pa.string())
+    return F.when(F.isnotnull(text), edited(whole_text(text), spans, masked, pa.string()))
 
-    return F.when(F.isnotnull(text), redacted(whole_text(text), spans))
+
+def edited[T](text: Column, spans: Column | str, edit: Callable[[T, list[dict]], T], kind: pa.DataType) -> Column:
+    """What ``edit`` makes of a text and its spans. A text without any stays as it is, and never leaves the JVM."""
+
+    @F.arrow_udf(from_arrow_type(kind))
+    def edits(texts: pa.Array, found: pa.Array) -> pa.Array:
+        sent = texts.is_valid()
+        results = pa.array(map(edit, texts.filter(sent).to_pylist(), found.filter(sent).to_pylist()), kind)
+        return pc.replace_with_mask(texts.cast(kind), sent, results)
+
+    return F.coalesce(edits(F.when(F.size(spans) > 0, text), spans), text)

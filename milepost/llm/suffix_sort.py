@@ -15,17 +15,18 @@ _PAIRS_VERIFIED_AT_ONCE = 1 << 13
 class PrefixHashes:
     """Polynomial hashes modulo 2^64 of all prefixes of ``data``, which give the hash of any stretch in one step."""
 
+    _MODULUS = 2**64
+
     def __init__(self, data: np.ndarray, odd_base: int):
         self._data = data
-        powers = np.cumprod(np.full(len(data) + 1, odd_base, np.uint64))
-        self._inverses = np.cumprod(np.full(len(data), pow(odd_base, -1, 1 << 64), np.uint64))
+        self._inverses = self._powers(pow(odd_base, -1, self._MODULUS), len(data))
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(data * powers[1:], out=self._sums[1:])
+        np.cumsum(self._times(data, self._powers(odd_base, len(data) + 1)[1:]), out=self._sums[1:])
 
     def of_all_windows(self, length: int) -> np.ndarray:
         """The hash of the ``length`` bytes from each position that has as many."""
         spans = self._sums[length:] - self._sums[:-length]
-        return spans * self._inverses[: len(spans)]
+        return self._times(spans, self._inverses[: len(spans)])
 
     def common_extension(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
         """For pairs of positions, how many bytes up to ``limit`` hash alike from there on: a binary search."""
@@ -34,8 +35,8 @@ class PrefixHashes:
         known = np.zeros(len(left), np.int64)
         for bit in reversed(range(limit.bit_length())):
             trial = np.minimum(known + (1 << bit), limit)
-            left_hash = (self._sums[left + trial] - left_sum) * left_scale
-            known = np.where(left_hash == (self._sums[right + trial] - right_sum) * right_scale, trial, known)
+            left_hash = self._times(self._sums[left + trial] - left_sum, left_scale)
+            known = np.where(left_hash == self._times(self._sums[right + trial] - right_sum, right_scale), trial, known)
         return known
 
     def in_order(self, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
@@ -43,6 +44,27 @@ class PrefixHashes:
         deciding = self.common_extension(left, right, depth - 1)
         return self._data[left + deciding] <= self._data[right + deciding]
 
+    def _times(self, values: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        return values * factors
+
+    def _powers(self, base: int, count: int) -> np.ndarray:
+        return np.cumprod(np.full(count, base, np.uint64))
+
+
+class PrimePrefixHashes(PrefixHashes):
+    """The same modulo a prime. That is slower, but modulo 2^64 some texts (Thue-Morse) collide under every base."""
+
+    _MODULUS = 2**32 - 5
+
+    def _times(self, values: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        return values % np.uint64(self._MODULUS) * factors % np.uint64(self._MODULUS)
+
+    def _powers(self, base: int, count: int) -> np.ndarray:
+        powers = np.array([base % self._MODULUS], np.uint64)
+        while len(powers) < count:
+            powers = np.append(powers, self._times(powers, powers[-1]))
+        return powers[:count]
+
 
 def hash_bases() -> Iterator[int]:
     """An endless, fixed series of odd numbers that look random."""
@@ -56,7 +78,7 @@ def sort_suffixes(
 
     Returns the suffix array and, for each entry, whether it equals the one before in both. A radix pass on the
     leading bytes is followed by a mergesort of the ties. The result is then verified on the bytes themselves, and
-    if a hash collision has misled the mergesort, it is done again with the next of the ``bases``.
+    if a hash collision has misled the mergesort, it is done again with the next of the ``bases``, modulo a prime.
     """
     leading = eight_bytes_from(data)[starts].byteswap() >> (64 - 8 * min(depth, _LEADING_BYTES))
     radix = buckets.astype(np.uint64) << (8 * _LEADING_BYTES) | leading
@@ -64,8 +86,9 @@ def sort_suffixes(
     suffixes, tie_sizes = starts[order], np.diff(run_bounds(radix[order]))
     tie, rank = expand(tie_sizes)
     followers = np.flatnonzero(rank)
-    for base in bases or hash_bases():
-        _merge_ties(suffixes, rank, tie_sizes[tie], PrefixHashes(data, base), depth)
+    for retries, base in enumerate(bases or hash_bases()):
+        hashes = PrimePrefixHashes(data, base) if retries else PrefixHashes(data, base)
+        _merge_ties(suffixes, rank, tie_sizes[tie], hashes, depth)
         signs = _compare_bytes(data, suffixes[followers - 1], suffixes[followers], depth)
         if (signs <= 0).all():
             repeats = np.zeros(len(suffixes), bool)

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -57,6 +58,11 @@ def test_a_hash_collision_is_caught_and_sorted_again():
     assert_sorted(data, 16, iter([1, next(hash_bases())]))
 
 
+def test_text_that_collides_under_every_base_modulo_a_power_of_two_is_sorted():
+    thue_morse = bytes(b"ab"[place.bit_count() % 2] for place in range(8192))
+    assert_sorted(thue_morse, 2049, islice(hash_bases(), 3))
+
+
 def test_the_job_matches_counting_every_window(spark, sample_root):
     texts = texts_of(sample_root)
     spans, found = plain_spans(list(texts.values()), 200), by_id(jobs.repeated_passages(spark, sample_root))
