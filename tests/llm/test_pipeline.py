@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from milepost.llm import jobs
 from milepost.llm.tables import store
+from milepost.llm.toxicity_model import train
 from milepost.llm.words import load_tokenizer
 from tests.llm.support import collected, documents, odd_rows, prose
 from tests.llm.test_toxicity import insulting
@@ -51,6 +53,17 @@ def test_every_stage_takes_effect(spark, root):
     assert Counter(map(tuple, pieces.collect())) == tokens
 
 
+def test_a_score_of_exactly_one_half_is_toxic(spark, root, monkeypatch):
+    undecided = train(pa.array([], pa.string()), np.zeros(0, int), toxic_share=0.5, steps=0)
+    monkeypatch.setattr(jobs, "toxicity_model", lambda docs, labels: undecided)
+    assert jobs.toxicity_scores(spark, root).select("score", "predicted").distinct().collect() == [(0.5, 1)]
+    assert corpus_pipeline.drop_toxic(spark, documents(spark, CLEAN[:3]), root).isEmpty()
+
+
+def test_the_last_stage_keeps_a_capital_apart_from_its_combining_mark(spark, root):
+    assert corpus_pipeline.pack(spark, documents(spark, [(1, "J\u030c")]), root).first().doc_tokens == 4
+
+
 def test_a_stopped_run_goes_on_and_changed_input_starts_afresh(spark, tmp_path, monkeypatch):
     started = []
 

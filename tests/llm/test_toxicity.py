@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from milepost.llm import gru, jobs
+from milepost.llm import gru, jobs, toxicity_model
 from milepost.llm.toxicity import fit_toxicity, score_toxicity
 from milepost.llm.toxicity_model import WINDOW_WORDS, _spell
 from tests.llm.support import by_id, collected, documents, odd_rows, prose, table_of, texts_of
@@ -53,6 +53,44 @@ def test_gradients_match_finite_differences():
             assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
 
+def plain_logit(weights, inputs):
+    """One window through the network, a word at a time."""
+    padded, passes = np.vstack([inputs, np.zeros((WINDOW_WORDS - len(inputs), inputs.shape[1]))]), []
+    for direction, step in enumerate((1, -1)):
+        given, recalled, bias = (weights[name][:, direction] for name in ("input", "recurrent", "gate_bias"))
+        states = [np.zeros(recalled.shape[-1])]
+        for word in padded[::step]:
+            update, reset = (1 / (1 + np.exp(-word @ given[n] - states[-1] @ recalled[n] - bias[n, 0])) for n in (0, 1))
+            candidate = np.tanh(word @ given[2] + bias[2, 0] + reset * (states[-1] @ recalled[2]))
+            states.append((1 - update) * states[-1] + update * candidate)
+        passes.append(states[1:][::step])
+    states = np.hstack(passes)[: len(inputs)]
+    attention = np.exp(states @ weights["attention"])
+    return ((attention / attention.sum()).T @ states @ weights["output"] + weights["bias"]).item()
+
+
+def test_batched_scores_equal_a_plain_loop_over_the_windows_of_each_text(model, monkeypatch):
+    texts = [prose(words, words) for words in (1, 31, 32, 33, 56, 57, 300)] + [insulting(100, 1), insulting(8, 2)]
+    monkeypatch.setattr(toxicity_model, "_WINDOWS_AT_ONCE", 5)
+    monkeypatch.setattr(toxicity_model, "_BYTES_AT_ONCE", 1000)
+    for text, score in zip(texts, toxicity_model.predict(model, pa.array(texts))):
+        slots = np.vstack([toxicity_model._distinct_slots(_spell(pa.array([word]))[0])[1] for word in text.split()])
+        inputs = toxicity_model._inputs(slots, model.evidence[slots], model.embeddings)
+        last = max(0, len(inputs) - WINDOW_WORDS)
+        firsts = [*range(0, last, toxicity_model.STRIDE_WORDS), last]
+        worst = max(plain_logit(model.network, inputs[first : first + WINDOW_WORDS]) for first in firsts)
+        assert np.log(score / (1 - score)) == pytest.approx(worst, abs=1e-3)
+
+
+def test_held_out_labels_change_no_score(spark):
+    docs = documents(spark, [(n, insulting(40, n) if n % 4 == 0 else prose(40, n)) for n in range(60)])
+    honest = [(n, int(n % 4 == 0)) for n in range(60)]
+    flipped = [(n, mark ^ (zlib.crc32(str(n).encode()) % 5 == 0)) for n, mark in honest]
+    models = (jobs.toxicity_model(docs, spark.createDataFrame(labels, LABELS)) for labels in (honest, flipped))
+    first, second = (toxicity_model.predict(each, pa.array([prose(40, 1), insulting(40, 4)])) for each in models)
+    assert honest != flipped and first.tolist() == second.tolist()
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, sample_root):
     found = by_id(jobs.toxicity_scores(spark, sample_root))
     assert found.keys() == texts_of(sample_root).keys()
