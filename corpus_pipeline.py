@@ -18,32 +18,50 @@ from milepost.workspace import temporary_workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, takes for toxic."""
+    """Drop the documents that a classifier, trained on the folder's labels, takes for toxic.
+
+    A text of any length is judged by its worst window, and a score of exactly 0.5 counts as toxic.
+    """
     model = jobs.toxicity_model(docs, jobs.read_table(spark, sf_dir, "labels"))
     score = unused_name(docs, "toxicity")
     return score_toxicity(docs, model, score).where(F.col(score) < jobs.TOXIC_FROM).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies. All texts without a word are one such group."""
+    """Keep one row of each group of exact and near copies. All texts without a word are one such group.
+
+    Texts of any length count whole. The smallest id stays; on a tie a hash of the text decides, and of repeated rows
+    one is left.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that still occurs twice. A document stays even if nothing is left of it."""
+    """Cut out every passage of 200 bytes that still occurs twice. A document stays even if nothing is left of it.
+
+    Texts of any length are searched whole. Every occurrence goes, so there is no tie to break between repeated rows.
+    """
     spans = unused_name(docs, "repeats")
     rest = repeats.without_spans("text", spans).cast("string")
     return _rewrite(repeats.repeated_spans(docs, column=spans), spans, rest)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each personal identifier by its kind, as in ``[EMAIL]``."""
+    """Replace each personal identifier by its kind, as in ``[EMAIL]``.
+
+    Texts and identifiers may be of any length, and repeated rows are masked alike. Overlapping finds become one mask;
+    where they start together, its kind is the first of email, ip, card and phone.
+    """
     spans = unused_name(docs, "personal_data")
     return _rewrite(pii.find_personal_data(docs, column=spans), spans, redact("text", spans))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces, each with its ``ids`` and its place in a sequence. An empty text is its end token."""
+    """The documents' pieces, each with its ``ids`` and its place in a sequence. An empty text is its end token.
+
+    A text longer than a sequence is cut into several pieces. Pieces of equal length may swap places from run to run,
+    and each of several repeated rows has its own.
+    """
     packed = packing.pack_pieces(jobs.checksummed_pieces(docs), jobs.SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
 
