@@ -12,7 +12,7 @@ from typing import Any, get_args, get_origin
 
 from milepost.plans.catalog import Job, all_jobs
 from milepost.session import build_session
-from milepost.sources.folders import InputError
+from milepost.sources.csv_files import InputError
 from milepost.sources.sinks import write_csv, write_table
 from milepost.workspace import temporary_workspace
 

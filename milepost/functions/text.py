@@ -7,7 +7,8 @@ from milepost.functions.sql import literal
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 _NUMBER = r"\A[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\z"
-_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+_FIELD_AND_COMMA = r'\G((?:"(?:[^"]++|"")*+")?+[^,]*+),'
+_QUOTED_AND_REST = r'(?s)\A(?:"((?:[^"]++|"")*+)")?+(.*+)'
 
 # A quote opens a field only at its start. Inside, a doubled quote stands for one.
 _OPENED = r'"(?:[^"]++|"")*+'
@@ -35,11 +36,15 @@ def csv_records(content: str, quoted_line_breaks: bool = False) -> str:
 
 
 def csv_fields(line: str) -> str:
-    """The fields of one line, however many there are. Only lines with quotes pay for the pattern."""
-    quoted = "length(field) > 1 AND startswith(field, '\"') AND endswith(field, '\"')"
-    unquoted = "replace(substring(field, 2, length(field) - 2), '\"\"', '\"')"
-    tokens = f"regexp_extract_all(concat({line}, ','), {literal(_FIELD_AND_COMMA)}, 1)"
-    fields = f"transform({tokens}, field -> if({quoted}, {unquoted}, field))"
+    """The fields of one record, however many there are. Only records with quotes pay for the patterns.
+
+    Text after a closing quote belongs to the field, and a quote that never closes is plain text.
+    """
+    inside, rest = (f"regexp_extract(field, {literal(_QUOTED_AND_REST)}, {group})" for group in (1, 2))
+    unquoted = f"""CASE WHEN NOT startswith(field, '"') THEN field
+        WHEN position('"', field, 2) = length(field) THEN substring(field, 2, length(field) - 2)
+        ELSE replace({inside}, '""', '"') || {rest} END"""
+    fields = f"transform(regexp_extract_all({line} || ',', {literal(_FIELD_AND_COMMA)}, 1), field -> {unquoted})"
     return f"if(contains({line}, '\"'), {fields}, split({line}, ','))"
 
 

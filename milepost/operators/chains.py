@@ -54,7 +54,7 @@ def trip_spans(trips: DataFrame, transfer_seconds: int, settings: ReportSettings
     """The valid trips as pieces of journeys, for ``merge_journeys``.
 
     Two trips that leave within one slot of ``transfer_seconds`` cannot have that long a stop between them,
-    so each slot is already merged into one span.
+    so each ``slot`` is already merged into one span.
     """
     legs = valid_trips(trips, settings).selectExpr(
         *TRAVELLER,
@@ -68,26 +68,19 @@ def trip_spans(trips: DataFrame, transfer_seconds: int, settings: ReportSettings
 
 
 def merge_journeys(spans: DataFrame, transfer_seconds: int) -> DataFrame:
-    """Merge each traveller's spans that overlap or lie less than ``transfer_seconds`` apart.
-
-    The result has the columns of the input, so earlier journeys can be merged again with late trips.
-    """
+    """Merge each traveller's spans that overlap or lie less than ``transfer_seconds`` apart."""
     in_order = Window.partitionBy(*TRAVELLER).orderBy("start_seconds")
     free_since = F.max("end_seconds").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("sets_out", F.col("start_seconds") - free_since >= transfer_seconds)
-    return _join_spans(marked.withColumn("journey", F.count_if("sets_out").over(in_order)), "journey")
+    return _join_spans(marked.withColumn("journey", F.count_if("sets_out").over(in_order)), "journey").drop("journey")
 
 
 def _join_spans(spans: DataFrame, by: str) -> DataFrame:
-    return (
-        spans.groupBy("scenario", "person", by)
-        .agg(
-            F.min("start_seconds").alias("start_seconds"),
-            F.max("end_seconds").alias("end_seconds"),
-            F.sum("trips").alias("trips"),
-            F.sum("travel_seconds").alias("travel_seconds"),
-        )
-        .drop(by)
+    return spans.groupBy("scenario", "person", by).agg(
+        F.min("start_seconds").alias("start_seconds"),
+        F.max("end_seconds").alias("end_seconds"),
+        F.sum("trips").alias("trips"),
+        F.sum("travel_seconds").alias("travel_seconds"),
     )
 
 

@@ -55,3 +55,21 @@ def with_changes(comparison: DataFrame, base: str, future: str) -> DataFrame:
     negligible = F.abs(after - before) <= NOISE * F.greatest(F.abs(before), F.abs(after))
     change = F.when(negligible, 0.0).otherwise(after - before)
     return comparison.withColumns({"change": change, "relative_change": F.try_divide(change, F.abs(before))})
+
+
+def spread_between_scenarios(report: DataFrame) -> DataFrame:
+    """Per key of a long report, the number of ``runs`` that have it and the statistics of their non-null values.
+
+    The median is exact, which takes one number per scenario and key. ``std_dev`` is that of a sample, and 0 where it
+    is no more than rounding.
+    """
+    statistics = {
+        "runs": "count(*)",
+        "valued_runs": "count(value)",
+        "mean_value": "avg(value)",
+        "std_dev": f"if(stddev_samp(value) <= {NOISE} * max(abs(value)), 0D, stddev_samp(value))",
+        "min_value": "min(value)",
+        "median_value": "median(value)",
+        "max_value": "max(value)",
+    }
+    return report.groupBy(*REPORT_KEY).agg(*(F.expr(sql).alias(name) for name, sql in statistics.items()))

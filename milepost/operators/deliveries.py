@@ -18,7 +18,7 @@ from milepost.operators.skew import join_lookup
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.sources import schemas
 from milepost.sources.schemas import Layout
-from milepost.workspace import materialize
+from milepost.workspace import materialize, new_folder
 
 FILE_KEY = ["scenario", "file_name"]
 
@@ -51,6 +51,18 @@ def named(files: DataFrame, *names: str) -> DataFrame:
     return files.where(F.col("file_name").isin(*names))
 
 
+def stored_by_name(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Store split files with a partition for each of the ``names``, so that each later step reads only its own.
+
+    Of any other file only the scenario is kept, with a null name.
+    """
+    wanted = F.col("file_name").isin(*names)
+    kept = {column: F.when(wanted, F.col(column)) for column in ("lines", "header", "file_name")}
+    rows, path = files.withColumns(kept), new_folder(files.sparkSession, "split-files")
+    rows.write.parquet(path, partitionBy="file_name")
+    return files.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     """One typed row per data record, with ``scenario``, ``file_name`` and ``row_no`` from 1.
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators import assignment, deliveries, demographics, trips
+from milepost.operators import assignment, comparison, deliveries, demographics, trips
 from milepost.operators.deliveries import named
 from milepost.operators.report import stack
 from milepost.operators.skew import join_lookup
@@ -17,7 +17,7 @@ from milepost.plans.reports import area_names
 from milepost.session import concurrently
 from milepost.settings import DEFAULTS, HOURS, ReportSettings
 from milepost.sources import schemas
-from milepost.sources.folders import InputError
+from milepost.sources.csv_files import stop_on_any
 from milepost.sources.outputs import ModelOutputs, require_scenarios
 from milepost.sources.sinks import write_table
 from milepost.workspace import materialize, materialize_result, new_folder
@@ -38,21 +38,19 @@ def calibration_run_report(
     ``scenarios``, all runs are reported. Nothing is written if a named one has no file, or if strict settings meet an
     incomplete run, an unreadable number, an invalid trip or a null area code.
     """
-    outputs = ModelOutputs(spark, root, scenarios or None, settings)
-    if scenarios:
-        require_scenarios(scenarios, [outputs.deliveries()])
-    files = deliveries.current_files(outputs.deliveries(), quoted_line_breaks=True)
-    incomplete = materialize(deliveries.incomplete_folders(files, settings), "incomplete")
-    if settings.strict:
-        _stop_on_any(incomplete, "Incomplete scenario {scenario}: {file_name} has the status {status}")
-        _stop_on_faults(deliveries.faulty_fields(named(files, *schemas.folder_files(settings))))
-    set_aside = incomplete.selectExpr("scenario", "true AS incomplete").distinct()
-    complete = join_lookup(files, set_aside, ["scenario"]).where("incomplete IS NULL")
-    report = materialize_result(spark, "run-report", partial(_indicators, complete, area_names(outputs), settings))
+    report, incomplete = _reports_of_runs(spark, root, scenarios, settings)
     write_table(incomplete, incomplete_path or new_folder(spark, "incomplete-runs"), replace=True)
     return write_table(report, report_path or new_folder(spark, "run-report"), replace=True)
 
 
+def calibration_run_spread(
+    spark: SparkSession, root: str, *, scenarios: Sequence[str] = (), settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """How far every indicator varies between the complete calibration runs, which are too many to set side by side."""
+    report, _ = _reports_of_runs(spark, root, scenarios, settings)
+    return comparison.spread_between_scenarios(report)
+
+
 def rejected_csv_fields(
     spark: SparkSession, root: str, *, quarantine_path: str | None = None, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
@@ -68,6 +66,25 @@ def rejected_csv_fields(
     return quarantine
 
 
+def _reports_of_runs(
+    spark: SparkSession, root: str, scenarios: Sequence[str], settings: ReportSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The indicators of the complete runs, and the files that hold up the others."""
+    outputs = ModelOutputs(spark, root, scenarios or None, settings)
+    if scenarios:
+        require_scenarios(scenarios, [outputs.deliveries()])
+    current = deliveries.current_files(outputs.deliveries(), quoted_line_breaks=True)
+    files = deliveries.stored_by_name(current, list(schemas.folder_files(settings)))
+    incomplete = materialize(deliveries.incomplete_folders(files, settings), "incomplete")
+    if settings.strict:
+        stop_on_any(incomplete, "Incomplete scenario {scenario}: {file_name} has the status {status}")
+        _stop_on_faults(deliveries.faulty_fields(files))
+    set_aside = incomplete.selectExpr("scenario", "true AS incomplete").distinct()
+    complete = join_lookup(files, set_aside, ["scenario"]).where("incomplete IS NULL")
+    indicators = partial(_indicators, complete, area_names(outputs), settings)
+    return materialize_result(spark, "run-report", indicators), incomplete
+
+
 def _indicators(files: DataFrame, areas: demographics.AreaNames, settings: ReportSettings) -> DataFrame:
     layouts = schemas.folder_files(settings)
 
@@ -90,9 +107,4 @@ def _indicators(files: DataFrame, areas: demographics.AreaNames, settings: Repor
 
 
 def _stop_on_faults(faults: DataFrame) -> None:
-    _stop_on_any(faults, "Record {row_no} of {file_name} in scenario {scenario}: {reason}")
-
-
-def _stop_on_any(faults: DataFrame, message: str) -> None:
-    if first := faults.orderBy(*faults.columns).first():
-        raise InputError(message.format(**first.asDict()))
+    stop_on_any(faults, "Record {row_no} of {file_name} in scenario {scenario}: {reason}")

@@ -56,3 +56,9 @@ CSV_REPORT = f"SELECT * REPLACE (nullif(region, '') AS region) FROM ({SCENARIO_R
 PARQUET_REPORT = _with_text_keys(SCENARIO_REPORT)
 
 ALL_SCENARIOS_PARQUET_REPORT = _with_text_keys(_side_by_side(ALL_INDICATORS, "base-ref", "future-ref", "toll-trial"))
+
+INDICATOR_SPREAD = f"""
+SELECT metric_group, boundaries, region, metric, time_period, mode, count(*) AS runs, count(value) AS valued_runs,
+       avg(value) AS mean_value, if(stddev(value) <= 1e-9 * max(abs(value)), 0, stddev(value)) AS std_dev,
+       min(value) AS min_value, median(value) AS median_value, max(value) AS max_value
+FROM ({ALL_INDICATORS}) GROUP BY ALL"""

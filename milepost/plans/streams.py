@@ -11,10 +11,9 @@ from milepost.functions.hourly import each_hour, sum_over
 from milepost.settings import LINK_PERIODS
 from milepost.sources.outputs import ModelOutputs
 from milepost.sources.storage import StoragePath
-from milepost.sources.stores import state_partitions
 from milepost.sources.streams import replay
 from milepost.streaming import deliveries, links, trips
-from milepost.streaming.runner import StreamTarget
+from milepost.streaming.runner import StreamTarget, state_partitions
 from milepost.workspace import new_folder
 
 
@@ -59,7 +58,7 @@ def stream_trip_dedup(spark: SparkSession, root: str, *, folder: str | None = No
 def stream_vehicle_km(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Keep vehicle kilometres per region current while hourly volumes arrive for a known network."""
     target = _target(spark, root, "link_volumes", folder)
-    volumes = replay(spark, root, "link_volumes", target.folder)
+    volumes = replay(spark, root, "link_volumes", target.folder, origin=True)
     return links.keep_vehicle_km(volumes, ModelOutputs(spark, root).links(), target).finish()
 
 
@@ -80,7 +79,8 @@ def stream_volume_upsert(spark: SparkSession, root: str, *, folder: str | None =
 def stream_passenger_hours(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Pair passenger loads with travel times that arrive separately, giving passenger hours per link."""
     target = _target(spark, root, "link_passengers", folder)
-    passengers, times = (replay(spark, root, table, target.folder) for table in ("link_passengers", "link_times"))
+    tables = ("link_passengers", "link_times")
+    passengers, times = (replay(spark, root, table, target.folder, origin=True) for table in tables)
     return links.land_passenger_hours(passengers, times, target).finish()
 
 

@@ -71,7 +71,7 @@ class ReportSettings:
     ``transit_modes`` get service and passenger indicators. A trip whose person id contains
     ``freight_marker`` is freight whatever its mode. With ``strict``, an unreadable number, an invalid trip or a
     null area code stops the job instead of being set aside. With ``quoted_line_breaks``, a record in a scenario
-    folder may span lines, at the price that each file is read by one task; without, such a record stops the job.
+    folder may span lines; without, such a record stops the job, which guards against stray quotes.
     """
 
     boundaries: Sequence[str] = BOUNDARIES
@@ -85,7 +85,7 @@ class ReportSettings:
     trip_purposes: Sequence[str] = ("work", "education")
     freight_marker: str = "hgv"
     strict: bool = False
-    quoted_line_breaks: bool = False
+    quoted_line_breaks: bool = True
 
     def __post_init__(self) -> None:
         for period, hours in self.link_periods.items():

@@ -1,115 +1,132 @@
-"""CSV files read in place, with columns bound by header name and cast to declared types."""
+"""Scenario folders of CSV files, found and read in place however many there are.
 
-import csv
-import re
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from itertools import chain
-from typing import NamedTuple
+A file may be compressed, as in ``joined_trips.csv.gz``, or be a folder of parts that each have their own header.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import cached_property
 
-from milepost.functions.sql import literal
-from milepost.functions.text import csv_fields, ends_inside_quotes, is_unreadable_number, typed, without_byte_order_mark
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from milepost.functions.sql import fan_out, literal, one_of
 from milepost.settings import DEFAULTS, ReportSettings
+from milepost.sources import schemas
+from milepost.sources.csv_files import CsvFiles, InputError, stop_on_any
+from milepost.sources.discovery import FileTree
 from milepost.sources.schemas import Layout
 from milepost.sources.storage import StoragePath
+from milepost.workspace import materialize
 
-_HEADERS_AT_ONCE = 16
-
-
-class InputError(ValueError):
-    """A required input file, table, column or scenario is missing, or an input cannot be used as it is."""
-
+_FILE_KEY = ["scenario", "file_name"]
 
-class _Format(NamedTuple):
-    """What files must share to be read by one scan."""
+# The endings of the compressed files that Spark reads.
+_COMPRESSION = r"\.(gz|bz2|zst)$"
 
-    header: tuple[str, ...]
-    columns: tuple[str, ...]
-    in_parts: bool
 
+class ScenarioFolders:
+    """The folders directly under ``root``: those of the given ``scenarios``, or all that hold a file of a model run.
 
-def read_csv(
-    paths: Sequence[StoragePath],
-    layout: Layout,
-    settings: ReportSettings = DEFAULTS,
-    column_name: Callable[[str], str] = str,
-) -> DataFrame:
-    """Read CSV files as one table, stopping at once if a file or a required column is missing.
-
-    A path may also be a folder of CSV parts. Each row names its path in ``file_name`` and the folder above
-    in ``folder``. ``column_name`` translates headings that differ from the layout's names.
-
-    Spark binds a declared schema by position, while exports order their columns freely. So the header lines
-    are read up front, and all files that share a header make one splittable scan.
+    They are listed once, into the workspace in which they are first used. An empty file counts as missing.
     """
-    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        described = list(chain.from_iterable(pool.map(partial(_formats, column_name), paths)))
-    files_by_format = defaultdict(list)
-    for file, form in described:
-        if absent := [name for name in layout.required if name not in form.columns]:
-            raise InputError(f"{file} lacks the required columns {', '.join(absent)}")
-        files_by_format[form].append(file)
-    scans = (_scan(paths[0].spark, files, form, layout, settings) for form, files in files_by_format.items())
-    return reduce(DataFrame.union, scans)
-
-
-def _formats(column_name: Callable[[str], str], path: StoragePath) -> list[tuple[str, _Format]]:
-    in_parts = path.is_folder()
-    files = [path / name for name in path.names()] if in_parts else [path]
-    if not files or not path.exists():
-        raise InputError(f"Missing file: {path}")
-    headers = {str(file): tuple(next(csv.reader([file.first_line()]))) for file in files}
-    return [(file, _Format(header, tuple(map(column_name, header)), in_parts)) for file, header in headers.items()]
-
-
-def _scan(spark: SparkSession, files: list[str], form: _Format, layout: Layout, settings: ReportSettings) -> DataFrame:
-    without_globs = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file) for file in files]
-    read = _records_across_lines if settings.quoted_line_breaks else _records_by_line
-    # Spark gives a file's path as a URI, in which a plus sign stands for itself.
-    names = f"url_decode(replace(substring_index(path, '/', {-3 if form.in_parts else -2}), '+', '%2B'))"
-    return (
-        read(spark, without_globs, form.header)
-        .selectExpr("*", f"split({names}, '/') AS names")
-        .selectExpr(
-            *(f"{_column(name, layout, form, settings.strict)} AS `{name}`" for name in layout.types),
-            "names[0] AS folder",
-            "names[1] AS file_name",
+
+    def __init__(self, root: StoragePath, scenarios: Sequence[str] | None = None):
+        self.root = root
+        self._chosen = None if scenarios is None else list(dict.fromkeys(scenarios))
+        self._tree = FileTree(root, self._chosen)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per file of a model run, or part of one: its ``scenario``, its ``file_name`` and where it lies."""
+        if nested := [scenario for scenario in self._chosen or () if "/" in scenario]:
+            raise InputError(f"The scenario folder {nested[0]} must lie directly under the root")
+        found = _csv_files(self._tree, depth=1).where("NOT endswith(scenario, '.parquet')")
+        known = f"{one_of('file_name', schemas.TABLE_FILES)} OR file_name RLIKE {literal(schemas.PROFILE_FILE_PATTERN)}"
+        return materialize(found.where(known).hint("rebalance"), "scenario-files")
+
+    def scenarios(self) -> DataFrame:
+        """One row for each ``scenario``."""
+        if self._chosen is None:
+            return self.files.select("scenario").distinct()
+        return self.root.spark.createDataFrame(pa.table({"scenario": pa.array(self._chosen, pa.string())}))
+
+    def read(
+        self, table: str, file_names: Sequence[str] | str, layout: Layout, settings: ReportSettings = DEFAULTS
+    ) -> DataFrame:
+        """The rows of a ``table`` with their ``scenario`` and ``file_name``.
+
+        Every scenario must have all the ``file_names``. A single text stands for whichever files start with it.
+        """
+        if isinstance(file_names, str):
+            files = self.files.where(F.col("file_name").startswith(file_names))
+            present = _by_file(files)
+        else:
+            files = self.files.where(one_of("file_name", file_names))
+            names = F.explode(F.lit(list(file_names)).cast("array<string>"))
+            present = self.scenarios().withColumn("file_name", names).join(_by_file(files), _FILE_KEY, "left")
+        fault = "if(editions IS NULL, 'Missing file', 'More than one compressed or plain edition of') AS fault"
+        faults = present.where("NOT editions <=> 1").selectExpr(*_FILE_KEY, fault, f"{literal(str(self.root))} AS root")
+        stop_on_any(faults, "{fault}: {root}/{scenario}/{file_name}")
+        if files.isEmpty():
+            raise InputError(f"{self.root} has neither {table}.parquet nor a scenario folder with that data")
+        return CsvFiles(self._tree, files).read(layout, settings).drop("position")
+
+    def inventory(self, settings: ReportSettings = DEFAULTS) -> DataFrame:
+        """Every file that a scenario has or that the reports need, with all that would keep it from being read.
+
+        Its ``status`` is the first that holds of ``missing``, ``ambiguous`` (in more than one edition),
+        ``unclosed_quote``, ``bad_header`` (with ``missing_columns`` in some part) and ``ok``.
+        """
+        needed = schemas.folder_files(settings)
+        required = F.lit(schemas.profile_layout().required)
+        for name in schemas.TABLE_FILES:
+            required = F.when(F.col("file_name") == name, F.lit(needed[name].required)).otherwise(required)
+        parts = CsvFiles(self._tree, self.files).described.withColumn("absent", F.array_except(required, "columns"))
+        found = _by_file(
+            parts,
+            "count(*) AS parts",
+            "sum(size_bytes) AS size_bytes",
+            "max(modified) AS modified",
+            "size(collect_set(xxhash64(columns))) AS column_orders",
+            "array_join(sort_array(array_distinct(flatten(collect_set(absent)))), ', ') AS missing_columns",
+            "bool_or(spans_lines) AS spans_lines",
+            "bool_or(unclosed) AS unclosed",
         )
-    )
+        status = (
+            F.when(F.isnull("editions"), "missing")
+            .when(F.col("editions") > 1, "ambiguous")
+            .when(F.col("unclosed"), "unclosed_quote")
+            .when(F.col("missing_columns") != "", "bad_header")
+            .otherwise("ok")
+        )
+        expected = self.scenarios().selectExpr("scenario", fan_out({"file_name": literal(name)} for name in needed))
+        details = found.drop(*_FILE_KEY, "editions", "unclosed").columns
+        return expected.join(found, _FILE_KEY, "full").select(*_FILE_KEY, status.alias("status"), *details)
 
 
-def _records_by_line(spark: SparkSession, files: list[str], header: Sequence[str]) -> DataFrame:
-    """The ``fields`` and ``path`` of each line that is neither blank nor the header. Many tasks can share a file."""
-    complaint = "'A line ends inside quotes in ' || path || '; if it goes on in the next, set quoted_line_breaks'"
-    fields = f"if({ends_inside_quotes('line')}, raise_error({complaint}), {csv_fields('line')})"
-    is_header = f"contains(line, {literal(_plainest(header))}) AND {fields} = array({', '.join(map(literal, header))})"
-    return (
-        spark.read.text(files)
-        .selectExpr(f"{without_byte_order_mark('value')} AS line", "_metadata.file_path AS path")
-        .where(f"trim(line) != '' AND NOT ({is_header})")
-        .selectExpr(f"{fields} AS fields", "path")
+def read_shared_csv(
+    root: StoragePath, file_name: str, layout: Layout, settings: ReportSettings = DEFAULTS, heading: str = "heading"
+) -> DataFrame:
+    """A file directly under ``root``, with the ``position`` of each record. See ``CsvFiles`` for ``heading``."""
+    tree = FileTree(root, [file_name])
+    if (files := _csv_files(tree, depth=0)).isEmpty():
+        raise InputError(f"Missing file: {root / file_name}")
+    return CsvFiles(tree, files, heading).read(layout, settings).drop(*_FILE_KEY)
+
+
+def _csv_files(tree: FileTree, depth: int) -> DataFrame:
+    """The files, and the parts of files, that lie ``depth`` folders below the root."""
+    return tree.files().where(f"size(names) - {depth} IN (1, 2)").selectExpr(
+        "path",
+        "names[0] AS scenario",
+        f"get(names, {depth}) AS edition",
+        f"regexp_replace(get(names, {depth}), {literal(_COMPRESSION)}, '') AS file_name",
+        f"concat_ws('/', {literal(str(tree.root).rstrip('/'))}, names) AS location",
+        "size_bytes",
+        "modified",
     )
 
 
-def _plainest(header: Sequence[str]) -> str:
-    """The longest text that the header line is sure to hold, and that few other lines will."""
-    return max((part for name in header for part in name.split('"')), key=len)
-
-
-def _records_across_lines(spark: SparkSession, files: list[str], header: Sequence[str]) -> DataFrame:
-    schema = ", ".join(f"_c{position} string" for position in range(len(header)))
-    records = spark.read.csv(files, schema=schema, header=True, escape='"', multiLine=True)
-    return records.selectExpr("array(*) AS fields", "_metadata.file_path AS path")
-
-
-def _column(name: str, layout: Layout, form: _Format, strict: bool) -> str:
-    field = f"get(fields, {form.columns.index(name)})" if name in form.columns else "string(NULL)"
-    value = typed(field, layout.types[name])
-    if not (strict and name in layout.numeric):
-        return value
-    complaint = f"format_string('Unreadable number %s in column %s of %s', {field}, {literal(name)}, path)"
-    return f"if({is_unreadable_number(field)}, raise_error({complaint}), {value})"
+def _by_file(parts: DataFrame, *aggregates: str) -> DataFrame:
+    return parts.groupBy(*_FILE_KEY).agg(*map(F.expr, ["size(collect_set(edition)) AS editions", *aggregates]))

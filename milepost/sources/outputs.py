@@ -1,7 +1,7 @@
 """The tables of a set of model runs, whichever way they are stored."""
 
 from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from milepost.functions.sql import one_of
 from milepost.settings import COUNCIL_NAMES, DEFAULTS, HOURS, ReportSettings
 from milepost.sources import schemas
-from milepost.sources.folders import InputError, read_csv
+from milepost.sources.csv_files import InputError
+from milepost.sources.folders import ScenarioFolders, read_shared_csv
 from milepost.sources.schemas import Layout
 from milepost.sources.storage import StoragePath
+from milepost.workspace import materialize
 
 _SCENARIO_TABLES = (
     "link_table",
@@ -22,6 +24,9 @@ _SCENARIO_TABLES = (
     *(f"link_{measure}" for measure in schemas.PROFILE_MEASURES),
 )
 
+# Map tools write headings in capitals, and the outlines under WKT.
+_MAP_HEADING = "if(heading = 'WKT', 'geometry', lower(heading))"
+
 
 def require_scenarios(scenarios: Sequence[str], tables: Iterable[DataFrame]) -> None:
     """Stop unless each scenario has a row in one of the tables, of which only as many are read as it takes."""
@@ -52,6 +57,7 @@ class ModelOutputs:
         self.root = StoragePath(spark, root)
         self.scenarios = scenarios
         self.settings = settings
+        self._folders = ScenarioFolders(self.root, scenarios)
 
     def links(self) -> DataFrame:
         return self._per_scenario(schemas.LINK_FILE, schemas.link_layout(self.settings.boundaries))
@@ -100,7 +106,7 @@ class ModelOutputs:
     def scenario_names(self) -> DataFrame:
         """One row for each ``scenario`` that has links, trips, persons or households."""
         if not self._has_table("link_table"):
-            return self.spark.createDataFrame([(name,) for name in self._scenario_folders], "scenario string")
+            return self._folders.scenarios()
         tables = (self.links(), self.trips(), self.persons(), self.households())
         return reduce(DataFrame.union, (table.select("scenario") for table in tables)).distinct()
 
@@ -114,48 +120,33 @@ class ModelOutputs:
             require_scenarios(self.scenarios, (self.spark.read.schema("scenario string").parquet(t) for t in tables))
         return self
 
-    @cached_property
-    def _scenario_folders(self) -> list[str]:
-        """The chosen scenarios, or else every folder under the root that holds a file of a model run."""
-        if self.scenarios is not None:
-            return list(self.scenarios)
-        candidates = (name for name in self.root.names(hidden=True) if not name.endswith(".parquet"))
-        return [name for name in candidates if any(map(schemas.is_model_file, (self.root / name).names()))]
-
     def _per_scenario(self, file_name: str, layout: Layout) -> DataFrame:
         name = file_name.removesuffix(".csv")
         if self._has_table(name):
             return self._narrowed(self._table(name, layout.plus(scenario="string")))
-        return self._files(name, [(each, file_name) for each in self._scenario_folders], layout).drop("file_name")
+        return self._folders.read(name, [file_name], layout, self.settings).drop("file_name")
 
     def _profiles(self, measure: str, modes: Sequence[str] | None) -> DataFrame:
         name = f"link_{measure}"
         if self._has_table(name):
             table = self._narrowed(self._table(name, schemas.PROFILE_TABLE))
             return table if modes is None else table.where(one_of("mode", modes))
-        files = [
-            (scenario, schemas.profile_file(measure, mode))
-            for scenario in self._scenario_folders
-            for mode in (self._modes_in_folder(scenario, measure) if modes is None else modes)
-        ]
+        files = f"{measure}_" if modes is None else [schemas.profile_file(measure, mode) for mode in modes]
         return (
-            self._files(name, files, schemas.profile_layout())
+            self._folders.read(name, files, schemas.profile_layout(), self.settings)
             .withColumn("mode", F.regexp_extract("file_name", schemas.PROFILE_FILE_PATTERN, 2))
             .drop("file_name")
             .withColumnsRenamed({str(hour): f"h{hour}" for hour in HOURS})
         )
 
-    def _modes_in_folder(self, scenario: str, measure: str) -> list[str]:
-        stems = (name.removesuffix(".csv") for name in (self.root / scenario).names() if name.endswith(".csv"))
-        return [stem.removeprefix(f"{measure}_") for stem in stems if stem.startswith(f"{measure}_")]
-
     def _shared(self, name: str, layout: Layout) -> DataFrame:
         """A Parquet table, or a CSV file as map tools export it, where the order of the lines stands for ``ord``."""
         if self._has_table(name):
             return self._table(name, layout)
-        rows = read_csv([self.root / f"{name}.csv"], Layout(layout.types, optional=["ord"]), self.settings, _map_column)
+        rows = read_shared_csv(self.root, f"{name}.csv", Layout(layout.types, ["ord"]), self.settings, _MAP_HEADING)
         if "ord" in layout.types:
-            rows = rows.withColumn("ord", F.coalesce("ord", F.monotonically_increasing_id()))
+            numbered = rows.orderBy("position").withColumn("ord", F.coalesce("ord", F.monotonically_increasing_id()))
+            rows = materialize(numbered, name)
         return rows.select(*layout.types)
 
     def _has_table(self, name: str) -> bool:
@@ -177,19 +168,5 @@ class ModelOutputs:
         }
         return table.withColumns(casts) if casts else table
 
-    def _files(self, name: str, files: Sequence[tuple[str, str]], layout: Layout) -> DataFrame:
-        """The CSV files given as pairs of scenario and file name."""
-        if not files:
-            raise InputError(f"{self.root} has neither {name}.parquet nor a scenario folder with that data")
-        if nested := [scenario for scenario, _ in files if "/" in scenario]:
-            raise InputError(f"The scenario folder {nested[0]} must lie directly under the root")
-        paths = [self.root / f"{scenario}/{file_name}" for scenario, file_name in files]
-        return read_csv(paths, layout, self.settings).withColumnRenamed("folder", "scenario")
-
     def _narrowed(self, table: DataFrame) -> DataFrame:
         return table if self.scenarios is None else table.where(F.col("scenario").isin(list(self.scenarios)))
-
-
-def _map_column(heading: str) -> str:
-    """Map tools write headings in capitals, and the outlines under ``WKT``."""
-    return "geometry" if heading == "WKT" else heading.lower()

@@ -1,6 +1,5 @@
 """Declared columns and types of the model outputs, and the files of a scenario folder."""
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -108,6 +107,7 @@ LINK_FILE = "link_table.csv"
 TRIP_FILE = "joined_trips.csv"
 PERSON_FILE = "synthetic_persons.csv"
 HOUSEHOLD_FILE = "synthetic_households.csv"
+TABLE_FILES = (LINK_FILE, TRIP_FILE, PERSON_FILE, HOUSEHOLD_FILE)
 
 # The measure and the mode in the name of an hourly matrix.
 PROFILE_FILE_PATTERN = rf"^({'|'.join(PROFILE_MEASURES)})_(.+)\.csv$"
@@ -117,10 +117,6 @@ def profile_file(measure: str, mode: str) -> str:
     return f"{measure}_{mode}.csv"
 
 
-def is_model_file(name: str) -> bool:
-    return name in (LINK_FILE, TRIP_FILE, PERSON_FILE, HOUSEHOLD_FILE) or bool(re.match(PROFILE_FILE_PATTERN, name))
-
-
 def folder_files(settings: ReportSettings = DEFAULTS) -> dict[str, Layout]:
     """The files that the full report needs in a scenario folder: twelve with the default modes."""
     matrices = [

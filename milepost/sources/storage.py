@@ -1,6 +1,4 @@
-"""Listings and small reads and writes on any file system that Spark can reach."""
-
-import uuid
+"""Listings, markers and renames on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -42,30 +40,14 @@ class StoragePath:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def first_line(self) -> str:
-        """The first line that is not blank, without byte-order mark; empty if there is none."""
-        java_io = self.spark._jvm.java.io
-        reader = java_io.BufferedReader(java_io.InputStreamReader(self._files.open(self._path), "UTF-8"))
-        try:
-            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-            return next((line for line in lines if line.strip()), "")
-        finally:
-            reader.close()
+    def depth(self) -> int:
+        """How many names lead here from the top of the file system."""
+        return self._files.makeQualified(self._path).depth()
 
     def touch(self) -> None:
         """Create this as an empty file, failing if it exists."""
         self._files.create(self._path, False).close()
 
-    def write_line(self, text: str) -> None:
-        """Create this as a file of one line, which appears whole or not at all."""
-        draft = self.beside(f".{{}}.{uuid.uuid4().hex[:8]}")
-        stream = self._files.create(draft._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        draft.move_to(self)
-
     def move_to(self, target: "StoragePath") -> None:
         """Give this file another name, which must be free."""
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -1,29 +1,19 @@
-"""Parquet tables that are kept up to date, by key or by scenario. Each takes one writer at a time."""
+"""Plain Parquet tables that are kept up to date, by batch or by scenario. Each takes one writer at a time."""
 
-import json
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.sources.storage import StoragePath
 
-STATE_PARTITIONS = "spark.milepost.statePartitions"
 
+class UpsertTable:
+    """A table with one current row per key, as Parquet with one partition per numbered ``batch``.
 
-def state_partitions(spark: SparkSession, input_bytes: int = 0) -> int:
-    """Into how many parts to cut state that is laid out for good: as the session says, or one per 128 MB of input."""
-    return int(spark.conf.get(STATE_PARTITIONS, None) or max(4, input_bytes >> 27))
-
-
-class BucketedTable:
-    """A table that grows in numbered commits, and is cut into buckets by a hash of its keys.
-
-    A commit writes only its own rows, and then a list of every bucket's folders, which makes them visible. So it
-    costs as much as it brings, happens wholly or not at all, and can be recognised when it is replayed. A bucket that
-    has collected over ``snapshot_every`` folders is written anew, alone. The first commit fixes the ``buckets``.
+    A batch writes only its own rows, and reading picks the winners: the row that is greatest in the ``precedence``
+    columns, nulls being lowest, and then that of the later batch.
     """
 
     def __init__(
@@ -32,99 +22,34 @@ class BucketedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        *,
-        buckets: int | None = None,
-        snapshot_every: int = 16,
+        precedence: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = StoragePath(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = list(keys)
-        self.buckets = buckets or state_partitions(spark)
-        self.snapshot_every = snapshot_every
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; or, from their buckets alone, those with one of the non-null keys of ``matching``."""
-        _, layout = self._latest()
-        wanted = range(len(layout))
-        if matching is not None and any(layout):
-            wanted = [bucket for (bucket,) in matching.select(self._bucket_of(len(layout))).distinct().collect()]
-        return self._read_buckets({bucket: layout[bucket] for bucket in wanted}, matching)
-
-    def last_commit(self) -> int:
-        """The number of the latest commit, or -1 before the first."""
-        return self._latest()[0]
-
-    def commit(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add the rows as the next commit, or as the given one unless it was already made."""
-        last, layout = self._latest()
-        number = last + 1 if number is None else number
-        if number <= last:
-            return
-        name, touched = self._write_buckets(rows, number, len(layout))
-        for bucket in touched:
-            layout[bucket].append(name)
-        if crowded := {bucket: layout[bucket] for bucket in touched if len(layout[bucket]) > self.snapshot_every}:
-            name, _ = self._write_buckets(self._read_buckets(crowded), number, len(layout))
-            layout = [[name] if bucket in crowded else names for bucket, names in enumerate(layout)]
-        # Commits are filed by groups of three digits, so that no listing grows with the table's history.
-        (self.folder / "commits" / f"{number:015,}".replace(",", "/")).write_line(json.dumps([number, layout]))
-
-    def _latest(self) -> tuple[int, list[list[str]]]:
-        """The latest commit's number, and for each bucket the folders of ``data`` that hold its rows."""
-        latest = next(_last_files_first(self.folder / "commits"), None)
-        return json.loads(latest.first_line()) if latest else (-1, [[] for _ in range(self.buckets)])
-
-    def _bucket_of(self, buckets: int) -> Column:
-        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
-        return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-    def _write_buckets(self, rows: DataFrame, number: int, buckets: int) -> tuple[str, list[int]]:
-        # Each attempt has a folder of its own, so what a failed one left is never read or written over.
-        name = f"{number:012d}-{uuid.uuid4().hex[:8]}"
-        placed = rows.withColumn("bucket", self._bucket_of(buckets)).hint("rebalance", "bucket")
-        placed.write.parquet(f"{self.folder}/data/{name}", partitionBy="bucket")
-        return name, [int(each.removeprefix("bucket=")) for each in (self.folder / "data" / name).names()]
-
-    def _read_buckets(self, layout: dict[int, list[str]], matching: DataFrame | None = None) -> DataFrame:
-        paths = [f"{self.folder}/data/{name}/bucket={bucket}" for bucket, names in layout.items() for name in names]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        rows = rows.selectExpr("*", "bigint(left(substring_index(_metadata.file_path, '/', -3), 12)) AS _commit")
-        if matching is not None:
-            rows = rows.join(matching.select(*self.keys).distinct(), self.keys, "left_semi")
-        return (self._merged(rows) if max(map(len, layout.values())) > 1 else rows).select(*self.schema.names)
+        self.keys = keys
+        self.precedence = precedence
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        """What the table holds, given the rows of several commits."""
-        return rows
+    def read(self) -> DataFrame:
+        if not self.folder.exists():
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.schema(StructType(list(self.schema)).add("batch", "long")).parquet(str(self.folder))
+        return self._winners(rows, *self.precedence, "batch").drop("batch")
 
+    def has_batch(self, batch: int) -> bool:
+        return (self.folder / f"batch={batch}").exists()
 
-class UpsertTable(BucketedTable):
-    """A table with one row per key.
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Write the rows as the next batch, or as the given one unless it is there already.
 
-    The row that is greatest in the ``precedence`` columns wins, nulls being lowest; then the later commit.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        precedence: Sequence[str] = (),
-        **layout: int | None,
-    ):
-        super().__init__(spark, path, schema, keys, **layout)
-        self.precedence = precedence
-
-    def commit(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace rows by their keys. A table without ``precedence`` takes at most one row per key."""
-        super().commit(self._winners(rows, *self.precedence) if self.precedence else rows, number)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._winners(rows, *self.precedence, "_commit")
+        Spark moves a partition into place only when it is complete, so a batch that fails leaves nothing to read. A
+        table without ``precedence`` takes at most one row per key and batch.
+        """
+        if batch is None:
+            batch = 1 + max((int(name.removeprefix("batch=")) for name in self.folder.names()), default=-1)
+        if not self.has_batch(batch):
+            rows = self._winners(rows, *self.precedence) if self.precedence else rows
+            _write_partitions(rows.hint("rebalance").withColumn("batch", F.lit(batch)), str(self.folder), "batch")
 
     def _winners(self, rows: DataFrame, *order: str) -> DataFrame:
         # Spark keeps one row per key in each task before it shuffles for a filtered row number.
@@ -132,11 +57,6 @@ class UpsertTable(BucketedTable):
         return rows.withColumn("_place", F.row_number().over(best_first)).where("_place = 1").drop("_place")
 
 
-def _last_files_first(folder: StoragePath) -> Iterator[StoragePath]:
-    for path in (folder / name for name in reversed(folder.names())):
-        yield from _last_files_first(path) if path.is_folder() else [path]
-
-
 class ScenarioTable:
     """A plain Parquet table with one partition per scenario, so that scenarios can be replaced one by one."""
 
@@ -155,6 +75,8 @@ class ScenarioTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows of the scenarios that occur in ``rows``, and touch no other scenario."""
-        partitioned = rows.withColumn("part", F.expr(self._PARTITION)).hint("rebalance", "part")
-        writer = partitioned.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="part")
+        _write_partitions(rows.withColumn("part", F.expr(self._PARTITION)).hint("rebalance", "part"), self.path, "part")
+
+
+def _write_partitions(rows: DataFrame, path: str, column: str) -> None:
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)

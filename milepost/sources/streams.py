@@ -3,9 +3,10 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.sources import schemas
-from milepost.sources.folders import InputError
+from milepost.sources.csv_files import InputError
 from milepost.sources.schemas import Layout
 from milepost.sources.storage import StoragePath
 
@@ -21,14 +22,22 @@ STREAM_LAYOUTS = {
 }
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = _FILES_PER_BATCH) -> DataFrame:
-    """The rows of ``table`` that land in a folder or its partitions, a limited number of files per micro-batch."""
+def watch(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = _FILES_PER_BATCH, *, origin: bool = False
+) -> DataFrame:
+    """The rows of ``table`` that land in a folder or its partitions, a limited number of files per micro-batch.
+
+    With ``origin``, each row has a hash of its file and its place there under that name.
+    """
     layout = STREAM_LAYOUTS[table]
     reader = spark.readStream.schema(layout.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*layout.types)
+    more = [F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("origin")] if origin else []
+    return reader.parquet(folder).select(*layout.types, *more)
 
 
-def replay(spark: SparkSession, root: str, table: str, query_folder: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, root: str, table: str, query_folder: str, batches: int = 3, *, origin: bool = False
+) -> DataFrame:
     """A stored table as a stream of about ``batches`` micro-batches or more, to backfill a streaming query.
 
     A restart picks up the rows that were added since. A folder of files is streamed in place. Spark cannot see a
@@ -40,7 +49,7 @@ def replay(spark: SparkSession, root: str, table: str, query_folder: str, batche
     if not source.is_folder():
         source = _top_up(StoragePath(spark, f"{query_folder}/input/{table}"), source, STREAM_LAYOUTS[table], batches)
     files = len(_read(source, STREAM_LAYOUTS[table]).inputFiles())
-    return watch(spark, str(source), table, min(math.ceil(files / batches) or 1, _FILES_PER_BATCH))
+    return watch(spark, str(source), table, min(math.ceil(files / batches) or 1, _FILES_PER_BATCH), origin=origin)
 
 
 def _top_up(copy: StoragePath, source: StoragePath, layout: Layout, batches: int) -> StoragePath:

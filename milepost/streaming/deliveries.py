@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.sources.schemas import folder_files
 from milepost.sources.stores import UpsertTable
-from milepost.streaming.runner import RunningStream, StreamTarget, upsert_batches
+from milepost.streaming.runner import RunningStream, StreamTarget, keep_current
 
 
 def readiness_notices(spark: SparkSession, target: StreamTarget) -> UpsertTable:
@@ -33,11 +33,10 @@ def keep_readiness(deliveries: DataFrame, target: StreamTarget, settings: Report
             "if(ready, bigint(array_max(arrivals) - array_min(arrivals)), NULL) AS wait_seconds",
         )
     )
-    table = target.keyed_table(deliveries.sparkSession, status.schema, ["scenario"])
     notices = readiness_notices(deliveries.sparkSession, target)
 
-    def announce(batch_id: int) -> None:
-        newly_ready = table.read().where("ready").join(notices.read(), "scenario", "left_anti")
-        notices.commit(newly_ready.selectExpr("scenario", f"{batch_id}L AS batch_id"), batch_id)
+    def announce(current: DataFrame, batch_id: int) -> None:
+        newly_ready = current.where("ready").join(notices.read(), "scenario", "left_anti")
+        notices.upsert(newly_ready.selectExpr("scenario", f"{batch_id}L AS batch_id"), batch_id)
 
-    return RunningStream(upsert_batches(status, table, target, afterwards=announce), table.read)
+    return keep_current(status, ["scenario"], target, afterwards=announce)

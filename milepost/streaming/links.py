@@ -1,49 +1,42 @@
-"""Queries over streams of hourly link profiles. Their final results do not depend on arrival order."""
+"""Queries over streams of hourly link profiles. Their final results do not depend on arrival order.
 
-from pyspark.sql import DataFrame
+A stream cannot be sampled for hot links ahead of time, and its state is laid out for good. So the joins deal the rows
+of every link out over a fixed number of ``salts``.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.hourly import each_hour, or_zero, per_period, sum_over
-from milepost.functions.sql import one_of, quoted
-from milepost.operators.links import LINK_KEY, PROFILE_KEY, by_period, link_variants, period_volumes, profiles
-from milepost.operators.report import by_boundary, stack
-from milepost.operators.skew import hot_products, spread_join
+from milepost.functions.hourly import each_hour, or_zero, period_columns, sum_over
+from milepost.functions.sql import one_of
+from milepost.operators.links import LINK_KEY, RAW_CELL, by_period, link_variants
+from milepost.operators.report import by_boundary
+from milepost.operators.skew import fits_a_broadcast
 from milepost.settings import DEFAULTS, ReportSettings
-from milepost.sources.stores import BucketedTable
-from milepost.streaming.runner import RunningStream, StreamTarget, for_each_batch, upsert_batches
-from milepost.workspace import materialize, new_folder
+from milepost.streaming.runner import RunningStream, StreamTarget, append_rows, keep_current
+from milepost.workspace import materialize
+
+_PROFILE = ["scenario", "mode", "link_id"]
 
 
 def keep_vehicle_km(
-    volumes: DataFrame, links: DataFrame, target: StreamTarget, settings: ReportSettings = DEFAULTS
+    volumes: DataFrame, links: DataFrame, target: StreamTarget, settings: ReportSettings = DEFAULTS, salts: int = 8
 ) -> RunningStream:
     """Vehicle kilometres per mode, region and period, as volumes arrive for a finished network.
 
-    A micro-batch is added up per link before it meets its part of the network, which a streaming aggregate could not do
-    ahead of a second one. Its regional totals are then added to the stored ones.
+    The state is the regional totals. The network is broadcast if it is measured to be small, and else copied per salt.
     """
-    keys = ["scenario", "mode", "boundary", "region", "period"]
-    schema = ", ".join([*(f"{key} string" for key in keys), "vehicle_km double", "link_rows bigint"])
-    table = target.keyed_table(links.sparkSession, schema, keys)
-    variants, folder = link_variants(links, *settings.boundaries), new_folder(links.sparkSession, "network")
-    network = BucketedTable(links.sparkSession, folder, variants.schema, LINK_KEY, buckets=target.partitions)
-    network.commit(variants)
-    periods = settings.link_periods
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum("vehicle_km").alias("vehicle_km"), F.sum("link_rows").alias("link_rows"))
-
-    def changed_totals(batch: DataFrame) -> DataFrame:
-        sums = [*per_period("sum(volume_{p}) AS volume_{p}", periods), F.count("*").alias("volume_rows")]
-        per_link = period_volumes(batch, periods).groupBy(*PROFILE_KEY).agg(*sums)
-        roads = network.read(matching=batch.withColumnRenamed("link_id", "id"))
-        loaded = by_period(per_link.join(roads, LINK_KEY), periods, "volume").withColumns(
-            {"vehicle_km": or_zero("volume * metres / 1000"), "link_rows": F.expr("link_rows * volume_rows")}
-        )
-        added = materialize(add_up(by_boundary(loaded, settings.boundaries).where("region IS NOT NULL")), "added")
-        return add_up(added.unionByName(table.read(matching=added)))
-
-    return RunningStream(upsert_batches(volumes, table, target, changed_totals), table.read)
+    keys, periods = ["scenario", "mode", "boundary", "region", "period"], settings.link_periods
+    network = materialize(link_variants(links, *settings.boundaries).drop("lane_metres"), "network")
+    sums = map(F.expr, period_columns(periods, volume=RAW_CELL))
+    arriving = volumes.select("scenario", "mode", F.col("link_id").alias("id"), _salt(volumes, salts), *sums)
+    if fits_a_broadcast(network):
+        loaded = arriving.join(F.broadcast(network), LINK_KEY)
+    else:
+        loaded = arriving.join(network.withColumn("salt", _each_salt(salts)), [*LINK_KEY, "salt"])
+    placed = by_boundary(by_period(loaded, periods, "volume"), settings.boundaries).where("region IS NOT NULL")
+    measures = F.sum(or_zero("volume * metres / 1000")).alias("vehicle_km"), F.sum("link_rows").alias("link_rows")
+    return keep_current(placed.groupBy(*keys).agg(*measures), keys, target)
 
 
 def keep_latest_volumes(volumes: DataFrame, target: StreamTarget) -> RunningStream:
@@ -51,54 +44,38 @@ def keep_latest_volumes(volumes: DataFrame, target: StreamTarget) -> RunningStre
 
     Among profiles received together, the greater first hour wins, then the second, and so on.
     """
-    cells = each_hour("h{h}")
-    cleaned = volumes.withColumns({cell: F.expr(f"nanvl({cell}, NULL)") for cell in cells})
-    keys, precedence = ["link_id", "scenario", "mode"], ["received_at", *cells]
-    table = target.keyed_table(volumes.sparkSession, cleaned.schema, keys, precedence)
-    return RunningStream(upsert_batches(cleaned, table, target), table.read)
+    profile = F.struct("received_at", *map(F.expr, each_hour("nanvl(h{h}, NULL) AS h{h}")))
+    latest = volumes.groupBy("link_id", "scenario", "mode").agg(F.max(profile).alias("latest"))
+    return keep_current(latest.select(*_PROFILE, "latest.*"), _PROFILE, target, state_on_disk=True)
 
 
 def land_passenger_hours(
-    passengers: DataFrame, times: DataFrame, target: StreamTarget, settings: ReportSettings = DEFAULTS
+    passengers: DataFrame, times: DataFrame, target: StreamTarget, settings: ReportSettings = DEFAULTS, salts: int = 3
 ) -> RunningStream:
     """Passenger hours per transit link, in one column per period, as soon as its loads and times have both come.
 
-    Either may come first and at any distance, so both are kept in a table. A micro-batch reads the earlier rows of
-    just its links and forms the pairs that have a new row. Unlike a join of two streams, whose state is laid out for
-    good, it can spread a link over many tasks whenever that link turns hot.
+    Either may come first and at any distance, so the join keeps both. A link's pairs lie on a grid of ``salts`` by
+    ``salts``: a load goes to one of its rows and a time to one of its columns, so the two meet in exactly one cell.
+    The number of salts must stay the same when the query is resumed.
     """
-    spark = passengers.sparkSession
-    sides = {"riders": passengers, "seconds": times}
-    arriving = stack(*(profiles(rows, "cell").withColumn("side", F.lit(side)) for side, rows in sides.items()))
-    arriving = arriving.where(one_of("mode", settings.transit_modes))
-    sums = {
-        period.lower(): sum_over("riders_{h} * seconds_{h}", hours) / 3600
-        for period, hours in settings.link_periods.items()
-    }
-    schema = ", ".join(["scenario string, mode string, link_id string", *(f"{quoted(name)} double" for name in sums)])
-    table = BucketedTable(spark, target.table_path, schema, ["link_id", "scenario"], buckets=target.partitions)
-    seen = BucketedTable(spark, f"{target.folder}/seen", arriving.schema, PROFILE_KEY, buckets=target.partitions)
 
-    def pair_up(batch: DataFrame, batch_id: int) -> None:
-        # The pairs are committed first, so that a batch which is replayed for them never finds itself among the seen.
-        if batch_id > table.last_commit():
-            rows = stack(batch.withColumn("new", F.lit(True)), seen.read(batch).withColumn("new", F.lit(False)))
-            pairs = _new_pairs(materialize(rows, "profiles")).withColumns({"link_id": F.col("id"), **sums})
-            table.commit(pairs.select(*map(quoted, table.schema.names)), batch_id)
-        seen.commit(batch, batch_id)
+    def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        cells = map(F.expr, each_hour(f"h{{h}} AS {name}_{{h}}"))
+        transit = rows.where(one_of("mode", settings.transit_modes))
+        return transit.select(*_PROFILE, *cells, _salt(rows, salts).alias(own), _each_salt(salts).alias(other))
 
-    return RunningStream(for_each_batch(arriving, target, pair_up), table.read)
+    loads, durations = side(passengers, "riders", "row", "column"), side(times, "seconds", "column", "row")
+    sums = (
+        (sum_over("riders_{h} * seconds_{h}", hours) / 3600).alias(period.lower())
+        for period, hours in settings.link_periods.items()
+    )
+    return append_rows(loads.join(durations, [*_PROFILE, "row", "column"]).select(*_PROFILE, *sums), target)
 
 
-def _new_pairs(rows: DataFrame) -> DataFrame:
-    """New passenger loads with all times, and earlier loads with new times."""
+def _salt(rows: DataFrame, salts: int) -> Column:
+    """By a hash of the whole row, so that a replay deals alike. An ``origin`` from ``watch`` spreads exact copies."""
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int").alias("salt")
 
-    def side(name: str, condition: str) -> DataFrame:
-        chosen = rows.where(f"side = '{name}' AND {condition}")
-        return chosen.selectExpr(*PROFILE_KEY, *each_hour(f"cell_{{h}} AS {name}_{{h}}"))
 
-    [spread] = hot_products([(side(name, "true"), PROFILE_KEY) for name in ("riders", "seconds")])
-    return stack(
-        spread_join(side("riders", "new"), side("seconds", "true"), PROFILE_KEY, "inner", *spread),
-        spread_join(side("riders", "NOT new"), side("seconds", "new"), PROFILE_KEY, "inner", *spread),
-    )
+def _each_salt(salts: int) -> Column:
+    return F.expr(f"explode(sequence(0, {salts - 1}))")

@@ -1,6 +1,7 @@
 """Starting a streaming query so that it can stop at any point and resume without losing or doubling rows.
 
 A query owns one folder, which holds its checkpoint and its tables. Starting it again on that folder resumes it.
+All state is in Spark's state store, and the tables are plain Parquet.
 """
 
 import threading
@@ -9,11 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from milepost.session import session_settings
-from milepost.sources.stores import UpsertTable, state_partitions
-from milepost.workspace import temporary_workspace
+from milepost.sources.stores import UpsertTable
+
+STATE_PARTITIONS = "spark.milepost.statePartitions"
 
 # No row may be dropped as late, so state never expires and must not have to fit the executors' heaps.
 _STATE_ON_DISK = {
@@ -26,11 +27,16 @@ _STATE_ON_DISK = {
 _STARTING = threading.Lock()
 
 
+def state_partitions(spark: SparkSession, input_bytes: int = 0) -> int:
+    """Into how many parts to cut a query's state: as the session says, or one per 128 MB of input."""
+    return int(spark.conf.get(STATE_PARTITIONS, None) or max(4, input_bytes >> 27))
+
+
 @dataclass(frozen=True)
 class StreamTarget:
     """The ``folder`` of a query, and how often it runs: ``every`` interval, or else until it has caught up.
 
-    Its first start cuts its state and tables into ``partitions``, for good; see ``stores.state_partitions``.
+    Its first start cuts its state into ``partitions``, for good; see ``state_partitions``.
     """
 
     folder: str
@@ -41,12 +47,6 @@ class StreamTarget:
     def table_path(self) -> str:
         return f"{self.folder}/table"
 
-    def keyed_table(
-        self, spark: SparkSession, schema: StructType | str, keys: Sequence[str], precedence: Sequence[str] = ()
-    ) -> UpsertTable:
-        """The query's result as a table with one row per key."""
-        return UpsertTable(spark, self.table_path, schema, keys, precedence, buckets=self.partitions)
-
     def start(self, spark: SparkSession, writer: DataStreamWriter, *, state_on_disk: bool = False) -> StreamingQuery:
         """Start or resume the query. A state store that the session names goes before the one chosen here."""
         settings = {"spark.sql.shuffle.partitions": str(self.partitions or state_partitions(spark))}
@@ -70,40 +70,31 @@ class RunningStream:
         return self.result()
 
 
-def for_each_batch(rows: DataFrame, target: StreamTarget, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-    """Start a query that hands over each micro-batch with its number, and clears its intermediate tables after it."""
-
-    def handle_and_clear(batch: DataFrame, batch_id: int) -> None:
-        with temporary_workspace(batch.sparkSession):
-            handle(batch, batch_id)
-
-    return target.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle_and_clear))
-
-
-def upsert_batches(
-    rows: DataFrame,
-    table: UpsertTable,
+def keep_current(
+    aggregate: DataFrame,
+    keys: Sequence[str],
     target: StreamTarget,
-    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    afterwards: Callable[[int], None] = lambda batch_id: None,
-) -> StreamingQuery:
-    """Commit the ``changes`` that each micro-batch makes to a table exactly once, under the batch's number."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.last_commit():
-            table.commit(changes(batch), batch_id)
-        else:
-            # The table already has this batch, but Spark's own state advances only if it is computed.
-            batch.write.format("noop").mode("append").save()
-        afterwards(batch_id)
+    *,
+    state_on_disk: bool = False,
+    afterwards: Callable[[DataFrame, int], None] | None = None,
+) -> RunningStream:
+    """Mirror a streaming aggregate in a table. A micro-batch writes only the groups that it changed, exactly once.
 
-    return for_each_batch(rows, target, write)
+    ``afterwards`` gets the table and the batch's number, also when that batch is replayed.
+    """
+    table = UpsertTable(aggregate.sparkSession, target.table_path, aggregate.schema, keys)
 
+    def write(changed: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # The table already has this batch, but Spark's state advances only if it is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch_id)
+        if afterwards:
+            afterwards(table.read(), batch_id)
 
-def keep_current(aggregate: DataFrame, keys: Sequence[str], target: StreamTarget) -> RunningStream:
-    """Mirror a streaming aggregate in a table. A micro-batch writes only the groups that it changed."""
-    table = target.keyed_table(aggregate.sparkSession, aggregate.schema, keys)
-    return RunningStream(upsert_batches(aggregate, table, target), table.read)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
+    return RunningStream(target.start(aggregate.sparkSession, writer, state_on_disk=state_on_disk), table.read)
 
 
 def append_rows(rows: DataFrame, target: StreamTarget) -> RunningStream:

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 from milepost.operators.chains import TRAVELLER, merge_journeys, trip_spans
 from milepost.operators.trips import MEAN_HOURS, MEAN_KM, valid_trips
 from milepost.settings import DEFAULTS, ReportSettings
-from milepost.streaming.runner import RunningStream, StreamTarget, append_rows, keep_current, upsert_batches
-from milepost.workspace import materialize
-
-_JOURNEY = ["start_seconds", "end_seconds", "trips", "travel_seconds"]
+from milepost.streaming.runner import RunningStream, StreamTarget, append_rows, keep_current
 
 
 def keep_trip_indicators(trips: DataFrame, target: StreamTarget, settings: ReportSettings = DEFAULTS) -> RunningStream:
@@ -43,21 +40,12 @@ def keep_journeys(
     """Each traveller's journeys: runs of trips with stops of less than ``transfer_seconds`` between them.
 
     A session window needs a watermark, which would drop late trips and hold back everyone's last journey.
-    Instead, a micro-batch merges its trips into the stored journeys of just the travellers that it has.
+    Instead, the state has one span for each traveller and slot of the day, which also spreads a pooled id over many
+    tasks, and reading the result merges the spans that touch.
     """
-    fields = ", ".join(f"{name} bigint" for name in _JOURNEY)
-    schema = f"scenario string, person string, journeys array<struct<{fields}>>"
-    table = target.keyed_table(trips.sparkSession, schema, TRAVELLER)
-
-    def journeys(matching: DataFrame | None = None) -> DataFrame:
-        return table.read(matching).select("scenario", "person", F.inline_outer("journeys"))
-
-    def changed_days(batch: DataFrame) -> DataFrame:
-        spans = materialize(trip_spans(batch, transfer_seconds, settings), "arriving-trips")
-        merged = merge_journeys(spans.unionByName(journeys(matching=spans)), transfer_seconds)
-        return merged.groupBy("scenario", "person").agg(F.collect_list(F.struct(*_JOURNEY)).alias("journeys"))
-
-    return RunningStream(upsert_batches(trips, table, target, changed_days), journeys)
+    slots = trip_spans(trips, transfer_seconds, settings)
+    spans = keep_current(slots, [*TRAVELLER, "slot"], target, state_on_disk=True)
+    return RunningStream(spans.query, lambda: merge_journeys(spans.result(), transfer_seconds))
 
 
 def land_distinct_trips(trips: DataFrame, target: StreamTarget) -> RunningStream:

@@ -8,7 +8,7 @@ import pytest
 
 from milepost import ReportSettings
 from milepost.plans import calibration, reports_sql
-from milepost.sources.folders import InputError
+from milepost.sources.csv_files import InputError
 from milepost.sources.schemas import folder_files
 from tests.support import assert_matches_sql, assert_same_rows, files_under, read_rows, rows_of, write_tables
 from tests.test_deliveries import code, number, records
@@ -53,6 +53,11 @@ def test_complete_runs_get_the_report_that_their_tables_would(spark, sample_root
     assert_matches_sql(report, as_tables, reports_sql.ALL_INDICATORS)
 
 
+def test_the_spread_between_runs_is_that_of_the_reports_of_their_tables(spark, sample_root, tmp_path):
+    as_tables = write_tables(tmp_path, **complete_runs_as_tables(sample_root))
+    assert_matches_sql(calibration.calibration_run_spread(spark, sample_root), as_tables, reports_sql.INDICATOR_SPREAD)
+
+
 def test_broken_runs_are_set_aside_and_strict_settings_leave_the_report_alone(spark, tmp_path):
     root = deliver(
         tmp_path / "in",

@@ -9,7 +9,7 @@ import pytest
 
 from milepost import ReportSettings
 from milepost.plans import ingest, reports, reports_sql
-from milepost.sources.folders import InputError
+from milepost.sources.csv_files import InputError
 from milepost.sources.outputs import ModelOutputs
 from milepost.sources.schemas import folder_files
 from tests.support import assert_matches_sql, plan_of, read_rows, rows_of, trip, write_tables
@@ -86,8 +86,8 @@ def test_a_file_may_be_a_folder_of_parts_with_their_own_headers(spark, tmp_path)
 def test_a_quoted_line_break_is_read_whole_or_stops_the_job(spark, tmp_path):
     write_text(tmp_path / "base" / "link_table.csv", f'note,{LINK_HEADER}"two\nlines",a,1,1,1,North,5" pipe\n')
     with pytest.raises(Exception, match="ends inside quotes in .*link_table.csv"):
-        ModelOutputs(spark, str(tmp_path)).links().collect()
-    links = ModelOutputs(spark, str(tmp_path), settings=ReportSettings(quoted_line_breaks=True)).links()
+        ModelOutputs(spark, str(tmp_path), settings=ReportSettings(quoted_line_breaks=False)).links().collect()
+    links = ModelOutputs(spark, str(tmp_path)).links()
     assert rows_of(links.select("id", "sa2")) == [("a", '5" pipe')]
 
 

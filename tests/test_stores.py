@@ -1,8 +1,8 @@
 """Stored tables stay right when work is repeated, reordered or interrupted."""
 
 from collections import Counter
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,61 +10,47 @@ from milepost.plans import ingest_sql, publishing_sql
 from milepost.plans.ingest import FileStore
 from milepost.plans.publishing import ScenarioBatch, TripReportStore
 from milepost.sources.outputs import ModelOutputs
-from milepost.sources.stores import BucketedTable, ScenarioTable, UpsertTable
+from milepost.sources.stores import ScenarioTable, UpsertTable
 from tests.support import assert_matches_sql, files_under, rows_of, trip, write_tables
 
 SCHEMA = "key string, version int, value string"
 
 
-def test_the_latest_commit_wins_across_snapshots(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=2, snapshot_every=2), {}
+def test_the_latest_batch_wins(spark, tmp_path):
+    table, expected = UpsertTable(spark, str(tmp_path / "table"), SCHEMA, ["key"]), {}
     assert rows_of(table.read()) == []
-    for commit, keys in enumerate([["a", "b"], ["b", None], ["c"], [None], ["a"]]):
-        table.commit(spark.createDataFrame([(key, commit, "x") for key in keys], SCHEMA))
-        expected |= dict.fromkeys(keys, commit)
+    for batch, keys in enumerate([["a", "b"], ["b", None], ["c"], [None], ["a"]]):
+        table.upsert(spark.createDataFrame([(key, batch, "x") for key in keys], SCHEMA))
+        expected |= dict.fromkeys(keys, batch)
         assert sorted(rows_of(table.read().drop("value")), key=str) == sorted(expected.items(), key=str)
-    folders = {Path(file).parent for file in table.read().inputFiles()}
-    assert max(Counter(folder.name for folder in folders).values()) <= 2
-
-
-def test_a_one_row_commit_reads_and_rewrites_only_its_bucket(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=16, snapshot_every=1)
-    table.commit(spark.createDataFrame([(str(key), 1, "old") for key in range(400)], SCHEMA))
-    before, change = files_under(tmp_path / "data"), spark.createDataFrame([("7", 2, "new")], SCHEMA)
-    read = {Path(file).parent.name for file in table.read(matching=change).inputFiles()}
-    table.commit(change)
-    written = {path.parent.name for path in files_under(tmp_path / "data").keys() - before if path.suffix == ".parquet"}
-    assert len(read) == 1 and written == read
-    assert Counter(row.value for row in table.read().collect()) == {"old": 399, "new": 1}
 
 
-def test_no_listing_grows_with_the_history_of_a_table(spark, tmp_path):
-    table = BucketedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    for number in (999, 1000, 2_000_000):
-        table.commit(spark.createDataFrame([("a", number, "x")], SCHEMA), number)
-    # What a commit leaves that is stopped between making its folder and its file.
-    (tmp_path / "commits/000/003/000").mkdir(parents=True)
-    filed = [path.relative_to(tmp_path / "commits") for path in files_under(tmp_path / "commits") if not path.suffix]
-    assert sorted(map(str, filed)) == ["000/000/000/999", "000/000/001/000", "000/002/000/000"]
-    assert (table.last_commit(), table.read().count()) == (2_000_000, 3)
+def test_a_batch_writes_only_its_own_rows_into_a_table_that_any_parquet_reader_opens(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(spark.createDataFrame([(str(key), 1, "old") for key in range(400)], SCHEMA), 9)
+    before = files_under(tmp_path / "batch=9")
+    table.upsert(spark.createDataFrame([("7", 2, "new")], SCHEMA))
+    assert files_under(tmp_path / "batch=9") == before
+    assert Counter(pq.read_table(tmp_path)["batch"].to_pylist()) == {9: 400, 10: 1}
+    assert Counter(row.value for row in table.read().collect()) == {"old": 399, "new": 1}
 
 
 def test_an_older_row_that_comes_later_replaces_nothing(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], precedence=["version"])
-    table.commit(spark.createDataFrame([("a", 5, "newest"), ("a", 4, "older")], SCHEMA))
-    table.commit(spark.createDataFrame([("a", 3, "late"), ("a", None, "undated")], SCHEMA))
+    table.upsert(spark.createDataFrame([("a", 5, "newest"), ("a", 4, "older")], SCHEMA))
+    table.upsert(spark.createDataFrame([("a", 3, "late"), ("a", None, "undated")], SCHEMA))
     assert rows_of(table.read()) == [("a", 5, "newest")]
 
 
-def test_a_failed_commit_is_invisible_and_a_replayed_one_changes_nothing(spark, tmp_path):
+def test_a_failed_batch_is_invisible_and_a_replayed_one_changes_nothing(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     rows = spark.createDataFrame([("a", 1, "x")], SCHEMA)
     with pytest.raises(Exception, match="lost"):
-        table.commit(rows.withColumn("value", F.raise_error("lost").cast("string")), 7)
-    assert (table.last_commit(), rows_of(table.read())) == (-1, [])
-    table.commit(rows, 7)
+        table.upsert(rows.withColumn("value", F.raise_error("lost").cast("string")), 7)
+    assert (table.has_batch(7), rows_of(table.read())) == (False, [])
+    table.upsert(rows, 7)
     before = files_under(tmp_path)
-    table.commit(rows.withColumn("value", F.lit("replayed")), 7)
+    table.upsert(rows.withColumn("value", F.lit("replayed")), 7)
     assert (files_under(tmp_path), rows_of(table.read())) == (before, [("a", 1, "x")])
 
 
@@ -113,7 +99,7 @@ def test_a_restarted_batch_skips_finished_units_and_replaces_unrecorded_ones(spa
     interrupted = ScenarioBatch(spark, awkward_root, str(tmp_path))
     assert interrupted.run(["demographics"], max_scenarios=2, wave_size=1) == 2
     finished = {path: written for path, written in files_under(tmp_path).items() if path.suffix == ".parquet"}
-    interrupted.ledgers["trips"].commit = crash
+    interrupted.ledgers["trips"].upsert = crash
     with pytest.raises(InterruptedError):
         interrupted.run(["trips"])
     assert {row.family for row in interrupted.summary().collect()} == {"demographics"}

@@ -2,20 +2,20 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from milepost.operators.skew import ROWS_PER_TASK
 from milepost.plans import streams, streams_sql
 from milepost.plans.catalog import all_jobs
 from milepost.session import session_settings
-from milepost.sources.folders import InputError
+from milepost.sources.csv_files import InputError
 from milepost.sources.schemas import folder_files
-from milepost.sources.stores import STATE_PARTITIONS, state_partitions
 from milepost.sources.streams import watch
+from milepost.streaming import links
 from milepost.streaming.deliveries import readiness_notices
-from milepost.streaming.runner import StreamTarget
+from milepost.streaming.runner import STATE_PARTITIONS, StreamTarget, state_partitions
 from milepost.streaming.trips import keep_journeys
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, profile, rows_of, trip, write_tables
+from tests.support import assert_matches_sql, link, profile, rows_of, trip, write_tables
 
 
 def forget_last_batch(folder):
@@ -92,12 +92,24 @@ def test_a_single_file_that_grows_is_followed_and_one_that_loses_rows_is_refused
         counted(8)
 
 
-def test_a_link_that_turns_hot_after_the_first_start_is_spread(spark, tmp_path, caplog):
+def test_a_link_that_turns_hot_after_the_first_start_is_spread(spark, tmp_path):
     def land(copies):
         rows = [profile("late", "bus", every_hour=60)] * copies
         root = write_tables(tmp_path / "in", link_passengers=rows, link_times=rows)
         return streams.stream_passenger_hours(spark, root, folder=str(tmp_path / "query")).count()
 
-    with session_settings(spark, {ROWS_PER_TASK: "1000"}), caplog.at_level("INFO", "milepost"):
-        assert land(1) == 1 and "Spreading" not in caplog.text
-        assert land(59) == 3600 and "Spreading" in caplog.text
+    with session_settings(spark, {STATE_PARTITIONS: "8"}):
+        assert (land(1), land(59)) == (1, 3600)
+    by_task = [pq.read_metadata(path).num_rows for path in (tmp_path / "query" / "table").glob("part-*")]
+    assert max(by_task) < 3600 * 0.6 and sum(rows > 1 for rows in by_task) >= 4
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_the_volumes_of_a_hot_link_meet_a_large_network_in_many_tasks(spark, tmp_path, monkeypatch):
+    root = write_tables(tmp_path / "in", link_table=[link("hot")], link_volumes=[profile("hot", every_hour=1)] * 800)
+    # Naming each joined row's zone after its task shows in the result how the rows were dealt.
+    by_period, task = links.by_period, F.spark_partition_id().cast("string")
+    monkeypatch.setattr(links, "by_period", lambda rows, *more: by_period(rows.withColumn("sa2", task), *more))
+    with session_settings(spark, {STATE_PARTITIONS: "8"}):
+        totals = streams.stream_vehicle_km(spark, root).where("boundary = 'sa2' AND period = 'Daily'").collect()
+    assert sum(row.vehicle_km for row in totals) == 24 * 800 and max(row.link_rows for row in totals) < 400
