@@ -15,16 +15,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.llm.arrays import binary_array, bounds_of, flat_bytes
 from milepost.llm.norm_buckets import BlockSearch, Vectors
 from milepost.llm.ranking import with_ranks
-from milepost.llm.tables import store, stored
+from milepost.llm.tables import stored
 from milepost.operators.skew import shuffle_partitions
 from milepost.workspace import IterationState
 
 _HITS = "query long, query_id long, vec_id long, score long"
+_PACKED = "vec_id long, length double, part_bytes tinyint, vector binary"
+_VECTOR = ["vec_id", "part_bytes", "vector"]
 _WAVE_GROWTH = 8
 _LANES_PER_TASK = 4
 _INTEGER_ARRAYS = [f"array<{kind}>" for kind in ("tinyint", "smallint", "int", "bigint")]
@@ -52,7 +56,7 @@ def top_inner_products(
     """
     if min(k, block_queries, run_vectors) < 1:
         raise ValueError("k, block_queries and run_vectors must be positive")
-    asking = store(_usable(queries).withColumn("query", F.monotonically_increasing_id()), "queries")
+    asking = _usable(queries).withColumnRenamed("number", "query")
     runs, state = _runs(_usable(candidates), run_vectors), IterationState("hits")
     best, first = _best(queries.sparkSession.createDataFrame([], _HITS).limit(0), k), 0
     while leading := runs.where(F.col("run") == first).select("longest").collect():
@@ -68,20 +72,21 @@ def top_inner_products(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+@stored
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, each with a ``number`` of its own, its ``length`` and its ``vector`` in few bytes."""
     if vectors.select("embedding").dtypes[0][1] not in _INTEGER_ARRAYS:
         raise ValueError("The embeddings must be arrays of integers; quantize them first")
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<bigint>) AS vector")
-    rows = rows.where("vec_id IS NOT NULL AND forall(vector, part -> part IS NOT NULL)")
-    return rows.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (sum, part) -> sum + double(part) * part))"))
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").mapInArrow(_pack_vectors, _PACKED)
+    return rows.withColumn("number", F.monotonically_increasing_id())
 
 
 @stored
 def _runs(candidates: DataFrame, run_vectors: int) -> DataFrame:
     """One row per ``run``, numbered from 0 by falling length, with its ``members`` and the ``longest`` length."""
-    ranked = with_ranks(candidates, [F.desc("length"), F.asc("vec_id")], "place")
+    ranked = with_ranks(candidates, [F.desc("length"), F.asc("vec_id"), F.asc("number")], "place")
     runs = ranked.groupBy(F.expr(f"(place - 1) DIV {run_vectors} AS run"))
-    return runs.agg(F.max("length").alias("longest"), F.collect_list(F.struct("vec_id", "vector")).alias("members"))
+    return runs.agg(F.max("length").alias("longest"), F.collect_list(F.struct(*_VECTOR)).alias("members"))
 
 
 def _tiles(queries: DataFrame, blocks: int, runs: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ def _tiles(queries: DataFrame, blocks: int, runs: DataFrame) -> DataFrame:
     tasks, (first, last) = shuffle_partitions(runs.sparkSession), runs.agg(F.min("run"), F.max("run")).first()
     lanes = min(blocks, math.ceil(_LANES_PER_TASK * tasks / (last - first + 1)))
     dealt = queries.groupBy(F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"))
-    dealt = dealt.agg(F.collect_list(F.struct("query", "vec_id", "vector", "bar_score", "bar_id")).alias("queries"))
+    dealt = dealt.agg(F.collect_list(F.struct("query", *_VECTOR, "bar_score", "bar_id")).alias("queries"))
     sides = (
         dealt.selectExpr("queries", f"block % {lanes} AS lane", f"explode(sequence({first}L, {last}L)) AS run"),
         runs.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))")),
@@ -108,11 +113,23 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _pack_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Store each batch's components in the narrowest integers that hold them all, which have ``part_bytes``."""
+    for rows in (batch.drop_null() for batch in batches):
+        owners = np.repeat(np.arange(len(rows)), rows["embedding"].value_lengths())
+        rows = rows.filter(np.bincount(owners, rows["embedding"].flatten().is_null(), len(rows)) == 0)
+        parts, sizes = rows["embedding"].flatten().to_numpy(), rows["embedding"].value_lengths().to_numpy()
+        parts = parts.astype(np.min_scalar_type(min(parts.min(initial=-1), ~parts.max(initial=0))).newbyteorder("<"))
+        squares = np.bincount(np.repeat(np.arange(len(rows)), sizes), parts.astype(float) ** 2, len(rows))
+        columns = [np.sqrt(squares), np.full(len(rows), parts.itemsize, np.int8), binary_array(parts, bounds_of(sizes))]
+        yield pa.record_batch([rows["vec_id"], *columns], ["vec_id", "length", "part_bytes", "vector"])
+
+
 def _search_tiles(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile in zip(batch["queries"], batch["members"]):
             queries, members = (pa.RecordBatch.from_struct_array(side.values) for side in tile)
-            width = max(side["vector"].value_lengths().to_numpy().max(initial=1) for side in (queries, members))
+            width = max(_sizes(side).max(initial=1) for side in (queries, members))
             bars = (queries[name].fill_null(0).to_numpy() for name in ("bar_score", "bar_id"))
             block = BlockSearch(_padded(queries, width), k, np.array(queries["bar_id"].is_valid()), *bars)
             block.search(_padded(members, width))
@@ -120,7 +137,14 @@ def _search_tiles(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch([*askers, block.ids, block.scores], ["query", "query_id", "vec_id", "score"])
 
 
+def _sizes(rows: pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(rows["vector"]).to_numpy() // rows["part_bytes"].to_numpy()
+
+
 def _padded(rows: pa.RecordBatch, width: int) -> Vectors:
-    components = np.zeros((len(rows), width), np.int64)
-    components[np.arange(width) < rows["vector"].value_lengths().to_numpy()[:, None]] = rows["vector"].flatten()
+    components, part_bytes = np.zeros((len(rows), width), np.int64), rows["part_bytes"].to_numpy()
+    filled = np.arange(width) < _sizes(rows)[:, None]
+    for size in np.unique(part_bytes):
+        alike = part_bytes == size
+        components[filled & alike[:, None]] = flat_bytes(rows["vector"].filter(alike))[0].view(f"<i{size}")
     return Vectors(rows["vec_id"].to_numpy(), components)
