@@ -22,7 +22,7 @@ PACKED_BLOCK = (
 )
 
 # Times of a batch of sources at a block's ports: offered by a neighbour, or known at a stop or at another port.
-LOG_ENTRY = (
+PORT_TIMES = (
     "scenario string, block int, batch int, kind string, source array<long>, node array<long>, seconds array<double>"
 )
 OFFER, AT_STOP, AT_BORDER = "offer", "stop", "border"
@@ -87,24 +87,28 @@ def bypass_junctions(edges: pd.DataFrame, kept: np.ndarray) -> pd.DataFrame:
         tail, head = np.concatenate([tail[staying], tail[entering]]), np.concatenate([head[staying], head[leaving]])
 
 
-def take_offers(key: tuple, packed: pd.DataFrame, log: pd.DataFrame) -> pd.DataFrame:
-    """Carry the offers that beat a block's known times through it. Log what improves, and offer it onwards."""
+def take_offers(limit: float, key: tuple, packed: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
+    """Carry the offers that beat a block's known times through it, as far as ``limit`` seconds.
+
+    Returns all the block's best times, which replace the known ones, and offers what has improved onwards.
+    """
     scenario, own_block, batch = key
-    block, sources = packed.iloc[0], np.unique(np.concatenate(log["source"].to_numpy()))
+    block, sources = packed.iloc[0], np.unique(np.concatenate(given["source"].to_numpy()))
     known, offered = np.full((2, len(sources), len(block["port"])), np.inf)
-    for entry in log.itertuples():
+    for entry in given.itertuples():
         cells = sources.searchsorted(entry.source), block["port"].searchsorted(entry.node)
         np.minimum.at(offered if entry.kind == OFFER else known, cells, entry.seconds)
     times = _carry(block, block["port"], np.where(offered < known, offered, np.inf), block["port"])
+    times = np.minimum(known, np.where(times <= limit, times, np.inf))
 
     def entry_for(to_block: int, kind: str, better: np.ndarray, ports: np.ndarray) -> tuple:
         row, column = np.nonzero(better[:, ports])
         return scenario, to_block, batch, kind, sources[row], block["port"][ports[column]], times[row, ports[column]]
 
-    improved, found_here = times < known, times < np.minimum(known, offered)
+    reached, found_here = np.isfinite(times), times < np.minimum(known, offered)
     entries = [
-        entry_for(own_block, AT_STOP, improved, np.flatnonzero(block["stop"])),
-        entry_for(own_block, AT_BORDER, improved, np.flatnonzero(~block["stop"])),
+        entry_for(own_block, AT_STOP, reached, np.flatnonzero(block["stop"])),
+        entry_for(own_block, AT_BORDER, reached, np.flatnonzero(~block["stop"])),
         *(
             entry_for(neighbour, OFFER, found_here, block["exit_port"][block["exit_block"] == neighbour])
             for neighbour in np.unique(block["exit_block"])

@@ -11,21 +11,22 @@ import itertools
 import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from milepost.operators import graph_blocks
 from milepost.operators.report import stack
 from milepost.operators.skew import hot_keys, rows_per_task, shuffle_partitions
-from milepost.workspace import materialize, materialize_result, new_folder
+from milepost.workspace import IterationState, materialize, materialize_result
 
 NODE_KEY = ["node", "scenario"]
 BLOCK_KEY = ["scenario", "block"]
-TIME_KEY = ["scenario", "source", "node"]
 
 # One task of a search has one block and one batch of sources.
 _SEARCH_KEY = [*BLOCK_KEY, "batch"]
-_SOURCES_PER_BATCH = 64
+_TIMES = ["source", "node", "seconds"]
+_FEWEST_SOURCES_PER_BATCH, _MOST_SOURCES_PER_BATCH = 64, 512
 _LEAST_EDGES_PER_BLOCK = 1000
 
 
@@ -76,14 +77,14 @@ def connected_components(edges: DataFrame, nearby: Sequence[str] = ()) -> DataFr
     return components
 
 
-def times_between(edges: DataFrame, stops: DataFrame, nearby: Sequence[str] = ()) -> DataFrame:
-    """Least ``seconds`` from every stop (``source``) to every stop (``node``) that it can reach.
+def times_between(edges: DataFrame, stops: DataFrame, nearby: Sequence[str] = (), limit: float = math.inf) -> DataFrame:
+    """Least ``seconds`` from every stop (``source``) to every stop (``node``) that it can reach within ``limit``.
 
     Edges are directed and cost positive ``seconds``. ``stops`` has distinct ``scenario`` and ``node``.
     """
     blocks = place_in_blocks(edges, nearby)
     starts = stops.selectExpr("scenario", "node AS source", "node")
-    return _search(blocks, _ports(blocks, stops), starts, [graph_blocks.AT_STOP])
+    return _search(blocks, _ports(blocks, stops), starts, [graph_blocks.AT_STOP], limit)
 
 
 def times_from_nearest(edges: DataFrame, origins: DataFrame, nearby: Sequence[str] = ()) -> DataFrame:
@@ -119,46 +120,54 @@ def _ports(blocks: DataFrame, stops: DataFrame) -> DataFrame:
     return materialize(ports, "ports")
 
 
-def _search(blocks: DataFrame, ports: DataFrame, starts: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Least times from each ``source``, which starts at its nodes, to the ports of the given kinds."""
+def _search(
+    blocks: DataFrame, ports: DataFrame, starts: DataFrame, kinds: Sequence[str], limit: float = math.inf
+) -> DataFrame:
+    """Least times up to ``limit`` from each ``source``, which starts at its nodes, to the ports of the given kinds."""
 
     def least_times() -> DataFrame:
         paired = _cogroup(blocks, ports, BLOCK_KEY)
         packed = materialize(paired.applyInPandas(graph_blocks.pack_block, graph_blocks.PACKED_BLOCK), "through-roads")
-        log = _exchange_times(packed, _first_offers(starts, ports)).where(F.col("kind").isin(*kinds))
-        times = log.select("scenario", F.inline(F.arrays_zip("source", "node", "seconds")))
-        return times.groupBy(*TIME_KEY).agg(F.min("seconds").alias("seconds"))
+        known = _exchange_times(packed, _first_offers(starts, ports, packed.count()), limit)
+        times = known.where(F.col("kind").isin(*kinds)).select("scenario", F.inline(F.arrays_zip(*_TIMES)))
+        # A port on a border is known in each of its blocks.
+        return times.groupBy("scenario", "source", "node").agg(F.min("seconds").alias("seconds"))
 
     return materialize_result(blocks.sparkSession, "times", least_times)
 
 
-def _first_offers(starts: DataFrame, ports: DataFrame) -> DataFrame:
-    sources = starts.groupBy("scenario").agg(F.count_distinct("source").alias("n")).agg(F.max("n")).first()[0]
-    batch = F.pmod(F.hash("source"), F.lit(math.ceil((sources or 1) / _SOURCES_PER_BATCH)))
+def _first_offers(starts: DataFrame, ports: DataFrame, blocks: int) -> DataFrame:
+    """A block travels once for each batch of sources, so there are only as many batches as memory or idle tasks ask."""
+    sources = starts.groupBy("scenario").agg(F.count_distinct("source").alias("n")).agg(F.max("n")).first()[0] or 1
+    fewest, most = (math.ceil(sources / size) for size in (_MOST_SOURCES_PER_BATCH, _FEWEST_SOURCES_PER_BATCH))
+    batches = min(most, max(fewest, shuffle_partitions(starts.sparkSession) // max(blocks, 1)))
     return (
         starts.join(ports, NODE_KEY)
-        .groupBy(*BLOCK_KEY, batch.alias("batch"))
+        .groupBy(*BLOCK_KEY, F.pmod(F.hash("source"), F.lit(batches)).alias("batch"))
         .agg(F.expr("collect_list(struct(source, node, 0D AS seconds)) AS times"))
-        .select(*_SEARCH_KEY, F.lit(graph_blocks.OFFER).alias("kind"), "times.source", "times.node", "times.seconds")
+        .select(*_SEARCH_KEY, F.lit(graph_blocks.OFFER).alias("kind"), *(f"times.{name}" for name in _TIMES))
     )
 
 
-def _exchange_times(packed: DataFrame, entries: DataFrame) -> DataFrame:
-    """Let blocks offer improved times to their neighbours until none improves, and return the log of it all.
+def _exchange_times(packed: DataFrame, times: DataFrame, limit: float) -> DataFrame:
+    """Let blocks offer improved times to their neighbours until none improves, and return the best times.
 
-    A step runs only the tasks that have new offers, and appends only what they improve, as a few rows of arrays.
+    The state is each block's best times so far and the offers that wait, as a few rows of arrays. A step runs only the
+    tasks that have offers.
     """
-    spark, folder = packed.sparkSession, new_folder(packed.sparkSession, "time-log")
-    for step in itertools.count():
-        entries.write.parquet(f"{folder}/step={step}")
-        log = spark.read.schema(f"{graph_blocks.LOG_ENTRY}, step int").parquet(folder)
-        offers = log.where((F.col("step") == step) & (F.col("kind") == graph_blocks.OFFER))
-        if offers.isEmpty():
-            return log
+
+    def take_offers(key: tuple, block: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
+        return graph_blocks.take_offers(limit, key, block, given)
+
+    state = IterationState("port-times")
+    while True:
+        times = state.advance(times)
+        if (offers := times.where(F.col("kind") == graph_blocks.OFFER)).isEmpty():
+            return times
         tasks = offers.select(*_SEARCH_KEY).distinct()
-        known = log.where(F.col("kind") != graph_blocks.OFFER).join(tasks, _SEARCH_KEY, "left_semi")
-        paired = _cogroup(packed.join(tasks, BLOCK_KEY), stack(known, offers), _SEARCH_KEY)
-        entries = paired.applyInPandas(graph_blocks.take_offers, graph_blocks.LOG_ENTRY)
+        due, resting = (times.join(tasks, _SEARCH_KEY, how) for how in ("left_semi", "left_anti"))
+        paired = _cogroup(packed.join(tasks, BLOCK_KEY), due, _SEARCH_KEY)
+        times = paired.applyInPandas(take_offers, graph_blocks.PORT_TIMES).unionByName(resting)
 
 
 def _cogroup(left: DataFrame, right: DataFrame, key: Sequence[str]) -> PandasCogroupedOps:

@@ -1,5 +1,7 @@
 """The link table as a graph: cut-off pieces, congested corridors and driving times."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,13 +89,16 @@ def drive_time_to_centre(links: DataFrame, times: DataFrame, hour: int) -> DataF
     return join_lookup(found, centres, ["scenario"]).select("scenario", "node", "centre", "seconds")
 
 
-def zone_skims(links: DataFrame, times: DataFrame, hour: int) -> DataFrame:
-    """Least driving time between every two zones that are connected, each entered at its smallest junction."""
+def zone_skims(links: DataFrame, times: DataFrame, hour: int, limit: float = math.inf) -> DataFrame:
+    """Least driving time between every two zones that are connected, each entered at its smallest junction.
+
+    The search goes no further than ``limit`` seconds, and leaves out the pairs beyond.
+    """
     edges = timed_edges(links, times, hour)
     zones = edges.where("sa2 IS NOT NULL").groupBy("scenario", "sa2")
     anchors = materialize(zones.agg(F.min("tail").alias("node")), "anchors")
     return (
-        times_between(edges, anchors.select(*NODE_KEY).distinct(), BOUNDARIES)
+        times_between(edges, anchors.select(*NODE_KEY).distinct(), BOUNDARIES, limit)
         .join(anchors.withColumnRenamed("sa2", "destination"), NODE_KEY)
         .join(anchors.selectExpr("scenario", "node AS source", "sa2 AS origin"), ["source", "scenario"])
         .select("scenario", "origin", "destination", "seconds")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators import routes
+from milepost.operators import accessibility, routes
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.sources.outputs import ModelOutputs
 
@@ -38,3 +38,16 @@ def zone_drive_time_skims(spark: SparkSession, root: str, *, hour: int = 8) -> D
     """Driving times between all zones, on the modelled link times of one hour."""
     outputs = ModelOutputs(spark, root)
     return routes.zone_skims(outputs.links(), outputs.times(["pv"]), hour)
+
+
+def job_accessibility(
+    spark: SparkSession, root: str, *, hour: int = 8, within_seconds: int = 1800, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """The jobs within a drive of every zone, and their number per competing worker.
+
+    Driving times count to the millisecond. Only the zones in reach are searched for, not all pairs.
+    """
+    outputs = ModelOutputs(spark, root, settings=settings)
+    skims = routes.zone_skims(outputs.links(), outputs.times(["pv"]), hour, limit=within_seconds + 0.001)
+    activity = accessibility.jobs_and_workers(outputs.trips(), outputs.persons(), outputs.zone_lookup(), settings)
+    return accessibility.job_accessibility(skims.where(f"round(seconds, 3) <= {within_seconds}"), activity)

@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from milepost.operators import graph_blocks, graphs
 from milepost.plans import routes
-from tests.support import assert_same_rows, link, profile, query, rows_of, write_tables
+from tests.support import assert_same_rows, link, profile, query, rows_of, trip, write_tables
 
 HAS_NODES = "from_node IS NOT NULL AND to_node IS NOT NULL"
 
@@ -139,11 +140,57 @@ def test_a_grid_is_searched_in_many_blocks_of_which_none_is_a_large_part(spark):
     assert_same_rows(rows_of(graphs.times_between(table, listed, ["zone"])), expected)
 
 
-def test_zone_skims(spark, root):
+def plain_skims(root):
     expected = []
     for (scenario,), edges in timed_edges(root).items():
         anchors = {zone: tail for tail, _, _, zone in sorted(edges, key=lambda edge: -edge[0]) if zone is not None}
         for origin, anchor in anchors.items():
             times = least_times(edges, [anchor])
             expected += [(scenario, origin, zone, times[node]) for zone, node in anchors.items() if node in times]
-    assert_same_rows(rows_of(routes.zone_drive_time_skims(spark, root)), expected)
+    return expected
+
+
+def test_zone_skims_from_steps_that_read_no_superseded_time(spark, root, monkeypatch):
+    advance, repeats = graphs.IterationState.advance, []
+
+    def checked(state, rows):
+        stored = advance(state, rows)
+        known = [row for file in stored.inputFiles() for row in rows_of(pq.read_table(file)) if row[3] != "offer"]
+        cells = [(*row[:2], *cell) for row in known for cell in zip(*row[4:6])]
+        repeats.append(len(cells) - len(set(cells)))
+        return stored
+
+    monkeypatch.setattr(graphs.IterationState, "advance", checked)
+    assert_same_rows(rows_of(routes.zone_drive_time_skims(spark, root)), plain_skims(root))
+    assert len(repeats) > 1 and not any(repeats)
+
+
+def test_job_accessibility(spark, sample_root):
+    sql = """SELECT scenario, end_sa2 FROM trips
+    WHERE end_activity_type = 'work' AND NOT contains(person, 'hgv') AND start_sa2 IS NOT NULL"""
+    jobs = Counter(query(sample_root, sql))
+    sql = """SELECT scenario, (SELECT sa22018__1 FROM sa2_areas WHERE sa22018_v1 = sa2 ORDER BY ord DESC LIMIT 1)
+    FROM synthetic_persons WHERE labour_force_status IN ('full_time', 'part_time')"""
+    workers, competitors, expected = Counter(query(sample_root, sql)), Counter(), []
+    reach = [row[:3] for row in plain_skims(sample_root) if round(row[3], 3) <= 1800]
+    for scenario, origin, destination in reach:
+        competitors[scenario, destination] += workers[scenario, origin]
+    for home, destinations in grouped(reach, 2).items():
+        near = [(home[0], *destination) for destination in destinations]
+        shares = (jobs[place] / competitors[place] for place in near if competitors[place])
+        expected.append((*home, jobs[home], workers[home], sum(jobs[place] for place in near), sum(shares, 0.0)))
+    assert_same_rows(rows_of(routes.job_accessibility(spark, sample_root)), expected)
+
+
+def test_a_zone_reaches_exactly_half_an_hour_and_only_in_the_direction_of_the_road(spark, tmp_path):
+    seconds = {"A": 1800.0004, "B": 0.001, "C": 5000}
+    root = write_tables(
+        tmp_path,
+        link_table=[link(name, name, from_node=node, to_node=node + 1) for node, name in enumerate(seconds)],
+        link_times=[profile(name, h8=time) for name, time in seconds.items()],
+        joined_trips=[*[trip(end="B")] * 6, trip(end="C"), trip(start=None, end="C"), trip(end="No road")],
+        synthetic_persons=[{"sa2": 1, "labour_force_status": "part_time"}] * 4,
+        sa2_areas=[{"ord": 1, "sa22018_v1": 1, "sa22018__1": "A"}],
+    )
+    expected = [("A", 0, 4, 6, 1.5), ("B", 6, 0, 7, 1.5), ("C", 1, 0, 1, 0.0)]
+    assert_same_rows(rows_of(routes.job_accessibility(spark, root).drop("scenario")), expected)
