@@ -27,14 +27,10 @@ _TIE_STRENGTH = """
     + coalesce(try_divide(pow(receives, 2), double(other_commutes) * jobs), 0)"""
 
 
-def shared_borders(zones: DataFrame) -> DataFrame:
-    """The ``border_metres`` that a ``zone`` shares with an ``other``, listed from both sides.
-
-    Neighbours have outline edges in common. Should many features repeat an edge, each is tied to the first
-    and the last of them, which keeps them all connected without listing every pair.
-    """
+def shared_edges(zones: DataFrame) -> DataFrame:
+    """Each ``edge`` that a ``zone`` shares, with its ``metres``, its number of ``zones`` and two as ``owners``."""
     edges = (
-        rings_of(zones.selectExpr("sa22018__1 AS zone", "geometry"))
+        rings_of(zones.selectExpr("sa22018__1 AS zone", "geometry").where("zone IS NOT NULL"))
         .select("zone", F.inline(ring_edges("ring")))
         .selectExpr(
             "zone", "sort_array(array(array(x1, y1), array(x2, y2))) AS edge", "hypot(x2 - x1, y2 - y1) AS metres"
@@ -42,10 +38,17 @@ def shared_borders(zones: DataFrame) -> DataFrame:
         .where("metres > 0")
         .distinct()
     )
-    owners = edges.groupBy("edge").agg(F.expr("array(min(zone), max(zone)) AS owners"))
+    sharing = edges.groupBy("edge").agg(F.expr("count(*) AS zones"), F.expr("array(min(zone), max(zone)) AS owners"))
+    return edges.join(sharing.where("zones > 1"), "edge")
+
+
+def _borders_with_owners(edges: DataFrame) -> DataFrame:
+    """The ``border_metres`` between each ``zone`` and the ``other`` zones that own its edges, listed from both sides.
+
+    These are all pairs of neighbours, except where over three zones have one edge; see ``_with_crowded_borders``.
+    """
     return (
-        edges.join(owners, "edge")
-        .withColumn("owner", F.explode("owners"))
+        edges.withColumn("owner", F.explode("owners"))
         .where("zone != owner")
         .selectExpr("edge", "metres", "stack(2, zone, owner, owner, zone) AS (side, other)")
         .distinct()
@@ -54,6 +57,15 @@ def shared_borders(zones: DataFrame) -> DataFrame:
     )
 
 
+def _with_crowded_borders(ties: DataFrame, members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give tied areas without a border the ``crowded`` edges that both have, without pairing all zones on an edge."""
+    held = members.join(crowded.withColumnRenamed("zone", "sa2"), "sa2").select(*_AREA_KEY, "edge", "metres").distinct()
+    apart = ties.where("zone != other AND border_metres = 0").select(*_AREA_KEY, "other")
+    others = held.selectExpr("scenario", "zone AS other", "edge")
+    touching = apart.join(held, _AREA_KEY).join(others, others.columns, "left_semi")
+    return _add_up(stack(ties, touching.select(*_AREA_KEY, "other", F.ceil("metres").alias("border_metres"))))
+
+
 def labour_market_areas(
     trips: DataFrame,
     zones: DataFrame,
@@ -69,10 +81,15 @@ def labour_market_areas(
     """
     viable = f"commutes >= {least_commutes} AND internal >= {least_containment}D * greatest(commutes, jobs)"
     tie_state, member_state, move_state = (IterationState(f"area-{label}") for label in ("ties", "members", "moves"))
-    ties = tie_state.advance(_zone_ties(trips, zones, settings))
+    edges = materialize(shared_edges(zones), "shared-edges")
+    crowded = edges.where("zones > 3")
+    is_crowded, ties = not crowded.isEmpty(), tie_state.advance(_zone_ties(trips, edges, settings))
     members = _area_totals(ties).selectExpr("scenario", "zone AS sa2", "jobs AS zone_jobs", "zone")
     members = member_state.advance(members)
-    while not (moves := move_state.advance(_moves(_picks(ties, viable)))).isEmpty():
+    while True:
+        bordering = _with_crowded_borders(ties, members, crowded) if is_crowded else ties
+        if (moves := move_state.advance(_moves(_picks(bordering, viable)))).isEmpty():
+            break
         members, ties = concurrently(
             trips.sparkSession,
             partial(member_state.advance, _apply(moves, members, "zone")),
@@ -94,11 +111,11 @@ def labour_market_areas(
     )
 
 
-def _zone_ties(trips: DataFrame, zones: DataFrame, settings: ReportSettings) -> DataFrame:
+def _zone_ties(trips: DataFrame, edges: DataFrame, settings: ReportSettings) -> DataFrame:
     """The ties between the zones that a scenario's trips touch. Each is at least tied to itself."""
     touched = at_both_ends(trips, ["sa2"]).where("sa2 IS NOT NULL").selectExpr("scenario", "sa2 AS zone").distinct()
     touched = materialize(touched, "modelled-zones")
-    borders = touched.join(shared_borders(zones), "zone").join(
+    borders = touched.join(_borders_with_owners(edges), "zone").join(
         touched.withColumnRenamed("zone", "other"), ["scenario", "other"], "left_semi"
     )
     return _add_up(stack(commuter_exchanges(trips, settings), borders, touched.selectExpr("*", "zone AS other")))

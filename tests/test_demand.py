@@ -78,6 +78,14 @@ def test_two_towns_and_an_island_form_two_labour_markets(spark, tmp_path):
     }
 
 
+def test_the_middle_two_of_four_zones_on_one_edge_can_merge(spark, tmp_path):
+    zones = [zone(at, name, [[square(0, 0)]]) for at, name in enumerate("ABCD")]
+    flows = {("A", "A"): 60, ("D", "D"): 60, ("B", "C"): 40, ("C", "B"): 20}
+    commutes = [trip(start=start, end=end) for (start, end), count in flows.items() for _ in range(count)]
+    areas = demand.labour_market_areas(spark, write_tables(tmp_path, joined_trips=commutes, sa2_areas=zones))
+    assert {row.sa2: row.area for row in areas.collect()} == {"A": "A", "B": "C", "C": "C", "D": "D"}
+
+
 def test_labour_markets_cover_every_zone_and_are_self_contained_or_cut_off(spark, root):
     rows = demand.labour_market_areas(spark, root).collect()
     area_of = {(row.scenario, row.sa2): row.area for row in rows}
