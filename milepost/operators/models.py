@@ -1,9 +1,9 @@
 """Models fitted to the outputs: mode choice, trip time, trip generation and the volume-delay curve."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +20,9 @@ from milepost.settings import DEFAULTS, HOURS, ReportSettings
 from milepost.workspace import materialize
 
 _HASHED_FEATURES = 1 << 14
-_ITERATIONS = 30
+
+# A fit ends once its loss has all but stopped falling. The limit only keeps one that never settles from running on.
+_UNTIL_SETTLED = {"tol": 1e-5, "maxIter": 1000}
 
 # Distance in steps of about 65%, from under 100 m to over 100 km.
 _DISTANCE_CLASS = "int(2 * ln(least(greatest(metres, 100), 1e5)))"
@@ -51,6 +53,11 @@ def _training_cells(cells: DataFrame, scenario: str) -> tuple[DataFrame, int]:
     return cells, trips
 
 
+def _require_convergence(model: LogisticRegressionModel | LinearRegressionModel) -> None:
+    if model.summary.totalIterations >= model.getMaxIter():
+        raise ArithmeticError(f"The fit has not converged in {model.getMaxIter()} iterations")
+
+
 def predict_mode_choice(trips: DataFrame, base: str, future: str, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Each future trip's probability of every reported mode group, had behaviour stayed as in the base.
 
@@ -75,8 +82,9 @@ def predict_mode_choice(trips: DataFrame, base: str, future: str, settings: Repo
     # One imagined trip per group keeps a group that the base lacks possible.
     prior = trips.sparkSession.range(0, len(groups), numPartitions=1).selectExpr("id AS label", "1L AS weight")
     model = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=2 / total, standardization=False, maxIter=_ITERATIONS
+        family="multinomial", weightCol="weight", regParam=2 / total, standardization=False, **_UNTIL_SETTLED
     ).fit(featured(stack(cells, prior)))
+    _require_convergence(model)
     scored = model.transform(featured(described.where(F.col("scenario") == future)))
     return scored.withColumn("chances", vector_to_array(F.col("probability"))).select(
         "trip_id", "mode_group", *(F.col("chances")[label].alias(f"p_{group}") for label, group in enumerate(groups))
@@ -104,8 +112,9 @@ def predict_trip_time(trips: DataFrame, base: str, future: str, settings: Report
     )
     cells, total = _training_cells(observed, base)
     model = LinearRegression(
-        solver="l-bfgs", weightCol="weight", regParam=2 / total, standardization=False, maxIter=_ITERATIONS
+        solver="l-bfgs", weightCol="weight", regParam=2 / total, standardization=False, **_UNTIL_SETTLED
     ).fit(_hashed(cells, terms))
+    _require_convergence(model)
     return model.transform(_hashed(described.where(F.col("scenario") == future), terms)).selectExpr(
         "trip_id",
         mode,

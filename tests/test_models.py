@@ -25,6 +25,13 @@ def test_trip_times_beat_the_base_median_on_future_trips(spark, sample_root):
     assert np.median(abs(actual - predicted)) <= 0.4 * np.median(abs(actual - median))
 
 
+def test_a_fit_that_is_cut_short_stops_the_job(spark, awkward_root, monkeypatch):
+    monkeypatch.setattr("milepost.operators.models._UNTIL_SETTLED", {"maxIter": 2})
+    for job in (models.mode_choice_model, models.trip_time_model):
+        with pytest.raises(ArithmeticError, match="not converged in 2 iterations"):
+            job(spark, awkward_root)
+
+
 @pytest.mark.parametrize(
     ("job", "observed", "answers"),
     [
