@@ -15,6 +15,9 @@ from milepost.settings import DEFAULTS, LINK_PERIODS, Periods, ReportSettings
 
 _SIDES = ("base", "future")
 
+# A smaller difference between two mean times is rounding.
+_NEGLIGIBLE_HOURS = 1e-9
+
 
 def _both(rows: DataFrame, base: str, future: str) -> DataFrame:
     """The rows of the two scenarios, told apart by the flags ``base`` and ``future``."""
@@ -136,3 +139,29 @@ def travel_time_winners(
             F.expr("avg(change) AS mean_change_seconds"),
         )
     )
+
+
+def travel_time_benefits(trips: DataFrame, base: str, future: str, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """Traveller hours gained and lost per origin zone and mode group, by the rule of half.
+
+    In each cell of origin, destination, mode group and period, the change in mean time counts for the mean of the two
+    scenarios' trips: in full for those who travel in both, and by half for those who take up or give up the trip. A
+    cell is compared if both scenarios have it and its zones and mode group are known.
+    """
+    counts = (f"count_if({side}) AS {side}_trips" for side in _SIDES)
+    hours = (f"avg(trav_seconds) FILTER (WHERE {side}) / 3600 AS {side}_hours" for side in _SIDES)
+    known = "start_sa2 IS NOT NULL AND end_sa2 IS NOT NULL AND mode_group IS NOT NULL"
+    benefit = "abs(saving) * (base_trips + future_trips) / 2"
+    return (
+        _both(valid_trips(trips, settings), base, future)
+        .groupBy("start_sa2", "end_sa2", "mode_group", "period")
+        .agg(*map(F.expr, [*counts, *hours]))
+        .withColumn("saving", F.expr(f"if({known}, base_hours - future_hours, NULL)"))
+        .groupBy("start_sa2", "mode_group")
+        .agg(
+            *(F.sum(f"{side}_trips").alias(f"{side}_trips") for side in _SIDES),
+            F.expr("sum(if(saving IS NULL, 0, base_trips + future_trips)) AS compared_trips"),
+            F.expr(f"sum(if(saving >= {_NEGLIGIBLE_HOURS}, {benefit}, 0)) AS gained_hours"),
+            F.expr(f"sum(if(saving <= -{_NEGLIGIBLE_HOURS}, {benefit}, 0)) AS lost_hours"),
+        )
+    )

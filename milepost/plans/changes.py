@@ -64,3 +64,10 @@ def travel_time_winners_by_income(
     """Who gains and who loses daily travel time, by household income band."""
     both, before = ModelOutputs(spark, root, [base, future]), ModelOutputs(spark, root, [base])
     return changes.travel_time_winners(both.trips(), before.persons(), before.households(), base, future, settings)
+
+
+def travel_time_benefits(
+    spark: SparkSession, root: str, *, base: str = BASE, future: str = FUTURE, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """Appraise the future scenario: traveller hours gained and lost against the base, allowing for changed demand."""
+    return changes.travel_time_benefits(ModelOutputs(spark, root, [base, future]).trips(), base, future, settings)

@@ -1,6 +1,7 @@
 """The comparisons of two scenarios in DuckDB SQL."""
 
 from milepost.plans.common_sql import statement
+from milepost.plans.demand_sql import OD_MATRIX
 from milepost.plans.reports_sql import ALL_INDICATORS, SCENARIO_REPORT
 
 SCENARIO_DELTAS = f"""
@@ -69,3 +70,18 @@ SELECT income_band, count(*) AS persons, count(*) FILTER (f.seconds < b.seconds)
        count(*) FILTER (f.seconds > b.seconds) AS losers, avg(f.seconds - b.seconds) AS mean_change_seconds
 FROM days b JOIN days f USING (person) JOIN bands USING (person)
 WHERE b.scenario = 'base-ref' AND f.scenario = 'future-ref' GROUP BY ALL""")
+
+TRAVEL_TIME_BENEFITS = f"""
+WITH cells AS (FROM ({OD_MATRIX}) WHERE scenario IN ('base-ref', 'future-ref')),
+compared AS (
+    SELECT b.start_sa2, b.mode_group, b.trips + f.trips AS both_trips, b.mean_hours - f.mean_hours AS saving,
+           if(abs(saving) < 1e-9, 0, saving) * both_trips / 2 AS benefit
+    FROM cells b JOIN cells f USING (start_sa2, end_sa2, mode_group)
+    WHERE b.scenario = 'base-ref' AND f.scenario = 'future-ref' AND b.period IS NOT DISTINCT FROM f.period
+)
+SELECT start_sa2, mode_group,
+       sum(if(scenario = 'base-ref', trips, 0))::BIGINT AS base_trips,
+       sum(if(scenario = 'future-ref', trips, 0))::BIGINT AS future_trips,
+       coalesce(sum(both_trips), 0)::BIGINT AS compared_trips,
+       sum(greatest(benefit, 0)) AS gained_hours, sum(greatest(-benefit, 0)) AS lost_hours
+FROM (FROM cells UNION ALL BY NAME FROM compared) GROUP BY ALL"""

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from milepost.operators.comparison import spread_between_scenarios
 from milepost.plans import audits, changes, demand, indicators, models, network, tracing
 from tests.support import assert_same_rows, link, profile, rows_of, trip, write_tables, zone
 
@@ -174,3 +175,29 @@ def test_trip_generation_model(run):
     work = [("A", 0, 1, 1.5, 0.5), ("B", 1, 1, 1.5, 2.0), ("C", 2, 4, 1.5, 3.5)]
     education = [(name, 0, int(name == "A"), None, None) for name in "ABC"]
     assert_same_rows(rows_of(fit), [(BASE, "work", *n) for n in work] + [(BASE, "education", *n) for n in education])
+
+
+def test_the_rule_of_half_counts_new_trips_by_half_and_swaps_with_the_scenarios(spark, tmp_path):
+    before = [*[trip(duration="01:00:00")] * 2, trip("25:00:00", "00:15:00"), trip(end=None), trip(start=None)]
+    after = [*[trip(duration="00:30:00")] * 4, trip("26:00:00", "00:30:00"), trip(duration="09:00:00", end=None)]
+    root = write_tables(tmp_path, joined_trips=before + [row | {"scenario": FUTURE} for row in [*after, trip(end="C")]])
+    forwards = rows_of(changes.travel_time_benefits(spark, root))
+    assert_same_rows(forwards, [("A", "pv", 4, 7, 8, 1.5, 0.25), (None, "pv", 1, 0, 0, 0.0, 0.0)])
+    backwards = rows_of(changes.travel_time_benefits(spark, root, base=FUTURE, future=BASE))
+    assert_same_rows(backwards, [("A", "pv", 7, 4, 8, 0.25, 1.5), (None, "pv", 0, 1, 0, 0.0, 0.0)])
+
+
+def test_the_spread_between_runs_ignores_null_values_and_rounding(spark):
+    values = {"even": [0.0, 1.0, 1.0, 6.0, None], "steady": [0.3, 0.1 + 0.2], "lone": [5.0], None: [None]}
+    rows = [(region, value) for region in values for value in values[region]]
+    report = spark.createDataFrame(rows, "region string, value double")
+    labels = dict.fromkeys(["metric_group", "boundaries", "metric", "time_period", "mode"], report.region)
+    assert_same_rows(
+        rows_of(spread_between_scenarios(report.withColumns(labels)).drop(*labels)),
+        [
+            ("even", 5, 4, 2.0, math.sqrt(22 / 3), 0.0, 1.0, 6.0),
+            ("steady", 2, 2, 0.3, 0, 0.3, 0.3, 0.3),
+            ("lone", 1, 1, 5.0, None, 5.0, 5.0, 5.0),
+            (None, 1, 0, None, None, None, None, None),
+        ],
+    )
