@@ -1,12 +1,12 @@
 """Finding the files below a folder as a Spark job, on any file system that Spark can reach.
 
 Only the folder itself is listed in one place. Spark hands its entries out to tasks, which list what lies below them,
-and the result is a table. So the work done here does not grow with the number of scenarios.
+and the result is a table. So more scenarios take no more calls to Spark, and no file is opened outside a task.
 """
 
-import re
+from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from milepost.functions.sql import literal, one_of
@@ -19,30 +19,25 @@ _MOST_PATHS = 1000
 
 
 class FileTree:
-    """The files below the named ``entries`` of a folder, or below all of its entries.
+    """The files below those entries of a folder whose name is ``wanted``.
 
     An entry may have any name. Further down, Spark passes over names that start with ``_`` or ``.`` and over empty
     files, as writers use these for their markers.
     """
 
-    def __init__(self, root: StoragePath, entries: list[str] | None = None):
+    def __init__(self, root: StoragePath, wanted: Callable[[str], bool] = bool):
         self.root = root
-        chosen = "*" if entries is None else "{" + ",".join(map(_escaped, entries)) + "}"
-        self._pattern = f"{_escaped(str(root).rstrip('/'))}/{chosen}"
+        self._wanted = wanted
         self._scans: dict[str | None, DataFrame] = {}
 
     def files(self) -> DataFrame:
         """Each file's ``path`` as a URI, its ``names`` from the root down, its ``size_bytes`` and ``modified``."""
-        try:
-            listed = self._load("binaryFile")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not self._entries:
             return self.root.spark.createDataFrame([], _FILES).limit(0)
         below_top = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
         # In a URI a plus sign stands for itself.
         steps = f"split(url_decode(replace({below_top}, '+', '%2B')), '/')"
-        return listed.selectExpr(
+        return self._load("binaryFile").selectExpr(
             "_metadata.file_path AS path",
             f"filter({steps}, (name, depth) -> depth >= {self.root.depth()}) AS names",
             "length AS size_bytes",
@@ -61,8 +56,13 @@ class FileTree:
         places = ["_metadata.file_block_start AS split", "monotonically_increasing_id() AS place"]
         return scan.selectExpr("_metadata.file_path AS path", *places, "value AS line")
 
+    @cached_property
+    def _entries(self) -> list[str]:
+        return list(filter(self._wanted, self.root.names(hidden=True)))
+
     def _load(self, source: str, **options: str) -> DataFrame:
-        return self.root.spark.read.load(self._pattern, source, recursiveFileLookup=True, **options)
+        reader = self.root.spark.read.format(source).options(recursiveFileLookup=True, **options)
+        return self.root.load(reader, self._entries)
 
 
 def _narrowed_to(files: DataFrame, path: str) -> str:
@@ -72,7 +72,3 @@ def _narrowed_to(files: DataFrame, path: str) -> str:
         return one_of(path, paths)
     stems = files.selectExpr(r"'/' || regexp_extract(file_name, '^[\\w.-]*', 0)").distinct().collect()
     return " OR ".join(f"contains({path}, {literal(stem)})" for (stem,) in stems)
-
-
-def _escaped(name: str) -> str:
-    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)

@@ -34,14 +34,14 @@ class ScenarioFolders:
     def __init__(self, root: StoragePath, scenarios: Sequence[str] | None = None):
         self.root = root
         self._chosen = None if scenarios is None else list(dict.fromkeys(scenarios))
-        self._tree = FileTree(root, self._chosen)
+        self._tree = FileTree(root, _may_be_a_scenario if scenarios is None else set(scenarios).__contains__)
 
     @cached_property
     def files(self) -> DataFrame:
         """One row per file of a model run, or part of one: its ``scenario``, its ``file_name`` and where it lies."""
         if nested := [scenario for scenario in self._chosen or () if "/" in scenario]:
             raise InputError(f"The scenario folder {nested[0]} must lie directly under the root")
-        found = _csv_files(self._tree, depth=1).where("NOT endswith(scenario, '.parquet')")
+        found = _csv_files(self._tree, depth=1)
         known = f"{one_of('file_name', schemas.TABLE_FILES)} OR file_name RLIKE {literal(schemas.PROFILE_FILE_PATTERN)}"
         return materialize(found.where(known).hint("rebalance"), "scenario-files")
 
@@ -109,15 +109,20 @@ def read_shared_csv(
     root: StoragePath, file_name: str, layout: Layout, settings: ReportSettings = DEFAULTS, heading: str = "heading"
 ) -> DataFrame:
     """A file directly under ``root``, with the ``position`` of each record. See ``CsvFiles`` for ``heading``."""
-    tree = FileTree(root, [file_name])
+    tree = FileTree(root, lambda name: name == file_name)
     if (files := _csv_files(tree, depth=0)).isEmpty():
         raise InputError(f"Missing file: {root / file_name}")
     return CsvFiles(tree, files, heading).read(layout, settings).drop(*_FILE_KEY)
 
 
+def _may_be_a_scenario(name: str) -> bool:
+    return not name.endswith(".parquet")
+
+
 def _csv_files(tree: FileTree, depth: int) -> DataFrame:
     """The files, and the parts of files, that lie ``depth`` folders below the root."""
-    return tree.files().where(f"size(names) - {depth} IN (1, 2)").selectExpr(
+    found = tree.files().where(f"contains(path, '.csv') AND size(names) - {depth} IN (1, 2)")
+    return found.selectExpr(
         "path",
         "names[0] AS scenario",
         f"get(names, {depth}) AS edition",

@@ -1,6 +1,11 @@
 """Listings, markers and renames on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+# A list of paths goes to the JVM and back as one text, because each element would take a call of its own.
+_BETWEEN_PATHS = "\0\0"
 
 
 class StoragePath:
@@ -28,9 +33,17 @@ class StoragePath:
         """Sorted names in this folder. Those that Spark treats as ``hidden`` are left out unless asked for."""
         if not self.is_folder():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listed = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+        names = (path.rpartition("/")[2] for path in listed.split(_BETWEEN_PATHS) if path)
         return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
+    def load(self, reader: DataFrameReader, names: Iterable[str]) -> DataFrame:
+        """Read the named entries of this folder, of which there may be very many. No character is a wildcard."""
+        paths = _BETWEEN_PATHS.join(f"{self.location.rstrip('/')}/{name}" for name in names)
+        split = self.spark._jvm.java.util.regex.Pattern.compile(_BETWEEN_PATHS).split(paths)
+        return DataFrame(reader.option("__globPaths__", False)._jreader.load(split), self.spark)
+
     def beside(self, template: str) -> "StoragePath":
         """A path in the same folder, whose name is this one's put into ``template``."""
         whole = self._files.makeQualified(self._path)

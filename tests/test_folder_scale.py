@@ -57,7 +57,7 @@ def test_discovery_gives_a_table_of_scenarios_and_files(spark, tmp_path):
     root = tmp_path / "runs [2050], +1%"
     model_files = ["a/link_table.csv", "a/times_bus.csv/part-0", "a/times_bus.csv/part-1", "_b/joined_trips.csv.gz"]
     others = ["a/notes.txt", "a/old/deep/link_table.csv", "a/times_bus.csv/_SUCCESS", "t.parquet/link_table.csv"]
-    for name in [*model_files, *others, "link_table.csv"]:
+    for name in [*model_files, *others, "link_table.csv", "backup 12:30/notes.txt", "a/log 12:30.txt"]:
         write_text(root / name, "12345")
     write_text(root / "c" / "link_table.csv", "")
     found = ScenarioFolders(StoragePath(spark, f"file://{root}/"))

@@ -71,8 +71,8 @@ def test_folders_with_one_header_share_a_scan_and_keep_their_names(spark, tmp_pa
         write_text(tmp_path / name / "link_table.csv", f'{LINK_HEADER}"{name}",1,1,1,North,A\n')
     write_text(tmp_path / "notes" / "readme.txt", "Not a scenario")
     links = ModelOutputs(spark, str(tmp_path)).links().select("scenario", "id")
+    assert plan_of(links).count(") Scan text") == 1
     assert sorted(rows_of(links)) == sorted(zip(names, names))
-    assert plan_of(links).count("ReadSchema") == 1
 
 
 def test_a_file_may_be_a_folder_of_parts_with_their_own_headers(spark, tmp_path):
