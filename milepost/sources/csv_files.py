@@ -83,7 +83,8 @@ class CsvFiles:
             spanning = of_files(self._records.rows, "spans_lines")
             records = spanning if records is None else records.union(spanning)
         columns = (f"{_column(name, layout, settings.strict)} AS {quoted(name)}" for name in layout.types)
-        split = records.selectExpr("*", f"{csv_fields('record')} AS fields")
+        # Spark pushes no filter through a generator. Past a plain column, each would split the record anew.
+        split = records.selectExpr("*", f"explode_outer(array({csv_fields('record')})) AS fields")
         return split.selectExpr(*columns, "scenario", "file_name", "struct(path, position) AS position")
 
     @cached_property

@@ -13,6 +13,7 @@ from milepost.functions.sql import literal, one_of
 from milepost.sources.storage import StoragePath
 
 _FILES = "path string, names array<string>, size_bytes bigint, modified timestamp"
+_LINES = "path string, split bigint, place bigint, line string"
 
 # A scan is narrowed down by the paths of its files if they are at most this many, and else by their names.
 _MOST_PATHS = 1000
@@ -50,6 +51,8 @@ class FileTree:
         Many tasks share a large file. A line's ``split`` is where its task's share begins, and ``place`` rises from
         line to line within that. Without a ``separator``, a line ends at a line feed, a carriage return or both.
         """
+        if not self._entries:
+            return self.root.spark.createDataFrame([], _LINES).limit(0)
         if separator not in self._scans:
             self._scans[separator] = self._load("text", **({"lineSep": separator} if separator else {}))
         scan = self._scans[separator].where(_narrowed_to(files, "_metadata.file_path"))

@@ -168,3 +168,8 @@ def test_the_inventory_lists_every_fault_and_conversion_stops_before_it_writes(s
     counts = folders.convert_folders(spark, str(root), scenarios=["sound"], table_folder=str(tables))
     assert rows_of(counts) == [("sound", "link_table", 1)]
     assert_same_rows(rows_of(ModelOutputs(spark, str(tables)).links().select("id", "lanes")), [("sound", 1.0)])
+
+
+def test_all_files_of_a_scenario_without_a_folder_are_listed_as_missing(spark, tmp_path):
+    listed = folders.folder_inventory(spark, str(tmp_path), scenarios=["mistyped"]).select("file_name", "status")
+    assert dict(rows_of(listed)) == dict.fromkeys(folder_files(), "missing")
