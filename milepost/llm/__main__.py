@@ -15,7 +15,11 @@ _JOBS = [
     jobs.language_scores,
     jobs.leaked_secrets,
     jobs.document_fingerprints,
+    jobs.likeness_to_next,
     jobs.near_duplicate_embeddings,
+    jobs.best_matching_vectors,
+    jobs.benchmark_like_sample,
+    jobs.filter_interactions,
 ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm import bpe, embeddings, identifiers, language_model, packing, pii, repeats, secret_scan, simhash
 from milepost.llm.filter_audit import audit_filters, with_text_measures
-from milepost.llm.piecewise import piecewise_hash
+from milepost.llm.piecewise import compare_with_next, piecewise_hash
 from milepost.llm.resampling import importance_weights, resample
 from milepost.llm.search import quantized, top_inner_products
 from milepost.llm.spans import listing
@@ -124,6 +124,11 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return read_texts(spark, root).select("doc_id", piecewise_hash("text").alias("fingerprint"))
 
 
+def likeness_to_next(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its fingerprint and how like it is that of the document with the next lower id."""
+    return compare_with_next(read_texts(spark, root)).select("doc_id", "fingerprint", "near_next")
+
+
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Per vector, its links of cosine 0.98 or more within its label, and whether it is the one to keep of its group."""
     linked = embeddings.similar_vectors(read_table(spark, root, "embeddings").select("vec_id", "embedding", "label"))

@@ -7,6 +7,14 @@ import pytest
 from milepost.llm import jobs
 from tests.support import assert_same_rows, rows_of
 
+JOBS = [
+    jobs.near_duplicate_texts,
+    jobs.repeated_passages,
+    jobs.best_matching_vectors,
+    jobs.benchmark_like_sample,
+    jobs.filter_interactions,
+]
+
 
 def despite_losses(spark, compute):
     """What ``compute`` returns if the scheduler hears of a loss once per Spark job, and how many stages ran again."""
@@ -24,7 +32,7 @@ def despite_losses(spark, compute):
     return running.result(), sum(stage.currentAttemptId > 0 for stage in stages)
 
 
-@pytest.mark.parametrize("job", [jobs.near_duplicate_texts, jobs.repeated_passages])
+@pytest.mark.parametrize("job", JOBS)
 def test_losses_do_not_change_the_result(spark, sample_root, job):
     found, repeated_stages = despite_losses(spark, lambda: rows_of(job(spark, sample_root)))
     assert repeated_stages > 0
