@@ -21,6 +21,8 @@ _log = logging.getLogger(__name__)
 # The end of a text has a class to itself, and words too rare to judge share one. No word joins or leaves these.
 END_CLASS, RARE_CLASS, FIRST_OPEN_CLASS = range(3)
 
+GROUPS = 16
+
 # In nats per token: a sweep that lowers the perplexity by under 0.1% is the last.
 _NEGLIGIBLE_GAIN = 1e-3
 
@@ -28,16 +30,28 @@ _TERMS_AT_ONCE = 1 << 17
 
 
 class Turn(NamedTuple):
-    """The words whose number leaves this ``remainder`` by ``modulus``. Words are numbered in a random order."""
+    """The words that move together: those whose lot in this ``sweep`` leaves the ``remainder`` by ``modulus``.
+
+    Words are numbered in a random order and fall into ``GROUPS`` by their numbers. Each sweep draws the groups' lots
+    anew, as neighbours that always move together would keep chasing each other.
+    """
 
+    sweep: int = 0
     modulus: int = 1
     remainder: int = 0
 
     def halves(self) -> list["Turn"]:
-        return [Turn(2 * self.modulus, self.remainder + shift) for shift in (self.modulus, 0)]
+        return [Turn(self.sweep, 2 * self.modulus, self.remainder + shift) for shift in (self.modulus, 0)]
 
     def includes(self, numbers: np.ndarray) -> np.ndarray:
-        return numbers % self.modulus == self.remainder
+        return (numbers - numbers % GROUPS + self._lots()[numbers % GROUPS]) % self.modulus == self.remainder
+
+    def groups(self) -> list[int]:
+        """The groups that have any of the words."""
+        return np.flatnonzero((self._lots() - self.remainder) % min(self.modulus, GROUPS) == 0).tolist()
+
+    def _lots(self) -> np.ndarray:
+        return np.random.default_rng(self.sweep).permutation(GROUPS)
 
 
 class Classes(Protocol):
@@ -51,9 +65,9 @@ class Classes(Protocol):
 
 def cluster_words[C: Classes](classes: C, passes: int | None = None) -> C:
     """Improve the classes until they settle. If a limit of ``passes`` is given and reached first, log a warning."""
-    made, settled = 0, not classes.bigrams[FIRST_OPEN_CLASS:].any()
+    made, sweeps, settled = 0, 0, not classes.bigrams[FIRST_OPEN_CLASS:].any()
     while not settled:
-        waiting, before = Turn().halves(), log_likelihood(classes.bigrams)
+        waiting, before, sweeps = Turn(sweeps).halves(), log_likelihood(classes.bigrams), sweeps + 1
         while waiting:
             if passes is not None and made >= passes:
                 _log.warning("Clustering stopped at its limit of %d passes, before the classes had settled", passes)

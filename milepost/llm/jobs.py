@@ -106,8 +106,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its log probability and perplexity under a class model of all but a held-out seventh."""
     docs = read_texts(spark, root).withColumn("held_out", _in_fold(2, 7))
-    model = language_model.fit_class_model(docs.where("NOT held_out"))
-    scored = language_model.score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    model, scored = language_model.fit_and_score(docs, training=~F.col("held_out"))
+    scored = scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 

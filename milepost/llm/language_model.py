@@ -25,11 +25,12 @@ from milepost.llm.word_pairs import count_pairs
 from milepost.llm.words import BYTES_AT_ONCE, WordIndex, count_words, frequent_words, split_at_spaces
 from milepost.operators.numbering import shuffled_ranks
 from milepost.operators.skew import join_many_to_one
-from milepost.workspace import materialize_result
+from milepost.workspace import new_folder, temporary_workspace
 
 # The end of a text has a number, all rare words share the next, and every other word has one of its own after those.
 _END_NUMBER, _RARE_NUMBER = range(2)
 
+_REPLACED = ["text", "n_tokens", "n_known", "base_score", "score", "perplexity"]
 _FREQUENT_TOKENS = "n_tokens long, n_known long, log_counts double, codes binary, other_words array<binary>"
 
 
@@ -58,28 +59,32 @@ def fit_class_model(
     counts. ``broadcast_words`` changes the plan, never the result. Null and empty texts count as an end, and repeated
     rows count each time. A model of no documents knows no token. There is no limit on ``passes`` unless one is given.
     """
-    if n_classes <= FIRST_OPEN_CLASS:
-        raise ValueError("There must be at least 3 classes")
-    texts = docs.select(whole_text().alias("text"))
-    words = _numbered_words(texts, min_count)
-    bigrams = np.zeros((n_classes, n_classes))
-
-    def classified() -> DataFrame:
-        classes = cluster_words(_unsettled_classes(texts, words, n_classes, broadcast_words), passes)
-        bigrams[:] = classes.bigrams
-        return classes.label(words).select("word", "count", "class")
-
-    with sparing_disk(docs.sparkSession):
-        vocabulary = materialize_result(docs.sparkSession, "vocabulary", classified, CODEC)
-    occurrences, members = np.zeros((2, n_classes), np.int64)
-    for number, count, size in vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).collect():
-        occurrences[number], members[number] = count, size
-    masses = (occurrences + members).astype(float)
-    masses[END_CLASS] = occurrences[END_CLASS] + 1
-    masses[RARE_CLASS] += 1
-    transitions = (bigrams + n_classes * masses / masses.sum()) / (bigrams.sum(axis=1, keepdims=True) + n_classes)
-    frequent = _end_and_frequent_words(vocabulary, int(occurrences[END_CLASS]), END_CLASS, broadcast_words)
-    return ClassModel(vocabulary, frequent, transitions, masses, int(occurrences.sum()), int(members.sum()))
+    return _fit(docs.select("doc_id", "text"), F.lit(True), n_classes, passes, min_count, broadcast_words)[0]
+
+
+def fit_and_score(
+    docs: DataFrame,
+    training: Column,
+    n_classes: int = 32,
+    passes: int | None = None,
+    min_count: int = 5,
+    broadcast_words: int = 1 << 18,
+) -> tuple[ClassModel, DataFrame]:
+    """What ``fit_class_model`` gives for the rows that are ``training``, and what ``score_texts`` then gives for all.
+
+    Where the classes can be broadcast, each text's words are looked up once for both.
+    """
+    model, classes, numbered = _fit(docs, training, n_classes, passes, min_count, broadcast_words)
+    if isinstance(classes, TableClasses):
+        return model, score_texts(docs, model)
+    shared, factors = classes.shared, _log_factors(model)
+
+    @F.arrow_udf("double")
+    def log_classes(numbers: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(numbers)
+        return _sums_by_text(factors, shared.value.take(data.view("<i4")), bounds // 4)
+
+    return model, _scores(numbered, log_classes("numbers"), model)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -91,25 +96,14 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     Frequent words are looked up inside the tasks; only the others are shuffled to meet their counts and classes.
     """
-    # A token's probability is its count plus one, times this factor of its class and the class before.
-    per_count = np.where(model.class_masses > 0, model.transitions / np.maximum(model.class_masses, 1), 1)
+    factors = _log_factors(model)
 
     @F.arrow_udf("double")
     def log_classes(codes: pa.Array, fetched: pa.Array) -> pa.Array:
-        classes, bounds = _all_codes(codes, fetched, RARE_CLASS)
-        return pa.array(np.add.reduceat(np.log10(per_count)[np.roll(classes, 1), classes], bounds[:-1]))
+        return _sums_by_text(factors, *_all_codes(codes, fetched, RARE_CLASS))
 
-    others = other_columns(docs, "text", "n_tokens", "n_known", "base_score", "score", "perplexity")
-    scored = _look_up(docs, model.frequent, model.vocabulary, "class", others)
-    unigram_mass = F.lit(model.tokens + model.distinct_tokens + 1)
-    return scored.withColumn("total", F.col("log_counts") + log_classes("codes", "fetched")).select(
-        "row.*",
-        "n_tokens",
-        "n_known",
-        (F.col("log_counts") - F.col("n_tokens") * F.log10(unigram_mass)).alias("base_score"),
-        F.col("total").alias("score"),
-        F.pow(10, -F.col("total") / F.col("n_tokens")).alias("perplexity"),
-    )
+    found = _look_up(docs, model.frequent, model.vocabulary, "class", other_columns(docs, *_REPLACED))
+    return _scores(found, log_classes("codes", "fetched"), model)
 
 
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -120,17 +114,42 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, with_ends), bounds + np.arange(len(bounds))
 
 
-def _unsettled_classes(
-    texts: DataFrame, words: DataFrame, n_classes: int, broadcast_words: int
-) -> BroadcastClasses | TableClasses:
-    """The commonest words start with a class each, and all others together in the last (Martin et al. 1998)."""
+def _fit(
+    docs: DataFrame, training: Column, n_classes: int, passes: int | None, min_count: int, broadcast_words: int
+) -> tuple[ClassModel, BroadcastClasses | TableClasses, DataFrame]:
+    """The model, the classes by word number, and all documents as numbers."""
+    if n_classes <= FIRST_OPEN_CLASS:
+        raise ValueError("There must be at least 3 classes")
+    spark, words = docs.sparkSession, _numbered_words(docs.where(training).select(whole_text()), min_count)
     last, ends = words.selectExpr("max(number)", f"sum(count) FILTER (WHERE number = {_END_NUMBER})").first()
     frequent = _end_and_frequent_words(words, ends or 0, _END_NUMBER, broadcast_words)
-    pairs = count_pairs(_numbered_texts(texts, frequent, words), words, max(last or 0, _RARE_NUMBER) + 1)
+    numbered, path = _numbered_texts(docs, training, frequent, words), new_folder(spark, "vocabulary")
+    with temporary_workspace(spark), sparing_disk(spark):
+        pairs = count_pairs(numbered.where("training").select("numbers"), words, max(last or 0, _RARE_NUMBER) + 1)
+        classes = cluster_words(starting_classes(pairs, n_classes, _first_classes(words, n_classes)), passes)
+        vocabulary = classes.label(words).select("word", "count", "class")
+        vocabulary.write.parquet(path, compression=CODEC)
+    vocabulary = spark.read.schema(vocabulary.schema).parquet(path)
+    return _smoothed_model(vocabulary, classes.bigrams, broadcast_words), classes, numbered
+
+
+def _first_classes(words: DataFrame, n_classes: int) -> dict[int, int]:
+    """The commonest words start with a class each, and all others together in the last (Martin et al. 1998)."""
     ranked = words.where(F.col("number") > _RARE_NUMBER).orderBy(F.desc("count"), "word")
     commonest = enumerate(ranked.take(n_classes - FIRST_OPEN_CLASS), FIRST_OPEN_CLASS)
-    given = {_END_NUMBER: END_CLASS, _RARE_NUMBER: RARE_CLASS, **{row["number"]: own for own, row in commonest}}
-    return starting_classes(pairs, n_classes, given)
+    return {_END_NUMBER: END_CLASS, _RARE_NUMBER: RARE_CLASS, **{row["number"]: own for own, row in commonest}}
+
+
+def _smoothed_model(vocabulary: DataFrame, bigrams: np.ndarray, broadcast_words: int) -> ClassModel:
+    occurrences, members = np.zeros((2, n_classes := len(bigrams)), np.int64)
+    for number, count, size in vocabulary.groupBy("class").agg(F.sum("count"), F.count("*")).collect():
+        occurrences[number], members[number] = count, size
+    masses = (occurrences + members).astype(float)
+    masses[END_CLASS] = occurrences[END_CLASS] + 1
+    masses[RARE_CLASS] += 1
+    transitions = (bigrams + n_classes * masses / masses.sum()) / (bigrams.sum(axis=1, keepdims=True) + n_classes)
+    frequent = _end_and_frequent_words(vocabulary, int(occurrences[END_CLASS]), END_CLASS, broadcast_words)
+    return ClassModel(vocabulary, frequent, transitions, masses, int(occurrences.sum()), int(members.sum()))
 
 
 def _end_and_frequent_words(words: DataFrame, ends: int, end_code: int, limit: int) -> pa.Table:
@@ -138,6 +157,27 @@ def _end_and_frequent_words(words: DataFrame, ends: int, end_code: int, limit: i
     return pa.concat_tables([pa.table([[b""], [ends], [end_code]], schema=top.schema), top])
 
 
+def _log_factors(model: ClassModel) -> np.ndarray:
+    """A token's probability is its count plus one, times a factor of the class before (row) and its own (column)."""
+    return np.log10(np.where(model.class_masses > 0, model.transitions / np.maximum(model.class_masses, 1), 1))
+
+
+def _sums_by_text(factors: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array(np.add.reduceat(factors[np.roll(classes, 1), classes], bounds[:-1]))
+
+
+def _scores(found: DataFrame, log_classes: Column, model: ClassModel) -> DataFrame:
+    unigram_mass = F.lit(model.tokens + model.distinct_tokens + 1)
+    return found.withColumn("total", F.col("log_counts") + log_classes).select(
+        "row.*",
+        "n_tokens",
+        "n_known",
+        (F.col("log_counts") - F.col("n_tokens") * F.log10(unigram_mass)).alias("base_score"),
+        F.col("total").alias("score"),
+        F.pow(10, -F.col("total") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 @stored
 def _numbered_words(texts: DataFrame, min_count: int) -> DataFrame:
     """Every ``word`` with its ``count`` and a ``number`` that does not depend on how the texts are partitioned."""
@@ -150,15 +190,16 @@ def _numbered_words(texts: DataFrame, min_count: int) -> DataFrame:
 
 
 @stored
-def _numbered_texts(texts: DataFrame, frequent: pa.Table, words: DataFrame) -> DataFrame:
-    """Each text as the ``numbers`` of its tokens."""
+def _numbered_texts(docs: DataFrame, training: Column, frequent: pa.Table, words: DataFrame) -> DataFrame:
+    """Each text as the ``numbers`` of its tokens, with what their counts add up to and whether it is ``training``."""
 
     @F.arrow_udf("binary")
     def numbers(codes: pa.Array, fetched: pa.Array) -> pa.Array:
         return binary_array(*_all_codes(codes, fetched, _RARE_NUMBER))
 
-    found = _look_up(texts, frequent, words.where(F.col("number") > _RARE_NUMBER), "number")
-    return found.select(numbers("codes", "fetched").alias("numbers"))
+    found = _look_up(docs, frequent, words, "number", other_columns(docs, *_REPLACED), training.alias("training"))
+    sums = ["n_tokens", "n_known", "log_counts"]
+    return found.select("row", "training", *sums, numbers("codes", "fetched").alias("numbers"))
 
 
 def _look_up(docs: DataFrame, frequent: pa.Table, words: DataFrame, code: str, *kept: Column) -> DataFrame:

@@ -1,9 +1,11 @@
 """Exchange passes on Spark, over the stored pairs of neighbouring words. No pass reads a text.
 
-A pass turns the pairs into *contexts*, the counts of the classes beside each word, adds these up by block, and moves
-the block's words. Classes that are measured to be few enough are broadcast, and each piece of pairs looks up those of
-its neighbours. Otherwise they stay in a table by block, and each piece sends the classes of its own words to their
-neighbours, which shuffles more but holds nothing in one place. Both give the same classes.
+A pass turns the pairs into *contexts*, the counts of the classes beside each word, and moves the words by these.
+
+If the classes are measured to be few enough, they are broadcast. A task then moves the words of its blocks on the spot,
+and nothing is shuffled but the change in the class bigrams. Otherwise the classes stay in a table by block, and each
+piece of pairs sends those of its own words to their neighbours, which shuffles more but holds nothing in one place.
+Both give the same classes.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -14,13 +16,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.arrays import binary_array, flat_bytes, run_bounds
-from milepost.llm.exchange import FIRST_OPEN_CLASS, Turn, best_classes
+from milepost.llm.arrays import binary_array, bounds_of, expand, flat_bytes, run_bounds
+from milepost.llm.exchange import FIRST_OPEN_CLASS, GROUPS, Turn, best_classes
 from milepost.llm.tables import store
-from milepost.llm.word_pairs import AFTER, WordPairs, pieces_in
+from milepost.llm.word_pairs import AFTER, ITSELF, WordPairs, pieces_in
 from milepost.operators.skew import broadcast_bytes, join_many_to_one
 
 _Batches = Iterable[pa.RecordBatch]
@@ -42,6 +44,10 @@ class _Shape:
     def dtype(self) -> np.dtype:
         return np.min_scalar_type(self.n_classes).newbyteorder("<")
 
+    @property
+    def word_cells(self) -> int:
+        return 2 * (self.n_classes + 1)
+
     def words(self, block: int) -> np.ndarray:
         return np.arange(block, self.n_words, self.n_blocks)
 
@@ -49,7 +55,8 @@ class _Shape:
 def starting_classes(pairs: WordPairs, n_classes: int, given: Mapping[int, int]) -> "BroadcastClasses | TableClasses":
     """The ``given`` class for a few word numbers, and the last class for all others."""
     spark, shape = pairs.pieces.sparkSession, _Shape(pairs.n_words, pairs.n_blocks, n_classes)
-    if pairs.n_words * shape.dtype.itemsize <= broadcast_bytes(spark):
+    # Beside the classes, the contexts from each piece of a very common word come together: 12 bytes for each cell.
+    if pairs.n_words * shape.dtype.itemsize + pairs.n_common_pieces * 12 * shape.word_cells <= broadcast_bytes(spark):
         classes = np.full(pairs.n_words, n_classes - 1, shape.dtype)
         classes[list(given)] = list(given.values())
         return BroadcastClasses(pairs, shape, classes)
@@ -58,35 +65,41 @@ def starting_classes(pairs: WordPairs, n_classes: int, given: Mapping[int, int])
 
 
 class BroadcastClasses:
-    """Classes as one array by word number, which every task gets."""
+    """Classes as one array by word number, which is ``shared`` with every task."""
 
-    def __init__(self, pairs: WordPairs, shape: _Shape, classes: np.ndarray, change: tuple[Self, int] | None = None):
-        """With ``change``, the classes differ from some earlier ones only in one half of the words."""
+    def __init__(self, pairs: WordPairs, shape: _Shape, classes: np.ndarray, change: tuple[Self, Turn] | None = None):
+        """With ``change``, the classes differ from some earlier ones only in the words of one turn."""
         self._pairs, self._shape, self._classes = pairs, shape, classes
-        self._shared = pairs.pieces.sparkSession.sparkContext.broadcast(classes)
+        self.shared = pairs.pieces.sparkSession.sparkContext.broadcast(classes)
+        self._look_up = partial(_look_up_contexts, shape, self.shared)
         if change is None:
-            self.bigrams = _bigrams_from(self.contexts(None), shape)
+            self.bigrams = _summed(pairs.pieces, _chained(self._look_up, partial(_block_bigrams, shape)), shape)
         else:
-            earlier, half = change
-            moves = partial(_bigram_changes, shape, earlier._shared, self._shared)
-            self.bigrams = earlier.bigrams + _summed(pairs.half(half), moves, shape)
+            earlier, turn = change
+            moves = partial(_bigram_changes, shape, earlier.shared, self.shared)
+            self.bigrams = earlier.bigrams + _summed(pairs.of(turn), moves, shape)
 
-    def contexts(self, half: int | None) -> DataFrame:
-        return self._pairs.half(half).mapInArrow(partial(_look_up_contexts, self._shape, self._shared), _CONTEXTS)
+    def findings(self, turn: Turn) -> DataFrame:
+        """One row per piece: the new classes of a block's ordinary words, or some contexts of a very common word."""
+        pieces, move = self._pairs.of(turn), partial(_move_words, self._shape, self.bigrams, turn)
+        decided = pieces.where("common = 0").mapInArrow(_chained(self._look_up, move), _CLASSES)
+        undecided = pieces.where("common = 1").mapInArrow(self._look_up, _CONTEXTS).drop("classes")
+        return decided.unionByName(undecided, allowMissingColumns=True)
 
     def exchanged(self, turn: Turn) -> tuple[Self, int]:
-        blocks = _exchange(self.contexts(turn.remainder % 2), self._shape, self.bigrams, turn)
-        proposed, moved = self._classes.copy(), 0
-        for row in blocks.where("moved > 0").collect():
-            proposed[row.block :: self._shape.n_blocks] = np.frombuffer(row.classes, self._shape.dtype)
-            moved += row.moved
-        if not moved:
+        found, proposed, shape = self.findings(turn).toArrow(), self._classes.copy(), self._shape
+        for row in found.select(["block", "classes"]).drop_null().to_pylist():
+            proposed[row["block"] :: shape.n_blocks] = np.frombuffer(row["classes"], shape.dtype)
+        words, contexts = _word_totals(shape, found)
+        movers = turn.includes(words) & (proposed[words] >= FIRST_OPEN_CLASS)
+        proposed[words[movers]] = best_classes(contexts[movers], proposed[words[movers]], self.bigrams)
+        if not (moved := int((proposed != self._classes).sum())):
             return self, 0
-        return BroadcastClasses(self._pairs, self._shape, proposed, (self, turn.remainder % 2)), moved
+        return BroadcastClasses(self._pairs, shape, proposed, (self, turn)), moved
 
     def label(self, words: DataFrame) -> DataFrame:
         """Add the ``class`` of each row's ``number``."""
-        shared = self._shared
+        shared = self.shared
 
         @F.arrow_udf("int")
         def class_of(numbers: pa.Array) -> pa.Array:
@@ -100,18 +113,19 @@ class TableClasses:
 
     def __init__(self, pairs: WordPairs, shape: _Shape, blocks: DataFrame):
         self._pairs, self._shape, self._blocks = pairs, shape, blocks
-        self.bigrams = _bigrams_from(self.contexts(None), shape)
+        self.bigrams = _summed(self._contexts(Turn()), partial(_block_bigrams, shape), shape)
 
-    def contexts(self, half: int | None) -> DataFrame:
+    def _contexts(self, turn: Turn) -> DataFrame:
         pieces = self._pairs.pieces.join(self._blocks.drop("moved"), "block")
-        own = self._blocks if half is None else self._blocks.where(F.col("block") % 2 == half)
-        sent = pieces.mapInArrow(partial(_send_contexts, self._shape, half), _CONTEXTS)
-        return sent.unionByName(own.drop("moved"), allowMissingColumns=True)
+        own = self._blocks.where(_has_words_of(turn))
+        sent = pieces.mapInArrow(partial(_send_contexts, self._shape, turn), _CONTEXTS)
+        rows = sent.unionByName(own.drop("moved"), allowMissingColumns=True)
+        return rows.repartition("block").sortWithinPartitions("block")
 
     def exchanged(self, turn: Turn) -> tuple[Self, int]:
-        half = turn.remainder % 2
-        resting = self._blocks.where(F.col("block") % 2 != half).withColumn("moved", F.lit(0))
-        blocks = store(_exchange(self.contexts(half), self._shape, self.bigrams, turn).union(resting), "classes")
+        resting = self._blocks.where(~_has_words_of(turn)).withColumn("moved", F.lit(0))
+        decided = self._contexts(turn).mapInArrow(partial(_move_words, self._shape, self.bigrams, turn), _CLASSES)
+        blocks = store(decided.union(resting), "classes")
         moved = blocks.agg(F.sum("moved")).first()[0]
         return TableClasses(self._pairs, self._shape, blocks) if moved else self, moved
 
@@ -121,16 +135,12 @@ class TableClasses:
         return join_many_to_one(words, listed, ["number"])
 
 
-def _by_block(contexts: DataFrame) -> DataFrame:
-    return contexts.repartition("block").sortWithinPartitions("block")
-
+def _has_words_of(turn: Turn) -> Column:
+    return (F.col("block") % GROUPS).isin(turn.groups())
 
-def _exchange(contexts: DataFrame, shape: _Shape, bigrams: np.ndarray, turn: Turn) -> DataFrame:
-    return _by_block(contexts).mapInArrow(partial(_move_words, shape, bigrams, turn), _CLASSES)
 
-
-def _bigrams_from(contexts: DataFrame, shape: _Shape) -> np.ndarray:
-    return _summed(_by_block(contexts), partial(_block_bigrams, shape), shape)
+def _chained(first: Callable, second: Callable) -> Callable:
+    return lambda batches: second(first(batches))
 
 
 def _summed(rows: DataFrame, terms: Callable[[_Batches], Iterator[np.ndarray]], shape: _Shape) -> np.ndarray:
@@ -157,25 +167,28 @@ def _list_words(shape: _Shape, batches: _Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _look_up_contexts(shape: _Shape, shared: Broadcast, batches: _Batches) -> Iterator[pa.RecordBatch]:
+    # One more entry, which ITSELF points at, puts a word beside itself into the last column.
+    columns = np.append(shared.value, shape.dtype.type(shape.n_classes))
     for piece in pieces_in(batches):
-        beside = shared.value.take(piece.neighbours)
-        beside[piece.neighbours == piece.words(shape.n_blocks)] = shape.n_classes
-        counts = np.bincount(piece.cells * (shape.n_classes + 1) + beside, piece.counts)
-        cells = np.flatnonzero(counts)
+        cells = np.repeat(np.arange(len(piece.sizes)) * (shape.n_classes + 1), piece.sizes)
+        cells += columns.take(piece.neighbours)
+        counts = np.bincount(cells, piece.counts)
+        cells = np.flatnonzero(counts > 0)
         arrays = cells.astype("<i4"), counts[cells].astype("<i8"), shared.value[piece.block :: shape.n_blocks]
         packed = ([values.tobytes()] for values in arrays)
         yield pa.record_batch([[piece.block], *packed], ["block", "cells", "counts", "classes"])
 
 
-def _send_contexts(shape: _Shape, half: int | None, batches: _Batches) -> Iterator[pa.RecordBatch]:
+def _send_contexts(shape: _Shape, turn: Turn, batches: _Batches) -> Iterator[pa.RecordBatch]:
     """A word that has a neighbour on one side is that neighbour's context on the other."""
     for batch in batches:
         for piece, classes in zip(pieces_in([batch]), batch["classes"].to_pylist()):
-            beside = np.frombuffer(classes, shape.dtype)[piece.cells >> 1]
-            beside[piece.neighbours == piece.words(shape.n_blocks)] = shape.n_classes
-            places, blocks = np.divmod(piece.neighbours.astype(np.int64), shape.n_blocks)
-            cells = blocks << 32 | (2 * places + 1 - piece.cells % 2) * (shape.n_classes + 1) + beside
-            wanted = slice(None) if half is None else blocks % 2 == half
+            (own, side), repeats = np.divmod(expand(piece.sizes)[0], 2), piece.neighbours == ITSELF
+            columns = np.where(repeats, shape.n_classes, np.frombuffer(classes, shape.dtype)[own])
+            neighbours = np.where(repeats, shape.words(piece.block)[own], piece.neighbours)
+            places, blocks = np.divmod(neighbours, shape.n_blocks)
+            cells = blocks << 32 | (2 * places + 1 - side) * (shape.n_classes + 1) + columns
+            wanted = turn.includes(neighbours)
             cells, which = np.unique(cells[wanted], return_inverse=True)
             bounds, counts = run_bounds(cells >> 32), np.bincount(which, piece.counts[wanted])
             packed = (binary_array(values, bounds) for values in (cells.astype("<i4"), counts.astype("<i8")))
@@ -202,9 +215,21 @@ def _block_totals(shape: _Shape, batches: _Batches) -> Iterator[tuple[int, np.nd
         yield block, classes, contexts
 
 
+def _word_totals(shape: _Shape, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The words that have contexts in the rows of any blocks, and their sums."""
+    (cells, bounds), counts = flat_bytes(rows["cells"]), flat_bytes(rows["counts"])[0].view("<i8")
+    places, cells = np.divmod(cells.view("<i4"), shape.word_cells)
+    blocks = np.repeat(rows["block"].to_numpy(), np.diff(bounds) // 4)
+    words, which = np.unique(places * shape.n_blocks + blocks, return_inverse=True)
+    contexts = np.bincount(which * shape.word_cells + cells, counts, len(words) * shape.word_cells)
+    return words, contexts.reshape(len(words), 2, shape.n_classes + 1)
+
+
 def _move_words(shape: _Shape, bigrams: np.ndarray, turn: Turn, batches: _Batches) -> Iterator[pa.RecordBatch]:
+    """Move the words whose turn it is, of those that have their contexts here."""
     for block, classes, contexts in _block_totals(shape, batches):
-        movers, chosen = turn.includes(shape.words(block)) & (classes >= FIRST_OPEN_CLASS), classes.copy()
+        movers = turn.includes(shape.words(block)) & (classes >= FIRST_OPEN_CLASS) & contexts[:, AFTER].any(axis=1)
+        chosen = classes.copy()
         chosen[movers] = best_classes(contexts[movers], classes[movers], bigrams)
         yield pa.record_batch({"block": [block], "classes": [chosen.tobytes()], "moved": [(chosen != classes).sum()]})
 
@@ -219,9 +244,10 @@ def _bigram_changes(shape: _Shape, old: Broadcast, new: Broadcast, batches: _Bat
     """From the pairs of the words that have moved. If both words of a pair have, it counts under the first."""
     has_moved = old.value != new.value
     for piece in pieces_in(batches):
-        words = piece.words(shape.n_blocks)
-        some = np.flatnonzero(has_moved.take(words))
-        words, neighbours, leads = words[some], piece.neighbours[some], piece.cells[some] % 2 == AFTER
+        owners = np.repeat(shape.words(piece.block), 2)[: len(piece.sizes)]
+        cell, nth = expand(piece.sizes * has_moved[owners])
+        some, words, leads = bounds_of(piece.sizes)[cell] + nth, owners[cell], cell & 1 == AFTER
+        neighbours = np.where(piece.neighbours[some] == ITSELF, words, piece.neighbours[some])
         counts = piece.counts[some] * (leads | ~has_moved.take(neighbours))
         first, second = np.where(leads, words, neighbours), np.where(leads, neighbours, words)
         for classes, sign in ((new.value, 1), (old.value, -1)):

@@ -1,9 +1,9 @@
 """The distinct pairs of neighbouring words of a corpus, counted once and stored by word.
 
 Words are numbered from 0 and dealt out to *blocks*. A block lists, for each of its words, every neighbour on either
-side with their count, so each pair is listed under both its words. The block of a very common word is cut into
-*pieces* by the neighbours, and a piece is one row of packed arrays. How many rows there are depends on the corpus
-alone, not on how it is partitioned.
+side with their count, so each pair is listed under both its words. A *piece* is one row of packed arrays: each block
+has one for its ordinary words, and a very common word has pieces of its own, cut by its neighbours. How many rows there
+are depends on the corpus alone, not on how it is partitioned.
 """
 
 import math
@@ -13,50 +13,65 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.arrays import binary_array, flat_bytes, run_bounds, text_portions, whole_groups
+from milepost.llm.arrays import binary_array, bounds_of, flat_bytes, run_bounds, text_portions, whole_groups
+from milepost.llm.exchange import GROUPS, Turn
 from milepost.llm.tables import CODEC, sparing_disk
+from milepost.operators.skew import shuffle_partitions
 from milepost.workspace import new_folder
 
 AFTER, BEFORE = range(2)
+ITSELF = -1
 
 _WORDS_PER_BLOCK = 4096
 _TOKENS_PER_PIECE = 1 << 19
-_PIECES_PER_FILE = 16
-_BYTES_AT_ONCE = 6 << 20
-_ARRAYS = ["cells", "neighbours", "counts"]
-_PACKED = ", ".join(f"{name} binary" for name in _ARRAYS)
+_PIECES_PER_FILE = 32
+
+# A cell, a neighbour and a count from so many pairs fit 64 bits together, and so are sorted as one number.
+_COUNT_BITS = 19
+_PAIRS_AT_ONCE = (1 << _COUNT_BITS) - 1
+
+# A word is very common if it would fill this share of a piece, and is among so many of the commonest.
+_COMMON_SHARE, _MOST_COMMON_WORDS = 1 / 8, 1 << 18
+
+# The packed arrays of a row on its way to a piece, and of a piece. A count of 0 stands for the next large one.
+_SENT = {"cells": "<u2", "neighbours": "<i4", "counts": "<u4"}
+_STORED = {"sizes": "<i4", "neighbours": "<i4", "counts": "u1", "large_counts": "<i8"}
 
 
 @dataclass(frozen=True)
 class WordPairs:
     """The stored ``pieces`` of ``n_words`` words. Word w is the (w // n_blocks)th of block w % n_blocks.
 
-    The number of blocks is even, so the even and the odd words each have their ``half`` of the table.
+    The table is partitioned by the ``group`` of the words, and by whether they are very ``common``. These have
+    ``n_common_pieces`` in all.
     """
 
     pieces: DataFrame
     n_words: int
     n_blocks: int
+    n_common_pieces: int
 
-    def half(self, half: int | None) -> DataFrame:
-        return self.pieces if half is None else self.pieces.where(F.col("half") == half)
+    def of(self, turn: Turn) -> DataFrame:
+        """The pieces that the words of a turn are in."""
+        return self.pieces.where(F.col("group").isin(turn.groups()))
 
 
 class Piece(NamedTuple):
-    """Some pairs of a ``block``. A cell is twice the word's place in the block, plus the side of the neighbour."""
+    """Some pairs of a ``block`` by *cell*, which is twice a word's place in the block plus the side of its neighbours.
+
+    Each cell has as many ``neighbours`` and ``counts`` as ``sizes`` says. A word beside itself is ``ITSELF``.
+    """
 
     block: int
-    cells: np.ndarray
+    sizes: np.ndarray
     neighbours: np.ndarray
     counts: np.ndarray
 
-    def words(self, n_blocks: int) -> np.ndarray:
-        return (self.cells >> 1) * n_blocks + self.block
-
 
 def count_pairs(corpus: DataFrame, words: DataFrame, n_words: int, piece_tokens: int = _TOKENS_PER_PIECE) -> WordPairs:
     """Store the pairs of a corpus, in pieces that each stand for about ``piece_tokens`` tokens at most.
@@ -64,69 +79,85 @@ def count_pairs(corpus: DataFrame, words: DataFrame, n_words: int, piece_tokens:
     Each row of ``corpus`` has a text's ``numbers``, as little-endian 32-bit integers that close with the end, which
     also stands before the text's first word. ``words`` tells the ``count`` of each ``number``.
     """
-    spark, n_blocks = corpus.sparkSession, 2 * math.ceil(n_words / (2 * _WORDS_PER_BLOCK))
-    # Numbers have 31 bits, so there are at most 524,288 blocks.
-    masses = words.groupBy(F.col("number") % n_blocks).sum("count").toArrow()
-    shares = np.ones(n_blocks, np.int32)
-    shares[masses[0].to_numpy()] = -(masses[1].to_numpy() // -piece_tokens)
-    dealt = corpus.mapInArrow(partial(_deal_pairs, shares), f"piece long, {_PACKED}").repartition("piece")
-    pieces = dealt.sortWithinPartitions("piece").mapInArrow(partial(_add_up, n_blocks), f"block long, {_PACKED}")
-    pieces, path = pieces.withColumn("half", F.col("block") % 2), new_folder(spark, "word-pairs")
+    spark, heavy = corpus.sparkSession, words.groupBy("number").agg(F.sum("count").alias("count"))
+    heavy = heavy.where(F.col("count") > _COMMON_SHARE * piece_tokens).orderBy(F.desc("count"), "number")
+    common, counts = (column.to_numpy() for column in heavy.limit(_MOST_COMMON_WORDS).toArrow())
+    shares, ordinary_tokens = -(counts // -piece_tokens), (words.agg(F.sum("count")).first()[0] or 0) - counts.sum()
+    wanted = min(n_words, max(n_words / _WORDS_PER_BLOCK, ordinary_tokens / piece_tokens))
+    n_blocks = GROUPS * math.ceil(wanted / GROUPS)
+    deal = partial(_deal_pairs, n_blocks, common, shares)
+    # A task gets pieces of only one group, and so writes few files.
+    tasks = GROUPS * math.ceil(shuffle_partitions(spark) / GROUPS)
+    task = F.expr(f"int(if(piece < {n_blocks}, block, block % {GROUPS} + {GROUPS} * piece) % {tasks})")
+    dealt = corpus.mapInArrow(deal, _schema(_SENT)).repartitionById(tasks, task)
+    pieces = dealt.sortWithinPartitions("piece").mapInArrow(_add_up, _schema(_STORED))
+    pieces = pieces.selectExpr("block", *_STORED, f"block % {GROUPS} AS group", f"int(piece >= {n_blocks}) AS common")
+    writer, path = pieces.write.option("maxRecordsPerFile", _PIECES_PER_FILE), new_folder(spark, "word-pairs")
     with sparing_disk(spark):
-        pieces.write.option("maxRecordsPerFile", _PIECES_PER_FILE).parquet(path, partitionBy="half", compression=CODEC)
-    return WordPairs(spark.read.schema(pieces.schema).parquet(path), n_words, n_blocks)
+        writer.parquet(path, partitionBy=["group", "common"], compression=CODEC)
+    return WordPairs(spark.read.schema(pieces.schema).parquet(path), n_words, n_blocks, int(shares.sum()))
 
 
 def pieces_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
     """The stored rows, unpacked."""
     for batch in batches:
-        for block, *packed in zip(batch["block"].to_pylist(), *(batch[name] for name in _ARRAYS)):
-            cells, neighbours, counts = (value.as_buffer() for value in packed)
-            cells = np.frombuffer(cells, "<u2").astype(np.int32)
-            counts = np.frombuffer(counts, f"<u{len(counts) // len(cells)}")
-            yield Piece(block, cells, np.frombuffer(neighbours, "<i4"), counts)
+        for block, *packed in zip(batch["block"].to_pylist(), *(batch[name] for name in _STORED)):
+            buffers = (value.as_buffer() for value in packed)
+            sizes, neighbours, small, large = map(np.frombuffer, buffers, _STORED.values())
+            counts = small.astype(float)
+            counts[small == 0] = large
+            yield Piece(block, sizes, neighbours, counts)
 
 
-def _sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Whole texts back to back. Read as a ring, each text follows an end."""
-    waiting, size = [], 0
+def _adjacent_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Every token in the lower half of a number and the one before in the upper, ``_PAIRS_AT_ONCE`` at a time."""
+    waiting = np.zeros(0, "<i8")
     for batch in batches:
-        for part in text_portions(batch["numbers"], _BYTES_AT_ONCE):
-            waiting.append(flat_bytes(batch["numbers"][part])[0])
-            if (size := size + len(waiting[-1])) >= _BYTES_AT_ONCE:
-                yield np.concatenate(waiting).view("<i4")
-                waiting, size = [], 0
-    if waiting:
-        yield np.concatenate(waiting).view("<i4")
-
-
-def _deal_pairs(shares: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the pairs of some texts at a time, and send each piece its own as one row."""
-    for numbers in _sequences(batches):
-        pairs, counts = np.unique(np.roll(numbers, 1).astype("<i8") << 32 | numbers, return_counts=True)
-        second, first = pairs.view("<i4").reshape(-1, 2).T
-        neighbours = np.concatenate([second, first])
-        places, blocks = np.divmod(np.concatenate([first, second]), len(shares))
-        cells = (2 * places).astype("<u2")
-        cells[len(pairs) :] += BEFORE
-        pieces = blocks + np.int64(len(shares)) * (neighbours % shares.take(blocks))
-        order = np.argsort(pieces.astype(np.min_scalar_type(pieces.max())), kind="stable")
-        bounds = run_bounds(pieces.take(order))
-        arrays = (cells, neighbours, np.tile(counts.astype("<u4"), 2))
-        columns = [binary_array(values.take(order), bounds) for values in arrays]
-        yield pa.record_batch([pieces[order[bounds[:-1]]], *columns], ["piece", *_ARRAYS])
-
-
-def _add_up(n_blocks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per piece, with its counts in as few bytes as the largest needs."""
+        for part in text_portions(batch["numbers"], 4 * _PAIRS_AT_ONCE):
+            # Read as a ring, each text follows an end.
+            numbers = flat_bytes(batch["numbers"][part])[0].view("<i4")
+            waiting = np.append(waiting, np.roll(numbers, 1).astype("<i8") << 32 | numbers)
+            *full, waiting = np.split(waiting, range(_PAIRS_AT_ONCE, len(waiting), _PAIRS_AT_ONCE))
+            yield from full
+    if len(waiting):
+        yield waiting
+
+
+def _deal_pairs(
+    n_blocks: int, common: np.ndarray, shares: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Count the pairs of some texts at a time, and send each piece its own as one row per side."""
+    index, first_pieces = pd.Index(common), n_blocks + bounds_of(shares)
+    for adjacent in _adjacent_tokens(batches):
+        pairs, counts = np.unique(adjacent, return_counts=True)
+        (second, first), counts = pairs.view("<i4").reshape(-1, 2).T.copy(), counts.astype(_SENT["counts"])
+        for side, words, neighbours in ((AFTER, first, second), (BEFORE, second, first)):
+            places, ranks = words // n_blocks, index.get_indexer(words)
+            blocks, split = words - places * n_blocks, np.flatnonzero(ranks >= 0)
+            pieces, ranks = blocks.astype(np.min_scalar_type(first_pieces[-1])), ranks.take(split)
+            pieces[split] = first_pieces.take(ranks) + neighbours.take(split) % shares.take(ranks)
+            order = np.argsort(pieces, kind="stable")
+            bounds = run_bounds(pieces.take(order))
+            keys = (values[order[bounds[:-1]]].astype(np.int64) for values in (pieces, blocks))
+            arrays = (2 * places + side).astype(_SENT["cells"]), np.where(first == second, ITSELF, neighbours), counts
+            packed = (binary_array(values.take(order), bounds) for values in arrays)
+            yield pa.record_batch([*keys, *packed], ["piece", "block", *_SENT])
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per piece, with each of its pairs once."""
     for rows, bounds in whole_groups(batches, ["piece"]):
         for sent in (rows[first:end] for first, end in zip(bounds, bounds[1:])):
-            cells, neighbours, counts = (flat_bytes(sent[name])[0] for name in _ARRAYS)
-            pairs = cells.view("<u2").astype(np.int64) << 32 | neighbours.view("<i4")
-            order = np.argsort(pairs)
-            starts = run_bounds(pairs.take(order))[:-1]
-            pairs, totals = pairs[order[starts]], np.add.reduceat(counts.view("<u4")[order], starts, dtype=np.uint64)
-            width = np.min_scalar_type(totals.max()).itemsize
-            arrays = ((pairs >> 32).astype("<u2"), pairs.astype("<i4"), totals.astype(f"<u{width}"))
-            block = sent["piece"][0].as_py() % n_blocks
-            yield pa.record_batch([[block], *([values.tobytes()] for values in arrays)], ["block", *_ARRAYS])
+            cells, neighbours, counts = (flat_bytes(sent[name])[0].view(kind) for name, kind in _SENT.items())
+            entries = np.sort((cells.astype(np.uint64) << 32 | neighbours.view("<u4")) << _COUNT_BITS | counts)
+            lasts = run_bounds(entries >> _COUNT_BITS)[1:] - 1
+            pairs, running = entries.take(lasts) >> _COUNT_BITS, np.cumsum(entries & _PAIRS_AT_ONCE).view(np.int64)
+            totals = np.diff(running.take(lasts), prepend=0)
+            keys, is_large = ([sent[name][0].as_py()] for name in ("piece", "block")), totals > 0xFF
+            arrays = np.bincount((pairs >> 32).view(np.int64)), pairs, totals * ~is_large, totals[is_large]
+            packed = ([values.astype(kind).tobytes()] for values, kind in zip(arrays, _STORED.values()))
+            yield pa.record_batch([*keys, *packed], ["piece", "block", *_STORED])
+
+
+def _schema(arrays: Iterable[str]) -> str:
+    return ", ".join(["piece long", "block long", *(f"{name} binary" for name in arrays)])

@@ -8,15 +8,17 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.llm import exchange, jobs
 from milepost.llm.exchange import END_CLASS, RARE_CLASS
-from milepost.llm.language_model import fit_class_model, score_texts
+from milepost.llm.language_model import fit_and_score, fit_class_model, score_texts
 from milepost.llm.word_classes import BroadcastClasses, TableClasses, starting_classes
 from milepost.llm.word_pairs import count_pairs
 from milepost.operators.skew import BROADCAST_BYTES
 from milepost.session import session_settings
 from tests.llm.support import by_id, collected, documents, odd_rows, texts_of
+from tests.support import assert_same_rows, rows_of
 
 
 def tokens_of(text):
@@ -108,7 +110,7 @@ def numbered_corpus(spark, texts, parts):
     return corpus.repartition(parts), spark.createDataFrame(list(enumerate(counts.tolist())), "number int, count long")
 
 
-@pytest.mark.parametrize(("limit", "holder"), [("1000", BroadcastClasses), ("0", TableClasses)])
+@pytest.mark.parametrize(("limit", "holder"), [("100000", BroadcastClasses), ("0", TableClasses)])
 def test_a_pass_moves_each_word_to_where_trying_every_class_would(spark, small_batches, limit, holder):
     chance, n_words = np.random.default_rng(0), 60
     # Low numbers are common, and some words stand beside themselves.
@@ -117,13 +119,15 @@ def test_a_pass_moves_each_word_to_where_trying_every_class_would(spark, small_b
     text, start = np.concatenate(texts), np.array([END_CLASS, RARE_CLASS, *chance.integers(2, 7, n_words - 2)])
     corpus, words = numbered_corpus(spark, texts, 3)
     with session_settings(spark, {BROADCAST_BYTES: limit}):
-        pairs = count_pairs(corpus, words, n_words, piece_tokens=100)
+        pairs = count_pairs(corpus, words, n_words, piece_tokens=120)
         before = starting_classes(pairs, 7, dict(enumerate(start.tolist())))
-        after, moved = before.exchanged(exchange.Turn(2, 1))
+        after, moved = before.exchanged(turn := exchange.Turn(sweep=3).halves()[0])
     found = np.array([row["class"] for row in after.label(words).orderBy("number").collect()])
-    assert isinstance(after, holder) and pairs.pieces.count() > 8 and moved == (found != start).sum() > 10
+    assert pairs.n_common_pieces > (np.bincount(text) > 15).sum()
+    assert isinstance(after, holder) and moved == (found != start).sum() > 10
     for word in range(n_words):
-        assert found[word] in (best_by_trying_each(text, start, word, 7) if word % 2 and word > 1 else {start[word]})
+        moves = word > 1 and turn.includes(word)
+        assert found[word] in (best_by_trying_each(text, start, word, 7) if moves else {start[word]})
     assert (before.bigrams == bigrams_of(text, start, 7)).all() and (after.bigrams == bigrams_of(text, found, 7)).all()
 
 
@@ -135,7 +139,7 @@ def test_the_rows_of_a_pass_do_not_depend_on_the_partitions(spark):
         with session_settings(spark, settings):
             pairs = count_pairs(*numbered_corpus(spark, texts, parts), 20_000)
             classes = starting_classes(pairs, 4, {word: word % 3 for word in range(20_000)})
-            rows.append(classes.contexts(0).count())
+            rows += [classes.findings(exchange.Turn().halves()[0]).count()] if limit != "0" else []
         assert (classes.bigrams == bigrams_of(text, np.arange(20_000) % 3, 4)).all()
     assert rows[0] == rows[1] == pairs.n_blocks / 2
 
@@ -162,6 +166,16 @@ def test_odd_rows_are_scored_by_the_formulas_with_most_words_not_broadcast(spark
         assert row["perplexity"] == pytest.approx(10 ** (-row["score"] / len(tokens)))
 
 
+@pytest.mark.parametrize("limit", ["100000", "0"])
+def test_fitting_and_scoring_at_once_equals_one_after_the_other(spark, limit):
+    docs, training = documents(spark, odd_rows()), F.col("doc_id") != 6
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
+        model, scored = fit_and_score(docs, training, n_classes=6, passes=2)
+    alone = fit_class_model(docs.where(training), n_classes=6, passes=2)
+    assert classes_of(model) == classes_of(alone)
+    assert_same_rows(rows_of(scored), rows_of(score_texts(docs, alone)))
+
+
 def test_a_model_of_no_documents_knows_no_token(spark):
     model = fit_class_model(documents(spark, []))
     row = score_texts(documents(spark, [(1, "two words")]), model).first()
