@@ -104,7 +104,7 @@ def posting_lists(docs: DataFrame, conditions: Sequence[Column], part: Column, r
     )
     offset = (F.col("id") % range_ids).cast("int")
     lists = (F.sort_array(F.collect_list(F.when(F.col("meets")[number], offset))) for number in range(len(conditions)))
-    ranges = store(numbered, "verdicts").groupBy("part", F.expr(f"id DIV {range_ids} AS range"))
+    ranges = store(numbered, "outcomes").groupBy("part", F.expr(f"id DIV {range_ids} AS range"))
     return ranges.agg(F.count("*").alias("documents"), F.array(*lists).alias("lists"))
 
 

@@ -66,7 +66,7 @@ orders(filter_order) AS (
     SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole,
            regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), verdicts AS (
+), outcomes AS (
     SELECT part,
            doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
            doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
@@ -78,7 +78,7 @@ orders(filter_order) AS (
     FROM texts
 ), fates AS (
     SELECT *, contains(fails, letter) AS failing, translate(fails, left(filter_order, step - 1), '') != fails AS gone
-    FROM verdicts, steps
+    FROM outcomes, steps
 )
 SELECT part, filter_order, step,
        count(*) FILTER (NOT gone AND NOT failing) AS kept,

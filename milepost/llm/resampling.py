@@ -5,7 +5,7 @@ count as often as the line occurs, and its weight is joined back to the document
 line feed belong to no line; they are taken from the words at the lines' edges and added per document.
 
 A common line is pooled in each task before the shuffle, and spread over many tasks where its weight is joined back.
-Only one number per bucket reaches the driver.
+Only one number per bucket is collected.
 """
 
 import math
