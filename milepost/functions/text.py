@@ -7,6 +7,10 @@ from milepost.functions.sql import literal
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 _NUMBER = r"\A[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\z"
+
+# Spark also casts padded and hexadecimal numbers, 1d, 1f, nan and inf. Each has one of these characters.
+_OF_UNUSUAL_NUMBERS = r"[\x00-\x20\x7FdDfFnNxX]"
+
 _FIELD_AND_COMMA = r'\G((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 _QUOTED_AND_REST = r'(?s)\A(?:"((?:[^"]++|"")*+)")?+(.*+)'
 
@@ -53,17 +57,27 @@ def is_unreadable_number(field: str) -> str:
     return f"coalesce(NOT {typed(field, 'string')} RLIKE {literal(_NUMBER)}, false)"
 
 
-def typed(field: str, kind: str) -> str:
+def is_safe_to_cast(record: str) -> str:
+    """Whether a plain cast of any of a record's fields gives a number only if it is in a usual notation."""
+    return f"NOT {record} RLIKE {literal(_OF_UNUSUAL_NUMBERS)}"
+
+
+def typed(field: str, kind: str, safe: str | None = None) -> str:
     """A field as string, double, bigint or geometry; null if missing, or if a number is in no usual notation.
 
     Whole numbers are truncated toward zero, as exports write codes like ``2.0``. They go through a
-    decimal so that ids beyond 53 bits stay exact.
+    decimal so that ids beyond 53 bits stay exact. ``safe`` names a column that tells whether the field's
+    record ``is_safe_to_cast``, which spares matching its numbers one by one.
     """
     if kind == GEOMETRY:
         return from_wkt(typed(field, "string"))
     if kind == "string":
         return f"if({field} IN ({', '.join(map(literal, MISSING_WORDS))}), NULL, {field})"
-    number = f"if({field} RLIKE {literal(_NUMBER)}, try_cast({field} AS double), NULL)"
+    worth_casting = f"{field} RLIKE {literal(_NUMBER)}"
+    if safe:
+        # A cast that fails is slow, and empty fields are common.
+        worth_casting = f"if({safe}, {field} != '', {worth_casting})"
+    number = f"if({worth_casting}, try_cast({field} AS double), NULL)"
     if kind == "double":
         return number
     if kind == "bigint":

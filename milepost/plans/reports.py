@@ -18,10 +18,10 @@ from milepost.workspace import materialize, new_folder
 
 def assignment_rows(outputs: ModelOutputs, settings: ReportSettings) -> DataFrame:
     modes = settings.network_modes
-    passengers = outputs.passengers(settings.transit_modes) if settings.transit_modes else None
-    return assignment.assignment_report(
-        outputs.links(), outputs.volumes(modes), outputs.times(modes), passengers, settings
-    )
+    readers = [outputs.links, partial(outputs.volumes, modes), partial(outputs.times, modes)]
+    if settings.transit_modes:
+        readers.append(partial(outputs.passengers, settings.transit_modes))
+    return assignment.assignment_report(*concurrently(outputs.spark, *readers), settings=settings)
 
 
 def trip_rows(outputs: ModelOutputs, settings: ReportSettings) -> DataFrame:

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.sql import literal, quoted
-from milepost.functions.text import csv_fields, ends_inside_quotes, is_unreadable_number, typed, without_byte_order_mark
+from milepost.functions.text import (
+    csv_fields,
+    ends_inside_quotes,
+    is_safe_to_cast,
+    is_unreadable_number,
+    typed,
+    without_byte_order_mark,
+)
 from milepost.operators.skew import join_lookup
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.sources.discovery import FileTree
@@ -45,7 +52,8 @@ class CsvFiles:
         is_open, is_early = ends_inside_quotes("record"), "position.split = 0 AND trim(record) != ''"
         telling = self._lines.where(f"{is_early} OR {is_open}").groupBy("path")
         header = F.expr(f"min_by(record, position) FILTER (WHERE {is_early}) AS header")
-        skimmed = telling.agg(header, F.expr(f"bool_or({is_open}) AS spans_lines"))
+        # With a set among the aggregates Spark hashes the paths. For the header alone it would sort the lines.
+        skimmed = telling.agg(header, F.expr(f"size(collect_set(if({is_open}, true, NULL))) > 0 AS spans_lines"))
         self._skimmed = materialize(files.join(skimmed, "path", "left").fillna({"spans_lines": False}), "csv-headers")
         kinds = (f"bool_or({kind})" for kind in ("spans_lines", "NOT spans_lines", ends_inside_quotes("header")))
         self._spanning, self._plain, self._open_header = self._skimmed.selectExpr(*kinds).first()
@@ -83,6 +91,7 @@ class CsvFiles:
             spanning = of_files(self._records.rows, "spans_lines")
             records = spanning if records is None else records.union(spanning)
         columns = (f"{_column(name, layout, settings.strict)} AS {quoted(name)}" for name in layout.types)
+        records = records.selectExpr("*", f"{is_safe_to_cast('record')} AS safe_to_cast")
         # Spark pushes no filter through a generator. Past a plain column, each would split the record anew.
         split = records.selectExpr("*", f"explode_outer(array({csv_fields('record')})) AS fields")
         return split.selectExpr(*columns, "scenario", "file_name", "struct(path, position) AS position")
@@ -105,7 +114,7 @@ class CsvFiles:
 
 def _column(name: str, layout: Layout, strict: bool) -> str:
     field = f"get(fields, positions[{list(layout.types).index(name)}])"
-    value = typed(field, layout.types[name])
+    value = typed(field, layout.types[name], "safe_to_cast")
     if not (strict and name in layout.numeric):
         return value
     complaint = f"format_string('Unreadable number %s in column %s of %s', {field}, {literal(name)}, path)"

@@ -6,6 +6,7 @@ and the result is a table. So more scenarios take no more calls to Spark, and no
 
 from collections.abc import Callable
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,7 @@ class FileTree:
         self.root = root
         self._wanted = wanted
         self._scans: dict[str | None, DataFrame] = {}
+        self._listing = Lock()
 
     def files(self) -> DataFrame:
         """Each file's ``path`` as a URI, its ``names`` from the root down, its ``size_bytes`` and ``modified``."""
@@ -53,8 +55,9 @@ class FileTree:
         """
         if not self._entries:
             return self.root.spark.createDataFrame([], _LINES).limit(0)
-        if separator not in self._scans:
-            self._scans[separator] = self._load("text", **({"lineSep": separator} if separator else {}))
+        with self._listing:
+            if separator not in self._scans:
+                self._scans[separator] = self._load("text", **({"lineSep": separator} if separator else {}))
         scan = self._scans[separator].where(_narrowed_to(files, "_metadata.file_path"))
         places = ["_metadata.file_block_start AS split", "monotonically_increasing_id() AS place"]
         return scan.selectExpr("_metadata.file_path AS path", *places, "value AS line")

@@ -5,6 +5,7 @@ A file may be compressed, as in ``joined_trips.csv.gz``, or be a folder of parts
 
 from collections.abc import Sequence
 from functools import cached_property
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,17 +29,24 @@ _COMPRESSION = r"\.(gz|bz2|zst)$"
 class ScenarioFolders:
     """The folders directly under ``root``: those of the given ``scenarios``, or all that hold a file of a model run.
 
-    They are listed once, into the workspace in which they are first used. An empty file counts as missing.
+    They are listed once, into the workspace in which they are first used, even if several threads read tables at the
+    same time. An empty file counts as missing.
     """
 
     def __init__(self, root: StoragePath, scenarios: Sequence[str] | None = None):
         self.root = root
         self._chosen = None if scenarios is None else list(dict.fromkeys(scenarios))
         self._tree = FileTree(root, _may_be_a_scenario if scenarios is None else set(scenarios).__contains__)
+        self._listing = Lock()
 
-    @cached_property
+    @property
     def files(self) -> DataFrame:
         """One row per file of a model run, or part of one: its ``scenario``, its ``file_name`` and where it lies."""
+        with self._listing:
+            return self._files
+
+    @cached_property
+    def _files(self) -> DataFrame:
         if nested := [scenario for scenario in self._chosen or () if "/" in scenario]:
             raise InputError(f"The scenario folder {nested[0]} must lie directly under the root")
         found = _csv_files(self._tree, depth=1)

@@ -5,13 +5,14 @@ import csv
 import gzip
 import io
 import random
-from itertools import islice, permutations
+import re
+from itertools import islice, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from milepost.plans import folders
-from milepost.session import session_settings
+from milepost.session import concurrently, session_settings
 from milepost.sources.csv_files import CsvFiles, InputError
 from milepost.sources.discovery import FileTree
 from milepost.sources.folders import ScenarioFolders
@@ -53,6 +54,28 @@ def test_more_folders_take_no_more_calls_to_the_jvm(spark, tmp_path, monkeypatch
     assert 0 < counts[1] <= counts[0]
 
 
+def test_tables_that_are_read_side_by_side_share_their_listings(spark, tmp_path, monkeypatch):
+    write_headers(tmp_path / "base")
+    load, listings = StoragePath.load, []
+    monkeypatch.setattr(StoragePath, "load", lambda *arguments: listings.append(1) or load(*arguments))
+    ModelOutputs(spark, str(tmp_path)).links()
+    for_one_table, outputs = len(listings), ModelOutputs(spark, str(tmp_path))
+    listings.clear()
+    concurrently(spark, outputs.links, outputs.volumes, outputs.trips, outputs.persons)
+    assert 0 < len(listings) == for_one_table
+
+
+def test_only_the_usual_notations_are_numbers_whatever_else_a_record_holds(spark, tmp_path):
+    # Deliberately corrupted numbers, made up for this test.
+    short = ("".join(letters) for size in range(5) for letters in product("1.eE+-_d ", repeat=size))
+    fields = [*short, "0x1p3", "0X1P3", "1f", "1F", "1D", "inf", "-Infinity", "NAN", "1\t", "\x011", "1\x7f", "١", "1L"]
+    ids = {f"{prefix}{number}": field for number, field in enumerate(fields) for prefix in ("", "link ")}
+    write_text(tmp_path / "base" / "link_table.csv", LINK_HEADER + "".join(f"{key},{ids[key]},1,1\n" for key in ids))
+    usual = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    found = rows_of(ModelOutputs(spark, str(tmp_path)).links().select("id", "length"))
+    assert dict(found) == {key: float(field) if usual.fullmatch(field) else None for key, field in ids.items()}
+
+
 def test_discovery_gives_a_table_of_scenarios_and_files(spark, tmp_path):
     root = tmp_path / "runs [2050], +1%"
     model_files = ["a/link_table.csv", "a/times_bus.csv/part-0", "a/times_bus.csv/part-1", "_b/joined_trips.csv.gz"]
