@@ -243,9 +243,12 @@ def run_totals(files: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFra
             or_zero("passengers * metres / 1000").alias("passenger_km"),
         )
     )
-    records = (
-        named(files, file_name).selectExpr("scenario", f"greatest(size(lines) - 1, 0) AS {total}")
-        for total, file_name in {"trips": schemas.TRIP_FILE, "persons": schemas.PERSON_FILE}.items()
-    )
-    parts = stack(travel, *records, files.select("scenario"))
+    parts = stack(travel, _record_counts(files, trips=schemas.TRIP_FILE, persons=schemas.PERSON_FILE))
     return parts.groupBy("scenario").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]))
+
+
+def _record_counts(files: DataFrame, **file_names: str) -> DataFrame:
+    """Every file's scenario, and its number of data records in the column for its name. Other files are not split."""
+    records = f"if({one_of('file_name', file_names.values())}, greatest(size(lines) - 1, 0), 0)"
+    own = (f"if(file_name = {literal(name)}, records, 0) AS {column}" for column, name in file_names.items())
+    return files.selectExpr(*FILE_KEY, f"{records} AS records").selectExpr("scenario", *own)

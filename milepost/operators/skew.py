@@ -23,6 +23,12 @@ BROADCAST_BYTES = "spark.milepost.broadcastBytes"
 
 _SAMPLED_PER_TASK = 50
 
+# A key that is just hot by a product of equal counts leaves about so many rows of each table in a sample.
+_SAMPLED_PER_FACTOR = 10
+
+# A larger sample saves too little to be worth its uncertainty.
+_LARGEST_SAMPLE = 0.25
+
 # Work is cut this much finer than the shuffle's partitions, so that hashing evens it out. A key outside the largest
 # that many per partition holds under that fraction of an average task's rows, which bounds the table of hot keys.
 _PIECES_PER_PARTITION = 16
@@ -105,10 +111,7 @@ def hot_products(tables: Sequence[tuple[DataFrame, Sequence[str]]], fan_out: int
         for side, (rows, keys) in enumerate(tables)
     ]
     hashed = reduce(DataFrame.union, hashed)
-    # Most tables have no hot key, which a bound from one narrow shuffle is enough to show.
-    bound = " * ".join([f"{fan_out}D", *(f"greatest(count_if(side = {side}), 1)" for side in range(len(tables)))])
-    top = hashed.groupBy("key").agg(F.expr(bound).alias("bound")).orderBy(F.desc("bound")).first()
-    if top is None or top.bound <= rows_per_task(spark):
+    if not _may_multiply_beyond(hashed, len(tables), rows_per_task(spark) / fan_out):
         return [Spread(None, None)] * (len(tables) - 1)
     sizes = (F.expr(f"coalesce(max(count) FILTER (WHERE side = {side}), 1)") for side in range(len(tables)))
     largest = (
@@ -134,6 +137,21 @@ def hot_products(tables: Sequence[tuple[DataFrame, Sequence[str]]], fan_out: int
     return spreads
 
 
+def _may_multiply_beyond(hashed: DataFrame, sides: int, limit: float) -> bool:
+    """Whether the product of some ``key``'s counts on each ``side`` may pass the limit. In most tables none does.
+
+    The fewer the sides, the more rows such a key has, and the smaller the sample that shows it. Each count is rounded
+    up generously, so a key that slips through is barely hot, and a false alarm costs only an exact count.
+    """
+    fraction = _SAMPLED_PER_FACTOR / limit ** (1 / sides)
+    counts = [f"count_if(side = {side})" for side in range(sides)]
+    if fraction <= _LARGEST_SAMPLE:
+        hashed, counts = hashed.sample(fraction, seed=0), [f"({count} + 1) * {2 / fraction!r}D" for count in counts]
+    bound = F.expr(" * ".join(f"greatest({count}, 1D)" for count in counts))
+    top = hashed.groupBy("key").agg(bound.alias("bound")).orderBy(F.desc("bound")).first()
+    return top is not None and top.bound > limit
+
+
 def _pieces_for(spark: SparkSession, rows: float) -> int:
     return min(_most_pieces(spark), math.ceil(_PIECES_PER_PARTITION * rows / rows_per_task(spark)))
 

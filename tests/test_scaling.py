@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from milepost import ReportSettings
 from milepost.operators import deliveries
 from milepost.operators.assignment import link_periods
-from milepost.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK, hot_keys, join_lookup, spread_join
+from milepost.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK, hot_keys, hot_products, join_lookup, spread_join
 from milepost.plans import changes, indicators, ingest, network, reports, reports_sql, streams, streams_sql
 from milepost.session import session_settings
 from milepost.sources.outputs import ModelOutputs
@@ -99,6 +99,15 @@ def test_a_key_with_a_third_of_the_rows_does_not_land_in_one_task(spark):
     assert sum(sizes) == 300_000 and max(sizes) < 40_000
 
 
+@pytest.mark.parametrize(
+    ("left", "right", "hot"), [(1, 4, False), (200, 200, False), (1, 60_000, True), (30, 2000, True), (250, 250, True)]
+)
+def test_a_key_that_multiplies_is_found_however_its_rows_are_shared_between_the_tables(spark, left, right, hot):
+    tables = [(spark.range(1 - copies, 50_000).selectExpr("greatest(id, 0) AS id"), ["id"]) for copies in (left, right)]
+    [spread] = hot_products(tables, fan_out=5)
+    assert any(spread) == hot
+
+
 def task_sizes(rows):
     return [size for _, size in rows_of(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
 
@@ -129,6 +138,12 @@ def test_the_contents_of_delivered_files_are_shuffled_once(spark, sample_root, p
     assert len(re.findall(r"\) Exchange\nInput .*(content|lines)#", plan)) == 1
 
 
+def test_run_totals_scan_the_deliveries_once_to_parse_and_once_to_count(spark, sample_root):
+    plan = plan_of(ingest.calibration_run_totals(spark, sample_root))
+    assert plan.count("scenario_files.parquet") == 2
+    assert re.search(r"if \(file_name#\d+ IN \(joined_trips.csv,synthetic_persons.csv\)\) greatest.*split", plan)
+
+
 def test_an_id_that_repeats_in_every_table_is_reported_without_forming_its_combinations(spark, tmp_path):
     copies = 3000
     root = write_tables(
