@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType, StructType
 from tokenizers import Tokenizer
 
 from milepost.llm.arrays import binary_array, bounds_of, flat_bytes, portions, text_portions
-from milepost.llm.tables import DOCUMENT_KEYS, document_keys, other_columns, store, stored, whole_text
+from milepost.llm.tables import DOCUMENT_KEYS, document_keys, hot_documents, other_columns, store, stored, whole_text
 from milepost.llm.words import (
     BYTE_SPELLINGS,
     BYTES_AT_ONCE,
@@ -57,7 +57,7 @@ def encode(docs: DataFrame, tokenizer_file: str, broadcast_words: int = 1 << 18)
     outlined = texts.mapInArrow(
         partial(_outline_texts, frequent), texts.drop("text").schema.add("words", "long").add("outline", BinaryType())
     )
-    encoded = outlined.join(rare, DOCUMENT_KEYS, "left").mapInArrow(
+    encoded = spread_join(outlined, rare, DOCUMENT_KEYS, "left", hot_documents(texts)).mapInArrow(
         partial(_fill_outlines, frequent), texts.selectExpr("row", "array(int(NULL)) ids", "X'' packed_ids").schema
     )
     return encoded.select("row.*", "ids", "packed_ids")

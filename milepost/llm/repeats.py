@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from milepost.llm.arrays import bounds_of, expand, flat_bytes, portions, whole_groups
 from milepost.llm.spans import edited
 from milepost.llm.suffix_sort import PrefixHashes, hash_bases, sort_suffixes
-from milepost.llm.tables import DOCUMENT_KEYS, document_keys, store, stored, text_bytes, with_findings
-from milepost.operators.skew import join_lookup, join_many_to_one
+from milepost.llm.tables import DOCUMENT_KEYS, document_keys, hot_documents, store, stored, text_bytes, with_findings
+from milepost.operators.skew import HotKeys, join_lookup, join_many_to_one, spread_join
 
 _OUTLINES = "doc_key long, text_key long, start int, windows int, bucket long, anchors int"
 _SEGMENTS = "doc_key long, text_key long, start int, bucket long, bytes binary, copies long"
@@ -44,8 +44,9 @@ def repeated_spans(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts = docs.select(*document_keys(), text_bytes().alias("bytes")).where(F.length("bytes") >= min_bytes)
-    spans = _spans_by_document(texts, min_bytes, bucket_segments).withColumnRenamed("spans", column)
+    keyed = docs.select(*document_keys(), text_bytes().alias("bytes"))
+    texts, hot = keyed.where(F.length("bytes") >= min_bytes), hot_documents(keyed)
+    spans = _spans_by_document(texts, hot, min_bytes, bucket_segments).withColumnRenamed("spans", column)
     return with_findings(docs, spans).withColumn(column, F.coalesce(column, F.array()))
 
 
@@ -63,9 +64,10 @@ def without_spans(text: Column | str, spans: Column | str, whole_characters: boo
 
 
 @stored
-def _spans_by_document(texts: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
+def _spans_by_document(texts: DataFrame, hot: HotKeys | None, min_bytes: int, bucket_segments: int) -> DataFrame:
     suspects = _suspect_segments(texts, min_bytes)
-    segments = texts.join(suspects, DOCUMENT_KEYS).mapInArrow(partial(_cut_out, min_bytes), _SEGMENTS)
+    suspect_texts = spread_join(texts, suspects, DOCUMENT_KEYS, hot_left=hot)
+    segments = suspect_texts.mapInArrow(partial(_cut_out, min_bytes), _SEGMENTS)
     buckets = _bounded_buckets(segments, min_bytes, bucket_segments).repartition("bucket")
     unique = buckets.sortWithinPartitions("bucket").mapInArrow(
         partial(_unique_windows, min_bytes), "doc_key long, text_key long, edge int"

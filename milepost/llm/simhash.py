@@ -21,8 +21,17 @@ from xxhash import xxh64_intdigest
 
 from milepost.llm.arrays import bounds_of, expand, portions, run_bounds, whole_groups
 from milepost.llm.components import EDGES, spanning_stars, with_leaders
-from milepost.llm.tables import DOCUMENT_KEYS, document_keys, store, stored, text_bytes, with_findings, with_keys
-from milepost.operators.skew import join_many_to_one
+from milepost.llm.tables import (
+    DOCUMENT_KEYS,
+    document_keys,
+    hot_documents,
+    store,
+    stored,
+    text_bytes,
+    with_findings,
+    with_keys,
+)
+from milepost.operators.skew import join_many_to_one, spread_join
 
 _SHINGLE_SEED = 42
 _VARIANTS_PER_SHARD = 1 << 18
@@ -48,7 +57,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     keyed, names = with_keys(docs)
     keys = list(names.values())
     leaders = _groups(docs, shingle_words, max_distance).where("leads").select(*DOCUMENT_KEYS)
-    return keyed.join(leaders.withColumnsRenamed(names), keys, "left_semi").dropDuplicates(keys).drop(*keys)
+    leading = spread_join(keyed, leaders.withColumnsRenamed(names), keys, hot_left=hot_documents(keyed, keys))
+    return leading.dropDuplicates(keys).drop(*keys)
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:

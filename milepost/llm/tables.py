@@ -1,6 +1,6 @@
 """What the corpus operators share on the Spark side: stored steps, and joining findings back to documents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from functools import wraps
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.sql import quoted
+from milepost.operators.skew import HotKeys, hot_keys, spread_join
 from milepost.session import session_settings
 from milepost.workspace import materialize, materialize_result
 
@@ -85,7 +86,16 @@ def with_keys(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     return docs.withColumns(dict(zip(names.values(), document_keys()))), names
 
 
+def hot_documents(keyed: DataFrame, keys: Sequence[str] = tuple(DOCUMENT_KEYS)) -> HotKeys | None:
+    """The rows that repeat so often, id and text alike, that a join on their ``keys`` has to spread them.
+
+    The ids alone mostly show that there are none, and then no text is read.
+    """
+    return hot_keys(keyed, keys) if hot_keys(keyed, keys[:1]) else None
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``DOCUMENT_KEYS``; null where it has none."""
     keyed, names = with_keys(docs.drop(*(name for name in findings.columns if name not in DOCUMENT_KEYS)))
-    return keyed.join(findings.withColumnsRenamed(names), list(names.values()), "left").drop(*names.values())
+    keys = list(names.values())
+    return spread_join(keyed, findings.withColumnsRenamed(names), keys, "left", hot_documents(keyed, keys)).drop(*keys)
