@@ -14,7 +14,7 @@ from typing import NamedTuple, Protocol, Self
 import numpy as np
 import pandas as pd
 
-from milepost.llm.arrays import portions
+from milepost.llm.arrays import portions, run_bounds
 
 _log = logging.getLogger(__name__)
 
@@ -28,6 +28,9 @@ _NEGLIGIBLE_GAIN = 1e-3
 
 _TERMS_AT_ONCE = 1 << 17
 
+# Most contexts are seen this seldom. The gains from each such count are one matrix product for all words.
+_SMALL_COUNTS = (1, 2, 3, 4)
+
 
 class Turn(NamedTuple):
     """The words that move together: those whose lot in this ``sweep`` leaves the ``remainder`` by ``modulus``.
@@ -43,6 +46,10 @@ class Turn(NamedTuple):
     def halves(self) -> list["Turn"]:
         return [Turn(self.sweep, 2 * self.modulus, self.remainder + shift) for shift in (self.modulus, 0)]
 
+    def is_part_of(self, other: "Turn") -> bool:
+        finer = self.sweep == other.sweep and self.modulus % other.modulus == 0
+        return finer and self.remainder % other.modulus == other.remainder
+
     def includes(self, numbers: np.ndarray) -> np.ndarray:
         return (numbers - numbers % GROUPS + self._lots()[numbers % GROUPS]) % self.modulus == self.remainder
 
@@ -97,19 +104,32 @@ def best_classes(contexts: np.ndarray, current: np.ndarray, bigrams: np.ndarray)
     """
     sides, sizes = np.vstack([bigrams.T, bigrams]), bigrams.sum(axis=1)
     others = contexts[:, :, :-1].reshape(len(contexts), len(sides))
-    word, context = np.nonzero(others)
-    bounds = np.searchsorted(word, np.arange(len(others) + 1))
     gains = -2 * _gain_of_joining(sizes[None], np.zeros(len(others), np.int64), contexts[:, 0].sum(axis=1), current)
-    for part in portions(bounds, _TERMS_AT_ONCE // len(bigrams)):
-        words, columns = word[bounds[part.start] : bounds[part.stop]], context[bounds[part.start] : bounds[part.stop]]
-        terms = _gain_of_joining(sides, columns, others[words, columns], current[words])
-        gains[part] += np.add.reduceat(terms, bounds[part] - bounds[part.start])
+    gains += _gain_beside_others(sides, others, current)
     gains += _gain_at_crossings(contexts, current, bigrams)
     # Any word would gain from a class of its own, but not once all the others have moved there too.
     gains[:, sizes == 0] = -np.inf
     return FIRST_OPEN_CLASS + gains[:, FIRST_OPEN_CLASS:].argmax(axis=1)
 
 
+def _gain_beside_others(sides: np.ndarray, others: np.ndarray, current: np.ndarray) -> np.ndarray:
+    """The ``_gain_of_joining`` of each word, summed over its counts in all rows of ``sides``."""
+    as_it_is = _n_log_n(sides)
+    gains = sum((others == count).astype(float) @ (_n_log_n(sides + count) - as_it_is) for count in _SMALL_COUNTS)
+    seen = np.flatnonzero(others > 0)
+    words, counts = seen // len(sides), others.take(seen)
+    rows, large = seen - words * len(sides), np.flatnonzero(counts > _SMALL_COUNTS[-1])
+    bounds = run_bounds(words[large])
+    for part in portions(bounds, _TERMS_AT_ONCE // sides.shape[1]):
+        some = large[bounds[part.start] : bounds[part.stop]]
+        terms = _gain_of_joining(sides, rows[some], counts[some], current[words[some]])
+        gains[words[large[bounds[part]]]] += np.add.reduceat(terms, bounds[part] - bounds[part.start])
+    own = rows * sides.shape[1] + current.take(words)
+    staying = as_it_is.take(own) - _n_log_n(sides.take(own) - counts)
+    gains[np.arange(len(others)), current] = np.bincount(words, staying, len(others))
+    return gains
+
+
 def _gain_of_joining(cells: np.ndarray, rows: np.ndarray, counts: np.ndarray, current: np.ndarray) -> np.ndarray:
     """How n log n grows in each class's cell of a row if a count, once taken from its current class, is added there."""
     # Most counts are small and so repeat, which saves most of the logarithms.
@@ -137,7 +157,8 @@ def _gain_at_crossings(contexts: np.ndarray, current: np.ndarray, bigrams: np.nd
 def _joint_gain(cells: np.ndarray, by_row: np.ndarray, by_column: np.ndarray, more: np.ndarray | int) -> np.ndarray:
     """How much more n log n grows if a cell takes all three changes than if it takes the first two one at a time."""
     terms = np.broadcast_arrays(cells, by_row, by_column, more)
-    gains, meeting = np.zeros(terms[0].shape), (terms[1] * terms[2] != 0) | (terms[3] != 0)
+    gains = np.zeros(terms[0].shape)
+    meeting = np.divmod(np.flatnonzero((by_row != 0) & (by_column != 0) | (more != 0)), gains.shape[1])
     cell, row, column, rest = (term[meeting] for term in terms)
     separately = _n_log_n(cell + row) + _n_log_n(cell + column) - _n_log_n(cell)
     gains[meeting] = _n_log_n(cell + row + column + rest) - separately

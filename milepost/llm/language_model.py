@@ -218,11 +218,11 @@ def _look_up(docs: DataFrame, frequent: pa.Table, words: DataFrame, code: str, *
     found = docs.select(*kept, frequent_tokens(whole_text()).alias("tokens"))
     found = store(found.select("*", "tokens.*", F.monotonically_increasing_id().alias("id")).drop("tokens"), "tokens")
     occurrences = found.select("id", F.posexplode("other_words").alias("gap", "word"))
-    rest = join_many_to_one(occurrences, words, ["word"]).groupBy("id")
-    rest = rest.agg(
-        F.sum(F.log10(F.col("count") + 1)).alias("more_counts"),
-        F.collect_list(F.shiftleft(F.col("gap").cast("long"), 32) + F.col(code)).alias("fetched"),
-    )
+    entry = F.shiftleft(F.col("gap").cast("long"), 32) + F.col(code)
+    entries = join_many_to_one(occurrences, words, ["word"]).select("id", "count", entry.alias("entry"))
+    # The larger the corpus, the fewer of a text's words meet in one task, so lists are made only after the shuffle.
+    rest = entries.repartition("id").groupBy("id")
+    rest = rest.agg(F.sum(F.log10(F.col("count") + 1)).alias("more_counts"), F.collect_list("entry").alias("fetched"))
     joined = found.join(rest, "id", "left").withColumn("fetched", F.coalesce("fetched", F.array()))
     return joined.withColumns(
         {"n_known": F.expr("n_known + size(fetched)"), "log_counts": F.expr("log_counts + coalesce(more_counts, 0)")}

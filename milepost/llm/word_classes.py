@@ -67,17 +67,18 @@ def starting_classes(pairs: WordPairs, n_classes: int, given: Mapping[int, int])
 class BroadcastClasses:
     """Classes as one array by word number, which is ``shared`` with every task."""
 
-    def __init__(self, pairs: WordPairs, shape: _Shape, classes: np.ndarray, change: tuple[Self, Turn] | None = None):
-        """With ``change``, the classes differ from some earlier ones only in the words of one turn."""
+    def __init__(self, pairs: WordPairs, shape: _Shape, classes: np.ndarray, earlier: Self | None = None):
+        """With ``earlier`` classes, only the pairs of the words that have moved since are counted anew."""
         self._pairs, self._shape, self._classes = pairs, shape, classes
         self.shared = pairs.pieces.sparkSession.sparkContext.broadcast(classes)
         self._look_up = partial(_look_up_contexts, shape, self.shared)
-        if change is None:
+        self._proposal: tuple[Turn, np.ndarray] | None = None
+        if earlier is None:
             self.bigrams = _summed(pairs.pieces, _chained(self._look_up, partial(_block_bigrams, shape)), shape)
         else:
-            earlier, turn = change
             moves = partial(_bigram_changes, shape, earlier.shared, self.shared)
-            self.bigrams = earlier.bigrams + _summed(pairs.of(turn), moves, shape)
+            pieces = pairs.of_words(np.flatnonzero(classes != earlier._classes))
+            self.bigrams = earlier.bigrams + _summed(pieces, moves, shape)
 
     def findings(self, turn: Turn) -> DataFrame:
         """One row per piece: the new classes of a block's ordinary words, or some contexts of a very common word."""
@@ -87,15 +88,24 @@ class BroadcastClasses:
         return decided.unionByName(undecided, allowMissingColumns=True)
 
     def exchanged(self, turn: Turn) -> tuple[Self, int]:
+        # The words of a rejected turn try again in parts. Among the same classes they would choose as before.
+        if self._proposal is None or not turn.is_part_of(self._proposal[0]):
+            self._proposal = turn, self._propose(turn)
+        wished, proposed = self._proposal[1], self._classes.copy()
+        movers = np.flatnonzero(wished != proposed)
+        if not len(movers := movers[turn.includes(movers)]):
+            return self, 0
+        proposed[movers] = wished[movers]
+        return BroadcastClasses(self._pairs, self._shape, proposed, self), len(movers)
+
+    def _propose(self, turn: Turn) -> np.ndarray:
         found, proposed, shape = self.findings(turn).toArrow(), self._classes.copy(), self._shape
         for row in found.select(["block", "classes"]).drop_null().to_pylist():
             proposed[row["block"] :: shape.n_blocks] = np.frombuffer(row["classes"], shape.dtype)
         words, contexts = _word_totals(shape, found)
         movers = turn.includes(words) & (proposed[words] >= FIRST_OPEN_CLASS)
         proposed[words[movers]] = best_classes(contexts[movers], proposed[words[movers]], self.bigrams)
-        if not (moved := int((proposed != self._classes).sum())):
-            return self, 0
-        return BroadcastClasses(self._pairs, shape, proposed, (self, turn)), moved
+        return proposed
 
     def label(self, words: DataFrame) -> DataFrame:
         """Add the ``class`` of each row's ``number``."""

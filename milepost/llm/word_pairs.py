@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,9 @@ _PIECES_PER_FILE = 32
 _COUNT_BITS = 19
 _PAIRS_AT_ONCE = (1 << _COUNT_BITS) - 1
 
+# The larger the corpus, the more pieces those pairs are spread over. So many deals share their rows, some 40 MB in all.
+_DEALS_SENT_TOGETHER = 16
+
 # A word is very common if it would fill this share of a piece, and is among so many of the commonest.
 _COMMON_SHARE, _MOST_COMMON_WORDS = 1 / 8, 1 << 18
 
@@ -47,19 +51,25 @@ _STORED = {"sizes": "<i4", "neighbours": "<i4", "counts": "u1", "large_counts":
 class WordPairs:
     """The stored ``pieces`` of ``n_words`` words. Word w is the (w // n_blocks)th of block w % n_blocks.
 
-    The table is partitioned by the ``group`` of the words, and by whether they are very ``common``. These have
-    ``n_common_pieces`` in all.
+    The table is partitioned by the ``group`` of the words, and by whether they are very ``common``. These are the
+    ``common_words``, and have ``n_common_pieces`` in all.
     """
 
     pieces: DataFrame
     n_words: int
     n_blocks: int
     n_common_pieces: int
+    common_words: np.ndarray
 
     def of(self, turn: Turn) -> DataFrame:
         """The pieces that the words of a turn are in."""
         return self.pieces.where(F.col("group").isin(turn.groups()))
 
+    def of_words(self, numbers: np.ndarray) -> DataFrame:
+        """The partitions of the pieces that any of the words is in."""
+        partitions = np.unique(2 * (numbers % GROUPS) + np.isin(numbers, self.common_words))
+        return self.pieces.where((2 * F.col("group") + F.col("common")).isin(partitions.tolist()))
+
 
 class Piece(NamedTuple):
     """Some pairs of a ``block`` by *cell*, which is twice a word's place in the block plus the side of its neighbours.
@@ -89,13 +99,13 @@ def count_pairs(corpus: DataFrame, words: DataFrame, n_words: int, piece_tokens:
     # A task gets pieces of only one group, and so writes few files.
     tasks = GROUPS * math.ceil(shuffle_partitions(spark) / GROUPS)
     task = F.expr(f"int(if(piece < {n_blocks}, block, block % {GROUPS} + {GROUPS} * piece) % {tasks})")
-    dealt = corpus.mapInArrow(deal, _schema(_SENT)).repartitionById(tasks, task)
+    dealt = corpus.mapInArrow(lambda batches: _bundled(deal(batches)), _schema(_SENT)).repartitionById(tasks, task)
     pieces = dealt.sortWithinPartitions("piece").mapInArrow(_add_up, _schema(_STORED))
     pieces = pieces.selectExpr("block", *_STORED, f"block % {GROUPS} AS group", f"int(piece >= {n_blocks}) AS common")
     writer, path = pieces.write.option("maxRecordsPerFile", _PIECES_PER_FILE), new_folder(spark, "word-pairs")
     with sparing_disk(spark):
         writer.parquet(path, partitionBy=["group", "common"], compression=CODEC)
-    return WordPairs(spark.read.schema(pieces.schema).parquet(path), n_words, n_blocks, int(shares.sum()))
+    return WordPairs(spark.read.schema(pieces.schema).parquet(path), n_words, n_blocks, int(shares.sum()), common)
 
 
 def pieces_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
@@ -144,6 +154,18 @@ def _deal_pairs(
             yield pa.record_batch([*keys, *packed], ["piece", "block", *_SENT])
 
 
+def _bundled(deals: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the rows that several deals send to the same piece, as many short rows cost more than their bytes."""
+    for some in batched(deals, _DEALS_SENT_TOGETHER):
+        rows = pa.Table.from_batches(some)
+        order = np.argsort(rows["piece"].to_numpy(), kind="stable")
+        bounds = run_bounds(rows["piece"].to_numpy()[order])
+        keys = (rows[name].to_numpy()[order[bounds[:-1]]] for name in ("piece", "block"))
+        arrays = (flat_bytes(rows[name].take(order)) for name in _SENT)
+        bundle = pa.record_batch([*keys, *(binary_array(data, ends[bounds]) for data, ends in arrays)], rows.schema)
+        yield from (bundle[part] for part in text_portions(bundle["neighbours"], 4 * _PAIRS_AT_ONCE))
+
+
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per piece, with each of its pairs once."""
     for rows, bounds in whole_groups(batches, ["piece"]):

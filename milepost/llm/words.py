@@ -105,8 +105,9 @@ def _quick_hashes(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Of a word's length and its first and last eight bytes. No two frequent words are allowed to share one."""
     data, bounds = flat_bytes(words)
     eights, lengths = eight_bytes_from(data), np.diff(bounds)
-    kept = np.minimum(lengths, 8)
-    head, tail = (eights[starts] << (64 - 8 * kept).view(np.uint64) for starts in (bounds[:-1], bounds[1:] - kept))
+    head, long = eights[bounds[:-1]] << (64 - 8 * np.minimum(lengths, 8)).view(np.uint64), np.flatnonzero(lengths > 8)
+    tail = head.copy()
+    tail[long] = eights[bounds[long + 1] - 8]
     return head + scramble(tail + lengths.view(np.uint64))
 
 
@@ -154,7 +155,5 @@ def _stays_whole(tokenizer: Tokenizer, word: str) -> bool:
 
 def _count_in_batches(split: Splitter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     portions = (batch[0][part] for batch in batches for part in text_portions(batch[0], BYTES_AT_ONCE))
-    for counts in batched((split(texts)[0].value_counts() for texts in portions), _PORTIONS_COUNTED_TOGETHER):
-        words, weights = pa.concat_arrays(counts).flatten()
-        words = words.dictionary_encode()
-        yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices, weights).astype(np.int64)})
+    for some in batched((split(texts)[0] for texts in portions), _PORTIONS_COUNTED_TOGETHER):
+        yield pa.record_batch(pa.chunked_array(some).value_counts().flatten(), ["word", "count"])

@@ -7,10 +7,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.llm import exchange, jobs
+from milepost.llm import exchange, jobs, word_pairs
 from milepost.llm.exchange import END_CLASS, RARE_CLASS
 from milepost.llm.language_model import fit_and_score, fit_class_model, score_texts
 from milepost.llm.word_classes import BroadcastClasses, TableClasses, starting_classes
@@ -131,6 +132,29 @@ def test_a_pass_moves_each_word_to_where_trying_every_class_would(spark, small_b
     assert (before.bigrams == bigrams_of(text, start, 7)).all() and (after.bigrams == bigrams_of(text, found, 7)).all()
 
 
+def test_the_parts_of_a_rejected_turn_move_as_if_searched_anew_without_a_new_search(spark, monkeypatch):
+    texts = [np.append(np.random.default_rng(seed).zipf(1.2, 50) % 199 + 1, 0) for seed in range(60)]
+    pairs, text = count_pairs(*numbered_corpus(spark, texts, 2), 200, piece_tokens=800), np.concatenate(texts)
+    start, turn = {word: 2 + word % 5 if word > 1 else word for word in range(200)}, exchange.Turn().halves()[0]
+    expected, moved = starting_classes(pairs, 7, start).exchanged(turn.halves()[1])
+    (before := starting_classes(pairs, 7, start)).exchanged(turn)
+    monkeypatch.setattr(before, "findings", lambda _: pytest.fail("The pairs were searched again"))
+    found, count = before.exchanged(turn.halves()[1])
+    assert count == moved > 0 and (found.shared.value == expected.shared.value).all()
+    assert (found.bigrams == bigrams_of(text, found.shared.value, 7)).all()
+
+
+def test_a_task_sends_a_piece_one_row_for_several_portions_of_its_texts(monkeypatch):
+    monkeypatch.setattr(word_pairs, "_PAIRS_AT_ONCE", 1023)
+    text = np.append(np.random.default_rng(0).integers(1, 300, 8000), 0).astype("<i4")
+    texts = [pa.record_batch({"numbers": [text.tobytes()]})]
+    deals = list(word_pairs._deal_pairs(16, np.array([7]), np.array([2]), texts))
+    bundles = list(word_pairs._bundled(deals))
+    assert sum(map(len, bundles)) == 18 < sum(map(len, deals)) / 10
+    one_by_one = pa.Table.from_batches(deals).sort_by("piece").to_batches()
+    assert list(word_pairs._add_up(bundles)) == list(word_pairs._add_up(one_by_one))
+
+
 def test_the_rows_of_a_pass_do_not_depend_on_the_partitions(spark):
     texts = [np.append(np.random.default_rng(seed).integers(1, 20_000, 500), 0) for seed in range(48)]
     text, rows = np.concatenate(texts), []
