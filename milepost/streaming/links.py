@@ -4,6 +4,8 @@ A stream cannot be sampled for hot links ahead of time, and its state is laid ou
 of every link out over a fixed number of ``salts``.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from milepost.functions.hourly import each_hour, or_zero, period_columns, sum_ov
 from milepost.functions.sql import one_of
 from milepost.operators.links import LINK_KEY, RAW_CELL, by_period, link_variants
 from milepost.operators.report import by_boundary
-from milepost.operators.skew import fits_a_broadcast
+from milepost.operators.skew import fits_a_broadcast, rows_per_task
 from milepost.settings import DEFAULTS, ReportSettings
 from milepost.streaming.runner import RunningStream, StreamTarget, append_rows, keep_current
 from milepost.workspace import materialize
@@ -33,7 +35,7 @@ def keep_vehicle_km(
     if fits_a_broadcast(network):
         loaded = arriving.join(F.broadcast(network), LINK_KEY)
     else:
-        loaded = arriving.join(network.withColumn("salt", _each_salt(salts)), [*LINK_KEY, "salt"])
+        loaded = _join_in_shares(arriving, network, salts)
     placed = by_boundary(by_period(loaded, periods, "volume"), settings.boundaries).where("region IS NOT NULL")
     measures = F.sum(or_zero("volume * metres / 1000")).alias("vehicle_km"), F.sum("link_rows").alias("link_rows")
     return keep_current(placed.groupBy(*keys).agg(*measures), keys, target)
@@ -72,6 +74,17 @@ def land_passenger_hours(
     return append_rows(loads.join(durations, [*_PROFILE, "row", "column"]).select(*_PROFILE, *sums), target)
 
 
+def _join_in_shares(arriving: DataFrame, network: DataFrame, salts: int) -> DataFrame:
+    """Join in as many tasks as the network calls for, however few partitions the query's state has.
+
+    A task holds a bounded share of the network, also while it makes the copies. The arriving rows only pass through.
+    """
+    shares, on = max(1, math.ceil(network.count() / rows_per_task(network.sparkSession))), [*LINK_KEY, "salt"]
+    copies = network.repartition(shares, *LINK_KEY).withColumn("salt", _each_salt(salts))
+    arriving, copies = (side.repartition(shares * salts, *on) for side in (arriving, copies))
+    return arriving.join(copies.hint("shuffle_hash"), on)
+
+
 def _salt(rows: DataFrame, salts: int) -> Column:
     """By a hash of the whole row, so that a replay deals alike. An ``origin`` from ``watch`` spreads exact copies."""
     return F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int").alias("salt")
