@@ -49,23 +49,40 @@ def region_universe(rows: DataFrame, boundaries: Sequence[str] = BOUNDARIES) ->
 def fill_regions(parts: DataFrame, grid: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add up partial sums per region, giving each region one row for every combination of the grid's values.
 
-    A sum is null where nothing adds to it. Parts outside the grid only make their region appear. The first
-    part of each region brings a blank row for every combination along, so one shuffle does it all. A region
-    has as many parts as areas and combinations, however many rows they stand for.
+    A sum is null where nothing adds to it. Parts outside the grid only make their region appear. A region has as
+    many parts as areas and combinations, however many rows they stand for.
+
+    It takes one shuffle and one sort. The last part of a combination brings the blank rows up to the next along.
+    These may far outnumber the parts, so they are made last and no task holds them.
     """
     measures = [name for name in parts.columns if name not in REGION_KEY and name not in grid]
-    cells = struct_array(dict(zip(grid, map(literal, values))) for values in itertools.product(*grid.values()))
-    in_any_order = Window.partitionBy("region", "boundary", "scenario").orderBy("region")
+    combinations = [dict(zip(grid, map(literal, values))) for values in itertools.product(*grid.values())]
+    cells = struct_array({**values, "_filled": str(place)} for place, values in enumerate(combinations))
+    in_order = Window.partitionBy("region", "boundary", "scenario").orderBy("_cell")
+    same_cell = in_order.rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        parts.withColumn("_place", F.row_number().over(in_any_order))
-        .selectExpr("*", f"explode_outer(if(_place = 1, array_append({cells}, NULL), NULL)) AS _blank")
-        .selectExpr(*REGION_KEY, *(f"coalesce(_blank.{name}, {name}) AS {name}" for name in grid), *measures, "_blank")
-        .where(" AND ".join(one_of(name, values) for name, values in grid.items()))
-        .groupBy(*REGION_KEY, *grid)
-        .agg(*(F.expr(f"sum({name}) FILTER (WHERE _blank IS NULL) AS {name}") for name in measures))
+        parts.withColumn("_cell", F.expr(f"coalesce({_place_in(grid)}, {len(combinations)})"))
+        .select(
+            *REGION_KEY,
+            "_cell",
+            F.when(F.row_number().over(in_order) == 1, 0).otherwise(F.col("_cell")).alias("_from"),
+            F.lead("_cell", default=len(combinations)).over(in_order).alias("_until"),
+            *(F.sum(name).over(same_cell).alias(name) for name in measures),
+        )
+        .selectExpr("*", f"inline(slice({cells}, _from + 1, _until - _from))")
+        .selectExpr(*REGION_KEY, *grid, *(f"if(_filled = _cell, {name}, NULL) AS {name}" for name in measures))
     )
 
 
+def _place_in(grid: Mapping[str, Sequence[str]]) -> str:
+    """A row's place from 0 among the combinations of the grid's values, null outside the grid."""
+    place = "0"
+    for name, values in grid.items():
+        cases = " ".join(f"WHEN {literal(value)} THEN {position}" for position, value in enumerate(values))
+        place = f"({place}) * {len(values)} + CASE {name} {cases} END"
+    return place
+
+
 def report_rows(totals: DataFrame, indicators: Iterable[Indicator]) -> DataFrame:
     """Unpivot regional totals into the long report: ``scenario``, the six report keys and ``value``."""
     rows = fan_out({**asdict(indicator), "value": f"double({indicator.value})"} for indicator in indicators)
