@@ -15,6 +15,12 @@ _CELLS_AT_ONCE = 16_000_000
 _WORTHWHILE_SHRINKAGE = 0.98
 _EDGE = ["tail", "head", "seconds"]
 
+# Linking a block's ports directly takes a search from each, which does not pay for more than so many.
+_MOST_LINKED_PORTS = 8192
+_PORTS_AT_ONCE = 128
+
+BLOCK_EDGES = "scenario string, block int, tail long, head long, seconds double"
+
 # Each exit pairs the position of a port with another block that has the same node.
 PACKED_BLOCK = (
     "scenario string, block int, tail array<long>, head array<long>, seconds array<double>, "
@@ -58,6 +64,39 @@ def pack_block(key: tuple, edges: pd.DataFrame, ports: pd.DataFrame) -> pd.DataF
     return pd.DataFrame([(*key, *map(np.asarray, columns))])
 
 
+def link_ports(limit: float, key: tuple, edges: pd.DataFrame, ports: pd.DataFrame) -> pd.DataFrame:
+    """A block as ``BLOCK_EDGES`` from port to port: the quickest ways, up to ``limit`` seconds, that pass no other.
+
+    If those would outnumber the block's own edges, it only has its junctions bypassed.
+    """
+    if ports.empty:
+        return pd.DataFrame()
+    kept = ports["node"].to_numpy()
+    roads = bypass_junctions(edges[_EDGE], kept)
+    direct = _direct_ways(roads, kept, limit, len(edges)) if len(kept) <= _MOST_LINKED_PORTS else None
+    # A stop reaches itself even if no way is left to or from it.
+    stops = kept[ports["stop"].to_numpy()]
+    loops = pd.DataFrame({"tail": stops, "head": stops, "seconds": 0.0})
+    return pd.concat([roads if direct is None else direct, loops]).assign(scenario=key[0], block=key[1])
+
+
+def _direct_ways(roads: pd.DataFrame, ports: np.ndarray, limit: float, most: int) -> pd.DataFrame | None:
+    """The ways from port to port, or None as soon as there are more than ``most``."""
+    numbers = pd.factorize(np.concatenate([ports, roads["tail"], roads["head"]]))[0]
+    own, (tail, head) = numbers[: len(ports)], numbers[len(ports) :].reshape(2, -1)
+    # A road into a port ends at a twin with a negative number, which no road leaves.
+    ending = {"tail": tail, "head": np.where(head < len(ports), ~head, head), "seconds": roads["seconds"].to_numpy()}
+    ending, ways = pd.DataFrame(ending).sort_values("tail"), []
+    for some in np.split(own, range(_PORTS_AT_ONCE, len(own), _PORTS_AT_ONCE)):
+        times = _carry(ending, some, np.where(np.eye(len(some)), 0, np.inf), ~own, limit)
+        times[np.arange(len(some)), some] = np.inf
+        row, column = np.nonzero(np.isfinite(times))
+        ways.append(pd.DataFrame({"tail": ports[some[row]], "head": ports[column], "seconds": times[row, column]}))
+        if sum(map(len, ways)) > most:
+            return None
+    return pd.concat(ways)
+
+
 def bypass_junctions(edges: pd.DataFrame, kept: np.ndarray) -> pd.DataFrame:
     """Replace junctions by direct edges wherever that adds no edge, which leaves all other distances intact.
 
@@ -98,8 +137,8 @@ def take_offers(limit: float, key: tuple, packed: pd.DataFrame, given: pd.DataFr
     for entry in given.itertuples():
         cells = sources.searchsorted(entry.source), block["port"].searchsorted(entry.node)
         np.minimum.at(offered if entry.kind == OFFER else known, cells, entry.seconds)
-    times = _carry(block, block["port"], np.where(offered < known, offered, np.inf), block["port"])
-    times = np.minimum(known, np.where(times <= limit, times, np.inf))
+    times = _carry(block, block["port"], np.where(offered < known, offered, np.inf), block["port"], limit)
+    times = np.minimum(known, times)
 
     def entry_for(to_block: int, kind: str, better: np.ndarray, ports: np.ndarray) -> tuple:
         row, column = np.nonzero(better[:, ports])
@@ -128,7 +167,9 @@ def search_block(key: tuple, edges: pd.DataFrame, starts: pd.DataFrame) -> pd.Da
     return pd.DataFrame({"scenario": key[0], **reached})
 
 
-def _carry(edges: pd.DataFrame | pd.Series, entrances: np.ndarray, given: np.ndarray, exits: np.ndarray) -> np.ndarray:
+def _carry(
+    edges: pd.DataFrame | pd.Series, entrances: np.ndarray, given: np.ndarray, exits: np.ndarray, limit: float = np.inf
+) -> np.ndarray:
     """From each source's times at the ``entrances`` to its times at the ``exits``, for as many at once as fit."""
     by_tail = np.argsort(edges["tail"])
     tails, heads, costs = (np.asarray(edges[name])[by_tail] for name in _EDGE)
@@ -139,13 +180,13 @@ def _carry(edges: pd.DataFrame | pd.Series, entrances: np.ndarray, given: np.nda
     for some in np.split(active, range(at_once, len(active), at_once)):
         times = np.full((len(some), len(nodes)), np.inf)
         times[:, nodes.searchsorted(entrances)] = given[some]
-        _relax(times.ravel(), first_edge, heads, costs)
+        _relax(times.ravel(), first_edge, heads, costs, limit)
         found[some] = times[:, nodes.searchsorted(exits)]
     return found
 
 
-def _relax(times: np.ndarray, first_edge: np.ndarray, heads: np.ndarray, costs: np.ndarray) -> None:
-    """Lower ``times``, which has a cell for each source and node, until no edge offers a shorter way.
+def _relax(times: np.ndarray, first_edge: np.ndarray, heads: np.ndarray, costs: np.ndarray, limit: float) -> None:
+    """Lower ``times``, which has a cell for each source and node, until no edge offers a shorter way within ``limit``.
 
     A pass follows the edges out of the earlier half of the cells that wait, as these will rarely improve again.
     """
@@ -159,8 +200,9 @@ def _relax(times: np.ndarray, first_edge: np.ndarray, heads: np.ndarray, costs:
         degree = first_edge[node + 1] - first_edge[node]
         edge = np.repeat(first_edge[node + 1] - degree.cumsum(), degree) + np.arange(degree.sum())
         onward, offers = np.repeat(cells - node, degree) + heads[edge], np.repeat(times[cells], degree) + costs[edge]
-        better = offers < times[onward]
-        np.minimum.at(times, onward[better], offers[better])
-        woken = pd.unique(onward[better & ~is_waiting[onward]])
+        better = np.flatnonzero((offers < times[onward]) & (offers <= limit))
+        onward = onward[better]
+        np.minimum.at(times, onward, offers[better])
+        woken = pd.unique(onward[~is_waiting[onward]])
         is_waiting[woken] = True
         waiting = np.concatenate([waiting, woken])

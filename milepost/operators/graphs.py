@@ -12,12 +12,12 @@ import math
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from milepost.operators import graph_blocks
 from milepost.operators.report import stack
-from milepost.operators.skew import hot_keys, rows_per_task, shuffle_partitions
+from milepost.operators.skew import hot_keys, join_lookup, rows_per_task, shuffle_partitions
 from milepost.workspace import IterationState, materialize, materialize_result
 
 NODE_KEY = ["node", "scenario"]
@@ -29,6 +29,9 @@ _TIMES = ["source", "node", "seconds"]
 _FEWEST_SOURCES_PER_BATCH, _MOST_SOURCES_PER_BATCH = 64, 512
 _LEAST_EDGES_PER_BLOCK = 1000
 
+# Ways from port to port have few nodes between them, so a block of those may be this many times as large.
+_MERGED_BLOCK_SIZE = 3
+
 
 def _blocks_needed(edges: DataFrame, tasks: int = 1) -> int:
     """Enough blocks to keep each within bounds, and to keep ``tasks`` busy if there are edges for that."""
@@ -82,7 +85,7 @@ def times_between(edges: DataFrame, stops: DataFrame, nearby: Sequence[str] = ()
 
     Edges are directed and cost positive ``seconds``. ``stops`` has distinct ``scenario`` and ``node``.
     """
-    blocks = place_in_blocks(edges, nearby)
+    blocks = materialize_result(edges.sparkSession, "port-ways", lambda: _port_to_port(edges, stops, nearby, limit))
     starts = stops.selectExpr("scenario", "node AS source", "node")
     return _search(blocks, _ports(blocks, stops), starts, [graph_blocks.AT_STOP], limit)
 
@@ -99,12 +102,53 @@ def times_from_nearest(edges: DataFrame, origins: DataFrame, nearby: Sequence[st
 
 
 def place_in_blocks(edges: DataFrame, nearby: Sequence[str]) -> DataFrame:
-    """The edges with their ``block``, which is the most that any task of a search ever holds of them."""
+    """The edges with their ``block``, which is the most that any task ever holds of them."""
     blocks = _blocks_needed(edges, shuffle_partitions(edges.sparkSession))
     edges, order = _by_area(edges, nearby)
     in_blocks = edges.repartitionByRange(blocks, "scenario", *order)
     numbered = in_blocks.selectExpr("scenario", "spark_partition_id() AS block", "tail", "head", "seconds")
-    return materialize(numbered, "blocks")
+    if blocks == 1:
+        return materialize(numbered, "blocks")
+    return materialize_result(edges.sparkSession, "blocks", lambda: _return_strays(materialize(numbered, "cut-edges")))
+
+
+def _return_strays(blocks: DataFrame) -> DataFrame:
+    """Move an edge that is all but alone in its block to the block that has the most other edges at both its ends.
+
+    A wrong or missing area puts an edge far from its road. That makes two ports, and two steps for each way over it.
+    """
+    ends = blocks.selectExpr("scenario", "block", "explode(array(tail, head)) AS node")
+    degrees = ends.groupBy(*NODE_KEY, "block").count()
+    shared = degrees.withColumn("blocks", F.count("*").over(Window.partitionBy(*NODE_KEY))).where("blocks > 1")
+    by_block = F.map_from_entries(F.collect_list(F.struct("block", "count")))
+    shared = materialize(shared.groupBy(*NODE_KEY).agg(by_block.alias("degrees")), "shared-nodes")
+    placed = blocks
+    for end in ("tail", "head"):
+        at_end = shared.selectExpr("scenario", f"node AS {end}", f"degrees AS at_{end}")
+        placed = join_lookup(placed, at_end, [end, "scenario"])
+    choices = """transform(array_intersect(map_keys(at_tail), map_keys(at_head)), choice -> struct(
+        at_tail[choice] + at_head[choice] - if(choice = block, 2, 0) AS others, choice = block AS stays, choice))"""
+    chosen = F.expr(f"if(at_tail[block] + at_head[block] <= 4, array_max({choices}).choice, block)")
+    return placed.withColumn("block", chosen).select(*blocks.columns)
+
+
+def _port_to_port(edges: DataFrame, stops: DataFrame, nearby: Sequence[str], limit: float) -> DataFrame:
+    """A network in few blocks that has the same times, up to ``limit``, between the stops.
+
+    The inside of each block is searched once here, instead of for every source in every step. Consecutive blocks then
+    merge as far as they fit a task, as each border that a way crosses costs a step.
+    """
+
+    def link_ports(key: tuple, block: pd.DataFrame, ports: pd.DataFrame) -> pd.DataFrame:
+        return graph_blocks.link_ports(limit, key, block, ports)
+
+    blocks = place_in_blocks(edges, nearby)
+    paired = _cogroup(blocks, _ports(blocks, stops), BLOCK_KEY)
+    ways = materialize(paired.applyInPandas(link_ports, graph_blocks.BLOCK_EDGES), "ways")
+    before = F.sum("count").over(Window.partitionBy("scenario").orderBy("block")) - F.col("count")
+    number = (before / (_MERGED_BLOCK_SIZE * rows_per_task(edges.sparkSession))).cast("int").alias("merged")
+    merged = materialize(ways.groupBy(*BLOCK_KEY).count().select(*BLOCK_KEY, number), "merged-blocks")
+    return join_lookup(ways, merged, BLOCK_KEY).selectExpr("scenario", "merged AS block", "tail", "head", "seconds")
 
 
 def _ports(blocks: DataFrame, stops: DataFrame) -> DataFrame:
