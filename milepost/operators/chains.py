@@ -64,19 +64,7 @@ def trip_spans(trips: DataFrame, transfer_seconds: int, settings: ReportSettings
         "trav_seconds AS travel_seconds",
         f"dep_seconds DIV {transfer_seconds} AS slot",
     )
-    return _join_spans(legs, "slot")
-
-
-def merge_journeys(spans: DataFrame, transfer_seconds: int) -> DataFrame:
-    """Merge each traveller's spans that overlap or lie less than ``transfer_seconds`` apart."""
-    in_order = Window.partitionBy(*TRAVELLER).orderBy("start_seconds")
-    free_since = F.max("end_seconds").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("sets_out", F.col("start_seconds") - free_since >= transfer_seconds)
-    return _join_spans(marked.withColumn("journey", F.count_if("sets_out").over(in_order)), "journey").drop("journey")
-
-
-def _join_spans(spans: DataFrame, by: str) -> DataFrame:
-    return spans.groupBy("scenario", "person", by).agg(
+    return legs.groupBy("scenario", "person", "slot").agg(
         F.min("start_seconds").alias("start_seconds"),
         F.max("end_seconds").alias("end_seconds"),
         F.sum("trips").alias("trips"),
@@ -84,6 +72,31 @@ def _join_spans(spans: DataFrame, by: str) -> DataFrame:
     )
 
 
+def merge_journeys(spans: DataFrame, transfer_seconds: int) -> DataFrame:
+    """Merge each traveller's spans that overlap or lie less than ``transfer_seconds`` apart.
+
+    Journeys are nearly as many as spans, so they are not gathered in an aggregate. Each is read off at its last span,
+    as what the traveller's running totals have gained since the journey before.
+    """
+    in_order = Window.partitionBy(*TRAVELLER).orderBy("start_seconds")
+    so_far, totals = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow), ["trips", "travel_seconds"]
+    running = spans.select(
+        *TRAVELLER,
+        "start_seconds",
+        F.min("start_seconds").over(so_far).alias("first_start"),
+        F.lead("start_seconds").over(in_order).alias("next_start"),
+        F.max("end_seconds").over(so_far).alias("end_seconds"),
+        *(F.sum(name).over(so_far).alias(name) for name in totals),
+    )
+    return running.where(f"next_start IS NULL OR next_start - end_seconds >= {transfer_seconds}").select(
+        "scenario",
+        "person",
+        F.coalesce(F.lag("next_start").over(in_order), "first_start").alias("start_seconds"),
+        "end_seconds",
+        *((F.col(name) - F.lag(name, default=0).over(in_order)).alias(name) for name in totals),
+    )
+
+
 def trip_chain_breaks(trips: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Travellers with a trip that starts elsewhere than, or earlier than, the one before it ended.
 

@@ -17,10 +17,10 @@ from milepost.streaming.runner import StreamTarget, state_partitions
 from milepost.workspace import new_folder
 
 
-def _target(spark: SparkSession, root: str, table: str, folder: str | None) -> StreamTarget:
+def _target(spark: SparkSession, root: str, table: str, folder: str | None, key_per_row: bool = False) -> StreamTarget:
     """A query's folder, with as many partitions of state as its main table calls for."""
     source = StoragePath(spark, f"{root}/{table}.parquet")
-    partitions = state_partitions(spark, source.size() if source.exists() else 0)
+    partitions = state_partitions(spark, source.size() if source.exists() else 0, key_per_row=key_per_row)
     return StreamTarget(folder or new_folder(spark, "stream"), partitions=partitions)
 
 
@@ -43,13 +43,13 @@ def stream_journey_sessions(
     spark: SparkSession, root: str, *, transfer_seconds: int = 900, folder: str | None = None
 ) -> DataFrame:
     """Link each traveller's arriving trips into journeys, treating short stops as transfers."""
-    target = _target(spark, root, "joined_trips", folder)
+    target = _target(spark, root, "joined_trips", folder, key_per_row=True)
     return trips.keep_journeys(replay(spark, root, "joined_trips", target.folder), target, transfer_seconds).finish()
 
 
 def stream_trip_dedup(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Land each delivered trip once, and return the stored rows and distinct trip ids per destination zone."""
-    target = _target(spark, root, "joined_trips", folder)
+    target = _target(spark, root, "joined_trips", folder, key_per_row=True)
     stored = trips.land_distinct_trips(replay(spark, root, "joined_trips", target.folder), target).finish()
     counts = [F.count("*").alias("stored_rows"), F.count_distinct("trip_id").alias("trip_ids")]
     return stored.groupBy("scenario", "end_sa2").agg(*counts)
@@ -64,7 +64,7 @@ def stream_vehicle_km(spark: SparkSession, root: str, *, folder: str | None = No
 
 def stream_volume_upsert(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Keep the latest volume profile of each link, and return its morning and daily totals and its gaps."""
-    target = _target(spark, root, "link_volumes", folder)
+    target = _target(spark, root, "link_volumes", folder, key_per_row=True)
     stored = links.keep_latest_volumes(replay(spark, root, "link_volumes", target.folder), target).finish()
     return stored.select(
         "scenario",
@@ -78,7 +78,7 @@ def stream_volume_upsert(spark: SparkSession, root: str, *, folder: str | None =
 
 def stream_passenger_hours(spark: SparkSession, root: str, *, folder: str | None = None) -> DataFrame:
     """Pair passenger loads with travel times that arrive separately, giving passenger hours per link."""
-    target = _target(spark, root, "link_passengers", folder)
+    target = _target(spark, root, "link_passengers", folder, key_per_row=True)
     tables = ("link_passengers", "link_times")
     passengers, times = (replay(spark, root, table, target.folder, origin=True) for table in tables)
     return links.land_passenger_hours(passengers, times, target).finish()

@@ -30,10 +30,12 @@ class UpsertTable:
         self.keys = keys
         self.precedence = precedence
 
-    def read(self) -> DataFrame:
+    def read(self, together: Sequence[str] = ()) -> DataFrame:
+        """The current rows. A caller that goes on by some of the keys saves a shuffle by having them ``together``."""
         if not self.folder.exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.schema(StructType(list(self.schema)).add("batch", "long")).parquet(str(self.folder))
+        rows = rows.repartition(*together) if together else rows
         return self._winners(rows, *self.precedence, "batch").drop("batch")
 
     def has_batch(self, batch: int) -> bool:

@@ -7,6 +7,7 @@ All state is in Spark's state store, and the tables are plain Parquet.
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,9 +28,12 @@ _STATE_ON_DISK = {
 _STARTING = threading.Lock()
 
 
-def state_partitions(spark: SparkSession, input_bytes: int = 0) -> int:
-    """Into how many parts to cut a query's state: as the session says, or one per 128 MB of input."""
-    return int(spark.conf.get(STATE_PARTITIONS, None) or max(4, input_bytes >> 27))
+def state_partitions(spark: SparkSession, input_bytes: int = 0, *, key_per_row: bool = False) -> int:
+    """Into how many parts to cut a query's state: as the session says, or one per 128 MB of input.
+
+    State with about a ``key_per_row`` of the input gets one per 32 MB, as a task holds all its keys of a micro-batch.
+    """
+    return int(spark.conf.get(STATE_PARTITIONS, None) or max(4, input_bytes >> (25 if key_per_row else 27)))
 
 
 @dataclass(frozen=True)
@@ -76,11 +80,13 @@ def keep_current(
     target: StreamTarget,
     *,
     state_on_disk: bool = False,
+    together: Sequence[str] = (),
     afterwards: Callable[[DataFrame, int], None] | None = None,
 ) -> RunningStream:
     """Mirror a streaming aggregate in a table. A micro-batch writes only the groups that it changed, exactly once.
 
-    ``afterwards`` gets the table and the batch's number, also when that batch is replayed.
+    ``afterwards`` gets the table and the batch's number, also when that batch is replayed. The result is read with
+    the keys in ``together`` in one partition; see ``UpsertTable.read``.
     """
     table = UpsertTable(aggregate.sparkSession, target.table_path, aggregate.schema, keys)
 
@@ -94,7 +100,8 @@ def keep_current(
             afterwards(table.read(), batch_id)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
-    return RunningStream(target.start(aggregate.sparkSession, writer, state_on_disk=state_on_disk), table.read)
+    query = target.start(aggregate.sparkSession, writer, state_on_disk=state_on_disk)
+    return RunningStream(query, partial(table.read, together))
 
 
 def append_rows(rows: DataFrame, target: StreamTarget) -> RunningStream:

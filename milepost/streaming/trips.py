@@ -44,7 +44,7 @@ def keep_journeys(
     tasks, and reading the result merges the spans that touch.
     """
     slots = trip_spans(trips, transfer_seconds, settings)
-    spans = keep_current(slots, [*TRAVELLER, "slot"], target, state_on_disk=True)
+    spans = keep_current(slots, [*TRAVELLER, "slot"], target, state_on_disk=True, together=TRAVELLER)
     return RunningStream(spans.query, lambda: merge_journeys(spans.result(), transfer_seconds))
 
 
