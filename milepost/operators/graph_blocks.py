@@ -10,8 +10,8 @@ from pyspark import cloudpickle
 # Tasks then receive this code with their data, and the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A search holds one time for each of its sources and nodes, and about this many at once.
-_CELLS_AT_ONCE = 16_000_000
+# For each source, a search holds one time per node and up to one offer per edge, and about this many at once.
+_CELLS_AT_ONCE = 4_000_000
 _WORTHWHILE_SHRINKAGE = 0.98
 _EDGE = ["tail", "head", "seconds"]
 
@@ -176,7 +176,7 @@ def _carry(
     nodes = np.unique(np.concatenate([tails, heads, entrances, exits]))
     first_edge, heads = nodes.searchsorted(tails).searchsorted(np.arange(len(nodes) + 1)), nodes.searchsorted(heads)
     found, active = np.full((len(given), len(exits)), np.inf), np.flatnonzero(np.isfinite(given).any(axis=1))
-    at_once = max(1, _CELLS_AT_ONCE // len(nodes))
+    at_once = max(1, _CELLS_AT_ONCE // (len(nodes) + len(costs)))
     for some in np.split(active, range(at_once, len(active), at_once)):
         times = np.full((len(some), len(nodes)), np.inf)
         times[:, nodes.searchsorted(entrances)] = given[some]

@@ -27,6 +27,7 @@ BLOCK_KEY = ["scenario", "block"]
 _SEARCH_KEY = [*BLOCK_KEY, "batch"]
 _TIMES = ["source", "node", "seconds"]
 _FEWEST_SOURCES_PER_BATCH, _MOST_SOURCES_PER_BATCH = 64, 512
+_MOST_TIMES_PER_TASK = 1_000_000
 _LEAST_EDGES_PER_BLOCK = 1000
 
 # Ways from port to port have few nodes between them, so a block of those may be this many times as large.
@@ -172,7 +173,7 @@ def _search(
     def least_times() -> DataFrame:
         paired = _cogroup(blocks, ports, BLOCK_KEY)
         packed = materialize(paired.applyInPandas(graph_blocks.pack_block, graph_blocks.PACKED_BLOCK), "through-roads")
-        known = _exchange_times(packed, _first_offers(starts, ports, packed.count()), limit)
+        known = _exchange_times(packed, _first_offers(starts, ports, packed), limit)
         times = known.where(F.col("kind").isin(*kinds)).select("scenario", F.inline(F.arrays_zip(*_TIMES)))
         # A port on a border is known in each of its blocks.
         return times.groupBy("scenario", "source", "node").agg(F.min("seconds").alias("seconds"))
@@ -180,11 +181,14 @@ def _search(
     return materialize_result(blocks.sparkSession, "times", least_times)
 
 
-def _first_offers(starts: DataFrame, ports: DataFrame, blocks: int) -> DataFrame:
+def _first_offers(starts: DataFrame, ports: DataFrame, packed: DataFrame) -> DataFrame:
     """A block travels once for each batch of sources, so there are only as many batches as memory or idle tasks ask."""
     sources = starts.groupBy("scenario").agg(F.count_distinct("source").alias("n")).agg(F.max("n")).first()[0] or 1
     fewest, most = (math.ceil(sources / size) for size in (_MOST_SOURCES_PER_BATCH, _FEWEST_SOURCES_PER_BATCH))
+    blocks, most_ports = packed.selectExpr("count(*)", "coalesce(max(size(port)), 1)").first()
     batches = min(most, max(fewest, shuffle_partitions(starts.sparkSession) // max(blocks, 1)))
+    # A task holds a time for each of its sources and its block's ports.
+    batches = max(batches, math.ceil(sources / max(1, _MOST_TIMES_PER_TASK // most_ports)))
     return (
         starts.join(ports, NODE_KEY)
         .groupBy(*BLOCK_KEY, F.pmod(F.hash("source"), F.lit(batches)).alias("batch"))
