@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.report import REPORT_KEY
@@ -60,16 +60,34 @@ def with_changes(comparison: DataFrame, base: str, future: str) -> DataFrame:
 def spread_between_scenarios(report: DataFrame) -> DataFrame:
     """Per key of a long report, the number of ``runs`` that have it and the statistics of their non-null values.
 
-    The median is exact, which takes one number per scenario and key. ``std_dev`` is that of a sample, and 0 where it
-    is no more than rounding.
+    Equal values, such as filled-in zeros, are counted before they are shuffled. The exact median is read off the
+    running total of these counts, so no aggregate holds a key's values. ``std_dev`` is that of a sample, and 0 where
+    it is no more than rounding.
     """
+    same_key = Window.partitionBy(*REPORT_KEY).orderBy("value")
+    so_far = same_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    valued = F.expr("if(value IS NULL, 0, _runs)")
+    tallies = (
+        report.groupBy(*REPORT_KEY, "value")
+        .agg(F.count("*").alias("_runs"))
+        .select(
+            "*",
+            F.sum(valued).over(so_far).alias("_reached"),
+            F.sum(valued).over(whole).alias("_valued"),
+            F.expr("sum(value * _runs)").over(whole).alias("_total"),
+        )
+        .withColumn("_mean", F.try_divide("_total", "_valued"))
+    )
+    deviation = "sqrt(try_divide(sum(_runs * pow(value - _mean, 2)), max(_valued) - 1))"
+    lower, upper = "min(if(2 * _reached >= _valued, value, NULL))", "min(if(2 * _reached > _valued, value, NULL))"
     statistics = {
-        "runs": "count(*)",
-        "valued_runs": "count(value)",
-        "mean_value": "avg(value)",
-        "std_dev": f"if(stddev_samp(value) <= {NOISE} * max(abs(value)), 0D, stddev_samp(value))",
+        "runs": "sum(_runs)",
+        "valued_runs": "max(_valued)",
+        "mean_value": "max(_mean)",
+        "std_dev": f"if({deviation} <= {NOISE} * max(abs(value)), 0D, {deviation})",
         "min_value": "min(value)",
-        "median_value": "median(value)",
+        "median_value": f"{lower} / 2 + {upper} / 2",
         "max_value": "max(value)",
     }
-    return report.groupBy(*REPORT_KEY).agg(*(F.expr(sql).alias(name) for name, sql in statistics.items()))
+    return tallies.groupBy(*REPORT_KEY).agg(*(F.expr(sql).alias(name) for name, sql in statistics.items()))

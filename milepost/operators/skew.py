@@ -8,6 +8,7 @@ so they salt their hot keys themselves.
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.sql import quoted
+from milepost.session import session_settings
 
 _log = logging.getLogger(__name__)
 
@@ -33,6 +35,12 @@ _LARGEST_SAMPLE = 0.25
 # that many per partition holds under that fraction of an average task's rows, which bounds the table of hot keys.
 _PIECES_PER_PARTITION = 16
 
+# About the least that a row with a number of its own takes in a compressed shuffle, however wide it is in memory.
+_SHUFFLED_ROW_BYTES = 16
+
+# By default, Spark merges shuffle partitions below this size, whatever size is advised.
+_LEAST_PARTITION_BYTES = 1024 * 1024
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key, or edges of one graph block, a single task should take."""
@@ -54,6 +62,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Let the enclosed code read and shuffle so many ``rows`` in tasks of about ``rows_per_task`` at most.
+
+    Spark sizes tasks by compressed bytes, of which repeated labels take almost none. These are settings of the
+    session, so write or collect results before leaving.
+    """
+    tasks = str(max(shuffle_partitions(spark), math.ceil(rows / rows_per_task(spark))))
+    advised = rows_per_task(spark) * _SHUFFLED_ROW_BYTES
+    sizes = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advised),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(min(advised, _LEAST_PARTITION_BYTES)),
+    }
+    return session_settings(spark, sizes)
+
+
 def _most_pieces(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * shuffle_partitions(spark)
 

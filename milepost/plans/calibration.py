@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from milepost.operators import assignment, comparison, deliveries, demographics, trips
 from milepost.operators.deliveries import named
 from milepost.operators.report import stack
-from milepost.operators.skew import join_lookup
+from milepost.operators.skew import join_lookup, rows_per_task, tasks_sized_for
 from milepost.plans.reports import area_names
 from milepost.session import concurrently
 from milepost.settings import DEFAULTS, HOURS, ReportSettings
@@ -48,7 +48,8 @@ def calibration_run_spread(
 ) -> DataFrame:
     """How far every indicator varies between the complete calibration runs, which are too many to set side by side."""
     report, _ = _reports_of_runs(spark, root, scenarios, settings)
-    return comparison.spread_between_scenarios(report)
+    with tasks_sized_for(spark, report.count()):
+        return materialize(comparison.spread_between_scenarios(report), "run-spread")
 
 
 def rejected_csv_fields(
@@ -82,7 +83,9 @@ def _reports_of_runs(
     set_aside = incomplete.selectExpr("scenario", "true AS incomplete").distinct()
     complete = join_lookup(files, set_aside, ["scenario"]).where("incomplete IS NULL")
     indicators = partial(_indicators, complete, area_names(outputs), settings)
-    return materialize_result(spark, "run-report", indicators), incomplete
+    records = files.selectExpr("coalesce(sum(array_size(lines)), 0)").first()[0]
+    with tasks_sized_for(spark, records * len(settings.link_periods) * len(settings.boundaries)):
+        return materialize_result(spark, "run-report", indicators, rows_per_file=rows_per_task(spark)), incomplete
 
 
 def _indicators(files: DataFrame, areas: demographics.AreaNames, settings: ReportSettings) -> DataFrame:

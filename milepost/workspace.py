@@ -61,12 +61,19 @@ def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFr
 
 
 def materialize_result(
-    spark: SparkSession, label: str, compute: Callable[[], DataFrame], codec: str | None = None
+    spark: SparkSession,
+    label: str,
+    compute: Callable[[], DataFrame],
+    codec: str | None = None,
+    rows_per_file: int | None = None,
 ) -> DataFrame:
-    """Materialize what ``compute`` returns, and remove the tables that it has materialized on the way."""
+    """Materialize what ``compute`` returns, and remove the tables that it has materialized on the way.
+
+    Rows that compress very well need ``rows_per_file``, or millions share a row group, which only one task can read.
+    """
     path = new_folder(spark, label)
     with temporary_workspace(spark):
-        return _write_and_read(compute(), path, codec)
+        return _write_and_read(compute(), path, codec, rows_per_file)
 
 
 class IterationState:
@@ -85,7 +92,10 @@ class IterationState:
         return current
 
 
-def _write_and_read(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
-    rows.write.parquet(path, compression=codec)
+def _write_and_read(
+    rows: DataFrame, path: str, codec: str | None = None, rows_per_file: int | None = None
+) -> DataFrame:
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.parquet(path, compression=codec)
     _log.info("Stored the intermediate table %s", path.rpartition("/")[2])
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
