@@ -208,7 +208,9 @@ def _split_segments(min_bytes: int, anchor_bytes: int, batches: Iterable[pa.Reco
 def _excerpts(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     data, bounds = flat_bytes(texts)
     view, begins = memoryview(data), bounds[rows] + starts
-    return pa.array([view[begin:end] for begin, end in zip(begins.tolist(), (begins + lengths).tolist())], pa.binary())
+    places = zip(begins.tolist(), (begins + lengths).tolist())
+    # PyArrow never releases a memoryview that it converts, which would keep all of ``texts`` for the worker's life.
+    return pa.array([view[begin:end].tobytes() for begin, end in places], pa.binary())
 
 
 def _segment_rows(
